@@ -1,8 +1,8 @@
 """Reading JSON text against a declared layout, without Spark's usual leniency.
 
-`from_json` accepts trailing garbage, turns numbers into text and cannot tell an absent key from a
-null. Here the text is parsed once into a VARIANT and cast to a *loose* struct that keeps each value's
-JSON type; `typed` then yields null for any value that does not fit, and the rest of the object survives.
+Plain `from_json` accepts trailing garbage, reads "12" as a number, cannot tell an absent key from a null
+and may give up on a document over one odd field. Here the text is first read into a *loose* struct whose
+values keep their JSON type; `typed` then yields null for a value that does not fit, and the rest survives.
 
 A layout is a Spark type name, a dict of layouts (an object) or a list of one layout (an array).
 The helpers return SQL text, because wide layouts are slow to assemble from Column objects.
@@ -10,24 +10,23 @@ The helpers return SQL text, because wide layouts are slow to assemble from Colu
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 Layout = str | list | dict
 
-# Parsed after the document; it is only found in second place if nothing trails the document.
-_END_MARK = "end of document"
+_READER_OPTIONS = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'misfit')"
+)
 
 
-def spark_type(layout: Layout, loose: bool = False) -> str:
-    """The layout's Spark type. Loose text is binary, to which only JSON strings can be cast."""
+def spark_type(layout: Layout, leaf: Callable[[str], str] = str) -> str:
+    """The layout's Spark type, with `leaf` applied to each plain type in it."""
     if isinstance(layout, dict):
-        fields = ",".join(f"`{name}`:{spark_type(inner, loose)}" for name, inner in layout.items())
+        fields = ",".join(f"`{name}`:{spark_type(inner, leaf)}" for name, inner in layout.items())
         return f"struct<{fields}>"
-    if isinstance(layout, list):
-        return f"array<{spark_type(layout[0], loose)}>"
-    if loose:
-        return "binary" if layout in ("string", "date") else "variant"
-    return layout
+    return f"array<{spark_type(layout[0], leaf)}>" if isinstance(layout, list) else leaf(layout)
 
 
 def iso_date(text: str) -> str:
@@ -40,30 +39,35 @@ def typed(value: str, layout: Layout) -> str:
     if isinstance(layout, dict):
         fields = ", ".join(f"{typed(f'{value}.`{name}`', inner)} AS `{name}`" for name, inner in layout.items())
         return f"if({value} IS NULL, NULL, struct({fields}))"
+    if layout in ("string", ["string"]):
+        # Of all JSON values, only strings can be cast to binary.
+        return f"cast(try_cast({value} AS {spark_type(layout, lambda _: 'binary')}) AS {spark_type(layout)})"
     if isinstance(layout, list):
-        if "variant" not in spark_type(layout, loose=True):
-            return f"try_cast({value} AS {spark_type(layout)})"
         return f"transform({value}, element -> {typed('element', layout[0])})"
-    if layout == "string":
-        return f"cast({value} AS string)"
     if layout == "date":
-        return iso_date(f"cast({value} AS string)")
-    kinds = {"boolean": "'BOOLEAN'", "int": "'BIGINT'", "bigint": "'BIGINT'"}
-    accepted = kinds.get(layout, "'BIGINT', 'DECIMAL', 'DOUBLE'")
-    kind = f"substring_index(schema_of_variant({value}), '(', 1)"
-    return f"if({kind} IN ({accepted}), try_cast({value} AS {layout}), NULL)"
+        return iso_date(value)
+    if layout == "boolean":
+        return f"CASE to_json({value}) WHEN 'false' THEN false WHEN 'true' THEN true END"
+    # As JSON text, only a number reads as a number: a string keeps its quotes.
+    return f"if(is_variant_null({value}), NULL, try_cast(to_json({value}) AS {layout}))"
 
 
-def with_loose_object(rows: DataFrame, text: str, layout: dict, name: str) -> DataFrame:
+def with_loose_object(rows: DataFrame, text: str, layout: dict, name: str, any_value_as_text: bool = False) -> DataFrame:
     """Add `name`, the loose struct of column `text`; null unless that is exactly one JSON object.
 
-    Exploding a one-element array keeps Catalyst from copying the parse into each later filter.
+    With `any_value_as_text`, a text field also takes a number or any other value, as it is written.
     """
-    parsed = f"""try_parse_json(concat('[', {text}, ',"{_END_MARK}"]'))"""
-    whole = f"try_variant_get(_parsed, '$[1]', 'string') = '{_END_MARK}'"
-    loose = f"try_variant_get(_parsed, '$[0]', '{spark_type(layout, loose=True)}')"
+    as_text = ("string", "date") if any_value_as_text else ("date",)
+    loose = spark_type(layout, lambda kind: "string" if kind in as_text else "variant")
+    # The parser stops at the end of its first value, so it only reaches `whole` if nothing trails the text.
+    framed = f"""concat('{{"documents":[[', {text}, ']],"whole":true}}')"""
+    frame = f"struct<documents:array<array<{loose}>>,whole:boolean,misfit:string>"
+    # A document whose nesting does not fit is read again as a VARIANT, whose cast nulls only the odd parts.
+    reread = f"if(_read.misfit IS NULL, _read, try_cast(try_parse_json(_read.misfit) AS {frame}))"
+    only_document = "if(_frame.whole AND size(get(_frame.documents, 0)) = 1, get(_frame.documents, 0)[0], NULL)"
+    # Exploding a one-element array keeps Catalyst from copying a parse into each later filter.
     return (
-        rows.selectExpr("*", f"explode(array({parsed})) AS _parsed")
-        .selectExpr("*", f"explode(array(if({whole}, {loose}, NULL))) AS {name}")
-        .drop("_parsed")
+        rows.selectExpr("*", f"explode(array(from_json({framed}, '{frame}', {_READER_OPTIONS}))) AS _read")
+        .selectExpr("*", f"explode(array({reread})) AS _frame")
+        .selectExpr("* EXCEPT (_read, _frame)", f"explode(array({only_document})) AS {name}")
     )

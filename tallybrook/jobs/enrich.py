@@ -169,7 +169,7 @@ def llm_identify_businesses(
     without a model, all that have no earlier reply are unanswered.
     """
     store = Store.for_job(spark, source, output)
-    earlier = journal.read_entries(store, "llm_answers").where("answer IS NOT NULL")
+    earlier = journal.read_entries(store, "llm_answers", "transaction_id", "answer").where("answer IS NOT NULL")
     latest = earlier.groupBy("transaction_id").agg(F.max_by("answer", "line_id").alias("answer"))
     rows = _prompts(_match_unlinked(store), city).join(latest, "transaction_id", "left")
     if model := model or spark.conf.get(MODEL_COMMAND_SETTING, None):

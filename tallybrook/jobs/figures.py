@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 
 def labelled(rows: DataFrame, metric: str, label: str, value: str) -> DataFrame:

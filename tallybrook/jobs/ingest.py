@@ -14,7 +14,7 @@ from tallybrook.operators.keyed import last_per_key, newest_first
 from tallybrook.plans import directory, feed, repairs
 from tallybrook.plans.descriptors import source_category
 from tallybrook.plans.ledger import activity_per_institution, coverage_per_channel
-from tallybrook.session import materialize
+from tallybrook.session import materialize, stage
 from tallybrook.sources.pages import balance_entries, distinct_pages, page_entries, rejected_input
 from tallybrook.sources.quarantine import newly_quarantined
 from tallybrook.sources.schemas import LEDGER, SYNC_PROGRESS, TABLES
@@ -90,11 +90,11 @@ def _with_replacements(ledger: DataFrame, replacements: DataFrame) -> DataFrame:
 
 def run_history_load(store: Store, end_date: date) -> DataFrame:
     ledger, accounts = store.read("ledger"), store.read("accounts")
-    entries = page_entries(distinct_pages(store.read("bank_pages"), "history"), keep_pages_without_entries=True)
+    entries = page_entries(distinct_pages(store.read("bank_pages"), "history"), LEDGER, keep_pages_without_entries=True)
     judged = materialize(feed.judge_entries(entries, accounts, history_end=end_date))
     stored = ledger.selectExpr("transaction_id", "'replaced' AS outcome")
     pulled = feed.latest_changes(feed.accepted(judged)).select(*LEDGER)
-    loaded = materialize(pulled.join(stored, "transaction_id", "left").fillna({"outcome": "inserted"}))
+    loaded = stage(pulled.join(stored, "transaction_id", "left").fillna({"outcome": "inserted"}))
     merged = _with_replacements(ledger.withColumn("outcome", F.lit("kept")), loaded)
     institutions = activity_per_institution(merged, accounts)
     store.publish(
@@ -122,7 +122,7 @@ def backfill_gap_and_link(spark: SparkSession, source: str, output: str | None =
     """
     store = Store.for_job(spark, source, output)
     ledger, links = store.read("ledger"), store.read("transaction_merchants")
-    missed = repairs.missed_transactions(ledger, feed.history_entries(store.read("bank_pages")))
+    missed = repairs.missed_transactions(ledger, feed.history_entries(store.read("bank_pages"), LEDGER))
     proposed = missed.select("*", directory.proposal(trim("label"), source_category(), F.lit("backfill"), F.lit(1.0)))
     recovered = materialize(directory.find_or_create(materialize(proposed), store.read("merchants"), newest_first()))
     linkable = store.unseen("transaction_merchants", recovered.where("merchant_id IS NOT NULL"))
@@ -152,7 +152,7 @@ def repull_redacted_names(spark: SparkSession, source: str, output: str | None =
     Old and new values are logged in `name_changes`; `masked_transactions` lists what is still masked.
     """
     store = Store.for_job(spark, source, output)
-    history = feed.history_entries(store.read("bank_pages"))
+    history = feed.history_entries(store.read("bank_pages"), ["name", "merchant_name"])
     rows = materialize(repairs.unmasked_names(store.read("ledger"), history).withColumn("needs_repull", repairs.is_masked()))
     changed = rows.where("name != old_name OR merchant_name IS NOT NULL")
     store.publish(
@@ -172,7 +172,7 @@ def backfill_locations(spark: SparkSession, source: str, output: str | None = No
     """
     store = Store.for_job(spark, source, output)
     ledger = store.read("ledger")
-    filled = materialize(repairs.newly_located(ledger, feed.history_entries(store.read("bank_pages"))))
+    filled = stage(repairs.newly_located(ledger, feed.history_entries(store.read("bank_pages"), repairs.PROVENANCE)))
     updated = _with_replacements(ledger.withColumn("changed", F.lit(False)), filled.withColumn("changed", F.lit(True)))
     if not dry_run:
         store.publish(

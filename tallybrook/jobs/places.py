@@ -29,6 +29,10 @@ def _enriched(store: Store, described: DataFrame) -> DataFrame:
     return described.where("status = 'enriched'").withColumn("updated_at", store.now)
 
 
+def _with_known_flag(store: Store, merchants: DataFrame) -> DataFrame:
+    return dining.with_known_flag(merchants, journal.read_entries(store, "venue_items", *dining.NAME_FIELDS))
+
+
 def _hand_over(store: Store, venues: DataFrame, day: date) -> dict[str, DataFrame]:
     """The journal entries for those venues that have no item from an earlier run."""
     unsent = without_ids(venues, store.read("venue_items").selectExpr("merchant_id AS id"), "id")
@@ -81,7 +85,7 @@ def enrich_food_places(
     store = Store.for_job(spark, source, output)
     tables = map(store.read, ("merchants", "transaction_merchants", "ledger"))
     profiles = places.most_visited(places.food_profiles(*tables, redo), limit)
-    flagged = dining.with_known_flag(profiles, journal.read_entries(store, "venue_items"))
+    flagged = _with_known_flag(store, profiles)
     described = materialize(
         places.describe_food_merchants(flagged, store.read("place_answers"), default_city)
         .withColumn("status", F.expr("if(known, 'known', status)"))
@@ -119,7 +123,7 @@ def _signal_totals(kept: DataFrame) -> DataFrame:
 def dedupe_signals(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write `kept_signals`: the first signal per venue and day. The journal itself stays as it is."""
     store = Store.for_job(spark, source, output)
-    lines = dining.checked_signals(journal.read_lines(store, "signals"))
+    lines = materialize(dining.checked_signals(journal.read_lines(store, "signals")))
     kept = materialize(dining.first_signal_per_day(journal.sound(lines)))
     store.publish(
         "dedupe_signals",
@@ -143,16 +147,15 @@ def daily_enrichment_run(
     described = _described_merchants(store)
     enriched = _enriched(store, described)
     eateries = enriched.where(F.col("category").isin(dining.DINING_CATEGORIES)).withColumn("venue_name", F.col("name"))
-    venues = dining.with_known_flag(eateries, journal.read_entries(store, "venue_items")).where("NOT known")
+    venues = _with_known_flag(store, eateries).where("NOT known")
     entries = _hand_over(store, materialize(venues), run_date)
-    stored_lines = journal.read_lines(store, "signals")
-    all_lines = dining.checked_signals(stored_lines.unionByName(entries["signals"], allowMissingColumns=True))
-    kept = materialize(dining.first_signal_per_day(journal.sound(all_lines)))
-    broken = journal.broken_lines(dining.checked_signals(stored_lines), "signals")
+    lines = journal.read_lines(store, "signals").unionByName(entries["signals"], allowMissingColumns=True)
+    lines = materialize(dining.checked_signals(lines))
+    kept = dining.first_signal_per_day(journal.sound(lines))
     store.publish(
         "daily_enrichment_run",
         upsert={"merchants": enriched},
-        append=entries | {"quarantine": newly_quarantined(store, broken)},
+        append=entries | {"quarantine": newly_quarantined(store, journal.broken_lines(lines, "signals"))},
         replace={"kept_signals": kept},
         report=[
             counts_by(enriched, "merchants_enriched", F.coalesce("category", F.lit("unknown"))),

@@ -20,7 +20,7 @@ from tallybrook.sources.store import Store
 def review_entries(store: Store, rows: DataFrame, reason: str | None = None) -> DataFrame:
     """Queue entries for those of `rows`, one per transaction, that are not queued yet."""
     reasoned = rows.select(*QUEUED, F.lit(reason).alias("reason") if reason else "reason")
-    waiting = journal.read_entries(store, "review_queue")
+    waiting = journal.read_entries(store, "review_queue", "transaction_id")
     return journal.stamp(store, "review_queue", without_ids(reasoned, waiting, "transaction_id"), "transaction_id")
 
 
@@ -31,7 +31,7 @@ def append_review_queue(spark: SparkSession, source: str, output: str | None = N
     """
     store = Store.for_job(spark, source, output)
     ledger, links = store.read("ledger"), store.read("transaction_merchants")
-    replies = read_replies(journal.read_entries(store, "llm_answers"))
+    replies = read_replies(journal.read_entries(store, "llm_answers", "transaction_id", "answer"))
     causes = {
         "rules_failed": with_verdict(unlinked(ledger, links), store.read("rule_entries")).where(~has_text("resolved_name")),
         "llm_failed": replies.groupBy("transaction_id").agg(F.count("business_name").alias("usable")).where("usable = 0"),

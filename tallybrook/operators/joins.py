@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from tallybrook.operators.keyed import Keys, as_list
 
-# `sliced_join` cuts its largest groups, at most this many, into slices of about this many rows.
+# The largest groups of a many-to-many join, at most this many, are cut into slices of about this many rows.
 MAX_SLICED_KEYS = 100_000
-ROWS_PER_SLICE = 2_000
+ROWS_PER_SLICE = 200
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left") -> DataFrame:
@@ -49,30 +49,31 @@ def with_key_flag(rows: DataFrame, others: DataFrame, on: Keys, name: str) -> Da
     return lookup(rows, present, on).withColumn(name, F.isnotnull(name))
 
 
+def slice_hot_keys(left: DataFrame, right: DataFrame, sizes: DataFrame) -> list[DataFrame]:
+    """Salt both sides with a `slice`: each row of `left` is in one slice of its key, each of `right` in all.
+
+    `sizes` holds the join keys and how many `slices` each calls for. Only a bounded list of the largest is
+    broadcast; all other keys have one slice, so joining on key and slice gives the plain join's result.
+    """
+    keys = sizes.drop("slices").columns
+    largest = sizes.where("slices > 1").orderBy(F.desc("slices"), *keys).limit(MAX_SLICED_KEYS)
+    slices = F.expr("coalesce(int(ceil(slices)), 1)")
+    choices = (F.pmod(F.hash(*left.columns), slices), F.explode(F.sequence(F.lit(0), slices - 1)))
+    return [
+        side.join(F.broadcast(largest), keys, "left").withColumn("slice", choice).drop("slices")
+        for side, choice in zip((left, right), choices)
+    ]
+
+
 def sliced_join(left: DataFrame, right: DataFrame, on: Keys, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
-    """An inner join for keys that repeat on both sides.
+    """An inner join for keys that repeat on both sides. `left` is read twice.
 
-    A key's work is the product of its two row counts, which byte-based skew handling cannot see. The
-    largest groups of `left` are therefore salted into slices, and their partners in `right` go to every
-    slice. The result is that of a plain join. Only the bounded list of sliced keys is broadcast.
+    A key's work is the product of its two row counts, which byte-based skew handling cannot see, so the
+    large groups of `left` are salted.
     """
     keys = as_list(on)
-    largest = (
-        left.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / rows_per_slice).cast("int").alias("_slices"))
-        .where("_slices > 1")
-        .orderBy(F.desc("_slices"), *keys)
-        .limit(MAX_SLICED_KEYS)
-    )
-    slices = F.coalesce("_slices", F.lit(1))
-    one_slice = F.pmod(F.hash(*left.columns), slices)
-    every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
-    left, right = (
-        side.join(F.broadcast(largest), keys, "left").withColumn("_slice", choice).drop("_slices")
-        for side, choice in ((left, one_slice), (right, every_slice))
-    )
-    # Spark underestimates exploded sides; the hint keeps it from broadcasting one.
-    return left.join(right.hint("merge"), [*keys, "_slice"]).drop("_slice")
+    left, right = slice_hot_keys(left, right, left.groupBy(*keys).agg((F.count("*") / rows_per_slice).alias("slices")))
+    return left.join(right, [*keys, "slice"]).drop("slice")
 
 
 def apply_changes(rows: DataFrame, changes: DataFrame, on: Keys) -> DataFrame:

@@ -11,13 +11,15 @@ signature meet. Inside that join a test on letter counts discards nearly all of
 
 from __future__ import annotations
 
+import string
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybrook.functions.similarity import similarity_above
-from tallybrook.operators.joins import sliced_join
+from tallybrook.operators.joins import slice_hot_keys
+from tallybrook.session import materialize, parallelism
 
 # Names are similar when their score is strictly above this.
 THRESHOLD = 0.85
@@ -26,6 +28,22 @@ THRESHOLD = 0.85
 # segment while the signatures grow with the cube of the length. Such names meet by length alone.
 MAX_SEGMENTED_SLACK = 16
 
+# A task of the join holds the signatures of about this many probes in memory.
+PROBES_PER_TASK = 40_000
+# Common signatures are spread over tasks in slices of this many probes. One probe in so many is counted
+# to find them, which only affects the balance of the work.
+PROBES_PER_SLICE = 2_000
+COUNTED_ONE_IN = 50
+
+# The end of one word with the start of the next, which survives additions at both ends of a name.
+_WORD_JOINT = r"(?=(\S{4} \S\S))"
+
+# Two 64-bit words count a name's characters in unary, each character in a lane of so many bits.
+_LANES = {
+    "low": dict.fromkeys(string.ascii_lowercase[:16], 4),
+    "high": dict.fromkeys(string.ascii_lowercase[16:] + " ", 4) | dict.fromkeys(string.digits, 2),
+}
+
 
 class _Lengths:
     """SQL for what a threshold implies about the lengths of similar names, in integer arithmetic."""
@@ -48,83 +66,115 @@ class _Lengths:
         return f"({first} + {second} - 2 * {self.needed(first, second)})"
 
 
-def _with_letter_counts(names: DataFrame, side: str) -> DataFrame:
-    """Add the name's length and two words of 16 four-bit lanes that count its characters in unary.
-
-    Each differing bit between two names proves one unmatched character.
-    """
-    lane = "ascii(letter) % 16 * 4"
-    one_more = f"bits | ((shiftleft(bits, 1) | shiftleft(1L, {lane})) & shiftleft(15L, {lane}))"
-    words = [
-        f"aggregate(split({side}, ''), 0L, (bits, letter) -> if(ascii(letter) & 16 = {half}, {one_more}, bits))"
-        f" AS {side}_{word}"
-        for word, half in (("low", 0), ("high", 16))
+def _letter_counts(lanes: dict[str, int]) -> str:
+    """SQL for one word of letter counts. Each bit in which two names differ proves an unmatched character."""
+    parts, offset = [], 0
+    for letter, width in lanes.items():
+        count = f"least(octet_length(name) - octet_length(replace(name, '{letter}')), {width})"
+        parts.append(f"shiftleft(~shiftleft(-1L, {count}), {offset})")
+        offset += width
+    return " | ".join(parts)
+
+
+def _measured(probes: DataFrame, targets: DataFrame) -> list[DataFrame]:
+    """Both sides with lengths and letter counts, materialized together and spread out for the expansion."""
+    sides = {"probe": probes, "target": targets}
+    first, second = (rows.withColumnRenamed(side, "name").withColumn("side", F.lit(side)) for side, rows in sides.items())
+    measures = {"length": "length(name)"} | {word: _letter_counts(lanes) for word, lanes in _LANES.items()}
+    names = materialize(
+        first.unionByName(second, allowMissingColumns=True)
+        .repartition(parallelism(probes.sparkSession), "name")
+        .selectExpr("*", *(f"{sql} AS {measure}" for measure, sql in measures.items()))
+    )
+    return [
+        names.where(f"side = '{side}' AND length > 0")
+        .withColumnRenamed("name", side)
+        .selectExpr(*rows.columns, *(f"{measure} AS {side}_{measure}" for measure in measures))
+        for side, rows in sides.items()
     ]
-    return names.where(f"{side} != ''").selectExpr("*", f"length({side}) AS {side}_length", *words)
 
 
-def _signature(name: str, probe_length: str, segment: str, shift: str) -> str:
-    start = f"int({segment} * {probe_length} div (slack + 1))"
-    end = f"int(({segment} + 1) * {probe_length} div (slack + 1))"
+def _signature(name: str, probe_length: str, shift: str) -> str:
+    start = f"int(segment * {probe_length} div (slack + 1))"
+    end = f"int((segment + 1) * {probe_length} div (slack + 1))"
     text = f"substring({name}, {start} + {shift} + 1, {end} - {start})"
-    by_segment = f"xxhash64({probe_length}, slack, {segment}, {text})"
-    return f"if(slack > {MAX_SEGMENTED_SLACK}, {probe_length}, {by_segment}) AS signature"
+    return f"if(slack > {MAX_SEGMENTED_SLACK}, {probe_length}, xxhash64({probe_length}, slack, segment, {text})) AS signature"
 
 
 def _up_to(count: str) -> str:
     return f"explode(sequence(0, if(slack > {MAX_SEGMENTED_SLACK}, 0, {count})))"
 
 
-def _probe_signatures(probes: DataFrame, lengths: _Lengths) -> DataFrame:
+def _signatures(segments: DataFrame, names: DataFrame, signature: str, joints: str | None) -> DataFrame:
+    """A signature for every segment; or, given `joints`, only for those and for the first and last segment."""
+    if joints is None:
+        return segments.selectExpr(*names.columns, signature)
+    by_joint = names.selectExpr("*", f"explode({joints}) AS joint").selectExpr(*names.columns, "xxhash64(joint)")
+    return segments.where("segment IN (0, slack)").selectExpr(*names.columns, signature).union(by_joint)
+
+
+def _probe_signatures(probes: DataFrame, lengths: _Lengths, lossy: bool) -> DataFrame:
     slack = f"least({lengths.slack('probe_length', 'other')}, {MAX_SEGMENTED_SLACK + 1})"
     slacks = f"array_distinct(transform({lengths.partners('probe_length')}, other -> {slack}))"
-    return (
-        probes.selectExpr("*", f"explode({slacks}) AS slack")
-        .selectExpr("*", f"{_up_to('slack')} AS segment")
-        .selectExpr(*probes.columns, _signature("probe", "probe_length", "segment", "0"))
-    )
+    segments = probes.selectExpr("*", f"explode({slacks}) AS slack").selectExpr("*", f"{_up_to('slack')} AS segment")
+    all_joints = f"regexp_extract_all(probe, r'{_WORD_JOINT}')"
+    return _signatures(segments, probes, _signature("probe", "probe_length", "0"), all_joints if lossy else None)
 
 
-def _target_signatures(targets: DataFrame, lengths: _Lengths) -> DataFrame:
+def _target_signatures(targets: DataFrame, lengths: _Lengths, lossy: bool) -> DataFrame:
     needed = lengths.needed("other", "target_length")
-    return (
+    segments = (
         targets.selectExpr("*", f"explode({lengths.partners('target_length')}) AS other")
         .selectExpr("*", f"{lengths.slack('other', 'target_length')} AS slack")
         .selectExpr("*", f"{_up_to(f'other - {needed}')} AS x")
         .selectExpr("*", f"{_up_to(f'target_length - {needed}')} AS y")
-        .selectExpr(*targets.columns, _signature("target", "other", "(x + y)", "y - x"))
+        .selectExpr("*", "x + y AS segment")
     )
-
-
-def _scored(meetings: DataFrame, lengths: _Lengths, threshold: float) -> DataFrame:
-    """Score each pair once, unless lengths or letter counts already rule it out."""
-    slack = lengths.slack("probe_length", "target_length")
-    candidates = meetings.where(
-        f"bit_count(probe_low ^ target_low) + bit_count(probe_high ^ target_high) <= {slack}"
-        f" AND abs(probe_length - target_length) <= {slack} AND probe != target"
+    first_joint = f"slice(regexp_extract_all(target, r'{_WORD_JOINT}'), 1, 1)"
+    return _signatures(segments, targets, _signature("target", "other", "y - x"), first_joint if lossy else None)
+
+
+def _meetings(probes: DataFrame, targets: DataFrame, lengths: _Lengths, lossy: bool) -> DataFrame:
+    """The names that share a signature: a hash join in tasks of checked size, with common signatures salted."""
+    counted = probes.where(f"pmod(xxhash64(probe), {COUNTED_ONE_IN}) = 0")
+    sizes = _probe_signatures(counted, lengths, lossy).groupBy("signature")
+    sides = slice_hot_keys(
+        _probe_signatures(probes, lengths, lossy),
+        _target_signatures(targets, lengths, lossy),
+        sizes.agg((F.count("*") * COUNTED_ONE_IN / PROBES_PER_SLICE).alias("slices")),
     )
-    pairs = candidates.select("probe", "target").distinct()
-    return pairs.withColumn("score", similarity_above("probe", "target", threshold)).where(F.isnotnull("score"))
+    tasks = max(parallelism(probes.sparkSession), probes.count() // PROBES_PER_TASK)
+    held, streamed = (
+        side.selectExpr("* EXCEPT (signature, slice)", "xxhash64(signature, slice) AS bucket").repartition(tasks, "bucket")
+        for side in sides
+    )
+    return held.hint("shuffle_hash").join(streamed, "bucket")
 
 
 def similar_pairs(
-    probes: DataFrame, targets: DataFrame, threshold: float = THRESHOLD, wanted: Column | None = None
+    probes: DataFrame,
+    targets: DataFrame,
+    threshold: float = THRESHOLD,
+    *,
+    wanted: Column | None = None,
+    lossy: bool = False,
 ) -> DataFrame:
-    """Every (probe, target, score) of two different names that score above the threshold.
+    """Each pair of different names that scores above the threshold: the columns of both sides, and `score`.
 
-    `probes` holds distinct values of `probe` and `targets` of `target`; `probes` is read twice, so it
-    should be cheap. `wanted` may use further columns of both to rule out pairs before they are scored.
+    `probes` holds distinct values of `probe` and `targets` of `target`. `wanted` may use further columns of
+    both to rule out pairs before they are scored. A `lossy` join shuffles a fifth of the signatures and only
+    finds names that start alike, end alike or share the joint between the target's first words.
     """
     lengths = _Lengths(threshold)
-    meetings = sliced_join(
-        _probe_signatures(_with_letter_counts(probes, "probe"), lengths),
-        _target_signatures(_with_letter_counts(targets, "target"), lengths),
-        "signature",
+    slack = lengths.slack("probe_length", "target_length")
+    candidates = _meetings(*_measured(probes, targets), lengths, lossy).where(
+        f"bit_count(probe_low ^ target_low) + bit_count(probe_high ^ target_high) <= {slack}"
+        f" AND abs(probe_length - target_length) <= {slack} AND probe != target"
     )
-    return _scored(meetings if wanted is None else meetings.where(wanted), lengths, threshold)
+    pairs = (candidates if wanted is None else candidates.where(wanted)).select(*probes.columns, *targets.columns)
+    return pairs.distinct().withColumn("score", similarity_above("probe", "target", threshold)).where("score IS NOT NULL")
 
 
 def equal_pairs(probes: DataFrame, targets: DataFrame) -> DataFrame:
     """The pairs that `similar_pairs` leaves out: equal names, which score 1."""
-    equal = probes.join(targets, F.col("probe") == F.col("target"))
-    return equal.select("probe", "target", F.lit(1.0).alias("score"))
+    return probes.join(targets, F.col("probe") == F.col("target")).withColumn("score", F.lit(1.0))

@@ -73,7 +73,7 @@ def venues_first_visited(
         .withColumn("month", F.trunc("first_visit", "month"))
     )
     discoveries = (
-        sliced_join(_event_months(trips, ledger), histories, BY_MONTH, rows_per_slice=100)
+        sliced_join(_event_months(trips, ledger), histories, BY_MONTH)
         .where("first_visit BETWEEN start_date AND end_date")
         .withColumn("days", F.expr("filter(days, day -> day.date <= end_date)"))
     )

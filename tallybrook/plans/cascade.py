@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybrook.functions.text import has_text, is_redacted, name_key, raw_name, unmasked_base
+from tallybrook.operators.crowds import is_crowded
 from tallybrook.operators.first_come import winning_claims
-from tallybrook.operators.joins import lookup, with_key_flag
+from tallybrook.operators.joins import having_key, lookup, union_all, with_key_flag, without_ids
 from tallybrook.operators.keyed import newest_first, top_per_key
-from tallybrook.operators.similarity_join import equal_pairs, similar_pairs
+from tallybrook.operators.similarity_join import THRESHOLD, equal_pairs, similar_pairs
 from tallybrook.plans.descriptors import stripped_name
 from tallybrook.plans.directory import merchant_ids
 from tallybrook.session import materialize
@@ -18,6 +19,10 @@ from tallybrook.sources.answers import chosen_hits
 # Cleaned names shorter than this are neither compared nor searched for.
 MIN_NAME_LENGTH = 3
 
+# The steps by which crowds of look-alikes are worked off; see `operators.crowds`.
+STRICTER_THRESHOLDS = (0.94, 0.89)
+QUEUE_HEADS = (1_000, 8_000, 64_000, 512_000)
+
 CARRIED = ("transaction_id", "amount", "date", "category", "personal_finance_category")
 VERDICT = ("raw_name", "cleaned_name", "status", "merchant_key", "confidence")
 
@@ -31,16 +36,25 @@ def probe_names(rows: DataFrame, rules: DataFrame) -> DataFrame:
     return materialize(cleaned.select(name_key("cleaned").alias("probe")).distinct())
 
 
-def best_merchants(pairs: DataFrame, directory: DataFrame, count: int) -> DataFrame:
-    """Rank each probe's scored `pairs` by score, then by lowest merchant_id, and keep `count`."""
-    return top_per_key(lookup(pairs, directory, "target", "inner"), "probe", [F.desc("score"), "merchant_id"], count)
+def closest_merchants(probes: DataFrame, merchants: DataFrame, count: int, lossy: bool = False) -> DataFrame:
+    """Each probe's `count` most similar merchants, the oldest among equals: target, merchant_id, score, rank.
+
+    A crowded directory is searched with stricter thresholds first. A probe that finds enough merchants
+    there has found its best ones, and is spared the many weaker matches.
+    """
+    targets = merchant_ids(merchants, "target")
 
+    def best_above(threshold: float, seeking: DataFrame) -> DataFrame:
+        pairs = similar_pairs(seeking, targets, threshold, lossy=lossy).unionByName(equal_pairs(seeking, targets))
+        return top_per_key(pairs, "probe", [F.desc("score"), "merchant_id"], count)
 
-def closest_merchants(probes: DataFrame, merchants: DataFrame, count: int) -> DataFrame:
-    """(probe, rank, merchant_id, target, score) for each probe's `count` most similar merchants."""
-    directory = merchant_ids(merchants, "target")
-    targets = directory.select("target")
-    return best_merchants(similar_pairs(probes, targets).union(equal_pairs(probes, targets)), directory, count)
+    settled = []
+    for threshold in STRICTER_THRESHOLDS if is_crowded(merchants, "normalized_name") else ():
+        best = materialize(best_above(threshold, probes))
+        satisfied = best.where(F.col("rank") == count)
+        settled.append(having_key(best, satisfied, "probe"))
+        probes = without_ids(probes, satisfied, "probe")
+    return union_all([best_above(THRESHOLD, probes), *settled])
 
 
 def _open_probes(rows: DataFrame) -> DataFrame:
@@ -98,22 +112,42 @@ def match_in_order(rows: DataFrame, merchants: DataFrame, search_answers: DataFr
     is decided again with the merchants created before its turn.
     """
     evidence = materialize(_evidence(rows, merchants, search_answers, rules).withColumn("turn", newest_first()))
-    claims = (
-        _decided(evidence)
-        .where("status = 'search'")
-        .groupBy("bank_key", "raw_key", "probe")
-        .agg(F.min("turn").alias("turn"))
-    )
-    claimed = claims.selectExpr("probe AS target").distinct()
-    look_alikes = materialize(
-        similar_pairs(_open_probes(evidence), claimed).union(claimed.selectExpr("target", "target", "1D"))
-    )
-    by_name = lookup(claims, look_alikes, "probe", "inner").selectExpr("turn", "probe AS key", "target AS blocker")
-    by_key = claims.selectExpr("turn", "probe", "explode(array(bank_key, raw_key)) AS blocker").where("blocker != probe")
-    created = winning_claims(by_name.union(by_key))
+    searches = _decided(evidence).where("status = 'search'")
+    claims = _thinned(materialize(searches.groupBy("bank_key", "raw_key", "probe").agg(F.min("turn").alias("turn"))))
+    look_alikes = materialize(_look_alikes(_open_probes(evidence), claims))
+    created = winning_claims(_blockers(claims, look_alikes))
     return _decided(_with_created(evidence, look_alikes, created)).select(*CARRIED, *VERDICT)
 
 
+def _look_alikes(rows: DataFrame, claims: DataFrame) -> DataFrame:
+    """(probe, target, score): the claimed keys that each row's key would match. Each claim matches itself."""
+    claimed = claims.selectExpr("probe AS target").distinct()
+    return similar_pairs(rows.select("probe").distinct(), claimed).union(claimed.selectExpr("target", "target", "1D"))
+
+
+def _blockers(claims: DataFrame, look_alikes: DataFrame) -> DataFrame:
+    """(turn, key, blocker): the keys that a claim's row would match, exactly or fuzzily, if they existed."""
+    fuzzy = lookup(claims, look_alikes, "probe", "inner").selectExpr("turn", "probe AS key", "target AS blocker")
+    exact = claims.selectExpr("turn", "probe", "explode(array(bank_key, raw_key)) AS blocker")
+    return fuzzy.union(exact.where("blocker != probe"))
+
+
+def _thinned(claims: DataFrame) -> DataFrame:
+    """Drop the claims that the earliest winners block, for as long as the claims are crowded.
+
+    The head of the queue can be decided alone, and its few winners absorb most of a crowd.
+    """
+    for size in QUEUE_HEADS:
+        if not is_crowded(claims, "probe"):
+            break
+        head = materialize(claims.orderBy("turn").limit(size))
+        won = winning_claims(_blockers(head, _look_alikes(head, head)))
+        blockers = _blockers(claims, _look_alikes(claims, won.selectExpr("key AS probe")))
+        beaten = lookup(blockers, won.selectExpr("key AS blocker", "turn AS since"), "blocker", "inner")
+        claims = materialize(without_ids(claims, beaten.where("since < turn"), "turn"))
+    return claims
+
+
 def _with_created(evidence: DataFrame, look_alikes: DataFrame, created: DataFrame) -> DataFrame:
     """Extend each row's evidence by the merchants created before its turn. Stored ones win ties."""
     for side in ("bank", "raw"):

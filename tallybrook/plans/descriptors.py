@@ -154,24 +154,26 @@ def locale_mentions(rows: DataFrame, rules: DataFrame) -> DataFrame:
     its first few characters, so the cost does not grow with the gazetteer.
     """
     terms = dictionary(rules, "locale").where("term != ''")
-    width = terms.agg(F.least(F.min(F.length("term")), F.lit(GLUED_TERM_LENGTH))).scalar()
+    width = terms.agg(F.least(F.min(F.octet_length("term")), F.lit(GLUED_TERM_LENGTH))).scalar()
+    # Texts are handled as bytes, which can be cut anywhere without counting characters.
     gazetteer = (
-        terms.selectExpr("term", "rule_id", "maps_to AS city", "detail AS state", "length(term) AS _size")
-        .withColumn("_word", _ascii_upper("term"))
-        .withColumn("_anchor", F.left("_word", width))
+        terms.selectExpr("term", "rule_id", "maps_to AS city", "detail AS state", "octet_length(term) AS _size")
+        .withColumn("_word", _ascii_upper("term").cast("binary"))
+        .withColumn("_anchor", F.hash(F.substr("_word", F.lit(1), width)))
     )
     positions = (
         rows.selectExpr("*", "stack(2, 'merchant_name', merchant_name, 'name', name) AS (found_in, _text)")
         .where("_text != ''")
-        .withColumn("_text", F.concat(F.lit(" "), _ascii_upper("_text")))
+        .withColumn("_text", F.concat(F.lit(" "), _ascii_upper("_text")).cast("binary"))
         .selectExpr("*", "explode(sequence(2, length(_text))) AS _at")
-        .withColumn("_anchor", F.substr("_text", "_at", width))
+        .withColumn("_anchor", F.hash(F.substr("_text", "_at", width)))
     )
-    stands_alone = "concat(substr(_text, _at - 1, 1), substr(_text, _at + _size, 1)) NOT RLIKE '[A-Z]'"
+    stands_alone = " AND ".join(
+        f"substr(_text, {place}, 1) NOT BETWEEN binary('A') AND binary('Z')" for place in ("_at - 1", "_at + _size")
+    )
+    preference = "struct(found_in = 'name', -length(term), rule_id) AS preference"
     return (
-        lookup(positions, gazetteer, "_anchor", "inner")
-        .where(f"substr(_text, _at, _size) = _word AND (_size >= {GLUED_TERM_LENGTH} OR {stands_alone})")
-        .selectExpr(
-            *rows.columns, "found_in", "term", "city", "state", "struct(found_in = 'name', -_size, rule_id) AS preference"
-        )
+        positions.join(gazetteer, "_anchor")
+        .where(f"substr(_text, _at, _size) = _word AND (length(term) >= {GLUED_TERM_LENGTH} OR {stands_alone})")
+        .selectExpr(*rows.columns, "found_in", "term", "city", "state", preference)
     )

@@ -17,6 +17,7 @@ from tallybrook.sources import journal
 DINING_CATEGORIES = ["restaurant", "cafe", "bar", "food"]
 GROCERY_CATEGORIES = ["grocery", "supermarket", "food_store"]
 
+NAME_FIELDS = ("name", "normalized_name", "venue_name")
 DOMAIN = "food"
 SOURCE = "ledger"
 VENUE_ID_LENGTH = 30
@@ -24,7 +25,7 @@ VENUE_ID_LENGTH = 30
 
 def with_known_flag(merchants: DataFrame, venue_items: DataFrame) -> DataFrame:
     """Add `known`: whether the application has the merchant's name under any of its name fields."""
-    names = venue_items.select(F.explode(F.array("name", "normalized_name", "venue_name")).alias("name"))
+    names = venue_items.select(F.explode(F.array(*NAME_FIELDS)).alias("name"))
     names = names.select(F.lower(trim("name")).alias("_name")).where("_name != ''")
     return with_key_flag(merchants.withColumn("_name", F.lower("name")), names, "_name", "known").drop("_name")
 

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallybrook.functions.similarity import similarity_above
 from tallybrook.operators.components import connected_components
-from tallybrook.operators.joins import lookup
+from tallybrook.operators.crowds import is_crowded, neighbours
+from tallybrook.operators.joins import lookup, union_all
 from tallybrook.operators.keyed import last_per_key
-from tallybrook.operators.similarity_join import similar_pairs
+from tallybrook.operators.similarity_join import THRESHOLD, similar_pairs
 from tallybrook.plans.directory import entity_link_counts
 from tallybrook.session import materialize
 
@@ -28,22 +30,44 @@ def _same_entity(merchants: DataFrame, links: DataFrame, ledger: DataFrame) -> D
     return _stars(materialize(existing), "merchant_entity_id")
 
 
+def _across_families(older: DataFrame, newer: DataFrame) -> DataFrame:
+    """Edges between similar names of different families. The older merchant's name is the probe."""
+    probes = older.selectExpr("name AS probe", "first_id AS a", "family AS probe_family")
+    targets = newer.selectExpr("name AS target", "last_id AS b", "family AS target_family")
+    return similar_pairs(probes, targets, wanted=F.expr("a < b AND probe_family != target_family")).select("a", "b")
+
+
+def _with_families(names: DataFrame) -> DataFrame:
+    """Give one `family` to names that chains of similar alphabetical neighbours already connect."""
+    pairs = (
+        neighbours(names, "name")
+        .selectExpr("least(one, other) AS older", "greatest(one, other) AS newer")
+        .selectExpr("older.name AS probe", "newer.name AS target", "older.first_id AS a", "newer.first_id AS b")
+    )
+    edges = pairs.where(similarity_above("probe", "target", THRESHOLD).isNotNull())
+    labels = connected_components(edges).withColumnRenamed("node", "first_id")
+    return materialize(names.join(labels, "first_id", "left").withColumn("family", F.coalesce("leader", "first_id")))
+
+
 def _similar_name(merchants: DataFrame) -> DataFrame:
-    """Edges between similar names. The score is not symmetric: the older merchant's name is the probe."""
-    names = merchants.groupBy("normalized_name").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
-    probes = names.selectExpr("normalized_name AS probe", "first_id AS a")
-    targets = names.selectExpr("normalized_name AS target", "last_id AS b")
-    pairs = similar_pairs(probes, targets, wanted=F.expr("a < b"))
-    return lookup(lookup(pairs, probes, "probe"), targets, "target").select("a", "b")
+    """Edges that connect the same merchants as all pairs of similar names would."""
+    ids = (F.min("id").alias("first_id"), F.max("id").alias("last_id"))
+    names = merchants.groupBy("normalized_name").agg(*ids).selectExpr("first_id", "last_id", "normalized_name AS name")
+    if not is_crowded(merchants, "normalized_name"):
+        alone = names.withColumn("family", F.col("first_id"))
+        return _across_families(alone, alone)
+    # Pairs within a family add nothing, and the largest family is not even joined with itself.
+    names = _with_families(names)
+    in_largest = F.col("family") == names.groupBy("family").count().orderBy(F.desc("count")).first().family
+    largest, others = names.where(in_largest), names.where(~in_largest)
+    within = names.selectExpr("first_id AS a", "family AS b")
+    return union_all([within, _across_families(names, others), _across_families(others, largest)])
 
 
 def duplicate_clusters(merchants: DataFrame, links: DataFrame, ledger: DataFrame) -> DataFrame:
     """Each merchant's cluster, its size and the member with most links, which is the one to keep."""
-    edges = (
-        _same_entity(merchants, links, ledger)
-        .union(_stars(merchants, "normalized_name"))
-        .union(_similar_name(merchants))
-    )
+    same_name = _stars(merchants, "normalized_name")
+    edges = union_all([_same_entity(merchants, links, ledger), same_name, _similar_name(merchants)])
     members = materialize(
         merchants.selectExpr("id AS merchant_id")
         .join(connected_components(edges).withColumnRenamed("node", "merchant_id"), "merchant_id", "left")

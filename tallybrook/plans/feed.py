@@ -15,20 +15,22 @@ from tallybrook.operators.keyed import last_per_key
 from tallybrook.sources.pages import page_entries
 from tallybrook.sources.schemas import LEDGER
 
+IDS = ("transaction_id", "account_id")
+
 
 def feed_order() -> Column:
     """The order in which entries apply, whenever their pages arrive."""
     return F.struct("page_id", "ordinal")
 
 
-def sync_entries(pages: DataFrame) -> DataFrame:
-    """The change feed's entries. Repeated pages are not removed."""
-    return page_entries(pages.where("endpoint = 'sync'"))
+def sync_entries(pages: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """The change feed's entries, with their ids and these columns. Repeated pages are not removed."""
+    return page_entries(pages.where("endpoint = 'sync'"), dict.fromkeys([*IDS, *columns]))
 
 
-def history_entries(pages: DataFrame) -> DataFrame:
-    """The history pulls' entries. Repeated pages are not removed."""
-    return page_entries(pages.where("endpoint = 'history'"))
+def history_entries(pages: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """The history pulls' entries, with their ids and these columns. Repeated pages are not removed."""
+    return page_entries(pages.where("endpoint = 'history'"), dict.fromkeys([*IDS, *columns]))
 
 
 def in_history_window(end_date: date) -> Column:

@@ -11,6 +11,7 @@ from tallybrook.operators.keyed import first_per_key, newest_first
 from tallybrook.plans.descriptors import NO_NAME, locale_mentions
 from tallybrook.plans.ledger import linked_transactions, with_connection
 from tallybrook.plans.places import with_place
+from tallybrook.session import materialize
 from tallybrook.sources.rules import dictionary
 
 # The values of geo_source, from the best evidence to none.
@@ -20,6 +21,9 @@ FROM_NAME_LOOKUP = "google_name"
 NATIONAL = "national_skip"
 LOOKUP_FAILED = "google_fail"
 
+# The identity of rows with neither a business id nor a name; other names follow it.
+_UNNAMED = "name:"
+
 GEOGRAPHY = ("city", "state", "plaid_city", "plaid_region", "geo_source")
 
 
@@ -56,25 +60,23 @@ def merchant_master(ledger: DataFrame, place_answers: DataFrame, rules: DataFram
     """One row per business in the ledger, known by the bank's id or else by name, with its best geography."""
     bank_name = trim("merchant_name")
     label = F.when(~bank_name.isin("", NO_NAME), bank_name).otherwise(or_empty(trim("name")))
-    identity = F.coalesce(
-        F.concat(F.lit("entity:"), "merchant_entity_id"), F.concat(F.lit("name:"), non_empty(name_key(label)))
-    ).alias("identity")
+    by_name = F.concat_ws("", F.lit(_UNNAMED), name_key(label))
+    identity = F.coalesce(F.concat(F.lit("entity:"), "merchant_entity_id"), by_name).alias("identity")
     businesses = ledger.groupBy(identity).agg(
         F.min_by(label, newest_first()).alias("display_name"),
         F.count("*").alias("transaction_count"),
         F.min_by(F.struct("loc_city", "loc_region"), F.when(is_located(), newest_first())).alias("seen"),
     )
-    mentions = locale_mentions(ledger.select("transaction_id", "date", "name", "merchant_name", "merchant_entity_id"), rules)
-    hints = mentions.groupBy(identity).agg(
-        F.min_by(F.struct("city", "state"), F.struct(newest_first(), "preference")).alias("hint")
-    )
-    hinted = businesses.join(hints, "identity", "left").withColumn("term", name_key("display_name"))
-    flagged = with_key_flag(hinted, dictionary(rules, "national"), "term", "national")
+    texts = ledger.select("transaction_id", "date", "name", "merchant_name", "merchant_entity_id")
+    newest_hint = F.min_by(F.struct("city", "state"), F.struct(newest_first(), "preference"))
+    hints = locale_mentions(texts, rules).groupBy(identity).agg(newest_hint.alias("hint"))
+    hinted = materialize(businesses.join(hints, "identity", "left")).where(F.col("identity") != _UNNAMED)
+    flagged = with_key_flag(hinted.withColumn("term", name_key("display_name")), dictionary(rules, "national"), "term", "national")
     placed = with_place(flagged, place_answers, F.concat_ws(" ", "display_name", "hint.city", "hint.state"))
     geo_source = f"""CASE WHEN seen IS NOT NULL THEN '{FROM_BANK}' WHEN national THEN '{NATIONAL}'
         WHEN NOT found THEN '{LOOKUP_FAILED}' WHEN hint IS NULL THEN '{FROM_NAME_LOOKUP}'
         ELSE '{FROM_HINTED_LOOKUP}' END"""
-    return placed.where("identity IS NOT NULL").selectExpr(
+    return placed.selectExpr(
         "identity",
         "display_name",
         "transaction_count",
@@ -94,7 +96,7 @@ def towns_by_siblings(links: DataFrame, ledger: DataFrame, accounts: DataFrame)
     days = linked_transactions(links, in_store).select("merchant_id", "item_id", "date").distinct()
     unlocated_days = lacking_key(days, linked_transactions(links, ledger.where(is_located())), "merchant_id")
     votes = (
-        sliced_join(towns, unlocated_days, ["item_id", "date"], rows_per_slice=100)
+        sliced_join(towns, unlocated_days, ["item_id", "date"])
         .groupBy("merchant_id", F.col("loc_city").alias("city"), F.col("loc_region").alias("state"))
         .agg(F.sum("count").alias("votes"))
     )

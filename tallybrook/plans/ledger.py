@@ -36,6 +36,11 @@ def links_to(links: DataFrame, merchants: DataFrame) -> DataFrame:
     return lookup(links, merchants.withColumnRenamed("id", "merchant_id"), "merchant_id", "inner")
 
 
+def links_to_name(links: DataFrame, merchants: DataFrame, text: Column) -> DataFrame:
+    """The links to merchants whose key contains the text."""
+    return lookup(links, named_like(merchants, text).selectExpr("id AS merchant_id"), "merchant_id", "left_semi")
+
+
 def purchases(links: DataFrame, ledger: DataFrame) -> DataFrame:
     """The primary links of money spent."""
     return linked_transactions(links, ledger).where("is_primary = 1 AND amount > 0")

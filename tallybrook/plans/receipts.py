@@ -16,17 +16,22 @@ from tallybrook.plans.ledger import with_connection
 from tallybrook.sources.rules import dictionary, ordered_rules
 from tallybrook.sources.schemas import MONEY
 
-# The parts of a receipt, once its words are single-spaced. A stretch runs up to a price, its tax
-# code and an optional note; the last code in it that words follow starts the product.
+# The parts of a receipt, once its words are single-spaced. A stretch runs up to a price, its tax code and
+# an optional note on quantity or weight. The last code in it that words follow starts the product.
 RECEIPT_MARK = " Receipt #"
 ITEM_SECTION = r"(?s)Terminal: \d+(.*?)SUBTOTAL"
-_NUMBER = r"\d+(?:\.\d+)?"
-_PRICE = r"\d+\.\d\d"
-STRETCH = rf"\G.*? \${_PRICE} [TE](?: {_NUMBER} @ \${_NUMBER}| {_NUMBER} lb @ \${_NUMBER}/lb)?(?= |\z)"
-STRETCH_PARTS = rf"\A(.*?) \$({_PRICE}) ([TE])(?: (.*))?\z"
+_NUMBER = r"(\d+(?:\.\d+)?)"
+_PRICE = r"(\d+\.\d\d)"
+STRETCH_END = rf" \${_PRICE} ([TE])(?: {_NUMBER} @ \${_NUMBER}| {_NUMBER} lb @ \${_NUMBER}/lb)?(?= |\z)"
+STRETCH_FIELDS = {
+    "price": MONEY,
+    "tax_code": "string",
+    "quantity": "double",
+    "unit_price": MONEY,
+    "weight_lb": "double",
+    "price_per_lb": MONEY,
+}
 PRODUCT = r"\A(.*) (\d{2,}) (.+)"
-COUNT_NOTE = rf"\A({_NUMBER}) @ \$({_NUMBER})"
-WEIGHT_NOTE = rf"\A({_NUMBER}) lb @ \$({_NUMBER})"
 ORGANIC = "(?:^| )ORG(?:ANIC)?(?: |$)"
 
 # Lines with these words are fees, deposits and discounts, not products.
@@ -59,7 +64,7 @@ def receipt_headers(messages: DataFrame) -> DataFrame:
         F.substring_index("body", RECEIPT_MARK, 1).alias("store_name"),
         extract(F.expr(_after(RECEIPT_MARK)), r"\A(\d+)").alias("receipt_number"),
         receipt_date().alias("receipt_date"),
-        extract(F.expr(_after(" TOTAL $")), rf"\A({_PRICE})").try_cast(MONEY).alias("total"),
+        extract(F.expr(_after(" TOTAL $")), rf"\A{_PRICE}").try_cast(MONEY).alias("total"),
     )
 
 
@@ -69,29 +74,32 @@ def product_lines(messages: DataFrame, rules: DataFrame, *carried: str) -> DataF
     A department header holds until the next one. That window spans one receipt, which is one input row.
     """
     departments = any_of(re.escape(rule.term) for rule in ordered_rules(rules, "department"))
-    stretches = F.regexp_extract_all(
-        F.concat(F.lit(" "), single_spaced(F.regexp_extract("body", ITEM_SECTION, 1))), F.lit(STRETCH), 0
+    # One pass over the section turns it into a line per stretch, with tabs between its words and its fields.
+    section = F.concat(F.lit(" "), single_spaced(F.regexp_extract("body", ITEM_SECTION, 1)))
+    tabulated = "".join(f"\t${group}" for group in range(1, len(STRETCH_FIELDS) + 1))
+    stretches = F.split(F.regexp_replace(section, STRETCH_END, tabulated + "\n"), "\n")
+    fields = (
+        f"try_cast(nullif(get(fields, {place}), '') AS {kind}) AS {name}"
+        for place, (name, kind) in enumerate(STRETCH_FIELDS.items(), 1)
     )
-    so_far = Window.partitionBy("message_id").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
     # The leftmost match that ends at the code is the longest header.
-    header = extract(F.regexp_extract("words", PRODUCT, 1), rf" {departments}\z")
-
-    def groups(text: str, pattern: str, first: int, **types: str) -> dict[str, Column]:
-        return {
-            name: extract(text, pattern, group).try_cast(kind) for group, (name, kind) in enumerate(types.items(), first)
-        }
-
-    notes = groups("note", COUNT_NOTE, 1, quantity="double", unit_price=MONEY)
-    notes |= groups("note", WEIGHT_NOTE, 1, weight_lb="double", price_per_lb=MONEY)
+    header = F.when(F.size("product") > 1, extract(F.get("product", 0), rf" {departments}\z"))
+    so_far = Window.partitionBy("message_id").orderBy("index").rowsBetween(Window.unboundedPreceding, 0)
     return (
         messages.select("message_id", *carried, F.posexplode(stretches).alias("index", "stretch"))
-        .withColumn("line_no", F.col("index") + 1)
-        .withColumns(groups("stretch", STRETCH_PARTS, 1, words="string", price=MONEY, tax_code="string", note="string"))
-        .withColumns(groups("words", PRODUCT, 2, plu_upc="string", product_name="string"))
+        .withColumn("fields", F.split("stretch", "\t"))
+        .withColumn("product", F.split(F.regexp_replace(F.get("fields", 0), PRODUCT, "$1\t$2\t$3"), "\t"))
         .withColumn("department", F.last(header, ignorenulls=True).over(so_far))
-        .where(F.isnotnull("plu_upc") & ~F.col("words").rlike("|".join(NON_PRODUCTS)))
-        .withColumns(notes)
-        .select("message_id", "line_no", "plu_upc", "product_name", "department", "price", "tax_code", *notes, *carried)
+        .where(F.expr("size(fields) > 1 AND size(product) > 1") & ~F.get("fields", 0).rlike("|".join(NON_PRODUCTS)))
+        .selectExpr(
+            "message_id",
+            "index + 1 AS line_no",
+            "get(product, 1) AS plu_upc",
+            "get(product, 2) AS product_name",
+            "department",
+            *fields,
+            *carried,
+        )
     )
 
 

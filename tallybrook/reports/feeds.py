@@ -13,8 +13,8 @@ from tallybrook.operators.keyed import first_per_key
 from tallybrook.operators.ordered import with_previous
 from tallybrook.plans import feed
 from tallybrook.plans.ledger import activity, activity_per_institution
-from tallybrook.session import materialize
-from tallybrook.sources.pages import distinct_pages, page_entries, parse_pages
+from tallybrook.session import materialize, stage
+from tallybrook.sources.pages import SYNC_LISTS, distinct_pages, page_entries, parse_pages
 from tallybrook.sources.store import read_tables
 
 # A connection's pages are chained in stretches of this many page ids, so a busy one spans many tasks.
@@ -30,11 +30,10 @@ def audit_bank_pages(spark: SparkSession, source: str) -> DataFrame:
     """
     (landed,) = read_tables(spark, source, "bank_pages")
     once = first_per_key(landed, "page_id", "fetched_at", F.count("*").alias("deliveries"))
-    pages = parse_pages(once).selectExpr(
+    pages = parse_pages(once, ["transaction_id"]).selectExpr(
         *("page_id", "item_id", "endpoint", "deliveries", "status", "request_cursor", "next_cursor"),
-        "bigint(coalesce(array_size(records), 0)) AS entry_count",
-        "bigint(coalesce(array_size(filter(records.transaction_id, id -> id IS NULL OR length(id) = 0)), 0))"
-        " AS missing_id_count",
+        "coalesce(array_size(records), 0L) AS entry_count",
+        "coalesce(array_size(filter(records.transaction_id, id -> coalesce(id, '') = '')), 0L) AS missing_id_count",
         "endpoint = 'sync' AND status = 'good' AS in_chain",
     )
     chained = with_previous(
@@ -57,23 +56,22 @@ def audit_bank_pages(spark: SparkSession, source: str) -> DataFrame:
 def sync_report(spark: SparkSession, source: str) -> DataFrame:
     """Per connection, what the change feed added, modified and removed, and where its cursor stands."""
     pages, accounts = read_tables(spark, source, "bank_pages", "accounts")
-    judged = feed.judge_entries(page_entries(distinct_pages(pages, "sync"), keep_pages_without_entries=True), accounts)
+    entries = page_entries(distinct_pages(pages, "sync"), feed.IDS, keep_pages_without_entries=True)
     figures = [
         "count_if(status = 'good' AND coalesce(ordinal, 0) = 0) AS good_pages",
         "count_if(status != 'good') AS bad_pages",
-        *(f"count_if(problem IS NULL AND list_name = '{name}') AS {name}" for name in ("added", "modified", "removed")),
+        *(f"count_if(problem IS NULL AND list_name = '{name}') AS {name}" for name in SYNC_LISTS),
         "count_if(problem IS NOT NULL AND ordinal IS NOT NULL) AS rejected",
         "max_by(next_cursor, if(status = 'good', page_id, NULL)) AS last_cursor",
     ]
-    return judged.groupBy("item_id").agg(*map(F.expr, figures))
+    return feed.judge_entries(entries, accounts).groupBy("item_id").agg(*map(F.expr, figures))
 
 
 def stalled_feeds(spark: SparkSession, source: str, *, as_of: date = AS_OF, lag_days: int = FEED_LAG_DAYS) -> DataFrame:
     """Whether each connection's data has gone stale, or its feed silent, once all landed pages are applied."""
     ledger, pages, accounts = read_tables(spark, source, "ledger", "bank_pages", "accounts")
     columns = ["transaction_id", "account_id", "date"]
-    judged = feed.judge_entries(feed.sync_entries(pages), accounts)
-    judged = materialize(judged.select(*columns, "item_id", "fetched_at", "page_id", "ordinal", "list_name", "problem"))
+    judged = stage(feed.judge_entries(feed.sync_entries(pages, columns), accounts))
     synced = apply_changes(ledger.select(columns), feed.latest_changes(feed.accepted(judged), columns), "transaction_id")
     return (
         accounts.join(activity(synced, "account_id"), "account_id", "left")
@@ -94,8 +92,8 @@ def stalled_feeds(spark: SparkSession, source: str, *, as_of: date = AS_OF, lag_
 def ledger_history_diff(spark: SparkSession, source: str, *, end_date: date = AS_OF) -> DataFrame:
     """Transactions that the ledger missed, that the bank no longer has, or on which the two differ."""
     ledger, pages, accounts = read_tables(spark, source, "ledger", "bank_pages", "accounts")
-    pulled = feed.accepted(feed.judge_entries(feed.history_entries(pages), accounts, history_end=end_date))
-    pulled = materialize(pulled.select("transaction_id", *COMPARED_COLUMNS, "item_id", "page_id", "ordinal", "list_name"))
+    history = feed.history_entries(pages, COMPARED_COLUMNS)
+    pulled = stage(feed.accepted(feed.judge_entries(history, accounts, history_end=end_date)))
     compared = F.struct(*COMPARED_COLUMNS)
     theirs = feed.latest_changes(pulled, COMPARED_COLUMNS).select("transaction_id", compared.alias("bank"))
     ours = with_key_flag(ledger, having_key(accounts, pulled, "item_id"), "account_id", "was_pulled").select(

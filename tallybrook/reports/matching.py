@@ -40,7 +40,7 @@ def fuzzy_matches(spark: SparkSession, source: str, *, limit: int = 3) -> DataFr
 def fuzzy_matches_approx(spark: SparkSession, source: str) -> DataFrame:
     """The closest merchant for every name in the ledger. Scores are true, but a few matches are missed."""
     ledger, merchants, rules = read_tables(spark, source, "ledger", "merchants", "rule_entries")
-    closest = cascade.closest_merchants(cascade.probe_names(ledger, rules), merchants, 1)
+    closest = cascade.closest_merchants(cascade.probe_names(ledger, rules), merchants, 1, lossy=True)
     return closest.selectExpr("probe AS probe_key", "merchant_id", "score")
 
 

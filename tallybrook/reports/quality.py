@@ -114,7 +114,7 @@ def review_queue_duplicates(spark: SparkSession, source: str) -> DataFrame:
     """Transactions queued for review more than once, the sign of a model step that keeps failing."""
     store = Store(spark, source)
     repeated = materialize(
-        journal.read_entries(store, "review_queue")
+        journal.read_entries(store, "review_queue", "transaction_id")
         .where(has_text("transaction_id"))
         .groupBy("transaction_id")
         .agg(
@@ -139,7 +139,7 @@ def verify_enrichment_runs(spark: SparkSession, source: str) -> DataFrame:
     is_low = F.col("confidence") < LOW_CONFIDENCE
     # Only doubtful links keep their transaction, so the others shrink to one row per instant.
     counted = links.groupBy(F.col("created_at").alias("at"), F.when(is_low, F.col("transaction_id")).alias("transaction_id"))
-    flagged = with_key_flag(counted.count(), journal.read_entries(store, "review_queue"), "transaction_id", "queued")
+    flagged = with_key_flag(counted.count(), journal.read_entries(store, "review_queue", "transaction_id"), "transaction_id", "queued")
     figures = {
         "link_count": "count",
         "low_confidence_count": "if(transaction_id IS NULL, 0, count)",

@@ -28,14 +28,18 @@ def product_spending(spark: SparkSession, source: str) -> DataFrame:
     """How much and how often each customer buys each product."""
     batches, rules = read_tables(spark, source, "mail_batches", "rule_entries")
     dated = mail.messages(batches).withColumn("day", receipts.receipt_date())
+    sums = [F.min("product_name").alias("product_name"), total("total_spent").alias("total_spent")]
+    # Lines are first summed per receipt, where they already lie together, so receipts need no distinct count.
     return (
         receipts.product_lines(dated, rules, "item_id", "day")
+        .withColumnRenamed("price", "total_spent")
+        .groupBy("message_id", "item_id", "plu_upc", "day")
+        .agg(*sums, F.count("*").alias("lines"), F.sum("weight_lb").alias("weight_lb"))
         .groupBy("item_id", "plu_upc")
         .agg(
-            F.min("product_name").alias("product_name"),
-            total("price").alias("total_spent"),
-            F.count("*").alias("line_count"),
-            F.count_distinct("message_id").alias("receipt_count"),
+            *sums,
+            F.sum("lines").alias("line_count"),
+            F.count("*").alias("receipt_count"),
             F.sum("weight_lb").alias("total_weight_lb"),
             F.min("day").alias("first_bought"),
             F.max("day").alias("last_bought"),

@@ -13,7 +13,7 @@ from tallybrook.plans.descriptors import with_mapped_category
 from tallybrook.plans.ledger import (
     linked_transactions,
     links_to,
-    named_like,
+    links_to_name,
     purchases,
     spending_per_merchant,
     with_connection,
@@ -69,7 +69,7 @@ def merchant_month_spending(spark: SparkSession, source: str, *, search: str = "
     ledger, links, merchants, rules = read_tables(
         spark, source, "ledger", "transaction_merchants", "merchants", "rule_entries"
     )
-    matching = links_to(links.where("is_primary = 1"), named_like(merchants, F.lit(search.lower())).select("id"))
+    matching = links_to_name(links.where("is_primary = 1"), merchants, F.lit(search.lower()))
     spent = having_key(ledger.where("amount > 0 AND date IS NOT NULL"), matching, "transaction_id")
     return (
         with_mapped_category(spent, rules)

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybrook.functions.text import name_key, raw_name
-from tallybrook.operators.joins import lookup, with_key_flag
+from tallybrook.operators.joins import having_key, with_key_flag
 from tallybrook.operators.keyed import first_per_key, top_rows
 from tallybrook.plans.descriptors import stripped_name
 from tallybrook.plans.dining import DINING_CATEGORIES, GROCERY_CATEGORIES
-from tallybrook.plans.ledger import links_to, named_like, unlinked
+from tallybrook.plans.ledger import links_to, links_to_name, named_like, unlinked
 from tallybrook.plans.places import BANK_FOOD_CATEGORY
+from tallybrook.session import stage
 from tallybrook.sources.store import read_tables
 
 
@@ -67,7 +68,7 @@ def prefix_tolerant_search(spark: SparkSession, source: str, *, search: str = "E
     )
     wanted = name_key(F.lit(search))
     return (
-        with_key_flag(ledger, links_to(links, named_like(merchants, wanted).select("id")), "transaction_id", "by_merchant")
+        with_key_flag(ledger, links_to_name(links, merchants, wanted), "transaction_id", "by_merchant")
         .withColumn("by_descriptor", name_key(stripped_name(rules)).contains(wanted))
         .where("by_merchant OR by_descriptor")
         .select("transaction_id", "name", "amount", "date", "by_merchant", "by_descriptor")
@@ -96,10 +97,12 @@ def food_consumer_feed(spark: SparkSession, source: str) -> DataFrame:
 def double_charges(spark: SparkSession, source: str) -> DataFrame:
     """Settled purchases that appear more than once with the same account, day, amount and name."""
     (ledger,) = read_tables(spark, source, "ledger")
+    settled, charge = ledger.where("pending = 0 AND amount > 0 AND date IS NOT NULL"), ["account_id", "date", "amount"]
+    # Counting on the narrow columns first leaves few rows whose names must be keyed and ids listed.
     return (
-        ledger.where("pending = 0 AND amount > 0 AND date IS NOT NULL")
-        .groupBy("account_id", "date", "amount", name_key(raw_name()).alias("name_key"))
+        having_key(settled, stage(settled.groupBy(*charge).count().where("count > 1")), charge)
+        .groupBy(*charge, name_key(raw_name()).alias("name_key"))
         .agg(F.count("*").alias("charge_count"), F.sort_array(F.collect_list("transaction_id")).alias("transaction_ids"))
-        .where("charge_count > 1 AND name_key != ''")
+        .where("if(name_key = '', 0, charge_count) > 1")
         .withColumn("excess_amount", F.expr("cast(amount * (charge_count - 1) AS decimal(28,2))"))
     )

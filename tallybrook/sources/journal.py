@@ -17,9 +17,10 @@ from tallybrook.sources.schemas import LINE_STAMP, TABLES
 from tallybrook.sources.store import Store
 
 
-def parse_lines(lines: DataFrame, journal: str) -> DataFrame:
-    """The journal's non-blank lines with their declared fields; `problem` marks those that are no object."""
-    fields = {name: layout for name, layout in TABLES[journal].columns.items() if name not in LINE_STAMP}
+def parse_lines(lines: DataFrame, journal: str, *only: str) -> DataFrame:
+    """The journal's non-blank lines with all or `only` some fields; `problem` marks those that are no object."""
+    declared = TABLES[journal].columns
+    fields = {name: declared[name] for name in only or declared if name not in LINE_STAMP}
     written = lines.where((F.col("file_name") == journal) & (trim("line") != ""))
     return with_loose_object(written, "line", fields, "entry").selectExpr(
         *LINE_STAMP,
@@ -29,10 +30,11 @@ def parse_lines(lines: DataFrame, journal: str) -> DataFrame:
     )
 
 
-def read_lines(store: Store, journal: str) -> DataFrame:
+def read_lines(store: Store, journal: str, *only: str) -> DataFrame:
     """The whole journal in the form of `parse_lines`."""
+    landed = parse_lines(store.read("journal_lines"), journal, *only)
     appended = store.read(journal).selectExpr("*", "to_json(struct(*)) AS line", "NULL AS problem")
-    return parse_lines(store.read("journal_lines"), journal).union(appended)
+    return landed.union(appended.select(*landed.columns))
 
 
 def read_files(spark: SparkSession, path: str, journal: str) -> DataFrame:
@@ -62,9 +64,9 @@ def sound(lines: DataFrame) -> DataFrame:
     return lines.where("problem IS NULL").drop("line", "problem")
 
 
-def read_entries(store: Store, journal: str) -> DataFrame:
-    """The journal's entries, skipping blank and broken lines."""
-    return sound(read_lines(store, journal))
+def read_entries(store: Store, journal: str, *only: str) -> DataFrame:
+    """The journal's entries with all or `only` some fields, skipping blank and broken lines."""
+    return sound(read_lines(store, journal, *only))
 
 
 def require(lines: DataFrame, condition: Column, problem: str) -> DataFrame:

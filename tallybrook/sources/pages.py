@@ -5,6 +5,7 @@ Everything here works on batches and on streams.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -37,16 +38,13 @@ RECORD = {
     },
     **BANK_EXTRAS,
 }
-PAGE = {
-    "error": "variant",
-    "next_cursor": TEXT,
-    **dict.fromkeys(["added", "modified", "removed", "transactions"], [RECORD]),
-}
 BALANCES = {"current": MONEY, "available": MONEY}
 SNAPSHOT = {"accounts": [{"account_id": TEXT, "balances": BALANCES}]}
 
-# The ledger columns that the bank sends under another name.
+# The columns of an entry, and the bank's fields for those that it sends under another name.
+ENTRY_COLUMNS = (*LEDGER, *BANK_EXTRAS)
 _BANK_FIELDS = {
+    "currency": "iso_currency_code",
     "personal_finance_category": "personal_finance_category.primary",
     "bank_merchant_id": "merchant_id",
     "loc_address": "location.address",
@@ -58,20 +56,25 @@ _BANK_FIELDS = {
     "loc_lng": "location.lon",
 }
 DEFAULT_CURRENCY = "USD"
+SYNC_LISTS = ("added", "modified", "removed")
+
+
+def _path(column: str) -> list[str]:
+    return _BANK_FIELDS.get(column, column).split(".")
 
 
-def _record_columns() -> list[str]:
-    """SQL for each ledger column of a loose `record`. A removal only has a transaction_id."""
-    values = {}
-    for column in (*LEDGER, *BANK_EXTRAS):
-        path = _BANK_FIELDS.get(column, column)
-        values[column] = typed(f"record.{path}", reduce(dict.get, path.split("."), RECORD))
-    stated_currency = "cast(try_cast(record.iso_currency_code AS binary) AS string)"
-    values["currency"] = f"if(record.iso_currency_code IS NULL, '{DEFAULT_CURRENCY}', {stated_currency})"
-    values["category"] = f"if(size(record.category) > 0, {values['category']}, NULL)"
-    values["pending"] = f"if({values['pending']}, 1, 0)"
-    identifier = f"{values.pop('transaction_id')} AS transaction_id"
-    return [identifier, *(f"if(list_name != 'removed', {sql}, NULL) AS {name}" for name, sql in values.items())]
+def _entry_column(column: str) -> str:
+    """SQL for one column of a loose `record`. A removal only has a transaction_id."""
+    field = ".".join(["record", *_path(column)])
+    value = typed(field, TEXT if column == "currency" else reduce(dict.get, _path(column), RECORD))
+    special = {
+        "currency": f"if({field} IS NULL, '{DEFAULT_CURRENCY}', {value})",
+        "category": f"if(size({field}) > 0, {value}, NULL)",
+        "pending": f"if({value}, 1, 0)",
+    }
+    if column == "transaction_id":
+        return f"{value} AS {column}"
+    return f"if(list_name != 'removed', {special.get(column, value)}, NULL) AS {column}"
 
 
 def distinct_pages(pages: DataFrame, *endpoints: str) -> DataFrame:
@@ -79,23 +82,25 @@ def distinct_pages(pages: DataFrame, *endpoints: str) -> DataFrame:
     return pages.where(F.col("endpoint").isin(*endpoints)).dropDuplicates(["page_id"])
 
 
-def parse_pages(pages: DataFrame) -> DataFrame:
+def parse_pages(pages: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Add each page's `status` (good, error or malformed), its `next_cursor` and its loose `records`.
 
-    The records of a sync page stand in the order in which they apply: added, modified, removed.
+    Only the fields behind these entry `columns` are read. The records of a sync page stand in the order in
+    which they apply: added, modified, removed.
     """
+    record = {_path(column)[0]: RECORD[_path(column)[0]] for column in columns}
+    layout = {"error": "variant", "next_cursor": TEXT, **dict.fromkeys([*SYNC_LISTS, "transactions"], [record])}
     status = "CASE WHEN page IS NULL THEN 'malformed' WHEN page.error IS NOT NULL THEN 'error' ELSE 'good' END"
-    changes = ", ".join(f"coalesce(page.{name}, array())" for name in ("added", "modified", "removed"))
+    changes = ", ".join(f"coalesce(page.{name}, array())" for name in SYNC_LISTS)
     records = f"CASE endpoint WHEN 'sync' THEN concat({changes}) WHEN 'history' THEN page.transactions END"
-    return with_loose_object(pages, "body", PAGE, "page").selectExpr(
-        "*",
-        f"{status} AS status",
-        f"{typed('page.next_cursor', TEXT)} AS next_cursor",
-        f"if(page.error IS NULL, {records}, NULL) AS records",
+    return with_loose_object(pages, "body", layout, "page", any_value_as_text=True).selectExpr(
+        "*", f"{status} AS status", "page.next_cursor", f"if(page.error IS NULL, {records}, NULL) AS records"
     )
 
 
-def page_entries(pages: DataFrame, keep_pages_without_entries: bool = False) -> DataFrame:
+def page_entries(
+    pages: DataFrame, columns: Iterable[str] = ENTRY_COLUMNS, keep_pages_without_entries: bool = False
+) -> DataFrame:
     """One typed row per record of the good pages; `ordinal` is its place in the whole page.
 
     With `keep_pages_without_entries`, an empty or bad page gives one row with a null ordinal, and a bad
@@ -107,7 +112,7 @@ def page_entries(pages: DataFrame, keep_pages_without_entries: bool = False) ->
         WHEN ordinal < added THEN 'added' WHEN ordinal < added + modified THEN 'modified' ELSE 'removed' END"""
     list_start = "CASE list_name WHEN 'modified' THEN added WHEN 'removed' THEN added + modified ELSE 0 END"
     return (
-        parse_pages(pages)
+        parse_pages(pages, columns)
         .selectExpr(
             *carried,
             "if(status = 'good', NULL, body) AS bad_body",
@@ -117,15 +122,14 @@ def page_entries(pages: DataFrame, keep_pages_without_entries: bool = False) ->
         )
         .selectExpr("* EXCEPT (records)", f"{explode}(records) AS (ordinal, record)")
         .selectExpr("*", f"{list_name} AS list_name")
-        .selectExpr(
-            *carried, "bad_body", "ordinal", "list_name", f"ordinal - {list_start} AS position", *_record_columns()
-        )
+        .selectExpr("*", f"ordinal - {list_start} AS position")
+        .selectExpr(*carried, "bad_body", "ordinal", "list_name", "position", *map(_entry_column, columns))
     )
 
 
 def balance_entries(pages: DataFrame) -> DataFrame:
     """One row per account in each balance snapshot."""
-    snapshots = with_loose_object(pages.where("endpoint = 'balance'"), "body", SNAPSHOT, "page")
+    snapshots = with_loose_object(pages.where("endpoint = 'balance'"), "body", SNAPSHOT, "page", any_value_as_text=True)
     return snapshots.selectExpr("page_id", "posexplode(page.accounts) AS (position, account)").selectExpr(
         "page_id",
         "position",

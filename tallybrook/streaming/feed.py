@@ -25,8 +25,8 @@ from tallybrook.sources.store import Store
 from tallybrook.streaming.landing import landed, run_into_store
 
 
-def _accepted_entries(store: Store, pages: DataFrame) -> DataFrame:
-    return feed.accepted(feed.judge_entries(feed.sync_entries(pages), store.read("accounts")))
+def _accepted_entries(store: Store, pages: DataFrame, columns: list[str]) -> DataFrame:
+    return feed.accepted(feed.judge_entries(feed.sync_entries(pages, columns), store.read("accounts")))
 
 
 def stream_sync_ledger(
@@ -49,8 +49,9 @@ def stream_transaction_state(
     Removals stay in the state, so a late page cannot revive them. Only changed transactions are written.
     """
     name, store = "stream_transaction_state", Store.for_job(spark, source, output)
-    entries = _accepted_entries(store, distinct_pages(landed(store, "bank_pages", landing), "sync"))
-    latest = feed.latest_changes(entries, ["account_id", "amount", "date", "pending"], F.count("*").alias("change_count"))
+    columns = ["account_id", "amount", "date", "pending"]
+    entries = _accepted_entries(store, distinct_pages(landed(store, "bank_pages", landing), "sync"), columns)
+    latest = feed.latest_changes(entries, columns, F.count("*").alias("change_count"))
     states = latest.selectExpr(
         "* EXCEPT (removed)",
         "CASE WHEN removed THEN 'removed' WHEN pending = 1 THEN 'pending' ELSE 'posted' END AS state",
@@ -72,8 +73,8 @@ def stream_link_new_transactions(
     A removal withdraws the verdict. What the rules cannot name joins the review queue, once.
     """
     name, store = "stream_link_new_transactions", Store.for_job(spark, source, output)
-    entries = _accepted_entries(store, landed(store, "bank_pages", landing))
-    latest = feed.latest_changes(entries, ["name", "merchant_name", "amount", "date", "personal_finance_category"])
+    columns = ["name", "merchant_name", "amount", "date", "personal_finance_category"]
+    latest = feed.latest_changes(_accepted_entries(store, landed(store, "bank_pages", landing), columns), columns)
 
     def publish(current: Store, changed: DataFrame, batch_id: int) -> None:
         key = F.when(has_text("resolved_name"), name_key("resolved_name"))
@@ -96,7 +97,7 @@ def stream_confirm_alerts(
 ) -> DataFrame:
     """Append to `alert_confirmations` as soon as both an alert and its charge have arrived, in either order."""
     name, store = "stream_confirm_alerts", Store.for_job(spark, source, output)
-    entries = _accepted_entries(store, landed(store, "bank_pages", landing))
+    entries = _accepted_entries(store, landed(store, "bank_pages", landing), ["amount", "date"])
     matches = alerts.confirmations(landed(store, "bank_alerts", alert_landing), entries)
 
     def publish(current: Store, found: DataFrame, batch_id: int) -> None:

@@ -1,12 +1,153 @@
-"""Helpers for building small stores and for comparing results."""
+"""Helpers for building small tables and for comparing results. All rows built with them are made up."""
 
 from __future__ import annotations
 
+import json
 import math
+from contextlib import contextmanager
+from datetime import date, datetime
+from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+
+from tallybrook.sources.files import Folder
+from tallybrook.sources.schemas import TABLES
+from tallybrook.sources.store import Store
+
+FETCHED = datetime(2026, 10, 20, 7)
+
+_ARROW_TYPES = {
+    "string": pa.string(),
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "date": pa.date32(),
+    "timestamp_ntz": pa.timestamp("us"),
+    "decimal(18,2)": pa.decimal128(18, 2),
+}
+
+
+def _arrow_type(layout) -> pa.DataType:
+    if isinstance(layout, dict):
+        return pa.struct({name: _arrow_type(inner) for name, inner in layout.items()})
+    return pa.list_(_arrow_type(layout[0])) if isinstance(layout, list) else _ARROW_TYPES[layout]
+
+
+def arrow_table(name: str, rows: list[dict], first_id: int = 1) -> pa.Table:
+    """Rows in a table's layout. Dates and amounts may be given as text; a numeric first column numbers itself."""
+    columns = TABLES[name].columns
+    parsers = {"date": date.fromisoformat, "decimal(18,2)": Decimal, "timestamp_ntz": datetime.fromisoformat}
+
+    def value(column: str, given):
+        return parsers.get(columns[column], str)(given) if isinstance(given, str) else given
+
+    first = next(iter(columns))
+    typed = [{first: n} | {column: value(column, v) for column, v in row.items()} for n, row in enumerate(rows, first_id)]
+    return pa.Table.from_pylist(typed, pa.schema(_arrow_type(columns)))
+
+
+def write_tables(folder: Path, **tables: list[dict]) -> str:
+    """Write these tables, and empty ones in place of any required table that is still missing."""
+    folder.mkdir(parents=True, exist_ok=True)
+    missing = {name: [] for name, table in TABLES.items() if table.required and not (folder / f"{name}.parquet").exists()}
+    for name, rows in (missing | tables).items():
+        pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def transaction(transaction_id: str, name: str | None = None, **more) -> dict:
+    usual = {"account_id": "a1", "amount": "10.00", "date": "2026-09-01", "pending": 0}
+    return {"transaction_id": transaction_id, "name": name} | usual | more
+
+
+def account(account_id: str = "a1", item_id: str = "i1", **more) -> dict:
+    return {"account_id": account_id, "item_id": item_id} | more
+
+
+def merchant(merchant_id: int, name: str, **more) -> dict:
+    return {"id": merchant_id, "name": name, "normalized_name": name.lower()} | more
+
+
+def link(transaction_id: str, merchant_id: int, **more) -> dict:
+    usual = {"raw_name": "", "match_method": "exact", "confidence": 1.0, "is_primary": 1}
+    return {"transaction_id": transaction_id, "merchant_id": merchant_id} | usual | more
+
+
+def rule(rule_set: str, term: str, maps_to: str | None = None, detail: str | None = None) -> dict:
+    return {"rule_set": rule_set, "term": term, "maps_to": maps_to, "detail": detail}
+
+
+def record(transaction_id: str | None, **more) -> dict:
+    """A transaction as the bank sends it."""
+    return {"transaction_id": transaction_id, "account_id": "a1", "amount": 10, "date": "2026-10-01"} | more
+
+
+def page(page_id: int, body: dict | str | None, endpoint: str = "sync", **more) -> dict:
+    text = json.dumps(body) if isinstance(body, dict) else body
+    return {"page_id": page_id, "item_id": "i1", "endpoint": endpoint, "fetched_at": FETCHED, "body": text} | more
+
+
+def history(page_id: int, *records: dict) -> dict:
+    return page(page_id, {"transactions": records}, "history")
+
+
+def line(journal: str, entry: dict | str) -> dict:
+    return {"file_name": journal, "written_at": FETCHED, "line": entry if isinstance(entry, str) else json.dumps(entry)}
+
+
+def search_answer(query: str, *titles: str | None) -> dict:
+    return {"query_text": query, "fetched_at": FETCHED, "hits": [{"title": title} for title in titles]}
+
+
+def place_answer(query: str, *places: dict | None) -> dict:
+    return {"query_text": query, "fetched_at": FETCHED, "places": list(places)}
+
+
+def mail_batch(batch_id: int, **bodies: str) -> dict:
+    result = "".join(f"\n\nMessage ID: {name}\n--- BODY ---\n{body}\n---\n\n" for name, body in bodies.items())
+    payload = f"<mail>{json.dumps({'result': 'Fetched:' + result})}</mail>"
+    return {"batch_id": batch_id, "item_id": "i1", "fetched_at": FETCHED, "payload": payload}
+
+
+def frame(spark: SparkSession, **columns) -> DataFrame:
+    return spark.createDataFrame(pa.table({name: list(values) for name, values in columns.items()}))
+
+
+def values(rows: DataFrame, *columns: str) -> list:
+    """The rows' values in these columns, sorted: plain values for one column, else tuples."""
+    found = [tuple(row) for row in rows.selectExpr(*columns).collect()]
+    found.sort(key=lambda row: [(value is None, value) for value in row])
+    return [row[0] for row in found] if len(columns) == 1 else found
+
+
+def stored(spark: SparkSession, location: str, table: str, *columns: str) -> list:
+    return values(Store(spark, location).read(table), *columns)
+
+
+def figures(spark: SparkSession, location: str, job: str) -> dict:
+    """A job's report, keyed by metric for totals and by label for the rest."""
+    rows = Store(spark, location).report(job).collect()
+    return {row.metric if row.label == "all" else row.label: row.value for row in rows}
+
+
+@contextmanager
+def stopped_before_commit(job: str):
+    """Make the block crash after `job` has written its files but before its commit appears."""
+    create = Folder.create_text
+
+    def crash(folder: Folder, name: str, text: str) -> None:
+        if json.loads(text)["job"] == job:
+            raise RuntimeError("simulated crash")
+        create(folder, name, text)
+
+    with patch.object(Folder, "create_text", crash), pytest.raises(Exception, match="simulated crash"):
+        yield
 
 
 def run_sql(sql: str, folder: str | Path) -> pa.Table:
