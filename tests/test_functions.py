@@ -1,146 +1,146 @@
-\u0022\u0022\u0022\u0048\u0061\u006e\u0064\u002d\u0077\u006f\u0072\u006b\u0065\u0064\u0020\u0063\u0061\u0073\u0065\u0073\u0020\u0066\u006f\u0072\u0020\u0074\u0068\u0065\u0020\u0063\u006f\u006c\u0075\u006d\u006e\u0020\u0065\u0078\u0070\u0072\u0065\u0073\u0073\u0069\u006f\u006e\u0073\u002e\u0022\u0022\u0022
-
-\u0066\u0072\u006f\u006d\u0020\u005f\u005f\u0066\u0075\u0074\u0075\u0072\u0065\u005f\u005f\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0061\u006e\u006e\u006f\u0074\u0061\u0074\u0069\u006f\u006e\u0073
-
-\u0066\u0072\u006f\u006d\u0020\u0064\u0061\u0074\u0065\u0074\u0069\u006d\u0065\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0064\u0061\u0074\u0065
-\u0066\u0072\u006f\u006d\u0020\u0064\u0065\u0063\u0069\u006d\u0061\u006c\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0044\u0065\u0063\u0069\u006d\u0061\u006c
-
-\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0070\u0079\u0074\u0065\u0073\u0074
-\u0066\u0072\u006f\u006d\u0020\u0068\u0079\u0070\u006f\u0074\u0068\u0065\u0073\u0069\u0073\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0067\u0069\u0076\u0065\u006e
-\u0066\u0072\u006f\u006d\u0020\u0068\u0079\u0070\u006f\u0074\u0068\u0065\u0073\u0069\u0073\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0073\u0074\u0072\u0061\u0074\u0065\u0067\u0069\u0065\u0073\u0020\u0061\u0073\u0020\u0073\u0074
-\u0066\u0072\u006f\u006d\u0020\u0070\u0079\u0073\u0070\u0061\u0072\u006b\u002e\u0073\u0071\u006c\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0066\u0075\u006e\u0063\u0074\u0069\u006f\u006e\u0073\u0020\u0061\u0073\u0020\u0046
-
-\u0066\u0072\u006f\u006d\u0020\u0074\u0061\u006c\u006c\u0079\u0062\u0072\u006f\u006f\u006b\u002e\u0066\u0075\u006e\u0063\u0074\u0069\u006f\u006e\u0073\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0074\u0065\u0078\u0074
-\u0066\u0072\u006f\u006d\u0020\u0074\u0061\u006c\u006c\u0079\u0062\u0072\u006f\u006f\u006b\u002e\u0066\u0075\u006e\u0063\u0074\u0069\u006f\u006e\u0073\u002e\u0061\u0064\u0064\u0072\u0065\u0073\u0073\u0065\u0073\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0061\u0064\u0064\u0072\u0065\u0073\u0073\u005f\u0070\u0061\u0072\u0074\u0073
-\u0066\u0072\u006f\u006d\u0020\u0074\u0061\u006c\u006c\u0079\u0062\u0072\u006f\u006f\u006b\u002e\u0066\u0075\u006e\u0063\u0074\u0069\u006f\u006e\u0073\u002e\u0064\u0065\u0073\u0063\u0072\u0069\u0070\u0074\u006f\u0072\u0073\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0052\u0075\u006c\u0065\u002c\u0020\u0065\u0078\u0070\u0061\u006e\u0064\u005f\u0070\u0072\u0065\u0066\u0069\u0078\u0065\u0073\u002c\u0020\u006c\u006f\u006f\u006b\u0075\u0070\u005f\u006e\u0061\u006d\u0065\u002c\u0020\u0073\u0074\u0072\u0069\u0070\u005f\u0070\u0072\u0065\u0066\u0069\u0078\u0065\u0073
-\u0066\u0072\u006f\u006d\u0020\u0074\u0061\u006c\u006c\u0079\u0062\u0072\u006f\u006f\u006b\u002e\u0066\u0075\u006e\u0063\u0074\u0069\u006f\u006e\u0073\u002e\u0073\u0069\u006d\u0069\u006c\u0061\u0072\u0069\u0074\u0079\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0073\u0063\u006f\u0072\u0065\u005f\u0061\u0062\u006f\u0076\u0065
-\u0066\u0072\u006f\u006d\u0020\u0074\u0061\u006c\u006c\u0079\u0062\u0072\u006f\u006f\u006b\u002e\u0066\u0075\u006e\u0063\u0074\u0069\u006f\u006e\u0073\u002e\u0073\u0074\u0072\u0069\u0063\u0074\u005f\u006a\u0073\u006f\u006e\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0074\u0079\u0070\u0065\u0064\u002c\u0020\u0077\u0069\u0074\u0068\u005f\u006c\u006f\u006f\u0073\u0065\u005f\u006f\u0062\u006a\u0065\u0063\u0074
-\u0066\u0072\u006f\u006d\u0020\u0074\u0061\u006c\u006c\u0079\u0062\u0072\u006f\u006f\u006b\u002e\u0072\u0065\u0070\u006f\u0072\u0074\u0073\u002e\u0064\u0065\u0073\u0063\u0072\u0069\u0070\u0074\u006f\u0072\u0073\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0070\u0061\u0072\u0073\u0065\u005f\u0075\u006e\u0072\u0065\u0073\u006f\u006c\u0076\u0065\u0064\u005f\u0064\u0065\u0073\u0063\u0072\u0069\u0070\u0074\u006f\u0072\u0073\u002c\u0020\u0072\u0075\u006c\u0065\u005f\u0076\u0065\u0072\u0064\u0069\u0063\u0074\u0073
-\u0066\u0072\u006f\u006d\u0020\u0074\u0065\u0073\u0074\u0073\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0062\u0072\u0075\u0074\u0065\u005f\u0066\u006f\u0072\u0063\u0065
-\u0066\u0072\u006f\u006d\u0020\u0074\u0065\u0073\u0074\u0073\u002e\u0073\u0075\u0070\u0070\u006f\u0072\u0074\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0066\u0072\u0061\u006d\u0065\u002c\u0020\u0072\u0075\u006c\u0065\u002c\u0020\u0074\u0072\u0061\u006e\u0073\u0061\u0063\u0074\u0069\u006f\u006e\u002c\u0020\u0076\u0061\u006c\u0075\u0065\u0073
-
-\u0050\u0052\u0045\u0046\u0049\u0058\u0045\u0053\u0020\u003d\u0020\u005b\u0052\u0075\u006c\u0065\u0028\u0022\u0041\u0042\u004d\u002d\u0022\u002c\u0020\u0022\u0022\u0029\u002c\u0020\u0052\u0075\u006c\u0065\u0028\u0022\u0054\u0053\u0054\u002a\u0022\u0029\u002c\u0020\u0052\u0075\u006c\u0065\u0028\u0022\u0044\u0044\u0020\u002a\u0044\u0041\u0053\u0048\u0020\u0022\u002c\u0020\u0022\u0044\u0061\u0073\u0068\u003a\u0020\u0022\u0029\u002c\u0020\u0052\u0075\u006c\u0065\u0028\u0022\u0044\u0044\u0020\u002a\u0022\u002c\u0020\u0022\u0022\u0029\u002c\u0020\u0052\u0075\u006c\u0065\u0028\u0022\u0044\u0041\u0053\u0048\u003a\u0020\u0058\u0022\u002c\u0020\u0022\u0024\u0031\u005c\u005c\u0022\u0029\u005d
-
-\u0043\u0041\u0053\u0045\u0053\u0020\u003d\u0020\u007b
-\u0020\u0020\u0020\u0020\u0022\u0074\u0072\u0069\u006d\u0022\u003a\u0020\u0028\u0074\u0065\u0078\u0074\u002e\u0074\u0072\u0069\u006d\u002c\u0020\u007b\u0022\u00a0\u005c\u0074\u0020\u0061\u0020\u0062\u005c\u006e\u2003\u0022\u003a\u0020\u0022\u0061\u0020\u0062\u0022\u002c\u0020\u0022\u200b\u0061\u0022\u003a\u0020\u0022\u200b\u0061\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u003a\u0020\u004e\u006f\u006e\u0065\u007d\u0029\u002c
-\u0020\u0020\u0020\u0020\u0022\u006e\u0061\u006d\u0065\u005f\u006b\u0065\u0079\u0022\u003a\u0020\u0028\u0074\u0065\u0078\u0074\u002e\u006e\u0061\u006d\u0065\u005f\u006b\u0065\u0079\u002c\u0020\u007b\u0022\u0043\u0061\u0066\u00e9\u0020\u0042\u0061\u0072\u0022\u003a\u0020\u0022\u0063\u0061\u0066\u0020\u0062\u0061\u0072\u0022\u002c\u0020\u0022\u002a\u002a\u002a\u0022\u003a\u0020\u0022\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u003a\u0020\u0022\u0022\u002c\u0020\u0022\u0020\u0041\u00a0\u0026\u005c\u0074\u0042\u0027\u0073\u0020\u0022\u003a\u0020\u0022\u0061\u0020\u0062\u0073\u0022\u002c\u0020\u0022\u041b\u0430\u0432\u043a\u0430\u0020\u0037\u0022\u003a\u0020\u0022\u0037\u0022\u007d\u0029\u002c
-\u0020\u0020\u0020\u0020\u0022\u0077\u0069\u0064\u0065\u005f\u006b\u0065\u0079\u0022\u003a\u0020\u0028\u0074\u0065\u0078\u0074\u002e\u0077\u0069\u0064\u0065\u005f\u006b\u0065\u0079\u002c\u0020\u007b\u0022\u0043\u0061\u0066\u00e9\u0020\u0020\u0042\u0061\u0072\u0021\u0022\u003a\u0020\u0022\u0063\u0061\u0066\u00e9\u0020\u0062\u0061\u0072\u0022\u002c\u0020\u0022\u0061\u005c\u0074\u0062\u00a0\u0063\u0022\u003a\u0020\u0022\u0061\u0062\u0063\u0022\u002c\u0020\u0022\u041b\u0430\u0432\u043a\u0430\u0020\u0037\u0022\u003a\u0020\u0022\u043b\u0430\u0432\u043a\u0430\u0020\u0037\u0022\u007d\u0029\u002c
-\u0020\u0020\u0020\u0020\u0022\u0069\u0073\u005f\u0072\u0065\u0064\u0061\u0063\u0074\u0065\u0064\u0022\u003a\u0020\u0028
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0074\u0065\u0078\u0074\u002e\u0069\u0073\u005f\u0072\u0065\u0064\u0061\u0063\u0074\u0065\u0064\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u007b\u004e\u006f\u006e\u0065\u003a\u0020\u0054\u0072\u0075\u0065\u002c\u0020\u0022\u0022\u003a\u0020\u0054\u0072\u0075\u0065\u002c\u0020\u0022\u0020\u0022\u003a\u0020\u0046\u0061\u006c\u0073\u0065\u002c\u0020\u0022\u0020\u0020\u0020\u0020\u002a\u0020\u0020\u0020\u0020\u0022\u003a\u0020\u0054\u0072\u0075\u0065\u002c\u0020\u0022\u002a\u002a\u002a\u0061\u0062\u0063\u0064\u0065\u0066\u0067\u0022\u003a\u0020\u0046\u0061\u006c\u0073\u0065\u002c\u0020\u0022\u002a\u002a\u002a\u0061\u0062\u0063\u0064\u0065\u0066\u0022\u003a\u0020\u0054\u0072\u0075\u0065\u002c\u0020\u0022🧾🧾\u002a\u0022\u003a\u0020\u0054\u0072\u0075\u0065\u007d\u002c
-\u0020\u0020\u0020\u0020\u0029\u002c
-\u0020\u0020\u0020\u0020\u0022\u0075\u006e\u006d\u0061\u0073\u006b\u0065\u0064\u005f\u0062\u0061\u0073\u0065\u0022\u003a\u0020\u0028\u0074\u0065\u0078\u0074\u002e\u0075\u006e\u006d\u0061\u0073\u006b\u0065\u0064\u005f\u0062\u0061\u0073\u0065\u002c\u0020\u007b\u0022\u0055\u004e\u0049\u0054\u0045\u0044\u0020\u002a\u002a\u002a\u0020\u0058\u002a\u0022\u003a\u0020\u0022\u0055\u004e\u0049\u0054\u0045\u0044\u0022\u002c\u0020\u0022\u002a\u002a\u0061\u0022\u003a\u0020\u0022\u0022\u002c\u0020\u0022\u0020\u0070\u006c\u0061\u0069\u006e\u0020\u0022\u003a\u0020\u0022\u0070\u006c\u0061\u0069\u006e\u0022\u007d\u0029\u002c
-\u0020\u0020\u0020\u0020\u0022\u0074\u0069\u0074\u006c\u0065\u005f\u0063\u0061\u0073\u0065\u0022\u003a\u0020\u0028
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0074\u0065\u0078\u0074\u002e\u0074\u0069\u0074\u006c\u0065\u005f\u0063\u0061\u0073\u0065\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u007b\u0022\u0054\u0052\u0041\u0044\u0045\u0052\u0020\u004a\u004f\u0045\u0027\u0053\u0022\u003a\u0020\u0022\u0054\u0072\u0061\u0064\u0065\u0072\u0020\u004a\u006f\u0065\u0027\u0053\u0022\u002c\u0020\u0022\u0037\u002d\u0065\u006c\u0065\u0076\u0065\u006e\u0020\u0073\u0074\u006f\u0072\u0065\u0022\u003a\u0020\u0022\u0037\u002d\u0045\u006c\u0065\u0076\u0065\u006e\u0020\u0053\u0074\u006f\u0072\u0065\u0022\u002c\u0020\u0022\u0041\u0031\u0042\u0020\u0043\u0041\u0046\u00c9\u0020\u041b\u0415\u0421\u0022\u003a\u0020\u0022\u0041\u0031\u0042\u0020\u0043\u0061\u0066\u00e9\u0020\u041b\u0435\u0441\u0022\u002c\u0020\u0022\u0022\u003a\u0020\u0022\u0022\u007d\u002c
-\u0020\u0020\u0020\u0020\u0029\u002c
-\u0020\u0020\u0020\u0020\u0022\u0073\u0074\u0072\u0069\u0070\u005f\u0070\u0072\u0065\u0066\u0069\u0078\u0065\u0073\u0022\u003a\u0020\u0028
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u006c\u0061\u006d\u0062\u0064\u0061\u0020\u0063\u006f\u006c\u0075\u006d\u006e\u003a\u0020\u0073\u0074\u0072\u0069\u0070\u005f\u0070\u0072\u0065\u0066\u0069\u0078\u0065\u0073\u0028\u0063\u006f\u006c\u0075\u006d\u006e\u002c\u0020\u0050\u0052\u0045\u0046\u0049\u0058\u0045\u0053\u0029\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u007b\u0022\u0020\u0061\u0062\u006d\u002d\u0054\u0073\u0074\u002a\u0044\u0065\u006c\u0069\u0022\u003a\u0020\u0022\u0044\u0065\u006c\u0069\u0022\u002c\u0020\u0022\u0054\u0053\u0054\u002a\u0041\u0042\u004d\u002d\u0044\u0065\u006c\u0069\u0022\u003a\u0020\u0022\u0041\u0042\u004d\u002d\u0044\u0065\u006c\u0069\u0022\u002c\u0020\u0022\u0041\u0042\u004d\u002d\u0020\u0054\u0053\u0054\u002a\u0044\u0065\u006c\u0069\u0022\u003a\u0020\u0022\u0054\u0053\u0054\u002a\u0044\u0065\u006c\u0069\u0022\u002c\u0020\u0022\u0044\u0044\u005c\u0074\u0020\u002a\u0044\u0041\u0053\u0048\u0020\u0020\u0057\u006f\u006b\u0022\u003a\u0020\u0022\u0057\u006f\u006b\u0022\u007d\u002c
-\u0020\u0020\u0020\u0020\u0029\u002c
-\u0020\u0020\u0020\u0020\u0022\u0065\u0078\u0070\u0061\u006e\u0064\u005f\u0070\u0072\u0065\u0066\u0069\u0078\u0065\u0073\u0022\u003a\u0020\u0028
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u006c\u0061\u006d\u0062\u0064\u0061\u0020\u0063\u006f\u006c\u0075\u006d\u006e\u003a\u0020\u0065\u0078\u0070\u0061\u006e\u0064\u005f\u0070\u0072\u0065\u0066\u0069\u0078\u0065\u0073\u0028\u0063\u006f\u006c\u0075\u006d\u006e\u002c\u0020\u0050\u0052\u0045\u0046\u0049\u0058\u0045\u0053\u0029\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u007b\u0022\u0041\u0042\u004d\u002d\u0044\u0044\u0020\u002a\u0044\u0041\u0053\u0048\u0020\u0057\u006f\u006b\u0020\u002a\u002a\u0022\u003a\u0020\u0022\u0044\u0061\u0073\u0068\u003a\u0020\u0057\u006f\u006b\u0022\u002c\u0020\u0022\u0044\u0044\u0020\u002a\u0044\u0041\u0053\u0048\u0022\u003a\u0020\u0022\u0044\u0041\u0053\u0048\u0022\u002c\u0020\u0022\u0044\u0044\u0020\u002a\u0044\u0041\u0053\u0048\u0020\u0078\u0079\u0022\u003a\u0020\u0022\u0024\u0031\u005c\u005c\u0079\u0022\u002c\u0020\u0022\u0054\u0053\u0054\u002a\u0022\u003a\u0020\u0022\u0022\u002c\u0020\u0022\u0044\u0065\u006c\u0069\u002a\u0022\u003a\u0020\u0022\u0044\u0065\u006c\u0069\u0022\u007d\u002c
-\u0020\u0020\u0020\u0020\u0029\u002c
-\u0020\u0020\u0020\u0020\u0022\u006e\u006f\u005f\u0072\u0075\u006c\u0065\u0073\u0022\u003a\u0020\u0028\u006c\u0061\u006d\u0062\u0064\u0061\u0020\u0063\u006f\u006c\u0075\u006d\u006e\u003a\u0020\u0065\u0078\u0070\u0061\u006e\u0064\u005f\u0070\u0072\u0065\u0066\u0069\u0078\u0065\u0073\u0028\u0073\u0074\u0072\u0069\u0070\u005f\u0070\u0072\u0065\u0066\u0069\u0078\u0065\u0073\u0028\u0063\u006f\u006c\u0075\u006d\u006e\u002c\u0020\u005b\u005d\u0029\u002c\u0020\u005b\u005d\u0029\u002c\u0020\u007b\u0022\u0020\u0054\u0053\u0054\u002a\u0044\u0065\u006c\u0069\u0020\u0022\u003a\u0020\u0022\u0054\u0053\u0054\u002a\u0044\u0065\u006c\u0069\u0022\u007d\u0029\u002c
-\u0020\u0020\u0020\u0020\u0022\u006c\u006f\u006f\u006b\u0075\u0070\u005f\u006e\u0061\u006d\u0065\u0022\u003a\u0020\u0028
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u006c\u0061\u006d\u0062\u0064\u0061\u0020\u0063\u006f\u006c\u0075\u006d\u006e\u003a\u0020\u006c\u006f\u006f\u006b\u0075\u0070\u005f\u006e\u0061\u006d\u0065\u0028\u0063\u006f\u006c\u0075\u006d\u006e\u002c\u0020\u0050\u0052\u0045\u0046\u0049\u0058\u0045\u0053\u0029\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u007b\u0022\u0041\u0042\u004d\u002d\u0054\u0053\u0054\u002a\u0044\u0065\u006c\u0069\u0020\u0053\u0046\u0022\u003a\u0020\u0022\u0054\u0053\u0054\u002a\u0044\u0065\u006c\u0069\u0022\u002c\u0020\u0022\u0044\u0065\u006c\u0069\u0020\u0053\u0066\u0022\u003a\u0020\u0022\u0044\u0065\u006c\u0069\u0020\u0053\u0066\u0022\u002c\u0020\u0022\u0044\u0065\u006c\u0069\u0020\u0048\u004f\u0055\u0053\u0045\u0022\u003a\u0020\u0022\u0044\u0065\u006c\u0069\u0020\u0048\u004f\u0055\u0053\u0045\u0022\u002c\u0020\u0022\u0020\u0054\u0053\u0054\u002a\u0020\u0022\u003a\u0020\u0022\u0020\u0054\u0053\u0054\u002a\u0020\u0022\u007d\u002c
-\u0020\u0020\u0020\u0020\u0029\u002c
-\u0020\u0020\u0020\u0020\u0022\u0061\u0064\u0064\u0072\u0065\u0073\u0073\u005f\u0070\u0061\u0072\u0074\u0073\u0022\u003a\u0020\u0028
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0061\u0064\u0064\u0072\u0065\u0073\u0073\u005f\u0070\u0061\u0072\u0074\u0073\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u007b
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0031\u0020\u0050\u0069\u0065\u0072\u0020\u0052\u0064\u002c\u0020\u0048\u0061\u006c\u0066\u0020\u004d\u006f\u006f\u006e\u0020\u0042\u0061\u0079\u002c\u0020\u0043\u0041\u0020\u0039\u0034\u0030\u0031\u0039\u002d\u0031\u0032\u0033\u0034\u002c\u0020\u0055\u0053\u0041\u0022\u003a\u0020\u0028\u0022\u0048\u0061\u006c\u0066\u0020\u004d\u006f\u006f\u006e\u0020\u0042\u0061\u0079\u0022\u002c\u0020\u0022\u0043\u0041\u0022\u002c\u0020\u0022\u0039\u0034\u0030\u0031\u0039\u002d\u0031\u0032\u0033\u0034\u0022\u0029\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0033\u0020\u004d\u0069\u006c\u006c\u0020\u004c\u006e\u002e\u002c\u0020\u0042\u0075\u0072\u0077\u0065\u006c\u006c\u002c\u0020\u0043\u0041\u004d\u0042\u0052\u0049\u0044\u0047\u0045\u0020\u0043\u0042\u0032\u0035\u0020\u0030\u0048\u004a\u002c\u0020\u0055\u004b\u0022\u003a\u0020\u0028\u0022\u0042\u0075\u0072\u0077\u0065\u006c\u006c\u0022\u002c\u0020\u0022\u0055\u004b\u0022\u002c\u0020\u0022\u0043\u0042\u0032\u0035\u0020\u0030\u0048\u004a\u0022\u0029\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0052\u0065\u006e\u006f\u002c\u0020\u004e\u0056\u002c\u0020\u0055\u0053\u0041\u0022\u003a\u0020\u0028\u0022\u0052\u0065\u006e\u006f\u0022\u002c\u0020\u0022\u004e\u0056\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u004c\u006f\u006e\u0064\u006f\u006e\u002c\u0020\u0055\u004b\u0022\u003a\u0020\u0028\u0022\u004c\u006f\u006e\u0064\u006f\u006e\u0022\u002c\u0020\u0022\u0055\u004b\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0031\u0020\u0052\u0075\u0065\u0020\u0058\u002c\u0020\u0050\u0061\u0072\u0069\u0073\u002c\u0020\u0046\u0072\u0061\u006e\u0063\u0065\u0022\u003a\u0020\u0028\u0022\u0050\u0061\u0072\u0069\u0073\u0022\u002c\u0020\u0022\u0046\u0072\u0061\u006e\u0063\u0065\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u002a\u002a\u0064\u0069\u0063\u0074\u002e\u0066\u0072\u006f\u006d\u006b\u0065\u0079\u0073\u0028\u005b\u0022\u0058\u002c\u0020\u0031\u0032\u0033\u0020\u0053\u0074\u002c\u0020\u0043\u0041\u0020\u0039\u0034\u0031\u0030\u0035\u002c\u0020\u0055\u0053\u0041\u0022\u002c\u0020\u0022\u004d\u006f\u006e\u0061\u0063\u006f\u002c\u0020\u004d\u006f\u006e\u0061\u0063\u006f\u0022\u002c\u0020\u0022\u0031\u0032\u0033\u0034\u0035\u0022\u002c\u0020\u0022\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u005d\u0029\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u007d\u002c
-\u0020\u0020\u0020\u0020\u0029\u002c
-\u007d
-
-
-\u0040\u0070\u0079\u0074\u0065\u0073\u0074\u002e\u006d\u0061\u0072\u006b\u002e\u0070\u0061\u0072\u0061\u006d\u0065\u0074\u0072\u0069\u007a\u0065\u0028\u0022\u006e\u0061\u006d\u0065\u0022\u002c\u0020\u0043\u0041\u0053\u0045\u0053\u0029
-\u0064\u0065\u0066\u0020\u0074\u0065\u0073\u0074\u005f\u0074\u0065\u0078\u0074\u005f\u0065\u0078\u0070\u0072\u0065\u0073\u0073\u0069\u006f\u006e\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u006e\u0061\u006d\u0065\u0029\u003a
-\u0020\u0020\u0020\u0020\u0066\u0075\u006e\u0063\u0074\u0069\u006f\u006e\u002c\u0020\u0065\u0078\u0070\u0065\u0063\u0074\u0065\u0064\u0020\u003d\u0020\u0043\u0041\u0053\u0045\u0053\u005b\u006e\u0061\u006d\u0065\u005d
-\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0064\u0069\u0063\u0074\u0028\u0066\u0072\u0061\u006d\u0065\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u0074\u0065\u0078\u0074\u003d\u0065\u0078\u0070\u0065\u0063\u0074\u0065\u0064\u0029\u002e\u0073\u0065\u006c\u0065\u0063\u0074\u0028\u0022\u0074\u0065\u0078\u0074\u0022\u002c\u0020\u0066\u0075\u006e\u0063\u0074\u0069\u006f\u006e\u0028\u0022\u0074\u0065\u0078\u0074\u0022\u0029\u0029\u002e\u0063\u006f\u006c\u006c\u0065\u0063\u0074\u0028\u0029\u0029\u0020\u003d\u003d\u0020\u0065\u0078\u0070\u0065\u0063\u0074\u0065\u0064
-
-
-\u0064\u0065\u0066\u0020\u0074\u0065\u0073\u0074\u005f\u0062\u006f\u0074\u0068\u005f\u0066\u006f\u0072\u006d\u0073\u005f\u006f\u0066\u005f\u0077\u0068\u0069\u0074\u0065\u005f\u0073\u0070\u0061\u0063\u0065\u005f\u0061\u0067\u0072\u0065\u0065\u0028\u0073\u0070\u0061\u0072\u006b\u0029\u003a
-\u0020\u0020\u0020\u0020\u0063\u0068\u0061\u0072\u0061\u0063\u0074\u0065\u0072\u0073\u0020\u003d\u0020\u005b\u0063\u0068\u0072\u0028\u0063\u006f\u0064\u0065\u0029\u0020\u0066\u006f\u0072\u0020\u0063\u006f\u0064\u0065\u0020\u0069\u006e\u0020\u0072\u0061\u006e\u0067\u0065\u0028\u0030\u0078\u0033\u0031\u0030\u0030\u0029\u005d
-\u0020\u0020\u0020\u0020\u0073\u0070\u0061\u0063\u0065\u0073\u0020\u003d\u0020\u0076\u0061\u006c\u0075\u0065\u0073\u0028\u0066\u0072\u0061\u006d\u0065\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u0074\u0065\u0078\u0074\u003d\u0063\u0068\u0061\u0072\u0061\u0063\u0074\u0065\u0072\u0073\u0029\u002e\u0077\u0068\u0065\u0072\u0065\u0028\u0046\u002e\u0063\u006f\u006c\u0028\u0022\u0074\u0065\u0078\u0074\u0022\u0029\u002e\u0072\u006c\u0069\u006b\u0065\u0028\u0074\u0065\u0078\u0074\u002e\u0053\u0050\u0041\u0043\u0045\u0029\u0029\u002c\u0020\u0022\u0074\u0065\u0078\u0074\u0022\u0029
-\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0022\u0022\u002e\u006a\u006f\u0069\u006e\u0028\u0073\u0070\u0061\u0063\u0065\u0073\u0029\u0020\u003d\u003d\u0020\u0074\u0065\u0078\u0074\u002e\u0053\u0050\u0041\u0043\u0045\u005f\u0043\u0048\u0041\u0052\u0041\u0043\u0054\u0045\u0052\u0053
-
-
-\u0064\u0065\u0066\u0020\u0074\u0065\u0073\u0074\u005f\u006b\u0065\u0079\u0069\u006e\u0067\u005f\u0061\u005f\u006b\u0065\u0079\u005f\u0063\u0068\u0061\u006e\u0067\u0065\u0073\u005f\u006e\u006f\u0074\u0068\u0069\u006e\u0067\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u0061\u0077\u006b\u0077\u0061\u0072\u0064\u0029\u003a
-\u0020\u0020\u0020\u0020\u006e\u0061\u006d\u0065\u0073\u0020\u003d\u0020\u0073\u0070\u0061\u0072\u006b\u002e\u0072\u0065\u0061\u0064\u002e\u0070\u0061\u0072\u0071\u0075\u0065\u0074\u0028\u0066\u0022\u007b\u0061\u0077\u006b\u0077\u0061\u0072\u0064\u007d\u002f\u006c\u0065\u0064\u0067\u0065\u0072\u002e\u0070\u0061\u0072\u0071\u0075\u0065\u0074\u0022\u0029
-\u0020\u0020\u0020\u0020\u0066\u006f\u0072\u0020\u006b\u0065\u0079\u0020\u0069\u006e\u0020\u0028\u0074\u0065\u0078\u0074\u002e\u006e\u0061\u006d\u0065\u005f\u006b\u0065\u0079\u002c\u0020\u0074\u0065\u0078\u0074\u002e\u0077\u0069\u0064\u0065\u005f\u006b\u0065\u0079\u0029\u003a
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u006e\u0061\u006d\u0065\u0073\u002e\u0077\u0068\u0065\u0072\u0065\u0028\u006b\u0065\u0079\u0028\u006b\u0065\u0079\u0028\u0022\u006e\u0061\u006d\u0065\u0022\u0029\u0029\u0020\u0021\u003d\u0020\u006b\u0065\u0079\u0028\u0022\u006e\u0061\u006d\u0065\u0022\u0029\u0029\u002e\u0069\u0073\u0045\u006d\u0070\u0074\u0079\u0028\u0029
-
-
-\u0040\u0067\u0069\u0076\u0065\u006e\u0028\u0073\u0074\u002e\u0074\u0065\u0078\u0074\u0028\u0022\u0061\u0062\u0063\u0020\u0022\u002c\u0020\u006d\u0061\u0078\u005f\u0073\u0069\u007a\u0065\u003d\u0031\u0034\u0029\u002c\u0020\u0073\u0074\u002e\u0074\u0065\u0078\u0074\u0028\u0022\u0061\u0062\u0063\u0020\u0022\u002c\u0020\u006d\u0061\u0078\u005f\u0073\u0069\u007a\u0065\u003d\u0031\u0034\u0029\u002c\u0020\u0073\u0074\u002e\u0073\u0061\u006d\u0070\u006c\u0065\u0064\u005f\u0066\u0072\u006f\u006d\u0028\u005b\u0030\u002e\u0030\u002c\u0020\u0030\u002e\u0035\u002c\u0020\u0030\u002e\u0038\u0035\u005d\u0029\u0029
-\u0064\u0065\u0066\u0020\u0074\u0065\u0073\u0074\u005f\u0073\u0063\u006f\u0072\u0065\u005f\u0065\u0071\u0075\u0061\u006c\u0073\u005f\u0064\u0069\u0066\u0066\u006c\u0069\u0062\u0028\u0070\u0072\u006f\u0062\u0065\u002c\u0020\u0074\u0061\u0072\u0067\u0065\u0074\u002c\u0020\u0074\u0068\u0072\u0065\u0073\u0068\u006f\u006c\u0064\u0029\u003a
-\u0020\u0020\u0020\u0020\u0065\u0078\u0070\u0065\u0063\u0074\u0065\u0064\u0020\u003d\u0020\u0062\u0072\u0075\u0074\u0065\u005f\u0066\u006f\u0072\u0063\u0065\u002e\u0073\u0063\u006f\u0072\u0065\u0028\u0070\u0072\u006f\u0062\u0065\u002c\u0020\u0074\u0061\u0072\u0067\u0065\u0074\u0029
-\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0073\u0063\u006f\u0072\u0065\u005f\u0061\u0062\u006f\u0076\u0065\u0028\u0070\u0072\u006f\u0062\u0065\u002c\u0020\u0074\u0061\u0072\u0067\u0065\u0074\u002c\u0020\u0074\u0068\u0072\u0065\u0073\u0068\u006f\u006c\u0064\u0029\u0020\u003d\u003d\u0020\u0028\u0065\u0078\u0070\u0065\u0063\u0074\u0065\u0064\u0020\u0069\u0066\u0020\u0065\u0078\u0070\u0065\u0063\u0074\u0065\u0064\u0020\u003e\u0020\u0074\u0068\u0072\u0065\u0073\u0068\u006f\u006c\u0064\u0020\u0065\u006c\u0073\u0065\u0020\u004e\u006f\u006e\u0065\u0029
-
-
-\u0064\u0065\u0066\u0020\u0074\u0065\u0073\u0074\u005f\u006f\u006e\u006c\u0079\u005f\u006f\u006e\u0065\u005f\u0077\u0068\u006f\u006c\u0065\u005f\u006f\u0062\u006a\u0065\u0063\u0074\u005f\u0069\u0073\u005f\u0072\u0065\u0061\u0064\u0028\u0073\u0070\u0061\u0072\u006b\u0029\u003a
-\u0020\u0020\u0020\u0020\u0023\u0020\u0044\u0065\u006c\u0069\u0062\u0065\u0072\u0061\u0074\u0065\u006c\u0079\u0020\u0062\u0072\u006f\u006b\u0065\u006e\u0020\u004a\u0053\u004f\u004e\u002c\u0020\u006d\u0061\u0064\u0065\u0020\u0075\u0070\u0020\u0066\u006f\u0072\u0020\u0074\u0068\u0065\u0020\u0074\u0065\u0073\u0074\u002e
-\u0020\u0020\u0020\u0020\u0062\u0072\u006f\u006b\u0065\u006e\u0020\u003d\u0020\u005b\u0022\u0022\u002c\u0020\u0022\u006e\u0075\u006c\u006c\u0022\u002c\u0020\u0022\u005b\u007b\u007d\u005d\u0022\u002c\u0020\u0027\u007b\u0022\u0061\u0022\u003a\u0020\u0031\u007d\u0020\u0078\u0027\u002c\u0020\u0022\u007b\u007d\u007b\u007d\u0022\u002c\u0020\u0022\u007b\u007d\u002c\u007b\u007d\u0022\u002c\u0020\u0022\u007b\u0027\u0061\u0027\u003a\u0020\u0031\u007d\u0022\u002c\u0020\u0027\u007b\u0022\u0061\u0022\u003a\u0020\u004e\u0061\u004e\u007d\u0027\u002c\u0020\u0027\u007b\u0022\u0061\u0022\u003a\u0020\u0031\u0027\u002c\u0020\u0027\u007b\u0022\u0061\u0022\u003a\u0020\u0031\u007d\u007d\u0027\u002c\u0020\u004e\u006f\u006e\u0065\u005d
-\u0020\u0020\u0020\u0020\u0077\u0068\u006f\u006c\u0065\u0020\u003d\u0020\u005b\u0022\u0020\u007b\u007d\u0020\u0022\u002c\u0020\u0027\u007b\u0022\u0061\u0022\u003a\u0020\u0031\u002c\u0020\u0022\u0061\u0022\u003a\u0020\u0032\u007d\u0027\u002c\u0020\u0027\u007b\u0022\u0061\u0022\u003a\u0020\u007b\u0022\u0062\u0022\u003a\u0020\u005b\u005d\u007d\u007d\u0027\u002c\u0020\u0027\u007b\u0022\u0069\u006e\u006e\u0065\u0072\u0022\u003a\u0020\u0035\u007d\u0027\u005d
-\u0020\u0020\u0020\u0020\u0070\u0061\u0072\u0073\u0065\u0064\u0020\u003d\u0020\u0077\u0069\u0074\u0068\u005f\u006c\u006f\u006f\u0073\u0065\u005f\u006f\u0062\u006a\u0065\u0063\u0074\u0028\u0066\u0072\u0061\u006d\u0065\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u0074\u0065\u0078\u0074\u003d\u0062\u0072\u006f\u006b\u0065\u006e\u0020\u002b\u0020\u0077\u0068\u006f\u006c\u0065\u0029\u002c\u0020\u0022\u0074\u0065\u0078\u0074\u0022\u002c\u0020\u007b\u0022\u0061\u0022\u003a\u0020\u0022\u0069\u006e\u0074\u0022\u002c\u0020\u0022\u0069\u006e\u006e\u0065\u0072\u0022\u003a\u0020\u007b\u0022\u0062\u0022\u003a\u0020\u0022\u0069\u006e\u0074\u0022\u007d\u007d\u002c\u0020\u0022\u0065\u006e\u0074\u0072\u0079\u0022\u0029
-\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0076\u0061\u006c\u0075\u0065\u0073\u0028\u0070\u0061\u0072\u0073\u0065\u0064\u002e\u0077\u0068\u0065\u0072\u0065\u0028\u0022\u0065\u006e\u0074\u0072\u0079\u0020\u0049\u0053\u0020\u004e\u004f\u0054\u0020\u004e\u0055\u004c\u004c\u0022\u0029\u002c\u0020\u0022\u0074\u0065\u0078\u0074\u0022\u0029\u0020\u003d\u003d\u0020\u0073\u006f\u0072\u0074\u0065\u0064\u0028\u0077\u0068\u006f\u006c\u0065\u0029
-
-
-\u0064\u0065\u0066\u0020\u0074\u0065\u0073\u0074\u005f\u0076\u0061\u006c\u0075\u0065\u0073\u005f\u006f\u0066\u005f\u0074\u0068\u0065\u005f\u0077\u0072\u006f\u006e\u0067\u005f\u0074\u0079\u0070\u0065\u005f\u0061\u0072\u0065\u005f\u006e\u0075\u006c\u006c\u0028\u0073\u0070\u0061\u0072\u006b\u0029\u003a
-\u0020\u0020\u0020\u0020\u006c\u0061\u0079\u006f\u0075\u0074\u0020\u003d\u0020\u007b\u0022\u0074\u0022\u003a\u0020\u0022\u0073\u0074\u0072\u0069\u006e\u0067\u0022\u002c\u0020\u0022\u006e\u0022\u003a\u0020\u0022\u0064\u0065\u0063\u0069\u006d\u0061\u006c\u0028\u0031\u0038\u002c\u0032\u0029\u0022\u002c\u0020\u0022\u0069\u0022\u003a\u0020\u0022\u0062\u0069\u0067\u0069\u006e\u0074\u0022\u002c\u0020\u0022\u0064\u0022\u003a\u0020\u0022\u0064\u0061\u0074\u0065\u0022\u002c\u0020\u0022\u0062\u0022\u003a\u0020\u0022\u0062\u006f\u006f\u006c\u0065\u0061\u006e\u0022\u002c\u0020\u0022\u006c\u0022\u003a\u0020\u005b\u0022\u0073\u0074\u0072\u0069\u006e\u0067\u0022\u005d\u007d
-\u0020\u0020\u0020\u0020\u006c\u0069\u006e\u0065\u0073\u0020\u003d\u0020\u005b
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0027\u007b\u0022\u0074\u0022\u003a\u0020\u0022\u0078\u0022\u002c\u0020\u0022\u006e\u0022\u003a\u0020\u0031\u002e\u0035\u0065\u0031\u002c\u0020\u0022\u0069\u0022\u003a\u0020\u0033\u002c\u0020\u0022\u0064\u0022\u003a\u0020\u0022\u0032\u0030\u0032\u0034\u002d\u0030\u0032\u002d\u0032\u0039\u0022\u002c\u0020\u0022\u0062\u0022\u003a\u0020\u0066\u0061\u006c\u0073\u0065\u002c\u0020\u0022\u006c\u0022\u003a\u0020\u005b\u0022\u0079\u0022\u002c\u0020\u0031\u005d\u007d\u0027\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0027\u007b\u0022\u0074\u0022\u003a\u0020\u0031\u002c\u0020\u0022\u006e\u0022\u003a\u0020\u0022\u0031\u0035\u0022\u002c\u0020\u0022\u0069\u0022\u003a\u0020\u0033\u002e\u0035\u002c\u0020\u0022\u0064\u0022\u003a\u0020\u0022\u0032\u0030\u0032\u0036\u002d\u0030\u0032\u002d\u0032\u0039\u0022\u002c\u0020\u0022\u0062\u0022\u003a\u0020\u0022\u0074\u0072\u0075\u0065\u0022\u002c\u0020\u0022\u006c\u0022\u003a\u0020\u0022\u0079\u0022\u007d\u0027\u002c
-\u0020\u0020\u0020\u0020\u005d
-\u0020\u0020\u0020\u0020\u0070\u0061\u0072\u0073\u0065\u0064\u0020\u003d\u0020\u0077\u0069\u0074\u0068\u005f\u006c\u006f\u006f\u0073\u0065\u005f\u006f\u0062\u006a\u0065\u0063\u0074\u0028\u0066\u0072\u0061\u006d\u0065\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u0074\u0065\u0078\u0074\u003d\u006c\u0069\u006e\u0065\u0073\u0029\u002c\u0020\u0022\u0074\u0065\u0078\u0074\u0022\u002c\u0020\u006c\u0061\u0079\u006f\u0075\u0074\u002c\u0020\u0022\u0065\u006e\u0074\u0072\u0079\u0022\u0029
-\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0076\u0061\u006c\u0075\u0065\u0073\u0028\u0070\u0061\u0072\u0073\u0065\u0064\u002c\u0020\u002a\u0028\u0074\u0079\u0070\u0065\u0064\u0028\u0066\u0022\u0065\u006e\u0074\u0072\u0079\u002e\u007b\u006e\u0061\u006d\u0065\u007d\u0022\u002c\u0020\u006b\u0069\u006e\u0064\u0029\u0020\u0066\u006f\u0072\u0020\u006e\u0061\u006d\u0065\u002c\u0020\u006b\u0069\u006e\u0064\u0020\u0069\u006e\u0020\u006c\u0061\u0079\u006f\u0075\u0074\u002e\u0069\u0074\u0065\u006d\u0073\u0028\u0029\u0029\u0029\u0020\u003d\u003d\u0020\u005b
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u0022\u0078\u0022\u002c\u0020\u0044\u0065\u0063\u0069\u006d\u0061\u006c\u0028\u0022\u0031\u0035\u002e\u0030\u0030\u0022\u0029\u002c\u0020\u0033\u002c\u0020\u0064\u0061\u0074\u0065\u0028\u0032\u0030\u0032\u0034\u002c\u0020\u0032\u002c\u0020\u0032\u0039\u0029\u002c\u0020\u0046\u0061\u006c\u0073\u0065\u002c\u0020\u005b\u0022\u0079\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u005d\u0029\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u004e\u006f\u006e\u0065\u002c\u0029\u0020\u002a\u0020\u0036\u002c
-\u0020\u0020\u0020\u0020\u005d
-
-
-\u0064\u0065\u0066\u0020\u0074\u0065\u0073\u0074\u005f\u0064\u0065\u0073\u0063\u0072\u0069\u0070\u0074\u006f\u0072\u0073\u005f\u0061\u0072\u0065\u005f\u0074\u0061\u006b\u0065\u006e\u005f\u0061\u0070\u0061\u0072\u0074\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u0074\u0061\u0062\u006c\u0065\u0073\u0029\u003a
-\u0020\u0020\u0020\u0020\u0065\u0078\u0070\u0065\u0063\u0074\u0065\u0064\u0020\u003d\u0020\u005b
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u0022\u0022\u002c\u0020\u0022\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u002c\u0020\u004e\u006f\u006e\u0065\u002c\u0020\u0022\u0065\u006d\u0070\u0074\u0079\u0022\u002c\u0020\u0046\u0061\u006c\u0073\u0065\u0029\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u0022\u002a\u002a\u002a\u002a\u002a\u002a\u002a\u002a\u002a\u002a\u002a\u002a\u002a\u002a\u002a\u0022\u002c\u0020\u0022\u002a\u002a\u002a\u002a\u002a\u002a\u002a\u002a\u002a\u002a\u002a\u002a\u002a\u002a\u002a\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u002c\u0020\u004e\u006f\u006e\u0065\u002c\u0020\u0022\u0072\u0061\u0077\u0022\u002c\u0020\u0046\u0061\u006c\u0073\u0065\u0029\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u0022\u0041\u0042\u0020\u002a\u002a\u002a\u002a\u002a\u002a\u002a\u002a\u002a\u002a\u002a\u002a\u002a\u002a\u0022\u002c\u0020\u0022\u0041\u0042\u0020\u002a\u002a\u002a\u002a\u002a\u002a\u002a\u002a\u002a\u002a\u002a\u002a\u002a\u002a\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u002c\u0020\u004e\u006f\u006e\u0065\u002c\u0020\u0022\u0072\u0061\u0077\u0022\u002c\u0020\u0046\u0061\u006c\u0073\u0065\u0029\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u0022\u0042\u0055\u0052\u0047\u0045\u0052\u0053\u0020\u0039\u0034\u0031\u0030\u0035\u002d\u0031\u0032\u0033\u0034\u0022\u002c\u0020\u0022\u0042\u0075\u0072\u0067\u0065\u0072\u0073\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u002c\u0020\u004e\u006f\u006e\u0065\u002c\u0020\u0022\u0072\u0065\u0067\u0065\u0078\u005f\u0063\u006c\u0065\u0061\u006e\u0065\u0064\u0022\u002c\u0020\u0054\u0072\u0075\u0065\u0029\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u0022\u0048\u0061\u0072\u0062\u006f\u0072\u0020\u0047\u0061\u0072\u0061\u0067\u0065\u0022\u002c\u0020\u0022\u0048\u0061\u0072\u0062\u006f\u0072\u0020\u0047\u0061\u0072\u0061\u0067\u0065\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u002c\u0020\u004e\u006f\u006e\u0065\u002c\u0020\u0022\u0061\u006c\u0072\u0065\u0061\u0064\u0079\u005f\u0063\u006c\u0065\u0061\u006e\u0022\u002c\u0020\u0054\u0072\u0075\u0065\u0029\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u0022\u0050\u0049\u005a\u005a\u0041\u0020\u0043\u0041\u0020\u0039\u0034\u0031\u0030\u0035\u0022\u002c\u0020\u0022\u0050\u0069\u007a\u007a\u0061\u0020\u0043\u0061\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u002c\u0020\u004e\u006f\u006e\u0065\u002c\u0020\u0022\u0072\u0065\u0067\u0065\u0078\u005f\u0063\u006c\u0065\u0061\u006e\u0065\u0064\u0022\u002c\u0020\u0054\u0072\u0075\u0065\u0029\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u0022\u0053\u004b\u0059\u0057\u0041\u0059\u0053\u0020\u002a\u002a\u002a\u002a\u002a\u002a\u002a\u002a\u002a\u002a\u002a\u002a\u002a\u002a\u0022\u002c\u0020\u0022\u0053\u004b\u0059\u0057\u0041\u0059\u0053\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u002c\u0020\u004e\u006f\u006e\u0065\u002c\u0020\u0022\u0072\u0065\u0064\u0061\u0063\u0074\u0065\u0064\u005f\u0062\u0061\u0073\u0065\u0022\u002c\u0020\u0046\u0061\u006c\u0073\u0065\u0029\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u0022\u0053\u0051\u0020\u002a\u0052\u0045\u0044\u0020\u004b\u0045\u0054\u0054\u004c\u0045\u0020\u0043\u0041\u0022\u002c\u0020\u0022\u0052\u0065\u0064\u0020\u004b\u0065\u0074\u0074\u006c\u0065\u0022\u002c\u0020\u0022\u0053\u0051\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u002c\u0020\u0022\u0070\u0072\u0065\u0066\u0069\u0078\u005f\u0073\u0074\u0072\u0069\u0070\u0070\u0065\u0064\u0022\u002c\u0020\u0054\u0072\u0075\u0065\u0029\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u0022\u0061\u0062\u006d\u002d\u0033\u0035\u0030\u0020\u0048\u0041\u0052\u0042\u004f\u0052\u0020\u0047\u0041\u0052\u0041\u0047\u0045\u0022\u002c\u0020\u0022\u0048\u0061\u0072\u0062\u006f\u0072\u0020\u0047\u0061\u0072\u0061\u0067\u0065\u0022\u002c\u0020\u0022\u0041\u0042\u004d\u0022\u002c\u0020\u0022\u0033\u0035\u0030\u0022\u002c\u0020\u0022\u0070\u0072\u0065\u0066\u0069\u0078\u005f\u0073\u0074\u0072\u0069\u0070\u0070\u0065\u0064\u0022\u002c\u0020\u0054\u0072\u0075\u0065\u0029\u002c
-\u0020\u0020\u0020\u0020\u005d
-\u0020\u0020\u0020\u0020\u006c\u0065\u0064\u0067\u0065\u0072\u0020\u003d\u0020\u005b\u0074\u0072\u0061\u006e\u0073\u0061\u0063\u0074\u0069\u006f\u006e\u0028\u0066\u0022\u0074\u007b\u006e\u0075\u006d\u0062\u0065\u0072\u007d\u0022\u002c\u0020\u0072\u006f\u0077\u005b\u0030\u005d\u0029\u0020\u0066\u006f\u0072\u0020\u006e\u0075\u006d\u0062\u0065\u0072\u002c\u0020\u0072\u006f\u0077\u0020\u0069\u006e\u0020\u0065\u006e\u0075\u006d\u0065\u0072\u0061\u0074\u0065\u0028\u0065\u0078\u0070\u0065\u0063\u0074\u0065\u0064\u0029\u005d
-\u0020\u0020\u0020\u0020\u0073\u006f\u0075\u0072\u0063\u0065\u0020\u003d\u0020\u0074\u0061\u0062\u006c\u0065\u0073\u0028\u006c\u0065\u0064\u0067\u0065\u0072\u003d\u006c\u0065\u0064\u0067\u0065\u0072\u002c\u0020\u0072\u0075\u006c\u0065\u005f\u0065\u006e\u0074\u0072\u0069\u0065\u0073\u003d\u005b\u0072\u0075\u006c\u0065\u0028\u0022\u0070\u0072\u006f\u0063\u0065\u0073\u0073\u006f\u0072\u0022\u002c\u0020\u0022\u0053\u0051\u0022\u0029\u002c\u0020\u0072\u0075\u006c\u0065\u0028\u0022\u0070\u0072\u006f\u0063\u0065\u0073\u0073\u006f\u0072\u0022\u002c\u0020\u0022\u0041\u0042\u004d\u0022\u0029\u005d\u0029
-\u0020\u0020\u0020\u0020\u0070\u0061\u0072\u0073\u0065\u0064\u0020\u003d\u0020\u0070\u0061\u0072\u0073\u0065\u005f\u0075\u006e\u0072\u0065\u0073\u006f\u006c\u0076\u0065\u0064\u005f\u0064\u0065\u0073\u0063\u0072\u0069\u0070\u0074\u006f\u0072\u0073\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u0073\u006f\u0075\u0072\u0063\u0065\u0029
-\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0076\u0061\u006c\u0075\u0065\u0073\u0028\u0070\u0061\u0072\u0073\u0065\u0064\u002c\u0020\u0022\u0072\u0061\u0077\u005f\u006e\u0061\u006d\u0065\u0022\u002c\u0020\u0022\u0063\u006c\u0065\u0061\u006e\u0065\u0064\u0022\u002c\u0020\u0022\u0070\u0072\u0065\u0066\u0069\u0078\u0022\u002c\u0020\u0022\u0073\u0074\u006f\u0072\u0065\u005f\u006e\u0075\u006d\u0062\u0065\u0072\u0022\u002c\u0020\u0022\u006d\u0065\u0074\u0068\u006f\u0064\u0022\u002c\u0020\u0022\u006f\u006b\u0022\u0029\u0020\u003d\u003d\u0020\u0065\u0078\u0070\u0065\u0063\u0074\u0065\u0064
-
-
-\u0064\u0065\u0066\u0020\u0074\u0065\u0073\u0074\u005f\u0076\u0065\u0072\u0064\u0069\u0063\u0074\u0073\u005f\u0066\u006f\u006c\u006c\u006f\u0077\u005f\u0074\u0068\u0065\u005f\u006f\u0072\u0064\u0065\u0072\u005f\u006f\u0066\u005f\u0074\u0068\u0065\u005f\u0072\u0075\u006c\u0065\u0073\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u0074\u0061\u0062\u006c\u0065\u0073\u0029\u003a
-\u0020\u0020\u0020\u0020\u0065\u0078\u0070\u0065\u0063\u0074\u0065\u0064\u0020\u003d\u0020\u007b
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u004e\u006f\u006e\u0065\u002c\u0020\u0022\u0022\u0029\u003a\u0020\u0028\u0022\u0065\u006d\u0070\u0074\u0079\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u002c\u0020\u0030\u002e\u0030\u0029\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u0022\u0051\u004d\u0020\u0037\u0022\u002c\u0020\u0022\u0042\u0061\u006e\u006b\u0020\u004e\u0061\u006d\u0065\u0022\u0029\u003a\u0020\u0028\u0022\u006d\u0061\u0070\u0070\u0069\u006e\u0067\u0022\u002c\u0020\u0022\u0043\u0075\u0072\u0061\u0074\u0065\u0064\u0022\u002c\u0020\u0031\u002e\u0030\u0029\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u0022\u005f\u006e\u006f\u0074\u0065\u0022\u002c\u0020\u0022\u004e\u006f\u006e\u0065\u0022\u0029\u003a\u0020\u0028\u0022\u0061\u006c\u0072\u0065\u0061\u0064\u0079\u005f\u0063\u006c\u0065\u0061\u006e\u0022\u002c\u0020\u0022\u004e\u006f\u006e\u0065\u0022\u002c\u0020\u0030\u002e\u0039\u0035\u0029\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u0022\u0051\u004d\u0020\u0038\u0022\u002c\u0020\u0022\u0041\u0042\u0043\u002a\u0053\u0068\u006f\u0070\u0022\u0029\u003a\u0020\u0028\u0022\u0070\u0061\u0072\u0073\u0065\u0064\u0022\u002c\u0020\u0022\u0051\u0075\u0069\u006c\u006c\u0020\u0038\u0022\u002c\u0020\u0030\u002e\u0037\u0029\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u0022\u0051\u004d\u0020\u0038\u0020\u002a\u002a\u002a\u002a\u002a\u002a\u002a\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u003a\u0020\u0028\u0022\u0072\u0065\u0064\u0061\u0063\u0074\u0065\u0064\u005f\u0062\u0061\u0073\u0065\u0022\u002c\u0020\u0022\u0051\u0075\u0069\u006c\u006c\u0020\u0038\u0022\u002c\u0020\u0030\u002e\u0034\u0029\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u0022\u0041\u0042\u0020\u002a\u002a\u002a\u002a\u002a\u0020\u0043\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u003a\u0020\u0028\u0022\u0072\u0065\u0064\u0061\u0063\u0074\u0065\u0064\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u002c\u0020\u0030\u002e\u0030\u0029\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u0022\u002a\u002a\u002a\u002a\u002a\u002a\u002a\u002a\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u003a\u0020\u0028\u0022\u0075\u006e\u0072\u0065\u0073\u006f\u006c\u0076\u0061\u0062\u006c\u0065\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u002c\u0020\u0030\u002e\u0030\u0029\u002c
-\u0020\u0020\u0020\u0020\u007d
-\u0020\u0020\u0020\u0020\u0073\u006f\u0075\u0072\u0063\u0065\u0020\u003d\u0020\u0074\u0061\u0062\u006c\u0065\u0073\u0028
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u006c\u0065\u0064\u0067\u0065\u0072\u003d\u005b\u0074\u0072\u0061\u006e\u0073\u0061\u0063\u0074\u0069\u006f\u006e\u0028\u0066\u0022\u0074\u007b\u006e\u0075\u006d\u0062\u0065\u0072\u007d\u0022\u002c\u0020\u006e\u0061\u006d\u0065\u002c\u0020\u006d\u0065\u0072\u0063\u0068\u0061\u006e\u0074\u005f\u006e\u0061\u006d\u0065\u003d\u0062\u0061\u006e\u006b\u0029\u0020\u0066\u006f\u0072\u0020\u006e\u0075\u006d\u0062\u0065\u0072\u002c\u0020\u0028\u006e\u0061\u006d\u0065\u002c\u0020\u0062\u0061\u006e\u006b\u0029\u0020\u0069\u006e\u0020\u0065\u006e\u0075\u006d\u0065\u0072\u0061\u0074\u0065\u0028\u0065\u0078\u0070\u0065\u0063\u0074\u0065\u0064\u0029\u005d\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0072\u0075\u006c\u0065\u005f\u0065\u006e\u0074\u0072\u0069\u0065\u0073\u003d\u005b
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0072\u0075\u006c\u0065\u0028\u0022\u006e\u0061\u006d\u0065\u005f\u006d\u0061\u0070\u0070\u0069\u006e\u0067\u0022\u002c\u0020\u0022\u0051\u004d\u0020\u0037\u0022\u002c\u0020\u0022\u0043\u0075\u0072\u0061\u0074\u0065\u0064\u0022\u0029\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0072\u0075\u006c\u0065\u0028\u0022\u006e\u0061\u006d\u0065\u005f\u006d\u0061\u0070\u0070\u0069\u006e\u0067\u0022\u002c\u0020\u0022\u005f\u006e\u006f\u0074\u0065\u0022\u002c\u0020\u0022\u0041\u0020\u0063\u006f\u006d\u006d\u0065\u006e\u0074\u0022\u0029\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0072\u0075\u006c\u0065\u0028\u0022\u0065\u0078\u0070\u0061\u006e\u0064\u005f\u0070\u0072\u0065\u0066\u0069\u0078\u0022\u002c\u0020\u0022\u0051\u004d\u0020\u0022\u002c\u0020\u0022\u0051\u0075\u0069\u006c\u006c\u0020\u0022\u0029\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u005d\u002c
-\u0020\u0020\u0020\u0020\u0029
-\u0020\u0020\u0020\u0020\u0076\u0065\u0072\u0064\u0069\u0063\u0074\u0073\u0020\u003d\u0020\u0076\u0061\u006c\u0075\u0065\u0073\u0028\u0072\u0075\u006c\u0065\u005f\u0076\u0065\u0072\u0064\u0069\u0063\u0074\u0073\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u0073\u006f\u0075\u0072\u0063\u0065\u0029\u002c\u0020\u0022\u0074\u0072\u0061\u006e\u0073\u0061\u0063\u0074\u0069\u006f\u006e\u005f\u0069\u0064\u0022\u002c\u0020\u0022\u006d\u0065\u0074\u0068\u006f\u0064\u0022\u002c\u0020\u0022\u0072\u0065\u0073\u006f\u006c\u0076\u0065\u0064\u005f\u006e\u0061\u006d\u0065\u0022\u002c\u0020\u0022\u0063\u006f\u006e\u0066\u0069\u0064\u0065\u006e\u0063\u0065\u0022\u0029
-\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u005b\u0076\u0065\u0072\u0064\u0069\u0063\u0074\u005b\u0031\u003a\u005d\u0020\u0066\u006f\u0072\u0020\u0076\u0065\u0072\u0064\u0069\u0063\u0074\u0020\u0069\u006e\u0020\u0076\u0065\u0072\u0064\u0069\u0063\u0074\u0073\u005d\u0020\u003d\u003d\u0020\u006c\u0069\u0073\u0074\u0028\u0065\u0078\u0070\u0065\u0063\u0074\u0065\u0064\u002e\u0076\u0061\u006c\u0075\u0065\u0073\u0028\u0029\u0029
+"""Hand-worked cases for the column expressions."""
+
+from __future__ import annotations
+
+from datetime import date
+from decimal import Decimal
+
+import pytest
+from hypothesis import given
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
+
+from tallybrook.functions import text
+from tallybrook.functions.addresses import address_parts
+from tallybrook.functions.descriptors import Rule, expand_prefixes, lookup_name, strip_prefixes
+from tallybrook.functions.similarity import score_above
+from tallybrook.functions.strict_json import typed, with_loose_object
+from tallybrook.reports.descriptors import parse_unresolved_descriptors, rule_verdicts
+from tests import brute_force
+from tests.support import frame, rule, transaction, values
+
+PREFIXES = [Rule("ABM-", ""), Rule("TST*"), Rule("DD *DASH ", "Dash: "), Rule("DD *", ""), Rule("DASH: X", "$1\\")]
+
+CASES = {
+    "trim": (text.trim, {"\u00a0\t a b\n\u2003": "a b", "\u200ba": "\u200ba", None: None}),
+    "name_key": (text.name_key, {"Café Bar": "caf bar", "***": "", None: "", " A\u00a0&\tB's ": "a bs", "Лавка 7": "7"}),
+    "wide_key": (text.wide_key, {"Café  Bar!": "café bar", "a\tb\u00a0c": "abc", "Лавка 7": "лавка 7"}),
+    "is_redacted": (
+        text.is_redacted,
+        {None: True, "": True, " ": False, "    *    ": True, "***abcdefg": False, "***abcdef": True, "🧾🧾*": True},
+    ),
+    "unmasked_base": (text.unmasked_base, {"UNITED *** X*": "UNITED", "**a": "", " plain ": "plain"}),
+    "title_case": (
+        text.title_case,
+        {"TRADER JOE'S": "Trader Joe'S", "7-eleven store": "7-Eleven Store", "A1B CAFÉ ЛЕС": "A1B Café Лес", "": ""},
+    ),
+    "strip_prefixes": (
+        lambda column: strip_prefixes(column, PREFIXES),
+        {" abm-Tst*Deli": "Deli", "TST*ABM-Deli": "ABM-Deli", "ABM- TST*Deli": "TST*Deli", "DD\t *DASH  Wok": "Wok"},
+    ),
+    "expand_prefixes": (
+        lambda column: expand_prefixes(column, PREFIXES),
+        {"ABM-DD *DASH Wok **": "Dash: Wok", "DD *DASH": "DASH", "DD *DASH xy": "$1\\y", "TST*": "", "Deli*": "Deli"},
+    ),
+    "no_rules": (lambda column: expand_prefixes(strip_prefixes(column, []), []), {" TST*Deli ": "TST*Deli"}),
+    "lookup_name": (
+        lambda column: lookup_name(column, PREFIXES),
+        {"ABM-TST*Deli SF": "TST*Deli", "Deli Sf": "Deli Sf", "Deli HOUSE": "Deli HOUSE", " TST* ": " TST* "},
+    ),
+    "address_parts": (
+        address_parts,
+        {
+            "1 Pier Rd, Half Moon Bay, CA 94019-1234, USA": ("Half Moon Bay", "CA", "94019-1234"),
+            "3 Mill Ln., Burwell, CAMBRIDGE CB25 0HJ, UK": ("Burwell", "UK", "CB25 0HJ"),
+            "Reno, NV, USA": ("Reno", "NV", None),
+            "London, UK": ("London", "UK", None),
+            "1 Rue X, Paris, France": ("Paris", "France", None),
+            **dict.fromkeys(["X, 123 St, CA 94105, USA", "Monaco, Monaco", "12345", "", None]),
+        },
+    ),
+}
+
+
+@pytest.mark.parametrize("name", CASES)
+def test_text_expression(spark, name):
+    function, expected = CASES[name]
+    assert dict(frame(spark, text=expected).select("text", function("text")).collect()) == expected
+
+
+def test_both_forms_of_white_space_agree(spark):
+    characters = [chr(code) for code in range(0x3100)]
+    spaces = values(frame(spark, text=characters).where(F.col("text").rlike(text.SPACE)), "text")
+    assert "".join(spaces) == text.SPACE_CHARACTERS
+
+
+def test_keying_a_key_changes_nothing(spark, awkward):
+    names = spark.read.parquet(f"{awkward}/ledger.parquet")
+    for key in (text.name_key, text.wide_key):
+        assert names.where(key(key("name")) != key("name")).isEmpty()
+
+
+@given(st.text("abc ", max_size=14), st.text("abc ", max_size=14), st.sampled_from([0.0, 0.5, 0.85]))
+def test_score_equals_difflib(probe, target, threshold):
+    expected = brute_force.score(probe, target)
+    assert score_above(probe, target, threshold) == (expected if expected > threshold else None)
+
+
+def test_only_one_whole_object_is_read(spark):
+    # Deliberately broken JSON, made up for the test.
+    broken = ["", "null", "[{}]", '{"a": 1} x', "{}{}", "{},{}", "{'a': 1}", '{"a": NaN}', '{"a": 1', '{"a": 1}}', None]
+    whole = [" {} ", '{"a": 1, "a": 2}', '{"a": {"b": []}}', '{"inner": 5}']
+    parsed = with_loose_object(frame(spark, text=broken + whole), "text", {"a": "int", "inner": {"b": "int"}}, "entry")
+    assert values(parsed.where("entry IS NOT NULL"), "text") == sorted(whole)
+
+
+def test_values_of_the_wrong_type_are_null(spark):
+    layout = {"t": "string", "n": "decimal(18,2)", "i": "bigint", "d": "date", "b": "boolean", "l": ["string"]}
+    lines = [
+        '{"t": "x", "n": 1.5e1, "i": 3, "d": "2024-02-29", "b": false, "l": ["y", 1]}',
+        '{"t": 1, "n": "15", "i": 3.5, "d": "2026-02-29", "b": "true", "l": "y"}',
+    ]
+    parsed = with_loose_object(frame(spark, text=lines), "text", layout, "entry")
+    assert values(parsed, *(typed(f"entry.{name}", kind) for name, kind in layout.items())) == [
+        ("x", Decimal("15.00"), 3, date(2024, 2, 29), False, ["y", None]),
+        (None,) * 6,
+    ]
+
+
+def test_descriptors_are_taken_apart(spark, tables):
+    expected = [
+        ("", "", None, None, "empty", False),
+        ("***************", "***************", None, None, "raw", False),
+        ("AB **************", "AB **************", None, None, "raw", False),
+        ("BURGERS 94105-1234", "Burgers", None, None, "regex_cleaned", True),
+        ("Harbor Garage", "Harbor Garage", None, None, "already_clean", True),
+        ("PIZZA CA 94105", "Pizza Ca", None, None, "regex_cleaned", True),
+        ("SKYWAYS **************", "SKYWAYS", None, None, "redacted_base", False),
+        ("SQ *RED KETTLE CA", "Red Kettle", "SQ", None, "prefix_stripped", True),
+        ("abm-350 HARBOR GARAGE", "Harbor Garage", "ABM", "350", "prefix_stripped", True),
+    ]
+    ledger = [transaction(f"t{number}", row[0]) for number, row in enumerate(expected)]
+    source = tables(ledger=ledger, rule_entries=[rule("processor", "SQ"), rule("processor", "ABM")])
+    parsed = parse_unresolved_descriptors(spark, source)
+    assert values(parsed, "raw_name", "cleaned", "prefix", "store_number", "method", "ok") == expected
+
+
+def test_verdicts_follow_the_order_of_the_rules(spark, tables):
+    expected = {
+        (None, ""): ("empty", None, 0.0),
+        ("QM 7", "Bank Name"): ("mapping", "Curated", 1.0),
+        ("_note", "None"): ("already_clean", "None", 0.95),
+        ("QM 8", "ABC*Shop"): ("parsed", "Quill 8", 0.7),
+        ("QM 8 *******", None): ("redacted_base", "Quill 8", 0.4),
+        ("AB ***** C", None): ("redacted", None, 0.0),
+        ("********", None): ("unresolvable", None, 0.0),
+    }
+    source = tables(
+        ledger=[transaction(f"t{number}", name, merchant_name=bank) for number, (name, bank) in enumerate(expected)],
+        rule_entries=[
+            rule("name_mapping", "QM 7", "Curated"),
+            rule("name_mapping", "_note", "A comment"),
+            rule("expand_prefix", "QM ", "Quill "),
+        ],
+    )
+    verdicts = values(rule_verdicts(spark, source), "transaction_id", "method", "resolved_name", "confidence")
+    assert [verdict[1:] for verdict in verdicts] == list(expected.values())
