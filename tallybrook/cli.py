@@ -42,7 +42,10 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         how = {"action": argparse.BooleanOptionalAction}
     else:
         how = {"nargs": "+"} if kind.startswith("Sequence") else {"type": _PARSERS.get(kind, str)}
-    command.add_argument(flag, default=default, help="default: %(default)s", **how)
+    if default is parameter.empty:
+        command.add_argument(flag, required=True, **how)
+    else:
+        command.add_argument(flag, default=default, help="default: %(default)s", **how)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -52,7 +52,9 @@ def typed(value: str, layout: Layout) -> str:
     return f"if(is_variant_null({value}), NULL, try_cast(to_json({value}) AS {layout}))"
 
 
-def with_loose_object(rows: DataFrame, text: str, layout: dict, name: str, any_value_as_text: bool = False) -> DataFrame:
+def with_loose_object(
+    rows: DataFrame, text: str, layout: dict, name: str, any_value_as_text: bool = False
+) -> DataFrame:
     """Add `name`, the loose struct of column `text`; null unless that is exactly one JSON object.
 
     With `any_value_as_text`, a text field also takes a number or any other value, as it is written.

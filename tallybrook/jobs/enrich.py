@@ -56,20 +56,25 @@ def _prompts(matched: DataFrame, city: str) -> DataFrame:
 def resolve_unlinked(store: Store, matcher: Matcher) -> DataFrame:
     """The cascade's verdict on each unlinked transaction, with its stored or new merchant."""
     matched = with_mapped_category(_match_unlinked(store, matcher), store.read("rule_entries"))
-    merchant = directory.proposal(F.col("cleaned_name"), F.col("mapped_category"), F.lit(SEARCH_SOURCE), F.col("confidence"))
+    merchant = directory.proposal("cleaned_name", "mapped_category", F.lit(SEARCH_SOURCE), "confidence")
     proposed = materialize(matched.select("*", merchant))
     return materialize(directory.find_or_create(proposed, store.read("merchants"), newest_first()))
 
 
 def publish_matches(
-    store: Store, job: str, resolved: DataFrame, *, use_model: bool = True, city: str = HOME_CITY, run: Run | None = None
+    store: Store,
+    job: str,
+    resolved: DataFrame,
+    *,
+    use_model: bool = True,
+    city: str = HOME_CITY,
+    run: Run | None = None,
 ) -> None:
     """Commit new merchants, links, the queue of open rows and, if given, the completion of `run`."""
-    linked = resolved.where("merchant_id IS NOT NULL")
-    links = store.read("transaction_merchants")
+    matches, links = resolved.withColumnRenamed("status", "method"), store.read("transaction_merchants")
     appended = {
         "merchants": directory.created_merchants(resolved, store.now),
-        "transaction_merchants": directory.primary_links(linked, F.col("status"), F.col("confidence"), links, store.now),
+        "transaction_merchants": directory.primary_links(matches, links, store.now),
     }
     if not use_model:
         appended["review_queue"] = review_entries(store, _left_open(resolved), "no_match")
@@ -144,7 +149,9 @@ def search_requests(spark: SparkSession, source: str, output: str | None = None,
     return store.read("search_requests")
 
 
-def llm_prompt_queue(spark: SparkSession, source: str, output: str | None = None, *, city: str = HOME_CITY) -> DataFrame:
+def llm_prompt_queue(
+    spark: SparkSession, source: str, output: str | None = None, *, city: str = HOME_CITY
+) -> DataFrame:
     """Replace the prompt queue with a question for each transaction that matching and search leave open."""
     store = Store.for_job(spark, source, output)
     prompts = _prompts(_match_unlinked(store), city)
@@ -180,7 +187,7 @@ def llm_identify_businesses(
         report = totals(asked, asked="count(*)", answered="count(answer)")
         store.publish("llm_identify_businesses", append={"llm_answers": replies}, report=[report])
         rows = rows.where("answer IS NOT NULL").unionByName(asked)
-    status = "CASE WHEN answer IS NULL THEN 'unanswered' WHEN business_name IS NULL THEN 'unknown' ELSE 'identified' END"
+    status = "if(answer IS NULL, 'unanswered', if(business_name IS NULL, 'unknown', 'identified'))"
     return rows.withColumn("business_name", language_model.business_name("answer")).selectExpr(
         "transaction_id", "raw_name", "prompt", "answer", "business_name", f"{status} AS status"
     )

@@ -20,7 +20,9 @@ from tallybrook.sources.store import Store
 _STARTS_EMPTY = ("ledger", "merchants", "transaction_merchants", "enrichment_runs", "journal_lines", "review_queue")
 
 
-def bootstrap_store(spark: SparkSession, source: str, output: str | None = None, *, end_date: date = AS_OF) -> DataFrame:
+def bootstrap_store(
+    spark: SparkSession, source: str, output: str | None = None, *, end_date: date = AS_OF
+) -> DataFrame:
     """Build a new store from nothing: load the history, seed merchants, then resolve the rest by rules.
 
     Every loaded transaction ends with one link or one review entry. Returns the merchants with their links

@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybrook.defaults import AS_OF
-from tallybrook.functions.text import raw_name, trim
 from tallybrook.jobs.figures import counts_by, labelled, totals
-from tallybrook.operators.keyed import last_per_key, newest_first
-from tallybrook.plans import directory, feed, repairs
-from tallybrook.plans.descriptors import source_category
-from tallybrook.plans.ledger import activity_per_institution, coverage_per_channel
+from tallybrook.operators.joins import lacking_key, with_replacements, without_ids
+from tallybrook.operators.keyed import last_per_key
+from tallybrook.plans import feed
+from tallybrook.plans.ledger import activity_per_institution
 from tallybrook.session import materialize, stage
 from tallybrook.sources.pages import balance_entries, distinct_pages, page_entries, rejected_input
 from tallybrook.sources.quarantine import newly_quarantined
@@ -21,47 +20,52 @@ from tallybrook.sources.schemas import LEDGER, SYNC_PROGRESS, TABLES
 from tallybrook.sources.store import Store
 
 
-def apply_sync_pages(
-    store: Store, pages: DataFrame, job: str, *, balances: DataFrame | None = None, mark: int | None = None
-) -> None:
+def _from_first_of(pages: DataFrame, rows: DataFrame) -> DataFrame:
+    """The `rows` from the lowest page_id in `pages` on. The bound reaches the scan, which skips older files."""
+    return rows.where(F.col("page_id") >= pages.agg(F.min("page_id")).scalar())
+
+
+def _snapshotted(accounts: DataFrame) -> DataFrame:
+    return accounts.where("source_page_id IS NOT NULL")
+
+
+def apply_pages(store: Store, pages: DataFrame, job: str, *, balances: bool = False, mark: int | None = None) -> None:
     """Publish, in one commit, the effect of those sync pages that the store has not applied yet.
 
     Pages may come in any order and more than once: an entry only reaches the ledger if the change log
-    holds none from a later page for the same transaction.
+    holds none from a later page for the same transaction. `balances` applies the snapshots as well; for
+    that, `pages` must hold every snapshot that is newer than its first.
     """
-    fresh = store.unseen("synced_pages", distinct_pages(pages, "sync"))
-    judged = materialize(feed.judge_entries(page_entries(fresh, keep_pages_without_entries=True), store.read("accounts")))
-    changes, page_heads = feed.accepted(judged), judged.where("coalesce(ordinal, 0) = 0")
-    cursors = last_per_key(page_heads.where("status = 'good'").select(*SYNC_PROGRESS), "item_id", "page_id")
-    # The bound reaches the scan, so only the end of the log is read.
-    later_log = store.read("change_log").where(F.col("page_id") > judged.agg(F.min("page_id")).scalar())
+    accounts, synced, log, progress = store.read_all("accounts", "synced_pages", "change_log", "sync_progress")
+    endpoints = ["sync", "balance"] if balances else ["sync"]
+    fresh = without_ids(distinct_pages(pages, *endpoints), _from_first_of(pages, synced), "page_id")
+    judged = materialize(feed.judge_entries(page_entries(fresh, keep_pages_without_entries=True), accounts))
+    changes, one_per_page = feed.accepted(judged), judged.where("coalesce(ordinal, 0) = 0")
+    cursors = one_per_page.where("endpoint = 'sync' AND status = 'good'").select(*SYNC_PROGRESS)
     upserts = {
-        "ledger": feed.not_superseded(feed.latest_changes(changes), later_log, "transaction_id"),
-        "sync_progress": feed.not_superseded(cursors, store.read("sync_progress"), "item_id"),
+        "ledger": feed.not_superseded(feed.latest_changes(changes), _from_first_of(judged, log), "transaction_id"),
+        "sync_progress": feed.not_superseded(last_per_key(cursors, "item_id", "page_id"), progress, "item_id"),
     }
+    if balances:
+        upserts["accounts"] = _snapshotted(feed.latest_balances(accounts, balance_entries(pages)))
     store.publish(
         job,
         append={
             "change_log": changes,
-            "synced_pages": page_heads,
+            "synced_pages": one_per_page,
             "quarantine": newly_quarantined(store, rejected_input(judged)),
         },
-        upsert=upserts if balances is None else upserts | {"accounts": balances},
-        report=[counts_by(judged, "entries", F.coalesce("problem", "list_name", F.lit("empty_page")))],
+        upsert=upserts,
+        report=[counts_by(judged, "entries", F.coalesce("problem", "list_name", F.lit("page_without_entries")))],
         mark=mark,
     )
 
 
-def _refreshed_accounts(store: Store) -> DataFrame:
-    return feed.latest_balances(store.read("accounts"), balance_entries(store.read("bank_pages")))
-
-
 def run_sync(store: Store) -> None:
-    apply_sync_pages(store, store.read("bank_pages"), "sync_ledger", balances=_snapshotted(_refreshed_accounts(store)))
-
-
-def _snapshotted(accounts: DataFrame) -> DataFrame:
-    return accounts.where("source_page_id IS NOT NULL")
+    pages, synced = store.read_all("bank_pages", "synced_pages")
+    if store.file_sets("synced_pages"):
+        pages = _from_first_of(lacking_key(pages.where("endpoint IN ('sync', 'balance')"), synced, "page_id"), pages)
+    apply_pages(store, pages, "sync_ledger", balances=True)
 
 
 def sync_ledger(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -78,30 +82,29 @@ def sync_ledger(spark: SparkSession, source: str, output: str | None = None) ->
 def refresh_balances(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Set each account's balances from the newest snapshot that names it. Returns one row per account."""
     store = Store.for_job(spark, source, output)
-    accounts = materialize(_refreshed_accounts(store))
-    store.publish("refresh_balances", upsert={"accounts": _snapshotted(accounts)})
+    accounts = materialize(feed.latest_balances(store.read("accounts"), balance_entries(store.read("bank_pages"))))
+    report = totals(accounts, accounts="count(*)", refreshed="count(source_page_id)")
+    store.publish("refresh_balances", upsert={"accounts": _snapshotted(accounts)}, report=[report])
     return accounts.select("account_id", "item_id", "current_balance", "available_balance", "source_page_id")
 
 
-def _with_replacements(ledger: DataFrame, replacements: DataFrame) -> DataFrame:
-    untouched = ledger.join(replacements.select("transaction_id"), "transaction_id", "left_anti")
-    return untouched.unionByName(replacements)
-
-
 def run_history_load(store: Store, end_date: date) -> DataFrame:
-    ledger, accounts = store.read("ledger"), store.read("accounts")
-    entries = page_entries(distinct_pages(store.read("bank_pages"), "history"), LEDGER, keep_pages_without_entries=True)
+    ledger, accounts, pages = store.read_all("ledger", "accounts", "bank_pages")
+    entries = page_entries(distinct_pages(pages, "history"), LEDGER, keep_pages_without_entries=True)
     judged = materialize(feed.judge_entries(entries, accounts, history_end=end_date))
-    stored = ledger.selectExpr("transaction_id", "'replaced' AS outcome")
     pulled = feed.latest_changes(feed.accepted(judged)).select(*LEDGER)
+    stored = ledger.selectExpr("transaction_id", "'replaced' AS outcome")
     loaded = stage(pulled.join(stored, "transaction_id", "left").fillna({"outcome": "inserted"}))
-    merged = _with_replacements(ledger.withColumn("outcome", F.lit("kept")), loaded)
+    merged = with_replacements(ledger.withColumn("outcome", F.lit("kept")), loaded, "transaction_id")
     institutions = activity_per_institution(merged, accounts)
     store.publish(
         "load_history",
         upsert={"ledger": loaded},
         append={"quarantine": newly_quarantined(store, rejected_input(judged))},
-        report=[counts_by(loaded, "outcome"), labelled(institutions, "institution", "institution_name", "transaction_count")],
+        report=[
+            counts_by(loaded, "outcome"),
+            labelled(institutions, "institution", "institution_name", "transaction_count"),
+        ],
     )
     return merged
 
@@ -114,78 +117,6 @@ def load_history(spark: SparkSession, source: str, output: str | None = None, *,
     return run_history_load(Store.for_job(spark, source, output), end_date)
 
 
-def backfill_gap_and_link(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Insert the pulled transactions that a stuck feed missed, link them by name, and reset the cursors.
-
-    Rows, merchants and links appear in one commit, since place enrichment only sees linked transactions.
-    Returns the recovered transactions.
-    """
-    store = Store.for_job(spark, source, output)
-    ledger, links = store.read("ledger"), store.read("transaction_merchants")
-    missed = repairs.missed_transactions(ledger, feed.history_entries(store.read("bank_pages"), LEDGER))
-    proposed = missed.select("*", directory.proposal(trim("label"), source_category(), F.lit("backfill"), F.lit(1.0)))
-    recovered = materialize(directory.find_or_create(materialize(proposed), store.read("merchants"), newest_first()))
-    linkable = store.unseen("transaction_merchants", recovered.where("merchant_id IS NOT NULL"))
-    store.publish(
-        "backfill_gap_and_link",
-        upsert={"ledger": recovered},
-        append={
-            "merchants": directory.created_merchants(recovered, store.now),
-            "transaction_merchants": directory.primary_links(
-                linkable.withColumn("raw_name", raw_name()), F.lit("exact"), F.lit(1.0), links, store.now
-            ),
-        },
-        clear=["sync_progress"],
-        report=[
-            totals(recovered, recovered="count(*)", linked="count(merchant_id)"),
-            labelled(ledger.select("date").union(recovered.select("date")), "ledger_rows_up_to", "max(date)", "count(*)"),
-        ],
-    )
-    return recovered.select(
-        "transaction_id", "account_id", "amount", "date", "name", "merchant_name", "label", "merchant_key", "merchant_is_new"
-    )
-
-
-def repull_redacted_names(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Replace masked names by those of a later history pull. Returns one row per masked transaction.
-
-    Old and new values are logged in `name_changes`; `masked_transactions` lists what is still masked.
-    """
-    store = Store.for_job(spark, source, output)
-    history = feed.history_entries(store.read("bank_pages"), ["name", "merchant_name"])
-    rows = materialize(repairs.unmasked_names(store.read("ledger"), history).withColumn("needs_repull", repairs.is_masked()))
-    changed = rows.where("name != old_name OR merchant_name IS NOT NULL")
-    store.publish(
-        "repull_redacted_names",
-        upsert={"ledger": changed},
-        append={"name_changes": changed.withColumn("changed_at", store.now)},
-        replace={"masked_transactions": rows.where("needs_repull")},
-        report=[counts_by(rows, "status")],
-    )
-    return rows.select("transaction_id", "old_name", "name", "merchant_name", "status", "needs_repull")
-
-
-def backfill_locations(spark: SparkSession, source: str, output: str | None = None, *, dry_run: bool = False) -> DataFrame:
-    """Fill point-of-sale locations on stored transactions from history pulls, inserting no row.
-
-    Returns every transaction's location columns and whether they `changed`.
-    """
-    store = Store.for_job(spark, source, output)
-    ledger = store.read("ledger")
-    filled = stage(repairs.newly_located(ledger, feed.history_entries(store.read("bank_pages"), repairs.PROVENANCE)))
-    updated = _with_replacements(ledger.withColumn("changed", F.lit(False)), filled.withColumn("changed", F.lit(True)))
-    if not dry_run:
-        store.publish(
-            "backfill_locations",
-            upsert={"ledger": filled},
-            report=[
-                counts_by(filled, "filled", F.date_format("date", "yyyy-MM")),
-                labelled(coverage_per_channel(updated), "coverage_percent", "payment_channel", "percent"),
-            ],
-        )
-    return updated.select("transaction_id", *repairs.PROVENANCE, "changed")
-
-
 def flatten_bank_records(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """One typed row, with all of the bank's fields, per entry of the sync and history pages.
 

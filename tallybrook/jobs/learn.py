@@ -12,7 +12,7 @@ from tallybrook.functions.text import non_empty
 from tallybrook.jobs.figures import totals
 from tallybrook.operators.joins import lookup, with_key_flag
 from tallybrook.plans import learning
-from tallybrook.plans.ledger import linked_transactions
+from tallybrook.plans.ledger import linked_transactions, links_to
 from tallybrook.session import materialize
 from tallybrook.sources.store import Store
 
@@ -25,8 +25,11 @@ def learn_spending_category(
     ledger = store.read("ledger").withColumn("label", non_empty("personal_finance_category"))
     is_training = ((F.col("date") < train_before) & F.isnotnull("label")).eqNullSafe(True)
     others = ledger.where(~is_training).withColumnRenamed("label", "actual_category")
-    predictions = materialize(learning.predict_categories(ledger.where(is_training), others, "transaction_id", "actual_category"))
-    report = totals(predictions, held_out="count(actual_category)", accuracy="avg(int(predicted_category = actual_category))")
+    predictions = materialize(
+        learning.predict_categories(ledger.where(is_training), others, "transaction_id", "actual_category")
+    )
+    accuracy = "avg(int(predicted_category = actual_category))"
+    report = totals(predictions, held_out="count(actual_category)", accuracy=accuracy)
     store.publish("learn_spending_category", replace={"category_predictions": predictions}, report=[report])
     return predictions
 
@@ -39,10 +42,10 @@ def learn_merchant_link(
     The model learns from the older primary links and the directory's own names. It makes no links itself.
     """
     store = Store.for_job(spark, source, output)
-    ledger, links, merchants = map(store.read, ("ledger", "transaction_merchants", "merchants"))
+    ledger, links, merchants = store.read_all("ledger", "transaction_merchants", "merchants")
     primary, listed = links.where("is_primary = 1"), merchants.selectExpr("name", "id AS merchant_id")
     earlier = linked_transactions(primary, ledger.where(F.col("date") < train_before))
-    examples = lookup(earlier, listed.select("merchant_id"), "merchant_id", "left_semi").select(*listed.columns).union(listed)
+    examples = links_to(earlier, merchants.select("id")).select(*listed.columns).union(listed)
     wanted = materialize(
         with_key_flag(ledger, links, "transaction_id", "linked")
         .where((F.col("date") >= train_before) | ~F.col("linked"))

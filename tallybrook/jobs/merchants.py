@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallybrook.functions.text import or_empty
 from tallybrook.jobs.figures import counts_by
 from tallybrook.plans import directory, geography
+from tallybrook.plans.places import FINANCIAL_CATEGORIES, PLACE_SOURCE
 from tallybrook.session import materialize
 from tallybrook.sources.store import Store
 
+INTERNAL_SOURCE = "internal"
+
 
 class InvariantError(RuntimeError):
     """A job's result breaks a rule of the store, and was not published."""
@@ -26,9 +30,9 @@ def assign_entity_ids(spark: SparkSession, source: str, output: str | None = Non
     Returns every merchant as kept, assigned or none.
     """
     store = Store.for_job(spark, source, output)
-    merchants = materialize(directory.with_entity_ids(*map(store.read, ("merchants", "transaction_merchants", "ledger"))))
-    holders = merchants.groupBy("merchant_entity_id").agg(F.expr("count(*) > 1 AND any(outcome = 'assigned') AS shared"))
-    _require_none(holders.where("shared"), "A business id would be on two merchants")
+    merchants = materialize(directory.with_entity_ids(*store.read_all("merchants", "transaction_merchants", "ledger")))
+    shared = F.expr("count(*) > 1 AND any(outcome = 'assigned') AS shared")
+    _require_none(merchants.groupBy("merchant_entity_id").agg(shared).where("shared"), "An id is on two merchants")
     assigned = merchants.where("outcome = 'assigned'").withColumn("updated_at", store.now)
     store.publish("assign_entity_ids", upsert={"merchants": assigned}, report=[counts_by(merchants, "outcome")])
     return merchants.selectExpr("id AS merchant_id", "merchant_entity_id", "outcome", "link_count")
@@ -43,7 +47,7 @@ def reconcile_merchant_geography(
     every merchant as overridden, provenance_only or unchanged.
     """
     store = Store.for_job(spark, source, output)
-    merchants = materialize(geography.reconcile(*map(store.read, ("merchants", "transaction_merchants", "ledger"))))
+    merchants = materialize(geography.reconcile(*store.read_all("merchants", "transaction_merchants", "ledger")))
     cut_off = merchants.where("city IS DISTINCT FROM earlier_city AND plaid_region IS NULL")
     _require_none(cut_off, "A city without a region would reach the city column")
     if not dry_run:
@@ -56,6 +60,21 @@ def reconcile_merchant_geography(
 def build_merchant_master(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write `merchant_master`: every business in the ledger with its best geography and where that came from."""
     store = Store.for_job(spark, source, output)
-    master = geography.merchant_master(*map(store.read, ("ledger", "place_answers", "rule_entries")))
+    master = geography.merchant_master(*store.read_all("ledger", "place_answers", "rule_entries"))
     store.publish("build_merchant_master", replace={"merchant_master": master})
     return store.read("merchant_master")
+
+
+def mark_internal_merchants(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Give the source 'internal' to transfers, income, fees and the like, which no place lookup can describe.
+
+    Merchants that a lookup has described, such as cash machines, stay as they are. Returns the marked ones.
+    """
+    store = Store.for_job(spark, source, output)
+    marked = (
+        store.read("merchants")
+        .where(F.col("category").isin(FINANCIAL_CATEGORIES) & ~or_empty("source").isin(INTERNAL_SOURCE, PLACE_SOURCE))
+        .withColumns({"earlier_source": F.col("source"), "source": F.lit(INTERNAL_SOURCE), "updated_at": store.now})
+    )
+    store.publish("mark_internal_merchants", upsert={"merchants": marked}, report=[counts_by(marked, "category")])
+    return marked.selectExpr("id AS merchant_id", "name", "category", "earlier_source")

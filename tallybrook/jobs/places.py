@@ -20,7 +20,7 @@ from tallybrook.sources.store import Store
 
 def _described_merchants(store: Store, limit: int | None = None, redo: bool = False) -> DataFrame:
     rules = store.read("rule_entries")
-    tables = map(store.read, ("merchants", "transaction_merchants", "ledger"))
+    tables = store.read_all("merchants", "transaction_merchants", "ledger")
     candidates = places.most_visited(places.lookup_candidates(*tables, rules, redo), limit)
     return materialize(places.describe_merchants(candidates, store.read("place_answers"), rules))
 
@@ -83,7 +83,7 @@ def enrich_food_places(
     a city, at the risk of misplacing them. Returns each food merchant as enriched, known or no_result.
     """
     store = Store.for_job(spark, source, output)
-    tables = map(store.read, ("merchants", "transaction_merchants", "ledger"))
+    tables = store.read_all("merchants", "transaction_merchants", "ledger")
     profiles = places.most_visited(places.food_profiles(*tables, redo), limit)
     flagged = _with_known_flag(store, profiles)
     described = materialize(
@@ -131,8 +131,8 @@ def dedupe_signals(spark: SparkSession, source: str, output: str | None = None)
         append={"quarantine": newly_quarantined(store, journal.broken_lines(lines, "signals"))},
         report=[_signal_totals(kept)],
     )
-    return kept.selectExpr(
-        "venue_key", "created_at AS signal_date", "line_id", "name", "source", "strength", "visit_count", "dropped_count"
+    return kept.withColumnRenamed("created_at", "signal_date").select(
+        "venue_key", "signal_date", "line_id", "name", "source", "strength", "visit_count", "dropped_count"
     )
 
 

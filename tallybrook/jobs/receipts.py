@@ -35,23 +35,23 @@ def load_receipts(spark: SparkSession, source: str, output: str | None = None) -
     fetched receipts, loaded now or before.
     """
     store = Store.for_job(spark, source, output)
-    batches, rules, loaded = map(store.read, ("mail_batches", "rule_entries", "receipt_line_items"))
+    batches, rules, loaded = store.read_all("mail_batches", "rule_entries", "receipt_line_items")
     messages = materialize(mail.messages(batches))
-    tables = map(store.read, ("ledger", "accounts", "transaction_merchants", "merchants"))
+    tables = store.read_all("ledger", "accounts", "transaction_merchants", "merchants")
     paid = receipts.with_payment(receipts.receipt_headers(messages), *tables)
     lines = materialize(
         receipts.with_product_facts(receipts.product_lines(messages, rules).join(paid, "message_id"), rules)
         .withColumnsRenamed({"store_name": "merchant_name", "receipt_date": "source_receipt_date"})
         .select(*(name for name in RECEIPT_LINES if name not in ("id", "created_at")))
     )
-    new_lines = with_new_ids(lacking_key(lines, loaded, "message_id"), ["message_id", "line_no"], "id", loaded.select("id"))
+    new_lines = lacking_key(lines, loaded, "message_id").withColumn("created_at", store.now)
     itemless = messages.withColumn("problem", F.when(~receipts.has_item_section(), "no_item_section"))
-    findings = (mail.unreadable_batches(batches), set_aside(itemless, "mail_messages", "batch_id", "body", "message_id"))
+    other_mail = set_aside(itemless, "mail_messages", "batch_id", "body", part="message_id")
     store.publish(
         "load_receipts",
         append={
-            "receipt_line_items": new_lines.withColumn("created_at", store.now),
-            "quarantine": newly_quarantined(store, *findings),
+            "receipt_line_items": with_new_ids(new_lines, ["message_id", "line_no"], "id", loaded.select("id")),
+            "quarantine": newly_quarantined(store, mail.unreadable_batches(batches), other_mail),
         },
         report=[totals(lines, lines="count(*)", lines_with_transaction="count(transaction_id)")],
     )

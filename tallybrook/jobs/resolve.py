@@ -3,17 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallybrook.functions.text import has_text, name_key, or_empty, raw_name, trim, wide_key
 from tallybrook.jobs.figures import counts_by, totals
 from tallybrook.jobs.review import review_entries
-from tallybrook.operators.joins import having_key, lookup, with_key_flag
-from tallybrook.operators.keyed import last_per_key, newest_first
-from tallybrook.plans import directory
-from tallybrook.plans.descriptors import NO_NAME, source_category, with_mapped_category, with_verdict
-from tallybrook.plans.directory import LINK_KEY
-from tallybrook.plans.language_model import MODEL_CONFIDENCE, read_replies
+from tallybrook.operators.joins import having_key
+from tallybrook.operators.keyed import last_per_key
+from tallybrook.plans import resolution
+from tallybrook.plans.directory import created_merchants, primary_links
+from tallybrook.plans.language_model import read_replies
 from tallybrook.plans.ledger import unlinked
 from tallybrook.session import materialize
 from tallybrook.sources import journal
@@ -21,12 +18,11 @@ from tallybrook.sources.quarantine import newly_quarantined
 from tallybrook.sources.schemas import QUEUED
 from tallybrook.sources.store import Store
 
-# The `source` of merchants made from the bank's cleaned names, and from a model's replies.
-SEED_SOURCE = "plaid_merchant_name"
-MODEL_SOURCE = "llm"
-
 MERCHANTS_CREATED = "count(DISTINCT if(merchant_is_new, merchant_id, NULL))"
 
+_STATUS = "if(merchant_id IS NULL, 'review', 'linked') AS status"
+_MERCHANT = ("merchant_key", "merchant.name AS merchant_name", "merchant.category")
+
 
 def _resolution_totals(resolved: DataFrame) -> DataFrame:
     unresolved = "count_if(merchant_id IS NULL)"
@@ -34,37 +30,22 @@ def _resolution_totals(resolved: DataFrame) -> DataFrame:
 
 
 def run_seeding(store: Store) -> DataFrame:
-    ledger, links = store.read("ledger"), store.read("transaction_merchants")
-    named = with_mapped_category(ledger.where(F.col("merchant_name") != NO_NAME), store.read("rule_entries")).select(
-        "transaction_id",
-        "date",
-        raw_name().alias("raw_name"),
-        name_key("merchant_name").alias("merchant_key"),
-        directory.proposal(trim("merchant_name"), F.col("mapped_category"), F.lit(SEED_SOURCE), F.lit(1.0)),
-    )
-    resolved = directory.find_or_create(materialize(named).where("merchant_key != ''"), store.read("merchants"), newest_first())
-    seeded = materialize(with_key_flag(resolved, links, LINK_KEY, "was_linked"))
+    ledger, merchants, links, rules = store.read_all("ledger", "merchants", "transaction_merchants", "rule_entries")
+    seeded = materialize(resolution.by_bank_name(ledger, merchants, links, rules))
+    additions = seeded.where("NOT was_linked")
+    linked_afterwards = links.select("transaction_id").union(additions.select("transaction_id"))
     store.publish(
         "seed_merchants",
         append={
-            "merchants": directory.created_merchants(seeded, store.now),
-            "transaction_merchants": directory.primary_links(
-                seeded.where("NOT was_linked"), F.lit("exact"), F.lit(1.0), links, store.now
-            ),
+            "merchants": created_merchants(seeded, store.now),
+            "transaction_merchants": primary_links(additions, links, store.now),
         },
         report=[
             totals(seeded, merchants_created=MERCHANTS_CREATED, links_created="count_if(NOT was_linked)"),
-            totals(unlinked(ledger, links.select("transaction_id").union(seeded.select("transaction_id"))), unlinked="count(*)"),
+            totals(unlinked(ledger, linked_afterwards), unlinked="count(*)"),
         ],
     )
-    return seeded.selectExpr(
-        "transaction_id",
-        "merchant_key",
-        "merchant.name AS merchant_name",
-        "merchant.category",
-        "merchant_is_new",
-        "NOT was_linked AS link_is_new",
-    )
+    return seeded
 
 
 def seed_merchants(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -73,40 +54,23 @@ def seed_merchants(spark: SparkSession, source: str, output: str | None = None)
     A new merchant takes spelling and category from its newest transaction; stored merchants and links
     stay as they are. Returns one row per transaction with such a name.
     """
-    return run_seeding(Store.for_job(spark, source, output))
+    seeded = run_seeding(Store.for_job(spark, source, output))
+    return seeded.selectExpr("transaction_id", *_MERCHANT, "merchant_is_new", "NOT was_linked AS link_is_new")
 
 
 def run_rules(store: Store) -> DataFrame:
-    links = store.read("transaction_merchants")
-    method, confidence = F.col("method"), F.col("confidence")
-    judged = with_verdict(unlinked(store.read("ledger"), links), store.read("rule_entries")).select(
-        *QUEUED,
-        method,
-        confidence,
-        F.when(has_text("resolved_name"), name_key("resolved_name")).alias("merchant_key"),
-        directory.proposal(F.col("resolved_name"), source_category(), method, confidence),
-    )
-    resolved = materialize(directory.find_or_create(materialize(judged), store.read("merchants"), newest_first()))
-    linked = resolved.where("merchant_id IS NOT NULL")
+    ledger, merchants, links, rules = store.read_all("ledger", "merchants", "transaction_merchants", "rule_entries")
+    resolved = materialize(resolution.by_rules(unlinked(ledger, links), merchants, rules))
     store.publish(
         "resolve_by_rules",
         append={
-            "merchants": directory.created_merchants(resolved, store.now),
-            "transaction_merchants": directory.primary_links(linked, method, confidence, links, store.now),
+            "merchants": created_merchants(resolved, store.now),
+            "transaction_merchants": primary_links(resolved, links, store.now),
             "review_queue": review_entries(store, resolved.where("merchant_id IS NULL"), "rules_failed"),
         },
         report=[counts_by(resolved, "method"), _resolution_totals(resolved)],
     )
-    return resolved.selectExpr(
-        "transaction_id",
-        "if(merchant_id IS NULL, 'review', 'linked') AS status",
-        "method",
-        "confidence",
-        "merchant_key",
-        "merchant.name AS merchant_name",
-        "merchant.category",
-        "merchant_is_new",
-    )
+    return resolved
 
 
 def resolve_by_rules(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -114,60 +78,29 @@ def resolve_by_rules(spark: SparkSession, source: str, output: str | None = None
 
     What the rules cannot name goes to the review queue. Returns one row per transaction that was unlinked.
     """
-    return run_rules(Store.for_job(spark, source, output))
+    resolved = run_rules(Store.for_job(spark, source, output))
+    return resolved.selectExpr("transaction_id", _STATUS, "method", "confidence", *_MERCHANT, "merchant_is_new")
 
 
 def run_answers(store: Store, lines: DataFrame, only: DataFrame | None = None) -> DataFrame:
     """Apply the answer `lines`, or only those about the transactions in `only`."""
-    links = store.read("transaction_merchants")
+    merchants, links, rules = store.read_all("merchants", "transaction_merchants", "rule_entries")
     replies = read_replies(journal.sound(lines))
     if only is not None:
         replies = having_key(replies, only, "transaction_id")
-    method, confidence = F.lit(MODEL_SOURCE), F.lit(MODEL_CONFIDENCE)
-    named = with_mapped_category(replies, store.read("rule_entries")).select(
-        "line_id",
-        *QUEUED,
-        "business_name",
-        F.when(F.isnotnull("business_name"), wide_key("business_name")).alias("merchant_key"),
-        directory.proposal(F.col("business_name"), F.col("mapped_category"), method, confidence),
-    )
-    named = materialize(named)
-    found = directory.find_or_create(named, store.read("merchants"), F.col("line_id"))
-    is_from_model = F.col("match_method").eqNullSafe(method) & F.col("confidence").eqNullSafe(confidence)
-    stored = (
-        having_key(links, named, "transaction_id")
-        .groupBy(*LINK_KEY)
-        .agg(F.lit(True).alias("was_linked"), F.min(F.when(is_from_model & F.expr("is_primary = 1"), F.col("raw_name"))).alias("linked_as"))
-    )
-    resolved = materialize(lookup(found, stored, LINK_KEY).withColumn("raw_name", or_empty("raw_name")))
-
-    usable = resolved.where("merchant_id IS NOT NULL").select(*LINK_KEY, "line_id", "raw_name", "linked_as")
-    pairs = last_per_key(usable, LINK_KEY, "line_id", F.min("line_id").alias("first_line_id"))
-    # A stored link that already says the same is left alone, so a second run changes nothing.
-    news = pairs.where("raw_name IS DISTINCT FROM linked_as")
-    unusable = last_per_key(resolved.where("merchant_id IS NULL").select("line_id", *QUEUED), "transaction_id", "line_id")
-    outcome = lookup(resolved, pairs.select(*LINK_KEY, "first_line_id"), LINK_KEY).selectExpr(
-        "line_id",
-        "transaction_id",
-        "if(merchant_id IS NULL, 'review', 'linked') AS status",
-        "business_name",
-        "merchant_key",
-        "merchant.name AS merchant_name",
-        "merchant.category",
-        "if(merchant_id IS NULL, NULL, merchant_is_new) AS merchant_is_new",
-        "was_linked IS NOT NULL OR line_id > first_line_id AS replaces_link",
-    )
+    resolved = materialize(resolution.by_replies(replies, merchants, links, rules))
+    unusable = resolved.where("merchant_id IS NULL").select("line_id", *QUEUED)
     store.publish(
         "apply_llm_answers",
         append={
-            "merchants": directory.created_merchants(resolved, store.now),
-            "review_queue": review_entries(store, unusable, "llm_failed"),
+            "merchants": created_merchants(resolved, store.now),
+            "review_queue": review_entries(store, last_per_key(unusable, "transaction_id", "line_id"), "llm_failed"),
             "quarantine": newly_quarantined(store, journal.broken_lines(lines, "llm_answers")),
         },
-        upsert={"transaction_merchants": directory.primary_links(news, method, confidence, links, store.now)},
+        upsert={"transaction_merchants": primary_links(resolution.final_replies(resolved), links, store.now)},
         report=[_resolution_totals(resolved)],
     )
-    return outcome
+    return resolved
 
 
 def apply_llm_answers(
@@ -180,5 +113,15 @@ def apply_llm_answers(
     """
     store = Store.for_job(spark, source, output)
     if answer_files:
-        return run_answers(store, journal.parse_lines(journal.read_files(spark, answer_files, "llm_answers"), "llm_answers"))
-    return run_answers(store, journal.read_lines(store, "llm_answers"))
+        lines = journal.parse_lines(journal.read_files(spark, answer_files, "llm_answers"), "llm_answers")
+    else:
+        lines = journal.read_lines(store, "llm_answers")
+    return resolution.with_replacement_flag(run_answers(store, lines)).selectExpr(
+        "line_id",
+        "transaction_id",
+        _STATUS,
+        "business_name",
+        *_MERCHANT,
+        "if(merchant_id IS NULL, NULL, merchant_is_new) AS merchant_is_new",
+        "replaces_link",
+    )

@@ -5,12 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybrook.functions.text import has_text, raw_name
 from tallybrook.jobs.figures import counts_by
-from tallybrook.operators.joins import union_all, without_ids
-from tallybrook.plans.descriptors import with_verdict
+from tallybrook.operators.joins import without_ids
 from tallybrook.plans.language_model import read_replies
-from tallybrook.plans.ledger import LOW_CONFIDENCE, unlinked
+from tallybrook.plans.resolution import needing_review
 from tallybrook.session import materialize
 from tallybrook.sources import journal
 from tallybrook.sources.schemas import QUEUED
@@ -30,19 +28,8 @@ def append_review_queue(spark: SparkSession, source: str, output: str | None = N
     Returns the appended entries, with the first `reason` that applies.
     """
     store = Store.for_job(spark, source, output)
-    ledger, links = store.read("ledger"), store.read("transaction_merchants")
     replies = read_replies(journal.read_entries(store, "llm_answers", "transaction_id", "answer"))
-    causes = {
-        "rules_failed": with_verdict(unlinked(ledger, links), store.read("rule_entries")).where(~has_text("resolved_name")),
-        "llm_failed": replies.groupBy("transaction_id").agg(F.count("business_name").alias("usable")).where("usable = 0"),
-        "low_confidence": links.where(F.col("confidence") < LOW_CONFIDENCE),
-    }
-    ranked = [rows.select("transaction_id", F.lit(rank).alias("rank")) for rank, rows in enumerate(causes.values())]
-    reasons = (
-        union_all(ranked)
-        .groupBy("transaction_id")
-        .agg(F.get(F.lit(list(causes)), F.min("rank")).alias("reason"))
-    )
-    entries = materialize(review_entries(store, ledger.join(reasons, "transaction_id").withColumn("raw_name", raw_name())))
+    doubtful = needing_review(*store.read_all("ledger", "transaction_merchants", "rule_entries"), replies)
+    entries = materialize(review_entries(store, doubtful))
     store.publish("append_review_queue", append={"review_queue": entries}, report=[counts_by(entries, "reason")])
     return entries.select("transaction_id", "reason", "raw_name", "amount", "date", "personal_finance_category")

@@ -30,7 +30,8 @@ def publish_enriched_ledger(spark: SparkSession, source: str, output: str | None
     store = Store.for_job(spark, source, output)
     for table, columns in _PUBLISHED_FROM.items():
         require_columns(store, table, columns)
-    store.publish("publish_enriched_ledger", replace={"enriched_ledger": enriched_ledger(*map(store.read, _PUBLISHED_FROM))})
+    enriched = enriched_ledger(*store.read_all(*_PUBLISHED_FROM))
+    store.publish("publish_enriched_ledger", replace={"enriched_ledger": enriched})
     return store.read("enriched_ledger")
 
 
@@ -79,4 +80,5 @@ def compact_tables(
         raise ValueError(f"Only tables with a key are rewritten, not {', '.join(logs)}")
     ordered = {table: store.read(table).orderBy(*_FILE_ORDER.get(table, TABLES[table].key)) for table in tables}
     store.publish("compact_tables", replace=ordered)
-    return union_all(store.read(table).selectExpr(f"'{table}' AS table_name", "count(*) AS row_count") for table in tables)
+    sizes = [store.read(table).selectExpr(f"'{table}' AS table_name", "count(*) AS row_count") for table in tables]
+    return union_all(sizes)

@@ -23,9 +23,10 @@ def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left") -> Da
     the join's partitioning. Joining on the key's hash as well guarantees both.
     """
     keys = as_list(on)
-    key_hash = F.xxhash64(*keys)
-    joined = rows.withColumn("_hash", key_hash).join(table.withColumn("_hash", key_hash), [*keys, "_hash"], how)
-    return joined.drop("_hash")
+    if unlike := [key for key in keys if rows.schema[key].simpleString() != table.schema[key].simpleString()]:
+        raise TypeError(f"Equal values of different types hash differently: {', '.join(unlike)}")
+    left, right = (side.selectExpr("*", f"xxhash64({', '.join(keys)}) AS _hash") for side in (rows, table))
+    return left.join(right, [*keys, "_hash"], how).drop("_hash")
 
 
 def having_key(rows: DataFrame, others: DataFrame, on: Keys) -> DataFrame:
@@ -76,6 +77,11 @@ def sliced_join(left: DataFrame, right: DataFrame, on: Keys, rows_per_slice: int
     return left.join(right, [*keys, "slice"]).drop("slice")
 
 
+def with_replacements(rows: DataFrame, replacements: DataFrame, on: Keys) -> DataFrame:
+    """Upsert `replacements`, one per key and with the same columns, into `rows`."""
+    return apply_changes(rows, replacements.withColumn("removed", F.lit(False)), on)
+
+
 def apply_changes(rows: DataFrame, changes: DataFrame, on: Keys) -> DataFrame:
     """Upsert `changes`, one per key, into `rows`; a change whose `removed` is true deletes its key."""
     untouched = rows.join(changes.select(*as_list(on)), as_list(on), "left_anti")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ def as_list(keys: Keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
-def _one_per_key(pick, rows: DataFrame, keys: Keys, order: Column | str, totals: Sequence[Column]) -> DataFrame:
+def _one_per_key(pick: Callable, rows: DataFrame, keys: Keys, order: Column | str, totals: tuple) -> DataFrame:
     keys = as_list(keys)
     others = F.struct(*[name for name in rows.columns if name not in keys])
     picked = rows.groupBy(*keys).agg(pick(others, order).alias("_row"), *totals)
@@ -55,14 +55,18 @@ def newest_first() -> Column:
     return F.expr("struct(coalesce(-unix_date(date), 2147483647) AS age, transaction_id)")
 
 
+def highest(used: DataFrame) -> Column:
+    """The highest value in a one-column frame of ids; 0 if it is empty."""
+    return used.agg(F.greatest(F.max(used.columns[0]), F.lit(0))).scalar()
+
+
 def with_new_ids(rows: DataFrame, keys: Keys, name: str, used: DataFrame) -> DataFrame:
     """Give rows with distinct `keys` distinct ids above all values in the one-column frame `used`.
 
     The ids depend only on the keys, not on partitioning, so a retried task repeats them.
     """
     keys = as_list(keys)
-    highest = used.agg(F.greatest(F.max(used.columns[0]), F.lit(0))).scalar()
     lane = F.pmod(F.xxhash64(*keys), F.lit(ID_LANES))
     place = F.row_number().over(Window.partitionBy("_lane").orderBy(*keys)).cast("bigint")
     numbered = rows.withColumn("_lane", lane).withColumn(name, place * ID_LANES - F.col("_lane"))
-    return numbered.withColumn(name, F.col(name) + highest).drop("_lane")
+    return numbered.withColumn(name, F.col(name) + highest(used)).drop("_lane")

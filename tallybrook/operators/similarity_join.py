@@ -79,7 +79,9 @@ def _letter_counts(lanes: dict[str, int]) -> str:
 def _measured(probes: DataFrame, targets: DataFrame) -> list[DataFrame]:
     """Both sides with lengths and letter counts, materialized together and spread out for the expansion."""
     sides = {"probe": probes, "target": targets}
-    first, second = (rows.withColumnRenamed(side, "name").withColumn("side", F.lit(side)) for side, rows in sides.items())
+    first, second = (
+        rows.withColumnRenamed(side, "name").withColumn("side", F.lit(side)) for side, rows in sides.items()
+    )
     measures = {"length": "length(name)"} | {word: _letter_counts(lanes) for word, lanes in _LANES.items()}
     names = materialize(
         first.unionByName(second, allowMissingColumns=True)
@@ -98,7 +100,8 @@ def _signature(name: str, probe_length: str, shift: str) -> str:
     start = f"int(segment * {probe_length} div (slack + 1))"
     end = f"int((segment + 1) * {probe_length} div (slack + 1))"
     text = f"substring({name}, {start} + {shift} + 1, {end} - {start})"
-    return f"if(slack > {MAX_SEGMENTED_SLACK}, {probe_length}, xxhash64({probe_length}, slack, segment, {text})) AS signature"
+    by_segment = f"xxhash64({probe_length}, slack, segment, {text})"
+    return f"if(slack > {MAX_SEGMENTED_SLACK}, {probe_length}, {by_segment}) AS signature"
 
 
 def _up_to(count: str) -> str:
@@ -144,10 +147,8 @@ def _meetings(probes: DataFrame, targets: DataFrame, lengths: _Lengths, lossy: b
         sizes.agg((F.count("*") * COUNTED_ONE_IN / PROBES_PER_SLICE).alias("slices")),
     )
     tasks = max(parallelism(probes.sparkSession), probes.count() // PROBES_PER_TASK)
-    held, streamed = (
-        side.selectExpr("* EXCEPT (signature, slice)", "xxhash64(signature, slice) AS bucket").repartition(tasks, "bucket")
-        for side in sides
-    )
+    bucketed = ("* EXCEPT (signature, slice)", "xxhash64(signature, slice) AS bucket")
+    held, streamed = (side.selectExpr(*bucketed).repartition(tasks, "bucket") for side in sides)
     return held.hint("shuffle_hash").join(streamed, "bucket")
 
 
@@ -172,7 +173,8 @@ def similar_pairs(
         f" AND abs(probe_length - target_length) <= {slack} AND probe != target"
     )
     pairs = (candidates if wanted is None else candidates.where(wanted)).select(*probes.columns, *targets.columns)
-    return pairs.distinct().withColumn("score", similarity_above("probe", "target", threshold)).where("score IS NOT NULL")
+    scored = pairs.distinct().withColumn("score", similarity_above("probe", "target", threshold))
+    return scored.where("score IS NOT NULL")
 
 
 def equal_pairs(probes: DataFrame, targets: DataFrame) -> DataFrame:

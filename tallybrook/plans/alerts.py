@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallybrook.defaults import FEED_LAG_DAYS
 from tallybrook.functions.money import nearby_amounts
 from tallybrook.operators.joins import having_key, lookup, sliced_join, with_key_flag
+from tallybrook.operators.keyed import top_per_key
 from tallybrook.plans.ledger import activity, with_connection
 from tallybrook.session import materialize
 
@@ -94,3 +95,13 @@ def confirmations(alerts: DataFrame, entries: DataFrame) -> DataFrame:
         .where("alert_mask IS NULL OR alert_mask = mask")
         .selectExpr("alert_id", "transaction_id", "item_id", "alert_amount AS amount", "alert_date AS date")
     )
+
+
+def largest_that_day(alerts: DataFrame, ledger: DataFrame, accounts: DataFrame, count: int) -> DataFrame:
+    """Each alert with the `count` largest charges or refunds of its connection on the claimed day."""
+    alerts = distinct_alerts(alerts).select("alert_id", *BY_DAY)
+    that_day = having_key(with_connection(ledger, accounts, "mask"), alerts, BY_DAY)
+    largest = top_per_key(that_day, BY_DAY, [F.abs("amount").desc(), "transaction_id"], count)
+    return lookup(alerts, largest, BY_DAY, "inner").select(
+        "alert_id", "rank", "transaction_id", "mask", "amount", "name", "merchant_name", "pending"
+    )

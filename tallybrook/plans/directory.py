@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallybrook.functions.text import Text
 from tallybrook.operators.joins import lookup, without_ids
 from tallybrook.operators.keyed import first_per_key, with_new_ids
 
@@ -16,10 +17,10 @@ def merchant_ids(merchants: DataFrame, key: str) -> DataFrame:
     return merchants.groupBy(F.col("normalized_name").alias(key)).agg(F.min("id").alias("merchant_id"))
 
 
-def proposal(name: Column, category: Column, source: Column, confidence: Column) -> Column:
+def proposal(name: Text, category: Text, source: Text, confidence: Column | str) -> Column:
     """The `merchant` that a row would create if its key is not in the directory."""
-    fields = {"name": name, "category": category, "source": source, "confidence": confidence.cast("double")}
-    return F.struct(*(value.alias(field) for field, value in fields.items())).alias("merchant")
+    layout = "struct<name:string,category:string,source:string,confidence:double>"
+    return F.struct(name, category, source, confidence).cast(layout).alias("merchant")
 
 
 def find_or_create(rows: DataFrame, merchants: DataFrame, precedence: Column) -> DataFrame:
@@ -28,13 +29,14 @@ def find_or_create(rows: DataFrame, merchants: DataFrame, precedence: Column) ->
     Rows bring a `proposal`; a new key takes that of its row with the lowest `precedence`. Rows with a null
     key get no merchant. `rows` is read twice, so it should be materialized.
     """
-    described = F.struct("name", "category", "source", "confidence").alias("stored")
-    stored = first_per_key(merchants.select(F.col("normalized_name").alias("merchant_key"), "id", described), "merchant_key", "id")
+    stored = merchants.selectExpr(
+        "normalized_name AS merchant_key", "id", "struct(name, category, source, confidence) AS stored"
+    )
     wanted = (
         rows.where("merchant_key IS NOT NULL")
         .groupBy("merchant_key")
         .agg(F.min_by("merchant", precedence).alias("proposed"))
-        .join(stored, "merchant_key", "left")
+        .join(first_per_key(stored, "merchant_key", "id"), "merchant_key", "left")
     )
     settled = with_new_ids(wanted, "merchant_key", "new_id", merchants.select("id")).selectExpr(
         "merchant_key",
@@ -53,11 +55,12 @@ def created_merchants(resolved: DataFrame, now: Column) -> DataFrame:
     return created.distinct().withColumns({"created_at": now, "updated_at": now})
 
 
-def primary_links(rows: DataFrame, method: Column, confidence: Column, links: DataFrame, now: Column) -> DataFrame:
-    """Link rows with unused ids for distinct (transaction_id, merchant_id) `rows` with a `raw_name`."""
-    made = rows.select(*LINK_KEY, "raw_name", method.alias("match_method"), confidence.alias("confidence"))
-    numbered = with_new_ids(made, LINK_KEY, "id", links.select("id"))
-    return numbered.withColumns({"is_primary": F.lit(1), "created_at": now})
+def primary_links(resolved: DataFrame, links: DataFrame, now: Column) -> DataFrame:
+    """A link with an unused id for each row that has a merchant, from its raw_name, method and confidence."""
+    made = resolved.where("merchant_id IS NOT NULL").selectExpr(
+        *LINK_KEY, "raw_name", "method AS match_method", "confidence", "1 AS is_primary"
+    )
+    return with_new_ids(made, LINK_KEY, "id", links.select("id")).withColumn("created_at", now)
 
 
 def entity_link_counts(links: DataFrame, ledger: DataFrame) -> DataFrame:

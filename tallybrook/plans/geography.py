@@ -48,7 +48,7 @@ def reconcile(merchants: DataFrame, links: DataFrame, ledger: DataFrame) -> Data
         "geo_source": f"if({complete}, '{FROM_BANK}', geo_source)",
     }
     notes = {
-        "outcome": f"CASE WHEN seen IS NULL THEN 'unchanged' WHEN {complete} THEN 'overridden' ELSE 'provenance_only' END",
+        "outcome": f"if(seen IS NULL, 'unchanged', if({complete}, 'overridden', 'provenance_only'))",
         "changed": " OR ".join(f"{value} IS DISTINCT FROM {name}" for name, value in values.items()),
         "earlier_city": "city",
     }
@@ -71,7 +71,8 @@ def merchant_master(ledger: DataFrame, place_answers: DataFrame, rules: DataFram
     newest_hint = F.min_by(F.struct("city", "state"), F.struct(newest_first(), "preference"))
     hints = locale_mentions(texts, rules).groupBy(identity).agg(newest_hint.alias("hint"))
     hinted = materialize(businesses.join(hints, "identity", "left")).where(F.col("identity") != _UNNAMED)
-    flagged = with_key_flag(hinted.withColumn("term", name_key("display_name")), dictionary(rules, "national"), "term", "national")
+    keyed = hinted.withColumn("term", name_key("display_name"))
+    flagged = with_key_flag(keyed, dictionary(rules, "national"), "term", "national")
     placed = with_place(flagged, place_answers, F.concat_ws(" ", "display_name", "hint.city", "hint.state"))
     geo_source = f"""CASE WHEN seen IS NOT NULL THEN '{FROM_BANK}' WHEN national THEN '{NATIONAL}'
         WHEN NOT found THEN '{LOOKUP_FAILED}' WHEN hint IS NULL THEN '{FROM_NAME_LOOKUP}'
@@ -100,4 +101,5 @@ def towns_by_siblings(links: DataFrame, ledger: DataFrame, accounts: DataFrame)
         .groupBy("merchant_id", F.col("loc_city").alias("city"), F.col("loc_region").alias("state"))
         .agg(F.sum("count").alias("votes"))
     )
-    return first_per_key(votes, "merchant_id", F.expr("struct(-votes, city, state)"), F.sum("votes").alias("sibling_count"))
+    most_votes_first = F.expr("struct(-votes, city, state)")
+    return first_per_key(votes, "merchant_id", most_votes_first, F.sum("votes").alias("sibling_count"))

@@ -139,7 +139,7 @@ def describe_merchants(candidates: DataFrame, place_answers: DataFrame, rules: D
     return _described(with_place(candidates, place_answers, F.col("first_query"), F.col("retry_query")), changes)
 
 
-def describe_food_merchants(profiles: DataFrame, place_answers: DataFrame, default_city: str | None = None) -> DataFrame:
+def describe_food_merchants(profiles: DataFrame, place_answers: DataFrame, default_city: str | None) -> DataFrame:
     """`food_profiles` with address and food category from their place, and a `status`."""
     query = F.concat_ws(" ", "name", F.coalesce(non_empty("city"), F.lit(default_city)))
     changes = {"address": or_empty("place.formatted_address"), "category": food_category()}

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybrook.functions.text import has_text, name_key, non_empty
-from tallybrook.operators.keyed import first_per_key
-from tallybrook.plans.feed import feed_order
+from tallybrook.functions.text import has_text, name_key, non_empty, raw_name, trim
+from tallybrook.operators.keyed import first_per_key, newest_first
+from tallybrook.plans.descriptors import source_category
+from tallybrook.plans.directory import find_or_create, proposal
+from tallybrook.plans.feed import feed_order, history_entries
+from tallybrook.session import materialize
 from tallybrook.sources.schemas import LEDGER, LOCATION
 
 # What the bank sends in place of a name that it withholds.
@@ -15,12 +18,12 @@ FULL_MASKS = ("*" * 14, "*" * 15)
 PROVENANCE = ("bank_merchant_id", *LOCATION)
 
 
-def missed_transactions(ledger: DataFrame, history: DataFrame) -> DataFrame:
+def missed_transactions(ledger: DataFrame, pages: DataFrame) -> DataFrame:
     """The pulled transactions that the ledger lacks, with the `label` and `merchant_key` to link them by.
 
     A name that starts with an asterisk has only lost its beginning, so the bank's cleaned name stands in.
     """
-    pulled = history.where(has_text("transaction_id")).select(*LEDGER, "page_id", "position")
+    pulled = history_entries(pages, LEDGER).where(has_text("transaction_id")).select(*LEDGER, "page_id", "position")
     first_pull = first_per_key(pulled, "transaction_id", F.expr("struct(page_id, -position)"))
     name_is_masked = ~has_text("name") | F.col("name").startswith("*")
     label = F.when(has_text("merchant_name") & name_is_masked, F.col("merchant_name")).otherwise(F.col("name"))
@@ -31,12 +34,25 @@ def missed_transactions(ledger: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
+def with_merchants(missed: DataFrame, merchants: DataFrame) -> DataFrame:
+    """The missed transactions, linked exactly to the stored or new merchant of their label."""
+    proposed = missed.select(
+        "*",
+        raw_name().alias("raw_name"),
+        F.lit("exact").alias("method"),
+        F.lit(1.0).alias("confidence"),
+        proposal(trim("label"), source_category(), F.lit("backfill"), F.lit(1.0)),
+    )
+    return find_or_create(materialize(proposed), merchants, newest_first())
+
+
 def is_masked() -> Column:
     return F.expr("contains(name, '*') AND merchant_name IS NULL")
 
 
-def unmasked_names(ledger: DataFrame, history: DataFrame) -> DataFrame:
-    """The masked ledger rows with the last usable pulled names, plus `old_name` and `status`."""
+def unmasked_names(ledger: DataFrame, pages: DataFrame) -> DataFrame:
+    """The masked ledger rows with the last usable pulled names, plus `old_name`, `status` and `needs_repull`."""
+    history = history_entries(pages, ["name", "merchant_name"])
     usable = has_text("name") & ~F.col("name").isin(*FULL_MASKS)
     pulls = history.groupBy("transaction_id").agg(
         F.max_by(F.struct("name", "merchant_name"), F.when(usable, feed_order())).alias("better"),
@@ -49,12 +65,13 @@ def unmasked_names(ledger: DataFrame, history: DataFrame) -> DataFrame:
         "merchant_name": F.col("better.merchant_name"),
         "status": F.expr(status),
     }
-    return ledger.where(is_masked()).join(pulls, "transaction_id", "left").withColumns(news).drop("better", "pulled")
+    repulled = ledger.where(is_masked()).join(pulls, "transaction_id", "left").withColumns(news)
+    return repulled.withColumn("needs_repull", is_masked()).drop("better", "pulled")
 
 
-def newly_located(ledger: DataFrame, history: DataFrame) -> DataFrame:
+def newly_located(ledger: DataFrame, pages: DataFrame) -> DataFrame:
     """The ledger rows that their last located pull changes, as changed. No value becomes null."""
-    located = history.where(" OR ".join(f"{name} IS NOT NULL" for name in LOCATION))
+    located = history_entries(pages, PROVENANCE).dropna("all", subset=list(LOCATION))
     pulls = located.groupBy("transaction_id").agg(F.max_by(F.struct(*PROVENANCE), feed_order()).alias("pull"))
     filled = {name: f"coalesce(pull.{name}, {name})" for name in PROVENANCE}
     return (

@@ -18,3 +18,8 @@ def verify_bank_alerts(spark: SparkSession, source: str) -> DataFrame:
 def alert_amount_matches(spark: SparkSession, source: str) -> DataFrame:
     """For each alert, every transaction of its connection, on any day, with nearly the claimed amount."""
     return alerts.amount_matches(*read_tables(spark, source, *_TABLES))
+
+
+def alert_day_transactions(spark: SparkSession, source: str, *, limit: int = 5) -> DataFrame:
+    """For each alert, the largest transactions of its connection on the claimed day, in case its amount is off."""
+    return alerts.largest_that_day(*read_tables(spark, source, *_TABLES), limit)

@@ -47,7 +47,8 @@ def parse_unresolved_descriptors(spark: SparkSession, source: str) -> DataFrame:
 def categorize_transactions(spark: SparkSession, source: str) -> DataFrame:
     """Each transaction's category in both vocabularies, and what its merchant category code means."""
     ledger, rules = read_tables(spark, source, "ledger", "rule_entries")
-    described = translate(descriptors.with_mapped_category(ledger, rules), rules, "mcc", "category_id", "code_description")
+    mapped = descriptors.with_mapped_category(ledger, rules)
+    described = translate(mapped, rules, "mcc", "category_id", "code_description")
     source_category = descriptors.source_category().alias("source_category")
     return described.select("transaction_id", "mapped_category", source_category, "code_description")
 

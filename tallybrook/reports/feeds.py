@@ -12,13 +12,14 @@ from tallybrook.operators.joins import apply_changes, having_key, with_key_flag
 from tallybrook.operators.keyed import first_per_key
 from tallybrook.operators.ordered import with_previous
 from tallybrook.plans import feed
-from tallybrook.plans.ledger import activity, activity_per_institution
+from tallybrook.plans.ledger import activity, activity_per_institution, with_connection
+from tallybrook.plans.repairs import is_masked
 from tallybrook.session import materialize, stage
 from tallybrook.sources.pages import SYNC_LISTS, distinct_pages, page_entries, parse_pages
 from tallybrook.sources.store import read_tables
 
 # A connection's pages are chained in stretches of this many page ids, so a busy one spans many tasks.
-PAGE_IDS_PER_STRETCH = 1 << 20
+PAGE_IDS_PER_STRETCH = 1 << 14
 
 COMPARED_COLUMNS = ("amount", "date", "name", "pending")
 
@@ -72,7 +73,8 @@ def stalled_feeds(spark: SparkSession, source: str, *, as_of: date = AS_OF, lag_
     ledger, pages, accounts = read_tables(spark, source, "ledger", "bank_pages", "accounts")
     columns = ["transaction_id", "account_id", "date"]
     judged = stage(feed.judge_entries(feed.sync_entries(pages, columns), accounts))
-    synced = apply_changes(ledger.select(columns), feed.latest_changes(feed.accepted(judged), columns), "transaction_id")
+    changes = feed.latest_changes(feed.accepted(judged), columns)
+    synced = apply_changes(ledger.select(columns), changes, "transaction_id")
     return (
         accounts.join(activity(synced, "account_id"), "account_id", "left")
         .groupBy("item_id")
@@ -96,9 +98,9 @@ def ledger_history_diff(spark: SparkSession, source: str, *, end_date: date = AS
     pulled = stage(feed.accepted(feed.judge_entries(history, accounts, history_end=end_date)))
     compared = F.struct(*COMPARED_COLUMNS)
     theirs = feed.latest_changes(pulled, COMPARED_COLUMNS).select("transaction_id", compared.alias("bank"))
-    ours = with_key_flag(ledger, having_key(accounts, pulled, "item_id"), "account_id", "was_pulled").select(
-        "transaction_id", compared.alias("stored"), (F.col("was_pulled") & feed.in_history_window(end_date)).alias("expected")
-    )
+    flagged = with_key_flag(ledger, having_key(accounts, pulled, "item_id"), "account_id", "was_pulled")
+    expected = F.col("was_pulled") & feed.in_history_window(end_date)
+    ours = flagged.select("transaction_id", compared.alias("stored"), expected.alias("expected"))
     differences = ", ".join(f"if(stored.{name} <=> bank.{name}, NULL, '{name}')" for name in COMPARED_COLUMNS)
     finding = """CASE WHEN stored IS NULL THEN 'missing_in_ledger'
         WHEN bank IS NULL THEN if(expected, 'missing_at_bank', NULL) WHEN stored != bank THEN 'differs' END"""
@@ -119,3 +121,10 @@ def ledger_history_diff(spark: SparkSession, source: str, *, end_date: date = AS
 def transactions_by_institution(spark: SparkSession, source: str) -> DataFrame:
     """How many transactions and connections each bank has, and how fresh they are."""
     return activity_per_institution(*read_tables(spark, source, "ledger", "accounts"))
+
+
+def repull_requests(spark: SparkSession, source: str, *, end_date: date = AS_OF) -> DataFrame:
+    """Per connection, the days to pull again for its masked names, as far back as the bank's history reaches."""
+    ledger, accounts = read_tables(spark, source, "ledger", "accounts")
+    masked = with_connection(ledger.where(is_masked() & feed.in_history_window(end_date)), accounts)
+    return activity(masked, "item_id").toDF("item_id", "masked_count", "start_date", "end_date")

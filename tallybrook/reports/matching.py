@@ -24,7 +24,7 @@ def merchant_identity(spark: SparkSession, source: str) -> DataFrame:
     return lookup(lookup(keyed, holders, "merchant_entity_id"), named, "key").selectExpr(
         "transaction_id",
         "coalesce(holder_id, merchant_id) AS merchant_id",
-        "CASE WHEN holder_id IS NOT NULL THEN 'entity' WHEN merchant_id IS NULL THEN 'none' ELSE 'name' END AS matched_by",
+        "if(holder_id IS NOT NULL, 'entity', if(merchant_id IS NOT NULL, 'name', 'none')) AS matched_by",
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybrook.functions.addresses import address_parts
-from tallybrook.functions.text import or_empty
+from tallybrook.functions.text import has_text, or_empty
 from tallybrook.operators.keyed import first_per_key
 from tallybrook.plans import geography, places
 from tallybrook.plans.ledger import coverage_per_channel
@@ -26,7 +26,9 @@ def place_lookup_requests(spark: SparkSession, source: str, *, redo: bool = Fals
 def food_merchant_profiles(spark: SparkSession, source: str, *, redo: bool = False) -> DataFrame:
     """The visits to food merchants that have no place data yet."""
     profiles = places.food_profiles(*read_tables(spark, source, "merchants", "transaction_merchants", "ledger"), redo)
-    return profiles.selectExpr("id AS merchant_id", "name", "city", "visit_count", "first_visit", "last_visit", "avg_amount")
+    return profiles.selectExpr(
+        "id AS merchant_id", "name", "city", "visit_count", "first_visit", "last_visit", "avg_amount"
+    )
 
 
 def parse_place_addresses(spark: SparkSession, source: str) -> DataFrame:
@@ -83,3 +85,19 @@ def locate_merchants_by_siblings(spark: SparkSession, source: str) -> DataFrame:
             "coalesce(stored_state != state, false) AS state_conflict",
         )
     )
+
+
+def cut_off_cities(spark: SparkSession, source: str) -> DataFrame:
+    """City names that the bank only ever sends without a region, and how many merchants carry one.
+
+    These are fragments such as 'Francisco'. Any merchant counted here has a city to correct.
+    """
+    ledger, merchants = read_tables(spark, source, "ledger", "merchants")
+    return (
+        ledger.where(has_text("loc_city"))
+        .groupBy(F.col("loc_city").alias("city"))
+        .agg(F.count("*").alias("transaction_count"), F.bool_or(geography.is_located()).alias("is_whole"))
+        .where("NOT is_whole")
+        .join(merchants.groupBy("city").count(), "city", "left")
+        .selectExpr("city", "transaction_count", "coalesce(count, 0) AS merchant_count")
+    )

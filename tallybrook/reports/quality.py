@@ -135,11 +135,12 @@ def verify_enrichment_runs(spark: SparkSession, source: str) -> DataFrame:
     instants and run starts are then merged on one timeline, hour by hour.
     """
     store = Store(spark, source)
-    runs, links = store.read("enrichment_runs"), store.read("transaction_merchants")
-    is_low = F.col("confidence") < LOW_CONFIDENCE
+    runs, links = store.read_all("enrichment_runs", "transaction_merchants")
+    queue = journal.read_entries(store, "review_queue", "transaction_id")
     # Only doubtful links keep their transaction, so the others shrink to one row per instant.
-    counted = links.groupBy(F.col("created_at").alias("at"), F.when(is_low, F.col("transaction_id")).alias("transaction_id"))
-    flagged = with_key_flag(counted.count(), journal.read_entries(store, "review_queue", "transaction_id"), "transaction_id", "queued")
+    doubtful_id = F.when(F.col("confidence") < LOW_CONFIDENCE, F.col("transaction_id"))
+    counted = links.groupBy(F.col("created_at").alias("at"), doubtful_id.alias("transaction_id")).count()
+    flagged = with_key_flag(counted, queue, "transaction_id", "queued")
     figures = {
         "link_count": "count",
         "low_confidence_count": "if(transaction_id IS NULL, 0, count)",

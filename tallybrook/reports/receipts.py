@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybrook.functions.money import total
+from tallybrook.operators.joins import without_ids
 from tallybrook.plans import receipts
 from tallybrook.session import materialize
 from tallybrook.sources import mail
+from tallybrook.sources.rules import dictionary
 from tallybrook.sources.store import read_tables
 
 
@@ -20,8 +22,11 @@ def parse_receipt_lines(spark: SparkSession, source: str) -> DataFrame:
 
 def match_receipts(spark: SparkSession, source: str) -> DataFrame:
     """Each receipt with the bank transaction that paid it, if one fits store, amount and day."""
-    batches, *tables = read_tables(spark, source, "mail_batches", "ledger", "accounts", "transaction_merchants", "merchants")
-    return receipts.with_payment(materialize(receipts.receipt_headers(mail.messages(batches))), *tables).drop("item_id")
+    batches, *tables = read_tables(
+        spark, source, "mail_batches", "ledger", "accounts", "transaction_merchants", "merchants"
+    )
+    headers = materialize(receipts.receipt_headers(mail.messages(batches)))
+    return receipts.with_payment(headers, *tables).drop("item_id")
 
 
 def product_spending(spark: SparkSession, source: str) -> DataFrame:
@@ -46,3 +51,16 @@ def product_spending(spark: SparkSession, source: str) -> DataFrame:
             F.expr("try_divide(datediff(max(day), min(day)), count(DISTINCT day) - 1) AS mean_days_between"),
         )
     )
+
+
+def product_lookup_requests(spark: SparkSession, source: str) -> DataFrame:
+    """The barcodes on receipts that the product catalogue lacks, most bought first, for an outside lookup."""
+    batches, rules = read_tables(spark, source, "mail_batches", "rule_entries")
+    bought = (
+        receipts.product_lines(mail.messages(batches), rules)
+        .where(F.length("plu_upc") >= receipts.BARCODE_DIGITS)
+        .groupBy("plu_upc")
+        .agg(F.min("product_name").alias("product_name"), F.count("*").alias("line_count"))
+    )
+    catalogue = dictionary(rules, "product").selectExpr("term AS plu_upc")
+    return without_ids(bought, catalogue, "plu_upc").orderBy(F.desc("line_count"), "plu_upc")

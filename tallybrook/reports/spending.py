@@ -133,5 +133,5 @@ def new_trip_venues(spark: SparkSession, source: str) -> DataFrame:
     """For every trip in the calendar, the restaurants first visited on it and what was spent there."""
     store = Store(spark, source)
     trips = journal.sound(calendar.checked_events(journal.read_lines(store, "calendar"))).where("kind = 'trip'")
-    tables = map(store.read, ("ledger", "accounts", "transaction_merchants", "merchants"))
+    tables = store.read_all("ledger", "accounts", "transaction_merchants", "merchants")
     return calendar.venues_first_visited(trips, *tables)

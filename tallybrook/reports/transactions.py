@@ -44,10 +44,16 @@ def category_transactions(
     return top_rows(rows, [F.desc("date"), "transaction_id", "merchant_id"], limit)
 
 
-def merchant_transactions(spark: SparkSession, source: str, *, search: str = "Zentavo") -> DataFrame:
-    """All transactions, newest first, at merchants whose key contains the lower-cased search text."""
+def merchant_transactions(
+    spark: SparkSession, source: str, *, search: str = "Zentavo", ignore_punctuation: bool = False
+) -> DataFrame:
+    """All transactions, newest first, at merchants whose key contains the lower-cased search text.
+
+    Keys hold no punctuation, so a text such as "Joe's" only finds them with `ignore_punctuation`.
+    """
     merchants, links, ledger = read_tables(spark, source, "merchants", "transaction_merchants", "ledger")
-    rows = _transactions_at(named_like(merchants, F.lit(search.lower())), links, ledger)
+    wanted = name_key(F.lit(search)) if ignore_punctuation else F.lit(search.lower())
+    rows = _transactions_at(named_like(merchants, wanted), links, ledger)
     return rows.orderBy(F.desc("date"), "transaction_id", "merchant_id")
 
 
@@ -80,7 +86,8 @@ def food_consumer_feed(spark: SparkSession, source: str) -> DataFrame:
     ledger, links, merchants = read_tables(spark, source, "ledger", "transaction_merchants", "merchants")
     feed = F.when(F.col("category").isin(DINING_CATEGORIES), "dining").otherwise("grocery").alias("feed")
     sellers = merchants.where(F.col("category").isin(DINING_CATEGORIES + GROCERY_CATEGORIES))
-    food_links = links_to(links.select("transaction_id", "merchant_id"), sellers.select("id", F.col("name").alias("seller"), feed))
+    sellers = sellers.select("id", F.col("name").alias("seller"), feed)
+    food_links = links_to(links.select("transaction_id", "merchant_id"), sellers)
     best = first_per_key(food_links, "transaction_id", F.expr("struct(feed != 'dining', merchant_id)"))
     return (
         ledger.join(best, "transaction_id", "left")
@@ -102,7 +109,10 @@ def double_charges(spark: SparkSession, source: str) -> DataFrame:
     return (
         having_key(settled, stage(settled.groupBy(*charge).count().where("count > 1")), charge)
         .groupBy(*charge, name_key(raw_name()).alias("name_key"))
-        .agg(F.count("*").alias("charge_count"), F.sort_array(F.collect_list("transaction_id")).alias("transaction_ids"))
+        .agg(
+            F.count("*").alias("charge_count"),
+            F.sort_array(F.collect_list("transaction_id")).alias("transaction_ids"),
+        )
         .where("if(name_key = '', 0, charge_count) > 1")
         .withColumn("excess_amount", F.expr("cast(amount * (charge_count - 1) AS decimal(28,2))"))
     )

@@ -44,8 +44,8 @@ def read_files(spark: SparkSession, path: str, journal: str) -> DataFrame:
     """
     split = ["file_path", "file_block_start"]
     lines = spark.read.text(path).select("value", "_metadata.*")
-    before = Window.orderBy(*split).rowsBetween(Window.unboundedPreceding, 0)
-    offsets = lines.groupBy(*split).count().select(*split, (F.sum("count").over(before) - F.col("count")).alias("offset"))
+    lines_before = F.sum("count").over(Window.orderBy(*split)) - F.col("count")
+    offsets = lines.groupBy(*split).count().select(*split, lines_before.alias("offset"))
     place = F.row_number().over(Window.partitionBy(*split).orderBy("read_order"))
     return (
         lines.withColumn("read_order", F.monotonically_increasing_id())

@@ -132,6 +132,7 @@ BANK_EXTRAS = {**_texts("website logo_url"), "counterparties": [_texts("name typ
 SYNC_PROGRESS = {"item_id": TEXT, "page_id": "bigint", "next_cursor": TEXT, "fetched_at": TIME}
 QUARANTINE = {"origin": TEXT, "record_id": "bigint", **_texts("part reason content")}
 NAME_CHANGES = {**_texts("transaction_id old_name name merchant_name"), "changed_at": TIME}
+MAIL_MESSAGES = {"message_id": TEXT, "batch_id": "bigint", **_texts("item_id body"), "batch_count": "bigint"}
 RECEIPT_LINES = {
     "id": "bigint",
     "message_id": TEXT,
@@ -179,6 +180,8 @@ FEED_VERDICTS = {
     "merchant_key": TEXT,
     "merchant_id": "bigint",
 }
+CATEGORY_PREDICTIONS = {**_texts("transaction_id actual_category predicted_category"), "confidence": "double"}
+MERCHANT_PREDICTIONS = {"transaction_id": TEXT, "predicted_merchant_id": "bigint", "confidence": "double"}
 CONFIRMATIONS = {"alert_id": "bigint", **_texts("transaction_id item_id"), "amount": MONEY, "date": "date"}
 
 REPORT = Table({**_texts("metric label"), "value": "double"}, format="json")
@@ -217,13 +220,13 @@ TABLES = {
     "kept_signals": Table({**LINE_STAMP, "venue_key": TEXT, **SIGNAL}, format="json"),
     "passed_signals": Table({**LINE_STAMP, "venue_key": TEXT, **SIGNAL}, format="json"),
     "calendar_spending": Table({"line_id": "bigint", **CALENDAR_EVENT, **SPENDING, "peak_date": "date"}),
-    "mail_messages": Table({"message_id": TEXT, "batch_id": "bigint", **_texts("item_id body"), "batch_count": "bigint"}),
+    "mail_messages": Table(MAIL_MESSAGES),
     "receipt_line_items": Table(RECEIPT_LINES, ("message_id", "line_no")),
     "enriched_ledger": Table(ENRICHED_LEDGER),
     "merchant_master": Table(MERCHANT_MASTER),
     "merchant_spending": Table(MERCHANT_SPENDING),
-    "category_predictions": Table({**_texts("transaction_id actual_category predicted_category"), "confidence": "double"}),
-    "merchant_predictions": Table({"transaction_id": TEXT, "predicted_merchant_id": "bigint", "confidence": "double"}),
+    "category_predictions": Table(CATEGORY_PREDICTIONS),
+    "merchant_predictions": Table(MERCHANT_PREDICTIONS),
     "spending_windows": Table(SPENDING_WINDOWS, ("grain", "window_start", "category")),
     "transaction_states": Table(TRANSACTION_STATES, ("transaction_id",)),
     "feed_verdicts": Table(FEED_VERDICTS, ("transaction_id",)),

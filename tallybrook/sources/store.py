@@ -98,6 +98,13 @@ class Store:
             rows = self._scan(table, table.columns, folders)
         return apply_changes(rows, self._changes(name), table.key) if state["changes"] else rows
 
+    def read_all(self, *names: str) -> list[DataFrame]:
+        return [self.read(name) for name in names]
+
+    def empty(self, name: str) -> DataFrame:
+        """No rows, in a table's layout."""
+        return self._scan(_table(name), _table(name).columns, [])
+
     def unseen(self, name: str, rows: DataFrame) -> DataFrame:
         """Those of `rows`, one per key, whose key the table does not hold yet."""
         key = list(_table(name).key)
@@ -219,5 +226,4 @@ class Store:
 
 def read_tables(spark: SparkSession, location: str, *names: str) -> list[DataFrame]:
     """Several tables as of one and the same commit."""
-    store = Store(spark, location)
-    return [store.read(name) for name in names]
+    return Store(spark, location).read_all(*names)

@@ -12,13 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybrook.functions.text import has_text, name_key
-from tallybrook.jobs.ingest import apply_sync_pages
+from tallybrook.jobs.ingest import apply_pages
 from tallybrook.jobs.review import review_entries
 from tallybrook.operators.joins import lookup
 from tallybrook.plans import alerts, feed
 from tallybrook.plans.descriptors import with_verdict
 from tallybrook.plans.directory import merchant_ids
+from tallybrook.plans.resolution import verdict_key
 from tallybrook.session import materialize
 from tallybrook.sources.pages import distinct_pages
 from tallybrook.sources.store import Store
@@ -36,7 +36,7 @@ def stream_sync_ledger(
     name, store = "stream_sync_ledger", Store.for_job(spark, source, output)
 
     def publish(current: Store, pages: DataFrame, batch_id: int) -> None:
-        apply_sync_pages(current, pages, name, mark=batch_id)
+        apply_pages(current, pages, name, mark=batch_id)
 
     return run_into_store(store, name, landed(store, "bank_pages", landing), publish, every=every).read("ledger")
 
@@ -77,8 +77,7 @@ def stream_link_new_transactions(
     latest = feed.latest_changes(_accepted_entries(store, landed(store, "bank_pages", landing), columns), columns)
 
     def publish(current: Store, changed: DataFrame, batch_id: int) -> None:
-        key = F.when(has_text("resolved_name"), name_key("resolved_name"))
-        judged = with_verdict(changed, current.read("rule_entries")).withColumn("merchant_key", key)
+        judged = with_verdict(changed, current.read("rule_entries")).withColumn("merchant_key", verdict_key())
         verdicts = materialize(lookup(judged, merchant_ids(current.read("merchants"), "merchant_key"), "merchant_key"))
         unresolved = review_entries(current, verdicts.where("merchant_key IS NULL AND NOT removed"), "rules_failed")
         current.publish(name, upsert={"feed_verdicts": verdicts}, append={"review_queue": unresolved}, mark=batch_id)

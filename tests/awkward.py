@@ -48,22 +48,33 @@ MAY_REPEAT = ("bank_pages", "bank_alerts", "search_answers", "place_answers", "m
 HOT_COLUMNS = {"ledger": ["account_id", "name", "merchant_entity_id"], "bank_alerts": ["item_id", "amount"]}
 
 NAMES = [
-    *("", " ", "\u00a0", "*", " * ", "AB", "A", "***ABCDEFG", "**** BURGERS", "AB ******", "ABC ******", "TST*", "TST*X"),
-    *("tst*abm-Corner", "ABM-TST*Corner", "DD\t *DASHWICK\u00a0Noodles**", "QMT\u2003 12", "ЛАВКА ЛЕС", "Café  Été\n"),
-    *("SQ-12345 O'NEIL'S (415)555-0100 CA", "PIZZA CA 94105", "POS  42 ", "sq*7-eleven 94105", "🧾🧾🧾*", "ZNTV ******"),
-    *("XJQ1 BAR", "AXJQ BAR", "barivreburyx xjq", "É XJQÉ", "ONE TWO LOOP", "C$\\ SHOP", "TWO WORDS-Deli", "MEMO " * 60),
+    "", " ", "\u00a0", "*", " * ", "AB", "A", "***ABCDEFG", "**** BURGERS", "AB ******", "ABC ******", "TST*", "TST*X",
+    "tst*abm-Corner", "ABM-TST*Corner", "DD\t *DASHWICK\u00a0Noodles**", "QMT\u2003 12", "ЛАВКА ЛЕС", "Café  Été\n",
+    "SQ-12345 O'NEIL'S (415)555-0100 CA", "PIZZA CA 94105", "POS  42 ", "sq*7-eleven 94105", "🧾🧾🧾*", "ZNTV ******",
+    "XJQ1 BAR", "AXJQ BAR", "barivreburyx xjq", "É XJQÉ", "ONE TWO LOOP", "C$\\ SHOP", "TWO WORDS-Deli", "MEMO " * 60,
 ]
 BANK_NAMES = [None, "", " ", "None", " None ", "AB", " A ", "ABC*Shop", "Corner Deli", "Лавка", "****"]
 RECEIPT = (
-    "Corner Deli Receipt #12 Date: 2026-09-02 Terminal: 07\tBATH AND BODY 040000000017 ORG 12 SOAP 99 $4.00 T 2 @ $2.00 "
-    "CHEESE 77 CRV $0.10 E OPEN RING $1.00 E 5120\u00a0BULK PEARS $3.00  E 1.50 lb @ $2.00/lb Tare 0.02 lb "
+    "Corner Deli Receipt #12 Date: 2026-09-02 Terminal: 07\tBATH AND BODY 040000000017 ORG 12 SOAP 99 $4.00 T "
+    "2 @ $2.00 CHEESE 77 CRV $0.10 E OPEN RING $1.00 E 5120\u00a0BULK PEARS $3.00  E 1.50 lb @ $2.00/lb Tare 0.02 lb "
     "31 $2.00 OFF $1.91 T 55 NO PRICE SUBTOTAL $10.01 TOTAL $10.01 {see flyer"
 )
 ADDRESSES = [
     *("", ",", "Monaco, MONACO", "London, UK", "1 A St, Ely, UK", "1 A St, , ELY CB7  5DZ, United Kingdom"),
     *("5th, CA 94105, O'Fallon ,\u00a0IL\t62269-1234", "Berkeley, CA, US", "A, CB7 5DZ, UK", "Paris, France,"),
 ]
-ANSWERS = ['" \'x\' "', "'\"Quoted\"'", "\n Corner Deli \r\nSure.", "unknown", '"UNKNOWN"', "x", "?!", "Café\tÉté", 7, None]
+ANSWERS = [
+    '" \'x\' "',
+    "'\"Quoted\"'",
+    "\n Corner Deli \r\nSure.",
+    "unknown",
+    '"UNKNOWN"',
+    "x",
+    "?!",
+    "Café\tÉté",
+    7,
+    None,
+]
 
 ODD_ROWS = {
     "ledger": [
@@ -87,9 +98,17 @@ ODD_ROWS = {
     ],
     "enrichment_runs": [{"started_at": "2030-01-01", "status": "completed"}] * 2,
     "bank_pages": [
-        page(N, {"removed": [{"transaction_id": "s1"}], "modified": [record("s1")], "added": [record("s1"), record("s2")]}),
-        page(N + 1, {"added": [record("s1", amount="12.5", date="2026-02-30", pending="true"), 7, None], "next_cursor": "c"}),
-        page(N + 2, {"added": [record("s3", location="here", category="x", iso_currency_code=None)]}, request_cursor="c"),
+        page(
+            N,
+            {"removed": [{"transaction_id": "s1"}], "modified": [record("s1")], "added": [record("s1"), record("s2")]},
+        ),
+        page(
+            N + 1,
+            {"added": [record("s1", amount="12.5", date="2026-02-30", pending="true"), 7, None], "next_cursor": "c"},
+        ),
+        page(
+            N + 2, {"added": [record("s3", location="here", category="x", iso_currency_code=None)]}, request_cursor="c"
+        ),
         page(N + 3, {"added": "none", "modified": [record("", date="2026-1-2"), record("s4", account_id="a4")]}),
         page(N + 4, {"error": None, "added": [record("s5")]}),
         page(N + 5, {"added": [record("s6", amount=True, category=[], name="")], "removed": [record("n1")]}),
@@ -98,7 +117,11 @@ ODD_ROWS = {
         history(N + 20, record("h1", name="** Deli", merchant_name="Corner Deli"), record("h1", name="New Place")),
         history(N + 21, record("h1", name="Later"), record("h2", date="2024-10-21"), record("h3", date="2024-10-22")),
         history(N + 22, record("n3", name="*" * 14), record("n7", name="Found", location={"city": "", "lat": 1})),
-        page(N + 30, {"error": 1, "accounts": [{"account_id": "a1", "balances": {"current": "5", "available": 5}}]}, "balance"),
+        page(
+            N + 30,
+            {"error": 1, "accounts": [{"account_id": "a1", "balances": {"current": "5", "available": 5}}]},
+            "balance",
+        ),
         page(N + 31, {"added": [record("s8")]}, "other"),
     ],
     "bank_alerts": [
@@ -117,7 +140,9 @@ ODD_ROWS = {
         place_answer("?", {"display_name": "", "price_level": "PRICE_LEVEL_FREE"}),
     ],
     "mail_batches": [
-        mail_batch(N, r1=RECEIPT, r2=RECEIPT.replace("2026-09-02", "2026-02-30"), r3="Terminal: 1 12 X $1.00 TSUBTOTAL"),
+        mail_batch(
+            N, r1=RECEIPT, r2=RECEIPT.replace("2026-09-02", "2026-02-30"), r3="Terminal: 1 12 X $1.00 TSUBTOTAL"
+        ),
         mail_batch(N + 1, r1="a later copy", r4="Shop Receipt #x Terminal: 1 12 CUT OFF $1.00 T", r5=""),
         *(mail_batch(N + 2 + i) | {"payload": text} for i, text in enumerate(["", "{", '{"result": 5}', "{} {}"])),
     ],
@@ -135,7 +160,11 @@ ODD_ROWS = {
         ),
     ],
     "rule_entries": [
-        *(rule("expand_prefix", "ONE ", "two "), rule("expand_prefix", "TWO TWO", "$1\\"), rule("strip_prefix", "C$\\")),
+        *(
+            rule("expand_prefix", "ONE ", "two "),
+            rule("expand_prefix", "TWO TWO", "$1\\"),
+            rule("strip_prefix", "C$\\"),
+        ),
         *(rule("processor", "Two Words"), rule("department", "BODY"), rule("name_mapping", "Kiosk", "")),
         *(rule("locale", "xjq1", "Short", None), rule("product", "040000000017", None, "soap")),
     ],

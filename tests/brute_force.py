@@ -35,7 +35,9 @@ def directory(folder: str) -> dict[int, str]:
 
 def cleaned_rows(folder: str, relation: str) -> list[dict]:
     cleaned = load_sql("clean_descriptors")
-    return rows_of(folder, f"FROM ({relation}) JOIN ({cleaned}) USING (transaction_id) ORDER BY date DESC NULLS LAST, 1")
+    return rows_of(
+        folder, f"FROM ({relation}) JOIN ({cleaned}) USING (transaction_id) ORDER BY date DESC NULLS LAST, 1"
+    )
 
 
 def ranked_matches(folder: str, relation: str) -> dict[str, list[tuple[int, float]]]:

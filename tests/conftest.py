@@ -12,7 +12,11 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "2", "spark.ui.showConsoleProgress": "false", "spark.driver.memory": "6g"}
+    settings = {
+        "spark.sql.shuffle.partitions": "2",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "6g",
+    }
     session = build_session("local[*]", settings | {"spark.default.parallelism": "2"})
     session.sparkContext.setLogLevel("ERROR")
     return session

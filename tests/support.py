@@ -48,14 +48,18 @@ def arrow_table(name: str, rows: list[dict], first_id: int = 1) -> pa.Table:
         return parsers.get(columns[column], str)(given) if isinstance(given, str) else given
 
     first = next(iter(columns))
-    typed = [{first: n} | {column: value(column, v) for column, v in row.items()} for n, row in enumerate(rows, first_id)]
+    typed = [
+        {first: n} | {column: value(column, v) for column, v in row.items()} for n, row in enumerate(rows, first_id)
+    ]
     return pa.Table.from_pylist(typed, pa.schema(_arrow_type(columns)))
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:
     """Write these tables, and empty ones in place of any required table that is still missing."""
     folder.mkdir(parents=True, exist_ok=True)
-    missing = {name: [] for name, table in TABLES.items() if table.required and not (folder / f"{name}.parquet").exists()}
+    missing = {
+        name: [] for name, table in TABLES.items() if table.required and not (folder / f"{name}.parquet").exists()
+    }
     for name, rows in (missing | tables).items():
         pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet")
     return str(folder)

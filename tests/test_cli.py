@@ -39,7 +39,11 @@ def test_reports_print_json_lines_newest_first(run):
 
 def test_jobs_print_their_figures_and_can_save_their_rows(run, output, tmp_path):
     printed = run("seed-merchants", output, "--save", str(tmp_path / "rows"))
-    assert {row["metric"]: row["value"] for row in printed} == {"merchants_created": 0, "links_created": 2, "unlinked": 0}
+    assert {row["metric"]: row["value"] for row in printed} == {
+        "merchants_created": 0,
+        "links_created": 2,
+        "unlinked": 0,
+    }
     assert sum(len(path.read_text().splitlines()) for path in (tmp_path / "rows").glob("*.json")) == 5
 
 

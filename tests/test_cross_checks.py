@@ -14,7 +14,9 @@ from tallybrook.cross_check import load_sql
 from tests.support import difference, run_sql
 
 FUNCTIONS = entry_points()
-STATEMENTS = {path.stem: path.stem for path in Path(tallybrook.__file__).parent.glob("*/sql/*.sql") if path.stem in FUNCTIONS}
+STATEMENTS = {
+    path.stem: path.stem for path in Path(tallybrook.__file__).parent.glob("*/sql/*.sql") if path.stem in FUNCTIONS
+}
 STATEMENTS["stream_sync_ledger"] = "sync_ledger"
 
 

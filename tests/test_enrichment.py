@@ -34,7 +34,11 @@ CAFE = {"display_name": "Joe's Café", "formatted_address": "1 Pier Rd, Ely, NV
 def source(tables) -> str:
     food = {"category": "restaurant", "source": "parsed"}
     return tables(
-        merchants=[merchant(1, "Joe's Cafe", city="Reno", phone="1", **food), merchant(2, "Wok", **food), merchant(3, "Bar", **food)],
+        merchants=[
+            merchant(1, "Joe's Cafe", city="Reno", phone="1", **food),
+            merchant(2, "Wok", **food),
+            merchant(3, "Bar", **food),
+        ],
         ledger=[
             transaction("t1", loc_city="Ely", loc_region="NV", merchant_entity_id="e1"),
             transaction("t2", amount="5.01", merchant_entity_id="e1"),
@@ -73,7 +77,8 @@ def test_food_venues_are_handed_over_once(spark, source, output):
     places.enrich_food_places(spark, source, output, run_date=date(2026, 10, 5))
     assert figures(spark, output, "enrich_food_places") == {"enriched": 1, "known": 1, "no_result": 1}
     places.enrich_food_places(spark, source, output, redo=True)
-    assert stored(spark, output, "venue_items", "item_id", "name", "avg_amount", "metadata.cuisine", "metadata.neighborhood") == [
+    fields = ("item_id", "name", "avg_amount", "metadata.cuisine", "metadata.neighborhood")
+    assert stored(spark, output, "venue_items", *fields) == [
         ("item-joes-cafe", "Joe's Café", pytest.approx(7.505, abs=0.0051), ["cafe"], "Reno")
     ]
     assert stored(spark, output, "signals", "visit_count", "strength", "created_at") == [(2, 0.6, date(2026, 10, 5))]
@@ -84,7 +89,13 @@ def test_daily_run_appends_nothing_twice(spark, source, output):
     with stopped_before_commit("daily_enrichment_run"):
         places.daily_enrichment_run(spark, source, output)
     report = dict(values(places.daily_enrichment_run(spark, source, output), "metric", "total"))
-    assert report == {"merchants_enriched": 2, "no_result": 1, "items_created": 1, "signals_kept": 1, "signals_dropped": 1}
+    assert report == {
+        "merchants_enriched": 2,
+        "no_result": 1,
+        "items_created": 1,
+        "signals_kept": 1,
+        "signals_dropped": 1,
+    }
     places.daily_enrichment_run(spark, source, output)
     assert stored(spark, output, "venue_items", "name") == ["Joe's Cafe"]
     assert stored(spark, output, "kept_signals", "source") == ["mail"]
@@ -134,7 +145,8 @@ def test_receipts_are_loaded_once(spark, tables, output):
     load_receipts(spark, source, output)
     tables(mail_batches=[*batches, mail_batch(3, m1=receipt)])
     load_receipts(spark, source, output)
-    assert stored(spark, output, "receipt_line_items", "line_no", "category", "is_bulk", "is_organic", "match_method") == [
+    fields = ("line_no", "category", "is_bulk", "is_organic", "match_method")
+    assert stored(spark, output, "receipt_line_items", *fields) == [
         (1, "PRODUCE", 1, 1, "near"),
         (3, "soap", 0, 0, "near"),
         (4, "soap", 0, 0, "near"),
@@ -146,7 +158,9 @@ def test_receipts_are_loaded_once(spark, tables, output):
 def test_invalid_calendar_lines_are_quarantined(spark, tables, output):
     event = {"item_id": "i1", "start_date": "2026-08-30", "end_date": "2026-09-01"}
     entries = [event, event | {"end_date": "2026-08-29"}, event | {"item_id": None}, "# a note", " "]
-    source = tables(journal_lines=[line("calendar", e) for e in entries], ledger=[transaction("t1")], accounts=[account()])
+    source = tables(
+        journal_lines=[line("calendar", e) for e in entries], ledger=[transaction("t1")], accounts=[account()]
+    )
     assert values(calendar_spending(spark, source, output), "line_id", "total_spent") == [(1, 10)]
     assert stored(spark, output, "quarantine", "record_id", "reason") == [
         (2, "invalid_span"),

@@ -51,11 +51,15 @@ def test_category_model_never_sees_held_out_labels(spark, tables):
     def labelled(name: str, text: str | None, label: str | None, day: str | None) -> dict:
         return transaction(name, text, personal_finance_category=label, date=day)
 
-    earlier = [labelled(f"e{n}", *pair, "2026-01-01") for n, pair in enumerate([("Wok", "FOOD")] * 3 + [("Inn", "TRAVEL")] * 2)]
+    earlier = [
+        labelled(f"e{n}", *pair, "2026-01-01") for n, pair in enumerate([("Wok", "FOOD")] * 3 + [("Inn", "TRAVEL")] * 2)
+    ]
     later = [labelled(f"l{n}", "INN 12", "FOOD", "2026-07-01") for n in range(9)]
     odd = [labelled("masked", "***", "NEW", None), transaction("nothing", amount=None, date="2020-01-01")]
     predictions = learn_spending_category(spark, tables(ledger=earlier + later + odd))
-    assert [row[1] for row in values(predictions, "transaction_id", "predicted_category")] == ["TRAVEL"] * 9 + ["FOOD"] * 2
+    assert [
+        row[1] for row in values(predictions, "transaction_id", "predicted_category")
+    ] == ["TRAVEL"] * 9 + ["FOOD"] * 2
 
 
 def test_merchant_model_beats_matching_by_key(spark, data_dir, output):
@@ -78,11 +82,21 @@ def test_merchant_model_beats_matching_by_key(spark, data_dir, output):
 
 
 def test_merchant_model_abstains_and_ignores_held_out_links(spark, tables):
-    names = {"old": "HRBRWK 1", "gone": "VANISHED", "p1": "hrbrwk 2", "p2": " ** ", "p3": None, "p4": "VANISHED", "p5": "Novel"}
+    names = {
+        "old": "HRBRWK 1",
+        "gone": "VANISHED",
+        "p1": "hrbrwk 2",
+        "p2": " ** ",
+        "p3": None,
+        "p4": "VANISHED",
+        "p5": "Novel",
+    }
     source = tables(
         ledger=[transaction(t, name, date="2026-08-01" if t[0] == "p" else "2026-01-01") for t, name in names.items()],
         merchants=[merchant(1, "Harbor Wok"), merchant(2, "Deli")],
         transaction_merchants=[link("old", 1), link("gone", 99), link("p1", 2), link("p5", 2)],
     )
-    predictions = values(learn_merchant_link(spark, source), "transaction_id", "predicted_merchant_id", "confidence IS NULL")
+    predictions = values(
+        learn_merchant_link(spark, source), "transaction_id", "predicted_merchant_id", "confidence IS NULL"
+    )
     assert predictions == [("p1", 1, False), *((name, None, True) for name in ("p2", "p3", "p4", "p5"))]

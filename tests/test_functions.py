@@ -23,7 +23,9 @@ PREFIXES = [Rule("ABM-", ""), Rule("TST*"), Rule("DD *DASH ", "Dash: "), Rule("D
 
 CASES = {
     "trim": (text.trim, {"\u00a0\t a b\n\u2003": "a b", "\u200ba": "\u200ba", None: None}),
-    "name_key": (text.name_key, {"Café Bar": "caf bar", "***": "", None: "", " A\u00a0&\tB's ": "a bs", "Лавка 7": "7"}),
+    "name_key": (
+        text.name_key, {"Café Bar": "caf bar", "***": "", None: "", " A\u00a0&\tB's ": "a bs", "Лавка 7": "7"}
+    ),
     "wide_key": (text.wide_key, {"Café  Bar!": "café bar", "a\tb\u00a0c": "abc", "Лавка 7": "лавка 7"}),
     "is_redacted": (
         text.is_redacted,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date
 from pathlib import Path
 
-from tallybrook.jobs import ingest
+from tallybrook.jobs import ingest, repair
 from tests.support import (
     account,
     figures,
@@ -31,13 +31,19 @@ def test_sync_resumes_and_takes_late_pages(spark, tables, output):
     source = tables(ledger=ledger, accounts=[account(mask="1111", available_balance="1")], bank_pages=first_pages * 2)
     with stopped_before_commit("sync_ledger"):
         ingest.sync_ledger(spark, source, output)
-    assert values(ingest.sync_ledger(spark, source, output), "transaction_id", "name") == [("kept", "stored"), ("new", "v5")]
+    assert values(ingest.sync_ledger(spark, source, output), "transaction_id", "name") == [
+        ("kept", "stored"),
+        ("new", "v5"),
+    ]
     assert stored(spark, output, "accounts", "mask", "current_balance", "available_balance") == [("1111", 7, None)]
     logged = {path: path.read_bytes() for path in Path(output, "change_log").rglob("*.parquet")}
 
     late = [record(name, name="v3") for name in ("old", "new", "kept")] + [record("foreign", account_id="a9")]
     tables(bank_pages=[*first_pages, page(3, {"modified": late, "next_cursor": "c3"})])
-    assert values(ingest.sync_ledger(spark, source, output), "transaction_id", "name") == [("kept", "v3"), ("new", "v5")]
+    assert values(ingest.sync_ledger(spark, source, output), "transaction_id", "name") == [
+        ("kept", "v3"),
+        ("new", "v5"),
+    ]
     assert stored(spark, output, "change_log", "page_id") == [3, 3, 3, 5, 5]
     assert all(path.read_bytes() == content for path, content in logged.items())
     assert stored(spark, output, "sync_progress", "item_id", "next_cursor") == [("i1", "c5")]
@@ -59,7 +65,11 @@ def test_history_load_reports_and_is_repeatable(spark, tables, output):
     ingest.load_history(spark, source, output, end_date=date(2026, 10, 1))
     assert figures(spark, output, "load_history") == {"inserted": 1, "replaced": 1, "First Bank": 3}
     ingest.load_history(spark, source, output, end_date=date(2026, 10, 1))
-    assert stored(spark, output, "ledger", "transaction_id", "name") == [("kept", None), ("new", None), ("old", "pulled")]
+    assert stored(spark, output, "ledger", "transaction_id", "name") == [
+        ("kept", None),
+        ("new", None),
+        ("old", "pulled"),
+    ]
     assert stored(spark, output, "quarantine", "reason") == ["malformed", "outside_window"]
 
 
@@ -72,14 +82,17 @@ def test_gap_backfill_inserts_links_and_resets_cursors(spark, tables, output):
     )
     ingest.sync_ledger(spark, source, output)
     with stopped_before_commit("backfill_gap_and_link"):
-        ingest.backfill_gap_and_link(spark, source, output)
-    assert values(ingest.backfill_gap_and_link(spark, source, output), "transaction_id") == ["g1", "g2", "g3"]
+        repair.backfill_gap_and_link(spark, source, output)
+    assert values(repair.backfill_gap_and_link(spark, source, output), "transaction_id") == ["g1", "g2", "g3"]
     assert figures(spark, output, "backfill_gap_and_link") == {"recovered": 3, "linked": 2, "2026-10-01": 4}
-    assert ingest.backfill_gap_and_link(spark, source, output).isEmpty()
+    assert repair.backfill_gap_and_link(spark, source, output).isEmpty()
     assert stored(spark, output, "ledger", "name") == ["** DELI", "***", "Stored", "Wok"]
     (_, deli), (_, wok) = stored(spark, output, "merchants", "name", "id")
     assert wok > deli
-    assert stored(spark, output, "transaction_merchants", "transaction_id", "merchant_id") == [("g1", deli), ("g2", wok)]
+    assert stored(spark, output, "transaction_merchants", "transaction_id", "merchant_id") == [
+        ("g1", deli),
+        ("g2", wok),
+    ]
     assert stored(spark, output, "sync_progress", "item_id") == []
 
 
@@ -89,7 +102,7 @@ def test_repull_changes_only_names_and_logs_them(spark, tables, output):
         bank_pages=[history(1, record("t1", name="Deli", amount=99), record("t2", name="*" * 15))],
     )
     for _ in range(2):
-        ingest.repull_redacted_names(spark, source, output)
+        repair.repull_redacted_names(spark, source, output)
     assert stored(spark, output, "ledger", "name", "amount") == [("A**", 10), ("Deli", 10)]
     assert stored(spark, output, "name_changes", "old_name", "name") == [("****", "Deli")]
     assert stored(spark, output, "masked_transactions", "transaction_id") == ["t2"]
@@ -97,14 +110,17 @@ def test_repull_changes_only_names_and_logs_them(spark, tables, output):
 
 def test_location_backfill_fills_once_and_never_inserts(spark, tables, output):
     pulled = [record(name, name="Pulled", location={"city": "Ely"}) for name in ("t1", "unknown")]
-    ledger = [transaction("t1", "Deli", loc_region="NV", payment_channel="online"), transaction("t2", payment_channel="online")]
+    ledger = [
+        transaction("t1", "Deli", loc_region="NV", payment_channel="online"),
+        transaction("t2", payment_channel="online"),
+    ]
     source = tables(ledger=ledger, bank_pages=[history(1, *pulled)])
-    assert values(ingest.backfill_locations(spark, source, output, dry_run=True), "changed") == [False, True]
+    assert values(repair.backfill_locations(spark, source, output, dry_run=True), "changed") == [False, True]
     assert not Path(output).exists()
-    ingest.backfill_locations(spark, source, output)
+    repair.backfill_locations(spark, source, output)
     assert figures(spark, output, "backfill_locations") == {"2026-09": 1, "online": 50}
     assert stored(spark, output, "ledger", "name", "loc_city", "loc_region") == [("Deli", "Ely", "NV"), (None,) * 3]
-    assert values(ingest.backfill_locations(spark, source, output), "changed") == [False, False]
+    assert values(repair.backfill_locations(spark, source, output), "changed") == [False, False]
 
 
 def test_flattening_quarantines_bad_pages(spark, tables, output):

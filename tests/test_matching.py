@@ -33,7 +33,9 @@ def assert_in_order(spark, source: str) -> list[tuple]:
 
 
 def assert_clusters(spark, source: str) -> None:
-    found = values(merchant_duplicate_clusters(spark, source), "merchant_id", "cluster_id", "cluster_size", "survivor_id")
+    found = values(
+        merchant_duplicate_clusters(spark, source), "merchant_id", "cluster_id", "cluster_size", "survivor_id"
+    )
     assert found == brute_force.clusters(source)
 
 

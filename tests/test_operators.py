@@ -89,7 +89,9 @@ def test_previous_value_is_carried_across_stretches(spark):
         last[group] = last.get(group) if value is None else value
     places, groups, marks, _ = zip(*expected)
     rows = frame(spark, place=places, group=groups, value=marks)
-    found = with_previous(rows, F.col("value"), "previous", keys=["group"], order=["place"], stretch=F.expr("place div 7"))
+    found = with_previous(
+        rows, F.col("value"), "previous", keys=["group"], order=["place"], stretch=F.expr("place div 7")
+    )
     assert values(found, "place", "group", "value", "previous") == expected
 
 

@@ -69,7 +69,9 @@ def test_seeding_creates_each_merchant_once(spark, source, output):
     assert figures(spark, output, "seed_merchants") == {"merchants_created": 1, "links_created": 2, "unlinked": 5}
     resolve.seed_merchants(spark, source, output)
     assert figures(spark, output, "seed_merchants") == {"merchants_created": 0, "links_created": 0, "unlinked": 5}
-    assert stored(spark, output, "merchants", "name", "category", "source")[1] == ("Wok Co", "restaurant", "plaid_merchant_name")
+    assert stored(spark, output, "merchants", "name", "category", "source")[1] == (
+        "Wok Co", "restaurant", "plaid_merchant_name"
+    )
     assert len(named_links(spark, output)) == 3
 
 
@@ -106,7 +108,16 @@ def test_cascade_logs_its_runs_and_survives_a_stop(spark, source, output):
     ]
     created = stored(spark, output, "merchants", "name", "category", "source", "confidence")[1]
     assert created == ("Harbor Wok", "restaurant", "searxng", 0.8)
-    runs = stored(spark, output, "enrichment_runs", "id", "status", "transactions_processed", "merchants_found", "merchants_created")
+    runs = stored(
+        spark,
+        output,
+        "enrichment_runs",
+        "id",
+        "status",
+        "transactions_processed",
+        "merchants_found",
+        "merchants_created",
+    )
     assert runs[1:] == [(4, "failed", None, None, None), (5, "completed", 7, 5, 1)]
     assert stored(spark, output, "llm_prompts", "transaction_id") == ["open"]
     assert not Path(output, "ledger").exists()
@@ -116,7 +127,10 @@ def test_without_a_model_open_rows_go_to_review(spark, source, output):
     enrich.enrich_transactions_snapshot(spark, source, output, dry_run=True)
     assert not Path(output).exists()
     enrich.enrich_transactions_snapshot(spark, source, output, use_model=False)
-    assert figures(spark, output, "enrich_transactions_snapshot").items() >= {"search": 2, "merchants_created": 1}.items()
+    assert figures(spark, output, "enrich_transactions_snapshot").items() >= {
+        "search": 2,
+        "merchants_created": 1,
+    }.items()
     assert stored(spark, output, "review_queue", "transaction_id") == ["open", "open2"]
     assert stored(spark, output, "llm_prompts", "transaction_id") == []
 
@@ -163,7 +177,9 @@ def test_answer_files_upsert_links_and_the_last_line_wins(spark, source, output,
 
     folder = tmp_path / "answers"
     folder.mkdir()
-    (folder / "1.jsonl").write_text("\n".join([reply("open", "a", "Café É"), "", '{"cut', reply("masked", "", "UNKNOWN")]))
+    (folder / "1.jsonl").write_text(
+        "\n".join([reply("open", "a", "Café É"), "", '{"cut', reply("masked", "", "UNKNOWN")])
+    )
     (folder / "2.jsonl").write_text("\n".join([reply("open", "b", "CAFÉ É"), reply("linked", "c", "Corner Deli")]))
     outcome = resolve.apply_llm_answers(spark, source, output, answer_files=str(folder))
     assert values(outcome, "line_id", "merchant_name", "replaces_link") == [
@@ -195,7 +211,10 @@ def test_bootstrap_resumes_and_ignores_the_stored_tables(spark, source, tables,
 
 @pytest.mark.parametrize("stop_at", [None, "apply_llm_answers"])
 def test_daily_flow_gives_the_same_tables_after_a_stop(spark, source, tables, output, stop_at):
-    changes = {"modified": [record("linked", amount=3), record("open2", name="Harbor Woks")], "removed": [record("exact")]}
+    changes = {
+        "modified": [record("linked", amount=3), record("open2", name="Harbor Woks")],
+        "removed": [record("exact")],
+    }
     replies = [line("llm_answers", {"transaction_id": name, "answer": "Gift Shop"}) for name in ("open", "fuzzy")]
     tables(bank_pages=[page(1, changes)], journal_lines=replies)
     if stop_at:

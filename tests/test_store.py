@@ -45,7 +45,9 @@ def test_upserts_replace_insert_delete_and_revive(spark, source, output, monkeyp
 def test_a_failed_write_publishes_nothing(spark, source, output):
     failing = spark.range(1).selectExpr("id", "string(raise_error('no good')) AS name")
     with pytest.raises(Exception, match="no good"):
-        Store.for_job(spark, source, output).publish("edit", upsert=change(spark, "t1", "New"), append={"merchants": failing})
+        Store.for_job(spark, source, output).publish(
+            "edit", upsert=change(spark, "t1", "New"), append={"merchants": failing}
+        )
     assert values(Store.for_job(spark, source, output).read("ledger"), "name") == ["One", "Two"]
 
 
@@ -88,7 +90,9 @@ def test_a_cluster_needs_a_shared_folder():
 
 def test_compaction_leaves_the_same_rows_in_plain_files(spark, source, output):
     Store.for_job(spark, source, output).publish("edit", upsert=change(spark, "t1", "", removed=True))
-    assert values(compact_tables(spark, source, output, tables=["ledger"]), "table_name", "row_count") == [("ledger", 1)]
+    assert values(
+        compact_tables(spark, source, output, tables=["ledger"]), "table_name", "row_count"
+    ) == [("ledger", 1)]
     assert values(spark.read.parquet(*Store(spark, output).file_sets("ledger")), "name") == ["Two"]
     with pytest.raises(ValueError):
         compact_tables(spark, source, output, tables=["change_log"])
@@ -113,7 +117,10 @@ def test_migration_does_not_retype_drop_or_guess(spark, source, output, tmp_path
 
 
 def test_publishing_checks_its_inputs(spark, source, output):
-    assert values(publish_enriched_ledger(spark, source, output), "raw_name", "merchant_id") == [("One", 1), ("Two", None)]
+    assert values(publish_enriched_ledger(spark, source, output), "raw_name", "merchant_id") == [
+        ("One", 1),
+        ("Two", None),
+    ]
     pq.write_table(arrow_table("ledger", [transaction("t9")]).drop(["amount"]), f"{source}/ledger.parquet")
     with pytest.raises(SchemaError, match="amount"):
         publish_enriched_ledger(spark, source, output)

@@ -13,7 +13,18 @@ from tallybrook.sources.store import Store
 from tallybrook.streaming import feed
 from tallybrook.streaming.signals import stream_dedupe_signals
 from tallybrook.streaming.spending import stream_spending_windows
-from tests.support import account, arrow_table, line, merchant, page, record, stopped_before_commit, stored, transaction, values
+from tests.support import (
+    account,
+    arrow_table,
+    line,
+    merchant,
+    page,
+    record,
+    stopped_before_commit,
+    stored,
+    transaction,
+    values,
+)
 
 NEWER = page(2, {"modified": [record("t1", name="Corner Deli"), record("t3", name="**")], "removed": [record("t2")]})
 OLDER = page(1, {"added": [record(name, name="***", pending=True) for name in ("t1", "t2", "t3", "t4")]})
@@ -21,7 +32,9 @@ OLDER = page(1, {"added": [record(name, name="***", pending=True) for name in ("
 
 @pytest.fixture
 def source(tables) -> str:
-    return tables(ledger=[transaction("t0", "Stored")], accounts=[account(mask="1111")], merchants=[merchant(7, "Corner Deli")])
+    return tables(
+        ledger=[transaction("t0", "Stored")], accounts=[account(mask="1111")], merchants=[merchant(7, "Corner Deli")]
+    )
 
 
 @pytest.fixture
@@ -52,9 +65,16 @@ def crash_after_commit(run) -> None:
 
 
 def test_a_late_page_neither_overwrites_nor_revives(spark, source, output, land):
-    crash_after_commit(lambda: feed.stream_sync_ledger(spark, source, output, landing=land("bank_pages", NEWER, page(3, None))))
+    crash_after_commit(
+        lambda: feed.stream_sync_ledger(spark, source, output, landing=land("bank_pages", NEWER, page(3, None)))
+    )
     ledger = feed.stream_sync_ledger(spark, source, output, landing=land("bank_pages", OLDER, NEWER, page(3, None)))
-    assert values(ledger, "transaction_id", "name") == [("t0", "Stored"), ("t1", "Corner Deli"), ("t3", "**"), ("t4", "***")]
+    assert values(ledger, "transaction_id", "name") == [
+        ("t0", "Stored"),
+        ("t1", "Corner Deli"),
+        ("t3", "**"),
+        ("t4", "***"),
+    ]
     assert stored(spark, output, "change_log", "page_id") == [1] * 4 + [2] * 3
     assert stored(spark, output, "quarantine", "record_id") == [3]
 
@@ -95,7 +115,9 @@ def test_alerts_wait_for_their_charge_and_are_confirmed_once(spark, source, outp
 def test_a_late_row_corrects_its_windows(spark, source, output, land):
     first = [transaction("t1", date="2026-06-07"), transaction("t2", date="2026-09-07")]
     crash_after_commit(lambda: stream_spending_windows(spark, source, output, landing=land("ledger", *first)))
-    windows = stream_spending_windows(spark, source, output, landing=land("ledger", transaction("t3", date="2026-06-01")))
+    windows = stream_spending_windows(
+        spark, source, output, landing=land("ledger", transaction("t3", date="2026-06-01"))
+    )
     weeks = values(windows.where("grain = 'week'"), "window_start", "total_spent")
     assert weeks == [(date(2026, 6, 1), 20), (date(2026, 9, 7), 10)]
 
@@ -108,6 +130,10 @@ def test_a_repeated_signal_is_held_back_however_late(spark, source, output, land
     crash_after_commit(lambda: stream_dedupe_signals(spark, source, output, landing=land("journal_lines", *first)))
     late = [signal(" DELI", "2026-01-01"), signal("Wok", "2025-01-01"), signal("wok", "2025-01-01")]
     passed = stream_dedupe_signals(spark, source, output, landing=land("journal_lines", *late))
-    assert values(passed, "venue_key", "string(signal_date)") == [("deli", "2026-01-01"), ("deli", "2026-10-01"), ("wok", "2025-01-01")]
+    assert values(passed, "venue_key", "string(signal_date)") == [
+        ("deli", "2026-01-01"),
+        ("deli", "2026-10-01"),
+        ("wok", "2025-01-01"),
+    ]
     assert values(passed.where("venue_key = 'deli'"), "name") == ["Deli", "Deli"]
     assert stored(spark, output, "quarantine", "record_id") == [2, 3]
