@@ -16,9 +16,9 @@ def score_above(probe: str, target: str, threshold: float) -> float | None:
     The longest common substring is matched (the earliest in the probe, then in the target), and so
     on to its left and right. The search stops once the threshold is out of reach.
     """
-    total = len(probe) + len(target)
-    if not total:
+    if probe == target:
         return 1.0
+    total = len(probe) + len(target)
     reachable = min(len(probe), len(target))
     pending = [(probe, target)]
     while 2 * reachable / total > threshold:

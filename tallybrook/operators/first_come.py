@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallybrook.operators.joins import having_key, lacking_key, lookup, union_all, without_ids
+from tallybrook.operators.joins import lacking_key, lookup, union_all
 from tallybrook.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -43,16 +43,16 @@ def winning_claims(claims: DataFrame, tail_rows: int = TAIL_ROWS) -> DataFrame:
     identifies the claim. In each pass a claim wins if none of its blockers is claimed earlier; then the
     winners and the claims they block leave the queue. The earliest claim always wins, so the passes end.
     """
-    claims = materialize(claims)
     winners: list[DataFrame] = []
     while True:
-        heads = claims.where("blocker = key").groupBy("key").agg(F.min("turn").alias("turn"))
-        rivals = heads.selectExpr("key AS blocker", "turn AS rival_turn")
-        contested = lookup(claims, rivals, "blocker", "inner").where("rival_turn < turn")
-        won = materialize(without_ids(heads, contested, "turn"))
+        first_claims = claims.groupBy(F.col("key").alias("blocker")).agg(F.min("turn").alias("first_turn"))
+        # A blocker that is only claimed later, or not at all, can never block.
+        rivals = materialize(lookup(claims, first_claims, "blocker", "inner").where("first_turn <= turn"))
+        unopposed = F.expr("every(first_turn = turn) AS unopposed")
+        won = materialize(rivals.groupBy("key", "turn").agg(unopposed).where("unopposed").drop("unopposed"))
         winners.append(won)
-        beaten = having_key(contested, won.selectExpr("key AS blocker"), "blocker")
-        claims = materialize(lacking_key(claims, beaten.select("turn").union(won.select("turn")), "turn"))
+        decided = lookup(rivals, won.selectExpr("key AS blocker"), "blocker", "left_semi")
+        claims = materialize(lacking_key(rivals.drop("first_turn"), decided, "turn"))
         remaining = claims.count()
         if remaining <= tail_rows:
             break

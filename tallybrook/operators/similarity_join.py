@@ -30,8 +30,9 @@ MAX_SEGMENTED_SLACK = 16
 
 # A task of the join holds the signatures of about this many probes in memory.
 PROBES_PER_TASK = 40_000
-# Common signatures are spread over tasks in slices of this many probes. One probe in so many is counted
-# to find them, which only affects the balance of the work.
+# Unless there are so few names that one task could test all pairs in seconds, common signatures are spread
+# over tasks in slices. One probe in so many is counted to find them, which only affects the balance of work.
+UNSLICED_PAIRS = 200_000_000
 PROBES_PER_SLICE = 2_000
 COUNTED_ONE_IN = 50
 
@@ -54,13 +55,13 @@ class _Lengths:
     def partners(self, length: str) -> str:
         """The lengths that a name similar to one of `length` characters can have."""
         rest = 2 * self.bottom - self.top
-        shortest = f"int({length} * {self.top}L div {rest} + 1)"
-        longest = f"int(({length} * {rest}L - 1) div {self.top})"
+        shortest = f"int({length} * {self.top}L div {rest} + least({length}, 1))"
+        longest = f"int(({length} * {rest}L - least({length}, 1)) div {self.top})"
         return f"sequence({shortest}, {longest})"
 
     def needed(self, first: str, second: str) -> str:
-        """The fewest matched characters that make names of these lengths similar."""
-        return f"int(({first} + {second}) * {self.top}L div {2 * self.bottom} + 1)"
+        """The fewest matched characters that make names of these lengths similar; none if both are empty."""
+        return f"int(({first} + {second}) * {self.top}L div {2 * self.bottom} + least({first} + {second}, 1))"
 
     def slack(self, first: str, second: str) -> str:
         return f"({first} + {second} - 2 * {self.needed(first, second)})"
@@ -76,24 +77,22 @@ def _letter_counts(lanes: dict[str, int]) -> str:
     return " | ".join(parts)
 
 
-def _measured(probes: DataFrame, targets: DataFrame) -> list[DataFrame]:
-    """Both sides with lengths and letter counts, materialized together and spread out for the expansion."""
-    sides = {"probe": probes, "target": targets}
+def _measured(probes: DataFrame, targets: DataFrame) -> DataFrame:
+    """The names of both sides with their lengths and letter counts, spread out for the expansion."""
     first, second = (
-        rows.withColumnRenamed(side, "name").withColumn("side", F.lit(side)) for side, rows in sides.items()
+        rows.withColumnRenamed(side, "name").withColumn("side", F.lit(side))
+        for side, rows in (("probe", probes), ("target", targets))
     )
-    measures = {"length": "length(name)"} | {word: _letter_counts(lanes) for word, lanes in _LANES.items()}
-    names = materialize(
+    return materialize(
         first.unionByName(second, allowMissingColumns=True)
         .repartition(parallelism(probes.sparkSession), "name")
-        .selectExpr("*", *(f"{sql} AS {measure}" for measure, sql in measures.items()))
+        .selectExpr("*", "length(name) AS length", *(f"{_letter_counts(_LANES[word])} AS {word}" for word in _LANES))
     )
-    return [
-        names.where(f"side = '{side}' AND length > 0")
-        .withColumnRenamed("name", side)
-        .selectExpr(*rows.columns, *(f"{measure} AS {side}_{measure}" for measure in measures))
-        for side, rows in sides.items()
-    ]
+
+
+def _side(names: DataFrame, side: str, columns: list[str]) -> DataFrame:
+    measures = (f"{measure} AS {side}_{measure}" for measure in ("length", *_LANES))
+    return names.where(f"side = '{side}'").withColumnRenamed("name", side).selectExpr(*columns, *measures)
 
 
 def _signature(name: str, probe_length: str, shift: str) -> str:
@@ -137,19 +136,18 @@ def _target_signatures(targets: DataFrame, lengths: _Lengths, lossy: bool) -> Da
     return _signatures(segments, targets, _signature("target", "other", "y - x"), first_joint if lossy else None)
 
 
-def _meetings(probes: DataFrame, targets: DataFrame, lengths: _Lengths, lossy: bool) -> DataFrame:
+def _meetings(names: DataFrame, probes: DataFrame, targets: DataFrame, lengths: _Lengths, lossy: bool) -> DataFrame:
     """The names that share a signature: a hash join in tasks of checked size, with common signatures salted."""
-    counted = probes.where(f"pmod(xxhash64(probe), {COUNTED_ONE_IN}) = 0")
-    sizes = _probe_signatures(counted, lengths, lossy).groupBy("signature")
-    sides = slice_hot_keys(
-        _probe_signatures(probes, lengths, lossy),
-        _target_signatures(targets, lengths, lossy),
-        sizes.agg((F.count("*") * COUNTED_ONE_IN / PROBES_PER_SLICE).alias("slices")),
-    )
-    tasks = max(parallelism(probes.sparkSession), probes.count() // PROBES_PER_TASK)
-    bucketed = ("* EXCEPT (signature, slice)", "xxhash64(signature, slice) AS bucket")
-    held, streamed = (side.selectExpr(*bucketed).repartition(tasks, "bucket") for side in sides)
-    return held.hint("shuffle_hash").join(streamed, "bucket")
+    probe_count, target_count = names.selectExpr("count_if(side = 'probe')", "count_if(side = 'target')").first()
+    sides = [_probe_signatures(probes, lengths, lossy), _target_signatures(targets, lengths, lossy)]
+    if probe_count * target_count > UNSLICED_PAIRS:
+        counted = _probe_signatures(probes.where(f"pmod(xxhash64(probe), {COUNTED_ONE_IN}) = 0"), lengths, lossy)
+        sizes = counted.groupBy("signature").agg((F.count("*") * COUNTED_ONE_IN / PROBES_PER_SLICE).alias("slices"))
+        salted = F.xxhash64("signature", "slice")
+        sides = [side.withColumn("signature", salted).drop("slice") for side in slice_hot_keys(*sides, sizes)]
+    tasks = max(parallelism(names.sparkSession), probe_count // PROBES_PER_TASK)
+    held, streamed = (side.repartition(tasks, "signature") for side in sides)
+    return held.hint("shuffle_hash").join(streamed, "signature")
 
 
 def similar_pairs(
@@ -160,7 +158,7 @@ def similar_pairs(
     wanted: Column | None = None,
     lossy: bool = False,
 ) -> DataFrame:
-    """Each pair of different names that scores above the threshold: the columns of both sides, and `score`.
+    """Each pair of names that scores above the threshold: the columns of both sides, and `score`.
 
     `probes` holds distinct values of `probe` and `targets` of `target`. `wanted` may use further columns of
     both to rule out pairs before they are scored. A `lossy` join shuffles a fifth of the signatures and only
@@ -168,15 +166,12 @@ def similar_pairs(
     """
     lengths = _Lengths(threshold)
     slack = lengths.slack("probe_length", "target_length")
-    candidates = _meetings(*_measured(probes, targets), lengths, lossy).where(
+    names = _measured(probes, targets)
+    sides = (_side(names, "probe", probes.columns), _side(names, "target", targets.columns))
+    candidates = _meetings(names, *sides, lengths, lossy).where(
         f"bit_count(probe_low ^ target_low) + bit_count(probe_high ^ target_high) <= {slack}"
-        f" AND abs(probe_length - target_length) <= {slack} AND probe != target"
+        f" AND abs(probe_length - target_length) <= {slack}"
     )
     pairs = (candidates if wanted is None else candidates.where(wanted)).select(*probes.columns, *targets.columns)
     scored = pairs.distinct().withColumn("score", similarity_above("probe", "target", threshold))
     return scored.where("score IS NOT NULL")
-
-
-def equal_pairs(probes: DataFrame, targets: DataFrame) -> DataFrame:
-    """The pairs that `similar_pairs` leaves out: equal names, which score 1."""
-    return probes.join(targets, F.col("probe") == F.col("target")).withColumn("score", F.lit(1.0))

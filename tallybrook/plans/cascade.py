@@ -10,7 +10,7 @@ from tallybrook.operators.crowds import is_crowded
 from tallybrook.operators.first_come import winning_claims
 from tallybrook.operators.joins import having_key, lookup, union_all, with_key_flag, without_ids
 from tallybrook.operators.keyed import newest_first, top_per_key
-from tallybrook.operators.similarity_join import THRESHOLD, equal_pairs, similar_pairs
+from tallybrook.operators.similarity_join import THRESHOLD, similar_pairs
 from tallybrook.plans.descriptors import stripped_name
 from tallybrook.plans.directory import merchant_ids
 from tallybrook.session import materialize
@@ -45,7 +45,7 @@ def closest_merchants(probes: DataFrame, merchants: DataFrame, count: int, lossy
     targets = merchant_ids(merchants, "target")
 
     def best_above(threshold: float, seeking: DataFrame) -> DataFrame:
-        pairs = similar_pairs(seeking, targets, threshold, lossy=lossy).unionByName(equal_pairs(seeking, targets))
+        pairs = similar_pairs(seeking, targets, threshold, lossy=lossy)
         return top_per_key(pairs, "probe", [F.desc("score"), "merchant_id"], count)
 
     settled = []
@@ -121,8 +121,7 @@ def match_in_order(rows: DataFrame, merchants: DataFrame, search_answers: DataFr
 
 def _look_alikes(rows: DataFrame, claims: DataFrame) -> DataFrame:
     """(probe, target, score): the claimed keys that each row's key would match. Each claim matches itself."""
-    claimed = claims.selectExpr("probe AS target").distinct()
-    return similar_pairs(rows.select("probe").distinct(), claimed).union(claimed.selectExpr("target", "target", "1D"))
+    return similar_pairs(rows.select("probe").distinct(), claims.selectExpr("probe AS target").distinct())
 
 
 def _blockers(claims: DataFrame, look_alikes: DataFrame) -> DataFrame:

@@ -59,6 +59,8 @@ RECEIPT = (
     "2 @ $2.00 CHEESE 77 CRV $0.10 E OPEN RING $1.00 E 5120\u00a0BULK PEARS $3.00  E 1.50 lb @ $2.00/lb Tare 0.02 lb "
     "31 $2.00 OFF $1.91 T 55 NO PRICE SUBTOTAL $10.01 TOTAL $10.01 {see flyer"
 )
+BODIES = ["", "null", "[{}]", "{} x", "{}{}", "{'added': []}", " {} "]
+VENUES = [" É\t", "é", " ", 5]
 ADDRESSES = [
     *("", ",", "Monaco, MONACO", "London, UK", "1 A St, Ely, UK", "1 A St, , ELY CB7  5DZ, United Kingdom"),
     *("5th, CA 94105, O'Fallon ,\u00a0IL\t62269-1234", "Berkeley, CA, US", "A, CB7 5DZ, UK", "Paris, France,"),
@@ -112,7 +114,7 @@ ODD_ROWS = {
         page(N + 3, {"added": "none", "modified": [record("", date="2026-1-2"), record("s4", account_id="a4")]}),
         page(N + 4, {"error": None, "added": [record("s5")]}),
         page(N + 5, {"added": [record("s6", amount=True, category=[], name="")], "removed": [record("n1")]}),
-        *(page(N + 10 + i, body) for i, body in enumerate(["", "null", "[{}]", "{} x", "{}{}", "{'added': []}", " {} "])),
+        *(page(N + 10 + i, body) for i, body in enumerate(BODIES)),
         page(3 * N, {"added": [record("s7", amount=10.01, date="2026-09-04", pending=True)]}, request_cursor="lost"),
         history(N + 20, record("h1", name="** Deli", merchant_name="Corner Deli"), record("h1", name="New Place")),
         history(N + 21, record("h1", name="Later"), record("h2", date="2024-10-21"), record("h3", date="2024-10-22")),
@@ -150,7 +152,7 @@ ODD_ROWS = {
         *(line("llm_answers", {"transaction_id": f"n{i % 4}", "answer": text}) for i, text in enumerate(ANSWERS * 2)),
         line("llm_answers", {"transaction_id": "g2", "answer": "corner deli"}),
         *(line("review_queue", entry) for entry in ({"transaction_id": "m1"}, {"transaction_id": 5}, "{} x") * 2),
-        *(line("signals", {"name": name, "created_at": "2026-10-21", "strength": "1"}) for name in (" É\t", "é", " ", 5)),
+        *(line("signals", {"name": name, "created_at": "2026-10-21", "strength": "1"}) for name in VENUES),
         line("signals", {"name": "corner deli", "created_at": "2026-10-21", "visit_count": 1.5, "strength": 1}),
         line("signals", {"name": "Late", "created_at": "2026-10-21T10:00"}),
         line("venue_items", {"name": 3, "venue_name": " ЛАВКА "}),

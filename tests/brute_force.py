@@ -26,7 +26,7 @@ def score(probe: str, target: str) -> float:
 
 
 def similar(probes, targets, threshold: float = 0.85) -> list[tuple[str, str, float]]:
-    return sorted((a, b, score(a, b)) for a in probes for b in targets if a != b and score(a, b) > threshold)
+    return sorted((a, b, score(a, b)) for a in probes for b in targets if score(a, b) > threshold)
 
 
 def directory(folder: str) -> dict[int, str]:
@@ -53,7 +53,8 @@ def cascade(folder: str, in_order: bool) -> list[tuple]:
     known = list(directory(folder).values())
     stored = set(known)
     searches = {row["query_key"]: row["confidence"] for row in rows_of(folder, load_sql("score_search_answers"))}
-    masked = {row["transaction_id"] for row in rows_of(folder, load_sql("descriptor_keys")) if row["redacted"] and not row["base"]}
+    keys = rows_of(folder, load_sql("descriptor_keys"))
+    masked = {row["transaction_id"] for row in keys if row["redacted"] and not row["base"]}
 
     def decide(row: dict) -> tuple[str, str | None, float | None]:
         exact = [key(text) for text in (row["merchant_name"], row["raw_name"]) if text and key(text) in known]

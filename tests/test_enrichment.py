@@ -59,7 +59,8 @@ def source(tables) -> str:
 
 def test_place_enrichment_honours_its_switches(spark, source, output):
     def statuses(**switches) -> list[str]:
-        return [row[1] for row in values(places.enrich_all_places(spark, source, output, **switches), "merchant_id", "status")]
+        outcome = places.enrich_all_places(spark, source, output, **switches)
+        return [status for _, status in values(outcome, "merchant_id", "status")]
 
     assert statuses(dry_run=True) == ["enriched", "enriched", "no_result"]
     assert not Path(output).exists()

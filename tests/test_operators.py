@@ -43,6 +43,7 @@ def test_similarity_join_misses_nothing(spark, seed, threshold):
 
 
 def test_similarity_join_is_unchanged_by_slicing(spark, monkeypatch):
+    monkeypatch.setattr(similarity_join, "UNSLICED_PAIRS", 0)
     monkeypatch.setattr(similarity_join, "PROBES_PER_SLICE", 3)
     monkeypatch.setattr(similarity_join, "COUNTED_ONE_IN", 2)
     names = [f"corner market {number * 37:04d}" for number in range(90)]

@@ -36,7 +36,7 @@ def test_lookup_lets_spark_split_a_hot_key(skewed, settings, how):
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
-    table = skewed.groupBy("key").count()
+    table = skewed.where("key < 10000").groupBy("key").count()
 
     def final_plan(joined: DataFrame) -> str:
         regrouped = joined.groupBy("key").agg(F.max(F.hash(*joined.columns)))
