@@ -6,10 +6,8 @@ import argparse
 import importlib
 import inspect
 import pkgutil
-import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
-from typing import TextIO
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -65,10 +63,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _print_json_lines(rows: DataFrame, stream: TextIO) -> None:
+def _print_json_lines(rows: DataFrame) -> None:
     lines = rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
     for (line,) in lines.toLocalIterator():
-        print(line, file=stream)
+        print(line)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -76,10 +74,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     function, save = options.pop("function"), options.pop("save")
     spark = build_session()
+    publishes = "output" in options and not options.get("dry_run")
+    before = Store.for_job(spark, options["source"], options["output"]) if publishes else None
     rows = function(spark, **options)
     if save:
         rows.write.json(save, ignoreNullFields=False)
-    if "output" in options and not options.get("dry_run"):
-        _print_json_lines(Store(spark, options["output"], options["source"]).report(function.__name__), sys.stdout)
+    if before:
+        after = before.reopened()
+        for job in after.jobs_since(before):
+            _print_json_lines(after.report(job).select(F.lit(job).alias("job"), "*"))
     elif not save:
-        _print_json_lines(rows, sys.stdout)
+        _print_json_lines(rows)

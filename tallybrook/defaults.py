@@ -16,3 +16,9 @@ HOME_CITY = "San Francisco"
 
 # Models learn from transactions before this day and are judged on the later ones.
 TRAIN_BEFORE = date(2026, 7, 1)
+
+# What the search reports look for unless they are given something else.
+EXAMPLE_CATEGORY = "restaurant"
+EXAMPLE_SINCE = date(2026, 1, 1)
+EXAMPLE_MERCHANT = "Zentavo"
+EXAMPLE_BUSINESS = "Emberquill"

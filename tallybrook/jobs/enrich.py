@@ -37,8 +37,8 @@ Matcher = Callable[[DataFrame, DataFrame, DataFrame, DataFrame], DataFrame]
 
 
 def _match_unlinked(store: Store, matcher: Matcher = cascade.match_snapshot) -> DataFrame:
-    rows = unlinked(store.read("ledger"), store.read("transaction_merchants"))
-    return matcher(rows, store.read("merchants"), store.read("search_answers"), store.read("rule_entries"))
+    rows = unlinked(*store.read_all("ledger", "transaction_merchants"))
+    return matcher(rows, *store.read_all("merchants", "search_answers", "rule_entries"))
 
 
 def _left_open(matched: DataFrame) -> DataFrame:
@@ -58,7 +58,8 @@ def resolve_unlinked(store: Store, matcher: Matcher) -> DataFrame:
     matched = with_mapped_category(_match_unlinked(store, matcher), store.read("rule_entries"))
     merchant = directory.proposal("cleaned_name", "mapped_category", F.lit(SEARCH_SOURCE), "confidence")
     proposed = materialize(matched.select("*", merchant))
-    return materialize(directory.find_or_create(proposed, store.read("merchants"), newest_first()))
+    merchants, links = store.read_all("merchants", "transaction_merchants")
+    return materialize(directory.find_or_create(proposed, merchants, links, newest_first()))
 
 
 def publish_matches(
@@ -70,7 +71,10 @@ def publish_matches(
     city: str = HOME_CITY,
     run: Run | None = None,
 ) -> None:
-    """Commit new merchants, links, the queue of open rows and, if given, the completion of `run`."""
+    """Commit new merchants, links, the queue of open rows and, if given, the completion of `run`.
+
+    These transactions had no link, so appending theirs is the same as upserting them.
+    """
     matches, links = resolved.withColumnRenamed("status", "method"), store.read("transaction_merchants")
     appended = {
         "merchants": directory.created_merchants(resolved, store.now),

@@ -13,11 +13,10 @@ from tallybrook.jobs import enrich, ingest, resolve
 from tallybrook.jobs.runs import has_run, logged_run
 from tallybrook.plans import cascade
 from tallybrook.plans.ledger import linked_transactions, spending_per_merchant
-from tallybrook.sources import journal
 from tallybrook.sources.store import Store
 
 # A first load ignores whatever the source holds of these.
-_STARTS_EMPTY = ("ledger", "merchants", "transaction_merchants", "enrichment_runs", "journal_lines", "review_queue")
+_STARTS_EMPTY = ("ledger", "merchants", "transaction_merchants", "enrichment_runs", "review_queue")
 
 
 def bootstrap_store(
@@ -26,12 +25,12 @@ def bootstrap_store(
     """Build a new store from nothing: load the history, seed merchants, then resolve the rest by rules.
 
     Every loaded transaction ends with one link or one review entry. Returns the merchants with their links
-    and spending. `output` must be new, or hold a bootstrap to carry on.
+    and spending. An `output` that holds a ledger or merchants from any other job is refused.
     """
     store = Store.for_job(spark, source, output)
     if store.mark("bootstrap_store") < 0:
-        if store.commit or any(store.folder.exists(f"{table}.parquet") for table in ("ledger", "merchants")):
-            raise ValueError(f"{store.folder.uri} already holds a store")
+        if store.holds("ledger") or store.holds("merchants"):
+            raise ValueError(f"{store.folder.uri} already holds a ledger or merchants")
         store.publish("bootstrap_store", clear=_STARTS_EMPTY)
     stages = {
         "load_history": lambda: ingest.run_history_load(store, end_date),
@@ -62,7 +61,7 @@ def sync_enrich_serve(spark: SparkSession, source: str, output: str | None = Non
         enrich.publish_matches(store, matching, enrich.resolve_unlinked(store, cascade.match_snapshot))
 
     def apply_replies() -> None:
-        resolve.run_answers(store, journal.read_lines(store, "llm_answers"), only=store.read("llm_prompts"))
+        resolve.run_answers(store, only=store.read("llm_prompts"))
 
     if not has_run(store, f"{flow}.begin", since=flow):
         store.publish(f"{flow}.begin")

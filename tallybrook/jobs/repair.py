@@ -22,7 +22,7 @@ def backfill_gap_and_link(spark: SparkSession, source: str, output: str | None =
     """
     store = Store.for_job(spark, source, output)
     ledger, pages, merchants, links = store.read_all("ledger", "bank_pages", "merchants", "transaction_merchants")
-    recovered = materialize(repairs.with_merchants(repairs.missed_transactions(ledger, pages), merchants))
+    recovered = materialize(repairs.with_merchants(repairs.missed_transactions(ledger, pages), merchants, links))
     all_dates = ledger.select("date").union(recovered.select("date"))
     store.publish(
         "backfill_gap_and_link",

@@ -60,7 +60,7 @@ def seed_merchants(spark: SparkSession, source: str, output: str | None = None)
 
 def run_rules(store: Store) -> DataFrame:
     ledger, merchants, links, rules = store.read_all("ledger", "merchants", "transaction_merchants", "rule_entries")
-    resolved = materialize(resolution.by_rules(unlinked(ledger, links), merchants, rules))
+    resolved = materialize(resolution.by_rules(ledger, merchants, links, rules))
     store.publish(
         "resolve_by_rules",
         append={
@@ -82,9 +82,13 @@ def resolve_by_rules(spark: SparkSession, source: str, output: str | None = None
     return resolved.selectExpr("transaction_id", _STATUS, "method", "confidence", *_MERCHANT, "merchant_is_new")
 
 
-def run_answers(store: Store, lines: DataFrame, only: DataFrame | None = None) -> DataFrame:
-    """Apply the answer `lines`, or only those about the transactions in `only`."""
+def run_answers(store: Store, files: str | None = None, only: DataFrame | None = None) -> DataFrame:
+    """Apply the answers in the journal or in `files`; if `only` is given, just those about its transactions."""
     merchants, links, rules = store.read_all("merchants", "transaction_merchants", "rule_entries")
+    if files:
+        lines = journal.parse_lines(journal.read_files(store.spark, files, "llm_answers"), "llm_answers")
+    else:
+        lines = journal.read_lines(store, "llm_answers")
     replies = read_replies(journal.sound(lines))
     if only is not None:
         replies = having_key(replies, only, "transaction_id")
@@ -95,7 +99,7 @@ def run_answers(store: Store, lines: DataFrame, only: DataFrame | None = None) -
         append={
             "merchants": created_merchants(resolved, store.now),
             "review_queue": review_entries(store, last_per_key(unusable, "transaction_id", "line_id"), "llm_failed"),
-            "quarantine": newly_quarantined(store, journal.broken_lines(lines, "llm_answers")),
+            "quarantine": newly_quarantined(store, journal.broken_lines(lines, files or "llm_answers")),
         },
         upsert={"transaction_merchants": primary_links(resolution.final_replies(resolved), links, store.now)},
         report=[_resolution_totals(resolved)],
@@ -111,12 +115,8 @@ def apply_llm_answers(
     Replies are read from the `llm_answers` journal, or from the JSON-lines `answer_files`. Where several
     lines make the same link, the last one wins. Returns one row per reply.
     """
-    store = Store.for_job(spark, source, output)
-    if answer_files:
-        lines = journal.parse_lines(journal.read_files(spark, answer_files, "llm_answers"), "llm_answers")
-    else:
-        lines = journal.read_lines(store, "llm_answers")
-    return resolution.with_replacement_flag(run_answers(store, lines)).selectExpr(
+    resolved = run_answers(Store.for_job(spark, source, output), answer_files)
+    return resolution.with_replacement_flag(resolved).selectExpr(
         "line_id",
         "transaction_id",
         _STATUS,

@@ -21,9 +21,6 @@ _PUBLISHED_FROM = {
     "accounts": ["account_id", "item_id", "institution_name"],
 }
 
-# Compacted files are ordered like this, so that Parquet's statistics let filters skip most of them.
-_FILE_ORDER = {"ledger": ("date", "transaction_id"), "transaction_merchants": ("merchant_id", "transaction_id")}
-
 
 def publish_enriched_ledger(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write `enriched_ledger` for other applications: each transaction once, with its best merchant and its bank."""
@@ -70,15 +67,22 @@ def compact_tables(
     output: str | None = None,
     *,
     tables: Sequence[str] = ("ledger", "merchants", "transaction_merchants"),
+    buckets: int | None = None,
 ) -> DataFrame:
     """Rewrite keyed tables as one ordered set of plain Parquet files each, which any tool can read.
 
-    Returns each table's name and row count.
+    With `buckets`, the ledger and the links are bucketed by transaction and from then on join without a
+    shuffle; 0 undoes that. Returns each table's name and row count.
     """
     store = Store.for_job(spark, source, output)
     if logs := [table for table in tables if not TABLES[table].key]:
         raise ValueError(f"Only tables with a key are rewritten, not {', '.join(logs)}")
-    ordered = {table: store.read(table).orderBy(*_FILE_ORDER.get(table, TABLES[table].key)) for table in tables}
-    store.publish("compact_tables", replace=ordered)
+    counts = {} if buckets is None else dict.fromkeys(["ledger", "transaction_merchants"], buckets)
+
+    def ordered(table: str) -> DataFrame:
+        rows = store.read(table)
+        return rows if counts.get(table) else rows.orderBy(*filter(None, [TABLES[table].order, *TABLES[table].key]))
+
+    store.publish("compact_tables", replace={table: ordered(table) for table in tables}, buckets=counts)
     sizes = [store.read(table).selectExpr(f"'{table}' AS table_name", "count(*) AS row_count") for table in tables]
     return union_all(sizes)

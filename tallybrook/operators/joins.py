@@ -82,10 +82,18 @@ def with_replacements(rows: DataFrame, replacements: DataFrame, on: Keys) -> Dat
     return apply_changes(rows, replacements.withColumn("removed", F.lit(False)), on)
 
 
-def apply_changes(rows: DataFrame, changes: DataFrame, on: Keys) -> DataFrame:
-    """Upsert `changes`, one per key, into `rows`; a change whose `removed` is true deletes its key."""
-    untouched = rows.join(changes.select(*as_list(on)), as_list(on), "left_anti")
-    return untouched.select(*rows.columns).union(changes.where("NOT removed").select(*rows.columns))
+def apply_changes(rows: DataFrame, changes: DataFrame, on: Keys, partitioned_by: str | None = None) -> DataFrame:
+    """Upsert `changes`, one per key, into `rows`; a change whose `removed` is true deletes its key.
+
+    If both are `partitioned_by` one key column, the others are compared as ranges: Spark would shuffle
+    the rows again for every further column that it sees compared for equality.
+    """
+    keys = as_list(on)
+    same_key = " AND ".join(
+        f"{key} = _{key}" if partitioned_by in (None, key) else f"{key} BETWEEN _{key} AND _{key}" for key in keys
+    )
+    untouched = rows.join(changes.selectExpr(*(f"{key} AS _{key}" for key in keys)), F.expr(same_key), "left_anti")
+    return untouched.union(changes.where("NOT removed").select(*rows.columns))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

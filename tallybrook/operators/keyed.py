@@ -7,10 +7,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallybrook.session import parallelism
+
 Keys = str | Sequence[str]
 
-# New ids are handed out in this many interleaved sequences, so no task numbers all rows.
-ID_LANES = 4096
+# New ids are handed out in this many interleaved sequences per task, so no task numbers all rows.
+ID_LANES_PER_TASK = 32
 
 
 def as_list(keys: Keys) -> list[str]:
@@ -63,10 +65,11 @@ def highest(used: DataFrame) -> Column:
 def with_new_ids(rows: DataFrame, keys: Keys, name: str, used: DataFrame) -> DataFrame:
     """Give rows with distinct `keys` distinct ids above all values in the one-column frame `used`.
 
-    The ids depend only on the keys, not on partitioning, so a retried task repeats them.
+    The ids depend on the keys, not on the order of rows, so a retried task repeats them.
     """
     keys = as_list(keys)
-    lane = F.pmod(F.xxhash64(*keys), F.lit(ID_LANES))
+    lanes = ID_LANES_PER_TASK * parallelism(rows.sparkSession)
+    lane = F.pmod(F.xxhash64(*keys), F.lit(lanes))
     place = F.row_number().over(Window.partitionBy("_lane").orderBy(*keys)).cast("bigint")
-    numbered = rows.withColumn("_lane", lane).withColumn(name, place * ID_LANES - F.col("_lane"))
+    numbered = rows.withColumn("_lane", lane).withColumn(name, place * lanes - F.col("_lane"))
     return numbered.withColumn(name, F.col(name) + highest(used)).drop("_lane")

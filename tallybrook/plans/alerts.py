@@ -32,7 +32,8 @@ def _charges(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def amount_matches(alerts: DataFrame, ledger: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each alert with each transaction of its connection that has nearly its amount."""
-    return sliced_join(_claims(distinct_alerts(alerts)), _charges(ledger, accounts), BY_AMOUNT).selectExpr(
+    claims = _claims(distinct_alerts(alerts))
+    return sliced_join(claims, having_key(_charges(ledger, accounts), claims, BY_AMOUNT), BY_AMOUNT).selectExpr(
         "alert_id",
         "transaction_id",
         "cast(amount - alert_amount AS decimal(18,2)) AS amount_gap",

@@ -23,7 +23,7 @@ def proposal(name: Text, category: Text, source: Text, confidence: Column | str)
     return F.struct(name, category, source, confidence).cast(layout).alias("merchant")
 
 
-def find_or_create(rows: DataFrame, merchants: DataFrame, precedence: Column) -> DataFrame:
+def find_or_create(rows: DataFrame, merchants: DataFrame, links: DataFrame, precedence: Column) -> DataFrame:
     """Give each row the stored or new `merchant` of its `merchant_key`, with `merchant_id` and `merchant_is_new`.
 
     Rows bring a `proposal`; a new key takes that of its row with the lowest `precedence`. Rows with a null
@@ -38,7 +38,9 @@ def find_or_create(rows: DataFrame, merchants: DataFrame, precedence: Column) ->
         .agg(F.min_by("merchant", precedence).alias("proposed"))
         .join(first_per_key(stored, "merchant_key", "id"), "merchant_key", "left")
     )
-    settled = with_new_ids(wanted, "merchant_key", "new_id", merchants.select("id")).selectExpr(
+    # An id that only a dangling link still names is not free: the new merchant would inherit that link.
+    used = merchants.select("id").union(links.select("merchant_id"))
+    settled = with_new_ids(wanted, "merchant_key", "new_id", used).selectExpr(
         "merchant_key",
         "coalesce(id, new_id) AS merchant_id",
         "coalesce(stored, proposed) AS merchant",

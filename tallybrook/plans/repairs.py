@@ -34,7 +34,7 @@ def missed_transactions(ledger: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
-def with_merchants(missed: DataFrame, merchants: DataFrame) -> DataFrame:
+def with_merchants(missed: DataFrame, merchants: DataFrame, links: DataFrame) -> DataFrame:
     """The missed transactions, linked exactly to the stored or new merchant of their label."""
     proposed = missed.select(
         "*",
@@ -43,7 +43,7 @@ def with_merchants(missed: DataFrame, merchants: DataFrame) -> DataFrame:
         F.lit(1.0).alias("confidence"),
         proposal(trim("label"), source_category(), F.lit("backfill"), F.lit(1.0)),
     )
-    return find_or_create(materialize(proposed), merchants, newest_first())
+    return find_or_create(materialize(proposed), merchants, links, newest_first())
 
 
 def is_masked() -> Column:

@@ -32,7 +32,7 @@ def by_bank_name(ledger: DataFrame, merchants: DataFrame, links: DataFrame, rule
         name_key("merchant_name").alias("merchant_key"),
         proposal(trim("merchant_name"), "mapped_category", F.lit(SEED_SOURCE), F.lit(1.0)),
     )
-    resolved = find_or_create(materialize(named).where("merchant_key != ''"), merchants, newest_first())
+    resolved = find_or_create(materialize(named).where("merchant_key != ''"), merchants, links, newest_first())
     exact = resolved.withColumns({"method": F.lit("exact"), "confidence": F.lit(1.0)})
     return with_key_flag(exact, links, LINK_KEY, "was_linked")
 
@@ -42,16 +42,16 @@ def verdict_key() -> Column:
     return F.when(has_text("resolved_name"), name_key("resolved_name"))
 
 
-def by_rules(rows: DataFrame, merchants: DataFrame, rules: DataFrame) -> DataFrame:
-    """The ledger `rows` with the rules' verdict. Those that the rules cannot name get no merchant."""
-    judged = with_verdict(rows, rules).select(
+def by_rules(ledger: DataFrame, merchants: DataFrame, links: DataFrame, rules: DataFrame) -> DataFrame:
+    """The unlinked transactions with the rules' verdict. Those that the rules cannot name get no merchant."""
+    judged = with_verdict(unlinked(ledger, links), rules).select(
         *QUEUED,
         "method",
         "confidence",
         verdict_key().alias("merchant_key"),
         proposal("resolved_name", source_category(), "method", "confidence"),
     )
-    return find_or_create(materialize(judged), merchants, newest_first())
+    return find_or_create(materialize(judged), merchants, links, newest_first())
 
 
 def by_replies(replies: DataFrame, merchants: DataFrame, links: DataFrame, rules: DataFrame) -> DataFrame:
@@ -73,7 +73,7 @@ def by_replies(replies: DataFrame, merchants: DataFrame, links: DataFrame, rules
         .groupBy(*LINK_KEY)
         .agg(F.max_by(F.struct("raw_name", "match_method", "confidence", "is_primary"), "id").alias("stored_link"))
     )
-    return lookup(find_or_create(named, merchants, F.col("line_id")), stored, LINK_KEY)
+    return lookup(find_or_create(named, merchants, links, F.col("line_id")), stored, LINK_KEY)
 
 
 def final_replies(resolved: DataFrame) -> DataFrame:

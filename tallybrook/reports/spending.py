@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallybrook.defaults import EXAMPLE_MERCHANT
 from tallybrook.functions.money import periods, total
 from tallybrook.operators.joins import having_key
 from tallybrook.operators.keyed import top_per_key, top_rows
@@ -48,23 +49,21 @@ def merchant_net_visits(spark: SparkSession, source: str) -> DataFrame:
 
 
 def spending_by_period(spark: SparkSession, source: str) -> DataFrame:
-    """Each connection's spending per day, week and month. Weeks and months are summed from the days."""
+    """Each connection's spending per day, week and month."""
     ledger, accounts = read_tables(spark, source, "ledger", "accounts")
     return (
         with_connection(ledger.where("amount > 0 AND date IS NOT NULL"), accounts)
-        .groupBy("item_id", "date")
-        .agg(F.sum("amount").alias("spent"), F.count("*").alias("count"), F.max("amount").alias("largest"))
-        .select("*", periods("date", ("day", "week", "month"), "period_start"))
+        .select("item_id", "amount", periods("date", ("day", "week", "month"), "period_start"))
         .groupBy("item_id", "grain", "period_start")
         .agg(
-            total("spent").alias("total_spent"),
-            F.sum("count").alias("transaction_count"),
-            F.max("largest").alias("largest_amount"),
+            total("amount").alias("total_spent"),
+            F.count("*").alias("transaction_count"),
+            F.max("amount").alias("largest_amount"),
         )
     )
 
 
-def merchant_month_spending(spark: SparkSession, source: str, *, search: str = "Zentavo") -> DataFrame:
+def merchant_month_spending(spark: SparkSession, source: str, *, search: str = EXAMPLE_MERCHANT) -> DataFrame:
     """What was spent each month, by category, at merchants whose key contains the search text."""
     ledger, links, merchants, rules = read_tables(
         spark, source, "ledger", "transaction_merchants", "merchants", "rule_entries"

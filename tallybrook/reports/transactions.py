@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallybrook.defaults import EXAMPLE_BUSINESS, EXAMPLE_CATEGORY, EXAMPLE_MERCHANT, EXAMPLE_SINCE
 from tallybrook.functions.text import name_key, raw_name
 from tallybrook.operators.joins import having_key, with_key_flag
 from tallybrook.operators.keyed import first_per_key, top_rows
@@ -33,8 +34,8 @@ def category_transactions(
     spark: SparkSession,
     source: str,
     *,
-    category: str = "restaurant",
-    since: date | None = date(2026, 1, 1),
+    category: str = EXAMPLE_CATEGORY,
+    since: date | None = EXAMPLE_SINCE,
     limit: int = 50,
 ) -> DataFrame:
     """The newest transactions at merchants of one category."""
@@ -45,7 +46,7 @@ def category_transactions(
 
 
 def merchant_transactions(
-    spark: SparkSession, source: str, *, search: str = "Zentavo", ignore_punctuation: bool = False
+    spark: SparkSession, source: str, *, search: str = EXAMPLE_MERCHANT, ignore_punctuation: bool = False
 ) -> DataFrame:
     """All transactions, newest first, at merchants whose key contains the lower-cased search text.
 
@@ -67,7 +68,7 @@ def unresolved_transactions(spark: SparkSession, source: str, *, limit: int | No
     return rows.limit(limit) if limit else rows
 
 
-def prefix_tolerant_search(spark: SparkSession, source: str, *, search: str = "Emberquill") -> DataFrame:
+def prefix_tolerant_search(spark: SparkSession, source: str, *, search: str = EXAMPLE_BUSINESS) -> DataFrame:
     """A business's transactions, found by their merchant or by the name behind a processor prefix."""
     ledger, links, merchants, rules = read_tables(
         spark, source, "ledger", "transaction_merchants", "merchants", "rule_entries"

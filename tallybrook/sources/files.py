@@ -29,7 +29,7 @@ class Folder:
         """How many files or folders fit the glob pattern."""
         return len(self._fs.globStatus(self._locate(pattern)) or ())
 
-    def size(self, name: str) -> int:
+    def size(self, name: str = "") -> int:
         """The bytes under a name; 0 if it does not exist."""
         return self._fs.getContentSummary(self._locate(name)).getLength() if self.exists(name) else 0
 

@@ -34,7 +34,7 @@ def read_lines(store: Store, journal: str, *only: str) -> DataFrame:
     """The whole journal in the form of `parse_lines`."""
     landed = parse_lines(store.read("journal_lines"), journal, *only)
     appended = store.read(journal).selectExpr("*", "to_json(struct(*)) AS line", "NULL AS problem")
-    return landed.union(appended.select(*landed.columns))
+    return (landed.limit(0) if store.was_replaced(journal) else landed).union(appended.select(*landed.columns))
 
 
 def read_files(spark: SparkSession, path: str, journal: str) -> DataFrame:
@@ -74,9 +74,9 @@ def require(lines: DataFrame, condition: Column, problem: str) -> DataFrame:
     return lines.withColumn("problem", F.coalesce("problem", F.when(condition, None).otherwise(problem)))
 
 
-def broken_lines(lines: DataFrame, journal: str) -> DataFrame:
+def broken_lines(lines: DataFrame, origin: str) -> DataFrame:
     """Quarantine rows for the lines that have a problem."""
-    return set_aside(lines, journal, "line_id", "line")
+    return set_aside(lines, origin, "line_id", "line")
 
 
 def stamp(store: Store, journal: str, entries: DataFrame, keys: Keys) -> DataFrame:

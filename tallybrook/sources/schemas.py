@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
+
 from tallybrook.functions.strict_json import Layout, spark_type
 
 TEXT = "string"
@@ -14,18 +16,29 @@ MONEY_TOTAL = "decimal(28,2)"
 
 @dataclass(frozen=True)
 class Table:
-    """`required` tables come from outside and must exist; the others start out empty."""
+    """`required` tables come from outside and must exist; the others start out empty.
+
+    Compacted files are sorted by `order`, so that Parquet's statistics let filters on it skip most rows.
+    """
 
     columns: dict[str, Layout]
     key: tuple[str, ...] = ()
     format: str = "parquet"
     required: bool = False
+    order: str | None = None
 
 
 def ddl(columns: dict[str, Layout]) -> str:
     return ", ".join(f"`{name}` {spark_type(layout)}" for name, layout in columns.items())
 
 
+def conform(rows: DataFrame, columns: dict[str, Layout]) -> DataFrame:
+    """Select exactly these columns with these types; the ones `rows` lacks are null."""
+    present = set(rows.columns)
+    values = {name: f"`{name}`" if name in present else "NULL" for name in columns}
+    return rows.selectExpr(*[f"cast({values[name]} AS {spark_type(columns[name])}) AS `{name}`" for name in columns])
+
+
 def _texts(names: str) -> dict[str, Layout]:
     return dict.fromkeys(names.split(), TEXT)
 
@@ -188,10 +201,10 @@ REPORT = Table({**_texts("metric label"), "value": "double"}, format="json")
 
 TABLES = {
     # The ledger, the merchant directory and the links between them.
-    "ledger": Table(LEDGER, ("transaction_id",)),
+    "ledger": Table(LEDGER, ("transaction_id",), order="date"),
     "accounts": Table(ACCOUNTS, ("account_id",), required=True),
     "merchants": Table(MERCHANTS, ("id",)),
-    "transaction_merchants": Table(LINKS, ("transaction_id", "merchant_id")),
+    "transaction_merchants": Table(LINKS, ("transaction_id", "merchant_id"), order="merchant_id"),
     "enrichment_runs": Table(RUNS, ("id",)),
     # Landed by outside clients and only ever read.
     "bank_pages": Table(BANK_PAGES, required=True),
@@ -232,3 +245,7 @@ TABLES = {
     "feed_verdicts": Table(FEED_VERDICTS, ("transaction_id",)),
     "alert_confirmations": Table(CONFIRMATIONS, ("alert_id", "transaction_id")),
 }
+
+
+def table_named(name: str) -> Table:
+    return REPORT if name.startswith("reports/") else TABLES[name]

@@ -16,16 +16,18 @@ from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybrook.functions.strict_json import Layout, spark_type
+from tallybrook.functions.strict_json import Layout
 from tallybrook.operators.joins import apply_changes, union_all
 from tallybrook.session import fresh_folder
+from tallybrook.sources.buckets import BUCKET_KEY, aligned, read_bucketed, write_bucketed
 from tallybrook.sources.files import Folder
-from tallybrook.sources.schemas import REPORT, TABLES, Table, ddl
+from tallybrook.sources.schemas import conform, ddl, table_named
 
 # A table absorbs its changed rows when they exceed both this size and this share of the table.
 FOLD_BYTES = 64 << 20
@@ -33,23 +35,22 @@ FOLD_SHARE = 0.1
 
 Frames = Mapping[str, DataFrame]
 
-_UNCHANGED = {"extends_source": True, "folders": [], "changes": None}
-_EMPTY = {**_UNCHANGED, "extends_source": False}
 
+class _Parts(NamedTuple):
+    """What a commit says a table consists of. With `buckets`, the first of its folders is bucketed."""
 
-def _table(name: str) -> Table:
-    return REPORT if name.startswith("reports/") else TABLES[name]
+    extends_source: bool = True
+    folders: Sequence[str] = ()
+    changes: str | None = None
+    buckets: int | None = None
 
 
-def _with_removal_flag(table: Table) -> dict[str, Layout]:
-    return {**table.columns, "removed": "boolean"}
+def _commit_file(number: int) -> str:
+    return f"_commits/{number:08d}.json"
 
 
-def conform(rows: DataFrame, columns: dict[str, Layout]) -> DataFrame:
-    """Select exactly these columns with these types; the ones `rows` lacks are null."""
-    present = set(rows.columns)
-    values = {name: f"`{name}`" if name in present else "NULL" for name in columns}
-    return rows.selectExpr(*[f"cast({values[name]} AS {spark_type(columns[name])}) AS `{name}`" for name in columns])
+def _change_columns(name: str) -> dict[str, Layout]:
+    return {**table_named(name).columns, "removed": "boolean"}
 
 
 class Store:
@@ -58,11 +59,11 @@ class Store:
     def __init__(self, spark: SparkSession, location: str, source: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, location)
-        self.opened_at = datetime.now(timezone.utc).replace(tzinfo=None)
-        self.commit = self.folder.count("_commits/*.json")
+        self._opened_at = datetime.now(timezone.utc).replace(tzinfo=None)
+        self._commit = self.folder.count("_commits/*.json")
         source = source and Folder(spark, source).uri
-        if self.commit:
-            self._manifest = json.loads(self.folder.read_text(self._commit_file(self.commit)))
+        if self._commit:
+            self._manifest = json.loads(self.folder.read_text(_commit_file(self._commit)))
             if source not in (None, self.folder.uri, self._manifest["source"]):
                 raise ValueError(f"{location} builds on {self._manifest['source']}, not on {source}")
         else:
@@ -82,32 +83,36 @@ class Store:
     @property
     def now(self) -> Column:
         """When the store was opened: the one time that a job stamps on all it writes."""
-        return F.expr(f"TIMESTAMP_NTZ '{self.opened_at}'")
+        return F.expr(f"TIMESTAMP_NTZ '{self._opened_at}'")
 
     def read(self, name: str) -> DataFrame:
         """A table in its declared layout. Columns that older files lack are null."""
-        table, state = _table(name), self._state(name)
-        if self._source and state["extends_source"]:
-            rows = self._source.read(name)
-            if state["folders"]:
-                rows = rows.union(self._scan(table, table.columns, state["folders"]))
+        table, parts, folders = table_named(name), self._parts(name), self._own_folders(name)
+        if self._source and parts.extends_source:
+            frames = [self._source.read(name)]
+        elif parts.buckets:
+            frames = [read_bucketed(self.spark, self.folder.path(folders.pop(0)), ddl(table.columns), parts.buckets)]
+        elif table.required and not folders:
+            raise FileNotFoundError(f"The table {name} is missing at {self.folder.uri}")
         else:
-            folders = self._own_folders(name)
-            if table.required and not folders:
-                raise FileNotFoundError(f"The table {name} is missing at {self.folder.uri}")
-            rows = self._scan(table, table.columns, folders)
-        return apply_changes(rows, self._changes(name), table.key) if state["changes"] else rows
+            frames = []
+        if folders:
+            frames.append(self._scan(name, table.columns, folders))
+        rows = union_all(frames) if frames else self.empty(name)
+        if not parts.changes:
+            return rows
+        return apply_changes(rows, self._changes(name), table.key, BUCKET_KEY if self._buckets(name) else None)
 
     def read_all(self, *names: str) -> list[DataFrame]:
         return [self.read(name) for name in names]
 
     def empty(self, name: str) -> DataFrame:
         """No rows, in a table's layout."""
-        return self._scan(_table(name), _table(name).columns, [])
+        return conform(self.spark.range(0).select().limit(0), table_named(name).columns)
 
     def unseen(self, name: str, rows: DataFrame) -> DataFrame:
         """Those of `rows`, one per key, whose key the table does not hold yet."""
-        key = list(_table(name).key)
+        key = list(table_named(name).key)
         return rows.join(self.read(name).select(*key), key, "left_anti")
 
     def report(self, job: str) -> DataFrame:
@@ -118,9 +123,21 @@ class Store:
         """The mark of a job's latest commit; -1 if it has made none."""
         return self._manifest["marks"].get(job, -1)
 
+    def jobs_since(self, earlier: Store) -> list[str]:
+        """The jobs that have committed since the same location was opened as `earlier`."""
+        return sorted((job for job in self._manifest["marks"] if self.mark(job) != earlier.mark(job)), key=self.mark)
+
+    def was_replaced(self, name: str) -> bool:
+        """Whether a commit has replaced or cleared the table, so that its landed rows no longer count."""
+        return not self._parts(name).extends_source or bool(self._source and self._source.was_replaced(name))
+
+    def holds(self, name: str) -> bool:
+        """Whether this location itself, as opposed to its source, has files of the table."""
+        return bool(self._own_folders(name) or self._parts(name).changes)
+
     def file_sets(self, name: str) -> list[str]:
         """The paths that hold a table's rows, apart from upserts."""
-        inherited = self._source.file_sets(name) if self._source and self._state(name)["extends_source"] else []
+        inherited = self._source.file_sets(name) if self._source and self._parts(name).extends_source else []
         return inherited + [self.folder.path(folder) for folder in self._own_folders(name)]
 
     def publish(
@@ -131,97 +148,96 @@ class Store:
         append: Frames | None = None,
         upsert: Frames | None = None,
         clear: Sequence[str] = (),
+        buckets: Mapping[str, int] | None = None,
         report: Sequence[DataFrame] = (),
         mark: int | None = None,
     ) -> None:
         """Write all frames side by side, then make them visible in one commit.
 
-        Appended rows must have new keys. Upserted rows must have distinct keys and may carry `removed`
-        to delete theirs. Tables in `clear` become empty. `mark` is stored under the job's name and defaults
-        to the commit's number.
+        Appended rows must have new keys. Upserted rows must have distinct keys and may carry `removed` to
+        delete theirs. A replaced table keeps its number of `buckets` unless given another. `mark` is stored
+        under the job's name and defaults to the commit's number.
         """
         replace, append, upsert = dict(replace or {}), append or {}, upsert or {}
+        if len({*replace, *append, *upsert, *clear}) < len([*replace, *append, *upsert, *clear]):
+            raise ValueError("A commit can change a table in only one way")
         if report:
             replace[f"reports/{job}"] = union_all(report)
-        number = self.commit + 1
+        number = self._commit + 1
         version = f"{number:08d}-{uuid.uuid4().hex[:8]}"
-        frames, states = {}, dict.fromkeys(clear, _EMPTY)
+        frames, parts = {}, dict.fromkeys(clear, _Parts(extends_source=False))
         for name, rows in upsert.items():
-            changes = self._as_changes(name, rows)
+            changes = conform(rows, _change_columns(name)).fillna({"removed": False})
             if self._is_due_for_rewrite(name):
-                replace[name] = apply_changes(self.read(name), changes, _table(name).key)
+                replace[name] = apply_changes(self.read(name), changes, table_named(name).key)
             else:
                 frames[name] = self._with_earlier_changes(name, changes)
-                states[name] = {**self._state(name), "changes": f"{name}/{version}"}
+                parts[name] = self._parts(name)._replace(changes=f"{name}/{version}")
         for name, rows in append.items():
-            frames[name] = conform(rows, _table(name).columns)
-            states[name] = {**self._state(name), "folders": [*self._state(name)["folders"], f"{name}/{version}"]}
+            frames[name] = conform(rows, table_named(name).columns)
+            parts[name] = self._parts(name)._replace(folders=[*self._parts(name).folders, f"{name}/{version}"])
         for name, rows in replace.items():
-            frames[name] = conform(rows, _table(name).columns)
-            states[name] = {**_EMPTY, "folders": [f"{name}/{version}"]}
+            frames[name] = conform(rows, table_named(name).columns)
+            parts[name] = _Parts(False, [f"{name}/{version}"], buckets=(buckets or {}).get(name, self._buckets(name)))
 
-        self._write(frames, version)
+        self._write(frames, version, {name: parts[name].buckets for name in replace})
         manifest = {
             "job": job,
             "source": self._manifest["source"],
-            "tables": self._manifest["tables"] | states,
+            "tables": self._manifest["tables"] | {name: part._asdict() for name, part in parts.items()},
             "marks": self._manifest["marks"] | {job: number if mark is None else mark},
         }
-        self.folder.create_text(self._commit_file(number), json.dumps(manifest, indent=1))
-        self.commit, self._manifest = number, manifest
+        self.folder.create_text(_commit_file(number), json.dumps(manifest, indent=1))
+        self._commit, self._manifest = number, manifest
 
-    def _write(self, frames: Frames, version: str) -> None:
+    def _write(self, frames: Frames, version: str, buckets: Mapping[str, int | None]) -> None:
         def save(name: str) -> None:
-            writer = frames[name].write.format(_table(name).format).option("ignoreNullFields", False)
-            writer.save(self.folder.path(f"{name}/{version}"))
+            table, path = table_named(name), self.folder.path(f"{name}/{version}")
+            if buckets.get(name):
+                write_bucketed(frames[name], path, buckets[name], table.order)
+            else:
+                frames[name].write.format(table.format).option("ignoreNullFields", False).save(path)
 
         with ThreadPoolExecutor(max_workers=len(frames) or 1) as pool:
             saves = [pool.submit(inheritable_thread_target(self.spark)(save), name) for name in frames]
         for finished in saves:
             finished.result()
 
-    @staticmethod
-    def _commit_file(number: int) -> str:
-        return f"_commits/{number:08d}.json"
-
     @cached_property
     def _source(self) -> Store | None:
         return self._manifest["source"] and Store(self.spark, self._manifest["source"])
 
-    def _state(self, name: str) -> dict:
-        return self._manifest["tables"].get(name, _UNCHANGED)
+    def _parts(self, name: str) -> _Parts:
+        return _Parts(**self._manifest["tables"].get(name, {}))
+
+    def _buckets(self, name: str) -> int | None:
+        parts = self._parts(name)
+        return self._source._buckets(name) if self._source and parts.extends_source else parts.buckets
 
     def _own_folders(self, name: str) -> list[str]:
-        state, plain = self._state(name), f"{name}.{_table(name).format}"
-        has_plain = state["extends_source"] and not self._source and self.folder.exists(plain)
-        return [plain, *state["folders"]] if has_plain else state["folders"]
+        parts, plain = self._parts(name), f"{name}.{table_named(name).format}"
+        has_plain = parts.extends_source and not self._source and self.folder.exists(plain)
+        return [plain, *parts.folders] if has_plain else list(parts.folders)
 
-    def _scan(self, table: Table, columns: dict[str, Layout], folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return conform(self.spark.range(0).select().limit(0), columns)
-        reader = self.spark.read.schema(ddl(columns)).format(table.format)
-        return reader.load([self.folder.path(folder) for folder in folders])
+    def _scan(self, name: str, columns: dict[str, Layout], folders: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(ddl(columns)).format(table_named(name).format)
+        return aligned(reader.load([self.folder.path(folder) for folder in folders]), self._buckets(name))
 
     def _changes(self, name: str) -> DataFrame:
-        return self._scan(_table(name), _with_removal_flag(_table(name)), [self._state(name)["changes"]])
-
-    @staticmethod
-    def _as_changes(name: str, rows: DataFrame) -> DataFrame:
-        flagged = rows if "removed" in rows.columns else rows.withColumn("removed", F.lit(False))
-        return conform(flagged, _with_removal_flag(_table(name)))
+        return self._scan(name, _change_columns(name), [self._parts(name).changes])
 
     def _with_earlier_changes(self, name: str, changes: DataFrame) -> DataFrame:
-        if not self._state(name)["changes"]:
+        if not self._parts(name).changes:
             return changes
-        key = list(_table(name).key)
+        key = list(table_named(name).key)
         return changes.unionByName(self._changes(name).join(changes.select(*key), key, "left_anti"))
 
     def _is_due_for_rewrite(self, name: str) -> bool:
-        changes = self._state(name)["changes"]
+        changes = self._parts(name).changes
         changed_bytes = self.folder.size(changes) if changes else 0
         if changed_bytes <= FOLD_BYTES:
             return False
-        return changed_bytes > FOLD_SHARE * sum(Folder(self.spark, path).size("") for path in self.file_sets(name))
+        return changed_bytes > FOLD_SHARE * sum(Folder(self.spark, path).size() for path in self.file_sets(name))
 
 
 def read_tables(spark: SparkSession, location: str, *names: str) -> list[DataFrame]:

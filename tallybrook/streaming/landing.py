@@ -2,33 +2,45 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallybrook.sources.files import Folder
 from tallybrook.sources.schemas import TABLES, ddl
 from tallybrook.sources.store import Store
 
-REPLAY_BATCHES = 3
+# A batch reads at most this many bytes of landed files. Streams run without adaptive execution, so this
+# is also what bounds the task of a hot key.
+BATCH_BYTES_SETTING = "spark.tallybrook.batchBytes"
+DEFAULT_BATCH_BYTES = 1 << 30
 
+REPLAY_PARTS = 3
 
-def landed(store: Store, table: str, landing: str | None, files_per_batch: int | None = None) -> DataFrame:
+
+def _replay_files(store: Store, table: str) -> Folder:
+    """A copy of the stored table, made once, with neighbouring rows dealt to different files."""
+    folder = Folder(store.spark, store.folder.path(f"_replay/{table}"))
+    if not folder.exists("_SUCCESS"):
+        dealt = store.read(table).withColumn("part", F.monotonically_increasing_id() % REPLAY_PARTS)
+        dealt.write.mode("append").partitionBy("part").parquet(folder.uri)
+    return folder
+
+
+def landed(store: Store, table: str, landing: str | None) -> DataFrame:
     """A stream of the Parquet files, in the table's layout, that arrive under `landing`.
 
-    Without `landing` the stored table is replayed in a few batches, which builds up a new stream's state
-    from history. The replay deals neighbouring rows to different batches and so keeps no order.
+    Without `landing` the stored table is replayed, in several batches and in no particular order, to try
+    a stream out on history.
     """
+    batch_bytes = int(store.spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES)))
     if landing is None:
-        replay = f"_replay/{table}"
-        landing = store.folder.path(replay)
-        if not store.folder.exists(f"{replay}/_SUCCESS"):
-            dealt = store.read(table).withColumn("batch", F.monotonically_increasing_id() % REPLAY_BATCHES)
-            dealt.write.mode("append").partitionBy("batch").parquet(landing)
-        files_per_batch = files_per_batch or math.ceil(store.folder.count(f"{replay}/*/*.parquet") / REPLAY_BATCHES)
-    reader = store.spark.readStream.schema(ddl(TABLES[table].columns)).option("recursiveFileLookup", True)
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(landing)
+        replay = _replay_files(store, table)
+        landing, batch_bytes = replay.uri, min(batch_bytes, int(replay.size() / (REPLAY_PARTS - 0.5)) + 1)
+    # By default Spark passes over a file that is a week older than the newest one.
+    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d"}
+    return store.spark.readStream.schema(ddl(TABLES[table].columns)).options(**options).parquet(landing)
 
 
 def run_into_store(

@@ -11,13 +11,15 @@ from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
+        "spark.default.parallelism": "2",
         "spark.sql.shuffle.partitions": "2",
-        "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings | {"spark.default.parallelism": "2"})
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

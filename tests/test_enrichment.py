@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -168,3 +169,10 @@ def test_invalid_calendar_lines_are_quarantined(spark, tables, output):
         (3, "missing_item_id"),
         (4, "not_a_json_object"),
     ]
+
+
+def test_geography_adds_the_provenance_columns_to_old_files(spark, source, output):
+    path = f"{source}/merchants.parquet"
+    pq.write_table(pq.read_table(path).drop(["plaid_city", "plaid_region", "geo_source"]), path)
+    merchants.reconcile_merchant_geography(spark, source, output)
+    assert stored(spark, output, "merchants", "id", "geo_source") == [(1, "plaid"), (2, None), (3, None)]

@@ -4,17 +4,21 @@ from __future__ import annotations
 
 import math
 import random
+import shutil
+from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallybrook.cross_check import load_sql
-from tallybrook.jobs.enrich import enrich_transactions, enrich_transactions_snapshot
+from tallybrook.jobs.enrich import enrich_transactions, enrich_transactions_snapshot, llm_prompt_queue, search_requests
+from tallybrook.jobs.flows import sync_enrich_serve
 from tallybrook.operators import crowds
 from tallybrook.plans import cascade
 from tallybrook.reports.matching import fuzzy_matches, fuzzy_matches_approx, merchant_duplicate_clusters
 from tallybrook.sources.store import read_tables
 from tests import brute_force
-from tests.support import link, merchant, rule, search_answer, transaction, values
+from tests.support import link, merchant, rule, run_sql, search_answer, transaction, values
 
 OUTCOME = ("transaction_id", "status", "merchant_key", "confidence")
 
@@ -140,3 +144,37 @@ def test_lossy_matching_against_the_lossless_join(spark, data_dir):
     best = dict(values(cascade.closest_merchants(cascade.probe_names(ledger, rules), merchants, 1), "probe", "score"))
     found = values(fuzzy_matches_approx(spark, source), "probe_key", "merchant_id", "score")
     assert_few_misses(found, best, brute_force.directory(source))
+
+
+def test_daily_flow_equals_its_steps_done_by_hand(spark, awkward, tmp_path):
+    folder = shutil.copytree(awkward, tmp_path / "synced")
+    pq.write_table(run_sql(load_sql("sync_ledger"), awkward), folder / "ledger.parquet")
+    names = brute_force.directory(folder)
+    stored_links = brute_force.rows_of(folder, "FROM transaction_merchants WHERE is_primary = 1")
+    pairs = {(row["transaction_id"], names.get(row["merchant_id"])) for row in stored_links}
+    outcomes = brute_force.cascade(folder, in_order=False)
+    pairs |= {(outcome[0], outcome[2]) for outcome in outcomes}
+    queued = {outcome[0] for outcome in outcomes if outcome[1] == "llm_queued"}
+    replies = brute_force.rows_of(folder, load_sql("apply_llm_answers"))
+    pairs |= {(row["transaction_id"], row["merchant_key"]) for row in replies if row["transaction_id"] in queued}
+
+    amounts = {row["transaction_id"]: row["amount"] for row in brute_force.rows_of(folder, "FROM ledger")}
+    spent = defaultdict(list)
+    for transaction_id, key in pairs:
+        if key is not None and (amounts.get(transaction_id) or 0) > 0:
+            spent[key].append(amounts[transaction_id])
+    served = values(sync_enrich_serve(spark, awkward), "normalized_name", "total_spent", "transaction_count")
+    assert served == sorted((key, sum(charges), len(charges)) for key, charges in spent.items())
+
+
+def test_open_rows_become_prompts_and_search_requests(spark, awkward):
+    queued = {outcome[0] for outcome in brute_force.cascade(awkward, in_order=False) if outcome[1] == "llm_queued"}
+    categorized = f"FROM ledger JOIN ({load_sql('categorize_transactions')}) USING (transaction_id)"
+    rows = [row for row in brute_force.cleaned_rows(awkward, categorized) if row["transaction_id"] in queued]
+    facts = ("transaction_id", "raw_name", "amount", "date", "category", "personal_finance_category")
+    assert values(llm_prompt_queue(spark, awkward), *facts) == sorted(tuple(map(row.get, facts)) for row in rows)
+
+    asked = {brute_force.key(row["query_text"]) for row in brute_force.rows_of(awkward, "FROM search_answers")}
+    unasked = [row for row in rows if len(row["stripped"]) >= 3 and brute_force.key(row["stripped"]) not in asked]
+    requests = Counter(f"{row['stripped']} {row['mapped_category']} San Francisco" for row in unasked)
+    assert values(search_requests(spark, awkward), "request", "transaction_count") == sorted(requests.items())

@@ -9,17 +9,35 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallybrook.jobs.ingest import sync_ledger
+from tallybrook.jobs.resolve import apply_llm_answers, seed_merchants
+from tallybrook.jobs.tables import compact_tables
 from tallybrook.operators.joins import lookup
 from tallybrook.operators.keyed import first_per_key, top_per_key
+from tallybrook.plans.ledger import linked_transactions
 from tallybrook.reports import alerts, descriptors, matching, places, quality, receipts, spending, transactions
+from tallybrook.sources.store import read_tables
+from tests.support import difference
 
 
-def plan(rows: DataFrame) -> str:
+def plan(rows: DataFrame, mode: str = "formatted") -> str:
     with contextlib.redirect_stdout(io.StringIO()) as printed:
-        rows.explain("formatted")
+        rows.explain(mode)
     return printed.getvalue()
 
 
+def unshuffled_scans(rows: DataFrame) -> list[str]:
+    """The plan's file scans that have no exchange above them."""
+    found, ancestors = [], []
+    for text in plan(rows, "simple").splitlines():
+        node = text.lstrip(" :+-")
+        depth = len(text) - len(node)
+        ancestors = [(level, above) for level, above in ancestors if level < depth] + [(depth, node)]
+        if node.startswith("FileScan") and not any("Exchange" in above for _, above in ancestors):
+            found.append(node)
+    return found
+
+
 @pytest.fixture
 def skewed(spark) -> DataFrame:
     """A third of the rows have key 0."""
@@ -79,3 +97,23 @@ def test_filters_and_columns_reach_the_scans(spark, data_dir):
     assert "GreaterThanOrEqual(date,2026-01-01)" in text
     assert "TakeOrderedAndProject" in text
     assert "loc_city" not in text
+
+
+def test_bucketed_tables_join_without_a_shuffle_even_after_changes(spark, awkward, output, settings, tmp_path):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    compact_tables(spark, awkward, output, buckets=5)
+    plain = str(tmp_path / "plain")
+    for location in (output, plain):
+        sync_ledger(spark, awkward, location)
+        seed_merchants(spark, awkward, location)
+        apply_llm_answers(spark, awkward, location)
+    for table in spark.catalog.listTables():
+        spark.sql(f"DROP TABLE {table.name}")
+
+    def joined(location: str) -> DataFrame:
+        rows = linked_transactions(*read_tables(spark, location, "transaction_merchants", "ledger"))
+        return rows.select("transaction_id", "merchant_id", "amount")
+
+    assert unshuffled_scans(joined(plain)) == []
+    assert ["Bucketed: true" in scan for scan in unshuffled_scans(joined(output))] == [True, True]
+    assert difference(joined(output).toArrow(), joined(plain).toArrow()) is None

@@ -11,6 +11,7 @@ import pytest
 
 from tallybrook.jobs import enrich, flows, resolve
 from tallybrook.jobs.review import append_review_queue
+from tallybrook.jobs.rules import install_starter_rules
 from tallybrook.plans.language_model import command_model
 from tests.support import (
     account,
@@ -75,6 +76,12 @@ def test_seeding_creates_each_merchant_once(spark, source, output):
     assert len(named_links(spark, output)) == 3
 
 
+def test_a_new_merchant_inherits_no_dangling_link(spark, source, tables, output):
+    tables(transaction_merchants=[link("gone", number) for number in range(1, 500)])
+    resolve.seed_merchants(spark, source, output)
+    assert max(stored(spark, output, "merchants", "id")) >= 500
+
+
 def test_rules_link_or_queue_each_transaction_once(spark, source, output):
     resolve.resolve_by_rules(spark, source, output)
     assert figures(spark, output, "resolve_by_rules") == {
@@ -200,6 +207,7 @@ def test_answer_files_upsert_links_and_the_last_line_wins(spark, source, output,
 def test_bootstrap_resumes_and_ignores_the_stored_tables(spark, source, tables, output):
     pulled = [record("b1", name="X", merchant_name="Deli"), record("b2", name="Wok Bar"), record("b3", name="***")]
     tables(bank_pages=[history(1, *pulled)], journal_lines=[line("review_queue", {"transaction_id": "b3"})])
+    install_starter_rules(spark, source, output)
     with stopped_before_commit("resolve_by_rules"):
         flows.bootstrap_store(spark, source, output)
     flows.bootstrap_store(spark, source, output)
