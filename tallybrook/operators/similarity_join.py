@@ -27,6 +27,7 @@ THRESHOLD = 0.85
 # With more slack than this, in names of some 55 characters and up, nearly any two names share a
 # segment while the signatures grow with the cube of the length. Such names meet by length alone.
 MAX_SEGMENTED_SLACK = 16
+LENGTH_CLASS_RATIO = 1.1
 
 # A task of the join holds the signatures of about this many probes in memory.
 PROBES_PER_TASK = 40_000
@@ -36,8 +37,9 @@ UNSLICED_PAIRS = 200_000_000
 PROBES_PER_SLICE = 2_000
 COUNTED_ONE_IN = 50
 
-# The end of one word with the start of the next, which survives additions at both ends of a name.
-_WORD_JOINT = r"(?=(\S{4} \S\S))"
+# In the lossy join, a target's first word joint is looked for among this many of the probe's. No more
+# fit into the slack, and a joint survives additions at both ends of a name.
+PROBE_JOINTS = 1 + MAX_SEGMENTED_SLACK // 5
 
 # Two 64-bit words count a name's characters in unary, each character in a lane of so many bits.
 _LANES = {
@@ -95,20 +97,30 @@ def _side(names: DataFrame, side: str, columns: list[str]) -> DataFrame:
     return names.where(f"side = '{side}'").withColumnRenamed("name", side).selectExpr(*columns, *measures)
 
 
-def _signature(name: str, probe_length: str, shift: str) -> str:
-    start = f"int(segment * {probe_length} div (slack + 1))"
-    end = f"int((segment + 1) * {probe_length} div (slack + 1))"
-    text = f"substring({name}, {start} + {shift} + 1, {end} - {start})"
-    by_segment = f"xxhash64({probe_length}, slack, segment, {text})"
-    return f"if(slack > {MAX_SEGMENTED_SLACK}, {probe_length}, {by_segment}) AS signature"
+def _cuts(lengths: _Lengths, own_length: str, probe_length: str) -> str:
+    """SQL that explodes into each (size, slack) by which the probe is cut, over all lengths of the `other` name.
+
+    Long pairs are not cut: their slack is null, and their size is a class of lengths.
+    """
+    slack = lengths.slack(own_length, "other")
+    uncut = f"struct(int(log({LENGTH_CLASS_RATIO}, {probe_length})) AS size, int(NULL) AS slack)"
+    cut = f"if({slack} > {MAX_SEGMENTED_SLACK}, {uncut}, struct({probe_length} AS size, {slack} AS slack))"
+    return f"inline(array_distinct(transform({lengths.partners(own_length)}, other -> {cut})))"
 
 
 def _up_to(count: str) -> str:
-    return f"explode(sequence(0, if(slack > {MAX_SEGMENTED_SLACK}, 0, {count})))"
+    return f"explode(sequence(0, coalesce(int({count}), 0)))"
+
+
+def _joints(name: str, count: int) -> str:
+    """SQL for a name's first joints: the end of one word with the start of the next."""
+    return rf"slice(regexp_extract_all({name}, r'(?=(\S{{4}} \S\S))'), 1, {count})"
 
 
-def _signatures(segments: DataFrame, names: DataFrame, signature: str, joints: str | None) -> DataFrame:
+def _signatures(segments: DataFrame, names: DataFrame, side: str, shift: str, joints: str | None) -> DataFrame:
     """A signature for every segment; or, given `joints`, only for those and for the first and last segment."""
+    start, end = (f"int({number} * size div (slack + 1))" for number in ("segment", "(segment + 1)"))
+    signature = f"xxhash64(size, slack, segment, substr({side}, {start} + {shift} + 1, {end} - {start})) AS signature"
     if joints is None:
         return segments.selectExpr(*names.columns, signature)
     by_joint = names.selectExpr("*", f"explode({joints}) AS joint").selectExpr(*names.columns, "xxhash64(joint)")
@@ -116,24 +128,19 @@ def _signatures(segments: DataFrame, names: DataFrame, signature: str, joints: s
 
 
 def _probe_signatures(probes: DataFrame, lengths: _Lengths, lossy: bool) -> DataFrame:
-    slack = f"least({lengths.slack('probe_length', 'other')}, {MAX_SEGMENTED_SLACK + 1})"
-    slacks = f"array_distinct(transform({lengths.partners('probe_length')}, other -> {slack}))"
-    segments = probes.selectExpr("*", f"explode({slacks}) AS slack").selectExpr("*", f"{_up_to('slack')} AS segment")
-    all_joints = f"regexp_extract_all(probe, r'{_WORD_JOINT}')"
-    return _signatures(segments, probes, _signature("probe", "probe_length", "0"), all_joints if lossy else None)
+    cuts = probes.selectExpr("*", _cuts(lengths, "probe_length", "probe_length"))
+    segments = cuts.selectExpr("*", f"{_up_to('slack')} AS segment")
+    return _signatures(segments, probes, "probe", "0", _joints("probe", PROBE_JOINTS) if lossy else None)
 
 
 def _target_signatures(targets: DataFrame, lengths: _Lengths, lossy: bool) -> DataFrame:
-    needed = lengths.needed("other", "target_length")
     segments = (
-        targets.selectExpr("*", f"explode({lengths.partners('target_length')}) AS other")
-        .selectExpr("*", f"{lengths.slack('other', 'target_length')} AS slack")
-        .selectExpr("*", f"{_up_to(f'other - {needed}')} AS x")
-        .selectExpr("*", f"{_up_to(f'target_length - {needed}')} AS y")
+        targets.selectExpr("*", _cuts(lengths, "target_length", "other"))
+        .selectExpr("*", f"{_up_to('(slack + size - target_length) div 2')} AS x")
+        .selectExpr("*", f"{_up_to('(slack + target_length - size) div 2')} AS y")
         .selectExpr("*", "x + y AS segment")
     )
-    first_joint = f"slice(regexp_extract_all(target, r'{_WORD_JOINT}'), 1, 1)"
-    return _signatures(segments, targets, _signature("target", "other", "y - x"), first_joint if lossy else None)
+    return _signatures(segments, targets, "target", "y - x", _joints("target", 1) if lossy else None)
 
 
 def _meetings(names: DataFrame, probes: DataFrame, targets: DataFrame, lengths: _Lengths, lossy: bool) -> DataFrame:

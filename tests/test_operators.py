@@ -51,6 +51,14 @@ def test_similarity_join_is_unchanged_by_slicing(spark, monkeypatch):
     assert values(pairs, "probe", "target", "score") == brute_force.similar(names, names)
 
 
+def test_very_long_names_are_compared_whole(spark):
+    chance = random.Random(3)
+    start, end, other_end = ("".join(chance.choices("abcdefgh ", k=size)) for size in (6000, 4000, 4000))
+    targets = [start + "x" + end, start + other_end]
+    pairs = similar_pairs(frame(spark, probe=[start + end]), frame(spark, target=targets))
+    assert values(pairs, "target") == targets[:1]
+
+
 def test_a_score_of_exactly_the_threshold_is_no_match(spark):
     probe, targets = "abcdefghijklmnopqrst", ["abcdefghijklmnopqxyz", "abcdefghijklmnopqryz"]
     pairs = similar_pairs(frame(spark, probe=[probe]), frame(spark, target=targets))
