@@ -1,45 +1,34 @@
 """A lossless join of names on Ratcliff-Obershelp similarity, made of equi-joins.
 
-Two names of given lengths need a known number of matched characters to pass the threshold, which
-leaves each a few *spare* characters; together these are the pair's *slack*. Cut the probe into
-slack + 1 segments. By the pigeonhole argument of Pass-Join (Li, Deng, Wang and Feng, 2011) there is
-a segment, the i-th, that the target holds unchanged and that exactly i spare characters precede. If
-x of them are the probe's and y the target's, the segment lies y - x places further on in the target.
-So probes emit their segments, targets emit one substring for each x and y, and only names with an equal
-signature meet. Inside that join a test on letter counts discards nearly all of them; the rest are scored.
+Only names that share a signature meet; see `signatures`. Inside that join a test on letter counts, a few
+machine instructions long, discards nearly all of them without emitting the pair. The rest are scored.
 """
 
 from __future__ import annotations
 
 import string
-from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybrook.functions.similarity import similarity_above
 from tallybrook.operators.joins import slice_hot_keys
+from tallybrook.operators.signatures import WINDOWS_PER_SEGMENT, Signatures
 from tallybrook.session import materialize, parallelism
 
 # Names are similar when their score is strictly above this.
 THRESHOLD = 0.85
 
-# With more slack than this, in names of some 55 characters and up, nearly any two names share a
-# segment while the signatures grow with the cube of the length. Such names meet by length alone.
-MAX_SEGMENTED_SLACK = 16
-LENGTH_CLASS_RATIO = 1.1
-
-# A task of the join holds the signatures of about this many probes in memory.
-PROBES_PER_TASK = 40_000
-# Unless there are so few names that one task could test all pairs in seconds, common signatures are spread
-# over tasks in slices. One probe in so many is counted to find them, which only affects the balance of work.
-UNSLICED_PAIRS = 200_000_000
-PROBES_PER_SLICE = 2_000
-COUNTED_ONE_IN = 50
+# The join's smaller side is broadcast up to the first size, and otherwise held in tasks of about the second.
+BROADCAST_BYTES = 32 << 20
+TASK_BYTES = 64 << 20
+_ROW_BYTES = 64
 
-# In the lossy join, a target's first word joint is looked for among this many of the probe's. No more
-# fit into the slack, and a joint survives additions at both ends of a name.
-PROBE_JOINTS = 1 + MAX_SEGMENTED_SLACK // 5
+# Common signatures are spread over tasks in slices of this many names. One name in so many is counted to
+# find them, which only affects the balance of the work.
+NAMES_PER_SLICE = 2_000
+COUNTED_ONE_IN = 50
 
 # Two 64-bit words count a name's characters in unary, each character in a lane of so many bits.
 _LANES = {
@@ -48,27 +37,6 @@ _LANES = {
 }
 
 
-class _Lengths:
-    """SQL for what a threshold implies about the lengths of similar names, in integer arithmetic."""
-
-    def __init__(self, threshold: float):
-        self.top, self.bottom = Fraction(str(threshold)).as_integer_ratio()
-
-    def partners(self, length: str) -> str:
-        """The lengths that a name similar to one of `length` characters can have."""
-        rest = 2 * self.bottom - self.top
-        shortest = f"int({length} * {self.top}L div {rest} + least({length}, 1))"
-        longest = f"int(({length} * {rest}L - least({length}, 1)) div {self.top})"
-        return f"sequence({shortest}, {longest})"
-
-    def needed(self, first: str, second: str) -> str:
-        """The fewest matched characters that make names of these lengths similar; none if both are empty."""
-        return f"int(({first} + {second}) * {self.top}L div {2 * self.bottom} + least({first} + {second}, 1))"
-
-    def slack(self, first: str, second: str) -> str:
-        return f"({first} + {second} - 2 * {self.needed(first, second)})"
-
-
 def _letter_counts(lanes: dict[str, int]) -> str:
     """SQL for one word of letter counts. Each bit in which two names differ proves an unmatched character."""
     parts, offset = [], 0
@@ -79,81 +47,54 @@ def _letter_counts(lanes: dict[str, int]) -> str:
     return " | ".join(parts)
 
 
-def _measured(probes: DataFrame, targets: DataFrame) -> DataFrame:
-    """The names of both sides with their lengths and letter counts, spread out for the expansion."""
+class _Side(NamedTuple):
+    count: int
+    name: str
+    rows: DataFrame
+
+
+def _measured(**sides: DataFrame) -> list[_Side]:
+    """Both sides with lengths and letter counts, spread out for the expansion; the one with fewer names first."""
     first, second = (
-        rows.withColumnRenamed(side, "name").withColumn("side", F.lit(side))
-        for side, rows in (("probe", probes), ("target", targets))
+        rows.withColumnRenamed(side, "name").withColumn("side", F.lit(side)) for side, rows in sides.items()
     )
-    return materialize(
+    measures = {"length": "length(name)"} | {word: _letter_counts(lanes) for word, lanes in _LANES.items()}
+    names = materialize(
         first.unionByName(second, allowMissingColumns=True)
-        .repartition(parallelism(probes.sparkSession), "name")
-        .selectExpr("*", "length(name) AS length", *(f"{_letter_counts(_LANES[word])} AS {word}" for word in _LANES))
+        .repartition(parallelism(first.sparkSession), "name")
+        .selectExpr("*", *(f"{sql} AS {measure}" for measure, sql in measures.items()))
     )
 
+    def rows_of(side: str) -> DataFrame:
+        own = names.where(f"side = '{side}'").withColumnRenamed("name", side)
+        return own.selectExpr(*sides[side].columns, *(f"{measure} AS {side}_{measure}" for measure in measures))
 
-def _side(names: DataFrame, side: str, columns: list[str]) -> DataFrame:
-    measures = (f"{measure} AS {side}_{measure}" for measure in ("length", *_LANES))
-    return names.where(f"side = '{side}'").withColumnRenamed("name", side).selectExpr(*columns, *measures)
+    counts = names.selectExpr(*(f"count_if(side = '{side}')" for side in sides)).first()
+    return sorted(_Side(count, side, rows_of(side)) for count, side in zip(counts, sides))
 
 
-def _cuts(lengths: _Lengths, own_length: str, probe_length: str) -> str:
-    """SQL that explodes into each (size, slack) by which the probe is cut, over all lengths of the `other` name.
+def _meetings(fewer: _Side, more: _Side, signatures: Signatures) -> DataFrame:
+    """The names that share a signature.
 
-    Long pairs are not cut: their slack is null, and their size is a class of lengths.
+    The side with more names gets the segments, of which there are fewer per name. Whichever then has
+    fewer rows is held in the join's hash tables, after its size has been measured.
     """
-    slack = lengths.slack(own_length, "other")
-    uncut = f"struct(int(log({LENGTH_CLASS_RATIO}, {probe_length})) AS size, int(NULL) AS slack)"
-    cut = f"if({slack} > {MAX_SEGMENTED_SLACK}, {uncut}, struct({probe_length} AS size, {slack} AS slack))"
-    return f"inline(array_distinct(transform({lengths.partners(own_length)}, other -> {cut})))"
-
-
-def _up_to(count: str) -> str:
-    return f"explode(sequence(0, coalesce(int({count}), 0)))"
-
-
-def _joints(name: str, count: int) -> str:
-    """SQL for a name's first joints: the end of one word with the start of the next."""
-    return rf"slice(regexp_extract_all({name}, r'(?=(\S{{4}} \S\S))'), 1, {count})"
-
-
-def _signatures(segments: DataFrame, names: DataFrame, side: str, shift: str, joints: str | None) -> DataFrame:
-    """A signature for every segment; or, given `joints`, only for those and for the first and last segment."""
-    start, end = (f"int({number} * size div (slack + 1))" for number in ("segment", "(segment + 1)"))
-    signature = f"xxhash64(size, slack, segment, substr({side}, {start} + {shift} + 1, {end} - {start})) AS signature"
-    if joints is None:
-        return segments.selectExpr(*names.columns, signature)
-    by_joint = names.selectExpr("*", f"explode({joints}) AS joint").selectExpr(*names.columns, "xxhash64(joint)")
-    return segments.where("segment IN (0, slack)").selectExpr(*names.columns, signature).union(by_joint)
-
-
-def _probe_signatures(probes: DataFrame, lengths: _Lengths, lossy: bool) -> DataFrame:
-    cuts = probes.selectExpr("*", _cuts(lengths, "probe_length", "probe_length"))
-    segments = cuts.selectExpr("*", f"{_up_to('slack')} AS segment")
-    return _signatures(segments, probes, "probe", "0", _joints("probe", PROBE_JOINTS) if lossy else None)
-
-
-def _target_signatures(targets: DataFrame, lengths: _Lengths, lossy: bool) -> DataFrame:
-    segments = (
-        targets.selectExpr("*", _cuts(lengths, "target_length", "other"))
-        .selectExpr("*", f"{_up_to('(slack + size - target_length) div 2')} AS x")
-        .selectExpr("*", f"{_up_to('(slack + target_length - size) div 2')} AS y")
-        .selectExpr("*", "x + y AS segment")
+    roles = [(fewer, signatures.windows), (more, signatures.segments)]
+    if fewer.count * WINDOWS_PER_SEGMENT > more.count:
+        roles.reverse()
+    held, streamed = (expand(side.rows, side.name) for side, expand in roles)
+    side, expand = roles[0]
+    (size,) = held.selectExpr(f"coalesce(sum(octet_length({side.name}) + {_ROW_BYTES}), 0)").first()
+    if size <= BROADCAST_BYTES:
+        return streamed.join(F.broadcast(held), "signature")
+
+    counted = expand(side.rows.where(f"pmod(xxhash64({side.name}), {COUNTED_ONE_IN}) = 0"), side.name)
+    slices = counted.groupBy("signature").agg((F.count("*") * COUNTED_ONE_IN / NAMES_PER_SLICE).alias("slices"))
+    tasks = max(parallelism(held.sparkSession), size // TASK_BYTES + 1)
+    held, streamed = (
+        rows.withColumn("signature", F.xxhash64("signature", "slice")).drop("slice").repartition(tasks, "signature")
+        for rows in slice_hot_keys(held, streamed, slices)
     )
-    return _signatures(segments, targets, "target", "y - x", _joints("target", 1) if lossy else None)
-
-
-def _meetings(names: DataFrame, probes: DataFrame, targets: DataFrame, lengths: _Lengths, lossy: bool) -> DataFrame:
-    """The names that share a signature: a hash join in tasks of checked size, with common signatures salted."""
-    probe_count, target_count = names.selectExpr("count_if(side = 'probe')", "count_if(side = 'target')").first()
-    sides = [_probe_signatures(probes, lengths, lossy), _target_signatures(targets, lengths, lossy)]
-    if probe_count * target_count > UNSLICED_PAIRS:
-        counted = _probe_signatures(probes.where(f"pmod(xxhash64(probe), {COUNTED_ONE_IN}) = 0"), lengths, lossy)
-        sizes = counted.groupBy("signature").agg((F.count("*") * COUNTED_ONE_IN / PROBES_PER_SLICE).alias("slices"))
-        salted = F.xxhash64("signature", "slice")
-        sides = [side.withColumn("signature", salted).drop("slice") for side in slice_hot_keys(*sides, sizes)]
-    tasks = max(parallelism(names.sparkSession), probe_count // PROBES_PER_TASK)
-    held, streamed = (side.repartition(tasks, "signature") for side in sides)
     return held.hint("shuffle_hash").join(streamed, "signature")
 
 
@@ -168,14 +109,12 @@ def similar_pairs(
     """Each pair of names that scores above the threshold: the columns of both sides, and `score`.
 
     `probes` holds distinct values of `probe` and `targets` of `target`. `wanted` may use further columns of
-    both to rule out pairs before they are scored. A `lossy` join shuffles a fifth of the signatures and only
-    finds names that start alike, end alike or share the joint between the target's first words.
+    both to rule out pairs before they are scored. A `lossy` join is cheaper, but only finds names that start
+    alike, end alike or share the joint between the target's first words.
     """
-    lengths = _Lengths(threshold)
-    slack = lengths.slack("probe_length", "target_length")
-    names = _measured(probes, targets)
-    sides = (_side(names, "probe", probes.columns), _side(names, "target", targets.columns))
-    candidates = _meetings(names, *sides, lengths, lossy).where(
+    signatures = Signatures(threshold, lossy)
+    slack = signatures.slack("probe_length", "target_length")
+    candidates = _meetings(*_measured(probe=probes, target=targets), signatures).where(
         f"bit_count(probe_low ^ target_low) + bit_count(probe_high ^ target_high) <= {slack}"
         f" AND abs(probe_length - target_length) <= {slack}"
     )

@@ -36,19 +36,22 @@ def mutated_names(seed: int) -> list[str]:
 @pytest.mark.parametrize("seed, threshold", [(1, 0.85), (2, 0.85), (3, 0.94), (4, 0.7)])
 def test_similarity_join_misses_nothing(spark, seed, threshold):
     names = mutated_names(seed)
-    expected = brute_force.similar(names, names, threshold)
-    assert len(expected) > 50
-    pairs = similar_pairs(frame(spark, probe=names), frame(spark, target=names), threshold)
+    # Whichever side has more names is the one that is cut.
+    probes, targets = (names, names[:-1]) if seed % 2 else (names[:-1], names)
+    expected = brute_force.similar(probes, targets, threshold)
+    assert sum(probe != target for probe, target, _ in expected) > 50
+    pairs = similar_pairs(frame(spark, probe=probes), frame(spark, target=targets), threshold)
     assert values(pairs, "probe", "target", "score") == expected
 
 
-def test_similarity_join_is_unchanged_by_slicing(spark, monkeypatch):
-    monkeypatch.setattr(similarity_join, "UNSLICED_PAIRS", 0)
-    monkeypatch.setattr(similarity_join, "PROBES_PER_SLICE", 3)
+@pytest.mark.parametrize("probe_count", [12, 90])
+def test_similarity_join_is_unchanged_by_slicing(spark, monkeypatch, probe_count):
+    monkeypatch.setattr(similarity_join, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(similarity_join, "NAMES_PER_SLICE", 3)
     monkeypatch.setattr(similarity_join, "COUNTED_ONE_IN", 2)
     names = [f"corner market {number * 37:04d}" for number in range(90)]
-    pairs = similar_pairs(frame(spark, probe=names), frame(spark, target=names))
-    assert values(pairs, "probe", "target", "score") == brute_force.similar(names, names)
+    pairs = similar_pairs(frame(spark, probe=names[:probe_count]), frame(spark, target=names))
+    assert values(pairs, "probe", "target", "score") == brute_force.similar(names[:probe_count], names)
 
 
 def test_very_long_names_are_compared_whole(spark):
