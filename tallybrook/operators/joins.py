@@ -50,8 +50,8 @@ def with_key_flag(rows: DataFrame, others: DataFrame, on: Keys, name: str) -> Da
     return lookup(rows, present, on).withColumn(name, F.isnotnull(name))
 
 
-def slice_hot_keys(left: DataFrame, right: DataFrame, sizes: DataFrame) -> list[DataFrame]:
-    """Salt both sides with a `slice`: each row of `left` is in one slice of its key, each of `right` in all.
+def slice_hot_keys(left: DataFrame, right: DataFrame, sizes: DataFrame, name: str = "slice") -> list[DataFrame]:
+    """Salt both sides with the column `name`: a row of `left` is in one slice of its key, one of `right` in all.
 
     `sizes` holds the join keys and how many `slices` each calls for. Only a bounded list of the largest is
     broadcast; all other keys have one slice, so joining on key and slice gives the plain join's result.
@@ -61,7 +61,7 @@ def slice_hot_keys(left: DataFrame, right: DataFrame, sizes: DataFrame) -> list[
     slices = F.expr("coalesce(int(ceil(slices)), 1)")
     choices = (F.pmod(F.hash(*left.columns), slices), F.explode(F.sequence(F.lit(0), slices - 1)))
     return [
-        side.join(F.broadcast(largest), keys, "left").withColumn("slice", choice).drop("slices")
+        side.join(F.broadcast(largest), keys, "left").withColumn(name, choice).drop("slices")
         for side, choice in zip((left, right), choices)
     ]
 

@@ -7,6 +7,7 @@ machine instructions long, discards nearly all of them without emitting the pair
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -25,9 +26,9 @@ BROADCAST_BYTES = 32 << 20
 TASK_BYTES = 64 << 20
 _ROW_BYTES = 64
 
-# Common signatures are spread over tasks in slices of this many names. One name in so many is counted to
-# find them, which only affects the balance of the work.
-NAMES_PER_SLICE = 2_000
+# A common signature is spread over tasks in tiles of so many held by so many streamed names. One name
+# in so many is counted to find such signatures, which only affects the balance of the work.
+TILE = (2_000, 20_000)
 COUNTED_ONE_IN = 50
 
 # Two 64-bit words count a name's characters in unary, each character in a lane of so many bits.
@@ -73,29 +74,33 @@ def _measured(**sides: DataFrame) -> list[_Side]:
     return sorted(_Side(count, side, rows_of(side)) for count, side in zip(counts, sides))
 
 
+def _slices(side: _Side, expand: Callable[[DataFrame, str], DataFrame], names_per_slice: int) -> DataFrame:
+    counted = expand(side.rows.where(f"pmod(xxhash64({side.name}), {COUNTED_ONE_IN}) = 0"), side.name)
+    return counted.groupBy("signature").agg((F.count("*") * COUNTED_ONE_IN / names_per_slice).alias("slices"))
+
+
 def _meetings(fewer: _Side, more: _Side, signatures: Signatures) -> DataFrame:
     """The names that share a signature.
 
     The side with more names gets the segments, of which there are fewer per name. Whichever then has
     fewer rows is held in the join's hash tables, after its size has been measured.
     """
-    roles = [(fewer, signatures.windows), (more, signatures.segments)]
+    lighter, heavier = (fewer, signatures.windows), (more, signatures.segments)
     if fewer.count * WINDOWS_PER_SEGMENT > more.count:
-        roles.reverse()
-    held, streamed = (expand(side.rows, side.name) for side, expand in roles)
-    side, expand = roles[0]
-    (size,) = held.selectExpr(f"coalesce(sum(octet_length({side.name}) + {_ROW_BYTES}), 0)").first()
+        lighter, heavier = heavier, lighter
+    held, streamed = (expand(side.rows, side.name) for side, expand in (lighter, heavier))
+    (size,) = held.selectExpr(f"coalesce(sum(octet_length({lighter[0].name}) + {_ROW_BYTES}), 0)").first()
     if size <= BROADCAST_BYTES:
         return streamed.join(F.broadcast(held), "signature")
 
-    counted = expand(side.rows.where(f"pmod(xxhash64({side.name}), {COUNTED_ONE_IN}) = 0"), side.name)
-    slices = counted.groupBy("signature").agg((F.count("*") * COUNTED_ONE_IN / NAMES_PER_SLICE).alias("slices"))
+    held, streamed = slice_hot_keys(held, streamed, _slices(*lighter, TILE[0]), "row")
+    streamed, held = slice_hot_keys(streamed, held, _slices(*heavier, TILE[1]), "column")
     tasks = max(parallelism(held.sparkSession), size // TASK_BYTES + 1)
+    tile = ("signature", "row", "column")
     held, streamed = (
-        rows.withColumn("signature", F.xxhash64("signature", "slice")).drop("slice").repartition(tasks, "signature")
-        for rows in slice_hot_keys(held, streamed, slices)
+        rows.withColumn("tile", F.xxhash64(*tile)).drop(*tile).repartition(tasks, "tile") for rows in (held, streamed)
     )
-    return held.hint("shuffle_hash").join(streamed, "signature")
+    return held.hint("shuffle_hash").join(streamed, "tile")
 
 
 def similar_pairs(

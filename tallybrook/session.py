@@ -18,6 +18,13 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Stream state grows with the data, so on a cluster it is kept on disk.
+CLUSTER_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -28,8 +35,10 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     """Start a session with the recommended settings. The library also works with any other."""
     builder = SparkSession.builder.appName("tallybrook").config(map=SETTINGS | (settings or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
-    if _is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
-        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    local_settings = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+    for key, value in (local_settings if _is_local(spark) else CLUSTER_SETTINGS).items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     return spark
 
 

@@ -4,18 +4,18 @@ A plain folder of `<table>.parquet` files is a store. Jobs never touch those fil
 or JSON lines into new folders under their output location and then add one small file to `_commits/`,
 which lists the folders that make up each table. A job that stops before that has changed nothing.
 
-Upserts are kept beside a table as one folder of changed rows, so a daily sync writes in proportion
-to its changes and not to the ledger. The table is rewritten once that folder has grown large.
+Upserts are kept beside a table as folders of changed rows, so a daily sync writes its changes and not
+the ledger. The table is rewritten once those folders have grown large.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
-from functools import cached_property
+from functools import cached_property, partial
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
@@ -24,14 +24,17 @@ from pyspark.sql import functions as F
 
 from tallybrook.functions.strict_json import Layout
 from tallybrook.operators.joins import apply_changes, union_all
+from tallybrook.operators.keyed import top_per_key
 from tallybrook.session import fresh_folder
 from tallybrook.sources.buckets import BUCKET_KEY, aligned, read_bucketed, write_bucketed
 from tallybrook.sources.files import Folder
-from tallybrook.sources.schemas import conform, ddl, table_named
+from tallybrook.sources.schemas import Table, conform, ddl, table_named
 
 # A table absorbs its changed rows when they exceed both this size and this share of the table.
 FOLD_BYTES = 64 << 20
 FOLD_SHARE = 0.1
+# Until then, this many folders of changed rows are merged into one.
+MAX_CHANGE_FOLDERS = 30
 
 Frames = Mapping[str, DataFrame]
 
@@ -41,7 +44,7 @@ class _Parts(NamedTuple):
 
     extends_source: bool = True
     folders: Sequence[str] = ()
-    changes: str | None = None
+    changes: Sequence[str] = ()
     buckets: int | None = None
 
 
@@ -50,7 +53,18 @@ def _commit_file(number: int) -> str:
 
 
 def _change_columns(name: str) -> dict[str, Layout]:
-    return {**table_named(name).columns, "removed": "boolean"}
+    return {**table_named(name).columns, "removed": "boolean", "commit": "int"}
+
+
+def _latest(name: str, changes: DataFrame) -> DataFrame:
+    return top_per_key(changes, table_named(name).key, [F.desc("commit")], 1).drop("rank")
+
+
+def _save(rows: DataFrame, table: Table, path: str, buckets: int | None) -> None:
+    if buckets:
+        write_bucketed(rows, path, buckets, table.order)
+    else:
+        rows.write.format(table.format).option("ignoreNullFields", False).save(path)
 
 
 class Store:
@@ -165,22 +179,29 @@ class Store:
             replace[f"reports/{job}"] = union_all(report)
         number = self._commit + 1
         version = f"{number:08d}-{uuid.uuid4().hex[:8]}"
-        frames, parts = {}, dict.fromkeys(clear, _Parts(extends_source=False))
-        for name, rows in upsert.items():
-            changes = conform(rows, _change_columns(name)).fillna({"removed": False})
-            if self._is_due_for_rewrite(name):
-                replace[name] = apply_changes(self.read(name), changes, table_named(name).key)
-            else:
-                frames[name] = self._with_earlier_changes(name, changes)
-                parts[name] = self._parts(name)._replace(changes=f"{name}/{version}")
-        for name, rows in append.items():
-            frames[name] = conform(rows, table_named(name).columns)
-            parts[name] = self._parts(name)._replace(folders=[*self._parts(name).folders, f"{name}/{version}"])
+        writes, parts = [], dict.fromkeys(clear, _Parts(extends_source=False))
+
+        def write(name: str, rows: DataFrame, suffix: str = "", bucket_count: int | None = None) -> str:
+            folder = f"{name}/{version}{suffix}"
+            writes.append(partial(_save, rows, table_named(name), self.folder.path(folder), bucket_count))
+            return folder
+
+        replace |= {name: self.read(name) for name in upsert if self._is_due_for_rewrite(name)}
         for name, rows in replace.items():
-            frames[name] = conform(rows, table_named(name).columns)
-            parts[name] = _Parts(False, [f"{name}/{version}"], buckets=(buckets or {}).get(name, self._buckets(name)))
+            count = (buckets or {}).get(name, self._buckets(name))
+            folder = write(name, conform(rows, table_named(name).columns), bucket_count=count)
+            parts[name] = _Parts(extends_source=False, folders=[folder], buckets=count)
+        for name, rows in append.items():
+            folder = write(name, conform(rows, table_named(name).columns))
+            parts[name] = self._parts(name)._replace(folders=[*self._parts(name).folders, folder])
+        for name, rows in upsert.items():
+            table = parts.get(name, self._parts(name))
+            changes = conform(rows, _change_columns(name)).fillna({"removed": False, "commit": number})
+            if len(table.changes) >= MAX_CHANGE_FOLDERS:
+                table, changes = table._replace(changes=()), _latest(name, changes.union(self._changes(name)))
+            parts[name] = table._replace(changes=[*table.changes, write(name, changes, "-changes")])
 
-        self._write(frames, version, {name: parts[name].buckets for name in replace})
+        self._run_together(writes)
         manifest = {
             "job": job,
             "source": self._manifest["source"],
@@ -190,18 +211,11 @@ class Store:
         self.folder.create_text(_commit_file(number), json.dumps(manifest, indent=1))
         self._commit, self._manifest = number, manifest
 
-    def _write(self, frames: Frames, version: str, buckets: Mapping[str, int | None]) -> None:
-        def save(name: str) -> None:
-            table, path = table_named(name), self.folder.path(f"{name}/{version}")
-            if buckets.get(name):
-                write_bucketed(frames[name], path, buckets[name], table.order)
-            else:
-                frames[name].write.format(table.format).option("ignoreNullFields", False).save(path)
-
-        with ThreadPoolExecutor(max_workers=len(frames) or 1) as pool:
-            saves = [pool.submit(inheritable_thread_target(self.spark)(save), name) for name in frames]
-        for finished in saves:
-            finished.result()
+    def _run_together(self, writes: Sequence[Callable[[], None]]) -> None:
+        with ThreadPoolExecutor(max_workers=len(writes) or 1) as pool:
+            started = [pool.submit(inheritable_thread_target(self.spark)(write)) for write in writes]
+        for write in started:
+            write.result()
 
     @cached_property
     def _source(self) -> Store | None:
@@ -224,17 +238,12 @@ class Store:
         return aligned(reader.load([self.folder.path(folder) for folder in folders]), self._buckets(name))
 
     def _changes(self, name: str) -> DataFrame:
-        return self._scan(name, _change_columns(name), [self._parts(name).changes])
-
-    def _with_earlier_changes(self, name: str, changes: DataFrame) -> DataFrame:
-        if not self._parts(name).changes:
-            return changes
-        key = list(table_named(name).key)
-        return changes.unionByName(self._changes(name).join(changes.select(*key), key, "left_anti"))
+        folders = self._parts(name).changes
+        changes = self._scan(name, _change_columns(name), folders)
+        return _latest(name, changes) if len(folders) > 1 else changes
 
     def _is_due_for_rewrite(self, name: str) -> bool:
-        changes = self._parts(name).changes
-        changed_bytes = self.folder.size(changes) if changes else 0
+        changed_bytes = sum(map(self.folder.size, self._parts(name).changes))
         if changed_bytes <= FOLD_BYTES:
             return False
         return changed_bytes > FOLD_SHARE * sum(Folder(self.spark, path).size() for path in self.file_sets(name))

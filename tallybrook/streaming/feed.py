@@ -60,7 +60,7 @@ def stream_transaction_state(
     )
 
     def publish(current: Store, changed: DataFrame, batch_id: int) -> None:
-        current.publish(name, upsert={"transaction_states": materialize(changed)}, mark=batch_id)
+        current.publish(name, upsert={"transaction_states": changed}, mark=batch_id)
 
     return run_into_store(store, name, states, publish, mode="update", every=every).read("transaction_states")
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tallybrook.functions.money import periods, total
 from tallybrook.plans.descriptors import with_mapped_category
-from tallybrook.session import materialize
 from tallybrook.sources.store import Store
 from tallybrook.streaming.landing import landed, run_into_store
 
@@ -31,6 +30,6 @@ def stream_spending_windows(
     )
 
     def publish(current: Store, changed: DataFrame, batch_id: int) -> None:
-        current.publish(name, upsert={"spending_windows": materialize(changed)}, mark=batch_id)
+        current.publish(name, upsert={"spending_windows": changed}, mark=batch_id)
 
     return run_into_store(store, name, windows, publish, mode="update", every=every).read("spending_windows")

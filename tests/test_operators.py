@@ -47,7 +47,7 @@ def test_similarity_join_misses_nothing(spark, seed, threshold):
 @pytest.mark.parametrize("probe_count", [12, 90])
 def test_similarity_join_is_unchanged_by_slicing(spark, monkeypatch, probe_count):
     monkeypatch.setattr(similarity_join, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(similarity_join, "NAMES_PER_SLICE", 3)
+    monkeypatch.setattr(similarity_join, "TILE", (5, 9))
     monkeypatch.setattr(similarity_join, "COUNTED_ONE_IN", 2)
     names = [f"corner market {number * 37:04d}" for number in range(90)]
     pairs = similar_pairs(frame(spark, probe=names[:probe_count]), frame(spark, target=names))

@@ -33,8 +33,9 @@ def change(spark, transaction_id: str, name: str, removed: bool = False) -> dict
 @pytest.mark.parametrize("fold_bytes", [0, 1 << 20])
 def test_upserts_replace_insert_delete_and_revive(spark, source, output, monkeypatch, fold_bytes):
     monkeypatch.setattr(store_module, "FOLD_BYTES", fold_bytes)
+    monkeypatch.setattr(store_module, "MAX_CHANGE_FOLDERS", 3)
     store = Store.for_job(spark, source, output)
-    for step in (("t1", "", True), ("t2", "", True), ("t3", "Three"), ("t1", "Back")):
+    for step in (("t2", "Edited"), ("t1", "", True), ("t2", "", True), ("t3", "Three"), ("t1", "Back")):
         store.publish("edit", upsert=change(spark, *step))
     assert stored(spark, output, "ledger", "transaction_id", "name") == [("t1", "Back"), ("t3", "Three")]
     assert stored(spark, source, "ledger", "name") == ["One", "Two"]
