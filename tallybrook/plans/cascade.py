@@ -31,8 +31,8 @@ _NEEDS_MATCH = f"NOT (unreadable OR bank_known OR raw_known) AND length(cleaned_
 
 def probe_names(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """The distinct `probe` keys of the rows' cleaned names, materialized."""
-    names = rows.select(raw_name().alias("name")).distinct().withColumn("merchant_name", F.lit(""))
-    cleaned = names.select(stripped_name(rules).alias("cleaned")).where(F.length("cleaned") >= MIN_NAME_LENGTH)
+    names = rows.select(raw_name().alias("name")).distinct()
+    cleaned = names.select(stripped_name(rules, "name").alias("cleaned")).where(F.length("cleaned") >= MIN_NAME_LENGTH)
     return materialize(cleaned.select(name_key("cleaned").alias("probe")).distinct())
 
 
@@ -62,7 +62,12 @@ def _open_probes(rows: DataFrame) -> DataFrame:
 
 
 def _evidence(rows: DataFrame, merchants: DataFrame, search_answers: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each row's keys, and what the stored directory and the search answers say about them."""
+    """Each row's keys, and what the stored directory and the search answers say about them.
+
+    `bank_key` and `raw_key` are the keys of its two names, and `bank_known` and `raw_known` tell whether a
+    merchant has them. `probe` is the key of its cleaned name, with the closest merchant's key as `target`,
+    their `score`, and the `search_confidence` if a search found it. `unreadable` names are wholly masked.
+    """
     keyed = rows.select(
         *CARRIED,
         raw_name().alias("raw_name"),

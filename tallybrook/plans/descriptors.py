@@ -47,9 +47,9 @@ def _confidence(levels: dict[str, float]) -> Column:
     return F.expr(f"CASE method {cases} ELSE 0D END")
 
 
-def stripped_name(rules: DataFrame) -> Column:
-    """The raw name without processor prefixes."""
-    return strip_prefixes(raw_name(), ordered_rules(rules, "strip_prefix"))
+def stripped_name(rules: DataFrame, column: str | None = None) -> Column:
+    """The raw name, or the text in `column`, without processor prefixes."""
+    return strip_prefixes(column or raw_name(), ordered_rules(rules, "strip_prefix"))
 
 
 def source_category() -> Column:

@@ -17,6 +17,11 @@ from tallybrook.sources.store import Store, read_tables
 SKETCH_BITS = 14
 
 
+def _largest_first(counts: DataFrame) -> DataFrame:
+    group, count = counts.columns
+    return counts.orderBy(F.desc(count), group)
+
+
 def enrichment_summary(spark: SparkSession, source: str) -> DataFrame:
     """One row on the whole store: its size, its freshness, and how much of it is linked how confidently."""
     ledger, links, merchants = read_tables(spark, source, "ledger", "transaction_merchants", "merchants")
@@ -42,14 +47,15 @@ def enrichment_summary(spark: SparkSession, source: str) -> DataFrame:
 def links_by_method(spark: SparkSession, source: str) -> DataFrame:
     """How many links each matching method made."""
     (links,) = read_tables(spark, source, "transaction_merchants")
-    return links.groupBy("match_method").agg(F.count("*").alias("link_count"))
+    return _largest_first(links.groupBy("match_method").agg(F.count("*").alias("link_count")))
 
 
 def transactions_by_category(spark: SparkSession, source: str) -> DataFrame:
     """The exact number of distinct transactions linked into each merchant category."""
     links, merchants = read_tables(spark, source, "transaction_merchants", "merchants")
     categorized = links_to(links, merchants.select("id", "category"))
-    return categorized.groupBy("category").agg(F.count_distinct("transaction_id").alias("transaction_count"))
+    transactions = F.count_distinct("transaction_id").alias("transaction_count")
+    return _largest_first(categorized.groupBy("category").agg(transactions))
 
 
 def approx_category_reach(spark: SparkSession, source: str) -> DataFrame:
@@ -67,7 +73,7 @@ def unlinked_by_source_category(spark: SparkSession, source: str) -> DataFrame:
     """The backlog of unlinked transactions, by the bank's category."""
     backlog = unlinked(*read_tables(spark, source, "ledger", "transaction_merchants"))
     category = F.coalesce(non_empty("personal_finance_category"), F.lit("Unknown")).alias("category")
-    return backlog.groupBy(category).agg(F.count("*").alias("transaction_count"))
+    return _largest_first(backlog.groupBy(category).agg(F.count("*").alias("transaction_count")))
 
 
 def recent_runs(spark: SparkSession, source: str, *, limit: int = 5) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybrook.operators.joins import union_all
+from tallybrook.sources.schemas import QUARANTINE
 from tallybrook.sources.store import Store
 
 
@@ -13,9 +14,8 @@ def set_aside(
     rows: DataFrame, origin: str, record_id: str, content: Column | str, part: Column | str | None = None
 ) -> DataFrame:
     """Quarantine rows for those of `rows` that have a `problem`. `part` names a piece of the record."""
-    return rows.where("problem IS NOT NULL").select(
-        F.lit(origin), record_id, F.lit("") if part is None else part, "problem", content
-    ).toDF("origin", "record_id", "part", "reason", "content")
+    values = (F.lit(origin), record_id, F.lit("") if part is None else part, "problem", content)
+    return rows.where("problem IS NOT NULL").select(*values).toDF(*QUARANTINE)
 
 
 def newly_quarantined(store: Store, *findings: DataFrame) -> DataFrame:

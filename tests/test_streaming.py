@@ -1,4 +1,4 @@
-"""Streams that are fed late and repeated files, crash on the way and resume."""
+"""Streams that are fed late and repeated files, crash on the way and resume. The broken input is made up."""
 
 from __future__ import annotations
 
