@@ -72,38 +72,32 @@ def with_verdict(rows: DataFrame, rules: DataFrame) -> DataFrame:
     prefixes = ordered_rules(rules, "expand_prefix")
     mappings = dictionary(rules, "name_mapping").where("NOT startswith(term, '_')")
     mappings = mappings.selectExpr("term AS raw_name", "struct(maps_to) AS _mapping")
-
-    def verdict(method: str, name: Column | None = None) -> Column:
-        name = F.lit(None).cast("string") if name is None else name
-        return F.struct(F.lit(method).alias("method"), name.alias("resolved_name"))
-
-    def by_expansion(text: Column, decide) -> Column:
-        return F.transform(F.array(expand_prefixes(text, prefixes)), decide)[0]
-
-    def from_base(expanded: Column) -> Column:
-        readable = (F.length(base) > 2) & (expanded != "")
-        return F.when(readable, verdict("redacted_base", expanded)).otherwise(verdict("redacted"))
-
-    def from_statement(expanded: Column) -> Column:
-        return (
-            F.when((F.length(expanded) >= 2) & is_redacted("raw_name"), by_expansion(base, from_base))
-            .when(F.length(expanded) > 2, verdict("parsed", expanded))
-            .otherwise(verdict("unresolvable"))
-        )
-
-    base, bank_name = unmasked_base("raw_name"), trim("merchant_name")
+    bank_name, base = trim("merchant_name"), unmasked_base("raw_name")
     looks_clean = (F.length("merchant_name") > 2) & ~is_redacted(bank_name) & ~bank_name.rlike(PROCESSOR_CODE)
-    decided = (
-        F.when(F.col("raw_name") == "", verdict("empty"))
-        .when(F.isnotnull("_mapping"), verdict("mapping", F.col("_mapping.maps_to")))
-        .when(looks_clean, verdict("already_clean", bank_name))
-        .otherwise(by_expansion(F.col("raw_name"), from_statement))
+    undecided = F.expr("_mapping IS NULL AND _clean_name IS NULL")
+    cases = {
+        "raw_name = ''": ("empty", "NULL"),
+        "_mapping IS NOT NULL": ("mapping", "_mapping.maps_to"),
+        "_clean_name IS NOT NULL": ("already_clean", "_clean_name"),
+        "length(_expanded) < 2": ("unresolvable", "NULL"),
+        "_expanded_base != ''": ("redacted_base", "_expanded_base"),
+        "_masked": ("redacted", "NULL"),
+        "length(_expanded) > 2": ("parsed", "_expanded"),
+        "true": ("unresolvable", "NULL"),
+    }
+    first_fitting = " ".join(
+        f"WHEN {test} THEN struct('{method}' AS method, string({name}) AS resolved_name)"
+        for test, (method, name) in cases.items()
     )
+    # Expanding is the costly part, so it is only done for the rows whose verdict can depend on it.
     return (
         lookup(rows.withColumn("raw_name", raw_name()), mappings, "raw_name")
-        .select("*", F.inline(F.array(decided)))
+        .withColumn("_clean_name", F.when(looks_clean, bank_name))
+        .withColumn("_masked", undecided & is_redacted("raw_name"))
+        .withColumn("_expanded", F.when(undecided, expand_prefixes("raw_name", prefixes)))
+        .withColumn("_expanded_base", F.when(F.col("_masked") & (F.length(base) > 2), expand_prefixes(base, prefixes)))
+        .selectExpr(*rows.columns, "raw_name", f"inline(array(CASE {first_fitting} END))")
         .withColumn("confidence", _confidence(VERDICT_CONFIDENCE))
-        .drop("_mapping")
     )
 
 

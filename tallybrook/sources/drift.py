@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from tallybrook.sources.files import Folder
+from tallybrook.sources.files import Folder, format_of
 from tallybrook.sources.schemas import TABLES, ddl
 from tallybrook.sources.store import Store
 
@@ -31,9 +31,11 @@ def _types(schema: StructType) -> dict[str, str]:
 
 
 def find_drift(spark: SparkSession, table: str, path: str) -> Drift:
-    """Compare the Parquet footers under `path` with the table's layout."""
+    """Compare the Parquet footers under `path` with the table's layout. Text files are checked as they are read."""
     if not Folder(spark, path).exists():
         raise SchemaError(f"The table {table} is missing at {path}")
+    if format_of(path) != "parquet":
+        return Drift(path, [], [], [])
     declared = _types(StructType.fromDDL(ddl(TABLES[table].columns)))
     stored = _types(spark.read.option("mergeSchema", True).parquet(path).schema)
     return Drift(

@@ -6,6 +6,19 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# The formats that tables are read from. A row that does not fit its layout is an error, not a row of nulls.
+READER_OPTIONS = {
+    "parquet": {},
+    "json": {"mode": "FAILFAST"},
+    "csv": {"mode": "FAILFAST", "header": "true", "enforceSchema": "false", "escape": '"'},
+}
+
+
+def format_of(path: str, default: str = "parquet") -> str:
+    """The format that a file's or folder's extension names."""
+    extension = path.rstrip("/").rpartition(".")[2]
+    return extension if extension in READER_OPTIONS else default
+
 
 class Folder:
     """A folder on a Hadoop file system. Names are relative to it; nothing is ever deleted."""

@@ -1,8 +1,8 @@
 """Reading tables, and publishing changes to several of them wholly or not at all.
 
-A plain folder of `<table>.parquet` files is a store. Jobs never touch those files. They write Parquet
-or JSON lines into new folders under their output location and then add one small file to `_commits/`,
-which lists the folders that make up each table. A job that stops before that has changed nothing.
+A plain folder of `<table>.parquet`, `.json` or `.csv` files is a store. Jobs never touch those files. They
+write Parquet or JSON lines into new folders under their output location and then add one small file to
+`_commits/`, which lists the folders that make up each table. A job that stops before that has changed nothing.
 
 Upserts are kept beside a table as folders of changed rows, so a daily sync writes its changes and not
 the ledger. The table is rewritten once those folders have grown large.
@@ -16,6 +16,7 @@ from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 from functools import cached_property, partial
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
@@ -27,7 +28,7 @@ from tallybrook.operators.joins import apply_changes, union_all
 from tallybrook.operators.keyed import top_per_key
 from tallybrook.session import fresh_folder
 from tallybrook.sources.buckets import BUCKET_KEY, aligned, read_bucketed, write_bucketed
-from tallybrook.sources.files import Folder
+from tallybrook.sources.files import READER_OPTIONS, Folder, format_of
 from tallybrook.sources.schemas import Table, conform, ddl, table_named
 
 # A table absorbs its changed rows when they exceed both this size and this share of the table.
@@ -229,13 +230,17 @@ class Store:
         return self._source._buckets(name) if self._source and parts.extends_source else parts.buckets
 
     def _own_folders(self, name: str) -> list[str]:
-        parts, plain = self._parts(name), f"{name}.{table_named(name).format}"
-        has_plain = parts.extends_source and not self._source and self.folder.exists(plain)
-        return [plain, *parts.folders] if has_plain else list(parts.folders)
+        parts = self._parts(name)
+        landed = [f"{name}.{kind}" for kind in READER_OPTIONS] if parts.extends_source and not self._source else []
+        return [*filter(self.folder.exists, landed), *parts.folders]
 
     def _scan(self, name: str, columns: dict[str, Layout], folders: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(ddl(columns)).format(table_named(name).format)
-        return aligned(reader.load([self.folder.path(folder) for folder in folders]), self._buckets(name))
+        by_format = groupby(folders, lambda folder: format_of(folder, table_named(name).format))
+        scans = (
+            self.spark.read.load(list(map(self.folder.path, alike)), kind, ddl(columns), **READER_OPTIONS[kind])
+            for kind, alike in by_format
+        )
+        return aligned(union_all(scans), self._buckets(name))
 
     def _changes(self, name: str) -> DataFrame:
         folders = self._parts(name).changes

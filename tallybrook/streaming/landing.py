@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallybrook.sources.files import Folder
+from tallybrook.sources.files import READER_OPTIONS, Folder, format_of
 from tallybrook.sources.schemas import TABLES, ddl
 from tallybrook.sources.store import Store
 
@@ -29,7 +29,7 @@ def _replay_files(store: Store, table: str) -> Folder:
 
 
 def landed(store: Store, table: str, landing: str | None) -> DataFrame:
-    """A stream of the Parquet files, in the table's layout, that arrive under `landing`.
+    """A stream of the table's files that arrive under `landing`: Parquet, unless its name ends in .json or .csv.
 
     Without `landing` the stored table is replayed, in several batches and in no particular order, to try
     a stream out on history.
@@ -40,7 +40,8 @@ def landed(store: Store, table: str, landing: str | None) -> DataFrame:
         landing, batch_bytes = replay.uri, min(batch_bytes, int(replay.size() / (REPLAY_PARTS - 0.5)) + 1)
     # By default Spark passes over a file that is a week older than the newest one.
     options = {"recursiveFileLookup": True, "maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d"}
-    return store.spark.readStream.schema(ddl(TABLES[table].columns)).options(**options).parquet(landing)
+    kind = format_of(landing)
+    return store.spark.readStream.load(landing, kind, ddl(TABLES[table].columns), **options, **READER_OPTIONS[kind])
 
 
 def run_into_store(

@@ -81,6 +81,16 @@ def test_wrong_locations_are_errors_but_derived_tables_start_empty(spark, source
         Store.for_job(spark, str(tmp_path), output)
 
 
+def test_tables_may_land_as_json_lines_or_csv(spark, source):
+    Path(source, "ledger.json").write_text('{"transaction_id": "t3", "name": "Three", "amount": 1.5}\n')
+    Path(source, "rule_entries.csv").write_text('rule_id,rule_set,term,maps_to,detail\n1,strip_prefix,"A ""B"" ",,\n')
+    assert stored(spark, source, "ledger", "name", "amount") == [("One", 10), ("Three", 1.5), ("Two", 10)]
+    assert stored(spark, source, "rule_entries", "term", "maps_to") == [('A "B" ', None)]
+    Path(source, "ledger.json").write_text('{"transaction_id": "t3", "amount": "much"}\n')
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        stored(spark, source, "ledger", "amount")
+
+
 def test_a_cluster_needs_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import date
+import json
+from datetime import date, datetime
 from itertools import count
 from unittest.mock import patch
 
@@ -79,6 +80,15 @@ def test_a_late_page_neither_overwrites_nor_revives(spark, source, output, land)
     assert stored(spark, output, "quarantine", "record_id") == [3]
 
 
+def test_pages_may_land_as_json_lines(spark, source, output, tmp_path):
+    folder = tmp_path / "pages.json"
+    folder.mkdir()
+    (folder / "1").write_text(json.dumps(NEWER, default=datetime.isoformat))
+    assert values(
+        feed.stream_sync_ledger(spark, source, output, landing=str(folder)), "transaction_id"
+    ) == ["t0", "t1", "t3"]
+
+
 def test_transaction_state_survives_a_restart(spark, source, output, land):
     crash_after_commit(lambda: feed.stream_transaction_state(spark, source, output, landing=land("bank_pages", NEWER)))
     assert stored(spark, output, "transaction_states", "state") == ["posted", "posted", "removed"]
