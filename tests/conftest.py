@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
         "spark.default.parallelism": "2",
         "spark.sql.shuffle.partitions": "2",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.ui.explainMode": "simple",
         "spark.stage.maxConsecutiveAttempts": "30",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
