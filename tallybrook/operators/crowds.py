@@ -1,6 +1,6 @@
 """Crowds: large families of names that differ only in a store or order number.
 
-Nearly all pairs within a crowd are similar, so listing them is quadratic. Callers of the similarity join
+Many of the pairs within a crowd are similar, so listing them is quadratic. Callers of the similarity join
 check for crowds first and, where there is one, settle most of it by cheaper means. Their results are
 the same either way.
 """

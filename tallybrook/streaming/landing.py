@@ -11,8 +11,8 @@ from tallybrook.sources.files import READER_OPTIONS, Folder, format_of
 from tallybrook.sources.schemas import TABLES, ddl
 from tallybrook.sources.store import Store
 
-# A batch reads at most this many bytes of landed files. Streams run without adaptive execution, so this
-# is also what bounds the task of a hot key.
+# A batch reads at most this many bytes of landed files. Stateful streams run without adaptive execution,
+# so this is also what bounds the task of a hot key.
 BATCH_BYTES_SETTING = "spark.tallybrook.batchBytes"
 DEFAULT_BATCH_BYTES = 1 << 30
 
@@ -59,6 +59,9 @@ def run_into_store(
     stream ends when all landed files are read, or keeps looking `every` so often, such as '1 minute'.
     Returns the store as the stream left it.
     """
+    progress = f"_streams/{name}"
+    if store.mark(name) >= 0 and not store.folder.exists(progress):
+        raise FileNotFoundError(f"{store.folder.path(progress)} is gone; new batches would be taken for old ones")
 
     def once(batch: DataFrame, batch_id: int) -> None:
         current = store.reopened(batch.sparkSession)
@@ -70,7 +73,7 @@ def run_into_store(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = rows.writeStream.outputMode(mode).foreachBatch(once).trigger(**trigger)
-    query = writer.option("checkpointLocation", store.folder.path(f"_streams/{name}")).start()
+    query = writer.option("checkpointLocation", store.folder.path(progress)).start()
     try:
         query.awaitTermination()
     finally:

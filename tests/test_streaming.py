@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from itertools import count
 from unittest.mock import patch
@@ -47,7 +49,8 @@ def land(tmp_path):
         folder = tmp_path / "landing" / table
         folder.mkdir(parents=True, exist_ok=True)
         number = next(numbers)
-        pq.write_table(arrow_table(table, list(rows), first_id=100 * number), folder / f"{number}.parquet")
+        pq.write_table(arrow_table(table, list(rows), first_id=100 * number), tmp_path / "arriving")
+        (tmp_path / "arriving").rename(folder / f"{number}.parquet")
         return str(folder)
 
     return drop
@@ -89,6 +92,33 @@ def test_pages_may_land_as_json_lines(spark, source, output, tmp_path):
     ) == ["t0", "t1", "t3"]
 
 
+def test_a_stream_refuses_to_start_over_without_its_progress(spark, source, output, land):
+    Store.for_job(spark, source, output).publish("stream_sync_ledger", mark=4)
+    with pytest.raises(FileNotFoundError, match="_streams"):
+        feed.stream_sync_ledger(spark, source, output, landing=land("bank_pages", NEWER))
+
+
+def test_a_stream_keeps_running_until_it_is_stopped(spark, source, output, land):
+    def wait_for_batch(number: int) -> None:
+        deadline = time.monotonic() + 120
+        while Store.for_job(spark, source, output).mark("stream_spending_windows") < number:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    landing = land("ledger", transaction("t1"))
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_spending_windows, spark, source, output, landing=landing, every="1 second")
+        try:
+            wait_for_batch(0)
+            land("ledger", transaction("t2"))
+            wait_for_batch(1)
+            spark.streams.active[0].processAllAvailable()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert values(running.result(), "grain", "total_spent") == [("day", 20), ("week", 20)]
+
+
 def test_transaction_state_survives_a_restart(spark, source, output, land):
     crash_after_commit(lambda: feed.stream_transaction_state(spark, source, output, landing=land("bank_pages", NEWER)))
     assert stored(spark, output, "transaction_states", "state") == ["posted", "posted", "removed"]
