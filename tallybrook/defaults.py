@@ -2,8 +2,8 @@
 
 from datetime import date
 
-# Library calls never read the calendar, so that a rerun gives the same answer. A scheduler passes
-# its own day; the command line passes today's.
+# The present day is a parameter and not read from the clock, so that a rerun gives the same answer.
+# A scheduler passes its own day; the command line passes today's.
 AS_OF = date(2026, 10, 22)
 RUN_DATE = date(2026, 10, 21)
 

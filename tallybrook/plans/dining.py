@@ -61,7 +61,10 @@ def venue_items(venues: DataFrame, day: date) -> DataFrame:
         F.col("earlier_city").alias("city"),
         or_empty("place.summary").alias("summary"),
         F.round("avg_amount", 2).alias("avg_amount"),
+        F.lit(True).alias("enriched"),
         F.lit(day).alias("enriched_at"),
+        F.col("visit_count").alias("signal_count"),
+        F.array_compact(F.array("first_visit", "last_visit")).alias("visit_dates"),
         F.struct(food_types().alias("cuisine"), price, neighborhood, rating).alias("metadata"),
     )
 

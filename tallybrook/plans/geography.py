@@ -60,7 +60,7 @@ def merchant_master(ledger: DataFrame, place_answers: DataFrame, rules: DataFram
     """One row per business in the ledger, known by the bank's id or else by name, with its best geography."""
     bank_name = trim("merchant_name")
     label = F.when(~bank_name.isin("", NO_NAME), bank_name).otherwise(or_empty(trim("name")))
-    by_name = F.concat_ws("", F.lit(_UNNAMED), name_key(label))
+    by_name = F.concat(F.lit(_UNNAMED), name_key(label))
     identity = F.coalesce(F.concat(F.lit("entity:"), "merchant_entity_id"), by_name).alias("identity")
     businesses = ledger.groupBy(identity).agg(
         F.min_by(label, newest_first()).alias("display_name"),
@@ -70,6 +70,7 @@ def merchant_master(ledger: DataFrame, place_answers: DataFrame, rules: DataFram
     texts = ledger.select("transaction_id", "date", "name", "merchant_name", "merchant_entity_id")
     newest_hint = F.min_by(F.struct("city", "state"), F.struct(newest_first(), "preference"))
     hints = locale_mentions(texts, rules).groupBy(identity).agg(newest_hint.alias("hint"))
+    # Materialized before the filter, which Spark would else move down to key every ledger row a second time.
     hinted = materialize(businesses.join(hints, "identity", "left")).where(F.col("identity") != _UNNAMED)
     keyed = hinted.withColumn("term", name_key("display_name"))
     flagged = with_key_flag(keyed, dictionary(rules, "national"), "term", "national")

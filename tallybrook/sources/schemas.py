@@ -127,7 +127,10 @@ VENUE_ITEM = {
     "first_visit": "date",
     "last_visit": "date",
     "avg_amount": "double",
+    "enriched": "boolean",
     "enriched_at": "date",
+    "signal_count": "bigint",
+    "visit_dates": ["date"],
     "metadata": {"cuisine": [TEXT], "price_level": "int", "neighborhood": TEXT, "rating": "double"},
 }
 SIGNAL = {

@@ -13,6 +13,8 @@ from tallybrook.jobs import merchants, places
 from tallybrook.jobs.calendar import calendar_spending
 from tallybrook.jobs.receipts import load_receipts
 from tallybrook.plans import directory
+from tallybrook.sources import journal
+from tallybrook.sources.store import Store
 from tests.support import (
     account,
     figures,
@@ -83,6 +85,8 @@ def test_food_venues_are_handed_over_once(spark, source, output):
     assert stored(spark, output, "venue_items", *fields) == [
         ("item-joes-cafe", "Joe's Café", pytest.approx(7.505, abs=0.0051), ["cafe"], "Reno")
     ]
+    items = journal.read_entries(Store(spark, output), "venue_items")
+    assert values(items, "venue_name", "visit_dates") == [(" WOK ", None), ("Joe's Café", [date(2026, 9, 1)] * 2)]
     assert stored(spark, output, "signals", "visit_count", "strength", "created_at") == [(2, 0.6, date(2026, 10, 5))]
     assert stored(spark, output, "merchants", "id", "source") == [(1, "google_places"), (2, "parsed"), (3, "parsed")]
 
