@@ -28,7 +28,7 @@ _ROW_BYTES = 64
 
 # A common signature is spread over tasks in tiles of so many held by so many streamed names. One name
 # in so many is counted to find such signatures, which only affects the balance of the work.
-TILE = (2_000, 20_000)
+TILE = (1_000, 4_000)
 COUNTED_ONE_IN = 50
 
 # Two 64-bit words count a name's characters in unary, each character in a lane of so many bits.
