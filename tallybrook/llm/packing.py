@@ -175,3 +175,15 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, packing: Packing =
     tokenized = tokenize_documents(documents, tokenizer_file).withColumn("shard", shard)
     ordered = tokenized.repartitionById(shards, "shard").sortWithinPartitions("doc_id", "ids")
     return map_batches(ordered, pack, SEQUENCES)
+
+
+def unpack_pieces(sequences: DataFrame) -> DataFrame:
+    """A row for each piece of packed `sequences`, with the `ids` that lie at its place and their checksum."""
+
+    def with_ids(piece: Column) -> Column:
+        first, size = TOKEN.itemsize * piece.offset + 1, TOKEN.itemsize * piece["length"]
+        return piece.withField("ids", F.substring("ids", first.cast("int"), size.cast("int")))
+
+    pieces = sequences.select("sequence_id", F.inline(F.transform("pieces", with_ids)))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")

@@ -7,16 +7,32 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybrook.llm.byte_bpe import decode_documents, encode_documents
+from tallybrook.llm.chat_format import Template, format_chat_log
 from tallybrook.llm.corpus import ids_and_texts, read_table
-from tallybrook.llm.packing import pack_documents
+from tallybrook.llm.near_dedup import Likeness, near_duplicate_groups
+from tallybrook.llm.packing import pack_documents, unpack_pieces
+from tallybrook.llm.quality_classifier import fit_quality_model, score_quality
+from tallybrook.llm.quality_rules import judge_documents
 from tallybrook.llm.secret_scan import BASE_RULES, scan_secrets
+from tallybrook.llm.suffix_dedup import find_repeats
+from tallybrook.llm.top_k_search import quantize, top_k_search
+from tallybrook.llm.url_filter import fit_url_model, judge_urls
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
+# Host, path prefix and verdict.
+URL_RULES = (
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -39,21 +55,10 @@ def secret_findings(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def piece_digests(sequences: DataFrame) -> DataFrame:
-    """A row for each piece of packed `sequences`, with the checksum of the ids that lie at its place."""
-
-    def with_checksum(piece: Column) -> Column:
-        ids = F.substring("ids", (4 * piece.offset + 1).cast("int"), (4 * piece["length"]).cast("int"))
-        return piece.withField("ids_crc32", F.crc32(ids))
-
-    pieces = sequences.select("sequence_id", F.inline(F.transform("pieces", with_checksum)))
-    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
-
-
 def packed_pieces(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
     """Where each piece of each document lies once the corpus is packed into sequences of 2,048 tokens."""
     documents = read_table(spark, source, "documents")
-    return piece_digests(pack_documents(documents, tokenizer_file(PACKING_TOKENIZER, tokenizers)))
+    return unpack_pieces(pack_documents(documents, tokenizer_file(PACKING_TOKENIZER, tokenizers))).drop("ids")
 
 
 def byte_bpe_round_trip(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
@@ -66,3 +71,67 @@ def byte_bpe_round_trip(spark: SparkSession, source: str, tokenizers: str | None
         "ids",
     )
     return decode_documents(encoded, ranks).withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+
+
+def quality_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's score by a classifier that is trained on the corpus's own weak labels."""
+    documents = read_table(spark, source, "documents")
+    return score_quality(documents, fit_quality_model(documents))
+
+
+def nearest_vectors(spark: SparkSession, source: str) -> DataFrame:
+    """For each embedding whose id is a multiple of 20, the 20 others with the highest inner product, in 64ths."""
+    vectors = read_table(spark, source, "embeddings").select("vec_id", quantize(F.col("embedding"), 64).alias("vector"))
+    return top_k_search(vectors.where("vec_id % 20 = 0"), vectors, k=20)
+
+
+def url_verdicts(pages: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Each page's verdict by `URL_RULES`, or else by a model of the `labelled` URLs."""
+    rules = pages.sparkSession.createDataFrame(pa.table(list(zip(*URL_RULES)), names=["host", "path", "verdict"]))
+    return judge_urls(pages, rules, fit_url_model(labelled))
+
+
+def repeated_substrings(spark: SparkSession, source: str) -> DataFrame:
+    """For each document, how much of it repeats earlier strings of 100 bytes, and the digest of the rest."""
+    return find_repeats(ids_and_texts(read_table(spark, source, "documents")), length=100).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(remaining) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(remaining, 256) AS kept_sha256",
+    )
+
+
+def near_duplicates(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's group of near copies, by three-word shingles and a similarity of 85%."""
+    return near_duplicate_groups(read_table(spark, source, "documents"), Likeness(words=3, percent=85))
+
+
+def chat_digests(events: DataFrame, template: Template = Template()) -> DataFrame:
+    """Format a chat log, and read counts and digests of each conversation's turns and loss text back from it.
+
+    A digest is sequential, so here, unlike in formatting, each conversation has to fit one row.
+    """
+    formatted = F.col("formatted")
+    turns = F.transform(template.read_turns(formatted), lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))
+    loss = template.read_loss_text(formatted, F.col("loss_spans"))
+    parts = format_chat_log(events, template).groupBy("conv_id").agg(
+        F.sort_array(F.collect_list(F.struct("part", turns.alias("turns"), loss.alias("loss")))).alias("parts"),
+        F.sum(F.length(formatted)).alias("formatted_chars"),
+    )
+    return parts.selectExpr(
+        "conv_id",
+        "bigint(size(flatten(parts.turns))) AS n_turns",
+        "sha2(array_join(flatten(parts.turns), ''), 256) AS turns_sha256",
+        "bigint(length(array_join(parts.loss, ''))) AS loss_chars",
+        "sha2(array_join(parts.loss, ''), 256) AS loss_sha256",
+        "formatted_chars",
+    )
+
+
+def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's word and repetition counts, its boilerplate lines, and whether the quality rules keep it."""
+    judged = judge_documents(read_table(spark, source, "documents"))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    removed = ("bigint(size(removed_lines)) AS n_removed_lines", "removed_chars")
+    return judged.selectExpr("doc_id", *counts, "base_failed", "kept", *removed)
