@@ -14,7 +14,7 @@ from tallybrook.operators.keyed import last_per_key
 from tallybrook.plans import feed
 from tallybrook.plans.ledger import activity_per_institution
 from tallybrook.session import materialize, stage
-from tallybrook.sources.pages import balance_entries, distinct_pages, page_entries, rejected_input
+from tallybrook.sources.pages import bad_pages, balance_entries, distinct_pages, page_entries, rejected_input
 from tallybrook.sources.quarantine import newly_quarantined
 from tallybrook.sources.schemas import LEDGER, SYNC_PROGRESS, TABLES
 from tallybrook.sources.store import Store
@@ -29,7 +29,9 @@ def _snapshotted(accounts: DataFrame) -> DataFrame:
     return accounts.where("source_page_id IS NOT NULL")
 
 
-def apply_pages(store: Store, pages: DataFrame, job: str, *, balances: bool = False, mark: int | None = None) -> None:
+def apply_pages(
+    store: Store, pages: DataFrame, job: str, *, balances: bool = False, rewrite: bool = False, mark: int | None = None
+) -> None:
     """Publish, in one commit, the effect of those sync pages that the store has not applied yet.
 
     Pages may come in any order and more than once: an entry only reaches the ledger if the change log
@@ -38,7 +40,7 @@ def apply_pages(store: Store, pages: DataFrame, job: str, *, balances: bool = Fa
     """
     accounts, synced, log, progress = store.read_all("accounts", "synced_pages", "change_log", "sync_progress")
     endpoints = ["sync", "balance"] if balances else ["sync"]
-    fresh = without_ids(distinct_pages(pages, *endpoints), _from_first_of(pages, synced), "page_id")
+    fresh = distinct_pages(without_ids(pages, _from_first_of(pages, synced), "page_id"), *endpoints)
     judged = materialize(feed.judge_entries(page_entries(fresh, keep_pages_without_entries=True), accounts))
     changes, one_per_page = feed.accepted(judged), judged.where("coalesce(ordinal, 0) = 0")
     cursors = one_per_page.where("endpoint = 'sync' AND status = 'good'").select(*SYNC_PROGRESS)
@@ -47,7 +49,7 @@ def apply_pages(store: Store, pages: DataFrame, job: str, *, balances: bool = Fa
         "sync_progress": feed.not_superseded(last_per_key(cursors, "item_id", "page_id"), progress, "item_id"),
     }
     if balances:
-        upserts["accounts"] = _snapshotted(feed.latest_balances(accounts, balance_entries(pages)))
+        upserts["account_balances"] = _snapshotted(feed.latest_balances(accounts, balance_entries(pages)))
     store.publish(
         job,
         append={
@@ -56,26 +58,28 @@ def apply_pages(store: Store, pages: DataFrame, job: str, *, balances: bool = Fa
             "quarantine": newly_quarantined(store, rejected_input(judged)),
         },
         upsert=upserts,
+        rewrite=["ledger"] if rewrite else [],
         report=[counts_by(judged, "entries", F.coalesce("problem", "list_name", F.lit("page_without_entries")))],
         mark=mark,
     )
 
 
-def run_sync(store: Store) -> None:
+def run_sync(store: Store, rewrite: bool = False) -> None:
     pages, synced = store.read_all("bank_pages", "synced_pages")
     if store.file_sets("synced_pages"):
         pages = _from_first_of(lacking_key(pages.where("endpoint IN ('sync', 'balance')"), synced, "page_id"), pages)
-    apply_pages(store, pages, "sync_ledger", balances=True)
+    apply_pages(store, pages, "sync_ledger", balances=True, rewrite=rewrite)
 
 
-def sync_ledger(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def sync_ledger(spark: SparkSession, source: str, output: str | None = None, *, rewrite: bool = False) -> DataFrame:
     """Apply the change feed to the ledger and refresh the balances. Returns the current ledger.
 
     Accepted entries are also appended to `change_log`, which is never rewritten; bad pages and rejected
-    entries go to `quarantine`, and each connection's cursor to `sync_progress`.
+    entries go to `quarantine`, and each connection's cursor to `sync_progress`. Only the changed transactions
+    are written, unless `rewrite` asks for the whole ledger as one folder of plain Parquet.
     """
     store = Store.for_job(spark, source, output)
-    run_sync(store)
+    run_sync(store, rewrite)
     return store.read("ledger")
 
 
@@ -84,11 +88,11 @@ def refresh_balances(spark: SparkSession, source: str, output: str | None = None
     store = Store.for_job(spark, source, output)
     accounts = materialize(feed.latest_balances(store.read("accounts"), balance_entries(store.read("bank_pages"))))
     report = totals(accounts, accounts="count(*)", refreshed="count(source_page_id)")
-    store.publish("refresh_balances", upsert={"accounts": _snapshotted(accounts)}, report=[report])
+    store.publish("refresh_balances", upsert={"account_balances": _snapshotted(accounts)}, report=[report])
     return accounts.select("account_id", "item_id", "current_balance", "available_balance", "source_page_id")
 
 
-def run_history_load(store: Store, end_date: date) -> DataFrame:
+def run_history_load(store: Store, end_date: date, rewrite: bool = False) -> DataFrame:
     ledger, accounts, pages = store.read_all("ledger", "accounts", "bank_pages")
     entries = page_entries(distinct_pages(pages, "history"), LEDGER, keep_pages_without_entries=True)
     judged = materialize(feed.judge_entries(entries, accounts, history_end=end_date))
@@ -100,6 +104,7 @@ def run_history_load(store: Store, end_date: date) -> DataFrame:
     store.publish(
         "load_history",
         upsert={"ledger": loaded},
+        rewrite=["ledger"] if rewrite else [],
         append={"quarantine": newly_quarantined(store, rejected_input(judged))},
         report=[
             counts_by(loaded, "outcome"),
@@ -109,12 +114,15 @@ def run_history_load(store: Store, end_date: date) -> DataFrame:
     return merged
 
 
-def load_history(spark: SparkSession, source: str, output: str | None = None, *, end_date: date = AS_OF) -> DataFrame:
+def load_history(
+    spark: SparkSession, source: str, output: str | None = None, *, end_date: date = AS_OF, rewrite: bool = False
+) -> DataFrame:
     """Upsert the 24 months of pulled history up to `end_date`; nothing is deleted.
 
-    Returns the resulting ledger with each row's `outcome`: inserted, replaced or kept.
+    Returns the resulting ledger with each row's `outcome`: inserted, replaced or kept. `rewrite` writes the whole
+    ledger as one folder of plain Parquet, instead of only the pulled rows.
     """
-    return run_history_load(Store.for_job(spark, source, output), end_date)
+    return run_history_load(Store.for_job(spark, source, output), end_date, rewrite)
 
 
 def flatten_bank_records(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -125,6 +133,5 @@ def flatten_bank_records(spark: SparkSession, source: str, output: str | None =
     store = Store.for_job(spark, source, output)
     pages = distinct_pages(store.read("bank_pages"), "sync", "history")
     entries = materialize(page_entries(pages, keep_pages_without_entries=True))
-    bad_pages = rejected_input(entries.withColumn("problem", F.nullif("status", F.lit("good"))))
-    store.publish("flatten_bank_records", append={"quarantine": newly_quarantined(store, bad_pages)})
+    store.publish("flatten_bank_records", append={"quarantine": newly_quarantined(store, bad_pages(entries))})
     return entries.where("ordinal IS NOT NULL").select(*TABLES["change_log"].columns)

@@ -52,7 +52,8 @@ def migrate_table(
     for drift in drifts:
         if drift.retyped or drift.undeclared:
             raise SchemaError(f"Migrating {drift.path} would retype {drift.retyped} and drop {drift.undeclared}")
-    rows = spark.read.schema(ddl(TABLES[table].columns)).parquet(*file_sets) if file_sets else store.read(table)
+    reader = spark.read.schema(ddl(TABLES[table].columns))
+    rows = reader.parquet(*file_sets) if file_sets else store.read(table, with_stale=True)
     missing = F.lit([f"{drift.path}: {column}" for drift in drifts for column in drift.missing]).cast("array<string>")
     report = spark.range(0, 1, 1, 1).select(
         F.lit("missing_column").alias("metric"), F.explode(missing).alias("label"), F.lit(1).alias("value")
@@ -75,12 +76,14 @@ def compact_tables(
     shuffle; 0 undoes that. Returns each table's name and row count.
     """
     store = Store.for_job(spark, source, output)
+    # A landed table stays where it lands; only what jobs have laid over it is rewritten.
+    tables = [TABLES[table].overlay or table for table in tables]
     if logs := [table for table in tables if not TABLES[table].key]:
-        raise ValueError(f"Only tables with a key are rewritten, not {', '.join(logs)}")
+        raise ValueError(f"Only tables with a key are rewritten; logs merge as they grow: {', '.join(logs)}")
     counts = {} if buckets is None else dict.fromkeys(["ledger", "transaction_merchants"], buckets)
 
     def ordered(table: str) -> DataFrame:
-        rows = store.read(table)
+        rows = store.read(table, with_stale=True)
         return rows if counts.get(table) else rows.orderBy(*filter(None, [TABLES[table].order, *TABLES[table].key]))
 
     store.publish("compact_tables", replace={table: ordered(table) for table in tables}, buckets=counts)

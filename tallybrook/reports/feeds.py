@@ -14,7 +14,7 @@ from tallybrook.operators.ordered import with_previous
 from tallybrook.plans import feed
 from tallybrook.plans.ledger import activity, activity_per_institution, with_connection
 from tallybrook.plans.repairs import is_masked
-from tallybrook.session import materialize, stage
+from tallybrook.session import materialize
 from tallybrook.sources.pages import SYNC_LISTS, distinct_pages, page_entries, parse_pages
 from tallybrook.sources.store import read_tables
 
@@ -72,7 +72,7 @@ def stalled_feeds(spark: SparkSession, source: str, *, as_of: date = AS_OF, lag_
     """Whether each connection's data has gone stale, or its feed silent, once all landed pages are applied."""
     ledger, pages, accounts = read_tables(spark, source, "ledger", "bank_pages", "accounts")
     columns = ["transaction_id", "account_id", "date"]
-    judged = stage(feed.judge_entries(feed.sync_entries(pages, columns), accounts))
+    judged = materialize(feed.judge_entries(feed.sync_entries(pages, columns), accounts))
     changes = feed.latest_changes(feed.accepted(judged), columns)
     synced = apply_changes(ledger.select(columns), changes, "transaction_id")
     return (
@@ -95,7 +95,7 @@ def ledger_history_diff(spark: SparkSession, source: str, *, end_date: date = AS
     """Transactions that the ledger missed, that the bank no longer has, or on which the two differ."""
     ledger, pages, accounts = read_tables(spark, source, "ledger", "bank_pages", "accounts")
     history = feed.history_entries(pages, COMPARED_COLUMNS)
-    pulled = stage(feed.accepted(feed.judge_entries(history, accounts, history_end=end_date)))
+    pulled = materialize(feed.accepted(feed.judge_entries(history, accounts, history_end=end_date)))
     compared = F.struct(*COMPARED_COLUMNS)
     theirs = feed.latest_changes(pulled, COMPARED_COLUMNS).select("transaction_id", compared.alias("bank"))
     flagged = with_key_flag(ledger, having_key(accounts, pulled, "item_id"), "account_id", "was_pulled")

@@ -15,7 +15,7 @@ from tallybrook.plans.descriptors import stripped_name
 from tallybrook.plans.dining import DINING_CATEGORIES, GROCERY_CATEGORIES
 from tallybrook.plans.ledger import links_to, links_to_name, named_like, unlinked
 from tallybrook.plans.places import BANK_FOOD_CATEGORY
-from tallybrook.session import stage
+from tallybrook.session import materialize
 from tallybrook.sources.store import read_tables
 
 
@@ -108,7 +108,7 @@ def double_charges(spark: SparkSession, source: str) -> DataFrame:
     settled, charge = ledger.where("pending = 0 AND amount > 0 AND date IS NOT NULL"), ["account_id", "date", "amount"]
     # Counting on the narrow columns first leaves few rows whose names must be keyed and ids listed.
     return (
-        having_key(settled, stage(settled.groupBy(*charge).count().where("count > 1")), charge)
+        having_key(settled, materialize(settled.groupBy(*charge).count().where("count > 1")), charge)
         .groupBy(*charge, name_key(raw_name()).alias("name_key"))
         .agg(
             F.count("*").alias("charge_count"),

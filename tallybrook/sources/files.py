@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -21,16 +23,17 @@ def format_of(path: str, default: str = "parquet") -> str:
 
 
 class Folder:
-    """A folder on a Hadoop file system. Names are relative to it; nothing is ever deleted."""
+    """A folder on a Hadoop file system. Names are relative to it, unless they are full paths with a scheme."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self._spark = spark
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         path = self._new_path(str(location))
         self._fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self.uri = self._fs.makeQualified(path).toString()
 
     def path(self, name: str) -> str:
-        return f"{self.uri}/{name}"
+        return name if re.match(r"[\w+.-]+:/", name) else f"{self.uri}/{name}"
 
     def _locate(self, name: str):
         return self._new_path(self.path(name))
@@ -38,16 +41,18 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._locate(name))
 
-    def count(self, pattern: str) -> int:
-        """How many files or folders fit the glob pattern."""
-        return len(self._fs.globStatus(self._locate(pattern)) or ())
+    def data_files(self, name: str) -> list[str]:
+        """The full paths of the files that Spark would read under a name."""
+        uris = self._spark.read.text(self.path(name)).inputFiles()
+        return sorted(unquote(uri).replace(":///", ":/", 1) for uri in uris)
 
     def size(self, name: str = "") -> int:
         """The bytes under a name; 0 if it does not exist."""
         return self._fs.getContentSummary(self._locate(name)).getLength() if self.exists(name) else 0
 
     def read_text(self, name: str) -> str:
-        stream = self._fs.open(self._locate(name))
+        path = self._locate(name)
+        stream = path.getFileSystem(self._fs.getConf()).open(path)
         try:
             return stream.readAllBytes().decode()
         finally:

@@ -142,3 +142,9 @@ def rejected_input(entries: DataFrame) -> DataFrame:
     """Quarantine rows for the bad pages and for the entries that were given a `problem`."""
     content = F.when(F.isnull("ordinal"), F.col("bad_body")).otherwise(F.to_json(F.struct(*LEDGER)))
     return set_aside(entries, "bank_pages", "page_id", content, F.concat_ws("/", "list_name", "position"))
+
+
+def bad_pages(entries: DataFrame) -> DataFrame:
+    """Quarantine rows for the bad pages among entries that were made with `keep_pages_without_entries`."""
+    judged = entries.withColumn("problem", F.nullif("status", F.lit("good")))
+    return set_aside(judged, "bank_pages", "page_id", "bad_body")

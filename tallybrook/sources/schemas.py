@@ -19,6 +19,7 @@ class Table:
     """`required` tables come from outside and must exist; the others start out empty.
 
     Compacted files are sorted by `order`, so that Parquet's statistics let filters on it skip most rows.
+    The columns of the table `overlay` take the place of a row's own. Rows with a `stale_reason` are kept but not read.
     """
 
     columns: dict[str, Layout]
@@ -26,6 +27,7 @@ class Table:
     format: str = "parquet"
     required: bool = False
     order: str | None = None
+    overlay: str | None = None
 
 
 def ddl(columns: dict[str, Layout]) -> str:
@@ -61,10 +63,12 @@ LEDGER = {
     **_texts("payment_channel personal_finance_category bank_merchant_id merchant_entity_id"),
     **LOCATION,
 }
-ACCOUNTS = {
-    **_texts("account_id item_id institution_name name official_name mask type subtype"),
-    "current_balance": MONEY,
-    "available_balance": MONEY,
+BALANCES = {"current_balance": MONEY, "available_balance": MONEY}
+ACCOUNTS = {**_texts("account_id item_id institution_name name official_name mask type subtype"), **BALANCES}
+BANK_DETAILS = {
+    **_texts("plaid_merchant_id logo_url plaid_postal plaid_country"),
+    "plaid_lat": "double",
+    "plaid_lng": "double",
 }
 MERCHANTS = {
     "id": "bigint",
@@ -73,6 +77,7 @@ MERCHANTS = {
     "created_at": TIME,
     "updated_at": TIME,
     **_texts("merchant_entity_id plaid_city plaid_region geo_source"),
+    **BANK_DETAILS,
 }
 LINKS = {
     "id": "bigint",
@@ -82,6 +87,9 @@ LINKS = {
     "confidence": "double",
     "is_primary": "int",
     "created_at": TIME,
+    "reviewed_at": TIME,
+    "stale_reason": TEXT,
+    "superseded_by": "bigint",
 }
 RUNS = {
     "id": "bigint",
@@ -113,6 +121,7 @@ PLACE = {
 }
 MAIL_BATCHES = {"batch_id": "bigint", "item_id": TEXT, "fetched_at": TIME, "payload": TEXT}
 JOURNAL_LINES = {"line_id": "bigint", "file_name": TEXT, "written_at": TIME, "line": TEXT}
+MODEL_REPLIES = {"reply_id": "bigint", **_texts("transaction_id model"), "received_at": TIME, **_texts("error answer")}
 RULES = {"rule_id": "bigint", **_texts("rule_set term maps_to detail")}
 
 LINE_STAMP = {"line_id": "bigint", "written_at": TIME}
@@ -141,6 +150,7 @@ SIGNAL = {
     "visit_count": "bigint",
     "created_at": "date",
 }
+DECISION = {"decision_id": "bigint", **_texts("transaction_id verdict"), "merchant_id": "bigint"}
 CALENDAR_EVENT = {**_texts("item_id kind title"), "start_date": "date", "end_date": "date"}
 
 CHANGE = {"page_id": "bigint", "list_name": TEXT, "position": "int", "item_id": TEXT, "fetched_at": TIME}
@@ -148,6 +158,14 @@ BANK_EXTRAS = {**_texts("website logo_url"), "counterparties": [_texts("name typ
 SYNC_PROGRESS = {"item_id": TEXT, "page_id": "bigint", "next_cursor": TEXT, "fetched_at": TIME}
 QUARANTINE = {"origin": TEXT, "record_id": "bigint", **_texts("part reason content")}
 NAME_CHANGES = {**_texts("transaction_id old_name name merchant_name"), "changed_at": TIME}
+APPLIED_DECISIONS = {
+    **DECISION,
+    "was_linked": "boolean",
+    "outcome": TEXT,
+    "primary_merchant_id": "bigint",
+    "applied_at": TIME,
+}
+RECEIPT_CHANGES = {**_texts("message_id old_transaction_id transaction_id outcome"), "changed_at": TIME}
 MAIL_MESSAGES = {"message_id": TEXT, "batch_id": "bigint", **_texts("item_id body"), "batch_count": "bigint"}
 RECEIPT_LINES = {
     "id": "bigint",
@@ -198,6 +216,7 @@ FEED_VERDICTS = {
 }
 CATEGORY_PREDICTIONS = {**_texts("transaction_id actual_category predicted_category"), "confidence": "double"}
 MERCHANT_PREDICTIONS = {"transaction_id": TEXT, "predicted_merchant_id": "bigint", "confidence": "double"}
+FEED_CHARGES = {**_texts("transaction_id account_id item_id mask"), "amount": MONEY, "date": "date"}
 CONFIRMATIONS = {"alert_id": "bigint", **_texts("transaction_id item_id"), "amount": MONEY, "date": "date"}
 
 REPORT = Table({**_texts("metric label"), "value": "double"}, format="json")
@@ -205,20 +224,23 @@ REPORT = Table({**_texts("metric label"), "value": "double"}, format="json")
 TABLES = {
     # The ledger, the merchant directory and the links between them.
     "ledger": Table(LEDGER, ("transaction_id",), order="date"),
-    "accounts": Table(ACCOUNTS, ("account_id",), required=True),
+    "account_balances": Table({"account_id": TEXT, **BALANCES}, ("account_id",)),
     "merchants": Table(MERCHANTS, ("id",)),
     "transaction_merchants": Table(LINKS, ("transaction_id", "merchant_id"), order="merchant_id"),
     "enrichment_runs": Table(RUNS, ("id",)),
     # Landed by outside clients and only ever read.
+    "accounts": Table(ACCOUNTS, ("account_id",), required=True, overlay="account_balances"),
     "bank_pages": Table(BANK_PAGES, required=True),
     "bank_alerts": Table(BANK_ALERTS, required=True),
     "search_answers": Table({**ANSWER, "hits": [_texts("title content url")]}),
     "place_answers": Table({**ANSWER, "places": [PLACE]}),
     "mail_batches": Table(MAIL_BATCHES, required=True),
     "journal_lines": Table(JOURNAL_LINES),
+    "model_replies": Table(MODEL_REPLIES),
     "rule_entries": Table(RULES, required=True),
     # Journals; see `sources.journal`.
     "review_queue": Table({**LINE_STAMP, **QUEUED, "reason": TEXT}, format="json"),
+    "review_decisions": Table({**LINE_STAMP, **DECISION}, format="json"),
     "llm_answers": Table({**LINE_STAMP, **QUEUED, "answer": TEXT}, format="json"),
     "venue_items": Table({**LINE_STAMP, **VENUE_ITEM}, format="json"),
     "signals": Table({**LINE_STAMP, **SIGNAL}, format="json"),
@@ -229,10 +251,15 @@ TABLES = {
     "sync_progress": Table(SYNC_PROGRESS, ("item_id",)),
     "quarantine": Table(QUARANTINE, ("origin", "record_id", "part")),
     "name_changes": Table(NAME_CHANGES),
+    "receipt_changes": Table(RECEIPT_CHANGES),
+    "applied_decisions": Table(APPLIED_DECISIONS, ("transaction_id", "decision_id")),
+    "seen_alerts": Table(BANK_ALERTS, ("alert_id",)),
+    "seen_charges": Table(FEED_CHARGES, ("transaction_id", "account_id", "amount", "date")),
     "masked_transactions": Table({**_texts("transaction_id name"), "amount": MONEY, "date": "date"}),
     # Handed to outside clients and other applications.
     "search_requests": Table({"request": TEXT, "transaction_count": "bigint"}, format="json"),
     "llm_prompts": Table({**QUEUED, "cleaned_name": TEXT, "category": [TEXT], "prompt": TEXT}, format="json"),
+    "open_reviews": Table({**LINE_STAMP, **QUEUED, "reason": TEXT}, format="json"),
     "kept_signals": Table({**LINE_STAMP, "venue_key": TEXT, **SIGNAL}, format="json"),
     "passed_signals": Table({**LINE_STAMP, "venue_key": TEXT, **SIGNAL}, format="json"),
     "calendar_spending": Table({"line_id": "bigint", **CALENDAR_EVENT, **SPENDING, "peak_date": "date"}),

@@ -4,61 +4,82 @@ A plain folder of `<table>.parquet`, `.json` or `.csv` files is a store. Jobs ne
 write Parquet or JSON lines into new folders under their output location and then add one small file to
 `_commits/`, which lists the folders that make up each table. A job that stops before that has changed nothing.
 
-Upserts are kept beside a table as folders of changed rows, so a daily sync writes its changes and not
-the ledger. The table is rewritten once those folders have grown large.
+A table that no commit has changed, such as the accounts, is read afresh from the landed folder. The first commit
+that changes a table pins its landed files, so from then on only commits change it.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
-from functools import cached_property, partial
-from itertools import groupby
+from functools import partial
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallybrook.functions.strict_json import Layout
 from tallybrook.operators.joins import apply_changes, union_all
-from tallybrook.operators.keyed import top_per_key
 from tallybrook.session import fresh_folder
 from tallybrook.sources.buckets import BUCKET_KEY, aligned, read_bucketed, write_bucketed
 from tallybrook.sources.files import READER_OPTIONS, Folder, format_of
 from tallybrook.sources.schemas import Table, conform, ddl, table_named
 
-# A table absorbs its changed rows when they exceed both this size and this share of the table.
-FOLD_BYTES = 64 << 20
-FOLD_SHARE = 0.1
-# Until then, this many folders of changed rows are merged into one.
-MAX_CHANGE_FOLDERS = 30
+# Whenever so many appended or upserted folders of one age have gathered, the next write takes them in.
+MERGED_FOLDERS = 8
 
 Frames = Mapping[str, DataFrame]
 
 
 class _Parts(NamedTuple):
-    """What a commit says a table consists of. With `buckets`, the first of its folders is bucketed."""
+    """What a table consists of: its `base`, then the `appended` folders, then the `upserted` ones.
 
-    extends_source: bool = True
-    folders: Sequence[str] = ()
-    changes: Sequence[str] = ()
+    The base is a folder, a file that pins landed files, or '' after clearing. None stands for whatever has landed.
+    """
+
+    base: str | None = None
     buckets: int | None = None
+    appended: Sequence[str] = ()
+    appends: int = 0
+    upserted: Sequence[str] = ()
+    upserts: int = 0
+
+
+_PINNED = "-landed.json"
 
 
 def _commit_file(number: int) -> str:
     return f"_commits/{number:08d}.json"
 
 
-def _change_columns(name: str) -> dict[str, Layout]:
-    return {**table_named(name).columns, "removed": "boolean", "commit": "int"}
+def _last_commit(folder: Folder) -> int:
+    """Commits are numbered without gaps, so the last one is found by bisection and without a listing."""
+    beyond = 1
+    while folder.exists(_commit_file(beyond)):
+        beyond *= 2
+    return bisect_left(range(1, beyond), True, beyond // 2, key=lambda number: not folder.exists(_commit_file(number)))
+
+
+def _staying(folders: Sequence[str], writes: int) -> int:
+    """How many of the oldest folders stay apart from write number `writes`. Merging is like carrying in a counter."""
+    staying = len(folders)
+    while writes % MERGED_FOLDERS == 0:
+        staying, writes = staying - (MERGED_FOLDERS - 1), writes // MERGED_FOLDERS
+    return staying
+
 
+def _change_columns(table: Table) -> dict[str, Layout]:
+    return {**table.columns, "removed": "boolean", "commit": "int"}
 
-def _latest(name: str, changes: DataFrame) -> DataFrame:
-    return top_per_key(changes, table_named(name).key, [F.desc("commit")], 1).drop("rank")
+
+def _latest(table: Table, changes: DataFrame) -> DataFrame:
+    rank = F.rank().over(Window.partitionBy(*table.key).orderBy(F.desc("commit")))
+    return changes.withColumn("rank", rank).where("rank = 1").drop("rank")
 
 
 def _save(rows: DataFrame, table: Table, path: str, buckets: int | None) -> None:
@@ -75,16 +96,19 @@ class Store:
         self.spark = spark
         self.folder = Folder(spark, location)
         self._opened_at = datetime.now(timezone.utc).replace(tzinfo=None)
-        self._commit = self.folder.count("_commits/*.json")
+        self._commit = _last_commit(self.folder)
         source = source and Folder(spark, source).uri
         if self._commit:
             self._manifest = json.loads(self.folder.read_text(_commit_file(self._commit)))
             if source not in (None, self.folder.uri, self._manifest["source"]):
                 raise ValueError(f"{location} builds on {self._manifest['source']}, not on {source}")
+        elif source not in (None, self.folder.uri):
+            self._manifest = Store(spark, source)._as_source()
+        elif self.folder.exists():
+            self._manifest = {"source": None, "landed": None, "tables": {}, "marks": {}}
         else:
-            self._manifest = {"source": None if source == self.folder.uri else source, "tables": {}, "marks": {}}
-            if not self._manifest["source"] and not self.folder.exists():
-                raise FileNotFoundError(f"There are no tables at {location}")
+            raise FileNotFoundError(f"There are no tables at {location}")
+        self._landed = Folder(spark, self._manifest["landed"]) if self._manifest["landed"] else self.folder
 
     @classmethod
     def for_job(cls, spark: SparkSession, source: str, output: str | None) -> Store:
@@ -100,23 +124,19 @@ class Store:
         """When the store was opened: the one time that a job stamps on all it writes."""
         return F.expr(f"TIMESTAMP_NTZ '{self._opened_at}'")
 
-    def read(self, name: str) -> DataFrame:
-        """A table in its declared layout. Columns that older files lack are null."""
-        table, parts, folders = table_named(name), self._parts(name), self._own_folders(name)
-        if self._source and parts.extends_source:
-            frames = [self._source.read(name)]
-        elif parts.buckets:
-            frames = [read_bucketed(self.spark, self.folder.path(folders.pop(0)), ddl(table.columns), parts.buckets)]
-        elif table.required and not folders:
-            raise FileNotFoundError(f"The table {name} is missing at {self.folder.uri}")
-        else:
-            frames = []
-        if folders:
-            frames.append(self._scan(name, table.columns, folders))
+    def read(self, name: str, with_stale: bool = False) -> DataFrame:
+        """A table in its declared layout, without the rows marked stale. Columns that older files lack are null."""
+        table, parts = table_named(name), self._parts(name)
+        frames = self._base(name) + self._scan(name, table.columns, parts.appended)
+        if table.required and not frames:
+            raise FileNotFoundError(f"The table {name} is missing at {self._landed.uri}")
         rows = union_all(frames) if frames else self.empty(name)
-        if not parts.changes:
-            return rows
-        return apply_changes(rows, self._changes(name), table.key, BUCKET_KEY if self._buckets(name) else None)
+        for changes in self._scan(name, _change_columns(table), parts.upserted):
+            changes = _latest(table, changes) if len(parts.upserted) > 1 else changes
+            rows = apply_changes(rows, changes, table.key, BUCKET_KEY if parts.buckets else None)
+        if table.overlay and self._parts(table.overlay).base is not None:
+            rows = self._overlaid(rows, table)
+        return rows if with_stale or "stale_reason" not in table.columns else rows.where("stale_reason IS NULL")
 
     def read_all(self, *names: str) -> list[DataFrame]:
         return [self.read(name) for name in names]
@@ -144,16 +164,19 @@ class Store:
 
     def was_replaced(self, name: str) -> bool:
         """Whether a commit has replaced or cleared the table, so that its landed rows no longer count."""
-        return not self._parts(name).extends_source or bool(self._source and self._source.was_replaced(name))
+        base = self._parts(name).base
+        return base is not None and not base.endswith(_PINNED)
 
     def holds(self, name: str) -> bool:
         """Whether this location itself, as opposed to its source, has files of the table."""
-        return bool(self._own_folders(name) or self._parts(name).changes)
+        paths = [*self.file_sets(name), *map(self.folder.path, self._parts(name).upserted)]
+        return any(path.startswith(self.folder.path(name)) for path in paths)
 
     def file_sets(self, name: str) -> list[str]:
-        """The paths that hold a table's rows, apart from upserts."""
-        inherited = self._source.file_sets(name) if self._source and self._parts(name).extends_source else []
-        return inherited + [self.folder.path(folder) for folder in self._own_folders(name)]
+        """The paths under which a table's rows lie, apart from upserts."""
+        parts = self._parts(name)
+        base = [parts.base] if self.was_replaced(name) else self._landed_files(name)
+        return [self.folder.path(path) for path in (*base, *parts.appended) if path]
 
     def publish(
         self,
@@ -163,15 +186,16 @@ class Store:
         append: Frames | None = None,
         upsert: Frames | None = None,
         clear: Sequence[str] = (),
+        rewrite: Sequence[str] = (),
         buckets: Mapping[str, int] | None = None,
         report: Sequence[DataFrame] = (),
         mark: int | None = None,
     ) -> None:
         """Write all frames side by side, then make them visible in one commit.
 
-        Appended rows must have new keys. Upserted rows must have distinct keys and may carry `removed` to
-        delete theirs. A replaced table keeps its number of `buckets` unless given another. `mark` is stored
-        under the job's name and defaults to the commit's number.
+        Appended rows must have new keys. Upserted rows replace all rows of their key, or delete them if they carry
+        `removed`; they are kept beside the table unless `rewrite` names it. A replaced table keeps its number of
+        `buckets` unless given another. `mark` is stored under the job's name and defaults to the commit's number.
         """
         replace, append, upsert = dict(replace or {}), append or {}, upsert or {}
         if len({*replace, *append, *upsert, *clear}) < len([*replace, *append, *upsert, *clear]):
@@ -180,33 +204,39 @@ class Store:
             replace[f"reports/{job}"] = union_all(report)
         number = self._commit + 1
         version = f"{number:08d}-{uuid.uuid4().hex[:8]}"
-        writes, parts = [], dict.fromkeys(clear, _Parts(extends_source=False))
+        writes, changed = [], dict.fromkeys(clear, _Parts(base=""))
 
         def write(name: str, rows: DataFrame, suffix: str = "", bucket_count: int | None = None) -> str:
             folder = f"{name}/{version}{suffix}"
             writes.append(partial(_save, rows, table_named(name), self.folder.path(folder), bucket_count))
             return folder
 
-        replace |= {name: self.read(name) for name in upsert if self._is_due_for_rewrite(name)}
-        for name, rows in replace.items():
-            count = (buckets or {}).get(name, self._buckets(name))
-            folder = write(name, conform(rows, table_named(name).columns), bucket_count=count)
-            parts[name] = _Parts(extends_source=False, folders=[folder], buckets=count)
         for name, rows in append.items():
-            folder = write(name, conform(rows, table_named(name).columns))
-            parts[name] = self._parts(name)._replace(folders=[*self._parts(name).folders, folder])
+            columns, parts = table_named(name).columns, self._pinned(name, version)
+            staying = _staying(parts.appended, parts.appends + 1)
+            rows = union_all([conform(rows, columns), *self._scan(name, columns, parts.appended[staying:])])
+            folders = [*parts.appended[:staying], write(name, rows)]
+            changed[name] = parts._replace(appended=folders, appends=parts.appends + 1)
         for name, rows in upsert.items():
-            table = parts.get(name, self._parts(name))
-            changes = conform(rows, _change_columns(name)).fillna({"removed": False, "commit": number})
-            if len(table.changes) >= MAX_CHANGE_FOLDERS:
-                table, changes = table._replace(changes=()), _latest(name, changes.union(self._changes(name)))
-            parts[name] = table._replace(changes=[*table.changes, write(name, changes, "-changes")])
+            table = table_named(name)
+            rows = conform(rows, _change_columns(table)).fillna({"removed": False, "commit": number})
+            if name in rewrite:
+                replace[name] = apply_changes(self.read(name, with_stale=True), rows, table.key)
+                continue
+            parts = self._pinned(name, version)
+            staying = _staying(parts.upserted, parts.upserts + 1)
+            for earlier in self._scan(name, _change_columns(table), parts.upserted[staying:]):
+                rows = _latest(table, rows.union(earlier))
+            folders = [*parts.upserted[:staying], write(name, rows, "-changes")]
+            changed[name] = parts._replace(upserted=folders, upserts=parts.upserts + 1)
+        for name, rows in replace.items():
+            count = (buckets or {}).get(name, self._parts(name).buckets)
+            changed[name] = _Parts(write(name, conform(rows, table_named(name).columns), bucket_count=count), count)
 
         self._run_together(writes)
-        manifest = {
+        manifest = self._manifest | {
             "job": job,
-            "source": self._manifest["source"],
-            "tables": self._manifest["tables"] | {name: part._asdict() for name, part in parts.items()},
+            "tables": self._manifest["tables"] | {name: parts._asdict() for name, parts in changed.items()},
             "marks": self._manifest["marks"] | {job: number if mark is None else mark},
         }
         self.folder.create_text(_commit_file(number), json.dumps(manifest, indent=1))
@@ -218,40 +248,60 @@ class Store:
         for write in started:
             write.result()
 
-    @cached_property
-    def _source(self) -> Store | None:
-        return self._manifest["source"] and Store(self.spark, self._manifest["source"])
+    def _as_source(self) -> dict:
+        """The state in which a new store starts from this one: the same folders, by their full paths."""
+        tables = {}
+        for name in self._manifest["tables"]:
+            parts, full = self._parts(name), self.folder.path
+            appended, upserted = list(map(full, parts.appended)), list(map(full, parts.upserted))
+            base = parts.base and full(parts.base)
+            tables[name] = parts._replace(base=base, appended=appended, upserted=upserted)._asdict()
+        return {"source": self.folder.uri, "landed": self._landed.uri, "tables": tables, "marks": {}}
 
     def _parts(self, name: str) -> _Parts:
         return _Parts(**self._manifest["tables"].get(name, {}))
 
-    def _buckets(self, name: str) -> int | None:
-        parts = self._parts(name)
-        return self._source._buckets(name) if self._source and parts.extends_source else parts.buckets
+    def _landed_files(self, name: str) -> dict[str, list[str]]:
+        """For each landed path of a table, what to read of it: the pinned files, or else the path itself."""
+        if pinned := self._parts(name).base:
+            return json.loads(self.folder.read_text(pinned))
+        paths = (self._landed.path(f"{name}.{kind}") for kind in READER_OPTIONS)
+        return {path: [path] for path in paths if self._landed.exists(path)}
 
-    def _own_folders(self, name: str) -> list[str]:
+    def _pinned(self, name: str, version: str) -> _Parts:
         parts = self._parts(name)
-        landed = [f"{name}.{kind}" for kind in READER_OPTIONS] if parts.extends_source and not self._source else []
-        return [*filter(self.folder.exists, landed), *parts.folders]
-
-    def _scan(self, name: str, columns: dict[str, Layout], folders: Sequence[str]) -> DataFrame:
-        by_format = groupby(folders, lambda folder: format_of(folder, table_named(name).format))
-        scans = (
-            self.spark.read.load(list(map(self.folder.path, alike)), kind, ddl(columns), **READER_OPTIONS[kind])
-            for kind, alike in by_format
-        )
-        return aligned(union_all(scans), self._buckets(name))
-
-    def _changes(self, name: str) -> DataFrame:
-        folders = self._parts(name).changes
-        changes = self._scan(name, _change_columns(name), folders)
-        return _latest(name, changes) if len(folders) > 1 else changes
-
-    def _is_due_for_rewrite(self, name: str) -> bool:
-        changed_bytes = sum(map(self.folder.size, self._parts(name).changes))
-        if changed_bytes <= FOLD_BYTES:
-            return False
-        return changed_bytes > FOLD_SHARE * sum(Folder(self.spark, path).size() for path in self.file_sets(name))
+        if parts.base is None:
+            parts = parts._replace(base=f"{name}/{version}{_PINNED}")
+            files = {path: self._landed.data_files(path) for path in self._landed_files(name)}
+            self.folder.create_text(parts.base, json.dumps(files))
+        return parts
+
+    def _base(self, name: str) -> list[DataFrame]:
+        columns, parts = table_named(name).columns, self._parts(name)
+        if parts.buckets:
+            return [read_bucketed(self.spark, self.folder.path(parts.base), ddl(columns), parts.buckets)]
+        if self.was_replaced(name):
+            return self._scan(name, columns, [parts.base] if parts.base else [])
+        landed = self._landed_files(name).items()
+        return [rows for path, files in landed for rows in self._scan(name, columns, files, landed_at=path)]
+
+    def _scan(
+        self, name: str, columns: dict[str, Layout], paths: Sequence[str], landed_at: str | None = None
+    ) -> list[DataFrame]:
+        """One frame of all the paths, or none if there are none."""
+        if not paths:
+            return []
+        kind = format_of(landed_at) if landed_at else table_named(name).format
+        # Pinned files of a partitioned table take some of their columns from their paths.
+        options = READER_OPTIONS[kind] | ({"basePath": landed_at} if landed_at and landed_at not in paths else {})
+        rows = self.spark.read.load(list(map(self.folder.path, paths)), kind, ddl(columns), **options)
+        return [aligned(rows, self._parts(name).buckets)]
+
+    def _overlaid(self, rows: DataFrame, table: Table) -> DataFrame:
+        values = [name for name in table_named(table.overlay).columns if name not in table.key]
+        news = self.read(table.overlay).select(*table.key, F.struct(*values).alias("_new"))
+        updated = {name: F.expr(f"if(_new IS NULL, {name}, _new.{name})") for name in values}
+        return rows.join(news, list(table.key), "left").withColumns(updated).drop("_new")
 
 
 def read_tables(spark: SparkSession, location: str, *names: str) -> list[DataFrame]:

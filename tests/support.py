@@ -146,7 +146,7 @@ def stopped_before_commit(job: str):
     create = Folder.create_text
 
     def crash(folder: Folder, name: str, text: str) -> None:
-        if json.loads(text)["job"] == job:
+        if json.loads(text).get("job") == job:
             raise RuntimeError("simulated crash")
         create(folder, name, text)
 

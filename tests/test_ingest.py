@@ -5,7 +5,11 @@ from __future__ import annotations
 from datetime import date
 from pathlib import Path
 
+import pytest
+
 from tallybrook.jobs import ingest, repair
+from tallybrook.jobs.tables import compact_tables
+from tallybrook.sources.store import Store
 from tests.support import (
     account,
     figures,
@@ -55,6 +59,25 @@ def test_sync_resumes_and_takes_late_pages(spark, tables, output):
     ]
 
 
+def test_an_account_that_lands_after_a_compaction_gets_its_transactions(spark, tables, output):
+    pages = [page(1, {"accounts": [{"account_id": "a1", "balances": {"current": 7}}]}, "balance")]
+    source = tables(accounts=[account("a1")], bank_pages=pages)
+    ingest.sync_ledger(spark, source, output)
+    compact_tables(spark, source, output, tables=["accounts", "ledger"])
+    pages.append(page(2, {"added": [record("t1", account_id="a2")]}))
+    tables(accounts=[account("a1", mask="1111"), account("a2", current_balance="2")], bank_pages=pages)
+    assert values(ingest.sync_ledger(spark, source, output), "transaction_id") == ["t1"]
+    assert stored(spark, output, "accounts", "mask", "current_balance") == [("1111", 7), (None, 2)]
+
+
+@pytest.mark.parametrize("job", [ingest.sync_ledger, ingest.load_history])
+def test_a_rewritten_ledger_is_one_folder_of_plain_parquet(spark, tables, output, job):
+    pages = [page(1, {"added": [record("new")]}), history(2, record("new"))]
+    job(spark, tables(ledger=[transaction("old")], accounts=[account()], bank_pages=pages), output, rewrite=True)
+    (folder,) = Store(spark, output).file_sets("ledger")
+    assert values(spark.read.parquet(folder), "transaction_id") == ["new", "old"]
+
+
 def test_history_load_reports_and_is_repeatable(spark, tables, output):
     pulled = [record("old", name="pulled"), record("new"), record("early", date="2024-09-30")]
     source = tables(

@@ -14,7 +14,7 @@ from tallybrook.jobs.tables import compact_tables, migrate_table, publish_enrich
 from tallybrook.sources import store as store_module
 from tallybrook.sources.drift import SchemaError
 from tallybrook.sources.store import Store
-from tests.support import arrow_table, figures, frame, link, merchant, stored, transaction, values
+from tests.support import account, arrow_table, figures, frame, link, merchant, stored, transaction, values
 
 
 @pytest.fixture
@@ -30,17 +30,38 @@ def change(spark, transaction_id: str, name: str, removed: bool = False) -> dict
     return {"ledger": frame(spark, transaction_id=[transaction_id], name=[name], removed=[removed])}
 
 
-@pytest.mark.parametrize("fold_bytes", [0, 1 << 20])
-def test_upserts_replace_insert_delete_and_revive(spark, source, output, monkeypatch, fold_bytes):
-    monkeypatch.setattr(store_module, "FOLD_BYTES", fold_bytes)
-    monkeypatch.setattr(store_module, "MAX_CHANGE_FOLDERS", 3)
+def test_upserts_replace_insert_delete_and_revive(spark, source, output, monkeypatch):
+    monkeypatch.setattr(store_module, "MERGED_FOLDERS", 2)
     store = Store.for_job(spark, source, output)
     for step in (("t2", "Edited"), ("t1", "", True), ("t2", "", True), ("t3", "Three"), ("t1", "Back")):
         store.publish("edit", upsert=change(spark, *step))
     assert stored(spark, output, "ledger", "transaction_id", "name") == [("t1", "Back"), ("t3", "Three")]
     assert stored(spark, source, "ledger", "name") == ["One", "Two"]
-    was_rewritten = not any("source" in path for path in store.file_sets("ledger"))
-    assert was_rewritten == (fold_bytes == 0)
+
+
+def test_a_commit_lists_few_folders_however_many_batches_came(spark, source, output, monkeypatch):
+    monkeypatch.setattr(store_module, "MERGED_FOLDERS", 3)
+    listed = []
+    for batch in range(10):
+        Store.for_job(spark, source, output).publish("log", append={"synced_pages": frame(spark, page_id=[batch])})
+        listed.append(len(Store(spark, output).file_sets("synced_pages")))
+    assert listed == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert stored(spark, output, "synced_pages", "page_id") == list(range(10))
+
+
+def test_a_changed_table_is_pinned_while_the_others_follow_the_landed_folder(spark, tables, output):
+    source = tables(accounts=[account("a1")])
+
+    def land(transaction_id: str) -> None:
+        rows = frame(spark, transaction_id=[transaction_id], payment_channel=["in store"])
+        rows.write.partitionBy("payment_channel").parquet(f"{source}/ledger.parquet", mode="append")
+
+    land("t1")
+    Store.for_job(spark, source, output).publish("edit", upsert=change(spark, "t2", "Two"))
+    land("t3")
+    tables(accounts=[account("a1"), account("a2")])
+    assert stored(spark, output, "ledger", "transaction_id", "payment_channel") == [("t1", "in store"), ("t2", None)]
+    assert stored(spark, output, "accounts", "account_id") == ["a1", "a2"]
 
 
 def test_a_failed_write_publishes_nothing(spark, source, output):
