@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Mapping
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -83,8 +80,3 @@ def title_case(text: Text) -> Column:
 def extract(text: Text, pattern: str, group: int = 1) -> Column:
     """A group of the pattern's first match; null where there is none or it is empty."""
     return non_empty(F.regexp_extract(text, pattern, group))
-
-
-def text_map(entries: Mapping[str, str | None]) -> Column:
-    """A short dictionary as a constant map column."""
-    return F.from_json(F.lit(json.dumps(entries)), "map<string,string>")

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybrook.functions.descriptors import AT_START_ANY_CASE, any_of, expand_prefixes, strip_prefixes
+from tallybrook.functions.descriptors import expand_prefixes, strip_prefixes
 from tallybrook.functions.text import (
     SPACE,
     extract,
@@ -15,12 +13,12 @@ from tallybrook.functions.text import (
     non_empty,
     raw_name,
     single_spaced,
-    text_map,
     title_case,
     trim,
     unmasked_base,
 )
 from tallybrook.operators.joins import lookup
+from tallybrook.session import materialize
 from tallybrook.sources.rules import dictionary, ordered_rules, translate
 
 DEFAULT_CATEGORY = "other"
@@ -35,6 +33,7 @@ USABLE_PARSE = 0.5
 # What terminals add to a name, in the order of removal: phone number, state, zip code, asterisks.
 STORE_NUMBER = rf"\A(\d{{2,5}}){SPACE}"
 TERMINAL_NOISE = (r"[\d()-]{7,}", rf"{SPACE}[A-Z]{{2}}\z", rf"{SPACE}\d{{5}}\z", r"\*")
+PREFIX_DELIMITERS = f"{SPACE}*-"
 PROCESSOR_CODE = r"\A[A-Z]{2,4}[*-]"
 LONG_FIRST_MASK = r"\A[^*]*\*{6}"
 
@@ -101,11 +100,31 @@ def with_verdict(rows: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
+def _with_processor(rows: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add `prefix`, the first processor term that `rest` starts with, and cut it off with its delimiter.
+
+    Texts meet the terms by their first word, so there may be any number of terms.
+    """
+
+    def first_word(text: str) -> Column:
+        return F.upper(F.regexp_extract(text, rf"\A[^{PREFIX_DELIMITERS}]*", 0)).alias("_word")
+
+    def leads(entry: Column) -> Column:
+        size = F.length(entry.term)
+        delimited = F.substr("rest", size + 1, F.lit(1)).rlike(f"[{PREFIX_DELIMITERS}]")
+        return delimited & (F.upper(F.left("rest", size)) == F.upper(entry.term))
+
+    entries = F.sort_array(F.collect_list(F.struct("rule_id", "term"))).alias("_entries")
+    terms = rules.where("rule_set = 'processor'").groupBy(first_word("term")).agg(entries)
+    return (
+        lookup(rows.select("*", first_word("rest")), terms, "_word")
+        .withColumn("prefix", F.get(F.filter("_entries", leads), 0).term)
+        .withColumn("rest", F.coalesce(trim(F.substr("rest", F.length("prefix") + 2)), "rest"))
+    )
+
+
 def parse_descriptors(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Take each statement text apart into processor, store number and a readable name."""
-    terms = [rule.term for rule in ordered_rules(rules, "processor")]
-    processor = f"{AT_START_ANY_CASE}{any_of(map(re.escape, terms))}[{SPACE}*-]"
-    as_listed = text_map({term.upper(): term for term in reversed(terms)})
 
     def without(pattern: str, text: Column | str = "rest") -> Column:
         return trim(F.regexp_replace(text, pattern, ""))
@@ -121,10 +140,10 @@ def parse_descriptors(rows: DataFrame, rules: DataFrame) -> DataFrame:
         WHEN cleaned != raw_name THEN 'regex_cleaned'
         ELSE 'already_clean' END"""
     # `rest` is what remains to be parsed; it is null for masked texts, which are not taken apart.
+    texts = rows.select("transaction_id", raw_name().alias("raw_name"))
+    texts = texts.withColumn("rest", F.when(~F.col("raw_name").rlike(LONG_FIRST_MASK), trim("raw_name")))
     return (
-        rows.select("transaction_id", raw_name().alias("raw_name"))
-        .withColumn("rest", F.when(~F.col("raw_name").rlike(LONG_FIRST_MASK), trim("raw_name")))
-        .withColumns({"prefix": as_listed[F.upper(extract("rest", processor))], "rest": without(processor)})
+        _with_processor(texts, rules)
         .withColumns({"store_number": extract("rest", STORE_NUMBER), "rest": without(STORE_NUMBER)})
         .withColumn(
             "cleaned", F.coalesce(title_case(single_spaced(readable)), F.when(F.length(base) > 2, base), "raw_name")
@@ -141,33 +160,37 @@ def _ascii_upper(text: str) -> Column:
     return F.when(is_ascii, F.upper(text)).otherwise(F.translate(text, letters, letters.upper()))
 
 
-def locale_mentions(rows: DataFrame, rules: DataFrame) -> DataFrame:
-    """One row per town word or airport code in a row's texts: `found_in`, `term`, `city` and `state`.
+def _best_terms(texts: DataFrame, rules: DataFrame) -> DataFrame:
+    """(text, hint) for those distinct `texts` that hold a locale term; the longest term wins, then the first.
 
-    A row's best mention has the lowest `preference`. Every position of a text is joined to the terms by
-    its first few characters, so the cost does not grow with the gazetteer.
+    A long term is looked up by its first characters at every place, a short one only where it would stand alone.
+    So the cost does not grow with the gazetteer.
     """
-    terms = dictionary(rules, "locale").where("term != ''")
-    width = terms.agg(F.least(F.min(F.octet_length("term")), F.lit(GLUED_TERM_LENGTH))).scalar()
-    # Texts are handled as bytes, which can be cut anywhere without counting characters.
     gazetteer = (
-        terms.selectExpr("term", "rule_id", "maps_to AS city", "detail AS state", "octet_length(term) AS _size")
-        .withColumn("_word", _ascii_upper("term").cast("binary"))
-        .withColumn("_anchor", F.hash(F.substr("_word", F.lit(1), width)))
-    )
-    positions = (
-        rows.selectExpr("*", "stack(2, 'merchant_name', merchant_name, 'name', name) AS (found_in, _text)")
-        .where("_text != ''")
-        .withColumn("_text", F.concat(F.lit(" "), _ascii_upper("_text")).cast("binary"))
-        .selectExpr("*", "explode(sequence(2, length(_text))) AS _at")
-        .withColumn("_anchor", F.hash(F.substr("_text", "_at", width)))
+        dictionary(rules, "locale")
+        .withColumn("word", _ascii_upper("term"))
+        .withColumn("anchor", F.left("word", F.lit(GLUED_TERM_LENGTH)))
     )
-    stands_alone = " AND ".join(
-        f"substr(_text, {place}, 1) NOT BETWEEN binary('A') AND binary('Z')" for place in ("_at - 1", "_at + _size")
-    )
-    preference = "struct(found_in = 'name', -length(term), rule_id) AS preference"
+    patterns = [f"(?s)(?<![A-Z])(?=(.{{{size}}})(?![A-Z]))" for size in range(1, GLUED_TERM_LENGTH)]
+    patterns.append(f"(?s)(?=(.{{{GLUED_TERM_LENGTH}}}))")
+    anchors = F.concat(*(F.regexp_extract_all("upper", F.lit(pattern)) for pattern in patterns))
+    anchored = texts.withColumn("upper", _ascii_upper("text")).withColumn("anchor", F.explode(anchors))
+    hint = "min_by(struct(term, maps_to AS city, detail AS state), struct(-length(term), rule_id)) AS hint"
+    found = lookup(anchored, gazetteer, "anchor", "inner").where("contains(upper, word)")
+    return found.groupBy("text").agg(F.expr(hint))
+
+
+def locale_mentions(rows: DataFrame, rules: DataFrame) -> DataFrame:
+    """The rows whose texts hold a town word or airport code, with the best: `found_in`, `term`, `city`, `state`.
+
+    The bank's cleaned name goes before the statement text. Each distinct text is searched once.
+    """
+    texts = rows.selectExpr("explode(array(merchant_name, name)) AS text").where("text != ''").distinct()
+    hints, hinted = materialize(_best_terms(texts, rules)), rows
+    for column in ("merchant_name", "name"):
+        hinted = lookup(hinted, hints.toDF(column, f"{column}_hint"), column)
     return (
-        positions.join(gazetteer, "_anchor")
-        .where(f"substr(_text, _at, _size) = _word AND (length(term) >= {GLUED_TERM_LENGTH} OR {stands_alone})")
-        .selectExpr(*rows.columns, "found_in", "term", "city", "state", preference)
+        hinted.withColumn("hint", F.coalesce("merchant_name_hint", "name_hint"))
+        .where("hint IS NOT NULL")
+        .selectExpr(*rows.columns, "if(merchant_name_hint IS NULL, 'name', 'merchant_name') AS found_in", "hint.*")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybrook.functions.text import has_text, name_key, non_empty, or_empty, trim
-from tallybrook.operators.joins import lacking_key, sliced_join, with_key_flag
+from tallybrook.operators.joins import having_key, lacking_key, sliced_join, with_key_flag
 from tallybrook.operators.keyed import first_per_key, newest_first
 from tallybrook.plans.descriptors import NO_NAME, locale_mentions
 from tallybrook.plans.ledger import linked_transactions, with_connection
@@ -67,14 +67,15 @@ def merchant_master(ledger: DataFrame, place_answers: DataFrame, rules: DataFram
         F.count("*").alias("transaction_count"),
         F.min_by(F.struct("loc_city", "loc_region"), F.when(is_located(), newest_first())).alias("seen"),
     )
-    texts = ledger.select("transaction_id", "date", "name", "merchant_name", "merchant_entity_id")
-    newest_hint = F.min_by(F.struct("city", "state"), F.struct(newest_first(), "preference"))
-    hints = locale_mentions(texts, rules).groupBy(identity).agg(newest_hint.alias("hint"))
     # Materialized before the filter, which Spark would else move down to key every ledger row a second time.
-    hinted = materialize(businesses.join(hints, "identity", "left")).where(F.col("identity") != _UNNAMED)
-    keyed = hinted.withColumn("term", name_key("display_name"))
-    flagged = with_key_flag(keyed, dictionary(rules, "national"), "term", "national")
-    placed = with_place(flagged, place_answers, F.concat_ws(" ", "display_name", "hint.city", "hint.state"))
+    keyed = businesses.withColumn("term", name_key("display_name"))
+    flagged = materialize(with_key_flag(keyed, dictionary(rules, "national"), "term", "national"))
+    named = flagged.where(F.col("identity") != _UNNAMED)
+    texts = ledger.select("transaction_id", "date", "name", "merchant_name", identity)
+    unplaced = materialize(having_key(texts, named.where("seen IS NULL AND NOT national"), "identity"))
+    newest_hint = F.min_by(F.struct("city", "state"), newest_first()).alias("hint")
+    hinted = named.join(locale_mentions(unplaced, rules).groupBy("identity").agg(newest_hint), "identity", "left")
+    placed = with_place(hinted, place_answers, F.concat_ws(" ", "display_name", "hint.city", "hint.state"))
     geo_source = f"""CASE WHEN seen IS NOT NULL THEN '{FROM_BANK}' WHEN national THEN '{NATIONAL}'
         WHEN NOT found THEN '{LOOKUP_FAILED}' WHEN hint IS NULL THEN '{FROM_NAME_LOOKUP}'
         ELSE '{FROM_HINTED_LOOKUP}' END"""
@@ -93,10 +94,14 @@ def towns_by_siblings(links: DataFrame, ledger: DataFrame, accounts: DataFrame)
 
     Both sides are reduced to one row per connection, day and merchant or town before they meet.
     """
-    in_store = with_connection(ledger.where("payment_channel = 'in store' AND date IS NOT NULL"), accounts)
-    towns = in_store.where(is_located()).groupBy("item_id", "date", "loc_city", "loc_region").count()
-    days = linked_transactions(links, in_store).select("merchant_id", "item_id", "date").distinct()
-    unlocated_days = lacking_key(days, linked_transactions(links, ledger.where(is_located())), "merchant_id")
+    in_store = "payment_channel = 'in store' AND date IS NOT NULL"
+    sightings = with_connection(ledger.where(in_store).where(is_located()), accounts)
+    towns = materialize(sightings.groupBy("item_id", "date", "loc_city", "loc_region").count())
+    visit = F.expr(f"if({in_store}, struct(account_id, date), NULL) AS visit")
+    linked = linked_transactions(links, ledger.select("transaction_id", visit, is_located().alias("located")))
+    visits = materialize(linked.where("located OR visit IS NOT NULL").select("merchant_id", "located", "visit.*"))
+    unlocated = lacking_key(visits, visits.where("located"), "merchant_id")
+    unlocated_days = with_connection(unlocated, accounts).select("merchant_id", "item_id", "date").distinct()
     votes = (
         sliced_join(towns, unlocated_days, ["item_id", "date"])
         .groupBy("merchant_id", F.col("loc_city").alias("city"), F.col("loc_region").alias("state"))

@@ -5,8 +5,6 @@ Weights are whole numbers, so their sums, and with them the predictions, do not
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,9 +15,7 @@ from tallybrook.session import materialize
 
 WEIGHT_SCALE = 1_000_000
 
-# The category model tells this many of the commonest labels apart. `SMOOTHING` is the number of
-# imagined rows, spread like the labels overall, that is added to each feature's counts.
-MAX_LABELS = 200
+# So many imagined rows, spread like the labels overall, are added to each feature's counts.
 SMOOTHING = 2.0
 
 # Banks cut names off and glue towns on, so the start of each word is a feature of its own.
@@ -38,45 +34,51 @@ def _words_and_stems(letters: str) -> str:
     return f"array_union({words}, {stems})"
 
 
-def _category_features(rows: DataFrame, *carried: str) -> DataFrame:
-    """Words, and one feature that every row has: its channel with the amount's sign and magnitude."""
+def _with_category_features(rows: DataFrame, *carried: str) -> DataFrame:
+    """`features`: words, and one that every row has, its channel with the amount's sign and magnitude."""
     size = "concat_ws(' ', '#', payment_channel, string(sign(amount)), string(floor(log2(abs(amount)))))"
     return rows.withColumn("letters", _letters(F.concat_ws(" ", "name", "merchant_name"))).selectExpr(
-        *carried, f"explode(concat({_words_and_stems('letters')}, array({size}))) AS feature"
+        *carried, f"concat({_words_and_stems('letters')}, array({size})) AS features"
     )
 
 
-def predict_categories(training: DataFrame, rows: DataFrame, *carried: str) -> DataFrame:
-    """Naive Bayes from the `label` of `training`: each row's `predicted_category` and its `confidence`.
+def _category_model(training: DataFrame) -> DataFrame:
+    """(feature, label, weight, prior) for the pairs seen together; all other weights are 0.
 
-    Only name, merchant_name, amount and payment_channel are looked at. `carried` must identify a row.
+    The feature '' names the commonest label, which no label without any weight can beat.
     """
-    sizes = training.groupBy("label").count().orderBy(F.desc("count"), "label").take(MAX_LABELS)
-    if not sizes:
+    sizes = materialize(training.groupBy("label").count())
+    (total,) = sizes.agg(F.sum("count")).first()
+    if not total:
         raise ValueError("There are no labelled transactions to learn from")
-    labels = F.lit([label for label, _ in sizes])
-    priors = [count / sum(count for _, count in sizes) for _, count in sizes]
-    columns = [f"label_{number}" for number in range(len(sizes))]
-
-    numbered = training.withColumn("number", F.array_position(labels, F.col("label")) - 1)
-    weights = (
-        f"bigint({WEIGHT_SCALE} * log1p(count_if(number = {number}) / {SMOOTHING * prior}D)) AS {columns[number]}"
-        for number, prior in enumerate(priors)
+    priors = sizes.select("label", (F.col("count") / total).alias("prior"))
+    pairs = _with_category_features(training, "label").selectExpr("explode(features) AS feature", "label")
+    weights = lookup(pairs.groupBy("feature", "label").count(), priors, "label", "inner").selectExpr(
+        "feature", "label", f"bigint({WEIGHT_SCALE} * log1p(count / ({SMOOTHING}D * prior))) AS weight", "prior"
     )
-    model = _category_features(numbered, "number").groupBy("feature").agg(*map(F.expr, weights))
-
-    sums = (f"coalesce(sum({name}), 0) / {WEIGHT_SCALE} + {math.log(prior)}D" for name, prior in zip(columns, priors))
-    scored = (
-        lookup(_category_features(rows, *carried), model, "feature")
-        .groupBy(*carried)
-        .agg(F.expr(f"array({', '.join(sums)}) AS scores"))
-        .withColumn("best", F.array_max("scores"))
-    )
-    return scored.select(
-        *carried,
-        F.element_at(labels, F.expr("int(array_position(scores, best))")).alias("predicted_category"),
-        F.expr("1 / aggregate(scores, 0D, (odds, score) -> odds + exp(score - best)) AS confidence"),
+    return weights.union(priors.orderBy(F.desc("prior"), "label").limit(1).selectExpr("''", "label", "0L", "prior"))
+
+
+def predict_categories(training: DataFrame, rows: DataFrame, *carried: str) -> DataFrame:
+    """Naive Bayes from the `label` of `training`: each row's `predicted_category` and its `confidence`.
+
+    Only name, merchant_name, amount and payment_channel are looked at. There may be any number of labels: rows
+    with the same features are scored once, and only for the labels that those features were seen with.
+    """
+    described = _with_category_features(rows, *carried)
+    cases = described.select("features").distinct().selectExpr("*", "explode(array_append(features, '')) AS feature")
+    scores = (
+        lookup(cases, _category_model(training), "feature", "inner")
+        .groupBy("features", "label", "prior")
+        .agg(F.expr(f"sum(weight) / {WEIGHT_SCALE} + ln(prior) AS score"))
+        .groupBy("features")
+        .agg(F.expr("sort_array(collect_list(struct(-score AS loss, label, prior))) AS labels"))
     )
+    # Every label has the odds of its prior, and those with a score have more.
+    odds = "aggregate(labels, exp(labels[0].loss), (odds, one) -> odds + exp(labels[0].loss - one.loss)"
+    odds += " - one.prior * exp(labels[0].loss))"
+    best = scores.selectExpr("features", "labels[0].label AS predicted_category", f"least(1 / {odds}, 1) AS confidence")
+    return lookup(described, best, "features").select(*carried, "predicted_category", "confidence")
 
 
 def _name_features(names: DataFrame) -> DataFrame:

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tallybrook.functions.addresses import address_parts
 from tallybrook.functions.descriptors import lookup_name
-from tallybrook.functions.text import name_key, non_empty, or_empty, text_map
+from tallybrook.functions.text import name_key, non_empty, or_empty
 from tallybrook.operators.joins import lookup
 from tallybrook.plans.ledger import linked_transactions
 from tallybrook.sources.answers import current_places
-from tallybrook.sources.rules import ordered_rules
+from tallybrook.sources.rules import ordered_rules, translate
 
 # How merchants are marked once a place lookup has described them.
 PLACE_SOURCE = "google_places"
@@ -32,10 +32,13 @@ FOOD_TYPES = (
 PRICE_LEVELS = ("FREE", "INEXPENSIVE", "MODERATE", "EXPENSIVE", "VERY_EXPENSIVE")
 
 
-def derived_category(rules: DataFrame) -> Column:
-    """The category of the first of `place`'s types that the rules know."""
-    categories = text_map({rule.term: rule.maps_to for rule in reversed(ordered_rules(rules, "place_type"))})
-    return F.get(F.array_compact(F.transform("place.types", lambda kind: categories[kind])), 0)
+def with_derived_category(rows: DataFrame, place_answers: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add `derived_category`: that of the first of `place`'s types that the rules know."""
+    lists = place_answers.selectExpr("explode(places.types) AS types").distinct()
+    kinds = lists.selectExpr("types", "posexplode(types) AS (position, kind)")
+    known = translate(kinds, rules, "place_type", "kind", "category").where("category IS NOT NULL")
+    firsts = known.groupBy("types").agg(F.min_by("category", "position").alias("derived_category"))
+    return lookup(rows.withColumn("types", F.col("place.types")), firsts, "types").drop("types")
 
 
 def food_types() -> Column:
@@ -134,9 +137,10 @@ def describe_merchants(candidates: DataFrame, place_answers: DataFrame, rules: D
     changes = {
         "address": non_empty("place.formatted_address"),
         "website": F.coalesce(non_empty("place.website"), "website"),
-        "category": F.coalesce(derived_category(rules), "category"),
+        "category": F.coalesce("derived_category", "category"),
     }
-    return _described(with_place(candidates, place_answers, F.col("first_query"), F.col("retry_query")), changes)
+    placed = with_place(candidates, place_answers, F.col("first_query"), F.col("retry_query"))
+    return _described(with_derived_category(placed, place_answers, rules), changes)
 
 
 def describe_food_merchants(profiles: DataFrame, place_answers: DataFrame, default_city: str | None) -> DataFrame:

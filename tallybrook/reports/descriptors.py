@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallybrook.functions.descriptors import expand_prefixes
 from tallybrook.functions.text import is_redacted, name_key, raw_name, unmasked_base, wide_key
-from tallybrook.operators.keyed import first_per_key
 from tallybrook.plans import descriptors
 from tallybrook.plans.ledger import unlinked
 from tallybrook.sources.rules import ordered_rules, translate
@@ -57,4 +56,4 @@ def locale_hints(spark: SparkSession, source: str) -> DataFrame:
     """The town word or airport code in each transaction's names, where there is one."""
     ledger, rules = read_tables(spark, source, "ledger", "rule_entries")
     mentions = descriptors.locale_mentions(ledger.select("transaction_id", "name", "merchant_name"), rules)
-    return first_per_key(mentions.drop("name", "merchant_name"), "transaction_id", "preference").drop("preference")
+    return mentions.drop("name", "merchant_name")

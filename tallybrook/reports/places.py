@@ -42,7 +42,7 @@ def place_attributes(spark: SparkSession, source: str) -> DataFrame:
     """Every place of every answer, with its category, food types and price level."""
     answers, rules = read_tables(spark, source, "place_answers", "rule_entries")
     listed = answers.dropDuplicates(["answer_id"]).selectExpr("answer_id", "posexplode(places) AS (index, place)")
-    return listed.select(
+    return places.with_derived_category(listed, answers, rules).select(
         "answer_id",
         (F.col("index") + 1).alias("position"),
         or_empty("place.display_name").alias("display_name"),
@@ -51,7 +51,7 @@ def place_attributes(spark: SparkSession, source: str) -> DataFrame:
         F.coalesce("place.hours", F.array()).alias("hours"),
         "place.rating",
         "place.location.*",
-        places.derived_category(rules).alias("derived_category"),
+        "derived_category",
         places.food_types().alias("food_types"),
         places.food_category().alias("food_category"),
         places.price_level().alias("price_level"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 import pytest
 
 from tallybrook.cross_check import load_sql
@@ -47,6 +49,17 @@ def test_category_model_beats_the_commonest_label(spark, data_dir, output):
     assert figures(spark, output, "learn_spending_category")["accuracy"] == pytest.approx(accuracy)
 
 
+def test_category_model_tells_a_thousand_labels_apart(spark, tables):
+    words = ["".join(letters) for letters in product("abcdefghij", repeat=3)]
+    ledger = [
+        transaction(f"{word} {day}", word, personal_finance_category=word.upper(), date=day)
+        for word in words
+        for day in ("2026-01-01", "2026-08-01")
+    ]
+    predictions = learn_spending_category(spark, tables(ledger=ledger))
+    assert values(predictions, "actual_category", "predicted_category") == [(word.upper(),) * 2 for word in words]
+
+
 def test_category_model_never_sees_held_out_labels(spark, tables):
     def labelled(name: str, text: str | None, label: str | None, day: str | None) -> dict:
         return transaction(name, text, personal_finance_category=label, date=day)
