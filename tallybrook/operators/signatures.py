@@ -13,40 +13,64 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 WINDOWS_PER_SEGMENT = 5
 
-# With more slack than this, in names of some 55 characters and up, nearly any two names share a segment,
-# while the windows grow with the cube of the length. Such names meet by their class of length alone.
+# With more slack than this, in names of some 55 characters and up, the windows would grow with the cube of the
+# length. Such pairs meet by chunks, within classes of lengths and zones of a tenth of the name.
 MAX_SEGMENTED_SLACK = 16
 LENGTH_CLASS_RATIO = 1.1
+ZONES = 10
+# Nearly any two names longer than this share a chunk, so they meet by their class alone.
+MAX_CHUNKED_LENGTH = 400
 
-# A joint is the end of one word with the start of the next. It survives additions at both ends of a name.
-_JOINT = r"(?=(\S{4} \S\S))"
-# A target's first joint is looked for among as many of a probe's as can fit into the slack.
-_JOINTS = {"target": 1, "probe": 1 + MAX_SEGMENTED_SLACK // 5}
+# So many characters make a name's head, and up to so many may stand before it in a probe or a target.
+HEAD_LENGTH = 10
+_BEFORE_HEAD = {"probe": 9, "target": 5}
 
 
 def _up_to(count: str) -> str:
-    return f"explode(sequence(0, coalesce(int({count}), 0)))"
+    return f"explode(sequence(0, int({count})))"
+
+
+def slack_of(first: str, second: str, threshold: float | Fraction) -> str:
+    """SQL for the most unmatched characters that similar names of these lengths can have."""
+    top, bottom = Fraction(str(threshold)).as_integer_ratio()
+    both = f"({first} + {second})"
+    needed = f"int({both} * {top}L div {2 * bottom} + least({both}, 1))"
+    return f"({both} - 2 * {needed})"
+
+
+def heads(side: str) -> Column:
+    """Lossy signatures, some 15 a name: two names share one if they start alike but for a typo or a short prefix.
+
+    Businesses differ in how their names start and agree in how they end, so a name meets about as many others
+    in a large directory as in a small one.
+    """
+    shortened = f"concat(left({side}, at), substr({side}, at + 2, {HEAD_LENGTH} - at))"
+    prefixes = f"sequence(0, int(least(length({side}) div 4 + 1, {_BEFORE_HEAD[side]})))"
+    return F.expr(
+        f"array_union(transform(sequence(0, {HEAD_LENGTH}), at -> xxhash64({shortened})),"
+        f" transform({prefixes}, at -> xxhash64(substr({side}, at + 1, {HEAD_LENGTH}))))"
+    )
+
+
+def with_heads(names: DataFrame, side: str) -> DataFrame:
+    return names.withColumn("signature", F.explode(heads(side)))
 
 
 class Signatures:
     """Expands the names of a `side`, probe or target, that come with their `<side>_length`.
 
-    `lossy` keeps only the first and last segment and adds word joints, which is a fifth of the rows.
+    In no pair is the shorter name longer than `longest`.
     """
 
-    def __init__(self, threshold: float, lossy: bool):
-        self._top, self._bottom = Fraction(str(threshold)).as_integer_ratio()
-        self._lossy = lossy
-
-    def slack(self, first: str, second: str) -> str:
-        """SQL for the most unmatched characters that similar names of these lengths can have."""
-        both = f"({first} + {second})"
-        needed = f"int({both} * {self._top}L div {2 * self._bottom} + least({both}, 1))"
-        return f"({both} - 2 * {needed})"
+    def __init__(self, threshold: float, longest: int):
+        self._threshold = Fraction(str(threshold))
+        self._top, self._bottom = self._threshold.as_integer_ratio()
+        self._has_long_pairs = 2 * longest / self._threshold * (1 - self._threshold) > MAX_SEGMENTED_SLACK + 1
 
     def segments(self, names: DataFrame, side: str) -> DataFrame:
         cuts = names.selectExpr("*", self._cuts(f"{side}_length", cut_length=f"{side}_length"))
@@ -61,24 +85,50 @@ class Signatures:
         )
         return self._hashed(pieces, names, side)
 
-    def _cuts(self, length: str, cut_length: str) -> str:
-        """SQL that explodes into each (size, slack) of a cut, over all lengths that the `other` name can have.
+    def _longest_other(self, length: str) -> str:
+        return f"int(({length} * {2 * self._bottom - self._top}L - least({length}, 1)) div {self._top})"
 
-        Long pairs are not cut: their slack is null, and their size is a class of lengths.
-        """
-        rest, unless_empty = 2 * self._bottom - self._top, f"least({length}, 1)"
-        shortest = f"int({length} * {self._top}L div {rest} + {unless_empty})"
-        longest = f"int(({length} * {rest}L - {unless_empty}) div {self._top})"
-        slack = self.slack(length, "other")
-        uncut = f"struct(int(log({LENGTH_CLASS_RATIO}, {cut_length})) AS size, int(NULL) AS slack)"
-        cut = f"if({slack} > {MAX_SEGMENTED_SLACK}, {uncut}, struct({cut_length} AS size, {slack} AS slack))"
-        return f"inline(array_distinct(transform(sequence({shortest}, {longest}), other -> {cut})))"
+    def _cuts(self, length: str, cut_length: str) -> str:
+        """SQL that explodes into each (size, slack) of a cut, over all lengths that the `other` name can have."""
+        shortest = f"int({length} * {self._top}L div {2 * self._bottom - self._top} + least({length}, 1))"
+        cut = f"struct({cut_length} AS size, {slack_of(length, 'other', self._threshold)} AS slack)"
+        cuts = f"transform(sequence({shortest}, {self._longest_other(length)}), other -> {cut})"
+        return f"inline(array_distinct(filter({cuts}, cut -> cut.slack <= {MAX_SEGMENTED_SLACK})))"
 
     def _hashed(self, pieces: DataFrame, names: DataFrame, side: str) -> DataFrame:
         start, end = (f"int({number} * size div (slack + 1))" for number in ("segment", "(segment + 1)"))
         signature = f"xxhash64(size, slack, segment, substr({side}, {start} + shift + 1, {end} - {start})) AS signature"
-        if not self._lossy:
-            return pieces.selectExpr(*names.columns, signature)
-        joints = f"explode(slice(regexp_extract_all({side}, r'{_JOINT}'), 1, {_JOINTS[side]})) AS joint"
-        by_joint = names.selectExpr("*", joints).selectExpr(*names.columns, "xxhash64(joint)")
-        return pieces.where("segment IN (0, slack)").selectExpr(*names.columns, signature).union(by_joint)
+        signed = pieces.selectExpr(*names.columns, signature)
+        return signed.union(self._chunked(names, side)) if self._has_long_pairs else signed
+
+    def _chunked(self, names: DataFrame, side: str) -> DataFrame:
+        """The signatures of long pairs. The longer name is cut into more chunks than the pair has slack, so the
+        shorter holds one of them unchanged, and no further from its place than the spare characters allow.
+
+        Each name takes both roles: it gives its chunks as the longer one, and all its strings of that width for
+        each class of lengths that a longer one can have.
+        """
+        share, length = 1 - self._threshold, f"{side}_length"
+        width = max(1, int((MAX_SEGMENTED_SLACK + 1) / (2 * share * (MAX_SEGMENTED_SLACK + 2))))
+        longest, other_side = self._longest_other(length), "target" if side == "probe" else "probe"
+        own_class, last_class = (f"int(log({LENGTH_CLASS_RATIO}, {size}))" for size in (length, longest))
+        limit = f"ceil(pow({LENGTH_CLASS_RATIO}, class + 1))"
+        earliest = f"floor(at - {float(share)} * {length})"
+        latest = f"ceil(at + {limit} - {float(self._threshold / 2)} * ({limit} + {length}))"
+
+        def zone_of(place: str) -> str:
+            return f"int(greatest({place}, 0) * {ZONES} / {limit})"
+
+        as_longer = f"xxhash64('{side}', class, {zone_of('at')}, chunk)"
+        as_shorter = f"zone -> xxhash64('{other_side}', class, zone, chunk)"
+        signatures = (
+            f"concat(if(class = {own_class} AND at % {width} = 0, array({as_longer}), array()),"
+            f" transform(sequence({zone_of(earliest)}, {zone_of(latest)}), {as_shorter}))"
+        )
+        strings = f"if({limit} > {MAX_CHUNKED_LENGTH}, array(''), regexp_extract_all({side}, '(?s)(?=(.{{{width}}}))'))"
+        return (
+            names.where(f"({length} + {longest}) * {float(share)} > {MAX_SEGMENTED_SLACK}")
+            .selectExpr("*", f"explode(sequence({own_class}, {last_class})) AS class")
+            .selectExpr("*", f"posexplode({strings}) AS (at, chunk)")
+            .selectExpr(*names.columns, f"explode({signatures}) AS signature")
+        )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallybrook.functions.similarity import similarity_above
 from tallybrook.operators.joins import slice_hot_keys
-from tallybrook.operators.signatures import WINDOWS_PER_SEGMENT, Signatures
+from tallybrook.operators.signatures import WINDOWS_PER_SEGMENT, Signatures, slack_of, with_heads
 from tallybrook.session import materialize, parallelism
 
 # Names are similar when their score is strictly above this.
@@ -51,6 +51,7 @@ def _letter_counts(lanes: dict[str, int]) -> str:
 class _Side(NamedTuple):
     count: int
     name: str
+    longest: int
     rows: DataFrame
 
 
@@ -70,8 +71,8 @@ def _measured(**sides: DataFrame) -> list[_Side]:
         own = names.where(f"side = '{side}'").withColumnRenamed("name", side)
         return own.selectExpr(*sides[side].columns, *(f"{measure} AS {side}_{measure}" for measure in measures))
 
-    counts = names.selectExpr(*(f"count_if(side = '{side}')" for side in sides)).first()
-    return sorted(_Side(count, side, rows_of(side)) for count, side in zip(counts, sides))
+    sizes = names.selectExpr(*(f"(count_if(side = '{s}'), max(if(side = '{s}', length, 0)))" for s in sides)).first()
+    return sorted(_Side(count, side, longest or 0, rows_of(side)) for (count, longest), side in zip(sizes, sides))
 
 
 def _slices(side: _Side, expand: Callable[[DataFrame, str], DataFrame], names_per_slice: int) -> DataFrame:
@@ -79,14 +80,18 @@ def _slices(side: _Side, expand: Callable[[DataFrame, str], DataFrame], names_pe
     return counted.groupBy("signature").agg((F.count("*") * COUNTED_ONE_IN / names_per_slice).alias("slices"))
 
 
-def _meetings(fewer: _Side, more: _Side, signatures: Signatures) -> DataFrame:
-    """The names that share a signature.
+def meetings(probes: DataFrame, targets: DataFrame, threshold: float = THRESHOLD, lossy: bool = False) -> DataFrame:
+    """The names that share a signature, once for each. The number of these rows is the join's work.
 
     The side with more names gets the segments, of which there are fewer per name. Whichever then has
     fewer rows is held in the join's hash tables, after its size has been measured.
     """
+    fewer, more = _measured(probe=probes, target=targets)
+    signatures = Signatures(threshold, min(fewer.longest, more.longest))
     lighter, heavier = (fewer, signatures.windows), (more, signatures.segments)
-    if fewer.count * WINDOWS_PER_SEGMENT > more.count:
+    if lossy:
+        lighter, heavier = (fewer, with_heads), (more, with_heads)
+    elif fewer.count * WINDOWS_PER_SEGMENT > more.count:
         lighter, heavier = heavier, lighter
     held, streamed = (expand(side.rows, side.name) for side, expand in (lighter, heavier))
     (size,) = held.selectExpr(f"coalesce(sum(octet_length({lighter[0].name}) + {_ROW_BYTES}), 0)").first()
@@ -114,12 +119,11 @@ def similar_pairs(
     """Each pair of names that scores above the threshold: the columns of both sides, and `score`.
 
     `probes` holds distinct values of `probe` and `targets` of `target`. `wanted` may use further columns of
-    both to rule out pairs before they are scored. A `lossy` join is cheaper, but only finds names that start
-    alike, end alike or share the joint between the target's first words.
+    both to rule out pairs before they are scored. A `lossy` join grows only with the number of names, but finds
+    just those that share one of their `signatures.heads`.
     """
-    signatures = Signatures(threshold, lossy)
-    slack = signatures.slack("probe_length", "target_length")
-    candidates = _meetings(*_measured(probe=probes, target=targets), signatures).where(
+    slack = slack_of("probe_length", "target_length", threshold)
+    candidates = meetings(probes, targets, threshold, lossy).where(
         f"bit_count(probe_low ^ target_low) + bit_count(probe_high ^ target_high) <= {slack}"
         f" AND abs(probe_length - target_length) <= {slack}"
     )

@@ -10,7 +10,8 @@ from tallybrook.operators.crowds import is_crowded
 from tallybrook.operators.first_come import winning_claims
 from tallybrook.operators.joins import having_key, lookup, union_all, with_key_flag, without_ids
 from tallybrook.operators.keyed import newest_first, top_per_key
-from tallybrook.operators.similarity_join import THRESHOLD, similar_pairs
+from tallybrook.operators.signatures import heads
+from tallybrook.operators.similarity_join import similar_pairs
 from tallybrook.plans.descriptors import stripped_name
 from tallybrook.plans.directory import merchant_ids
 from tallybrook.session import materialize
@@ -26,7 +27,7 @@ QUEUE_HEADS = (1_000, 8_000, 64_000, 512_000)
 CARRIED = ("transaction_id", "amount", "date", "category", "personal_finance_category")
 VERDICT = ("raw_name", "cleaned_name", "status", "merchant_key", "confidence")
 
-_NEEDS_MATCH = f"NOT (unreadable OR bank_known OR raw_known) AND length(cleaned_name) >= {MIN_NAME_LENGTH}"
+_NEEDS_MATCH = f"NOT (unreadable OR bank_known OR raw_known) AND size >= {MIN_NAME_LENGTH}"
 
 
 def probe_names(rows: DataFrame, rules: DataFrame) -> DataFrame:
@@ -39,61 +40,70 @@ def probe_names(rows: DataFrame, rules: DataFrame) -> DataFrame:
 def closest_merchants(probes: DataFrame, merchants: DataFrame, count: int, lossy: bool = False) -> DataFrame:
     """Each probe's `count` most similar merchants, the oldest among equals: target, merchant_id, score, rank.
 
-    A crowded directory is searched with stricter thresholds first. A probe that finds enough merchants
-    there has found its best ones, and is spared the many weaker matches.
+    If only the best is wanted, an equal name settles a probe at once. A crowded directory is searched with
+    stricter thresholds first. A probe that finds enough merchants there has found its best ones, and is spared
+    the many weaker matches. Those passes admit the same pairs as the last, so they never change the result.
     """
-    targets = merchant_ids(merchants, "target")
+    targets, settled = merchant_ids(merchants, "target"), []
+    if count == 1:
+        equal = probes.join(targets, F.expr("probe = target"))
+        settled.append(equal.selectExpr("*", "1D AS score", "1 AS rank"))
+        probes = probes.join(targets, F.expr("probe = target"), "left_anti")
 
-    def best_above(threshold: float, seeking: DataFrame) -> DataFrame:
-        pairs = similar_pairs(seeking, targets, threshold, lossy=lossy)
+    def best_of(pairs: DataFrame) -> DataFrame:
         return top_per_key(pairs, "probe", [F.desc("score"), "merchant_id"], count)
 
-    settled = []
+    admitted = F.arrays_overlap(heads("probe"), heads("target")) if lossy else None
     for threshold in STRICTER_THRESHOLDS if is_crowded(merchants, "normalized_name") else ():
-        best = materialize(best_above(threshold, probes))
+        best = materialize(best_of(similar_pairs(probes, targets, threshold, wanted=admitted)))
         satisfied = best.where(F.col("rank") == count)
         settled.append(having_key(best, satisfied, "probe"))
         probes = without_ids(probes, satisfied, "probe")
-    return union_all([best_above(THRESHOLD, probes), *settled])
+    return union_all([best_of(similar_pairs(probes, targets, lossy=lossy)), *settled])
 
 
-def _open_probes(rows: DataFrame) -> DataFrame:
-    return rows.where(_NEEDS_MATCH).select("probe").distinct()
+def _keyed(rows: DataFrame, rules: DataFrame) -> DataFrame:
+    """The rows with their names and their `keys`: all that decides a row. Rows with equal keys are one case.
 
-
-def _evidence(rows: DataFrame, merchants: DataFrame, search_answers: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each row's keys, and what the stored directory and the search answers say about them.
-
-    `bank_key` and `raw_key` are the keys of its two names, and `bank_known` and `raw_known` tell whether a
-    merchant has them. `probe` is the key of its cleaned name, with the closest merchant's key as `target`,
-    their `score`, and the `search_confidence` if a search found it. `unreadable` names are wholly masked.
+    `bank_key` and `raw_key` are the keys of its two names, `probe` is that of its cleaned name, and `size` is that
+    name's length as far as it matters. `unreadable` names are wholly masked.
     """
-    keyed = rows.select(
-        *CARRIED,
-        raw_name().alias("raw_name"),
-        stripped_name(rules).alias("cleaned_name"),
+    keys = F.struct(
         F.when(has_text("merchant_name"), name_key("merchant_name")).alias("bank_key"),
-    ).withColumns(
-        {
-            "raw_key": name_key("raw_name"),
-            "probe": name_key("cleaned_name"),
-            "unreadable": (unmasked_base("raw_name") == "") & is_redacted("raw_name"),
-        }
+        name_key("raw_name").alias("raw_key"),
+        name_key("cleaned_name").alias("probe"),
+        F.least(F.length("cleaned_name"), F.lit(MIN_NAME_LENGTH)).alias("size"),
+        ((unmasked_base("raw_name") == "") & is_redacted("raw_name")).alias("unreadable"),
     )
+    named = rows.withColumns({"raw_name": raw_name(), "cleaned_name": stripped_name(rules)})
+    return materialize(named.select(*CARRIED, "raw_name", "cleaned_name", keys.alias("keys")))
+
+
+def _open_probes(cases: DataFrame) -> DataFrame:
+    return cases.where(_NEEDS_MATCH).select("probe").distinct()
+
+
+def _evidence(keyed: DataFrame, merchants: DataFrame, search_answers: DataFrame) -> DataFrame:
+    """What the stored directory and the search answers say about each distinct case, and its `first_turn`.
+
+    `bank_known` and `raw_known` tell whether a merchant has those keys. `target` is the key of the merchant
+    closest to the probe, with their `score`, and `search_confidence` is set if a search found the probe.
+    """
+    cases = keyed.groupBy("keys").agg(F.min(newest_first()).alias("first_turn")).select("*", "keys.*")
     for side in ("bank", "raw"):
         stored = merchants.selectExpr(f"normalized_name AS {side}_key")
-        keyed = with_key_flag(keyed, stored, f"{side}_key", f"{side}_known")
-    keyed = materialize(keyed)
-    closest = closest_merchants(_open_probes(keyed), merchants, 1).select("probe", "target", "score")
+        cases = with_key_flag(cases, stored, f"{side}_key", f"{side}_known")
+    cases = materialize(cases)
+    closest = closest_merchants(_open_probes(cases), merchants, 1).select("probe", "target", "score")
     searched = chosen_hits(search_answers).selectExpr("query_key AS probe", "confidence AS search_confidence")
-    return lookup(keyed, closest.join(searched, "probe", "full"), "probe")
+    return materialize(lookup(cases, closest.join(searched, "probe", "full"), "probe"))
 
 
 def _decided(evidence: DataFrame) -> DataFrame:
     status = f"""CASE WHEN unreadable THEN 'skipped'
         WHEN bank_known OR raw_known THEN 'exact'
-        WHEN length(cleaned_name) < 2 THEN 'skipped'
-        WHEN length(cleaned_name) < {MIN_NAME_LENGTH} THEN 'llm_queued'
+        WHEN size < 2 THEN 'skipped'
+        WHEN size < {MIN_NAME_LENGTH} THEN 'llm_queued'
         WHEN score IS NOT NULL THEN 'fuzzy'
         WHEN search_confidence IS NOT NULL THEN 'search'
         ELSE 'llm_queued' END"""
@@ -106,7 +116,8 @@ def _decided(evidence: DataFrame) -> DataFrame:
 
 def match_snapshot(rows: DataFrame, merchants: DataFrame, search_answers: DataFrame, rules: DataFrame) -> DataFrame:
     """Decide each ledger row against the directory as it stands. Returns the CARRIED and VERDICT columns."""
-    return _decided(_evidence(rows, merchants, search_answers, rules)).select(*CARRIED, *VERDICT)
+    keyed = _keyed(rows, rules)
+    return lookup(keyed, _decided(_evidence(keyed, merchants, search_answers)), "keys").select(*CARRIED, *VERDICT)
 
 
 def match_in_order(rows: DataFrame, merchants: DataFrame, search_answers: DataFrame, rules: DataFrame) -> DataFrame:
@@ -116,12 +127,14 @@ def match_in_order(rows: DataFrame, merchants: DataFrame, search_answers: DataFr
     blocked by any earlier created key that the row would match. Once the winners are known, every row
     is decided again with the merchants created before its turn.
     """
-    evidence = materialize(_evidence(rows, merchants, search_answers, rules).withColumn("turn", newest_first()))
+    keyed = _keyed(rows, rules)
+    evidence = _evidence(keyed, merchants, search_answers)
     searches = _decided(evidence).where("status = 'search'")
-    claims = _thinned(materialize(searches.groupBy("bank_key", "raw_key", "probe").agg(F.min("turn").alias("turn"))))
-    look_alikes = materialize(_look_alikes(_open_probes(evidence), claims))
+    claims = _thinned(searches.selectExpr("bank_key", "raw_key", "probe", "first_turn AS turn"))
+    look_alikes = materialize(_look_alikes(_open_probes(evidence.where("score IS DISTINCT FROM 1")), claims))
     created = winning_claims(_blockers(claims, look_alikes))
-    return _decided(_with_created(evidence, look_alikes, created)).select(*CARRIED, *VERDICT)
+    offered = lookup(keyed, materialize(_with_created(evidence, look_alikes, created)), "keys")
+    return _decided(_as_of_turn(offered)).select(*CARRIED, *VERDICT)
 
 
 def _look_alikes(rows: DataFrame, claims: DataFrame) -> DataFrame:
@@ -153,22 +166,24 @@ def _thinned(claims: DataFrame) -> DataFrame:
 
 
 def _with_created(evidence: DataFrame, look_alikes: DataFrame, created: DataFrame) -> DataFrame:
-    """Extend each row's evidence by the merchants created before its turn. Stored ones win ties."""
+    """Add since which turn a case's two keys exist, and its `offers`: the created keys like its probe, best first."""
     for side in ("bank", "raw"):
-        evidence = (
-            lookup(evidence, created.selectExpr(f"key AS {side}_key", "turn AS since"), f"{side}_key")
-            .withColumn(f"{side}_known", F.expr(f"{side}_known OR coalesce(since < turn, false)"))
-            .drop("since")
-        )
+        evidence = lookup(evidence, created.selectExpr(f"key AS {side}_key", f"turn AS {side}_since"), f"{side}_key")
     # These lists stay short: the keys on one are all close to the probe, yet no two are close to each other.
     offers = (
         lookup(look_alikes, created.selectExpr("key AS target", "turn AS since"), "target", "inner")
         .groupBy("probe")
         .agg(F.expr("sort_array(collect_list(struct(-score AS rank, since, target, score))) AS offers"))
     )
+    return lookup(evidence, offers, "probe")
+
+
+def _as_of_turn(rows: DataFrame) -> DataFrame:
+    """Extend each row's evidence by the merchants created before its turn. Stored ones win ties."""
     better = "filter(offers, offer -> offer.since < turn AND offer.score > coalesce(score, 0))"
+    known = {f"{side}_known": F.expr(f"{side}_known OR ({side}_since < turn) IS TRUE") for side in ("bank", "raw")}
     return (
-        lookup(evidence, offers, "probe")
+        rows.withColumn("turn", newest_first())
         .withColumn("offer", F.expr(f"get({better}, 0)"))
-        .withColumns({name: F.coalesce(f"offer.{name}", name) for name in ("target", "score")})
+        .withColumns(known | {name: F.coalesce(f"offer.{name}", name) for name in ("target", "score")})
     )

@@ -115,6 +115,20 @@ def test_fuzzy_matches_in_a_crowd(spark, crowded):
     assert_top_three(spark, crowded)
 
 
+def test_a_crowd_does_not_change_approximate_matches(spark, crowded, tables, monkeypatch):
+    probe = "abcdefghijklmnopqrstuvwxyz0123456789abcd"
+    # The best name starts differently and is missed, and of the other two the weaker passes a strict threshold too.
+    near = [f"x{probe[1:5]}x{probe[6:]}", f"{probe[:12]}x{probe[13:-2]}x{probe[-1]}", f"{probe[:20]}xxx{probe[23:]}"]
+    listed = [*brute_force.directory(crowded).values(), *near]
+    ledger = [transaction("t1", probe), transaction("t2", "corner market 7777")]
+    tables(merchants=[merchant(*row) for row in enumerate(listed)], ledger=ledger)
+    found = []
+    for size in (20, 2000):
+        monkeypatch.setattr(crowds, "CROWD_SIZE", size)
+        found.append(values(fuzzy_matches_approx(spark, crowded), "probe_key", "score", "merchant_id"))
+    assert found[0] == found[1] and found[0][0][:2] == (probe, 0.95)
+
+
 def test_cascade_in_a_crowd(spark, crowded):
     assert_in_order(spark, crowded)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import string
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from tallybrook.operators.first_come import winning_claims
 from tallybrook.operators.joins import sliced_join
 from tallybrook.operators.keyed import with_new_ids
 from tallybrook.operators.ordered import with_previous
-from tallybrook.operators.similarity_join import similar_pairs
+from tallybrook.operators.similarity_join import meetings, similar_pairs
 from tests import brute_force
 from tests.support import frame, values
 
@@ -62,6 +63,26 @@ def test_very_long_names_are_compared_whole(spark):
     assert values(pairs, "target") == targets[:1]
 
 
+def test_unrelated_long_names_seldom_meet(spark):
+    chance = random.Random(4)
+    probes, targets = (["".join(chance.choices(string.ascii_lowercase, k=70)) for _ in range(100)] for _ in range(2))
+    assert meetings(frame(spark, probe=probes), frame(spark, target=targets)).count() < 0.1 * 100 * 100
+
+
+@pytest.mark.parametrize("spread", ["even", "front", "back"])
+def test_long_names_meet_wherever_their_spare_characters_lie(spark, spread):
+    chance, longer, shorter = random.Random(5), [], []
+    for length in (64, 66, 69, 73, 88, 120, 199, 368, 405, 450):
+        name, spare = "".join(chance.choices(string.ascii_letters, k=length)), (length * 6 - 1) // 23
+        even = {place * length // spare for place in range(spare)}
+        gone = {"even": even, "front": range(spare), "back": range(length - spare, length)}[spread]
+        longer.append(name)
+        shorter.append("".join(letter for place, letter in enumerate(name) if place not in gone))
+    probes, targets = longer[::2] + shorter[1::2], shorter[::2] + longer[1::2]
+    met = meetings(frame(spark, probe=probes), frame(spark, target=targets)).select("probe", "target").distinct()
+    assert set(zip(probes, targets)) <= set(values(met, "probe", "target"))
+
+
 def test_a_score_of_exactly_the_threshold_is_no_match(spark):
     probe, targets = "abcdefghijklmnopqrst", ["abcdefghijklmnopqxyz", "abcdefghijklmnopqryz"]
     pairs = similar_pairs(frame(spark, probe=[probe]), frame(spark, target=targets))
