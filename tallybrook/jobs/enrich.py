@@ -2,24 +2,27 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybrook.defaults import HOME_CITY
-from tallybrook.functions.text import name_key
+from tallybrook.functions.text import name_key, raw_name
 from tallybrook.jobs.figures import counts_by, totals
-from tallybrook.jobs.resolve import MERCHANTS_CREATED
+from tallybrook.jobs.resolve import MERCHANTS_CREATED, new_links
 from tallybrook.jobs.review import review_entries
 from tallybrook.jobs.runs import Run, logged_run
-from tallybrook.operators.joins import lacking_key
-from tallybrook.operators.keyed import newest_first
+from tallybrook.operators.joins import having_key, lacking_key, lookup
+from tallybrook.operators.keyed import first_per_key, newest_first
 from tallybrook.plans import cascade, directory, language_model
 from tallybrook.plans.descriptors import with_mapped_category
 from tallybrook.plans.ledger import unlinked
-from tallybrook.session import materialize
+from tallybrook.session import materialize, parallelism
 from tallybrook.sources import journal
+from tallybrook.sources.schemas import LEDGER, conform
 from tallybrook.sources.store import Store
 
 # The `source` of merchants that a web search brought in.
@@ -53,13 +56,16 @@ def _prompts(matched: DataFrame, city: str) -> DataFrame:
     )
 
 
-def resolve_unlinked(store: Store, matcher: Matcher) -> DataFrame:
-    """The cascade's verdict on each unlinked transaction, with its stored or new merchant."""
-    matched = with_mapped_category(_match_unlinked(store, matcher), store.read("rule_entries"))
+def _with_merchants(store: Store, matched: DataFrame) -> DataFrame:
+    categorized = with_mapped_category(matched, store.read("rule_entries"))
     merchant = directory.proposal("cleaned_name", "mapped_category", F.lit(SEARCH_SOURCE), "confidence")
-    proposed = materialize(matched.select("*", merchant))
     merchants, links = store.read_all("merchants", "transaction_merchants")
-    return materialize(directory.find_or_create(proposed, merchants, links, newest_first()))
+    return materialize(directory.find_or_create(categorized.select("*", merchant), merchants, links, newest_first()))
+
+
+def resolve_unlinked(store: Store, matcher: Matcher) -> DataFrame:
+    """The cascade's verdict on each unlinked transaction, with its stored or new merchant."""
+    return _with_merchants(store, _match_unlinked(store, matcher))
 
 
 def publish_matches(
@@ -75,10 +81,9 @@ def publish_matches(
 
     These transactions had no link, so appending theirs is the same as upserting them.
     """
-    matches, links = resolved.withColumnRenamed("status", "method"), store.read("transaction_merchants")
     appended = {
         "merchants": directory.created_merchants(resolved, store.now),
-        "transaction_merchants": directory.primary_links(matches, links, store.now),
+        "transaction_merchants": new_links(store, resolved.withColumnRenamed("status", "method")),
     }
     if not use_model:
         appended["review_queue"] = review_entries(store, _left_open(resolved), "no_match")
@@ -138,6 +143,60 @@ def enrich_transactions_snapshot(
     return resolved.select("transaction_id", *cascade.VERDICT)
 
 
+def _resolve_names(store: Store, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The cascade's verdict on each `raw_name`, and the unlinked transactions that wait for one of them."""
+    backlog = unlinked(*store.read_all("ledger", "transaction_merchants")).withColumn("raw_name", raw_name())
+    waiting = materialize(having_key(backlog, requests, "raw_name").select(*cascade.CARRIED, "raw_name"))
+    newest = first_per_key(waiting, "raw_name", newest_first())
+    rows = conform(requests.join(newest, "raw_name", "left").withColumnRenamed("raw_name", "name"), LEDGER)
+    matched = cascade.match_snapshot(rows, *store.read_all("merchants", "search_answers", "rule_entries"))
+    return _with_merchants(store, matched.withColumn("transaction_id", F.col("raw_name"))), waiting
+
+
+def resolve_on_demand(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    names: DataFrame | str | None = None,
+    dry_run: bool = False,
+    city: str = HOME_CITY,
+) -> DataFrame:
+    """Resolve some merchant names and link the transactions that carry them, leaving the rest of the backlog.
+
+    `names` is one name or a table with one column of them; by default they are those in the bank's alerts. Only
+    merchants stored before the run match, so a name gets the same answer alone as among others. Transactions of
+    names that stay open join the prompt queue. Returns a row for each distinct name.
+    """
+    store = Store.for_job(spark, source, output)
+    if not isinstance(names, DataFrame):
+        alerts = names is None
+        names = store.read("bank_alerts").select("merchant_text") if alerts else spark.range(1).select(F.lit(names))
+    requests = names.toDF("raw_name").dropna().distinct()
+    stored = store.read("merchants").selectExpr("id AS merchant_id", "name AS merchant_name", "category", "city")
+    with nullcontext() if dry_run else logged_run(store) as run:
+        resolved, waiting = _resolve_names(store, requests)
+        if run:
+            settled = lookup(waiting, resolved.drop(*cascade.CARRIED), "raw_name")
+            counts = settled.selectExpr(*(f"{sql} AS {name}" for name, sql in RUN_COUNTS.items()))
+            counts = counts.withColumn("merchants_created", resolved.selectExpr(MERCHANTS_CREATED).scalar())
+            store.publish(
+                "resolve_on_demand",
+                append={
+                    "merchants": directory.created_merchants(resolved, store.now),
+                    "transaction_merchants": new_links(store, settled.withColumnRenamed("status", "method")),
+                    "llm_prompts": lacking_key(_prompts(settled, city), store.read("llm_prompts"), "transaction_id"),
+                },
+                upsert={"enrichment_runs": run.completed(counts)},
+                report=[counts_by(resolved, "status")],
+            )
+    known = "if(status IN ('exact', 'fuzzy'), merchant_id, NULL) AS merchant_id"
+    answers = lookup(resolved.selectExpr(*cascade.VERDICT, known), stored, "merchant_id")
+    return answers.join(waiting.groupBy("raw_name").count(), "raw_name", "left").selectExpr(
+        "raw_name AS request", *cascade.VERDICT[1:], *stored.columns, "coalesce(count, 0) AS waiting_count"
+    )
+
+
 def search_requests(spark: SparkSession, source: str, output: str | None = None, *, city: str = HOME_CITY) -> DataFrame:
     """Write the web searches still to be made: open names that were never asked, with category and city."""
     store = Store.for_job(spark, source, output)
@@ -163,35 +222,57 @@ def llm_prompt_queue(
     return store.read("llm_prompts").select(*prompts.columns)
 
 
+def _with_known_answers(store: Store, prompts: DataFrame) -> DataFrame:
+    """Add the `answer` that the journal has, or else that of the last recorded call that ended normally."""
+    sources = {
+        "journalled": journal.read_entries(store, "llm_answers", "transaction_id", "answer"),
+        "recorded": store.read("model_replies").where("error IS NULL").withColumnRenamed("reply_id", "line_id"),
+    }
+    for name, replies in sources.items():
+        latest = replies.where("answer IS NOT NULL").groupBy("transaction_id").agg(F.max_by("answer", "line_id"))
+        prompts = prompts.join(latest.toDF("transaction_id", name), "transaction_id", "left")
+    return prompts.withColumn("answer", F.coalesce(*sources))
+
+
 def llm_identify_businesses(
     spark: SparkSession,
     source: str,
     output: str | None = None,
     *,
     model: language_model.Model | str | None = None,
-    tasks: int = 8,
+    tasks: int | None = None,
+    calls_per_task: int = 8,
+    prompts_per_commit: int = 100_000,
     city: str = HOME_CITY,
 ) -> DataFrame:
-    """Ask a language model, from `tasks` parallel tasks, for the business behind each open transaction.
+    """Get a language model's name for the business behind each open transaction.
 
-    `model` is a function from prompt to reply, or a command; it defaults to `spark.tallybrook.modelCommand`.
-    Transactions with a reply in the `llm_answers` journal are not asked again, and new replies are appended
-    there for `apply_llm_answers`. Returns each open transaction as identified, unknown or unanswered;
-    without a model, all that have no earlier reply are unanswered.
+    Replies in the `llm_answers` journal or the landed `model_replies` are not paid for again. The other prompts go
+    to `model`, a function from prompt to reply or a command (by default `spark.tallybrook.modelCommand`), with
+    `calls_per_task` calls open in each of `tasks` tasks. New replies are committed to the journal slice by slice,
+    for `apply_llm_answers`; a call that fails is made again in the next run. Returns each open transaction as
+    identified, unknown or unanswered.
     """
     store = Store.for_job(spark, source, output)
-    earlier = journal.read_entries(store, "llm_answers", "transaction_id", "answer").where("answer IS NOT NULL")
-    latest = earlier.groupBy("transaction_id").agg(F.max_by("answer", "line_id").alias("answer"))
-    rows = _prompts(_match_unlinked(store), city).join(latest, "transaction_id", "left")
+
+    def commit(rows: DataFrame) -> None:
+        replies = journal.stamp(store, "llm_answers", rows.where("answer IS NOT NULL"), "transaction_id")
+        store.publish("llm_identify_businesses.replies", append={"llm_answers": replies})
+
+    prompts = _prompts(_match_unlinked(store), city)
+    rows = materialize(_with_known_answers(store, prompts))
+    commit(rows.where("journalled IS NULL"))
     if model := model or spark.conf.get(MODEL_COMMAND_SETTING, None):
-        rows = materialize(rows)
         ask = language_model.command_model(model) if isinstance(model, str) else model
-        asked = language_model.with_answers(rows.where("answer IS NULL").drop("answer"), ask, tasks)
-        replies = journal.stamp(store, "llm_answers", asked.where("answer IS NOT NULL"), "transaction_id")
-        report = totals(asked, asked="count(*)", answered="count(answer)")
-        store.publish("llm_identify_businesses", append={"llm_answers": replies}, report=[report])
-        rows = rows.where("answer IS NOT NULL").unionByName(asked)
+        unasked = rows.where("answer IS NULL").drop("answer")
+        slices = math.ceil(unasked.select("prompt").distinct().count() / prompts_per_commit)
+        for number in range(slices):
+            some = unasked.where(f"pmod(xxhash64(prompt), {slices}) = {number}")
+            commit(language_model.with_answers(some, ask, tasks or parallelism(spark), calls_per_task))
+        rows = _with_known_answers(store, rows.select(*prompts.columns))
     status = "if(answer IS NULL, 'unanswered', if(business_name IS NULL, 'unknown', 'identified'))"
-    return rows.withColumn("business_name", language_model.business_name("answer")).selectExpr(
+    named = rows.withColumn("business_name", language_model.business_name("answer")).selectExpr(
         "transaction_id", "raw_name", "prompt", "answer", "business_name", f"{status} AS status"
     )
+    store.publish("llm_identify_businesses", report=[counts_by(named, "status")])
+    return named

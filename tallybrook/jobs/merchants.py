@@ -7,21 +7,18 @@ from pyspark.sql import functions as F
 
 from tallybrook.functions.text import or_empty
 from tallybrook.jobs.figures import counts_by
+from tallybrook.jobs.invariants import require_none
 from tallybrook.plans import directory, geography
 from tallybrook.plans.places import FINANCIAL_CATEGORIES, PLACE_SOURCE
 from tallybrook.session import materialize
+from tallybrook.sources.pages import bad_pages, distinct_pages, page_entries
+from tallybrook.sources.quarantine import newly_quarantined
+from tallybrook.sources.schemas import LOCATION
 from tallybrook.sources.store import Store
 
 INTERNAL_SOURCE = "internal"
-
-
-class InvariantError(RuntimeError):
-    """A job's result breaks a rule of the store, and was not published."""
-
-
-def _require_none(offenders: DataFrame, rule: str) -> None:
-    if example := offenders.first():
-        raise InvariantError(f"{rule}: {example}")
+# The bank's categories, and the mapped ones that seeding gives to loans, fees and rent.
+INTERNAL_CATEGORIES = [*FINANCIAL_CATEGORIES, "finance", "housing"]
 
 
 def assign_entity_ids(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -32,12 +29,19 @@ def assign_entity_ids(spark: SparkSession, source: str, output: str | None = Non
     store = Store.for_job(spark, source, output)
     merchants = materialize(directory.with_entity_ids(*store.read_all("merchants", "transaction_merchants", "ledger")))
     shared = F.expr("count(*) > 1 AND any(outcome = 'assigned') AS shared")
-    _require_none(merchants.groupBy("merchant_entity_id").agg(shared).where("shared"), "An id is on two merchants")
+    require_none(merchants.groupBy("merchant_entity_id").agg(shared).where("shared"), "An id is on two merchants")
     assigned = merchants.where("outcome = 'assigned'").withColumn("updated_at", store.now)
     store.publish("assign_entity_ids", upsert={"merchants": assigned}, report=[counts_by(merchants, "outcome")])
     return merchants.selectExpr("id AS merchant_id", "merchant_entity_id", "outcome", "link_count")
 
 
+def checked_geography(merchants: DataFrame, links: DataFrame, ledger: DataFrame) -> DataFrame:
+    reconciled = materialize(geography.reconcile(merchants, links, ledger))
+    cut_off = reconciled.where("city IS DISTINCT FROM earlier_city AND plaid_region IS NULL")
+    require_none(cut_off, "A city without a region would reach the city column")
+    return reconciled
+
+
 def reconcile_merchant_geography(
     spark: SparkSession, source: str, output: str | None = None, *, dry_run: bool = False
 ) -> DataFrame:
@@ -47,9 +51,7 @@ def reconcile_merchant_geography(
     every merchant as overridden, provenance_only or unchanged.
     """
     store = Store.for_job(spark, source, output)
-    merchants = materialize(geography.reconcile(*store.read_all("merchants", "transaction_merchants", "ledger")))
-    cut_off = merchants.where("city IS DISTINCT FROM earlier_city AND plaid_region IS NULL")
-    _require_none(cut_off, "A city without a region would reach the city column")
+    merchants = checked_geography(*store.read_all("merchants", "transaction_merchants", "ledger"))
     if not dry_run:
         changed = merchants.where("changed").withColumn("updated_at", store.now)
         report = [counts_by(merchants, "outcome")]
@@ -57,6 +59,27 @@ def reconcile_merchant_geography(
     return merchants.selectExpr("id AS merchant_id", "outcome", *geography.GEOGRAPHY)
 
 
+def capture_bank_details(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Carry the bank's own id, website, logo, postal code and coordinates of each business into the directory.
+
+    A stored website stays where the bank has none. Bad pages are quarantined. Returns every merchant.
+    """
+    store = Store.for_job(spark, source, output)
+    columns = ["transaction_id", "bank_merchant_id", "website", "logo_url", *LOCATION]
+    pages = distinct_pages(store.read("bank_pages"), "sync", "history")
+    entries = materialize(page_entries(pages, columns, keep_pages_without_entries=True))
+    tables = store.read_all("merchants", "transaction_merchants", "ledger")
+    merchants = materialize(directory.with_bank_details(*tables, entries))
+    store.publish(
+        "capture_bank_details",
+        upsert={"merchants": merchants.where("changed").withColumn("updated_at", store.now)},
+        append={"quarantine": newly_quarantined(store, bad_pages(entries))},
+        report=[counts_by(merchants, "website_source")],
+    )
+    details = "plaid_merchant_id website website_source logo_url plaid_postal plaid_country plaid_lat plaid_lng"
+    return merchants.selectExpr("id AS merchant_id", *details.split())
+
+
 def build_merchant_master(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write `merchant_master`: every business in the ledger with its best geography and where that came from."""
     store = Store.for_job(spark, source, output)
@@ -73,7 +96,7 @@ def mark_internal_merchants(spark: SparkSession, source: str, output: str | None
     store = Store.for_job(spark, source, output)
     marked = (
         store.read("merchants")
-        .where(F.col("category").isin(FINANCIAL_CATEGORIES) & ~or_empty("source").isin(INTERNAL_SOURCE, PLACE_SOURCE))
+        .where(F.col("category").isin(INTERNAL_CATEGORIES) & ~or_empty("source").isin(INTERNAL_SOURCE, PLACE_SOURCE))
         .withColumns({"earlier_source": F.col("source"), "source": F.lit(INTERNAL_SOURCE), "updated_at": store.now})
     )
     store.publish("mark_internal_merchants", upsert={"merchants": marked}, report=[counts_by(marked, "category")])

@@ -5,16 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybrook.jobs.figures import totals
-from tallybrook.operators.joins import lacking_key
+from tallybrook.jobs.figures import counts_by, totals
+from tallybrook.operators.joins import having_key, lacking_key, lookup
 from tallybrook.operators.keyed import with_new_ids
 from tallybrook.plans import receipts
 from tallybrook.session import materialize
 from tallybrook.sources import mail
 from tallybrook.sources.quarantine import newly_quarantined, set_aside
-from tallybrook.sources.schemas import RECEIPT_LINES
 from tallybrook.sources.store import Store
 
+_MATCH = ("transaction_id", "match_method", "match_confidence")
+
 
 def extract_receipt_messages(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write `mail_messages`: each fetched message once, with its body. Unreadable payloads are quarantined."""
@@ -32,18 +33,14 @@ def load_receipts(spark: SparkSession, source: str, output: str | None = None) -
     """Append the product lines of new receipts to `receipt_line_items`, with brands and the paying transaction.
 
     Unreadable payloads and messages without an item section are quarantined. Returns the lines of all
-    fetched receipts, loaded now or before.
+    fetched receipts, loaded now or before; `rematch_receipts` brings the stored ones up to date.
     """
     store = Store.for_job(spark, source, output)
     batches, rules, loaded = store.read_all("mail_batches", "rule_entries", "receipt_line_items")
     messages = materialize(mail.messages(batches))
     tables = store.read_all("ledger", "accounts", "transaction_merchants", "merchants")
     paid = receipts.with_payment(receipts.receipt_headers(messages), *tables)
-    lines = materialize(
-        receipts.with_product_facts(receipts.product_lines(messages, rules).join(paid, "message_id"), rules)
-        .withColumnsRenamed({"store_name": "merchant_name", "receipt_date": "source_receipt_date"})
-        .select(*(name for name in RECEIPT_LINES if name not in ("id", "created_at")))
-    )
+    lines = materialize(receipts.line_items(messages, paid, rules))
     new_lines = lacking_key(lines, loaded, "message_id").withColumn("created_at", store.now)
     itemless = messages.withColumn("problem", F.when(~receipts.has_item_section(), "no_item_section"))
     other_mail = set_aside(itemless, "mail_messages", "batch_id", "body", part="message_id")
@@ -56,3 +53,33 @@ def load_receipts(spark: SparkSession, source: str, output: str | None = None) -
         report=[totals(lines, lines="count(*)", lines_with_transaction="count(transaction_id)")],
     )
     return lines
+
+
+def rematch_receipts(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Match the stored receipts whose charge had not landed when they were loaded, or has been removed since.
+
+    A match to a transaction that still exists is never changed. Changes are logged in `receipt_changes`. Returns
+    every stored line as kept, matched_late, rematched or unmatched.
+    """
+    store = Store.for_job(spark, source, output)
+    lines, *tables = store.read_all("receipt_line_items", "ledger", "accounts", "transaction_merchants", "merchants")
+    stored = lines.groupBy("message_id").agg(F.min("transaction_id").alias("transaction_id"))
+    unpaid = lacking_key(stored, tables[0], "transaction_id").withColumnRenamed("transaction_id", "old_transaction_id")
+    headers = receipts.receipt_headers(having_key(mail.messages(store.read("mail_batches")), unpaid, "message_id"))
+    paid = receipts.with_payment(materialize(headers), *tables).select("message_id", *_MATCH)
+    outcome = "if(transaction_id IS NULL, 'unmatched', if(old_transaction_id IS NULL, 'matched_late', 'rematched'))"
+    retried = materialize(unpaid.join(paid, "message_id", "left").withColumn("outcome", F.expr(outcome)))
+    changed = retried.where("transaction_id IS DISTINCT FROM old_transaction_id")
+    outcomes = retried.drop(*_MATCH)
+    store.publish(
+        "rematch_receipts",
+        upsert={"receipt_line_items": lookup(lines.drop(*_MATCH), changed, "message_id", "inner")},
+        append={"receipt_changes": changed.withColumn("changed_at", store.now)},
+        report=[counts_by(stored.join(outcomes, "message_id", "left").fillna({"outcome": "kept"}), "outcome")],
+    )
+    return lookup(store.read("receipt_line_items"), outcomes, "message_id").selectExpr(
+        *("message_id", "line_no", "plu_upc", "price"),
+        "if(outcome IS NULL, transaction_id, old_transaction_id) AS old_transaction_id",
+        *_MATCH,
+        "coalesce(outcome, 'kept') AS outcome",
+    )

@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybrook.jobs.figures import counts_by, labelled, totals
+from tallybrook.jobs.resolve import new_links
 from tallybrook.operators.joins import with_replacements
 from tallybrook.plans import repairs
-from tallybrook.plans.directory import created_merchants, primary_links
+from tallybrook.plans.descriptors import source_category
+from tallybrook.plans.directory import created_merchants
+from tallybrook.plans.feed import history_entries
 from tallybrook.plans.ledger import coverage_per_channel
 from tallybrook.session import materialize, stage
+from tallybrook.sources.schemas import LEDGER
 from tallybrook.sources.store import Store
 
 
@@ -22,14 +26,15 @@ def backfill_gap_and_link(spark: SparkSession, source: str, output: str | None =
     """
     store = Store.for_job(spark, source, output)
     ledger, pages, merchants, links = store.read_all("ledger", "bank_pages", "merchants", "transaction_merchants")
-    recovered = materialize(repairs.with_merchants(repairs.missed_transactions(ledger, pages), merchants, links))
+    missed = repairs.missed_transactions(ledger, history_entries(pages, LEDGER))
+    recovered = materialize(repairs.with_merchants(missed, merchants, links, source_category()))
     all_dates = ledger.select("date").union(recovered.select("date"))
     store.publish(
         "backfill_gap_and_link",
         upsert={"ledger": recovered},
         append={
             "merchants": created_merchants(recovered, store.now),
-            "transaction_merchants": store.unseen("transaction_merchants", primary_links(recovered, links, store.now)),
+            "transaction_merchants": store.unseen("transaction_merchants", new_links(store, recovered)),
         },
         clear=["sync_progress"],
         report=[
@@ -68,7 +73,8 @@ def backfill_locations(
     """
     store = Store.for_job(spark, source, output)
     ledger, pages = store.read_all("ledger", "bank_pages")
-    filled = stage(repairs.newly_located(ledger, pages)).withColumn("changed", F.lit(True))
+    history = history_entries(pages, repairs.PROVENANCE)
+    filled = stage(repairs.newly_located(ledger, history)).withColumn("changed", F.lit(True))
     updated = with_replacements(ledger.withColumn("changed", F.lit(False)), filled, "transaction_id")
     if not dry_run:
         store.publish(

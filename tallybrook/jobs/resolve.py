@@ -24,6 +24,10 @@ _STATUS = "if(merchant_id IS NULL, 'review', 'linked') AS status"
 _MERCHANT = ("merchant_key", "merchant.name AS merchant_name", "merchant.category")
 
 
+def new_links(store: Store, resolved: DataFrame) -> DataFrame:
+    return primary_links(resolved, store.read("transaction_merchants", with_stale=True), store.now)
+
+
 def _resolution_totals(resolved: DataFrame) -> DataFrame:
     unresolved = "count_if(merchant_id IS NULL)"
     return totals(resolved, resolved="count(merchant_id)", unresolved=unresolved, merchants_created=MERCHANTS_CREATED)
@@ -38,7 +42,7 @@ def run_seeding(store: Store) -> DataFrame:
         "seed_merchants",
         append={
             "merchants": created_merchants(seeded, store.now),
-            "transaction_merchants": primary_links(additions, links, store.now),
+            "transaction_merchants": new_links(store, additions),
         },
         report=[
             totals(seeded, merchants_created=MERCHANTS_CREATED, links_created="count_if(NOT was_linked)"),
@@ -65,7 +69,7 @@ def run_rules(store: Store) -> DataFrame:
         "resolve_by_rules",
         append={
             "merchants": created_merchants(resolved, store.now),
-            "transaction_merchants": primary_links(resolved, links, store.now),
+            "transaction_merchants": new_links(store, resolved),
             "review_queue": review_entries(store, resolved.where("merchant_id IS NULL"), "rules_failed"),
         },
         report=[counts_by(resolved, "method"), _resolution_totals(resolved)],
@@ -85,10 +89,7 @@ def resolve_by_rules(spark: SparkSession, source: str, output: str | None = None
 def run_answers(store: Store, files: str | None = None, only: DataFrame | None = None) -> DataFrame:
     """Apply the answers in the journal or in `files`; if `only` is given, just those about its transactions."""
     merchants, links, rules = store.read_all("merchants", "transaction_merchants", "rule_entries")
-    if files:
-        lines = journal.parse_lines(journal.read_files(store.spark, files, "llm_answers"), "llm_answers")
-    else:
-        lines = journal.read_lines(store, "llm_answers")
+    lines = journal.read_lines(store, "llm_answers", files=files)
     replies = read_replies(journal.sound(lines))
     if only is not None:
         replies = having_key(replies, only, "transaction_id")
@@ -101,7 +102,7 @@ def run_answers(store: Store, files: str | None = None, only: DataFrame | None =
             "review_queue": review_entries(store, last_per_key(unusable, "transaction_id", "line_id"), "llm_failed"),
             "quarantine": newly_quarantined(store, journal.broken_lines(lines, files or "llm_answers")),
         },
-        upsert={"transaction_merchants": primary_links(resolution.final_replies(resolved), links, store.now)},
+        upsert={"transaction_merchants": new_links(store, resolution.final_replies(resolved))},
         report=[_resolution_totals(resolved)],
     )
     return resolved

@@ -29,8 +29,11 @@ class Run:
         return self._row(self._nothing, "running")
 
     def completed(self, counts: DataFrame) -> DataFrame:
-        """`counts` is one row: transactions_processed, merchants_found and merchants_created."""
-        return self._row(counts, "completed")
+        """`counts` is one row: transactions_processed, merchants_found and merchants_created.
+
+        A count too large for the log's columns is logged as null; the job's report has it in full.
+        """
+        return self._row(counts.select(*(F.col(name).try_cast("int") for name in counts.columns)), "completed")
 
     def failed(self, error: Exception) -> DataFrame:
         return self._row(self._nothing.withColumn("error", F.lit(f"{type(error).__name__}: {error}")), "failed")

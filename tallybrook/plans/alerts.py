@@ -14,6 +14,8 @@ from tallybrook.session import materialize
 
 BY_AMOUNT = ["item_id", "amount"]
 BY_DAY = ["item_id", "date"]
+# Where a card's last digits may turn up in a transaction.
+_MASK_TEXTS = ("name", "account_id")
 
 
 def distinct_alerts(alerts: DataFrame) -> DataFrame:
@@ -83,19 +85,14 @@ def verdicts(alerts: DataFrame, ledger: DataFrame, accounts: DataFrame) -> DataF
     )
 
 
-def confirmations(alerts: DataFrame, entries: DataFrame) -> DataFrame:
-    """Each alert with each accepted feed entry that shows its charge within the feed's usual lag.
-
-    Both inputs may be streams. Repeats are dropped before the join, so they cannot multiply in it.
-    """
+def confirmations(alerts: DataFrame, charges: DataFrame) -> DataFrame:
+    """Each alert with each of the feed's charges that shows its amount within the feed's usual lag."""
     delays = F.explode(F.sequence(F.lit(0), F.lit(FEED_LAG_DAYS))).alias("delay")
-    claims = _claims(distinct_alerts(alerts)).select("*", delays).withColumn("date", F.date_add("alert_date", "delay"))
-    charges = entries.where("list_name != 'removed'").select("transaction_id", *BY_AMOUNT, "date", "mask").distinct()
-    return (
-        claims.join(charges, [*BY_AMOUNT, "date"])
-        .where("alert_mask IS NULL OR alert_mask = mask")
-        .selectExpr("alert_id", "transaction_id", "item_id", "alert_amount AS amount", "alert_date AS date")
-    )
+    claims = _claims(alerts).select("*", delays).withColumn("date", F.date_add("alert_date", "delay"))
+    # A charge is offered under its card and under none, so that only pairs that confirm ever meet.
+    offered = charges.selectExpr("*", "explode(array_distinct(array(array(mask), array(string(NULL))))) AS card")
+    met = sliced_join(claims.withColumn("card", F.array("alert_mask")), offered, [*BY_AMOUNT, "date", "card"])
+    return met.selectExpr("alert_id", "transaction_id", "item_id", "alert_amount AS amount", "alert_date AS date")
 
 
 def largest_that_day(alerts: DataFrame, ledger: DataFrame, accounts: DataFrame, count: int) -> DataFrame:
@@ -106,3 +103,38 @@ def largest_that_day(alerts: DataFrame, ledger: DataFrame, accounts: DataFrame,
     return lookup(alerts, largest, BY_DAY, "inner").select(
         "alert_id", "rank", "transaction_id", "mask", "amount", "name", "merchant_name", "pending"
     )
+
+
+def _mask_mentions(alerts: DataFrame, ledger: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The transactions whose name or account id holds an `alert_mask` of their connection, once for each.
+
+    Texts are cut into their strings of a mask's length, so a busy connection's masks and rows do not all meet.
+    """
+    masks = alerts.where("alert_mask != ''").select("item_id", "alert_mask").distinct()
+    shapes = masks.groupBy("item_id", F.length("alert_mask").alias("size")).agg(
+        F.collect_set(F.left("alert_mask", F.lit(1))).alias("initials")
+    )
+    strings = (f"regexp_extract_all(coalesce({text}, ''), '(?s)(?=(.{{' || size || '}}))')" for text in _MASK_TEXTS)
+    fitting = f"filter(concat({', '.join(strings)}), string -> array_contains(initials, left(string, 1)))"
+    rows = lookup(lookup(ledger, accounts, "account_id", "inner"), shapes, "item_id", "inner")
+    return having_key(rows.selectExpr("*", f"explode(array_distinct({fitting})) AS alert_mask"), masks, masks.columns)
+
+
+def card_evidence(alerts: DataFrame, ledger: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Each alert with its connection's credit cards and the transactions that mention its mask, or with 'none'."""
+    claimed = distinct_alerts(alerts).selectExpr("alert_id", "item_id", "mask AS alert_mask")
+    known = accounts.selectExpr("account_id", "item_id", "type", "official_name", "mask AS account_mask", "subtype")
+    cards = known.where("type = 'credit'").selectExpr("*", "'card' AS kind", "account_id AS evidence_id")
+    rows = ledger.selectExpr("'mention' AS kind", "transaction_id AS evidence_id", *_MASK_TEXTS, "amount", "date")
+    evidence = sliced_join(claimed, cards, "item_id").unionByName(
+        sliced_join(claimed, _mask_mentions(claimed, rows, known), ["item_id", "alert_mask"]), allowMissingColumns=True
+    )
+    judged = claimed.join(verdicts(alerts, ledger, accounts).select("alert_id", "verdict"), "alert_id")
+    return lookup(judged, evidence.drop("alert_mask"), "alert_id").selectExpr(
+        "alert_id",
+        "coalesce(kind, 'none') AS kind",
+        "coalesce(evidence_id, '') AS evidence_id",
+        *("alert_mask", "verdict", "official_name", "account_mask", "subtype"),
+        "coalesce(account_mask = alert_mask, false) AS same_mask",
+        *("name", "amount", "date"),
+    )

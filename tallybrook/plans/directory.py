@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybrook.functions.text import Text
+from tallybrook.functions.text import Text, non_empty
 from tallybrook.operators.joins import lookup, without_ids
-from tallybrook.operators.keyed import first_per_key, with_new_ids
+from tallybrook.operators.keyed import first_per_key, newest_first, with_new_ids
 
 LINK_KEY = ["transaction_id", "merchant_id"]
 
@@ -27,7 +27,7 @@ def find_or_create(rows: DataFrame, merchants: DataFrame, links: DataFrame, prec
     """Give each row the stored or new `merchant` of its `merchant_key`, with `merchant_id` and `merchant_is_new`.
 
     Rows bring a `proposal`; a new key takes that of its row with the lowest `precedence`. Rows with a null
-    key get no merchant. `rows` is read twice, so it should be materialized.
+    key get no merchant. `rows` is read twice.
     """
     stored = merchants.selectExpr(
         "normalized_name AS merchant_key", "id", "struct(name, category, source, confidence) AS stored"
@@ -58,10 +58,14 @@ def created_merchants(resolved: DataFrame, now: Column) -> DataFrame:
 
 
 def primary_links(resolved: DataFrame, links: DataFrame, now: Column) -> DataFrame:
-    """A link with an unused id for each row that has a merchant, from its raw_name, method and confidence."""
+    """A link with an unused id for each row that has a merchant, from its raw_name, method and confidence.
+
+    `links` must include the stale ones; a pair that was rejected or superseded is not linked again.
+    """
     made = resolved.where("merchant_id IS NOT NULL").selectExpr(
         *LINK_KEY, "raw_name", "method AS match_method", "confidence", "1 AS is_primary"
     )
+    made = made.join(links.where("stale_reason IS NOT NULL").select(*LINK_KEY), LINK_KEY, "left_anti")
     return with_new_ids(made, LINK_KEY, "id", links.select("id")).withColumn("created_at", now)
 
 
@@ -89,3 +93,37 @@ def with_entity_ids(merchants: DataFrame, links: DataFrame, ledger: DataFrame) -
     }
     taken = taken.selectExpr("merchant_id AS id", "merchant_entity_id AS offer", "link_count")
     return merchants.join(taken, "id", "left").withColumns(news).drop("offer")
+
+
+def with_bank_details(merchants: DataFrame, links: DataFrame, ledger: DataFrame, entries: DataFrame) -> DataFrame:
+    """The merchants with the newest id, website, logo and coordinates that the bank gave for their transactions.
+
+    Landed page `entries` are newer than the ledger. Adds `website_source` and whether anything `changed`.
+    """
+    position = ("loc_postal", "loc_country", "loc_lat", "loc_lng")
+    sent = entries.where("list_name != 'removed'")
+    records = sent.unionByName(ledger.withColumn("turn", newest_first()), allowMissingColumns=True)
+    order = F.expr("struct(turn, -page_id, -ordinal) AS order")
+    facts = {
+        "plaid_merchant_id": non_empty("bank_merchant_id"),
+        "logo_url": non_empty("logo_url"),
+        "bank_website": non_empty("website"),
+        "position": F.when(F.isnotnull("loc_lat") & F.isnotnull("loc_lng"), F.struct(*position)),
+    }
+    firsts = (F.expr(f"min_by({name}, nvl2({name}, order, NULL)) AS {name}") for name in facts)
+    newest = (
+        records.select("transaction_id", order, *(value.alias(name) for name, value in facts.items()))
+        .where(" OR ".join(f"{name} IS NOT NULL" for name in facts))
+        .join(links.selectExpr("transaction_id", "merchant_id AS id"), "transaction_id")
+        .groupBy("id")
+        .agg(F.struct(*firsts).alias("bank"))
+    )
+    values = {name: f"bank.{name}" for name in ("plaid_merchant_id", "logo_url")}
+    values |= {name.replace("loc_", "plaid_"): f"bank.position.{name}" for name in position}
+    values["website"] = "coalesce(bank.bank_website, nullif(website, ''))"
+    notes = {
+        "website_source": "CASE WHEN bank.bank_website IS NOT NULL THEN 'bank' WHEN website != '' THEN 'stored' END",
+        "changed": " OR ".join(f"{value} IS DISTINCT FROM {name}" for name, value in values.items()),
+    }
+    news = {name: F.expr(sql) for name, sql in (values | notes).items()}
+    return merchants.join(newest, "id", "left").withColumns(news).drop("bank")

@@ -1,8 +1,10 @@
 """Prompts for a language model, asking it from the executors, and reading its replies."""
 
+import logging
 import shlex
 import subprocess
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -67,16 +69,25 @@ def command_model(command: str, timeout: float = MODEL_TIMEOUT_SECONDS) -> Model
     return ask
 
 
-def with_answers(rows: DataFrame, model: Model, tasks: int) -> DataFrame:
-    """Add the model's `answer` to each `prompt`. Equal prompts are asked once, by `tasks` parallel tasks.
+def with_answers(rows: DataFrame, model: Model, tasks: int, calls_per_task: int) -> DataFrame:
+    """Add the model's `answer` to each `prompt`; a call that raises is logged and gives null.
 
-    The replies are materialized, so that no later step pays for them again or sees different ones.
+    Equal prompts are asked once. The replies are materialized, so that no later step pays for them again or
+    sees different ones.
     """
 
+    def reply_to(question: str) -> str | None:
+        try:
+            return model(question)
+        except Exception as error:
+            logging.getLogger(__name__).warning("The model gave no reply: %r", error)
+            return None
+
     def answer_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            replies = [model(question) for question in batch["prompt"].to_pylist()]
-            yield batch.append_column("answer", pa.array(replies, batch["prompt"].type))
+        with ThreadPoolExecutor(calls_per_task) as pool:
+            for batch in batches:
+                replies = list(pool.map(reply_to, batch["prompt"].to_pylist()))
+                yield batch.append_column("answer", pa.array(replies, batch["prompt"].type))
 
-    questions = rows.select("prompt").repartition(tasks, "prompt").distinct()
+    questions = rows.select("prompt").distinct().repartition(tasks)
     return lookup(rows, materialize(questions.mapInArrow(answer_all, "prompt string, answer string")), "prompt")

@@ -14,7 +14,7 @@ from tallybrook.functions.text import extract, name_key, single_spaced
 from tallybrook.operators.joins import having_key, lookup
 from tallybrook.plans.ledger import with_connection
 from tallybrook.sources.rules import dictionary, ordered_rules
-from tallybrook.sources.schemas import MONEY
+from tallybrook.sources.schemas import MONEY, RECEIPT_LINES
 
 # The parts of a receipt, once its words are single-spaced. A stretch runs up to a price, its tax code and
 # an optional note on quantity or weight. The last code in it that words follow starts the product.
@@ -116,13 +116,28 @@ def with_product_facts(lines: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
+def line_items(messages: DataFrame, paid: DataFrame, rules: DataFrame) -> DataFrame:
+    """The product lines of the receipts that `with_payment` gave, as they are stored but for id and time."""
+    return (
+        with_product_facts(product_lines(messages, rules).join(paid, "message_id"), rules)
+        .withColumnsRenamed({"store_name": "merchant_name", "receipt_date": "source_receipt_date"})
+        .select(*(name for name in RECEIPT_LINES if name not in ("id", "created_at")))
+    )
+
+
 def with_payment(
-    receipts: DataFrame, ledger: DataFrame, accounts: DataFrame, links: DataFrame, merchants: DataFrame
+    receipts: DataFrame,
+    ledger: DataFrame,
+    accounts: DataFrame,
+    links: DataFrame,
+    merchants: DataFrame,
+    usable: str = "true",
 ) -> DataFrame:
     """Add the closest charge by the same store on the owner's accounts: `transaction_id` and how well it fits.
 
     Tolerances are spelled out as neighbouring amounts and days, and equal charges are reduced to their
-    lowest id, so a receipt meets at most 21 rows however busy its owner is.
+    lowest id, so a receipt meets at most 21 rows however busy its owner is. `usable` is a further SQL condition
+    on the receipt and the charge's `date`.
     """
     wanted = receipts.select("*", name_key("store_name").alias("store_key"), nearby_amounts("total").alias("amount"))
     charges = having_key(with_connection(ledger, accounts), wanted, ["item_id", "amount"])
@@ -138,6 +153,7 @@ def with_payment(
     days = wanted.selectExpr("*", f"explode(sequence(-{PAYMENT_DAYS}, {PAYMENT_DAYS})) AS gap")
     closest = (
         lookup(days.withColumn("date", F.date_add("receipt_date", "gap")), payments, meeting, "inner")
+        .where(usable)
         .groupBy("message_id")
         .agg(F.expr("min(struct(abs(gap) AS days, abs(amount - total) AS cents, transaction_id)) AS payment"))
     )

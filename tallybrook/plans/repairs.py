@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tallybrook.functions.text import has_text, name_key, non_empty, raw_name, trim
 from tallybrook.operators.keyed import first_per_key, newest_first
-from tallybrook.plans.descriptors import source_category
 from tallybrook.plans.directory import find_or_create, proposal
 from tallybrook.plans.feed import feed_order, history_entries
 from tallybrook.session import materialize
@@ -18,12 +17,12 @@ FULL_MASKS = ("*" * 14, "*" * 15)
 PROVENANCE = ("bank_merchant_id", *LOCATION)
 
 
-def missed_transactions(ledger: DataFrame, pages: DataFrame) -> DataFrame:
+def missed_transactions(ledger: DataFrame, history: DataFrame) -> DataFrame:
     """The pulled transactions that the ledger lacks, with the `label` and `merchant_key` to link them by.
 
     A name that starts with an asterisk has only lost its beginning, so the bank's cleaned name stands in.
     """
-    pulled = history_entries(pages, LEDGER).where(has_text("transaction_id")).select(*LEDGER, "page_id", "position")
+    pulled = history.where(has_text("transaction_id")).select(*LEDGER, "page_id", "position")
     first_pull = first_per_key(pulled, "transaction_id", F.expr("struct(page_id, -position)"))
     name_is_masked = ~has_text("name") | F.col("name").startswith("*")
     label = F.when(has_text("merchant_name") & name_is_masked, F.col("merchant_name")).otherwise(F.col("name"))
@@ -34,14 +33,14 @@ def missed_transactions(ledger: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
-def with_merchants(missed: DataFrame, merchants: DataFrame, links: DataFrame) -> DataFrame:
+def with_merchants(missed: DataFrame, merchants: DataFrame, links: DataFrame, category: Column) -> DataFrame:
     """The missed transactions, linked exactly to the stored or new merchant of their label."""
     proposed = missed.select(
         "*",
         raw_name().alias("raw_name"),
         F.lit("exact").alias("method"),
         F.lit(1.0).alias("confidence"),
-        proposal(trim("label"), source_category(), F.lit("backfill"), F.lit(1.0)),
+        proposal(trim("label"), category, F.lit("backfill"), F.lit(1.0)),
     )
     return find_or_create(materialize(proposed), merchants, links, newest_first())
 
@@ -69,9 +68,9 @@ def unmasked_names(ledger: DataFrame, pages: DataFrame) -> DataFrame:
     return repulled.withColumn("needs_repull", is_masked()).drop("better", "pulled")
 
 
-def newly_located(ledger: DataFrame, pages: DataFrame) -> DataFrame:
+def newly_located(ledger: DataFrame, history: DataFrame) -> DataFrame:
     """The ledger rows that their last located pull changes, as changed. No value becomes null."""
-    located = history_entries(pages, PROVENANCE).dropna("all", subset=list(LOCATION))
+    located = history.dropna("all", subset=list(LOCATION))
     pulls = located.groupBy("transaction_id").agg(F.max_by(F.struct(*PROVENANCE), feed_order()).alias("pull"))
     filled = {name: f"coalesce(pull.{name}, {name})" for name in PROVENANCE}
     return (

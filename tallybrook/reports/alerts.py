@@ -23,3 +23,8 @@ def alert_amount_matches(spark: SparkSession, source: str) -> DataFrame:
 def alert_day_transactions(spark: SparkSession, source: str, *, limit: int = 5) -> DataFrame:
     """For each alert, the largest transactions of its connection on the claimed day, in case its amount is off."""
     return alerts.largest_that_day(*read_tables(spark, source, *_TABLES), limit)
+
+
+def alert_card_evidence(spark: SparkSession, source: str) -> DataFrame:
+    """For each alert, the cards that its connection does have and the transactions that mention its card digits."""
+    return alerts.card_evidence(*read_tables(spark, source, *_TABLES))

@@ -1,7 +1,8 @@
 """Append-only JSON-lines journals: the review queue, model answers, venue items, signals and the calendar.
 
 A journal consists of its lines in the landed table `journal_lines`, which may be broken, followed by
-the JSON-lines files that jobs have appended under the journal's name.
+the JSON-lines files that jobs have appended under the journal's name. That is also the order of their
+ids: appended lines are numbered from `APPENDED_IDS`, which lines that land later never reach.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from tallybrook.sources.quarantine import set_aside
 from tallybrook.sources.schemas import LINE_STAMP, TABLES
 from tallybrook.sources.store import Store
 
+APPENDED_IDS = 1 << 62
+
 
 def parse_lines(lines: DataFrame, journal: str, *only: str) -> DataFrame:
     """The journal's non-blank lines with all or `only` some fields; `problem` marks those that are no object."""
@@ -30,8 +33,10 @@ def parse_lines(lines: DataFrame, journal: str, *only: str) -> DataFrame:
     )
 
 
-def read_lines(store: Store, journal: str, *only: str) -> DataFrame:
-    """The whole journal in the form of `parse_lines`."""
+def read_lines(store: Store, journal: str, *only: str, files: str | None = None) -> DataFrame:
+    """The whole journal, or the JSON-lines `files` in its stead, in the form of `parse_lines`."""
+    if files:
+        return parse_lines(read_files(store.spark, files, journal), journal, *only)
     landed = parse_lines(store.read("journal_lines"), journal, *only)
     appended = store.read(journal).selectExpr("*", "to_json(struct(*)) AS line", "NULL AS problem")
     return (landed.limit(0) if store.was_replaced(journal) else landed).union(appended.select(*landed.columns))
@@ -81,5 +86,5 @@ def broken_lines(lines: DataFrame, origin: str) -> DataFrame:
 
 def stamp(store: Store, journal: str, entries: DataFrame, keys: Keys) -> DataFrame:
     """Give new entries with distinct `keys` a time and line ids after the journal's last."""
-    used = store.read("journal_lines").select("line_id").union(store.read(journal).select("line_id"))
+    used = store.read(journal).select("line_id").union(store.spark.range(APPENDED_IDS, APPENDED_IDS + 1, 1, 1))
     return with_new_ids(entries, keys, "line_id", used).withColumn("written_at", store.now)

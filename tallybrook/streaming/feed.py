@@ -21,6 +21,7 @@ from tallybrook.plans.directory import merchant_ids
 from tallybrook.plans.resolution import verdict_key
 from tallybrook.session import materialize
 from tallybrook.sources.pages import distinct_pages
+from tallybrook.sources.schemas import BANK_ALERTS, FEED_CHARGES
 from tallybrook.sources.store import Store
 from tallybrook.streaming.landing import landed, run_into_store
 
@@ -94,13 +95,25 @@ def stream_confirm_alerts(
     alert_landing: str | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Append to `alert_confirmations` as soon as both an alert and its charge have arrived, in either order."""
+    """Append to `alert_confirmations` as soon as both an alert and its charge have arrived, in either order.
+
+    Alerts and charges wait in tables, a row each, where batch joins can split a busy connection.
+    """
     name, store = "stream_confirm_alerts", Store.for_job(spark, source, output)
     entries = _accepted_entries(store, landed(store, "bank_pages", landing), ["amount", "date"])
-    matches = alerts.confirmations(landed(store, "bank_alerts", alert_landing), entries)
-
-    def publish(current: Store, found: DataFrame, batch_id: int) -> None:
+    charges = entries.where("list_name != 'removed'").select(*FEED_CHARGES)
+    both = landed(store, "bank_alerts", alert_landing).unionByName(charges, allowMissingColumns=True)
+    arrivals = both.dropna(subset=["item_id", "amount", "date"])
+
+    def publish(current: Store, batch: DataFrame, batch_id: int) -> None:
+        batch = materialize(batch.distinct())
+        new_alerts = materialize(current.unseen("seen_alerts", batch.dropna(subset="alert_id").select(*BANK_ALERTS)))
+        new_charges = materialize(current.unseen("seen_charges", batch.where("alert_id IS NULL").select(*FEED_CHARGES)))
+        found = alerts.confirmations(new_alerts, current.read("seen_charges").unionByName(new_charges)).union(
+            alerts.confirmations(current.read("seen_alerts"), new_charges)
+        )
         confirmed = current.unseen("alert_confirmations", found.distinct())
-        current.publish(name, append={"alert_confirmations": confirmed}, mark=batch_id)
+        appended = {"alert_confirmations": confirmed, "seen_alerts": new_alerts, "seen_charges": new_charges}
+        current.publish(name, append=appended, mark=batch_id)
 
-    return run_into_store(store, name, matches, publish, every=every).read("alert_confirmations")
+    return run_into_store(store, name, arrivals, publish, every=every).read("alert_confirmations")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -20,12 +22,17 @@ REPLAY_PARTS = 3
 
 
 def _replay_files(store: Store, table: str) -> Folder:
-    """A copy of the stored table, made once, with neighbouring rows dealt to different files."""
-    folder = Folder(store.spark, store.folder.path(f"_replay/{table}"))
-    if not folder.exists("_SUCCESS"):
+    """A copy of the stored table, with neighbouring rows dealt to different files.
+
+    A copy only counts once a note names it, and a stream that resumes gets the same one.
+    """
+    note = f"_replay/{table}.json"
+    if not store.folder.exists(note):
+        copy = f"_replay/{table}-{uuid.uuid4().hex}"
         dealt = store.read(table).withColumn("part", F.monotonically_increasing_id() % REPLAY_PARTS)
-        dealt.write.mode("append").partitionBy("part").parquet(folder.uri)
-    return folder
+        dealt.write.partitionBy("part").parquet(store.folder.path(copy))
+        store.folder.create_text(note, json.dumps({"job": "replay", "folder": copy}))
+    return Folder(store.spark, store.folder.path(json.loads(store.folder.read_text(note))["folder"]))
 
 
 def landed(store: Store, table: str, landing: str | None) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallybrook.jobs import merchants, places
 from tallybrook.jobs.calendar import calendar_spending
+from tallybrook.jobs.invariants import InvariantError
 from tallybrook.jobs.receipts import load_receipts
 from tallybrook.plans import directory
 from tallybrook.sources import journal
@@ -129,7 +130,7 @@ def test_a_cut_off_city_stays_out_of_the_city_column(spark, source, output):
 def test_a_business_id_goes_to_one_merchant(spark, source, output, monkeypatch):
     assign = directory.with_entity_ids
     for_everyone = {"merchant_entity_id": F.lit("e1")}
-    with monkeypatch.context() as patched, pytest.raises(merchants.InvariantError):
+    with monkeypatch.context() as patched, pytest.raises(InvariantError):
         patched.setattr(directory, "with_entity_ids", lambda *frames: assign(*frames).withColumns(for_everyone))
         merchants.assign_entity_ids(spark, source, output)
     merchants.assign_entity_ids(spark, source, output)

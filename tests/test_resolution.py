@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import shlex
 import sys
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -12,10 +13,14 @@ import pytest
 from tallybrook.jobs import enrich, flows, resolve
 from tallybrook.jobs.review import append_review_queue
 from tallybrook.jobs.rules import install_starter_rules
+from tallybrook.jobs.runs import Run
 from tallybrook.plans.language_model import command_model
+from tallybrook.sources import journal
+from tallybrook.sources.store import Store
 from tests.support import (
     account,
     figures,
+    frame,
     history,
     line,
     link,
@@ -169,6 +174,74 @@ def test_the_model_is_asked_once_per_transaction(spark, source, output):
     assert values(applied, "transaction_id", "status") == [("open", "review"), ("open2", "linked")]
 
 
+def test_committed_replies_survive_failing_calls_and_a_stop(spark, tables, output, monkeypatch):
+    recorded = [{"transaction_id": "t0", "answer": "Recorded"}, {"transaction_id": "t0", "answer": "C", "error": "cut"}]
+    source = tables(ledger=[transaction(f"t{n}", f"Shop {n}") for n in range(12)], model_replies=recorded)
+    publish, commits = Store.publish, count()
+
+    def publish_twice(*arguments, **options) -> None:
+        if next(commits) == 2:
+            raise RuntimeError("simulated crash")
+        publish(*arguments, **options)
+
+    def flaky(question: str) -> str:
+        if "Shop 1" in question:
+            raise ConnectionError("made-up outage")
+        return "First"
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="simulated crash"):
+        patched.setattr(Store, "publish", publish_twice)
+        enrich.llm_identify_businesses(spark, source, output, model=flaky, prompts_per_commit=6)
+    committed = dict(stored(spark, output, "llm_answers", "transaction_id", "answer"))
+    assert set(committed.values()) == {"Recorded", "First"} and not committed.keys() & {"t1", "t10", "t11"}
+    resumed = enrich.llm_identify_businesses(spark, source, output, model=lambda question: "Second")
+    assert dict(values(resumed, "transaction_id", "answer")) == {f"t{n}": "Second" for n in range(12)} | committed
+
+
+def test_lines_that_land_after_an_append_do_not_take_its_ids(spark, tables, output):
+    store = Store.for_job(spark, tables(journal_lines=[line("llm_answers", {})]), output)
+    reply = journal.stamp(store, "llm_answers", frame(spark, transaction_id=["appended"]), "transaction_id")
+    store.publish("ask", append={"llm_answers": reply})
+    tables(journal_lines=[line("llm_answers", {})] * 200)
+    entries = journal.read_entries(store.reopened(), "llm_answers")
+    assert values(entries, "count(DISTINCT line_id)", "max_by(transaction_id, line_id)") == [(201, "appended")]
+
+
+def test_a_run_of_billions_of_rows_is_still_logged(spark, tables, output):
+    store = Store.for_job(spark, tables(), output)
+    counts = frame(spark, transactions_processed=[3_000_000_000], merchants_found=[5])
+    store.publish("enrich", upsert={"enrichment_runs": Run(store).completed(counts)})
+    assert stored(spark, output, "enrichment_runs", "status", *counts.columns) == [("completed", None, 5)]
+
+
+def test_names_are_resolved_on_demand_and_only_their_transactions_are_touched(spark, tables, output):
+    names = {"t1": "Corner Delis", "t2": "Harbor Wok", "t3": "Harbor Wok", "t4": "harbor wok", "t5": "Mystery"}
+    source = tables(
+        ledger=[transaction(*row) for row in names.items()],
+        merchants=[merchant(1, "Corner Deli", city="Ely")],
+        search_answers=[search_answer("Harbor Wok", "Harbor Wok"), search_answer("New Inn", "Other")],
+        bank_alerts=[{"merchant_text": text} for text in (*["Harbor Wok"] * 2, "Corner Delis", "Mystery", "**", None)],
+    )
+    alone = enrich.resolve_on_demand(spark, source, output, names="New Inn", dry_run=True)
+    assert values(alone, "status", "confidence", "waiting_count") == [("search", 0.6, 0)]
+    assert not Path(output).exists()
+    assert values(enrich.resolve_on_demand(spark, source, output), "request", "status", "city", "waiting_count") == [
+        ("**", "skipped", None, 0),
+        ("Corner Delis", "fuzzy", "Ely", 1),
+        ("Harbor Wok", "search", None, 2),
+        ("Mystery", "llm_queued", None, 1),
+    ]
+    enrich.resolve_on_demand(spark, source, output)
+    assert named_links(spark, output) == [
+        ("t1", "corner deli", "fuzzy"),
+        ("t2", "harbor wok", "search"),
+        ("t3", "harbor wok", "search"),
+    ]
+    assert stored(spark, output, "merchants", "source") == ["searxng", None]
+    assert stored(spark, output, "llm_prompts", "transaction_id") == ["t5"]
+    assert stored(spark, output, "enrichment_runs", "id", *enrich.RUN_COUNTS) == [(1, 4, 3, 1), (2, 1, 0, 0)]
+
+
 def test_a_command_model_reads_the_prompt_and_may_fail():
     def python(code: str) -> str:
         return shlex.join([sys.executable, "-c", code])

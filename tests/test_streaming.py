@@ -152,6 +152,23 @@ def test_alerts_wait_for_their_charge_and_are_confirmed_once(spark, source, outp
     assert confirmed([changed], [early | {"alert_id": 4, "mask": None}]) == [(1, "t1"), (4, "t1")]
 
 
+def test_a_hot_amount_is_sliced_and_waits_as_one_row_per_alert(spark, source, output, land):
+    claim = {"item_id": "i1", "mask": "1111", "amount": "10.00", "date": "2026-09-30"}
+    alerts = land("bank_alerts", *[claim] * 900, *[claim | {"mask": "2222"}] * 100)
+    pages = land("bank_pages", page(1, {"added": [record(f"t{number}") for number in range(20)]}))
+    confirmed = feed.stream_confirm_alerts(spark, source, output, landing=pages, alert_landing=alerts)
+    assert values(confirmed, "count(*)", "count(DISTINCT alert_id, transaction_id)") == [(18_000, 18_000)]
+    assert stored(spark, output, "seen_alerts", "count(*)") == [1000]
+
+
+def test_a_replay_resumes_without_success_markers(spark, source, output, settings):
+    settings({"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"})
+    with stopped_before_commit("replay"):
+        stream_spending_windows(spark, source, output)
+    for _ in range(2):
+        assert values(stream_spending_windows(spark, source, output), "total_spent") == [10, 10]
+
+
 def test_a_late_row_corrects_its_windows(spark, source, output, land):
     first = [transaction("t1", date="2026-06-07"), transaction("t2", date="2026-09-07")]
     crash_after_commit(lambda: stream_spending_windows(spark, source, output, landing=land("ledger", *first)))
