@@ -41,7 +41,8 @@ def test_ties_and_copies_across_many_tiles(spark):
     draw = random.Random(1)
     vectors = {number: draw.choices([-1, 0, 1], k=4) if number % 3 else [1, 1, 0, -1] for number in range(-50, 250)}
     rows = frame(spark, vectors.items())
-    found = top_k_search(rows.where("vec_id % 5 = 0"), rows, 7, block_size=4, vectors_per_shard=70, queries_per_group=25)
+    queries = rows.where("vec_id % 5 = 0")
+    found = top_k_search(queries, rows, 7, block_size=4, vectors_per_shard=70, queries_per_group=25)
     assert sorted(found.collect()) == brute_force(range(-50, 250, 5), vectors, 7)
 
 

@@ -56,7 +56,8 @@ def test_the_longest_fitting_rule_wins_among_odd_rows(spark):
 
 def test_equally_long_rules_block_and_broken_rules_are_ignored(spark):
     model = fit_url_model(labels(spark, [(None, False), ("http://a.test/", None)]))
-    tied = rules(spark, [("A.test", None, "allow"), ("a.test", "", "block"), (None, "/", "allow"), ("a.test", "/", "?")])
+    broken = [(None, "/", "allow"), ("a.test", "/", "maybe")]
+    tied = rules(spark, [("A.test", None, "allow"), ("a.test", "", "block"), *broken])
     assert judge_urls(pages(spark, [(1, "http://a.test/")]), tied, model).first()[3:5] == ("a.test", "block")
     assert judge_urls(pages(spark, []), tied, model).collect() == []
 
