@@ -8,10 +8,12 @@ from collections import Counter
 
 import pyarrow as pa
 
+from tallybrook.cross_check import load_sql
 from tallybrook.llm.corpus import read_table
 from tallybrook.llm.quality_rules import Limits, apply_quality_rules, judge_documents
 from tallybrook.llm.queries import quality_verdicts
 from tests.llm.support import odd_documents, prose, table, with_clashing_columns
+from tests.support import difference, run_sql
 
 
 def hosted(spark, rows):
@@ -57,6 +59,12 @@ def test_an_empty_table_stays_empty(spark):
     assert apply_quality_rules(hosted(spark, [])).collect() == []
 
 
+def test_the_sample_tables_equal_their_sql(spark, data_dir):
+    expected = run_sql(load_sql("quality_verdicts"), data_dir / "sf0.01")
+    assert any(expected["n_removed_lines"].to_pylist())
+    assert difference(quality_verdicts(spark, str(data_dir / "sf0.01")).toArrow(), expected) is None
+
+
 def test_good_sample_documents_are_kept_without_python_tasks(spark, data_dir, capsys):
     source = str(data_dir / "sf0.01")
     verdicts = quality_verdicts(spark, source)

@@ -9,11 +9,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from tallybrook.cross_check import load_sql
 from tallybrook.llm.block_max import BlockIndex
-from tallybrook.llm.corpus import read_table
 from tallybrook.llm.queries import nearest_vectors
 from tallybrook.llm.top_k_search import quantize, top_k_search
 from tests.llm.support import table, with_clashing_columns
+from tests.support import difference, run_sql
 
 
 def brute_force(query_ids, vectors: dict[int, list[int]], k: int) -> list[tuple]:
@@ -61,9 +62,7 @@ def test_quantizing_rounds_down_and_refuses_incomplete_vectors(spark):
     assert quantized == [[32, -1, 0], None, None, None, None, []]
 
 
-def test_the_sample_tables_equal_brute_force(spark, data_dir):
-    source = str(data_dir / "sf0.01")
-    rows = read_table(spark, source, "embeddings").collect()
-    vectors = {row.vec_id: [math.floor(64 * x) for x in row.embedding] for row in rows}
-    expected = brute_force([vec_id for vec_id in vectors if vec_id % 20 == 0], vectors, 20)
-    assert sorted(nearest_vectors(spark, source).collect()) == expected
+def test_the_sample_tables_equal_their_sql(spark, data_dir):
+    expected = run_sql(load_sql("nearest_vectors"), data_dir / "sf0.1")
+    assert len(expected) == 2000
+    assert difference(nearest_vectors(spark, str(data_dir / "sf0.1")).toArrow(), expected) is None
