@@ -5,4 +5,4 @@ They are built from `plans`, `operators` and `functions`, which take and return
 and Columns, and from `sources`, which reads and publishes tables.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
