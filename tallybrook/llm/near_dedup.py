@@ -1,9 +1,12 @@
 """Group near-duplicate documents: MinHash buckets propose star-shaped edges, and full shingle sets confirm them.
 
-Documents with equal sets become one node first. In the first pass each bucket's smallest node is its hub and
-meets the others, which is one edge per member. A single star would lose links between members that are unlike
-the hub, so while a bucket still spans several components, members outside its largest one take turns as hubs.
-They meet only members of other components, and a large group of near copies is settled by its first stars.
+Documents with equal sets become one node first. Each bucket's smallest node is its hub and meets the others, which
+is one edge per member and settles plain groups of near copies, however large.
+
+A star alone would lose links between members that are unlike the hub. So the nodes of buckets that still span several
+components are dealt into new buckets by their rarest shingles, which loses no link (prefix filtering: Xiao, Wang, Lin
+and Yu, 2008). Texts that merely share a template, or stray far from a common original, drop out there. Further stars
+settle the rest, and only ever pair members of different components.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ from tallybrook.llm.minhash import band_buckets, band_width, shingle_sets, signa
 from tallybrook.llm.tasks import map_column
 from tallybrook.operators.components import connected_components
 from tallybrook.operators.joins import lookup
+from tallybrook.operators.keyed import top_per_key
 from tallybrook.session import materialize
 
 # From one pass to the next, the number of hubs in an unsettled bucket grows by this factor.
@@ -59,57 +63,101 @@ def _full_sets(texts: DataFrame, members: DataFrame, words: int) -> DataFrame:
     return map_column(contested, "text", shingle, "shingles array<bigint>")
 
 
-def _first_stars(nodes: DataFrame) -> DataFrame:
-    """The members (bucket, node, n_shingles, leader, is_hub) of all buckets that hold several nodes."""
+def _band_members(nodes: DataFrame) -> DataFrame:
+    """The members of all band buckets that hold several nodes.
+
+    `leader` names a node's component so far, and `shareable` bounds the shingles that it has in common with a
+    node that it must meet in this bucket.
+    """
     members = nodes.selectExpr("explode(buckets) AS bucket", "node", "n_shingles")
     buckets = members.groupBy("bucket").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
     shared = lookup(members, buckets.where("hub < last"), "bucket", "inner")
-    return shared.selectExpr("bucket", "node", "n_shingles", "node AS leader", "node = hub AS is_hub")
+    return shared.selectExpr(*members.columns, "n_shingles AS shareable", "node AS leader", "node = hub AS is_hub")
+
+
+def _with_leaders(members: DataFrame, leaders: DataFrame) -> DataFrame:
+    return lookup(members.drop("leader"), leaders, "node").withColumn("leader", F.coalesce("leader", "node"))
+
+
+def _spanning(members: DataFrame) -> DataFrame:
+    """(bucket, size) of the buckets whose members lie in several components."""
+    figures = (F.count("*").alias("size"), F.expr("min(leader) < max(leader) AS spans"))
+    return members.groupBy("bucket").agg(*figures).where("spans").drop("spans")
+
 
+def _rare_shingle_members(nodes: DataFrame, percent: int) -> DataFrame:
+    """Put `nodes`, which come with their sets, into a bucket for each shingle that can be the rarest one of a link.
 
-def _next_stars(members: DataFrame, leaders: DataFrame, hubs: int) -> DataFrame:
-    """The buckets whose members, earlier hubs aside, lie in several components, each with about `hubs` new hubs."""
-    members = lookup(members.where("NOT is_hub").drop("leader", "is_hub"), leaders, "node")
-    members = members.withColumn("leader", F.coalesce("leader", "node"))
+    Two nodes must only meet at the rarest shingle that they share, so they can share none that comes before it.
+    """
+    held = nodes.selectExpr("explode(shingles) AS bucket", "node", "leader", "text_id", "size(shingles) AS n_shingles")
+    # Shingles that no other component holds count as the rarest of all, and make no bucket.
+    shareable = "row_number() OVER (PARTITION BY node, text_id ORDER BY size DESC, bucket)"
+    return (
+        lookup(held, _spanning(held), "bucket", "inner")
+        .selectExpr("bucket", "node", "bigint(n_shingles) AS n_shingles", f"bigint({shareable}) AS shareable", "leader")
+        .where(f"100 * shareable >= {percent} * n_shingles")
+    )
+
+
+def _with_turns(members: DataFrame, percent: int) -> DataFrame:
+    """The buckets that may still hide a link, the members that are `due` to be hubs, and how many are `waiting`.
+
+    Every such link has an end outside the bucket's largest component, and an end, its smaller one, that shares
+    enough to link to a set of its own size. Stars around whichever kind of member is rarer find them all.
+    """
+    can_lead = f"{100 + percent} * shareable >= {2 * percent} * n_shingles"
     buckets = (
         members.groupBy("bucket", "leader")
-        .count()
+        .agg(F.count("*").alias("size"), F.expr(f"count_if({can_lead}) AS leading"))
         .groupBy("bucket")
-        .agg(F.expr("max_by(leader, (count, leader)) AS main"), F.expr("sum(count) - max(count) AS outsiders"))
+        .agg(
+            F.expr("max_by(leader, (size, leader)) AS main"),
+            F.sum("leading").alias("able"),
+            F.expr("least(sum(size) - max(size), sum(leading)) AS waiting"),
+        )
+    )
+    return lookup(members, buckets.where("waiting > 0"), "bucket", "inner").selectExpr(
+        *members.columns, "waiting", f"if(waiting < able, leader != main, {can_lead}) AS due"
     )
-    unsettled = lookup(members, buckets.where("outsiders > 0"), "bucket", "inner")
-    # The draw is the node's own, so that it is a hub in all its buckets at once and its edges coincide.
-    drawn = f"pmod(xxhash64(node), {1 << 53}) / {1 << 53} * outsiders < {hubs}"
-    return unsettled.selectExpr("bucket", "node", "n_shingles", "leader", f"leader != main AND {drawn} AS is_hub")
 
 
-def _confirmed_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    hubs = members.where("is_hub").selectExpr("bucket", "node AS a", "leader AS a_leader", "n_shingles AS a_size")
+def _confirmed_links(hubs: DataFrame, members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The edges from hubs to the members of their buckets that the full sets bear out."""
+    hubs = hubs.selectExpr("bucket", "struct(node, n_shingles, shareable, leader) AS hub")
     edges = (
         lookup(members, hubs, "bucket", "inner")
-        .where("leader != a_leader AND (a < node OR NOT is_hub)")
-        .where(f"100 * least(a_size, n_shingles) >= {percent} * greatest(a_size, n_shingles)")
-        .selectExpr("a", "node AS b")
+        .where("leader != hub.leader")
+        .where(f"{100 + percent} * least(shareable, hub.shareable) >= {percent} * (n_shingles + hub.n_shingles)")
+        .selectExpr("least(hub.node, node) AS a", "greatest(hub.node, node) AS b")
         .distinct()
     )
     for end in ("a", "b"):
-        edges = lookup(edges, sets.toDF(end, f"{end}_set"), end, "inner")
+        edges = lookup(edges, sets.selectExpr(f"node AS {end}", f"shingles AS {end}_set"), end, "inner")
     shared = "bigint(size(array_intersect(a_set, b_set)))"
     return edges.where(f"{100 + percent} * {shared} >= {percent}L * (size(a_set) + size(b_set))").select("a", "b")
 
 
 def _component_leaders(nodes: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """(node, leader) for each linked node; the nodes of a component have the same leader."""
-    members = materialize(_first_stars(nodes))
+    percent, members = likeness.percent, materialize(_band_members(nodes))
     sets = materialize(_full_sets(texts, members, likeness.words))
-    links, hubs = _confirmed_links(members, sets, likeness.percent), 1
-    while True:
-        leaders = materialize(connected_components(links))
-        hubs *= HUB_GROWTH
-        members = materialize(_next_stars(members, leaders, hubs))
-        if members.isEmpty():
-            return leaders
-        links = _confirmed_links(members, sets, likeness.percent).union(leaders)
+    leaders = materialize(connected_components(_confirmed_links(members.where("is_hub"), members, sets, percent)))
+
+    spokes = _with_leaders(members.where("NOT is_hub").select("bucket", "node"), leaders)
+    unsettled = lookup(spokes, _spanning(spokes), "bucket", "left_semi").select("node", "leader").distinct()
+    sets = materialize(sets.join(unsettled, "node").withColumn("text_id", F.hash("shingles")))
+    members, hubs = _rare_shingle_members(sets, percent), HUB_GROWTH
+    remaining = sets
+    while not remaining.isEmpty():
+        members = materialize(_with_turns(materialize(members), percent))
+        # Where too many wait, the members with the most in common go first: they link up most of the others.
+        remaining = members.where(members.waiting > hubs)
+        central = top_per_key(remaining, "bucket", [F.expr("-shareable / n_shingles"), "node"], hubs).drop("rank")
+        centres = members.where(members.due & (members.waiting <= hubs)).union(central)
+        leaders = materialize(connected_components(_confirmed_links(centres, members, sets, percent).union(leaders)))
+        members, hubs = _with_leaders(remaining.drop("waiting", "due"), leaders), hubs * HUB_GROWTH
+    return leaders
 
 
 def near_duplicate_groups(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -117,8 +165,9 @@ def near_duplicate_groups(documents: DataFrame, likeness: Likeness = Likeness())
 
     Words are separated by ASCII white space, and A-Z count as a-z. A text with too few words has one shingle, of
     all of them; a null or wordless text has none and no links. Texts of any length are shingled whole. A row
-    with a null id has no links, a null component and is kept. Rows that repeat an id are one document, which has
-    the links of each of their texts. Other columns are ignored, and an empty table gives an empty one.
+    with a null id has no links, a null component and is kept. Repeated rows get the same answer; different texts
+    under one id are each compared, and may join their groups. Other columns are ignored, and an empty table gives an
+    empty one.
     """
     texts = ids_and_texts(documents)
     sketches = materialize(_sketches(texts, likeness))

@@ -47,7 +47,8 @@ def test_bands_are_as_wide_as_the_miss_rate_allows():
     assert [band_width(similarity, 1e-4) for similarity in (0.8, 0.85, 1.0)] == [6, 8, 256]
 
 
-def test_groups_equal_brute_force_at_the_threshold_along_chains_and_in_crowds(spark):
+def test_groups_equal_brute_force_at_the_threshold_along_chains_and_in_crowds(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "HUB_GROWTH", 6)
     draw, base = random.Random(1), prose(1, 120).split()
     crowd = [" ".join(f"x{draw.random()}" if draw.random() < 0.02 else word for word in base) for _ in range(150)]
     chain = [numbered(1000 + 5 * step, 1100 + 5 * step) for step in range(30)]
@@ -66,6 +67,21 @@ def test_members_that_are_unlike_their_hub_still_meet(spark):
     assert set(leaders) == {1, 2, 3} and len(set(leaders.values())) == 1
 
 
+def test_documents_that_only_share_a_template_are_not_compared_pair_by_pair(spark, monkeypatch):
+    rows = [(number, f"{numbered(0, 100)} {numbered(200 * number, 200 * number + 12)}") for number in range(1, 1000)]
+    rows += [(1000, rows[500][1] + " more"), (1001, rows[700][1] + " more")]
+    counts, confirm = [], near_dedup._confirmed_links
+
+    def count_hubs(hubs, *arguments):
+        counts.append(hubs.select("node").distinct().count())
+        return confirm(hubs, *arguments)
+
+    monkeypatch.setattr(near_dedup, "_confirmed_links", count_hubs)
+    found = near_duplicate_groups(corpus(spark, rows), Likeness(words=3, percent=85)).where("NOT kept")
+    assert sorted((row.doc_id, row.component_id) for row in found.collect()) == [(1000, 501), (1001, 701)]
+    assert sum(counts) < 30
+
+
 def test_one_row_of_each_group_stays_among_odd_rows(spark):
     copies = [(10, prose(6, 40).upper().lower()), (11, prose(7, 40) + " more"), (None, prose(6, 40))]
     documents = with_clashing_columns(corpus(spark, odd_documents() + copies))
