@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from pathlib import Path
 
 from tallybrook.jobs.links import apply_review_decisions, supersede_links
@@ -11,6 +12,7 @@ from tallybrook.jobs.receipts import load_receipts, rematch_receipts
 from tallybrook.jobs.recovery import recover_and_locate
 from tallybrook.jobs.resolve import seed_merchants
 from tallybrook.sources.store import Store
+from tests import brute_force
 from tests.support import (
     account,
     figures,
@@ -68,6 +70,27 @@ def test_links_move_to_the_surviving_merchant_once(spark, tables, output):
     assert figures(spark, output, "supersede_links") == {"kept": 5}
 
 
+def test_superseding_equals_going_through_each_transaction(spark, awkward):
+    survivors = {row[0]: row[3] for row in brute_force.clusters(awkward)}
+    best_first = """SELECT id, transaction_id, merchant_id, transaction_id IN (SELECT transaction_id FROM ledger)
+        FROM transaction_merchants
+        ORDER BY is_primary IS DISTINCT FROM 1, confidence DESC NULLS LAST, merchant_id, id"""
+    expected, live = [], defaultdict(list)
+    for number, name, holder, exists in map(dict.values, brute_force.rows_of(awkward, best_first)):
+        if exists and holder in survivors:
+            live[name].append((number, holder, "kept" if survivors[holder] == holder else "superseded"))
+        else:
+            expected.append((number, holder, "orphaned", 0))
+    for links in live.values():
+        for number, holder, _ in list(links):
+            if survivors[holder] not in [other[1] for other in links]:
+                links.append((number, survivors[holder], "created"))
+        primary = next(other for other in links if other[1] == survivors[links[0][1]])
+        expected += [(*other, int(other == primary)) for other in links]
+    found = supersede_links(spark, awkward, dry_run=True)
+    assert values(found, "source_link_id", "merchant_id", "status", "is_primary") == sorted(expected)
+
+
 def test_decisions_settle_links_and_a_rejected_one_is_not_made_again(spark, tables, output, tmp_path):
     source = tables(
         ledger=[transaction(name, merchant_name="Deli" if name == "t3" else None) for name in ("t1", "t2", "t3", "t4")],
