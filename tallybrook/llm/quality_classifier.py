@@ -77,7 +77,7 @@ def fit_quality_model(
 ) -> QualityModel:
     """Fit the label model to the votes on all documents, and the scorer to at most `max_training_rows` of them.
 
-    The scorer is fitted outside the cluster, on at most `dimension` numbers for each of those documents.
+    The scorer is fitted outside the cluster, on little more than `dimension` numbers for each of those documents.
     """
     if not 0 < len(labellers) <= MAX_LABELLERS:
         raise ValueError(f"Give 1 to {MAX_LABELLERS} labellers.")

@@ -11,13 +11,14 @@ import corpus_pipeline
 from tallybrook.llm.queries import PACKING_TOKENIZER, tokenizer_file
 from tallybrook.session import stage
 from tests.llm.support import corpus, odd_documents, prose, with_clashing_columns
+from tests.test_lost_executors import losing_shuffle_output
 
 
 def as_documents(spark, rows):
     return corpus(spark, rows).selectExpr("*", "'en' AS lang", "'site' AS source", "bigint(length(text)) AS n_chars")
 
 
-def test_each_stage_takes_effect(spark, tmp_path):
+def test_each_stage_takes_effect_although_shuffle_output_is_lost(spark, tmp_path):
     passage = prose(50, 60)
     expected = {number: prose(number, 200) for number in range(8)}
     rows = [(number, f"{text}\nAccept our cookies") for number, text in expected.items()]
@@ -26,7 +27,8 @@ def test_each_stage_takes_effect(spark, tmp_path):
     expected |= {12: dict(rows)[12], 13: f"{prose(13, 90)}[]", 14: f"{prose(14, 90)} password: [REDACTED]"}
     as_documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
 
-    pieces = corpus_pipeline.run(spark, str(tmp_path)).orderBy("sequence_id", "offset").collect()
+    with losing_shuffle_output(spark):
+        pieces = corpus_pipeline.run(spark, str(tmp_path)).orderBy("sequence_id", "offset").collect()
     packed = {
         doc_id: np.frombuffer(b"".join(piece.ids for piece in own), "<u4").tolist()
         for doc_id, own in groupby(pieces, lambda piece: piece.doc_id)
