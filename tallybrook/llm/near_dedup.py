@@ -31,6 +31,8 @@ from tallybrook.session import materialize
 
 # From one pass to the next, the number of hubs in an unsettled bucket grows by this factor.
 HUB_GROWTH = 32
+# A list of ids is broadcast up to this length, which spares the texts or sets that it selects a shuffle.
+BROADCAST_IDS = 2_000_000
 
 
 class Likeness(NamedTuple):
@@ -42,6 +44,11 @@ class Likeness(NamedTuple):
     miss_rate: float = 1e-4
 
 
+def _counted(ids: DataFrame) -> DataFrame:
+    ids = materialize(ids)
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
 def _sketches(texts: DataFrame, likeness: Likeness) -> DataFrame:
     width = band_width(likeness.percent / 100, likeness.miss_rate)
 
@@ -59,7 +66,7 @@ def _full_sets(texts: DataFrame, members: DataFrame, words: int) -> DataFrame:
         hashes, offsets = shingle_sets(column, words)
         return [list_column(hashes.view(np.int64), offsets)]
 
-    contested = texts.withColumnRenamed("doc_id", "node").join(members.select("node").distinct(), "node", "left_semi")
+    contested = texts.toDF("node", "text").join(_counted(members.select("node").distinct()), "node", "left_semi")
     return map_column(contested, "text", shingle, "shingles array<bigint>")
 
 
@@ -70,8 +77,8 @@ def _band_members(nodes: DataFrame) -> DataFrame:
     node that it must meet in this bucket.
     """
     members = nodes.selectExpr("explode(buckets) AS bucket", "node", "n_shingles")
-    buckets = members.groupBy("bucket").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
-    shared = lookup(members, buckets.where("hub < last"), "bucket", "inner")
+    buckets = members.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("n_shingles").alias("size"))
+    shared = lookup(members, buckets.where("size > 1"), "bucket", "inner")
     return shared.selectExpr(*members.columns, "n_shingles AS shareable", "node AS leader", "node = hub AS is_hub")
 
 
@@ -146,7 +153,7 @@ def _component_leaders(nodes: DataFrame, texts: DataFrame, likeness: Likeness) -
 
     spokes = _with_leaders(members.where("NOT is_hub").select("bucket", "node"), leaders)
     unsettled = lookup(spokes, _spanning(spokes), "bucket", "left_semi").select("node", "leader").distinct()
-    sets = materialize(sets.join(unsettled, "node").withColumn("text_id", F.hash("shingles")))
+    sets = materialize(sets.join(_counted(unsettled), "node").withColumn("text_id", F.hash("shingles")))
     members, hubs = _rare_shingle_members(sets, percent), HUB_GROWTH
     remaining = sets
     while not remaining.isEmpty():
@@ -188,7 +195,8 @@ def near_duplicate_groups(documents: DataFrame, likeness: Likeness = Likeness())
 
 def drop_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """The rows of `documents` that `near_duplicate_groups` keeps, and of rows with the same id and text only one."""
-    dropped = near_duplicate_groups(documents, likeness).where("NOT kept").select("doc_id")
-    kept = boxed(documents).select("document", "document.doc_id").join(dropped, "doc_id", "left_anti")
-    repeated = "lag(array(document.text)) OVER (PARTITION BY doc_id ORDER BY document.text) <=> array(document.text)"
-    return kept.withColumn("repeated", F.expr(repeated)).where("NOT repeated").select("document.*")
+    ids = near_duplicate_groups(documents, likeness).groupBy(F.col("doc_id").alias("id"))
+    doubtful = _counted(ids.agg(F.every("kept").alias("kept"), F.count("*").alias("n")).where("NOT kept OR n > 1"))
+    rows, listed = boxed(documents).select("*", "document.doc_id", "document.text"), F.expr("doc_id <=> id")
+    repeated = rows.join(doubtful.where("kept"), listed, "left_semi").dropDuplicates(["doc_id", "text"])
+    return rows.join(doubtful, listed, "left_anti").unionByName(repeated).select("document.*")

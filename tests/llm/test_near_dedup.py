@@ -49,6 +49,7 @@ def test_bands_are_as_wide_as_the_miss_rate_allows():
 
 def test_groups_equal_brute_force_at_the_threshold_along_chains_and_in_crowds(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "HUB_GROWTH", 6)
+    monkeypatch.setattr(near_dedup, "BROADCAST_IDS", 0)
     draw, base = random.Random(1), prose(1, 120).split()
     crowd = [" ".join(f"x{draw.random()}" if draw.random() < 0.02 else word for word in base) for _ in range(150)]
     chain = [numbered(1000 + 5 * step, 1100 + 5 * step) for step in range(30)]
