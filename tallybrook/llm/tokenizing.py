@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import partial
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from tallybrook.llm.word_cache import TOKEN, Encoded, WordCache
 
 # What sentences end with.
 SENTENCE_ENDS = (".", "!", "?", "...", "…", '."', '!"', '?"', ".)", "。", "！", "？", "।")
-_WORDS_PER_CALL = 1000
+_WORDS_PER_CALL = 250
 _SPACING_PROBE = " One  two.\nThree\t4 5 , it 's\r\n"
 
 
@@ -28,12 +29,15 @@ def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> Encoded:
 
 
 def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> Encoded:
+    """Many words go to the tokenizer as one text, which is cheaper; the tokens' places tell them apart again."""
     ids, lengths = [], []
     for first in range(0, len(words), _WORDS_PER_CALL):
-        some = words.slice(first, _WORDS_PER_CALL).to_pylist()
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+        some = words.slice(first, _WORDS_PER_CALL)
+        encoding = tokenizer.encode(" ".join(some.to_numpy(zero_copy_only=False)), add_special_tokens=False)
+        starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64)
+        word_ends = np.cumsum(pc.utf8_length(some).to_numpy() + 1) - 1
         ids.append(np.array(encoding.ids, TOKEN))
-        lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
+        lengths.append(np.bincount(word_ends.searchsorted(starts, "right"), minlength=len(some)))
     return np.concatenate(ids), offsets_of(np.concatenate(lengths))
 
 
@@ -43,7 +47,7 @@ def _text_encoder(definition: bytes) -> Callable[[pa.Array], Encoded]:
     tokenizer.no_truncation()
     tokenizer.no_padding()
     as_text, _ = _encode_texts(tokenizer, pa.array([_SPACING_PROBE]))
-    as_words, _ = _encode_words(tokenizer, pa.array(_SPACING_PROBE.split()))
+    as_words, _ = _encode_texts(tokenizer, pa.array(_SPACING_PROBE.split()))
     if not (getattr(tokenizer.model, "end_of_word_suffix", None) and np.array_equal(as_text, as_words)):
         return partial(_encode_texts, tokenizer)
     cache = WordCache(partial(_encode_words, tokenizer))

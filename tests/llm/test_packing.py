@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import zlib
 from itertools import accumulate, groupby, pairwise
 
@@ -14,6 +15,7 @@ from tokenizers import Tokenizer
 from tallybrook.llm.corpus import read_table
 from tallybrook.llm.packing import Packing, allowed_cuts, cheapest_cuts, pack_documents
 from tallybrook.llm.queries import PACKING_TOKENIZER, packed_pieces, tokenizer_file
+from tallybrook.llm.tokenizing import tokenize_documents
 from tests.llm.support import corpus, odd_documents, prose, with_clashing_columns
 
 
@@ -58,6 +60,17 @@ def test_odd_rows_come_back_whole_and_in_order(spark, vocabulary):
     assert [doc_id for doc_id, _ in unpacked] == [None, None, -(2**63), 1, 2, 3, 4, 5, 5, 6, 6, 2**63 - 1]
 
 
+def test_remembered_words_give_the_ids_of_whole_texts_in_any_script(spark):
+    draw = random.Random(1)
+    # Made-up noise: white space, combining marks, and letters that change when normalized or lower-cased.
+    signs = [*" \t\n\x1c\x85\xa0\u2028\u0301\u0344\u0323\u0f73\u0958\u212b\u1100\u1161İΣẞeA1.'s😀", "<|endoftext|>"]
+    texts = ["".join(draw.choices(signs, k=draw.randrange(30))) for _ in range(3000)]
+    found = tokenize_documents(corpus(spark, enumerate(texts)), tokenizer_file(PACKING_TOKENIZER)).orderBy("doc_id")
+    tokenizer = Tokenizer.from_file(tokenizer_file(PACKING_TOKENIZER))
+    expected = [closed_ids(tokenizer, text)[:-1] for text in texts]
+    assert [np.frombuffer(row.ids, "<u4").tolist() for row in found.collect()] == expected
+
+
 def test_an_empty_table_has_no_sequences(spark):
     assert pack_documents(corpus(spark, []), tokenizer_file(PACKING_TOKENIZER)).collect() == []
 
