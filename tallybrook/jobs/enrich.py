@@ -153,6 +153,23 @@ def _resolve_names(store: Store, requests: DataFrame) -> tuple[DataFrame, DataFr
     return _with_merchants(store, matched.withColumn("transaction_id", F.col("raw_name"))), waiting
 
 
+def _publish_names(store: Store, resolved: DataFrame, waiting: DataFrame, city: str, run: Run) -> None:
+    settled = lookup(waiting, resolved.drop(*cascade.CARRIED), "raw_name")
+    # A searched name creates its merchant even if no transaction waits for it.
+    counts = settled.selectExpr(*(f"{sql} AS {name}" for name, sql in RUN_COUNTS.items()))
+    counts = counts.withColumn("merchants_created", resolved.selectExpr(MERCHANTS_CREATED).scalar())
+    store.publish(
+        "resolve_on_demand",
+        append={
+            "merchants": directory.created_merchants(resolved, store.now),
+            "transaction_merchants": new_links(store, settled.withColumnRenamed("status", "method")),
+            "llm_prompts": lacking_key(_prompts(settled, city), store.read("llm_prompts"), "transaction_id"),
+        },
+        upsert={"enrichment_runs": run.completed(counts)},
+        report=[counts_by(resolved, "status")],
+    )
+
+
 def resolve_on_demand(
     spark: SparkSession,
     source: str,
@@ -169,27 +186,15 @@ def resolve_on_demand(
     names that stay open join the prompt queue. Returns a row for each distinct name.
     """
     store = Store.for_job(spark, source, output)
-    if not isinstance(names, DataFrame):
-        alerts = names is None
-        names = store.read("bank_alerts").select("merchant_text") if alerts else spark.range(1).select(F.lit(names))
-    requests = names.toDF("raw_name").dropna().distinct()
+    if names is None:
+        names = store.read("bank_alerts").select("merchant_text")
+    elif isinstance(names, str):
+        names = spark.range(1).select(F.lit(names))
     stored = store.read("merchants").selectExpr("id AS merchant_id", "name AS merchant_name", "category", "city")
     with nullcontext() if dry_run else logged_run(store) as run:
-        resolved, waiting = _resolve_names(store, requests)
+        resolved, waiting = _resolve_names(store, names.toDF("raw_name").dropna().distinct())
         if run:
-            settled = lookup(waiting, resolved.drop(*cascade.CARRIED), "raw_name")
-            counts = settled.selectExpr(*(f"{sql} AS {name}" for name, sql in RUN_COUNTS.items()))
-            counts = counts.withColumn("merchants_created", resolved.selectExpr(MERCHANTS_CREATED).scalar())
-            store.publish(
-                "resolve_on_demand",
-                append={
-                    "merchants": directory.created_merchants(resolved, store.now),
-                    "transaction_merchants": new_links(store, settled.withColumnRenamed("status", "method")),
-                    "llm_prompts": lacking_key(_prompts(settled, city), store.read("llm_prompts"), "transaction_id"),
-                },
-                upsert={"enrichment_runs": run.completed(counts)},
-                report=[counts_by(resolved, "status")],
-            )
+            _publish_names(store, resolved, waiting, city, run)
     known = "if(status IN ('exact', 'fuzzy'), merchant_id, NULL) AS merchant_id"
     answers = lookup(resolved.selectExpr(*cascade.VERDICT, known), stored, "merchant_id")
     return answers.join(waiting.groupBy("raw_name").count(), "raw_name", "left").selectExpr(

@@ -271,7 +271,7 @@ class Store:
     def _pinned(self, name: str, version: str) -> _Parts:
         parts = self._parts(name)
         if parts.base is None:
-            parts = parts._replace(base=f"{name}/{version}{_PINNED}")
+            parts = parts._replace(base=f"_commits/{version}-{name}{_PINNED}")
             files = {path: self._landed.data_files(path) for path in self._landed_files(name)}
             self.folder.create_text(parts.base, json.dumps(files))
         return parts
