@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
-from tallybrook.llm.corpus import unboxed
+from tallybrook.llm.corpus import boxed, unboxed
 from tallybrook.llm.tasks import Batches, map_batches
-from tallybrook.llm.trigram_index import Segment, index_documents
+from tallybrook.llm.trigram_index import Segment, index_batches
 from tallybrook.llm.trigram_query import Query, trigram_query
 
 
@@ -79,29 +79,37 @@ def _scan_segment(segment: Segment, searches: list[tuple[Rule, Query]], mask: st
     return pa.record_batch(columns, names=["document", "spans", "redacted"])
 
 
-def scan_index(index: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, mask: str = MASK) -> DataFrame:
-    """`scan_secrets` over an index that `index_documents` made earlier."""
+def _findings(
+    rows: DataFrame, as_index: Callable[[Batches], Batches], document: DataType, rules: Sequence[Rule], mask: str
+) -> DataFrame:
     searches = [(rule, trigram_query(rule.pattern)) for rule in rules]
-    document = StructField("document", index.schema["documents"].dataType.elementType)
 
     def scan(batches: Batches) -> Batches:
-        for batch in batches:
+        for batch in as_index(batches):
             for row in range(len(batch)):
                 yield _scan_segment(Segment(batch, row), searches, mask)
 
-    findings = map_batches(index, scan, StructType([document, *StructType.fromDDL(_FINDINGS)]))
-    return findings.select("document.doc_id", "spans", "redacted", "document")
+    schema = StructType([StructField("document", document), *StructType.fromDDL(_FINDINGS)])
+    return map_batches(rows, scan, schema).select("document.doc_id", "spans", "redacted", "document")
+
+
+def scan_index(index: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, mask: str = MASK) -> DataFrame:
+    """`scan_secrets` over an index that `index_documents` made earlier."""
+    return _findings(index, iter, index.schema["documents"].dataType.elementType, rules, mask)
 
 
 def scan_secrets(documents: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, mask: str = MASK) -> DataFrame:
     """Find the secrets in every whole text. A rule without mandatory trigrams is tried on all texts.
 
+    Each segment of the index is searched by the worker that has just built it.
+
     Returns a row for each input row, also for repeated ones and null ids: `doc_id`; `spans` (kind, start, end
     in code points, end exclusive; by start, then in the order of the rules); `redacted` (the text with `mask`
     in place of each run of overlapping spans, null if there is none); and `document`, the input row.
     Null and empty texts have no spans, and an empty table gives an empty one.
     """
-    return scan_index(index_documents(documents), rules, mask)
+    rows = boxed(documents)
+    return _findings(rows, index_batches, rows.schema["document"].dataType, rules, mask)
 
 
 def redact_secrets(documents: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, mask: str = MASK) -> DataFrame:

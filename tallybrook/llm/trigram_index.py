@@ -36,7 +36,8 @@ def _invert(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     return (entries[firsts] >> 8).astype(np.int32), postings
 
 
-def _segments(batches: Batches) -> Batches:
+def index_batches(batches: Batches) -> Batches:
+    """The rows of the index for batches of boxed documents."""
     for batch in batches:
         for first in range(0, len(batch), SEGMENT_DOCUMENTS):
             documents = pa.concat_arrays([batch["document"].slice(first, SEGMENT_DOCUMENTS)])
@@ -58,7 +59,7 @@ def index_documents(documents: DataFrame) -> DataFrame:
         .add("trigrams", ArrayType(IntegerType()))
         .add("postings", ArrayType(BinaryType()))
     )
-    return map_batches(rows, _segments, schema)
+    return map_batches(rows, index_batches, schema)
 
 
 class Segment:
