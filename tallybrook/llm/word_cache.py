@@ -8,11 +8,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallybrook.llm.arrays import flat_bytes, offsets_of, ranges
+from tallybrook.llm.arrays import binary_column, flat_bytes, offsets_of
 
 # How token ids are stored in binary columns: unsigned, 32 bits, little-endian.
 TOKEN = np.dtype("<u4")
-CACHED_BYTES = 16 << 20
+CACHED_BYTES = 64 << 20
 
 Encoded = tuple[np.ndarray, np.ndarray]
 
@@ -20,42 +20,30 @@ Encoded = tuple[np.ndarray, np.ndarray]
 class WordCache:
     """Calls `encode`, which gives the ids and offsets of some words, only for words that it has not seen.
 
-    Beyond `max_bytes` of words it forgets the newer half: common words are met first.
+    Beyond `max_bytes` it forgets the newer half: common words are met first.
     """
 
     def __init__(self, encode: Callable[[pa.Array], Encoded], max_bytes: int = CACHED_BYTES):
         self._encode, self._max_bytes = encode, max_bytes
-        self._words = pa.array([], pa.string())
-        self._ids, self._offsets = np.empty(0, TOKEN), np.zeros(1, np.int64)
-
-    def _trim(self) -> None:
-        _, sizes = flat_bytes(self._words)
-        if sizes[-1] > self._max_bytes:
-            kept = np.searchsorted(sizes, self._max_bytes // 2, "right") - 1
-            self._words, self._offsets = self._words[:kept], self._offsets[: kept + 1]
-            self._ids = self._ids[: self._offsets[-1]]
-
-    def _slots(self, distinct: pa.Array) -> np.ndarray:
-        """Where each of the words lies in the cache, once the new ones are added."""
-        asked = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
-        hits = np.flatnonzero(asked >= 0)
+        self._known = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
+
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        while len(self._known) and self._known.nbytes > self._max_bytes:
+            self._known = self._known[: len(self._known) // 2]
+        asked = pc.index_in(self._known["word"], distinct)
+        found, places = self._known["ids"].filter(asked.is_valid()).chunks, asked.drop_null().to_numpy()
         slots = np.full(len(distinct), -1)
-        slots[asked[hits]] = hits
+        slots[places] = np.arange(len(places))
         if len(new := np.flatnonzero(slots < 0)):
-            slots[new] = len(self._words) + np.arange(len(new))
+            slots[new] = np.arange(len(places), len(distinct))
             words = distinct.take(new)
             ids, offsets = self._encode(words)
-            self._words = pa.concat_arrays([self._words, words])
-            self._offsets = np.append(self._offsets, len(self._ids) + offsets[1:])
-            self._ids = np.append(self._ids, ids.astype(TOKEN))
-        return slots
+            found.append(binary_column(ids.astype(TOKEN), offsets))
+            self._known = pa.concat_tables([self._known, pa.table({"word": words, "ids": found[-1]})])
+        return pa.chunked_array(found, pa.binary()).combine_chunks().take(slots)
 
     def encode(self, texts: pa.ListArray) -> Encoded:
         """The ids and offsets of texts, each given as a list of words."""
-        self._trim()
         words = texts.flatten().dictionary_encode()
-        slots, order = self._slots(words.dictionary), words.indices.to_numpy()
-        starts, ends = self._offsets[slots], self._offsets[slots + 1]
-        lengths = (ends - starts)[order]
-        text_offsets = offsets_of(lengths)[offsets_of(texts.value_lengths().to_numpy())]
-        return self._ids[ranges(starts[order], lengths)], text_offsets
+        ids, offsets = flat_bytes(self._ids_of(words.dictionary).take(words.indices))
+        return ids.view(TOKEN), offsets[offsets_of(texts.value_lengths().to_numpy())] // TOKEN.itemsize
