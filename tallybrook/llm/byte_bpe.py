@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import base64
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallybrook.llm.arrays import binary_column, flat_bytes, list_column, offsets_of, ranges
 from tallybrook.llm.corpus import ids_and_texts
@@ -62,11 +63,26 @@ class Vocabulary:
         return merge_pairs(tokens, offsets, self._pair_ranks, len(self._tokens))
 
 
-def encode_documents(documents: DataFrame, rank_file: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
+def _decoder(spark: SparkSession, rank_file: str) -> Callable[[pa.ListArray], list[pa.Array]]:
+    vocabulary = model_per_worker(spark, rank_file, lambda content: _tokens_by_id(_read_ranks(content)))
+
+    def decode(lists: pa.ListArray) -> list[pa.Array]:
+        ids = lists.flatten().fill_null(-1).to_numpy()
+        tokens = vocabulary().take(pa.array(ids, mask=(ids < 0) | (ids >= len(vocabulary()))))
+        data, offsets = flat_bytes(tokens.fill_null("\N{REPLACEMENT CHARACTER}".encode()))
+        return [binary_column(data, offsets[offsets_of(lists.value_lengths().fill_null(0).to_numpy())])]
+
+    return decode
+
+
+def encode_documents(
+    documents: DataFrame, rank_file: str, pattern: str = SPLIT_PATTERN, decode_again: bool = False
+) -> DataFrame:
     """Encode every whole text, each match of `pattern` separately and without special tokens.
 
     Returns `doc_id` and `ids` (array<int>) for each input row, also for repeated ones and null ids; other
     columns are ignored. Null and empty texts have no ids, and an empty table gives an empty one. No shuffle.
+    `decode_again` adds `decoded` as `decode_documents` would, without a second Python worker in the task.
     """
     splitter = regex.compile(pattern)
     if splitter.groups:
@@ -74,14 +90,16 @@ def encode_documents(documents: DataFrame, rank_file: str, pattern: str = SPLIT_
     cache = model_per_worker(
         documents.sparkSession, rank_file, lambda content: WordCache(Vocabulary(_read_ranks(content)).encode)
     )
+    decode = _decoder(documents.sparkSession, rank_file) if decode_again else lambda lists: []
 
     def encode(texts: pa.Array) -> list[pa.Array]:
         split = [pa.array(splitter.findall(text, concurrent=False), pa.string()) for text in texts.to_pylist()]
         pre_tokens = list_column(pa.concat_arrays(split), offsets_of([len(text) for text in split]))
         ids, offsets = cache().encode(pre_tokens)
-        return [list_column(ids.astype(np.int32), offsets)]
+        lists = list_column(ids.astype(np.int32), offsets)
+        return [lists, *decode(lists)]
 
-    return map_column(ids_and_texts(documents), "text", encode, "ids array<int>")
+    return map_column(ids_and_texts(documents), "text", encode, "ids array<int>" + ", decoded binary" * decode_again)
 
 
 def decode_documents(encoded: DataFrame, rank_file: str) -> DataFrame:
@@ -90,12 +108,4 @@ def decode_documents(encoded: DataFrame, rank_file: str) -> DataFrame:
     These are bytes, because a cut-off list can end inside a character. A null list decodes to no bytes; a null
     or unknown id decodes to the replacement character. An earlier column `decoded` is replaced.
     """
-    vocabulary = model_per_worker(encoded.sparkSession, rank_file, lambda content: _tokens_by_id(_read_ranks(content)))
-
-    def decode(lists: pa.ListArray) -> list[pa.Array]:
-        ids = lists.flatten().fill_null(-1).to_numpy()
-        tokens = vocabulary().take(pa.array(ids, mask=(ids < 0) | (ids >= len(vocabulary()))))
-        data, offsets = flat_bytes(tokens.fill_null("\N{REPLACEMENT CHARACTER}".encode()))
-        return [binary_column(data, offsets[offsets_of(lists.value_lengths().fill_null(0).to_numpy())])]
-
-    return map_column(encoded.drop("decoded"), "ids", decode, "decoded binary")
+    return map_column(encoded.drop("decoded"), "ids", _decoder(encoded.sparkSession, rank_file), "decoded binary")

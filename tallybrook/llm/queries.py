@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybrook.llm.byte_bpe import decode_documents, encode_documents
+from tallybrook.llm.byte_bpe import encode_documents
 from tallybrook.llm.chat_format import Template, format_chat_log
 from tallybrook.llm.corpus import ids_and_texts, read_table
 from tallybrook.llm.near_dedup import Likeness, near_duplicate_groups
@@ -64,13 +64,12 @@ def packed_pieces(spark: SparkSession, source: str, tokenizers: str | None = Non
 def byte_bpe_round_trip(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
     """For each document, the number and digest of its byte-level tokens, and the digest of their decoding."""
     ranks = tokenizer_file(BYTE_RANKS, tokenizers)
-    encoded = encode_documents(read_table(spark, source, "documents"), ranks).selectExpr(
+    return encode_documents(read_table(spark, source, "documents"), ranks, decode_again=True).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(array_join(cast(ids AS array<string>), ','), 256) AS ids_sha256",
-        "ids",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
-    return decode_documents(encoded, ranks).withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
 def quality_scores(spark: SparkSession, source: str) -> DataFrame:
