@@ -11,20 +11,27 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallybrook.llm.basic_filters import FILTERS, filter_failures
 from tallybrook.llm.byte_bpe import encode_documents
 from tallybrook.llm.chat_format import Template, format_chat_log
 from tallybrook.llm.corpus import ids_and_texts, read_table
+from tallybrook.llm.filter_audit import audit_filters
+from tallybrook.llm.line_dedup import apply_bitmaps, keep_bitmaps
 from tallybrook.llm.near_dedup import Likeness, near_duplicate_groups
 from tallybrook.llm.packing import pack_documents, unpack_pieces
 from tallybrook.llm.quality_classifier import fit_quality_model, score_quality
 from tallybrook.llm.quality_rules import judge_documents
 from tallybrook.llm.secret_scan import BASE_RULES, scan_secrets
 from tallybrook.llm.suffix_dedup import find_repeats
+from tallybrook.llm.token_alignment import TokenizerPair, count_links, score_alignments
 from tallybrook.llm.top_k_search import quantize, top_k_search
 from tallybrook.llm.url_filter import fit_url_model, judge_urls
+from tallybrook.operators.joins import lookup
+from tallybrook.session import stage
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 # Host, path prefix and verdict.
 URL_RULES = (
     ("com", "/", "allow"),
@@ -134,3 +141,27 @@ def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     removed = ("bigint(size(removed_lines)) AS n_removed_lines", "removed_chars")
     return judged.selectExpr("doc_id", *counts, "base_failed", "kept", *removed)
+
+
+def aligned_tokens(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
+    """For each document, the size and digest of its alignment between two tokenizers, and its corpus-wide support."""
+    documents = read_table(spark, source, "documents")
+    pair = TokenizerPair(spark, *(tokenizer_file(name, tokenizers) for name in ALIGNED_TOKENIZERS))
+    digest = F.expr("if(groups = '', '', sha2(groups, 256)) AS groups_sha256")
+    return score_alignments(documents, pair, count_links(documents, pair), digest)
+
+
+def filter_interactions(spark: SparkSession, source: str) -> DataFrame:
+    """For each language, what the basic filters, lettered A to E, remove at each step of each of their orders."""
+    marks = (F.expr("any(quality = 1) AS good"), F.expr("any(toxic = 1) AS toxic"))
+    labels = read_table(spark, source, "labels").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(*marks)
+    judged = lookup(filter_failures(read_table(spark, source, "documents"), "lang"), labels, "doc_id")
+    failures = {letter: F.col(name) for letter, name in zip("ABCDE", FILTERS)}
+    return audit_filters(judged, failures, F.col("part"), {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")})
+
+
+def deduplicated_lines(spark: SparkSession, source: str) -> DataFrame:
+    """For each document, how many of its lines go because five documents share them, and the digest of the rest."""
+    documents = ids_and_texts(read_table(spark, source, "documents"))
+    applied = apply_bitmaps(documents, stage(keep_bitmaps(documents)))
+    return applied.selectExpr("doc_id", "n_lines", "n_dropped", "sha2(kept_text, 256) AS kept_sha256")
