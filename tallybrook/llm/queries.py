@@ -23,7 +23,7 @@ from tallybrook.llm.quality_classifier import fit_quality_model, score_quality
 from tallybrook.llm.quality_rules import judge_documents
 from tallybrook.llm.secret_scan import BASE_RULES, scan_secrets
 from tallybrook.llm.suffix_dedup import find_repeats
-from tallybrook.llm.token_alignment import TokenizerPair, count_links, score_alignments
+from tallybrook.llm.token_alignment import TokenizerPair, count_links, score_links, summarize_alignments
 from tallybrook.llm.top_k_search import quantize, top_k_search
 from tallybrook.llm.url_filter import fit_url_model, judge_urls
 from tallybrook.operators.joins import lookup
@@ -145,10 +145,10 @@ def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
 
 def aligned_tokens(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
     """For each document, the size and digest of its alignment between two tokenizers, and its corpus-wide support."""
-    documents = read_table(spark, source, "documents")
     pair = TokenizerPair(spark, *(tokenizer_file(name, tokenizers) for name in ALIGNED_TOKENIZERS))
-    digest = F.expr("if(groups = '', '', sha2(groups, 256)) AS groups_sha256")
-    return score_alignments(documents, pair, count_links(documents, pair), digest)
+    aligned = summarize_alignments(read_table(spark, source, "documents"), pair)
+    summaries = stage(aligned.selectExpr("* EXCEPT (groups)", "if(groups = '', '', sha2(groups, 256)) AS digest"))
+    return score_links(summaries, count_links(summaries)).selectExpr("* EXCEPT (digest)", "digest AS groups_sha256")
 
 
 def filter_interactions(spark: SparkSession, source: str) -> DataFrame:

@@ -6,15 +6,17 @@ overlap, and the places where both sides end a token cut a text into *groups*.
 
 All functions treat odd input alike. A text has no tokens if it is null, empty or no valid UTF-8, or if either side
 does not decode to the space and the text. Long texts are aligned whole. Each row counts and gives its own result,
-whatever its id, other columns are ignored, and an empty table gives an empty one.
+whatever its id, other columns of the documents are ignored, and an empty table gives an empty one.
 """
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallybrook.llm.arrays import list_column, offsets_of
@@ -30,9 +32,8 @@ COMMON_PAIRS = 1_000_000
 
 _TOKENS = "array<struct<id: int, end: bigint>>"
 _ALIGNED = f"a {_TOKENS}, b {_TOKENS}, links array<struct<a: bigint, b: bigint, size: bigint>>, groups string"
-_SIZES = ("n_a", "n_b", "n_groups", "n_links")
+_SUMMARY = "n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups string, pairs binary"
 _SUPPORT = ("n_best", "count_sum")
-_PAIR = "shiftleft(bigint(a_id), 32) | b_id"
 
 
 class TokenizerPair:
@@ -52,8 +53,18 @@ def _spaced(documents: DataFrame) -> DataFrame:
     return ids_and_texts(documents).withColumn("text", F.expr("' ' || try_validate_utf8(nullif(text, ''))"))
 
 
-def _pairs(alignment: Alignment) -> pa.Array:
-    return pa.array(alignment.links["a_id"].astype(np.int64) << 32 | alignment.links["b_id"])
+def _packed_pairs(alignment: Alignment) -> pa.Array:
+    """For each text, the id pairs of its links as 64-bit numbers: sorted, as differences, and compressed."""
+    pairs, codec = alignment.links["a_id"].astype(np.int64) << 32 | alignment.links["b_id"], pa.Codec("zstd")
+    steps = (np.diff(np.sort(pairs[start:end]), prepend=0) for start, end in pairwise(alignment.offsets))
+    return pa.array([codec.compress(own, asbytes=True) for own in steps], pa.binary())
+
+
+def _unpacked_pairs(packed: pa.StructArray) -> tuple[pa.Array, np.ndarray]:
+    """The pairs of many texts, end to end, and where each text begins."""
+    (sizes, blobs), codec = (field.to_pylist() for field in packed.flatten()), pa.Codec("zstd")
+    pairs = [np.frombuffer(codec.decompress(blob, 8 * size), np.int64).cumsum() for size, blob in zip(sizes, blobs)]
+    return pa.array(np.concatenate(pairs)), offsets_of(sizes)
 
 
 def align_documents(documents: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
@@ -71,19 +82,34 @@ def align_documents(documents: DataFrame, tokenizers: TokenizerPair) -> DataFram
     return map_column(_spaced(documents), "text", describe, _ALIGNED)
 
 
-def count_links(documents: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
-    """The map between the vocabularies: `a_id`, `b_id` and the `count` of their links in the whole corpus.
+def summarize_alignments(documents: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
+    """What corpus statistics need of each alignment, without a shuffle. See the module for odd input.
+
+    Returns `doc_id`, `n_a`, `n_b`, `n_groups`, `n_links`, the `groups` of `align_documents`, and `pairs`, the ids
+    of the links at little more than a byte each. Store the result, so that the corpus is tokenized only once.
+    """
+
+    def summarize(texts: pa.Array) -> list:
+        alignment = tokenizers.align(texts)
+        sizes = map(alignment.totals, (alignment.links["ends_a"], alignment.links["ends_b"], alignment.ends_group()))
+        return [*sizes, np.diff(alignment.offsets), alignment.groups(), _packed_pairs(alignment)]
+
+    return map_column(_spaced(documents), "text", summarize, _SUMMARY)
+
+
+def count_links(summaries: DataFrame) -> DataFrame:
+    """The map between the vocabularies: `a_id`, `b_id` and the `count` of their links in all `summaries`.
 
     `is_best` marks the highest count of each B id, ties included. Links are counted inside each task, so only
-    id pairs are shuffled, and a B id has at most as many rows as A has ids. See the module for odd input.
+    id pairs are shuffled, and a B id has at most as many rows as A has ids.
     """
 
     def count(batches: Batches) -> Batches:
         for batch in batches:
-            counted = pc.value_counts(_pairs(tokenizers.align(batch["text"])))
-            yield pa.record_batch(counted.flatten(), names=["pair", "count"])
+            pairs, _ = _unpacked_pairs(batch["packed"])
+            yield pa.record_batch(pc.value_counts(pairs).flatten(), names=["pair", "count"])
 
-    partial = map_batches(_spaced(documents).select("text"), count, "pair bigint, count bigint")
+    partial = map_batches(summaries.selectExpr("struct(n_links, pairs) AS packed"), count, "pair bigint, count bigint")
     counts = partial.groupBy("pair").agg(F.sum("count").alias("count"))
     ids = counts.selectExpr("int(shiftright(pair, 32)) AS a_id", "int(pair & 4294967295) AS b_id", "count")
     return ids.withColumn("is_best", F.col("count") == F.max("count").over(Window.partitionBy("b_id")))
@@ -105,37 +131,30 @@ def _with_rare_links(scored: DataFrame, counts: DataFrame) -> DataFrame:
     rare = lookup(rows.select("row", F.explode("rare").alias("pair")), counts, "pair", "inner")
     added = rare.groupBy("row").agg(F.expr("struct(count_if(is_best) AS n_best, sum(count) AS count_sum) AS added"))
     totals = {name: F.expr(f"{name} + coalesce(added.{name}, 0)") for name in _SUPPORT}
-    return rows.join(added, "row", "left").withColumns(totals).select(*scored.columns)
+    return rows.join(added, "row", "left").withColumns(totals)
 
 
-def score_alignments(
-    documents: DataFrame,
-    tokenizers: TokenizerPair,
-    counts: DataFrame,
-    shown: Column | str = "groups",
-    common_pairs: int = COMMON_PAIRS,
-) -> DataFrame:
-    """Each text's alignment, and how well the `counts` of `count_links` support it. See the module for odd input.
+def score_links(summaries: DataFrame, counts: DataFrame, common_pairs: int = COMMON_PAIRS) -> DataFrame:
+    """How well the `counts` of `count_links`, from this corpus or another, support each of the `summaries`.
 
-    Returns `doc_id`, `n_a`, `n_b`, `n_groups`, `n_links`, `n_best` (the links whose pair `is_best`), `count_sum`
-    (over the links; a pair that `counts` lacks adds nothing) and `shown`. That is the `groups` of `align_documents`
-    or a column computed from them, such as a digest, which spares storing them while rare pairs are joined.
+    Replaces `pairs` with `n_best`, the number of links whose pair `is_best`, and `count_sum`, the sum of the links'
+    counts. A pair that `counts` lacks adds to neither. Other columns stay, but for earlier ones of these two names.
     """
-    counts = stage(counts.selectExpr(f"{_PAIR} AS pair", "count", "is_best"))
+    counts = stage(counts.selectExpr("shiftleft(bigint(a_id), 32) | b_id AS pair", "count", "is_best"))
     least = _common_count(counts, common_pairs)
-    common = documents.sparkSession.sparkContext.broadcast(counts.where(F.col("count") >= least).toArrow())
+    common = summaries.sparkSession.sparkContext.broadcast(counts.where(F.col("count") >= least).toArrow())
 
-    def score(texts: pa.Array) -> list:
-        alignment = tokenizers.align(texts)
-        pairs = _pairs(alignment).dictionary_encode()
-        known = common.value.take(pc.index_in(pairs.dictionary, common.value["pair"]))
-        slots, links = pairs.indices.to_numpy(), alignment.links
+    def score(packed: pa.StructArray) -> list:
+        pairs, offsets = _unpacked_pairs(packed)
+        coded = pairs.dictionary_encode()
+        known, slots = common.value.take(pc.index_in(coded.dictionary, common.value["pair"])), coded.indices.to_numpy()
         best, count = (known[name].cast(pa.int64()).fill_null(0).to_numpy()[slots] for name in ("is_best", "count"))
-        rare = list_column(pairs.dictionary.take(slots[count == 0]), offsets_of(count == 0)[alignment.offsets])
-        sizes = [*map(alignment.totals, (links["ends_a"], links["ends_b"], alignment.ends_group()))]
-        return [*sizes, np.diff(alignment.offsets), *map(alignment.totals, (best, count)), alignment.groups(), rare]
-
-    figures = ", ".join(f"{name} bigint" for name in (*_SIZES, *_SUPPORT))
-    scored = map_column(_spaced(documents), "text", score, f"{figures}, groups string, rare array<bigint>")
-    scored = scored.select("doc_id", *_SIZES, *_SUPPORT, shown, "rare")
-    return (scored if least == 1 else _with_rare_links(scored, counts.where(F.col("count") < least))).drop("rare")
+        rare = list_column(pairs.filter(count == 0), offsets_of(count == 0)[offsets])
+        return [*(np.diff(offsets_of(values)[offsets]) for values in (best, count)), rare]
+
+    others = F.struct(*(summaries[f"`{name}`"] for name in summaries.drop("pairs", *_SUPPORT).columns))
+    rows = summaries.select(others.alias("summary"), F.struct("n_links", "pairs").alias("packed"))
+    scored = map_column(rows, "packed", score, "n_best bigint, count_sum bigint, rare array<bigint>")
+    if least > 1:
+        scored = _with_rare_links(scored, counts.where(F.col("count") < least))
+    return scored.select("summary.*", *_SUPPORT)

@@ -22,7 +22,8 @@ SIDES = ("a", "b")
 # A link's two ids, how many bytes the tokens share, and whether each of them ends with these bytes.
 LINK = np.dtype([("a_id", "<i4"), ("b_id", "<i4"), ("size", "<u2"), ("ends_a", "?"), ("ends_b", "?")])
 _CACHE_UNITS = LINK.itemsize // TOKEN.itemsize
-_WORDS_PER_CALL = 64
+_CACHED_BYTES = 128 << 20
+_WORDS_PER_CALL = 256
 _WIDE_SPACE_ENDINGS = [int.from_bytes(sign.encode()[-2:]) for sign in SPACE_CHARACTERS + SPACE_MARK if sign > "\x7f"]
 
 
@@ -75,7 +76,7 @@ class Aligner:
     def __init__(self, a: SpanTokenizer, b: SpanTokenizer):
         self._tokenizers = (a, b)
         self._by_word = a.splits_at_words and b.splits_at_words
-        self._cache = WordCache(self._align_words)
+        self._cache = WordCache(self._align_words, _CACHED_BYTES)
 
     def _is_seam(self, data: np.ndarray, spaces: np.ndarray) -> np.ndarray:
         """Whether each of these spaces follows a character that is surely no white space."""
@@ -91,7 +92,10 @@ class Aligner:
         opens_call[::_WORDS_PER_CALL] = opens_call[-1] = True
         a, b = (tokenize(tokenizer, words, pairwise(starts[opens_call])) for tokenizer in self._tokenizers)
         faithful = a.faithful & b.faithful
-        cuts = np.union1d(*(tokens.ends[np.repeat(faithful, np.diff(tokens.offsets))] for tokens in (a, b)))
+        is_cut = np.zeros(len(data) + 1, bool)
+        for tokens in (a, b):
+            is_cut[tokens.ends[np.repeat(faithful, np.diff(tokens.offsets))]] = True
+        cuts = np.flatnonzero(is_cut)
         offsets = cuts.searchsorted(starts, "right")
         links = np.empty(len(cuts), LINK)
         links["size"] = cuts - np.maximum(np.append(0, cuts)[:-1], np.repeat(starts[:-1], np.diff(offsets)))

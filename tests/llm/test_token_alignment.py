@@ -19,9 +19,16 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tallybrook.llm.queries import ALIGNED_TOKENIZERS, aligned_tokens, tokenizer_file
-from tallybrook.llm.token_alignment import TokenizerPair, align_documents, count_links, score_alignments
+from tallybrook.llm.token_alignment import (
+    TokenizerPair,
+    align_documents,
+    count_links,
+    score_links,
+    summarize_alignments,
+)
 from tallybrook.llm.token_links import Aligner
 from tallybrook.llm.token_spans import ByteLevelTokenizer, PieceTokenizer
+from tallybrook.session import stage
 from tests.llm.support import corpus, odd_documents, prose, with_clashing_columns
 from tests.support import values
 
@@ -29,7 +36,8 @@ SCORES = ("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
 # Made-up fragments: all kinds of white space, characters that neither vocabulary holds whole, and special tokens.
 FRAGMENTS = [
     *" " * 8,
-    *"\n\t\r\x0b\x1c\x85\xa0  　᠎\x00﻿�'.,7é山ǅ𝔘😀🧾ᚠ",
+    *"\n\t\r\x0b\x1c\x85\xa0\N{EM SPACE}\N{LINE SEPARATOR}\N{IDEOGRAPHIC SPACE}\N{MONGOLIAN VOWEL SEPARATOR}",
+    *"\x00\N{ZERO WIDTH NO-BREAK SPACE}\N{REPLACEMENT CHARACTER}'.,7é山ǅ𝔘😀🧾ᚠ",
     *("the", "ing", "'s", "'ll", "  ", "\n\n", "<s>", "</s>", "<unk>", "<|endoftext|>", "<0x41>", "Ġ", "2026"),
 ]
 
@@ -133,30 +141,32 @@ def test_whole_texts_align_as_their_words_do():
     assert all(map(np.array_equal, Aligner(a, b).align(texts), by_word))
 
 
-@pytest.mark.parametrize("common_pairs", [0, 50, 1_000_000])
-def test_odd_rows_score_alike_however_many_pairs_are_sent_to_tasks(spark, pair, common_pairs):
+def test_odd_rows_score_alike_however_many_pairs_are_sent_to_tasks(spark, pair):
     rows = [*odd_documents(), *enumerate(awkward_texts(100), 100), *[(7, prose(1, 30))] * 60]
-    documents = with_clashing_columns(corpus(spark, rows)).repartition(3)
-    scored = score_alignments(documents, pair, count_links(documents, pair), common_pairs=common_pairs)
-    assert scored.columns == [*SCORES, "groups"]
-    assert Counter(map(tuple, scored.collect())) == plain_scores(rows)
+    documents, expected = with_clashing_columns(corpus(spark, rows)).repartition(2), plain_scores(rows)
+    summaries = with_clashing_columns(stage(summarize_alignments(documents, pair)))
+    for common_pairs in (0, 50, 1_000_000):
+        scored = score_links(summaries, count_links(summaries), common_pairs)
+        assert scored.columns == [*summaries.drop("pairs").columns, "n_best", "count_sum"]
+        assert Counter(values(scored, *SCORES, "groups")) == expected
 
 
 def test_tied_counts_are_all_best(spark, pair):
     texts = awkward_texts(200)
     counts = Counter(ids for text in texts for ids in linked_ids(text))
-    expected = [(*ids, n, all(n >= m for other, m in counts.items() if other[1] == ids[1])) for ids, n in counts.items()]
+    expected = [(a, b, n, all(n >= m for other, m in counts.items() if other[1] == b)) for (a, b), n in counts.items()]
     assert max(Counter(b_id for _, b_id, _, is_best in expected if is_best).values()) > 1
-    found = count_links(corpus(spark, enumerate(texts)), pair)
+    found = count_links(summarize_alignments(corpus(spark, enumerate(texts)), pair))
     assert values(found, "a_id", "b_id", "count", "is_best") == sorted(expected)
 
 
 def test_empty_tables_and_texts_without_tokens(spark, pair):
     broken = spark.sql("SELECT 4L AS doc_id, string(X'61FF') AS text")
-    documents = corpus(spark, [(1, None), (2, ""), (3, "▁")]).union(broken)
-    scored = score_alignments(documents, pair, count_links(documents, pair))
-    assert values(scored, *scored.columns) == [(doc_id, 0, 0, 0, 0, 0, 0, "") for doc_id in (1, 2, 3, 4)]
-    assert score_alignments(corpus(spark, []), pair, count_links(corpus(spark, []), pair)).isEmpty()
+    summaries = stage(summarize_alignments(corpus(spark, [(1, None), (2, ""), (3, "▁")]).union(broken), pair))
+    scored = score_links(summaries, count_links(summaries))
+    assert values(scored, *SCORES, "groups") == [(doc_id, 0, 0, 0, 0, 0, 0, "") for doc_id in (1, 2, 3, 4)]
+    nothing = summarize_alignments(corpus(spark, []), pair)
+    assert score_links(nothing, count_links(nothing)).isEmpty()
 
 
 def test_the_sample_corpus_equals_brute_force(spark, data_dir):
