@@ -10,16 +10,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybrook.llm.arrays import binary_column, list_column, offsets_of, ranges
+from tallybrook.llm.corpus import ids_and_texts
 from tallybrook.llm.tasks import Batches, map_batches
 from tallybrook.llm.tokenizing import sentence_end_ids, tokenize_documents
 from tallybrook.llm.word_cache import TOKEN
+from tallybrook.session import parallelism, stage
 
-# Shards are ranges of ids, chosen from a sample of at most MAX_SHARDS * SAMPLES_PER_SHARD ids.
-MAX_SHARDS = 32_768
+# Shards are ranges of ids. Their bounds are quantiles of about so many ids for each shard, chosen by hash.
 SAMPLES_PER_SHARD = 16
 
 SEQUENCES = """sequence_id bigint, n_tokens bigint, ids binary,
@@ -38,7 +39,9 @@ class Packing(NamedTuple):
     within_sentence_penalty: int = 64
     # A sentence longer than this may be cut after every so many tokens.
     sentence_stride: int = 64
+    # A shard, which is one task, has about this many documents, or fewer if they would exceed the bytes.
     documents_per_shard: int = 4000
+    bytes_per_shard: int = 16 << 20
     # A shard is solved in runs of whole documents with about this many tokens, which bounds a task's memory.
     run_tokens: int = 2_000_000
 
@@ -130,15 +133,32 @@ def _runs(rows: Iterable[dict], run_tokens: int) -> Iterator[list[Document]]:
         yield run
 
 
-def _shard_of(documents: DataFrame, documents_per_shard: int) -> tuple[Column, int]:
-    """The number of the id range that a `doc_id` lies in, and how many ranges there are.
+def shard_bounds(documents: DataFrame, packing: Packing) -> list[int]:
+    """The first id of each shard but the first. Only these leave the cluster, one number for each task.
 
     Spark's own range partitioning draws another sample each time, so it would pack differently on each run.
     """
-    ids = documents.selectExpr("bigint(doc_id) AS doc_id").dropna()
-    shards = min(math.ceil(ids.count() / documents_per_shard), MAX_SHARDS)
-    sample = sorted(row.doc_id for row in ids.orderBy(F.xxhash64("doc_id")).take(shards * SAMPLES_PER_SHARD))
-    firsts = sample[SAMPLES_PER_SHARD::SAMPLES_PER_SHARD]
+    least = max(1, packing.bytes_per_shard // packing.documents_per_shard)
+    step = max(1, packing.bytes_per_shard // SAMPLES_PER_SHARD)
+    sizes = stage(ids_and_texts(documents).selectExpr("doc_id", f"greatest(octet_length(text), {least}L) AS size"))
+    sizes = sizes.dropna().withColumn("marks", F.expr(f"(size + pmod(xxhash64(doc_id), {step})) div {step}"))
+    size, marks = sizes.agg(F.sum("size"), F.sum("marks")).first()
+    shards = math.ceil((size or 0) / packing.bytes_per_shard)
+    if shards < 2 or not marks:
+        return []
+    sample = sizes.where("marks > 0").groupBy("doc_id").agg(F.sum("marks").alias("marks"))
+    sample = sample.repartitionByRange(parallelism(documents.sparkSession), "doc_id")
+    sample = stage(sample.withColumn("part", F.spark_partition_id()))
+    parts = sample.groupBy("part").agg(F.sum("marks").alias("marks"))
+    parts = parts.select("part", (F.sum("marks").over(Window.orderBy("part")) - F.col("marks")).alias("earlier"))
+    before = F.col("earlier") + F.sum("marks").over(Window.partitionBy("part").orderBy("doc_id")) - F.col("marks")
+    ranked = sample.join(parts, "part").select("doc_id", before.alias("before"))
+    firsts = ranked.groupBy(F.expr(f"before * {shards} div {marks}")).agg(F.min("doc_id").alias("first"))
+    return sorted(firsts.select("first").toArrow()["first"].to_pylist())[1:]
+
+
+def _shard_of(firsts: list[int]) -> tuple[Column, int]:
+    """The number of the id range that a `doc_id` lies in, and how many ranges there are."""
     bounds = F.from_json(F.lit(str(firsts)), "array<bigint>")
     steps = F.lit([1 << bit for bit in range(len(firsts).bit_length(), -1, -1)])
 
@@ -171,7 +191,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, packing: Packing =
                 next_id += len(sequences)
                 yield sequences
 
-    shard, shards = _shard_of(documents, packing.documents_per_shard)
+    shard, shards = _shard_of(shard_bounds(documents, packing))
     tokenized = tokenize_documents(documents, tokenizer_file).withColumn("shard", shard)
     ordered = tokenized.repartitionById(shards, "shard").sortWithinPartitions("doc_id", "ids")
     return map_batches(ordered, pack, SEQUENCES)

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tallybrook.llm.corpus import read_table
-from tallybrook.llm.packing import Packing, allowed_cuts, cheapest_cuts, pack_documents
+from tallybrook.llm.packing import Packing, allowed_cuts, cheapest_cuts, pack_documents, shard_bounds
 from tallybrook.llm.queries import PACKING_TOKENIZER, packed_pieces, tokenizer_file
 from tallybrook.llm.tokenizing import tokenize_documents
 from tests.llm.support import corpus, odd_documents, prose, with_clashing_columns
@@ -103,3 +103,16 @@ def test_pieces_of_the_sample_tables_cover_all_ids_with_little_padding(spark, da
             lengths[-1] += piece.length
     assert placed == {doc_id: len(own) for doc_id, own in ids.items()}
     assert max(lengths) <= 2048 and np.mean(lengths) > 0.98 * 2048
+
+
+def test_millions_of_ids_are_cut_into_any_number_of_even_shards(spark):
+    documents = spark.range(0, 4_000_000, 1, 16).selectExpr("id AS doc_id", "'' AS text")
+    sizes = np.diff(shard_bounds(documents, Packing(documents_per_shard=100)))
+    assert len(sizes) == 40_000 - 2
+    assert sizes.max() < 300
+
+
+def test_long_documents_get_shorter_shards(spark):
+    documents = spark.range(2000).selectExpr("id AS doc_id", "repeat('x', if(id < 200, 5000, 1)) AS text")
+    bounds = shard_bounds(documents, Packing(documents_per_shard=1000, bytes_per_shard=50_000))
+    assert sum(first < 200 for first in bounds) >= 18 and sum(first > 200 for first in bounds) <= 2
