@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybrook.llm.corpus import boxed, unboxed
+from tallybrook.llm.lines import without_lines
 from tallybrook.llm.text_statistics import text_statistics
 from tallybrook.operators.joins import lookup
 from tallybrook.session import materialize
@@ -87,6 +88,6 @@ def judge_documents(documents: DataFrame, host: str = "source", limits: Limits =
 
 def apply_quality_rules(documents: DataFrame, host: str = "source", limits: Limits = Limits()) -> DataFrame:
     """The rows of `documents` that `judge_documents` keeps, without their boilerplate lines."""
-    staying = "filter(split(document.text, '\\n'), (line, position) -> NOT array_contains(removed_lines, position))"
-    text = F.expr(f"if(removed_chars = 0, document.text, array_join({staying}, '\\n'))")
+    whole = F.col("document.text")
+    text = F.when(F.col("removed_chars") == 0, whole).otherwise(without_lines(whole, F.col("removed_lines")))
     return unboxed(judge_documents(documents, host, limits).where("kept"), text)

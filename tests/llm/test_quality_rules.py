@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter
 
 import pyarrow as pa
@@ -55,6 +56,30 @@ def test_lines_above_the_limits_go_and_depleted_documents_with_them(spark):
     assert judge_documents(documents, limits=Limits(max_line_share=1)).where("removed_chars > 0").isEmpty()
 
 
+def test_verdicts_equal_a_plain_count_of_lines(spark):
+    draw, footers = random.Random(2), [prose(1000 + number, 4 + 6 * number) for number in range(12)]
+    rows = [
+        (number, "\n".join([prose(number, 12), *draw.sample(footers, draw.randrange(3))]), draw.choice("aab"))
+        for number in range(120)
+    ]
+    holders = Counter((host, line) for _, text, host in rows for line in text.split("\n"))
+    removed = {
+        doc_id: sum(len(line) for line in text.split("\n") if holders[host, line] > 5) for doc_id, text, host in rows
+    }
+    expected = {n: not plain_statistics(text)[-1] and removed[n] <= 0.7 * len(text) for n, text, _ in rows}
+    assert 10 < sum(expected.values()) < 110
+    assert {row.doc_id: row.kept for row in judge_documents(hosted(spark, rows)).collect()} == expected
+
+
+def test_a_text_of_very_many_boilerplate_lines_is_cleaned_in_seconds(spark):
+    own = [prose(number, 3) for number in range(100_000)]
+    rows = [(number, f"{prose(number, 30)}\nShare this", "site") for number in range(1, 7)]
+    documents = hosted(spark, [*rows, (0, "\nShare this\n".join(own), "site")])
+    started = time.monotonic()
+    assert apply_quality_rules(documents).where("doc_id = 0").first().text == "\n".join(own)
+    assert time.monotonic() - started < 120
+
+
 def test_an_empty_table_stays_empty(spark):
     assert apply_quality_rules(hosted(spark, [])).collect() == []
 
