@@ -16,8 +16,6 @@ from tallybrook.llm.words import shingles
 from tallybrook.operators.joins import lookup
 
 GRAM_LENGTHS = (3, 4, 5)
-# No domain name has more labels.
-MAX_HOST_LABELS = 127
 
 
 def _lower_ascii(text: Column) -> Column:
@@ -48,7 +46,8 @@ def fit_url_model(
 ) -> LinearModel:
     """Learn the probability that a URL should be blocked from a table of `url` and the boolean `blocked`.
 
-    At most `max_rows` rows are used, chosen by hash. Rows with a null label are left out.
+    At most `max_rows` rows are used, chosen by hash. Rows with a null label are left out. Without any labelled row
+    every probability is 1/2, so that `judge_urls` allows all URLs that no rule blocks.
     """
     examples = labelled.where("blocked IS NOT NULL").select(
         F.xxhash64("url", "blocked").alias("key"),
@@ -67,7 +66,7 @@ def _with_best_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:
     by_host = rules.groupBy("suffix").agg(F.collect_set(rule).alias("rules"))
     depth = F.size(F.split("suffix", r"\."))
     urls = urls.withColumn("best", F.lit(None).cast("struct<length: int, verdict: string, name: string, path: string>"))
-    for (labels,) in sorted(rules.where(depth <= MAX_HOST_LABELS).select(depth).distinct().collect()):
+    for (labels,) in sorted(rules.select(depth).distinct().collect()):
         urls = urls.withColumn("suffix", F.substring_index("address.host", ".", -labels))
         urls = lookup(urls, by_host.where(depth == labels), "suffix")
         fitting = "filter(rules, rule -> startswith(address.path, rule.path))"

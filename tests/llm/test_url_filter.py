@@ -67,3 +67,20 @@ def test_the_model_judges_hosts_that_it_has_not_seen(spark):
     held_out = invented_urls(2, 300)
     judged = judge_urls(pages(spark, enumerate(url for url, _ in held_out)), rules(spark, []), model).collect()
     assert sum((row.verdict == "block") == held_out[row.page_id][1] for row in judged) >= 297
+
+
+def test_rules_equal_a_plain_loop_however_many_labels_they_have(spark):
+    draw = random.Random(3)
+
+    def address() -> tuple[str, str]:
+        return ".".join(draw.choices("ab", k=draw.randint(1, 4))), "/" + "".join(draw.choices("xy", k=draw.randrange(3)))
+
+    deep = ".".join("a" * 128)
+    listed = [(*address(), draw.choice(["allow", "block"])) for _ in range(25)] + [(deep, "/", "block")]
+    urls, expected = [address() for _ in range(300)] + [(deep, "/")], []
+    for host, path in urls:
+        fitting = [(len(h + p), v, h + p) for h, p, v in listed if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        expected.append(max(fitting, default=(0, "allow", None))[1:])
+    given = pages(spark, enumerate(f"http://{host}{path}" for host, path in urls))
+    judged = judge_urls(given, rules(spark, listed), fit_url_model(labels(spark, []))).orderBy("page_id").collect()
+    assert [(row.verdict, row.rule) for row in judged] == expected and expected[-1][0] == "block"
