@@ -12,6 +12,8 @@ import numpy as np
 from tallybrook.llm.arrays import opens_run
 
 NO_SCORE = -np.iinfo(np.int64).max
+# Stands, with either sign, for all scores that 64 bits cannot hold.
+OVERFLOW = np.iinfo(np.int64).max - 1
 
 
 def _visits(bounds: np.ndarray, kth_scores: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -44,8 +46,8 @@ class BlockIndex:
 
     def _exact_type(self, queries: np.ndarray) -> type:
         """Doubles multiply fastest, and are exact while no sum can pass 2^53."""
-        largest = int(np.abs(queries).max(initial=0)) * int(np.abs(self._forward).max(initial=0)) * queries.shape[1]
-        return float if largest < 2**53 else object
+        ours, theirs = (max(int(side.max(initial=0)), -int(side.min(initial=0))) for side in (queries, self._forward))
+        return float if ours * theirs * queries.shape[1] < 2**53 else object
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """For each query, the ids and scores of its `k` best vectors but its own; unused places have `NO_SCORE`."""
@@ -57,7 +59,7 @@ class BlockIndex:
         for block, visitors in _visits(bounds, best[:, -1]):
             self.blocks_scored += len(visitors)
             rows = slice(block * self._block_size, (block + 1) * self._block_size)
-            scores = (queries[visitors] @ forward[rows].T).astype(np.int64)
+            scores = (queries[visitors] @ forward[rows].T).clip(-OVERFLOW, OVERFLOW).astype(np.int64)
             scores[query_ids[visitors, None] == self._ids[rows]] = NO_SCORE
             gaining = scores.max(axis=1) >= best[visitors, -1]
             visitors = visitors[gaining]

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybrook.llm.arrays import contiguous, opens_run
-from tallybrook.llm.block_max import NO_SCORE, BlockIndex
+from tallybrook.llm.block_max import NO_SCORE, OVERFLOW, BlockIndex
 from tallybrook.session import parallelism
 
 
@@ -26,9 +26,8 @@ def quantize(embedding: Column, scale: int) -> Column:
 
 
 def _scorable(rows: DataFrame) -> DataFrame:
-    """No inner product of these rows can leave 64 bits, by the Cauchy-Schwarz inequality."""
     rows = rows.selectExpr("bigint(vec_id) AS vec_id", "cast(vector AS array<bigint>) AS vector")
-    return rows.where("vec_id IS NOT NULL AND aggregate(vector, 0D, (total, x) -> total + double(x) * x) < 9.2E18")
+    return rows.where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
 
 
 def _matrix(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -65,8 +64,8 @@ def top_k_search(
 
     Both inputs have `vec_id` and an integer `vector`; other columns are ignored. A query does not find its own id,
     and ties go to the smaller id. Shorter vectors count as filled up with zeros, and of rows that repeat an id the
-    least vector counts. Rows with a null id, vector or component take no part, nor do vectors whose product with
-    themselves does not fit 64 bits. An empty input gives an empty result.
+    least vector counts. Rows with a null id, vector or component take no part. A score that belongs in the
+    result but does not fit 64 bits raises an error. An empty input gives an empty result.
     """
     shards = max(1, math.ceil(vectors.count() / vectors_per_shard))
     tasks = parallelism(vectors.sparkSession)
@@ -84,4 +83,6 @@ def top_k_search(
         lambda some, others: _search_tile(some, others, k, block_size), "query_id bigint, vec_id bigint, score bigint"
     )
     rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
-    return best.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}")
+    checked = f"if(abs(score) < {OVERFLOW}, score, raise_error('A score of query ' || query_id || ' exceeds 64 bits'))"
+    ranked = best.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}")
+    return ranked.withColumn("score", F.expr(checked))

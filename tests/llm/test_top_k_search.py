@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from tallybrook.cross_check import load_sql
@@ -49,12 +50,20 @@ def test_ties_and_copies_across_many_tiles(spark):
 
 def test_odd_rows(spark):
     vectors = {1: [2**31, 1], 2: [2**31 - 1, 3], 3: [-(2**31)], 4: [], 5: [1, 2, 3], 6: [0, 5]}
-    ignored = [(6, [0, 5]), (6, [1, 0]), (None, [1]), (7, None), (8, [1, None]), (9, [2**62])]
+    ignored = [(6, [0, 5]), (6, [1, 0]), (None, [1]), (7, None), (8, [1, None])]
     rows = frame(spark, [*vectors.items(), *ignored])
     assert sorted(top_k_search(rows, rows).collect()) == brute_force(vectors, vectors, 20)
     assert top_k_search(rows, rows.limit(0)).collect() == top_k_search(rows.limit(0), rows).collect() == []
 
 
+def test_huge_vectors_take_part_and_only_a_needed_score_may_overflow(spark):
+    vectors = {0: [64, 0], 1: [64 * 10**8, 0], 2: [32, 0], 20: [0, 64 * 10**8]}
+    rows = frame(spark, [*vectors.items(), (21, [-(2**62), -(2**62)])])
+    assert sorted(top_k_search(rows.where("vec_id % 20 = 0"), rows, 3).collect()) == brute_force([0, 20], vectors, 3)
+    with pytest.raises(Exception, match="exceeds 64 bits"):
+        top_k_search(rows.where("vec_id = 0"), rows, 4).collect()
+
+
 def test_quantizing_rounds_down_and_refuses_incomplete_vectors(spark):
     embeddings = [[0.5, -0.001, 0.0], None, [1.0, None], [math.nan], [-math.inf], []]
     rows = table(spark, zip(embeddings), embedding=pa.list_(pa.float32()))
