@@ -19,6 +19,28 @@ from tallybrook.llm.word_cache import Encoded, WordCache
 
 # Pre-tokens: English contractions; letters, digits or other signs, each after at most one space; white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The letters and numbers that Unicode assigned after version 16, to which the character classes of tiktoken belong.
+NEWER_CODE_POINTS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686
+    16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2
+    1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5
+    1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_NEWER = "[" + regex.sub(r"\s*(\w+)\s*", r"\\x{\1}", NEWER_CODE_POINTS) + "]"
+
+
+def pre_tokenize(texts: pa.Array, splitter: regex.Pattern) -> pa.ListArray:
+    """The matches in each text. `NEWER_CODE_POINTS` count as signs, whichever Unicode version is installed."""
+    split = []
+    for text, is_newer in zip(texts.to_pylist(), pc.match_substring_regex(texts, _NEWER).to_pylist()):
+        if is_newer:
+            neutral = pc.replace_substring_regex(text, _NEWER, "\N{REPLACEMENT CHARACTER}").as_py()
+            matches = [text[match.start() : match.end()] for match in splitter.finditer(neutral)]
+        else:
+            matches = splitter.findall(text, concurrent=False)
+        split.append(pa.array(matches, pa.string()))
+    return list_column(pa.concat_arrays(split), offsets_of([len(text) for text in split]))
 
 
 def _read_ranks(content: bytes) -> dict[bytes, int]:
@@ -93,9 +115,7 @@ def encode_documents(
     decode = _decoder(documents.sparkSession, rank_file) if decode_again else lambda lists: []
 
     def encode(texts: pa.Array) -> list[pa.Array]:
-        split = [pa.array(splitter.findall(text, concurrent=False), pa.string()) for text in texts.to_pylist()]
-        pre_tokens = list_column(pa.concat_arrays(split), offsets_of([len(text) for text in split]))
-        ids, offsets = cache().encode(pre_tokens)
+        ids, offsets = cache().encode(pre_tokenize(texts, splitter))
         lists = list_column(ids.astype(np.int32), offsets)
         return [lists, *decode(lists)]
 

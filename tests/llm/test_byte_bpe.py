@@ -10,11 +10,12 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallybrook.llm.byte_bpe import SPLIT_PATTERN, Vocabulary, decode_documents, encode_documents
+from tallybrook.llm.byte_bpe import SPLIT_PATTERN, Vocabulary, decode_documents, encode_documents, pre_tokenize
 from tallybrook.llm.corpus import read_table
 from tallybrook.llm.queries import BYTE_RANKS, byte_bpe_round_trip, tokenizer_file
 from tallybrook.llm.rank_queue import RankQueue
@@ -99,3 +100,16 @@ def test_round_trip_of_the_sample_tables(spark, data_dir, expected_ids):
         ids = expected_ids(document.text)
         digests = [hashlib.sha256(text.encode()).hexdigest() for text in (",".join(map(str, ids)), document.text)]
         assert found[document.doc_id] == (len(ids), *digests)
+
+
+def test_every_code_point_is_split_as_in_the_library():
+    signs = [chr(code) for code in range(0x110000) if not 0xD800 <= code < 0xE000]
+    for kind in (r"\p{L}", r"\p{N}", r"\s"):
+        encoding = library(BYTES, kind)
+        (found,) = pre_tokenize(pa.array(["".join(signs)]), regex.compile(kind)).to_pylist()
+        assert "".join(found) == encoding.decode(encoding.encode_ordinary("".join(signs)))
+
+
+def test_a_newly_assigned_letter_is_encoded_as_a_sign(spark, expected_ids):
+    text = "a\u0558's \U000323b0x"
+    assert encode_documents(corpus(spark, [(1, text)]), tokenizer_file(BYTE_RANKS)).first().ids == expected_ids(text)
