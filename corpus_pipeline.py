@@ -1,7 +1,8 @@
 """From raw documents to training sequences: clean, deduplicate, redact and pack.
 
 Each stage takes (spark, docs, sf_dir) and works on all that the stage before it kept. All but the last return
-the columns of `documents`.
+the columns of `documents`, extra ones included whatever their names. Every stage reads long texts whole and turns
+an empty table into an empty one.
 """
 
 from __future__ import annotations
@@ -19,27 +20,37 @@ from tallybrook.session import stage
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove each source's boilerplate lines, and drop short, repetitive and depleted documents."""
-    return apply_quality_rules(docs)
+    """Remove each source's boilerplate lines, and drop short, repetitive and depleted documents.
+
+    Credentials are masked first: cutting text can remove the words by which they are recognized, and no copy that
+    the pipeline writes should hold them. Null and empty texts are dropped; repeated rows share one verdict.
+    """
+    return apply_quality_rules(redact_secrets(docs))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies: five-word shingles, a similarity of 0.8."""
+    """Keep one document of each group of near copies: five-word shingles, a similarity of 0.8.
+
+    The smallest id stays. Null and empty texts are copies of nothing.
+    """
     return drop_near_duplicates(docs)
 
 
 def suffix_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every string of 100 bytes that occurred earlier."""
+    """Cut out every string of 100 bytes that occurred earlier, by id and then by position. Null text stays null."""
     return remove_repeats(docs)
 
 
 def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask credentials."""
+    """Mask credentials, also those that only the cuts have put together. Every row stays, and null text stays null."""
     return redact_secrets(docs)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack into sequences of 2,048 tokens: a row for each piece of a document, with its place and its ids."""
+    """Pack into sequences of 2,048 tokens: a row for each piece of a document, with its place and its ids.
+
+    A null or empty text is its end token alone. Repeated rows are each packed, and equal ids go by their tokens.
+    """
     return unpack_pieces(pack_documents(docs, tokenizer_file(PACKING_TOKENIZER)))
 
 
