@@ -1,10 +1,11 @@
-"""The whole pipeline on a corpus with one planted case for each stage. The credential is made up for the test."""
+"""The whole pipeline on planted cases and on odd rows. All credentials are made up for the tests."""
 
 from __future__ import annotations
 
 from itertools import groupby
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -43,3 +44,21 @@ def test_every_stage_keeps_the_columns_of_odd_rows(spark):
         kept = stage(apply(spark, documents, "unused"))
         assert kept.dtypes == documents.dtypes
         assert kept.where("NOT n_chars <=> length(text)").isEmpty()
+
+
+def test_no_stage_passes_on_a_secret_whose_context_is_cut_away(spark):
+    secrets = [f"MadeUp{letter * 30}" for letter in "ghijklmno"]
+    key, advice = "-----BEGIN PRIVATE KEY-----\n{}\n-----END PRIVATE KEY-----", prose(99, 40) + " password: {}"
+    texts = [key.format(secret) for secret in secrets[:7]] + [advice.format(secret[::-1]) for secret in secrets[7:]]
+    docs = as_documents(spark, [(number, f"{prose(number, 150)}\n{text}") for number, text in enumerate(texts)])
+    for _, apply in corpus_pipeline.STAGES[:-1]:
+        docs = stage(apply(spark, docs, "unused"))
+        written = [row.text for row in docs.collect()]
+        assert len(written) == len(texts)
+        assert not any(secret[-20:] in text for secret in secrets for text in written)
+
+
+@pytest.mark.parametrize("rows, kept", [([], set()), ([(1, "too short")], set()), (odd_documents(), {4, 5, 6, None})])
+def test_the_whole_run_on_odd_and_empty_tables(spark, tmp_path, rows, kept):
+    with_clashing_columns(as_documents(spark, rows)).write.parquet(str(tmp_path / "documents.parquet"))
+    assert {piece.doc_id for piece in corpus_pipeline.run(spark, str(tmp_path)).collect()} == kept
