@@ -1,12 +1,8 @@
 """Signatures that any two similar names must share.
 
 Two names of given lengths need a known number of matched characters to pass the threshold, which
-leaves each a few *spare* characters; together these are the pair's *slack*. Cut one name into
-slack + 1 segments. By the pigeonhole argument of Pass-Join (Li, Deng, Wang and Feng, 2011) there is
-a segment, the i-th, that the other name holds unchanged and that exactly i spare characters precede.
-If x of them are the cut name's and y the other's, the segment lies y - x places further on there.
-So one side emits its segments, some 25 for a name of 20 characters, and the other side emits one
-window for each x and y, some 120.
+leaves each a few *spare* characters; together these are the pair's *slack*. Pairs with little slack meet by
+the rarest `segments` of one name. Long pairs meet by chunks.
 """
 
 from __future__ import annotations
@@ -16,24 +12,15 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WINDOWS_PER_SEGMENT = 5
+from tallybrook.operators.segments import MAX_SEGMENTED_SLACK, segment_signatures, substring_signatures
+from tallybrook.session import materialize
 
-# With more slack than this, in names of some 55 characters and up, the windows would grow with the cube of the
-# length. Such pairs meet by chunks, within classes of lengths and zones of a tenth of the name.
-MAX_SEGMENTED_SLACK = 16
+# Chunks meet within classes of lengths and zones of a tenth of the name.
 LENGTH_CLASS_RATIO = 1.1
 ZONES = 10
 # Nearly any two names longer than this share a chunk, so they meet by their class alone.
 MAX_CHUNKED_LENGTH = 400
 
-# So many characters make a name's head, and up to so many may stand before it in a probe or a target.
-HEAD_LENGTH = 10
-_BEFORE_HEAD = {"probe": 9, "target": 5}
-
-
-def _up_to(count: str) -> str:
-    return f"explode(sequence(0, int({count})))"
-
 
 def slack_of(first: str, second: str, threshold: float | Fraction) -> str:
     """SQL for the most unmatched characters that similar names of these lengths can have."""
@@ -43,24 +30,6 @@ def slack_of(first: str, second: str, threshold: float | Fraction) -> str:
     return f"({both} - 2 * {needed})"
 
 
-def heads(side: str) -> Column:
-    """Lossy signatures, some 15 a name: two names share one if they start alike but for a typo or a short prefix.
-
-    Businesses differ in how their names start and agree in how they end, so a name meets about as many others
-    in a large directory as in a small one.
-    """
-    shortened = f"concat(left({side}, at), substr({side}, at + 2, {HEAD_LENGTH} - at))"
-    prefixes = f"sequence(0, int(least(length({side}) div 4 + 1, {_BEFORE_HEAD[side]})))"
-    return F.expr(
-        f"array_union(transform(sequence(0, {HEAD_LENGTH}), at -> xxhash64({shortened})),"
-        f" transform({prefixes}, at -> xxhash64(substr({side}, at + 1, {HEAD_LENGTH}))))"
-    )
-
-
-def with_heads(names: DataFrame, side: str) -> DataFrame:
-    return names.withColumn("signature", F.explode(heads(side)))
-
-
 class Signatures:
     """Expands the names of a `side`, probe or target, that come with their `<side>_length`.
 
@@ -72,35 +41,23 @@ class Signatures:
         self._top, self._bottom = self._threshold.as_integer_ratio()
         self._has_long_pairs = 2 * longest / self._threshold * (1 - self._threshold) > MAX_SEGMENTED_SLACK + 1
 
-    def segments(self, names: DataFrame, side: str) -> DataFrame:
-        cuts = names.selectExpr("*", self._cuts(f"{side}_length", cut_length=f"{side}_length"))
-        return self._hashed(cuts.selectExpr("*", f"{_up_to('slack')} AS segment", "0 AS shift"), names, side)
+    def substrings(self, names: DataFrame, side: str) -> DataFrame:
+        """Each name once for each `signature` by which the other side may ask for it."""
+        return self._expanded(names, side, substring_signatures(side, self._threshold))
 
-    def windows(self, names: DataFrame, side: str) -> DataFrame:
-        pieces = (
-            names.selectExpr("*", self._cuts(f"{side}_length", cut_length="other"))
-            .selectExpr("*", _up_to(f"(slack + size - {side}_length) div 2") + " AS x")
-            .selectExpr("*", _up_to(f"(slack + {side}_length - size) div 2") + " AS y")
-            .selectExpr("*", "x + y AS segment", "y - x AS shift")
-        )
-        return self._hashed(pieces, names, side)
+    def segments(self, names: DataFrame, side: str, others: DataFrame, other_side: str) -> DataFrame:
+        """Each name once for each `signature` by which it asks for the `substrings` of the `others`."""
+        offered = others.select(F.explode(substring_signatures(other_side, self._threshold)).alias("signature"))
+        chosen = materialize(names.withColumn("signature", segment_signatures(side, self._threshold, offered)))
+        return self._expanded(chosen, side, F.col("signature"))
+
+    def _expanded(self, names: DataFrame, side: str, signatures: Column) -> DataFrame:
+        signed = names.withColumn("signature", F.explode(signatures))
+        return signed.union(self._chunked(names.drop("signature"), side)) if self._has_long_pairs else signed
 
     def _longest_other(self, length: str) -> str:
         return f"int(({length} * {2 * self._bottom - self._top}L - least({length}, 1)) div {self._top})"
 
-    def _cuts(self, length: str, cut_length: str) -> str:
-        """SQL that explodes into each (size, slack) of a cut, over all lengths that the `other` name can have."""
-        shortest = f"int({length} * {self._top}L div {2 * self._bottom - self._top} + least({length}, 1))"
-        cut = f"struct({cut_length} AS size, {slack_of(length, 'other', self._threshold)} AS slack)"
-        cuts = f"transform(sequence({shortest}, {self._longest_other(length)}), other -> {cut})"
-        return f"inline(array_distinct(filter({cuts}, cut -> cut.slack <= {MAX_SEGMENTED_SLACK})))"
-
-    def _hashed(self, pieces: DataFrame, names: DataFrame, side: str) -> DataFrame:
-        start, end = (f"int({number} * size div (slack + 1))" for number in ("segment", "(segment + 1)"))
-        signature = f"xxhash64(size, slack, segment, substr({side}, {start} + shift + 1, {end} - {start})) AS signature"
-        signed = pieces.selectExpr(*names.columns, signature)
-        return signed.union(self._chunked(names, side)) if self._has_long_pairs else signed
-
     def _chunked(self, names: DataFrame, side: str) -> DataFrame:
         """The signatures of long pairs. The longer name is cut into more chunks than the pair has slack, so the
         shorter holds one of them unchanged, and no further from its place than the spare characters allow.

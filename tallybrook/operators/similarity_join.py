@@ -7,15 +7,14 @@ machine instructions long, discards nearly all of them without emitting the pair
 from __future__ import annotations
 
 import string
-from collections.abc import Callable
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybrook.functions.similarity import similarity_above
 from tallybrook.operators.joins import slice_hot_keys
-from tallybrook.operators.signatures import WINDOWS_PER_SEGMENT, Signatures, slack_of, with_heads
+from tallybrook.operators.signatures import Signatures, slack_of
+from tallybrook.operators.sketches import in_buckets
 from tallybrook.session import materialize, parallelism
 
 # Names are similar when their score is strictly above this.
@@ -48,58 +47,59 @@ def _letter_counts(lanes: dict[str, int]) -> str:
     return " | ".join(parts)
 
 
-class _Side(NamedTuple):
-    count: int
-    name: str
-    longest: int
-    rows: DataFrame
+_MEASURES = {"length": "length(name)"} | {word: _letter_counts(lanes) for word, lanes in _LANES.items()}
 
 
-def _measured(**sides: DataFrame) -> list[_Side]:
-    """Both sides with lengths and letter counts, spread out for the expansion; the one with fewer names first."""
+def _measured(sides: dict[str, DataFrame]) -> DataFrame:
+    """The rows of both sides with their `name`, `side` and `_MEASURES`, spread out for the expansion."""
     first, second = (
         rows.withColumnRenamed(side, "name").withColumn("side", F.lit(side)) for side, rows in sides.items()
     )
-    measures = {"length": "length(name)"} | {word: _letter_counts(lanes) for word, lanes in _LANES.items()}
-    names = materialize(
+    return materialize(
         first.unionByName(second, allowMissingColumns=True)
         .repartition(parallelism(first.sparkSession), "name")
-        .selectExpr("*", *(f"{sql} AS {measure}" for measure, sql in measures.items()))
+        .selectExpr("*", *(f"{sql} AS {measure}" for measure, sql in _MEASURES.items()))
     )
 
-    def rows_of(side: str) -> DataFrame:
-        own = names.where(f"side = '{side}'").withColumnRenamed("name", side)
-        return own.selectExpr(*sides[side].columns, *(f"{measure} AS {side}_{measure}" for measure in measures))
 
+def _signed(sides: dict[str, DataFrame], threshold: float, lossy: bool) -> dict[str, DataFrame]:
+    """The rows of each side, once for each `signature`. The side with fewer names comes first."""
+
+    def own(rows: DataFrame, side: str, *more: str) -> DataFrame:
+        renamed = (f"{measure} AS {side}_{measure}" for measure in _MEASURES)
+        named = rows.where(F.col("side") == side).withColumnRenamed("name", side)
+        return named.selectExpr(*sides[side].columns, *renamed, *more)
+
+    names = _measured(sides)
     sizes = names.selectExpr(*(f"(count_if(side = '{s}'), max(if(side = '{s}', length, 0)))" for s in sides)).first()
-    return sorted(_Side(count, side, longest or 0, rows_of(side)) for (count, longest), side in zip(sizes, sides))
+    (_, fewer), (_, more) = sorted((count, side) for (count, _), side in zip(sizes, sides))
+    if lossy:
+        bucketed = in_buckets(names)
+        return {side: own(bucketed, side, "signature") for side in (fewer, more)}
+    signatures, others = Signatures(threshold, min(longest or 0 for _, longest in sizes)), own(names, more)
+    asking = signatures.segments(own(names, fewer), fewer, others, more)
+    return {fewer: asking, more: signatures.substrings(others, more)}
 
 
-def _slices(side: _Side, expand: Callable[[DataFrame, str], DataFrame], names_per_slice: int) -> DataFrame:
-    counted = expand(side.rows.where(f"pmod(xxhash64({side.name}), {COUNTED_ONE_IN}) = 0"), side.name)
+def _slices(rows: DataFrame, side: str, names_per_slice: int) -> DataFrame:
+    counted = rows.where(f"pmod(xxhash64({side}), {COUNTED_ONE_IN}) = 0")
     return counted.groupBy("signature").agg((F.count("*") * COUNTED_ONE_IN / names_per_slice).alias("slices"))
 
 
 def meetings(probes: DataFrame, targets: DataFrame, threshold: float = THRESHOLD, lossy: bool = False) -> DataFrame:
     """The names that share a signature, once for each. The number of these rows is the join's work.
 
-    The side with more names gets the segments, of which there are fewer per name. Whichever then has
-    fewer rows is held in the join's hash tables, after its size has been measured.
+    The side with fewer names is held in the join's hash tables, after its size has been measured.
     """
-    fewer, more = _measured(probe=probes, target=targets)
-    signatures = Signatures(threshold, min(fewer.longest, more.longest))
-    lighter, heavier = (fewer, signatures.windows), (more, signatures.segments)
-    if lossy:
-        lighter, heavier = (fewer, with_heads), (more, with_heads)
-    elif fewer.count * WINDOWS_PER_SEGMENT > more.count:
-        lighter, heavier = heavier, lighter
-    held, streamed = (expand(side.rows, side.name) for side, expand in (lighter, heavier))
-    (size,) = held.selectExpr(f"coalesce(sum(octet_length({lighter[0].name}) + {_ROW_BYTES}), 0)").first()
+    signed = _signed({"probe": probes, "target": targets}, threshold, lossy)
+    (held_side, held), (_, streamed) = signed.items()
+    (size,) = held.selectExpr(f"coalesce(sum(octet_length({held_side}) + {_ROW_BYTES}), 0)").first()
     if size <= BROADCAST_BYTES:
         return streamed.join(F.broadcast(held), "signature")
 
-    held, streamed = slice_hot_keys(held, streamed, _slices(*lighter, TILE[0]), "row")
-    streamed, held = slice_hot_keys(streamed, held, _slices(*heavier, TILE[1]), "column")
+    tile_rows, tile_columns = (_slices(rows, side, names) for (side, rows), names in zip(signed.items(), TILE))
+    held, streamed = slice_hot_keys(held, streamed, tile_rows, "row")
+    streamed, held = slice_hot_keys(streamed, held, tile_columns, "column")
     tasks = max(parallelism(held.sparkSession), size // TASK_BYTES + 1)
     tile = ("signature", "row", "column")
     held, streamed = (
@@ -120,7 +120,7 @@ def similar_pairs(
 
     `probes` holds distinct values of `probe` and `targets` of `target`. `wanted` may use further columns of
     both to rule out pairs before they are scored. A `lossy` join grows only with the number of names, but finds
-    just those that share one of their `signatures.heads`.
+    just those that share a bucket of their `sketches`.
     """
     slack = slack_of("probe_length", "target_length", threshold)
     candidates = meetings(probes, targets, threshold, lossy).where(

@@ -10,7 +10,6 @@ from tallybrook.operators.crowds import is_crowded
 from tallybrook.operators.first_come import winning_claims
 from tallybrook.operators.joins import having_key, lookup, union_all, with_key_flag, without_ids
 from tallybrook.operators.keyed import newest_first, top_per_key
-from tallybrook.operators.signatures import heads
 from tallybrook.operators.similarity_join import similar_pairs
 from tallybrook.plans.descriptors import stripped_name
 from tallybrook.plans.directory import merchant_ids
@@ -42,7 +41,7 @@ def closest_merchants(probes: DataFrame, merchants: DataFrame, count: int, lossy
 
     If only the best is wanted, an equal name settles a probe at once. A crowded directory is searched with
     stricter thresholds first. A probe that finds enough merchants there has found its best ones, and is spared
-    the many weaker matches. Those passes admit the same pairs as the last, so they never change the result.
+    the many weaker matches. Those passes never change the result. A `lossy` search splits crowds by itself.
     """
     targets, settled = merchant_ids(merchants, "target"), []
     if count == 1:
@@ -53,9 +52,8 @@ def closest_merchants(probes: DataFrame, merchants: DataFrame, count: int, lossy
     def best_of(pairs: DataFrame) -> DataFrame:
         return top_per_key(pairs, "probe", [F.desc("score"), "merchant_id"], count)
 
-    admitted = F.arrays_overlap(heads("probe"), heads("target")) if lossy else None
-    for threshold in STRICTER_THRESHOLDS if is_crowded(merchants, "normalized_name") else ():
-        best = materialize(best_of(similar_pairs(probes, targets, threshold, wanted=admitted)))
+    for threshold in STRICTER_THRESHOLDS if not lossy and is_crowded(merchants, "normalized_name") else ():
+        best = materialize(best_of(similar_pairs(probes, targets, threshold)))
         satisfied = best.where(F.col("rank") == count)
         settled.append(having_key(best, satisfied, "probe"))
         probes = without_ids(probes, satisfied, "probe")
