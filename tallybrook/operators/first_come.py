@@ -1,8 +1,9 @@
 """First come, first served, decided in parallel.
 
 Claims to create a key stand in a queue. A claim wins unless one of its blockers was created by an
-earlier winner. This is the lexicographically first maximal independent set, which needs few parallel
-passes in practice (Blelloch, Fineman and Shun, 2012).
+earlier winner. This is the lexicographically first maximal independent set. A parallel pass settles most of it
+(Blelloch, Fineman and Shun, 2012), but only the head of a chain in which each claim waits for the one before. So what
+a pass leaves is split into groups that share no key, and these are served side by side, each in its own order.
 """
 
 from collections.abc import Iterator
@@ -11,37 +12,65 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallybrook.operators.components import connected_components
 from tallybrook.operators.joins import lacking_key, lookup, union_all
+from tallybrook.operators.keyed import top_per_key
 from tallybrook.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Once the passes have left no more blocker rows than this, one task serves the rest of the queue.
+# So few blocker rows are served as one group, without looking for smaller ones.
 TAIL_ROWS = 100_000
+# A task serves about so many rows of one group at a time. The rest of a larger group waits for the next pass.
+TASK_ROWS = 1_000_000
+_SAMPLES_PER_TASK = 64
 
 
 def _serve_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    created: set[str] = set()
+    current, created = None, set()
     for batch in batches:
         wins = []
-        for key, blockers in zip(batch["key"].to_pylist(), batch["blockers"].to_pylist()):
+        for group, key, blockers in zip(*(batch[name].to_pylist() for name in ("group", "key", "blockers"))):
+            if group != current:
+                current, created = group, set()
             wins.append(created.isdisjoint(blockers))
             if wins[-1]:
                 created.add(key)
         yield batch.filter(pa.array(wins))
 
 
-def _serve_tail(claims: DataFrame) -> DataFrame:
-    queue = claims.repartition(1).groupBy("turn", "key").agg(F.collect_set("blocker").alias("blockers"))
-    return queue.sortWithinPartitions("turn").mapInArrow(_serve_in_order, queue.schema).select("key", "turn")
+def _served(grouped: DataFrame) -> DataFrame:
+    queues = grouped.repartition("group").groupBy("group", "turn", "key")
+    queues = queues.agg(F.collect_set("blocker").alias("blockers")).sortWithinPartitions("group", "turn")
+    return materialize(queues.mapInArrow(_serve_in_order, queues.schema).select("key", "turn"))
 
 
-def winning_claims(claims: DataFrame, tail_rows: int = TAIL_ROWS) -> DataFrame:
+def _grouped(claims: DataFrame) -> DataFrame:
+    """Add the `group` of claims that are connected through their keys. Keys with equal hashes merely share one."""
+    labels = connected_components(claims.selectExpr("xxhash64(key) AS a", "xxhash64(blocker) AS b"))
+    labelled = lookup(claims.withColumn("node", F.xxhash64("key")), labels, "node")
+    return materialize(labelled.selectExpr(*claims.columns, "coalesce(leader, node) AS group"))
+
+
+def _heads(grouped: DataFrame, task_rows: int) -> DataFrame:
+    """Each group's earliest claims, with about `task_rows` rows. No later claim has a say in them."""
+    sample = grouped.where(f"pmod(xxhash64(turn, blocker), {max(1, task_rows // _SAMPLES_PER_TASK)}) = 0")
+    last = top_per_key(sample, "group", ["turn"], _SAMPLES_PER_TASK).where(F.col("rank") == _SAMPLES_PER_TASK)
+    bounded = lookup(grouped, last.selectExpr("group", "turn AS last_turn"), "group")
+    return bounded.where("last_turn IS NULL OR turn <= last_turn")
+
+
+def _undecided(claims: DataFrame, won: DataFrame) -> DataFrame:
+    decided = lookup(claims, won.selectExpr("key AS blocker"), "blocker", "left_semi")
+    return materialize(lacking_key(claims.select("turn", "key", "blocker"), decided, "turn"))
+
+
+def winning_claims(claims: DataFrame, tail_rows: int = TAIL_ROWS, task_rows: int = TASK_ROWS) -> DataFrame:
     """The (key, turn) of the claims that win when all are served in the order of `turn`.
 
     `claims` has a row (turn, key, blocker) for each blocker of each claim, its own key among them. `turn`
-    identifies the claim. In each pass a claim wins if none of its blockers is claimed earlier; then the
-    winners and the claims they block leave the queue. The earliest claim always wins, so the passes end.
+    identifies the claim. In each pass a claim wins if none of its blockers is claimed earlier, and then the groups
+    that remain are served. Only a group of more than `task_rows` rows can need another pass.
     """
     winners: list[DataFrame] = []
     while True:
@@ -49,13 +78,13 @@ def winning_claims(claims: DataFrame, tail_rows: int = TAIL_ROWS) -> DataFrame:
         # A blocker that is only claimed later, or not at all, can never block.
         rivals = materialize(lookup(claims, first_claims, "blocker", "inner").where("first_turn <= turn"))
         unopposed = F.expr("every(first_turn = turn) AS unopposed")
-        won = materialize(rivals.groupBy("key", "turn").agg(unopposed).where("unopposed").drop("unopposed"))
-        winners.append(won)
-        decided = lookup(rivals, won.selectExpr("key AS blocker"), "blocker", "left_semi")
-        claims = materialize(lacking_key(rivals.drop("first_turn"), decided, "turn"))
+        winners.append(materialize(rivals.groupBy("key", "turn").agg(unopposed).where("unopposed").drop("unopposed")))
+        claims = _undecided(rivals, winners[-1])
         remaining = claims.count()
         if remaining <= tail_rows:
-            break
-    if remaining:
-        winners.append(materialize(_serve_tail(claims)))
-    return union_all(winners)
+            tail = [_served(claims.withColumn("group", F.lit(0)))] if remaining else []
+            return union_all(winners + tail)
+        winners.append(_served(_heads(_grouped(claims), task_rows)))
+        claims = _undecided(claims, winners[-1])
+        if claims.isEmpty():
+            return union_all(winners)
