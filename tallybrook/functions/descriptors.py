@@ -14,6 +14,8 @@ from tallybrook.functions.text import SPACE, Text, non_empty, trim
 
 AT_START_ANY_CASE = r"(?iu)\A"
 _NEVER = "(?!)"
+# A capital I with a dot keeps it as a mark of its own in lower case, but a pattern takes it for a plain i.
+_DOT_ABOVE = "\N{COMBINING DOT ABOVE}"
 
 
 class Rule(NamedTuple):
@@ -26,6 +28,11 @@ def any_of(patterns: Iterable[str]) -> str:
     return f"({'|'.join([*patterns, _NEVER])})"
 
 
+def caseless(text: Text) -> Column:
+    """A form that is the same for all texts that a pattern in any case takes for the same."""
+    return F.upper(F.replace(F.lower(text), F.lit(_DOT_ABOVE)))
+
+
 def _prefix_pattern(rule: Rule) -> str:
     """The rule's term as a literal, each space standing for a run of white space."""
     return f"{SPACE}+".join(re.escape(word) for word in rule.term.split(" "))
@@ -52,7 +59,7 @@ def expand_prefixes(text: Text, rules: Sequence[Rule]) -> Column:
     """
     steps = [
         {
-            "word": rule.term.split(" ")[0].upper(),
+            "word": rule.term.split(" ")[0].lower().replace(_DOT_ABOVE, "").upper(),
             "pattern": AT_START_ANY_CASE + _prefix_pattern(rule),
             "brand": re.sub(r"[\\$]", r"\\\g<0>", rule.maps_to or ""),
         }
@@ -60,7 +67,7 @@ def expand_prefixes(text: Text, rules: Sequence[Rule]) -> Column:
     ]
 
     def state(value: Column) -> Column:
-        return F.struct(value.alias("text"), F.upper(value).alias("upper"))
+        return F.struct(value.alias("text"), caseless(value).alias("upper"))
 
     def apply(current: Column, step: Column) -> Column:
         replaced = F.regexp_replace(current["text"], step["pattern"], step["brand"])
@@ -73,8 +80,11 @@ def expand_prefixes(text: Text, rules: Sequence[Rule]) -> Column:
     return trim(F.rtrim(expanded, F.lit("*")))
 
 
+def without_code(text: Text, name: Text) -> Column:
+    """The text without a short final code; the `name` if that leaves nothing."""
+    return F.coalesce(non_empty(trim(F.regexp_replace(text, rf"{SPACE}+[A-Z]{{1,4}}\z", ""))), name)
+
+
 def lookup_name(name: Text, rules: Sequence[Rule]) -> Column:
     """A merchant's name as a place service knows it: no first prefix, no short final code."""
-    without_prefix = F.regexp_replace(trim(name), _first_prefix(rules), "")
-    without_code = F.regexp_replace(without_prefix, rf"{SPACE}+[A-Z]{{1,4}}\z", "")
-    return F.coalesce(non_empty(trim(without_code)), name)
+    return without_code(F.regexp_replace(trim(name), _first_prefix(rules), ""), name)

@@ -11,8 +11,8 @@ from tallybrook.operators.first_come import winning_claims
 from tallybrook.operators.joins import having_key, lookup, union_all, with_key_flag, without_ids
 from tallybrook.operators.keyed import newest_first, top_per_key
 from tallybrook.operators.similarity_join import similar_pairs
-from tallybrook.plans.descriptors import stripped_name
 from tallybrook.plans.directory import merchant_ids
+from tallybrook.plans.prefixes import with_stripped
 from tallybrook.session import materialize
 from tallybrook.sources.answers import chosen_hits
 
@@ -32,10 +32,14 @@ _NEEDS_MATCH = f"NOT (unreadable OR bank_known OR raw_known) AND size >= {MIN_NA
 def probe_names(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """The distinct `probe` keys of the rows' cleaned names, materialized."""
     names = rows.select(raw_name().alias("name")).distinct()
-    cleaned = names.select(stripped_name(rules, "name").alias("cleaned")).where(F.length("cleaned") >= MIN_NAME_LENGTH)
+    cleaned = with_stripped(names, rules, cleaned=F.col("name")).where(F.length("cleaned") >= MIN_NAME_LENGTH)
     return materialize(cleaned.select(name_key("cleaned").alias("probe")).distinct())
 
 
+def _best(pairs: DataFrame, count: int) -> DataFrame:
+    return top_per_key(pairs, "probe", [F.desc("score"), "merchant_id"], count)
+
+
 def closest_merchants(probes: DataFrame, merchants: DataFrame, count: int, lossy: bool = False) -> DataFrame:
     """Each probe's `count` most similar merchants, the oldest among equals: target, merchant_id, score, rank.
 
@@ -49,15 +53,12 @@ def closest_merchants(probes: DataFrame, merchants: DataFrame, count: int, lossy
         settled.append(equal.selectExpr("*", "1D AS score", "1 AS rank"))
         probes = probes.join(targets, F.expr("probe = target"), "left_anti")
 
-    def best_of(pairs: DataFrame) -> DataFrame:
-        return top_per_key(pairs, "probe", [F.desc("score"), "merchant_id"], count)
-
     for threshold in STRICTER_THRESHOLDS if not lossy and is_crowded(merchants, "normalized_name") else ():
-        best = materialize(best_of(similar_pairs(probes, targets, threshold)))
+        best = materialize(_best(similar_pairs(probes, targets, threshold), count))
         satisfied = best.where(F.col("rank") == count)
         settled.append(having_key(best, satisfied, "probe"))
         probes = without_ids(probes, satisfied, "probe")
-    return union_all([best_of(similar_pairs(probes, targets, lossy=lossy)), *settled])
+    return union_all([_best(similar_pairs(probes, targets, lossy=lossy), count), *settled])
 
 
 def _keyed(rows: DataFrame, rules: DataFrame) -> DataFrame:
@@ -73,7 +74,7 @@ def _keyed(rows: DataFrame, rules: DataFrame) -> DataFrame:
         F.least(F.length("cleaned_name"), F.lit(MIN_NAME_LENGTH)).alias("size"),
         ((unmasked_base("raw_name") == "") & is_redacted("raw_name")).alias("unreadable"),
     )
-    named = rows.withColumns({"raw_name": raw_name(), "cleaned_name": stripped_name(rules)})
+    named = with_stripped(rows.withColumn("raw_name", raw_name()), rules, cleaned_name=F.col("raw_name"))
     return materialize(named.select(*CARRIED, "raw_name", "cleaned_name", keys.alias("keys")))
 
 
@@ -81,20 +82,23 @@ def _open_probes(cases: DataFrame) -> DataFrame:
     return cases.where(_NEEDS_MATCH).select("probe").distinct()
 
 
-def _evidence(keyed: DataFrame, merchants: DataFrame, search_answers: DataFrame) -> DataFrame:
-    """What the stored directory and the search answers say about each distinct case, and its `first_turn`.
-
-    `bank_known` and `raw_known` tell whether a merchant has those keys. `target` is the key of the merchant
-    closest to the probe, with their `score`, and `search_confidence` is set if a search found the probe.
-    """
+def _cases(keyed: DataFrame, merchants: DataFrame) -> DataFrame:
+    """Each distinct case with its `first_turn`; `bank_known` and `raw_known` tell whether a merchant has its keys."""
     cases = keyed.groupBy("keys").agg(F.min(newest_first()).alias("first_turn")).select("*", "keys.*")
     for side in ("bank", "raw"):
         stored = merchants.selectExpr(f"normalized_name AS {side}_key")
         cases = with_key_flag(cases, stored, f"{side}_key", f"{side}_known")
-    cases = materialize(cases)
-    closest = closest_merchants(_open_probes(cases), merchants, 1).select("probe", "target", "score")
-    searched = chosen_hits(search_answers).selectExpr("query_key AS probe", "confidence AS search_confidence")
-    return materialize(lookup(cases, closest.join(searched, "probe", "full"), "probe"))
+    return materialize(cases)
+
+
+def _searched(search_answers: DataFrame) -> DataFrame:
+    return chosen_hits(search_answers).selectExpr("query_key AS probe", "confidence AS search_confidence")
+
+
+def _evidence(cases: DataFrame, closest: DataFrame, searched: DataFrame) -> DataFrame:
+    """Add to each case the `target` key and `score` of its closest merchant, and its `search_confidence`."""
+    found = closest.select("probe", "target", "score").join(searched, "probe", "full")
+    return materialize(lookup(cases, found, "probe"))
 
 
 def _decided(evidence: DataFrame) -> DataFrame:
@@ -115,7 +119,9 @@ def _decided(evidence: DataFrame) -> DataFrame:
 def match_snapshot(rows: DataFrame, merchants: DataFrame, search_answers: DataFrame, rules: DataFrame) -> DataFrame:
     """Decide each ledger row against the directory as it stands. Returns the CARRIED and VERDICT columns."""
     keyed = _keyed(rows, rules)
-    return lookup(keyed, _decided(_evidence(keyed, merchants, search_answers)), "keys").select(*CARRIED, *VERDICT)
+    cases = _cases(keyed, merchants)
+    evidence = _evidence(cases, closest_merchants(_open_probes(cases), merchants, 1), _searched(search_answers))
+    return lookup(keyed, _decided(evidence), "keys").select(*CARRIED, *VERDICT)
 
 
 def match_in_order(rows: DataFrame, merchants: DataFrame, search_answers: DataFrame, rules: DataFrame) -> DataFrame:
@@ -124,17 +130,33 @@ def match_in_order(rows: DataFrame, merchants: DataFrame, search_answers: DataFr
     Only rows that the snapshot sends to search can create one. They claim their key, and a claim is
     blocked by any earlier created key that the row would match. Once the winners are known, every row
     is decided again with the merchants created before its turn.
+
+    One similarity join finds both the stored merchants and the keys that might be claimed. Only crowds need two,
+    because each has to be thinned out first.
     """
     keyed = _keyed(rows, rules)
-    evidence = _evidence(keyed, merchants, search_answers)
-    searches = _decided(evidence).where("status = 'search'")
-    claims = _thinned(searches.selectExpr("bank_key", "raw_key", "probe", "first_turn AS turn"))
-    look_alikes = materialize(_look_alikes(_open_probes(evidence.where("score IS DISTINCT FROM 1")), claims))
+    cases, searched = _cases(keyed, merchants), materialize(_searched(search_answers))
+    probes = _open_probes(cases)
+    claimable = probes.join(searched, "probe").selectExpr("probe AS target")
+    targets = materialize(merchant_ids(merchants, "target").join(claimable, "target", "full"))
+    if is_crowded(targets, "target"):
+        evidence = _evidence(cases, closest_merchants(probes, merchants, 1), searched)
+        claims = _thinned(_claims(evidence))
+        look_alikes = materialize(_look_alikes(_open_probes(evidence.where("score IS DISTINCT FROM 1")), claims))
+    else:
+        pairs = materialize(similar_pairs(probes, targets))
+        evidence = _evidence(cases, _best(pairs.where("merchant_id IS NOT NULL"), 1), searched)
+        claims, look_alikes = _claims(evidence), pairs.where("merchant_id IS NULL").drop("merchant_id")
     created = winning_claims(_blockers(claims, look_alikes))
     offered = lookup(keyed, materialize(_with_created(evidence, look_alikes, created)), "keys")
     return _decided(_as_of_turn(offered)).select(*CARRIED, *VERDICT)
 
 
+def _claims(evidence: DataFrame) -> DataFrame:
+    searches = _decided(evidence).where("status = 'search'")
+    return searches.selectExpr("bank_key", "raw_key", "probe", "first_turn AS turn")
+
+
 def _look_alikes(rows: DataFrame, claims: DataFrame) -> DataFrame:
     """(probe, target, score): the claimed keys that each row's key would match. Each claim matches itself."""
     return similar_pairs(rows.select("probe").distinct(), claims.selectExpr("probe AS target").distinct())

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybrook.functions.descriptors import expand_prefixes, strip_prefixes
 from tallybrook.functions.text import (
     SPACE,
     extract,
@@ -17,9 +16,11 @@ from tallybrook.functions.text import (
     trim,
     unmasked_base,
 )
+from tallybrook.operators.bloom import bloom_filter
 from tallybrook.operators.joins import lookup
+from tallybrook.plans.prefixes import with_expanded
 from tallybrook.session import materialize
-from tallybrook.sources.rules import dictionary, ordered_rules, translate
+from tallybrook.sources.rules import dictionary, translate
 
 DEFAULT_CATEGORY = "other"
 # What some feeds send in place of a missing merchant_name.
@@ -46,11 +47,6 @@ def _confidence(levels: dict[str, float]) -> Column:
     return F.expr(f"CASE method {cases} ELSE 0D END")
 
 
-def stripped_name(rules: DataFrame, column: str | None = None) -> Column:
-    """The raw name, or the text in `column`, without processor prefixes."""
-    return strip_prefixes(column or raw_name(), ordered_rules(rules, "strip_prefix"))
-
-
 def source_category() -> Column:
     """The bank's category in lower case."""
     return F.coalesce(F.lower(non_empty("personal_finance_category")), F.lit(DEFAULT_CATEGORY))
@@ -68,7 +64,6 @@ def with_verdict(rows: DataFrame, rules: DataFrame) -> DataFrame:
     A curated mapping comes first, then the bank's own name if it looks clean, then the statement text
     with its prefixes expanded, or what precedes the mask if it is masked.
     """
-    prefixes = ordered_rules(rules, "expand_prefix")
     mappings = dictionary(rules, "name_mapping").where("NOT startswith(term, '_')")
     mappings = mappings.selectExpr("term AS raw_name", "struct(maps_to) AS _mapping")
     bank_name, base = trim("merchant_name"), unmasked_base("raw_name")
@@ -88,13 +83,18 @@ def with_verdict(rows: DataFrame, rules: DataFrame) -> DataFrame:
         f"WHEN {test} THEN struct('{method}' AS method, string({name}) AS resolved_name)"
         for test, (method, name) in cases.items()
     )
-    # Expanding is the costly part, so it is only done for the rows whose verdict can depend on it.
-    return (
+    screened = (
         lookup(rows.withColumn("raw_name", raw_name()), mappings, "raw_name")
         .withColumn("_clean_name", F.when(looks_clean, bank_name))
         .withColumn("_masked", undecided & is_redacted("raw_name"))
-        .withColumn("_expanded", F.when(undecided, expand_prefixes("raw_name", prefixes)))
-        .withColumn("_expanded_base", F.when(F.col("_masked") & (F.length(base) > 2), expand_prefixes(base, prefixes)))
+    )
+    # Expanding is the costly part, so it is only done for the rows whose verdict can depend on it.
+    texts = {
+        "_expanded": F.when(undecided, F.col("raw_name")),
+        "_expanded_base": F.when(F.col("_masked") & (F.length(base) > 2), base),
+    }
+    return (
+        with_expanded(screened, rules, **texts)
         .selectExpr(*rows.columns, "raw_name", f"inline(array(CASE {first_fitting} END))")
         .withColumn("confidence", _confidence(VERDICT_CONFIDENCE))
     )
@@ -164,7 +164,7 @@ def _best_terms(texts: DataFrame, rules: DataFrame) -> DataFrame:
     """(text, hint) for those distinct `texts` that hold a locale term; the longest term wins, then the first.
 
     A long term is looked up by its first characters at every place, a short one only where it would stand alone.
-    So the cost does not grow with the gazetteer.
+    So the cost does not grow with the gazetteer. A Bloom filter rules out nearly all places before they become rows.
     """
     gazetteer = (
         dictionary(rules, "locale")
@@ -174,7 +174,8 @@ def _best_terms(texts: DataFrame, rules: DataFrame) -> DataFrame:
     patterns = [f"(?s)(?<![A-Z])(?=(.{{{size}}})(?![A-Z]))" for size in range(1, GLUED_TERM_LENGTH)]
     patterns.append(f"(?s)(?=(.{{{GLUED_TERM_LENGTH}}}))")
     anchors = F.concat(*(F.regexp_extract_all("upper", F.lit(pattern)) for pattern in patterns))
-    anchored = texts.withColumn("upper", _ascii_upper("text")).withColumn("anchor", F.explode(anchors))
+    likely = F.filter(anchors, bloom_filter(gazetteer.select("anchor")))
+    anchored = texts.withColumn("upper", _ascii_upper("text")).withColumn("anchor", F.explode(likely))
     hint = "min_by(struct(term, maps_to AS city, detail AS state), struct(-length(term), rule_id)) AS hint"
     found = lookup(anchored, gazetteer, "anchor", "inner").where("contains(upper, word)")
     return found.groupBy("text").agg(F.expr(hint))

@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybrook.functions.addresses import address_parts
-from tallybrook.functions.descriptors import lookup_name
 from tallybrook.functions.text import name_key, non_empty, or_empty
 from tallybrook.operators.joins import lookup
 from tallybrook.plans.ledger import linked_transactions
+from tallybrook.plans.prefixes import with_lookup_name
 from tallybrook.sources.answers import current_places
-from tallybrook.sources.rules import ordered_rules, translate
+from tallybrook.sources.rules import translate
 
 # How merchants are marked once a place lookup has described them.
 PLACE_SOURCE = "google_places"
@@ -81,8 +81,8 @@ def lookup_candidates(
     if not redo:
         wanted = wanted.where(or_empty("source") != PLACE_SOURCE)
     return (
-        wanted.join(visits.groupBy(F.col("merchant_id").alias("id")).agg(*_visit_figures()), "id")
-        .withColumn("lookup_name", lookup_name("name", ordered_rules(rules, "lookup_prefix")))
+        with_lookup_name(wanted, rules)
+        .join(visits.groupBy(F.col("merchant_id").alias("id")).agg(*_visit_figures()), "id")
         .withColumn("city_hint", F.when(~F.col("city").rlike(r"\d"), non_empty("city")))
         .withColumn("first_query", F.concat_ws(" ", "lookup_name", "city_hint"))
         .withColumn("retry_query", F.when(F.isnotnull("city_hint"), F.col("lookup_name")))

@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallybrook.functions.descriptors import any_of
 from tallybrook.functions.money import nearby_amounts
 from tallybrook.functions.strict_json import iso_date
 from tallybrook.functions.text import extract, name_key, single_spaced
 from tallybrook.operators.joins import having_key, lookup
 from tallybrook.plans.ledger import with_connection
-from tallybrook.sources.rules import dictionary, ordered_rules
+from tallybrook.plans.prefixes import with_department_header
+from tallybrook.sources.rules import dictionary
 from tallybrook.sources.schemas import MONEY, RECEIPT_LINES
 
 # The parts of a receipt, once its words are single-spaced. A stretch runs up to a price, its tax code and
@@ -73,7 +71,6 @@ def product_lines(messages: DataFrame, rules: DataFrame, *carried: str) -> DataF
 
     A department header holds until the next one. That window spans one receipt, which is one input row.
     """
-    departments = any_of(re.escape(rule.term) for rule in ordered_rules(rules, "department"))
     # One pass over the section turns it into a line per stretch, with tabs between its words and its fields.
     section = F.concat(F.lit(" "), single_spaced(F.regexp_extract("body", ITEM_SECTION, 1)))
     tabulated = "".join(f"\t${group}" for group in range(1, len(STRETCH_FIELDS) + 1))
@@ -82,14 +79,15 @@ def product_lines(messages: DataFrame, rules: DataFrame, *carried: str) -> DataF
         f"try_cast(nullif(get(fields, {place}), '') AS {kind}) AS {name}"
         for place, (name, kind) in enumerate(STRETCH_FIELDS.items(), 1)
     )
-    # The leftmost match that ends at the code is the longest header.
-    header = F.when(F.size("product") > 1, extract(F.get("product", 0), rf" {departments}\z"))
     so_far = Window.partitionBy("message_id").orderBy("index").rowsBetween(Window.unboundedPreceding, 0)
-    return (
+    parted = (
         messages.select("message_id", *carried, F.posexplode(stretches).alias("index", "stretch"))
         .withColumn("fields", F.split("stretch", "\t"))
         .withColumn("product", F.split(F.regexp_replace(F.get("fields", 0), PRODUCT, "$1\t$2\t$3"), "\t"))
-        .withColumn("department", F.last(header, ignorenulls=True).over(so_far))
+    )
+    return (
+        with_department_header(parted, rules, F.when(F.size("product") > 1, F.get("product", 0)))
+        .withColumn("department", F.last("header", ignorenulls=True).over(so_far))
         .where(F.expr("size(fields) > 1 AND size(product) > 1") & ~F.get("fields", 0).rlike("|".join(NON_PRODUCTS)))
         .selectExpr(
             "message_id",

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallybrook.functions.descriptors import expand_prefixes
 from tallybrook.functions.text import is_redacted, name_key, raw_name, unmasked_base, wide_key
 from tallybrook.plans import descriptors
 from tallybrook.plans.ledger import unlinked
-from tallybrook.sources.rules import ordered_rules, translate
+from tallybrook.plans.prefixes import with_expanded, with_stripped
+from tallybrook.sources.rules import translate
 from tallybrook.sources.store import read_tables
 
 
@@ -23,12 +23,8 @@ def descriptor_keys(spark: SparkSession, source: str) -> DataFrame:
 def clean_descriptors(spark: SparkSession, source: str) -> DataFrame:
     """Each statement text with its processor prefixes stripped, and with them expanded to brand names."""
     ledger, rules = read_tables(spark, source, "ledger", "rule_entries")
-    return ledger.select(
-        "transaction_id",
-        raw_name().alias("raw_name"),
-        descriptors.stripped_name(rules).alias("stripped"),
-        expand_prefixes(raw_name(), ordered_rules(rules, "expand_prefix")).alias("expanded"),
-    )
+    cleaned = with_expanded(with_stripped(ledger, rules, stripped=raw_name()), rules, expanded=raw_name())
+    return cleaned.select("transaction_id", raw_name().alias("raw_name"), "stripped", "expanded")
 
 
 def rule_verdicts(spark: SparkSession, source: str) -> DataFrame:

@@ -11,10 +11,10 @@ from tallybrook.defaults import EXAMPLE_BUSINESS, EXAMPLE_CATEGORY, EXAMPLE_MERC
 from tallybrook.functions.text import name_key, raw_name
 from tallybrook.operators.joins import having_key, with_key_flag
 from tallybrook.operators.keyed import first_per_key, top_rows
-from tallybrook.plans.descriptors import stripped_name
 from tallybrook.plans.dining import DINING_CATEGORIES, GROCERY_CATEGORIES
 from tallybrook.plans.ledger import links_to, links_to_name, named_like, unlinked
 from tallybrook.plans.places import BANK_FOOD_CATEGORY
+from tallybrook.plans.prefixes import with_stripped
 from tallybrook.session import materialize
 from tallybrook.sources.store import read_tables
 
@@ -73,10 +73,10 @@ def prefix_tolerant_search(spark: SparkSession, source: str, *, search: str = EX
     ledger, links, merchants, rules = read_tables(
         spark, source, "ledger", "transaction_merchants", "merchants", "rule_entries"
     )
-    wanted = name_key(F.lit(search))
+    wanted, cleaned = name_key(F.lit(search)), with_stripped(ledger, rules, stripped=raw_name())
     return (
-        with_key_flag(ledger, links_to_name(links, merchants, wanted), "transaction_id", "by_merchant")
-        .withColumn("by_descriptor", name_key(stripped_name(rules)).contains(wanted))
+        with_key_flag(cleaned, links_to_name(links, merchants, wanted), "transaction_id", "by_merchant")
+        .withColumn("by_descriptor", name_key("stripped").contains(wanted))
         .where("by_merchant OR by_descriptor")
         .select("transaction_id", "name", "amount", "date", "by_merchant", "by_descriptor")
     )

@@ -9,14 +9,18 @@ from tallybrook.functions.descriptors import Rule
 from tallybrook.operators.joins import lookup
 from tallybrook.operators.keyed import first_per_key
 
-# Ordered rule lists become part of an expression; longer ones are refused rather than cut short.
-MAX_ORDERED_RULES = 5_000
+# An expression tries every rule on every text, so longer lists than this are joined.
+COMPILED_RULES = 500
+
+
+def rule_list(rules: DataFrame, rule_set: str) -> DataFrame:
+    """All rows (rule_id, term, maps_to, detail) of one set."""
+    return rules.where(F.col("rule_set") == rule_set).drop("rule_set")
 
 
 def dictionary(rules: DataFrame, rule_set: str) -> DataFrame:
     """One row (term, rule_id, maps_to, detail) per term. Dictionaries are joined and may be of any size."""
-    entries = rules.where(F.col("rule_set") == rule_set).drop("rule_set")
-    return first_per_key(entries, "term", "rule_id")
+    return first_per_key(rule_list(rules, rule_set), "term", "rule_id")
 
 
 def translate(rows: DataFrame, rules: DataFrame, rule_set: str, column: str, name: str) -> DataFrame:
@@ -24,9 +28,7 @@ def translate(rows: DataFrame, rules: DataFrame, rule_set: str, column: str, nam
     return lookup(rows, dictionary(rules, rule_set).selectExpr(f"term AS {column}", f"maps_to AS {name}"), column)
 
 
-def ordered_rules(rules: DataFrame, rule_set: str) -> list[Rule]:
-    """A hand-kept rule list in its order, for compiling into an expression."""
-    entries = rules.where(F.col("rule_set") == rule_set).orderBy("rule_id").take(MAX_ORDERED_RULES + 1)
-    if len(entries) > MAX_ORDERED_RULES:
-        raise ValueError(f"The rule list {rule_set} has more than {MAX_ORDERED_RULES} entries")
-    return [Rule(entry.term, entry.maps_to) for entry in entries]
+def short_list(entries: DataFrame) -> list[Rule] | None:
+    """A rule list in its order, for compiling into an expression; None if it is too long for that."""
+    first = entries.orderBy("rule_id").take(COMPILED_RULES + 1)
+    return [Rule(entry.term, entry.maps_to) for entry in first] if len(first) <= COMPILED_RULES else None

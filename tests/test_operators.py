@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import random
 import string
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallybrook.operators import similarity_join
+from tallybrook.operators import first_come, similarity_join
+from tallybrook.operators.bloom import bloom_filter
 from tallybrook.operators.components import connected_components
 from tallybrook.operators.first_come import winning_claims
 from tallybrook.operators.joins import sliced_join
@@ -100,20 +102,35 @@ def test_components_follow_chains_and_stars(spark, tail_edges):
     assert found == brute_force.groups({*a, *b}, edges)
 
 
-@pytest.mark.parametrize("tail_rows", [0, 1000])
-def test_claims_win_as_if_served_in_turn(spark, tail_rows):
+@pytest.mark.parametrize("tail_rows, task_rows", [(0, 1), (0, 1000), (1000, 1000)])
+def test_claims_win_as_if_served_in_turn(spark, tail_rows, task_rows):
     chance = random.Random(6)
     queue = [(f"k{chance.randrange(40)}", {f"k{chance.randrange(50)}" for _ in range(2)}) for _ in range(80)]
-    queue += [(f"chain{n}", {f"chain{n - 1}", f"chain{n + 1}"}) for n in range(8)]
+    queue += [(f"chain{n}", {f"chain{n - 1}", f"chain{n + 1}"}) for n in range(50)]
     created = {}
     for turn, (key, blockers) in enumerate(queue):
         if not created.keys() & {key, *blockers}:
             created[key] = turn
     turns, keys, blockers = zip(*((n, key, b) for n, (key, others) in enumerate(queue) for b in {key, *others}))
-    winners = winning_claims(frame(spark, turn=turns, key=keys, blocker=blockers), tail_rows)
+    winners = winning_claims(frame(spark, turn=turns, key=keys, blocker=blockers), tail_rows, task_rows)
     assert values(winners, "key", "turn") == sorted(created.items())
 
 
+def test_a_very_long_chain_of_claims_takes_one_pass(spark):
+    chain = spark.range(120_000).selectExpr("id AS turn", "string(id) AS key", "explode(sequence(id - 1, id + 1))")
+    with patch.object(first_come, "_served", wraps=first_come._served) as served:
+        winners = winning_claims(chain.selectExpr("turn", "key", "string(col) AS blocker"))
+    assert sorted(winners.toArrow()["turn"].to_pylist()) == list(range(0, 120_000, 2))
+    assert served.call_count == 1
+
+
+def test_a_bloom_filter_passes_all_keys_and_few_others(spark):
+    might_hold = bloom_filter(spark.range(3000).selectExpr("string(id) AS key"))
+    passed = spark.range(100_000).where(might_hold(F.expr("string(id)")))
+    ((keys, others),) = values(passed, "count_if(id < 3000)", "count_if(id >= 3000)")
+    assert keys == 3000 and others < 500
+
+
 def test_previous_value_is_carried_across_stretches(spark):
     chance, last, expected = random.Random(8), {}, []
     for place in range(200):
