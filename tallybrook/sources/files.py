@@ -41,6 +41,10 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._locate(name))
 
+    def names(self) -> list[str]:
+        """What lies directly in the folder; nothing if it does not exist."""
+        return [entry.getPath().getName() for entry in self._fs.listStatus(self._locate(""))] if self.exists() else []
+
     def data_files(self, name: str) -> list[str]:
         """The full paths of the files that Spark would read under a name."""
         uris = self._spark.read.text(self.path(name)).inputFiles()

@@ -206,8 +206,8 @@ TRANSACTION_STATES = {
     "account_id": TEXT,
     "amount": MONEY,
     "date": "date",
-    "change_count": "bigint",
 }
+APPLIED_ENTRIES = {"page_id": "bigint", "transaction_id": TEXT, "entry_count": "bigint"}
 FEED_VERDICTS = {
     **_texts("transaction_id method resolved_name"),
     "confidence": "double",
@@ -216,8 +216,8 @@ FEED_VERDICTS = {
 }
 CATEGORY_PREDICTIONS = {**_texts("transaction_id actual_category predicted_category"), "confidence": "double"}
 MERCHANT_PREDICTIONS = {"transaction_id": TEXT, "predicted_merchant_id": "bigint", "confidence": "double"}
-FEED_CHARGES = {**_texts("transaction_id account_id item_id mask"), "amount": MONEY, "date": "date"}
 CONFIRMATIONS = {"alert_id": "bigint", **_texts("transaction_id item_id"), "amount": MONEY, "date": "date"}
+ALERT_EVENTS = {**CONFIRMATIONS, **_texts("mask kind")}
 
 REPORT = Table({**_texts("metric label"), "value": "double"}, format="json")
 
@@ -253,8 +253,8 @@ TABLES = {
     "name_changes": Table(NAME_CHANGES),
     "receipt_changes": Table(RECEIPT_CHANGES),
     "applied_decisions": Table(APPLIED_DECISIONS, ("transaction_id", "decision_id")),
-    "seen_alerts": Table(BANK_ALERTS, ("alert_id",)),
-    "seen_charges": Table(FEED_CHARGES, ("transaction_id", "account_id", "amount", "date")),
+    "state_entries": Table(APPLIED_ENTRIES, ("page_id", "transaction_id")),
+    "verdict_entries": Table(APPLIED_ENTRIES, ("page_id", "transaction_id")),
     "masked_transactions": Table({**_texts("transaction_id name"), "amount": MONEY, "date": "date"}),
     # Handed to outside clients and other applications.
     "search_requests": Table({"request": TEXT, "transaction_count": "bigint"}, format="json"),

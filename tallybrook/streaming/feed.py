@@ -1,7 +1,8 @@
 """Streams over the bank's change feed.
 
-Pages may come late, twice or out of order, and none may be lost, so no stream here has a watermark.
-Their state grows with the number of transactions; use the RocksDB state store on a cluster.
+Pages may come late, twice or out of order, and none may be lost. No state that expires could tell a new transaction
+from a forgotten one, so these streams keep no state in Spark. They note what they have applied in the store, and a
+batch reads only the notes from its own lowest page on.
 
 `landing` is the folder where page files arrive; without it the stored pages are replayed. Running again
 with the same `output` resumes from the saved progress. With `every` the stream keeps running.
@@ -14,20 +15,25 @@ from pyspark.sql import functions as F
 
 from tallybrook.jobs.ingest import apply_pages
 from tallybrook.jobs.review import review_entries
-from tallybrook.operators.joins import lookup
-from tallybrook.plans import alerts, feed
+from tallybrook.operators.joins import lookup, without_ids
+from tallybrook.plans import feed
 from tallybrook.plans.descriptors import with_verdict
 from tallybrook.plans.directory import merchant_ids
 from tallybrook.plans.resolution import verdict_key
 from tallybrook.session import materialize
 from tallybrook.sources.pages import distinct_pages
-from tallybrook.sources.schemas import BANK_ALERTS, FEED_CHARGES
 from tallybrook.sources.store import Store
 from tallybrook.streaming.landing import landed, run_into_store
 
 
-def _accepted_entries(store: Store, pages: DataFrame, columns: list[str]) -> DataFrame:
-    return feed.accepted(feed.judge_entries(feed.sync_entries(pages, columns), store.read("accounts")))
+def _news(store: Store, notes: str, pages: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The entries of a batch that become their transaction's latest, and the rows to append to the table `notes`."""
+    (first_page,) = pages.agg(F.min("page_id")).first()
+    applied = store.read(notes).where(F.col("page_id") >= first_page)
+    entries = feed.sync_entries(distinct_pages(without_ids(pages, applied, "page_id"), "sync"), columns)
+    accepted = materialize(feed.accepted(feed.judge_entries(entries, store.read("accounts"))))
+    latest = feed.not_superseded(feed.latest_changes(accepted, columns), applied, "transaction_id")
+    return latest, accepted.groupBy("page_id", "transaction_id").agg(F.count("*").alias("entry_count"))
 
 
 def stream_sync_ledger(
@@ -45,25 +51,27 @@ def stream_sync_ledger(
 def stream_transaction_state(
     spark: SparkSession, source: str, output: str | None = None, *, landing: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep `transaction_states`: each transaction as pending, posted or removed, and how often it changed.
+    """Keep `transaction_states`: each transaction as pending, posted or removed.
 
-    Removals stay in the state, so a late page cannot revive them. Only changed transactions are written.
+    Only changed transactions are written. `state_entries` counts each transaction's entries in each page, removals
+    included, so a page counts once and cannot revive a transaction however late it is. Returns the states with
+    the sum of those counts.
     """
     name, store = "stream_transaction_state", Store.for_job(spark, source, output)
-    columns = ["account_id", "amount", "date", "pending"]
-    entries = _accepted_entries(store, distinct_pages(landed(store, "bank_pages", landing), "sync"), columns)
-    latest = feed.latest_changes(entries, columns, F.count("*").alias("change_count"))
-    states = latest.selectExpr(
-        "* EXCEPT (removed)",
-        "CASE WHEN removed THEN 'removed' WHEN pending = 1 THEN 'pending' ELSE 'posted' END AS state",
-        "list_name AS last_change",
-        "page_id AS last_page_id",
-    )
 
-    def publish(current: Store, changed: DataFrame, batch_id: int) -> None:
-        current.publish(name, upsert={"transaction_states": changed}, mark=batch_id)
+    def publish(current: Store, pages: DataFrame, batch_id: int) -> None:
+        latest, notes = _news(current, "state_entries", pages, ["account_id", "amount", "date", "pending"])
+        states = latest.selectExpr(
+            "* EXCEPT (removed)",
+            "CASE WHEN removed THEN 'removed' WHEN pending = 1 THEN 'pending' ELSE 'posted' END AS state",
+            "list_name AS last_change",
+            "page_id AS last_page_id",
+        )
+        current.publish(name, upsert={"transaction_states": states}, append={"state_entries": notes}, mark=batch_id)
 
-    return run_into_store(store, name, states, publish, mode="update", every=every).read("transaction_states")
+    store = run_into_store(store, name, landed(store, "bank_pages", landing), publish, every=every)
+    counts = store.read("state_entries").groupBy("transaction_id").agg(F.sum("entry_count").alias("change_count"))
+    return store.read("transaction_states").join(counts, "transaction_id")
 
 
 def stream_link_new_transactions(
@@ -75,45 +83,13 @@ def stream_link_new_transactions(
     """
     name, store = "stream_link_new_transactions", Store.for_job(spark, source, output)
     columns = ["name", "merchant_name", "amount", "date", "personal_finance_category"]
-    latest = feed.latest_changes(_accepted_entries(store, landed(store, "bank_pages", landing), columns), columns)
 
-    def publish(current: Store, changed: DataFrame, batch_id: int) -> None:
-        judged = with_verdict(changed, current.read("rule_entries")).withColumn("merchant_key", verdict_key())
+    def publish(current: Store, pages: DataFrame, batch_id: int) -> None:
+        latest, notes = _news(current, "verdict_entries", pages, columns)
+        judged = with_verdict(latest, current.read("rule_entries")).withColumn("merchant_key", verdict_key())
         verdicts = materialize(lookup(judged, merchant_ids(current.read("merchants"), "merchant_key"), "merchant_key"))
         unresolved = review_entries(current, verdicts.where("merchant_key IS NULL AND NOT removed"), "rules_failed")
-        current.publish(name, upsert={"feed_verdicts": verdicts}, append={"review_queue": unresolved}, mark=batch_id)
-
-    return run_into_store(store, name, latest, publish, mode="update", every=every).read("feed_verdicts")
-
-
-def stream_confirm_alerts(
-    spark: SparkSession,
-    source: str,
-    output: str | None = None,
-    *,
-    landing: str | None = None,
-    alert_landing: str | None = None,
-    every: str | None = None,
-) -> DataFrame:
-    """Append to `alert_confirmations` as soon as both an alert and its charge have arrived, in either order.
-
-    Alerts and charges wait in tables, a row each, where batch joins can split a busy connection.
-    """
-    name, store = "stream_confirm_alerts", Store.for_job(spark, source, output)
-    entries = _accepted_entries(store, landed(store, "bank_pages", landing), ["amount", "date"])
-    charges = entries.where("list_name != 'removed'").select(*FEED_CHARGES)
-    both = landed(store, "bank_alerts", alert_landing).unionByName(charges, allowMissingColumns=True)
-    arrivals = both.dropna(subset=["item_id", "amount", "date"])
-
-    def publish(current: Store, batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(batch.distinct())
-        new_alerts = materialize(current.unseen("seen_alerts", batch.dropna(subset="alert_id").select(*BANK_ALERTS)))
-        new_charges = materialize(current.unseen("seen_charges", batch.where("alert_id IS NULL").select(*FEED_CHARGES)))
-        found = alerts.confirmations(new_alerts, current.read("seen_charges").unionByName(new_charges)).union(
-            alerts.confirmations(current.read("seen_alerts"), new_charges)
-        )
-        confirmed = current.unseen("alert_confirmations", found.distinct())
-        appended = {"alert_confirmations": confirmed, "seen_alerts": new_alerts, "seen_charges": new_charges}
-        current.publish(name, append=appended, mark=batch_id)
+        appended = {"review_queue": unresolved, "verdict_entries": notes}
+        current.publish(name, upsert={"feed_verdicts": verdicts}, append=appended, mark=batch_id)
 
-    return run_into_store(store, name, arrivals, publish, every=every).read("alert_confirmations")
+    return run_into_store(store, name, landed(store, "bank_pages", landing), publish, every=every).read("feed_verdicts")

@@ -51,6 +51,12 @@ def landed(store: Store, table: str, landing: str | None) -> DataFrame:
     return store.spark.readStream.load(landing, kind, ddl(TABLES[table].columns), **options, **READER_OPTIONS[kind])
 
 
+def with_day_watermark(rows: DataFrame, day: str, lag_days: int) -> DataFrame:
+    """Add `event_time`, the start of the date `day` in UTC, with a watermark so many days behind the newest."""
+    timed = rows.withColumn("event_time", F.expr(f"timestamp_seconds(unix_date({day}) * 86400L)"))
+    return timed.withWatermark("event_time", f"{lag_days} days")
+
+
 def run_into_store(
     store: Store,
     name: str,
@@ -60,7 +66,7 @@ def run_into_store(
     mode: str = "append",
     every: str | None = None,
 ) -> Store:
-    """Call `publish` for each batch of `rows`; it must commit once, as job `name`, with the batch id as mark.
+    """Call `publish` for each batch of `rows`; it may commit once, as job `name`, with the batch id as mark.
 
     Spark repeats the last batch after a crash; the mark shows whether that one was already published. The
     stream ends when all landed files are read, or keeps looking `every` so often, such as '1 minute'.

@@ -5,12 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallybrook.operators.joins import without_ids
+from tallybrook.operators.keyed import first_per_key
 from tallybrook.plans.dining import checked_signals
 from tallybrook.session import materialize
 from tallybrook.sources import journal
 from tallybrook.sources.quarantine import newly_quarantined
 from tallybrook.sources.store import Store
-from tallybrook.streaming.landing import landed, run_into_store
+from tallybrook.streaming.days import DayPartitions
+from tallybrook.streaming.landing import landed, run_into_store, with_day_watermark
+
+# Nearly all repeats come within so many days. A running stream's watermark cannot follow a higher value.
+LAG_DAYS = 7
+
+_KEY = {"venue_key": "string", "date": "date"}
 
 
 def stream_dedupe_signals(
@@ -18,21 +26,29 @@ def stream_dedupe_signals(
 ) -> DataFrame:
     """Append one signal per venue and day to `passed_signals` as journal lines land; quarantine invalid lines.
 
-    Repeats may be any number of days late, so the seen pairs are kept without a watermark. Without `landing`
-    the stored journal is replayed.
+    The state holds the venues of the last `LAG_DAYS` only. A signal that comes later is checked against the stored
+    keys of its own day, so none is lost or passed twice. Without `landing` the stored journal is replayed.
     """
     name, store = "stream_dedupe_signals", Store.for_job(spark, source, output)
-    # Invalid lines are told apart by their id, so they all pass the filter on their way to quarantine.
-    firsts = (
-        checked_signals(journal.parse_lines(landed(store, "journal_lines", landing), "signals"))
-        .withColumn("invalid_line_id", F.when(F.isnotnull("problem"), F.col("line_id")))
-        .dropDuplicates(["venue_key", "created_at", "invalid_line_id"])
-    )
+    lines = checked_signals(journal.parse_lines(landed(store, "journal_lines", landing), "signals"))
+    lines = lines.withColumn("date", F.col("created_at"))
+    timed = with_day_watermark(lines.where("problem IS NULL"), "date", LAG_DAYS)
+    firsts = timed.dropDuplicatesWithinWatermark(list(_KEY)).drop("event_time")
+    both = firsts.withColumn("is_first", F.lit(True)).union(lines.withColumn("is_first", F.lit(False)))
 
     def publish(current: Store, batch: DataFrame, batch_id: int) -> None:
-        lines = materialize(batch)
-        broken = newly_quarantined(current, journal.broken_lines(lines, "signals"))
-        current.publish(name, append={"passed_signals": journal.sound(lines), "quarantine": broken}, mark=batch_id)
-
-    passed = run_into_store(store, name, firsts, publish, every=every).read("passed_signals")
+        keys = DayPartitions(current, name, _KEY, batch_id, is_replay=not landing)
+        # The watermark starts at day 0 and trails the newest day that was passed, so no later signal is behind it.
+        may_be_late = F.unix_date("date") <= max([0, *(day - LAG_DAYS for day in keys.unix_days)])
+        kept = materialize(batch.where(F.col("is_first") | may_be_late | F.isnotnull("problem")))
+        if kept.isEmpty():
+            return
+        signals = journal.sound(kept)
+        seen = keys.read(signals.where(may_be_late))
+        passed = materialize(without_ids(first_per_key(signals, list(_KEY), "line_id"), seen, list(_KEY)))
+        keys.append(passed)
+        broken = newly_quarantined(current, journal.broken_lines(kept, "signals"))
+        current.publish(name, append={"passed_signals": passed, "quarantine": broken}, mark=batch_id)
+
+    passed = run_into_store(store, name, both, publish, every=every).read("passed_signals")
     return passed.selectExpr("venue_key", "created_at AS signal_date", "line_id", "name")

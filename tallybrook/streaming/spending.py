@@ -5,31 +5,65 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybrook.functions.money import periods, total
+from tallybrook.defaults import FEED_LAG_DAYS
+from tallybrook.functions.money import total
+from tallybrook.operators.joins import having_key, with_replacements
+from tallybrook.operators.keyed import last_per_key
 from tallybrook.plans.descriptors import with_mapped_category
+from tallybrook.session import materialize
 from tallybrook.sources.store import Store
-from tallybrook.streaming.landing import landed, run_into_store
+from tallybrook.streaming.landing import landed, run_into_store, with_day_watermark
+
+_WINDOW = ["window_start", "category"]
+
+
+def _summed(rows: DataFrame, *also_by: str) -> DataFrame:
+    sums = (total("total_spent").alias("total_spent"), F.sum("transaction_count").alias("transaction_count"))
+    return rows.groupBy(*_WINDOW, *also_by).agg(*sums)
+
+
+def _changed_windows(touched: DataFrame, published: DataFrame) -> DataFrame:
+    """The new totals of the `touched` days and of their weeks. A day that is not open adds to its published total."""
+    since = touched.agg(F.trunc(F.min("window_start"), "week")).scalar()
+    stored = published.where((F.col("grain") == "day") & (F.col("window_start") >= since)).drop("grain")
+    days = _summed(touched.drop("is_open").unionByName(having_key(stored, touched.where("NOT is_open"), _WINDOW)))
+    all_days, changed_days = (
+        rows.withColumn("window_start", F.trunc("window_start", "week"))
+        for rows in (with_replacements(stored, days, _WINDOW), touched)
+    )
+    weeks = _summed(having_key(all_days, changed_days, _WINDOW))
+    return days.withColumn("grain", F.lit("day")).union(weeks.withColumn("grain", F.lit("week")))
 
 
 def stream_spending_windows(
-    spark: SparkSession, source: str, output: str | None = None, *, landing: str | None = None, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    landing: str | None = None,
+    every: str | None = None,
+    lag_days: int = FEED_LAG_DAYS,
 ) -> DataFrame:
     """Keep `spending_windows`: spending per category and day or week, as transaction files land.
 
-    Most rows lag their date by three days at most, but some come months late. The state is only one row per
-    window and category, so no watermark closes a window, and a late row corrects the published total.
-    Without `landing` the stored ledger is replayed.
+    Only the days up to `lag_days` before the newest transaction are open and held in the state; the watermark
+    evicts older ones. A row that comes later than that is added to the published total of its day. Weeks are the
+    sums of their days. Without `landing` the stored ledger is replayed.
     """
     name, store = "stream_spending_windows", Store.for_job(spark, source, output)
     spent = landed(store, "ledger", landing).where("amount > 0 AND date IS NOT NULL")
-    windows = (
-        with_mapped_category(spent, store.read("rule_entries"))
-        .select("amount", "mapped_category", periods("date", ("day", "week"), "window_start"))
-        .groupBy("grain", "window_start", F.col("mapped_category").alias("category"))
-        .agg(total("amount").alias("total_spent"), F.count("*").alias("transaction_count"))
+    rows = with_mapped_category(spent, store.read("rule_entries")).selectExpr(
+        "date AS window_start", "mapped_category AS category", "amount AS total_spent", "1L AS transaction_count"
     )
+    timed = with_day_watermark(rows, "window_start", lag_days).withColumn("day", F.window("event_time", "1 day"))
+    running = _summed(timed, "day").drop("day").withColumn("is_open", F.lit(True))
+    # Each open day that a batch touches comes with its running total. So a day that has only rows is closed.
+    both = running.unionByName(rows.withColumn("is_open", F.lit(False)))
 
-    def publish(current: Store, changed: DataFrame, batch_id: int) -> None:
-        current.publish(name, upsert={"spending_windows": changed}, mark=batch_id)
+    def publish(current: Store, batch: DataFrame, batch_id: int) -> None:
+        touched = materialize(last_per_key(_summed(batch, "is_open"), _WINDOW, "is_open"))
+        if not touched.isEmpty():
+            changed = _changed_windows(touched, current.read("spending_windows"))
+            current.publish(name, upsert={"spending_windows": changed}, mark=batch_id)
 
-    return run_into_store(store, name, windows, publish, mode="update", every=every).read("spending_windows")
+    return run_into_store(store, name, both, publish, mode="update", every=every).read("spending_windows")

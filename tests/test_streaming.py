@@ -3,17 +3,23 @@
 from __future__ import annotations
 
 import json
+import os
 import time
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from itertools import count
 from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.streaming import StreamingQuery
 
 from tallybrook.sources.store import Store
 from tallybrook.streaming import feed
+from tallybrook.streaming.alerts import stream_confirm_alerts
+from tallybrook.streaming.days import DayPartitions
+from tallybrook.streaming.landing import BATCH_BYTES_SETTING
 from tallybrook.streaming.signals import stream_dedupe_signals
 from tallybrook.streaming.spending import stream_spending_windows
 from tests.support import (
@@ -43,19 +49,60 @@ def source(tables) -> str:
 @pytest.fixture
 def land(tmp_path):
     """Drops one more file of a table into its landing folder, and returns that folder."""
-    numbers = count()
+    numbers, started = count(), time.time()
 
     def drop(table: str, *rows: dict) -> str:
         folder = tmp_path / "landing" / table
         folder.mkdir(parents=True, exist_ok=True)
         number = next(numbers)
         pq.write_table(arrow_table(table, list(rows), first_id=100 * number), tmp_path / "arriving")
+        os.utime(tmp_path / "arriving", (started + number,) * 2)
         (tmp_path / "arriving").rename(folder / f"{number}.parquet")
         return str(folder)
 
     return drop
 
 
+@pytest.fixture
+def state_rows(monkeypatch) -> list[int]:
+    """How many rows the state held after each batch of the test's streams."""
+    sizes, stop = [], StreamingQuery.stop
+
+    def note_and_stop(query: StreamingQuery) -> None:
+        sizes.extend(sum(state.numRowsTotal for state in batch.stateOperators) for batch in query.recentProgress)
+        stop(query)
+
+    monkeypatch.setattr(StreamingQuery, "stop", note_and_stop)
+    return sizes
+
+
+@pytest.fixture
+def files_read(monkeypatch) -> list[int]:
+    """How many files of earlier batches each batch of the test's streams opened."""
+    counts, read = [], DayPartitions.read
+
+    def read_and_note(partitions: DayPartitions, days):
+        rows = read(partitions, days)
+        counts.append(len(rows.inputFiles()))
+        return rows
+
+    monkeypatch.setattr(DayPartitions, "read", read_and_note)
+    return counts
+
+
+@pytest.fixture
+def file_by_file(settings) -> None:
+    settings({BATCH_BYTES_SETTING: "1"})
+
+
+def day(number: int) -> str:
+    return str(date(2026, 1, 5) + timedelta(days=number))
+
+
+def signal(name: str, created_at: str) -> dict:
+    return line("signals", {"name": name, "created_at": created_at})
+
+
 def crash_after_commit(run) -> None:
     """Stop a stream when the store has its batch but Spark has not yet recorded that, so it is repeated."""
     publish = Store.publish
@@ -142,7 +189,7 @@ def test_verdicts_are_replaced_and_withdrawn(spark, source, output, land):
 def test_alerts_wait_for_their_charge_and_are_confirmed_once(spark, source, output, land):
     def confirmed(pages: list[dict], alerts: list[dict]) -> list[tuple]:
         folders = {"landing": land("bank_pages", *pages), "alert_landing": land("bank_alerts", *alerts)}
-        return values(feed.stream_confirm_alerts(spark, source, output, **folders), "alert_id", "transaction_id")
+        return values(stream_confirm_alerts(spark, source, output, **folders), "alert_id", "transaction_id")
 
     early = {"alert_id": 1, "item_id": "i1", "mask": "1111", "amount": "10.01", "date": "2026-09-28"}
     others = [early | {"alert_id": 2, "mask": "2222"}, early | {"alert_id": 3, "date": "2026-09-27"}]
@@ -156,9 +203,9 @@ def test_a_hot_amount_is_sliced_and_waits_as_one_row_per_alert(spark, source, ou
     claim = {"item_id": "i1", "mask": "1111", "amount": "10.00", "date": "2026-09-30"}
     alerts = land("bank_alerts", *[claim] * 900, *[claim | {"mask": "2222"}] * 100)
     pages = land("bank_pages", page(1, {"added": [record(f"t{number}") for number in range(20)]}))
-    confirmed = feed.stream_confirm_alerts(spark, source, output, landing=pages, alert_landing=alerts)
+    confirmed = stream_confirm_alerts(spark, source, output, landing=pages, alert_landing=alerts)
     assert values(confirmed, "count(*)", "count(DISTINCT alert_id, transaction_id)") == [(18_000, 18_000)]
-    assert stored(spark, output, "seen_alerts", "count(*)") == [1000]
+    assert spark.read.parquet(f"{output}/_streams/stream_confirm_alerts-days").where("kind = 'alert'").count() == 1000
 
 
 def test_a_replay_resumes_without_success_markers(spark, source, output, settings):
@@ -180,9 +227,6 @@ def test_a_late_row_corrects_its_windows(spark, source, output, land):
 
 
 def test_a_repeated_signal_is_held_back_however_late(spark, source, output, land):
-    def signal(name: str, day: str) -> dict:
-        return line("signals", {"name": name, "created_at": day})
-
     first = [signal("Deli", "2026-01-01"), signal("Deli", "2026-10-01"), line("signals", "{"), line("signals", "{")]
     crash_after_commit(lambda: stream_dedupe_signals(spark, source, output, landing=land("journal_lines", *first)))
     late = [signal(" DELI", "2026-01-01"), signal("Wok", "2025-01-01"), signal("wok", "2025-01-01")]
@@ -194,3 +238,60 @@ def test_a_repeated_signal_is_held_back_however_late(spark, source, output, land
     ]
     assert values(passed.where("venue_key = 'deli'"), "name") == ["Deli", "Deli"]
     assert stored(spark, output, "quarantine", "record_id") == [2, 3]
+
+
+def test_alerts_read_only_the_days_that_they_can_match(spark, source, output, land, file_by_file, files_read):
+    def alert(number: int, when: int) -> dict:
+        return {"alert_id": number, "item_id": "i1", "amount": "10.00", "date": day(when)}
+
+    # Each batch brings an alert, and the charge for the alert of the batch before.
+    for number in range(4):
+        alerts = land("bank_alerts", alert(number, 10 * number))
+        pages = land("bank_pages", page(number, {"added": [record(f"t{number}", date=day(10 * number - 7))]}))
+    stream_confirm_alerts(spark, source, output, landing=pages, alert_landing=alerts)
+    assert files_read == [0, 1, 1, 1]
+
+    land("bank_alerts", alert(9, 1), alert(0, 0))
+    with stopped_before_commit("stream_confirm_alerts"):
+        stream_confirm_alerts(spark, source, output, landing=pages, alert_landing=alerts)
+    confirmed = stream_confirm_alerts(spark, source, output, landing=pages, alert_landing=alerts)
+    assert values(confirmed, "alert_id", "transaction_id") == [(0, "t1"), (1, "t2"), (2, "t3"), (9, "t1")]
+
+
+def test_spending_state_stays_flat_and_every_row_counts_once(spark, source, output, land, file_by_file, state_rows):
+    # Each batch has ten new days, the days around the watermark, the very first day, and one before 1970.
+    batches = [[*range(10 * number - 16, 10 * number + 10), -16, -30_000] for number in range(5)]
+    for days in batches:
+        landing = land("ledger", *(transaction("t", date=day(number)) for number in days))
+    windows = stream_spending_windows(spark, source, output, landing=landing)
+    rows = [number for days in batches for number in days]
+    expected = Counter(("day", day(n)) for n in rows) + Counter(("week", day(n - n % 7)) for n in rows)
+    found = values(windows, "grain", "string(window_start)", "transaction_count", "total_spent")
+    assert found == sorted((*window, rows, 10 * rows) for window, rows in expected.items())
+    assert state_rows[1:] == [14, 14, 14, 14, 4]
+
+
+def test_signal_state_and_lookups_stay_flat(spark, source, output, land, file_by_file, state_rows, files_read):
+    # Each batch repeats the twenty days before it, and brings one new venue for the first day and for one before 1970.
+    batches = [
+        [*(("deli", n) for n in range(10 * number - 20, 10 * number + 10)), (f"v{number}", -20), ("inn", -30_000)]
+        for number in range(5)
+    ]
+    for signals in batches:
+        landing = land("journal_lines", *(signal(name, day(number)) for name, number in signals))
+    with stopped_before_commit("stream_dedupe_signals"):
+        stream_dedupe_signals(spark, source, output, landing=landing)
+    passed = stream_dedupe_signals(spark, source, output, landing=landing)
+    expected = {(name, day(number)) for signals in batches for name, number in signals}
+    assert values(passed, "venue_key", "string(signal_date)") == sorted(expected)
+    assert len(set(state_rows[1:-1])) == 1 and state_rows[-1] <= 14
+    assert files_read[-1] <= 20
+
+
+def test_a_removal_outlasts_any_number_of_batches_without_state(spark, source, output, land, file_by_file, state_rows):
+    later = [page(number, {"added": [record(f"t{number}")]}) for number in (10, 11)]
+    for arriving in (NEWER, *later, OLDER, NEWER):
+        landing = land("bank_pages", arriving)
+    states = feed.stream_transaction_state(spark, source, output, landing=landing)
+    assert values(states.where("transaction_id = 't2'"), "state", "change_count") == [("removed", 2)]
+    assert state_rows == [0] * 5
