@@ -56,7 +56,8 @@ def _prompts(matched: DataFrame, city: str) -> DataFrame:
     )
 
 
-def _with_merchants(store: Store, matched: DataFrame) -> DataFrame:
+def with_merchants(store: Store, matched: DataFrame) -> DataFrame:
+    """Add to the cascade's verdicts their stored merchant, or the one that a search creates."""
     categorized = with_mapped_category(matched, store.read("rule_entries"))
     merchant = directory.proposal("cleaned_name", "mapped_category", F.lit(SEARCH_SOURCE), "confidence")
     merchants, links = store.read_all("merchants", "transaction_merchants")
@@ -65,7 +66,7 @@ def _with_merchants(store: Store, matched: DataFrame) -> DataFrame:
 
 def resolve_unlinked(store: Store, matcher: Matcher) -> DataFrame:
     """The cascade's verdict on each unlinked transaction, with its stored or new merchant."""
-    return _with_merchants(store, _match_unlinked(store, matcher))
+    return with_merchants(store, _match_unlinked(store, matcher))
 
 
 def publish_matches(
@@ -150,7 +151,7 @@ def _resolve_names(store: Store, requests: DataFrame) -> tuple[DataFrame, DataFr
     newest = first_per_key(waiting, "raw_name", newest_first())
     rows = conform(requests.join(newest, "raw_name", "left").withColumnRenamed("raw_name", "name"), LEDGER)
     matched = cascade.match_snapshot(rows, *store.read_all("merchants", "search_answers", "rule_entries"))
-    return _with_merchants(store, matched.withColumn("transaction_id", F.col("raw_name"))), waiting
+    return with_merchants(store, matched.withColumn("transaction_id", F.col("raw_name"))), waiting
 
 
 def _publish_names(store: Store, resolved: DataFrame, waiting: DataFrame, city: str, run: Run) -> None:

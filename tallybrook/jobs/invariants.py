@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+NAMED_OFFENDERS = 10
+
 
 class InvariantError(RuntimeError):
     """A job's result breaks a rule of the store, and was not published."""
 
 
 def require_none(offenders: DataFrame, rule: str) -> None:
-    if example := offenders.first():
-        raise InvariantError(f"{rule}: {example}")
+    if examples := offenders.take(NAMED_OFFENDERS):
+        raise InvariantError(f"{rule}: {examples}")

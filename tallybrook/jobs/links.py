@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from tallybrook.functions.text import has_text
 from tallybrook.jobs.figures import counts_by
 from tallybrook.jobs.invariants import require_none
-from tallybrook.operators.joins import having_key, union_all, without_ids
-from tallybrook.operators.keyed import last_per_key, with_new_ids
+from tallybrook.operators.joins import having_key, lacking_key, lookup, without_ids
+from tallybrook.operators.keyed import first_per_key, last_per_key
+from tallybrook.plans import links as corrections
+from tallybrook.plans.cascade import match_snapshot
+from tallybrook.plans.directory import LINK_KEY, merchant_ids
 from tallybrook.plans.duplicates import duplicate_clusters
-from tallybrook.plans.links import judged_decisions, moved_to_survivors, reviewed_links
+from tallybrook.plans.ledger import unlinked
 from tallybrook.session import materialize
 from tallybrook.sources import journal
 from tallybrook.sources.quarantine import newly_quarantined, set_aside
@@ -19,33 +22,67 @@ from tallybrook.sources.schemas import DECISION
 from tallybrook.sources.store import Store
 
 
+def _survivors(store: Store) -> DataFrame:
+    clusters = duplicate_clusters(*store.read_all("merchants", "transaction_merchants", "ledger"))
+    return materialize(clusters.select("merchant_id", "survivor_id"))
+
+
+def _require_sound(table: DataFrame, earlier: DataFrame) -> None:
+    """Refuse a link table that undoes a rejection among the `earlier` links, or that lacks or doubles a primary."""
+    live = table.where("stale_reason IS NULL")
+    revived = having_key(live, earlier.where("stale_reason = 'rejected'"), LINK_KEY)
+    require_none(revived.select(*LINK_KEY), "A rejected pair would be live")
+    primaries = live.groupBy("transaction_id").agg(F.expr("count_if(is_primary = 1) AS count"))
+    require_none(primaries.where("count != 1"), "A transaction would not have exactly one primary link")
+
+
 def supersede_links(spark: SparkSession, source: str, output: str | None = None, *, dry_run: bool = False) -> DataFrame:
     """Move links from duplicate merchants to the one that is kept, and leave one primary link per transaction.
 
     Superseded links, and those whose transaction or merchant is gone, stay in the table marked stale. Returns every
-    link as kept, superseded or orphaned, and the created ones with the id of the link that they copy.
+    link as kept, superseded or orphaned, and the created ones with the id of the link that they copy. No link is
+    created to a business that a person has rejected for the transaction, under whichever spelling.
     """
     store = Store.for_job(spark, source, output)
-    merchants, links, ledger = store.read_all("merchants", "transaction_merchants", "ledger")
-    survivors = duplicate_clusters(merchants, links, ledger).select("merchant_id", "survivor_id")
-    rows = materialize(moved_to_survivors(links, survivors, ledger))
-    primaries = rows.where("status != 'orphaned'").groupBy("transaction_id").agg(F.sum("is_primary").alias("count"))
-    require_none(primaries.where("count != 1"), "A transaction would not have exactly one primary link")
+    links = store.read("transaction_merchants", with_stale=True)
+    rows = materialize(corrections.moved_to_survivors(links, _survivors(store), store.read("ledger")))
     if not dry_run:
-        stored = store.read("transaction_merchants", with_stale=True)
-        key = ["transaction_id", "merchant_id"]
-        created = with_new_ids(rows.where("status = 'created'"), key, "id", stored.select("id"))
-        parts = (stored.where("stale_reason IS NOT NULL"), rows.where("status != 'created'"), created)
-        table = union_all(part.select(*stored.columns) for part in parts)
+        table = corrections.after_moving(links, rows)
+        _require_sound(table, links)
         store.publish("supersede_links", replace={"transaction_merchants": table}, report=[counts_by(rows, "status")])
     facts = ("merchant_id", "transaction_id", "raw_name", "match_method", "confidence")
     return rows.selectExpr("id AS source_link_id", *facts, "is_primary", "status", "superseded_by")
 
 
-def _decision_lines(store: Store, files: str | None) -> DataFrame:
-    lines = journal.read_lines(store, "review_decisions", files=files)
-    lines = journal.require(lines, F.isnotnull("decision_id") & has_text("transaction_id"), "missing_id")
-    return materialize(journal.require(lines, F.col("verdict").isin("confirm", "reject"), "unknown_verdict"))
+class _Review:
+    """A person's decisions: each transaction's highest as `judged`, and those of them that are to be `applied`."""
+
+    def __init__(self, store: Store, files: str | None):
+        self._store, self._origin, self._log = store, files or "review_decisions", store.read("applied_decisions")
+        lines = journal.read_lines(store, "review_decisions", files=files)
+        lines = journal.require(lines, F.isnotnull("decision_id") & has_text("transaction_id"), "missing_id")
+        self._lines = materialize(journal.require(lines, F.col("verdict").isin("confirm", "reject"), "unknown_verdict"))
+        given = journal.sound(self._lines).select(*DECISION)
+        known = given.union(having_key(self._log, given, "transaction_id").select(*DECISION))
+        latest = last_per_key(known, "transaction_id", F.struct("decision_id", "verdict", "merchant_id"))
+        links = store.read("transaction_merchants", with_stale=True)
+        self.judged = materialize(corrections.judged_decisions(latest, links, *store.read_all("ledger", "merchants")))
+        valid = self.judged.where("problem IS NULL")
+        self.applied = store.unseen("applied_decisions", valid).withColumn("applied_at", store.now)
+
+    def records(self) -> dict[str, DataFrame]:
+        """What to append to the log of decisions and to the quarantine."""
+        content = F.to_json(F.struct(*DECISION))
+        invalid = set_aside(self.judged, "invalid_decisions", "decision_id", content, "transaction_id")
+        broken = journal.broken_lines(self._lines, self._origin)
+        return {"applied_decisions": self.applied, "quarantine": newly_quarantined(self._store, broken, invalid)}
+
+    def open_reviews(self) -> DataFrame:
+        """The queued transactions that no decision has given a primary merchant."""
+        decisions = self._log.union(self.applied.select(*self._log.columns))
+        settled = last_per_key(decisions, "transaction_id", "decision_id").dropna(subset="primary_merchant_id")
+        queue = journal.read_entries(self._store, "review_queue").where(has_text("transaction_id"))
+        return without_ids(last_per_key(queue, "transaction_id", "line_id"), settled, "transaction_id")
 
 
 def apply_review_decisions(
@@ -60,25 +97,67 @@ def apply_review_decisions(
     in `applied_decisions`. Returns each decided transaction as confirmed, rejected or invalid.
     """
     store = Store.for_job(spark, source, output)
-    links, log = store.read("transaction_merchants", with_stale=True), store.read("applied_decisions")
-    lines = _decision_lines(store, decision_files)
-    given = journal.sound(lines).select(*DECISION)
-    known = given.union(having_key(log, given, "transaction_id").select(*DECISION))
-    latest = last_per_key(known, "transaction_id", F.struct("decision_id", "verdict", "merchant_id"))
-    judged = materialize(judged_decisions(latest, links, *store.read_all("ledger", "merchants")))
-    applied = store.unseen("applied_decisions", judged.where("problem IS NULL")).withColumn("applied_at", store.now)
-
-    standing = last_per_key(log.union(applied.select(*log.columns)), "transaction_id", "decision_id")
-    queue = journal.read_entries(store, "review_queue").where(has_text("transaction_id"))
-    waiting = last_per_key(queue, "transaction_id", "line_id")
-    invalid = set_aside(judged, "invalid_decisions", "decision_id", F.to_json(F.struct(*DECISION)), "transaction_id")
-    broken = journal.broken_lines(lines, decision_files or "review_decisions")
+    links, review = store.read("transaction_merchants", with_stale=True), _Review(store, decision_files)
     store.publish(
         "apply_review_decisions",
-        upsert={"transaction_merchants": reviewed_links(applied, links, store.now)},
-        append={"applied_decisions": applied, "quarantine": newly_quarantined(store, broken, invalid)},
-        replace={"open_reviews": without_ids(waiting, standing.dropna(subset="primary_merchant_id"), "transaction_id")},
-        report=[counts_by(judged, "outcome")],
+        upsert={"transaction_merchants": corrections.reviewed_links(review.applied, links, store.now)},
+        append=review.records(),
+        replace={"open_reviews": review.open_reviews()},
+        report=[counts_by(review.judged, "outcome")],
     )
     facts = ("transaction_id", "decision_id", "verdict", "merchant_id", "was_linked", "outcome")
-    return judged.selectExpr(*facts, "primary_merchant_id", "primary_merchant_id IS NULL AS still_queued")
+    return review.judged.selectExpr(*facts, "primary_merchant_id", "primary_merchant_id IS NULL AS still_queued")
+
+
+def _matched_to_survivors(store: Store, links: DataFrame, survivors: DataFrame) -> DataFrame:
+    """A primary link for each transaction without a live one whose name matches a business that is not barred."""
+    ledger, merchants, rules = store.read_all("ledger", "merchants", "rule_entries")
+    backlog = unlinked(ledger, links.where("stale_reason IS NULL"))
+    matched = match_snapshot(backlog, merchants, store.empty("search_answers"), rules)
+    targets = merchant_ids(merchants, "merchant_key").join(survivors, "merchant_id")
+    barred = corrections.barred_pairs(links, survivors)
+    allowed = without_ids(lookup(matched, targets, "merchant_key", "inner"), barred, barred.columns)
+    link = ("survivor_id AS merchant_id", "raw_name", "status AS match_method", "confidence", "1 AS is_primary")
+    return allowed.selectExpr("transaction_id", *link).withColumn("created_at", store.now)
+
+
+def curate_links(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    decision_files: str | None = None,
+    dry_run: bool = False,
+) -> DataFrame:
+    """The whole upkeep of links: apply a person's decisions, merge duplicate merchants, and match what is open.
+
+    The first two steps are `apply_review_decisions` and `supersede_links`. Then each transaction without a live link
+    is matched, exactly or fuzzily, to a surviving merchant. A rejection bars every spelling of its business. The
+    table is checked and published in one commit, with each pair once, so a stopped run is simply started again.
+    Returns each pair with its `status`, and the step that is its `origin`: stored, review, merge or match.
+    """
+    store = Store.for_job(spark, source, output)
+    survivors, review = _survivors(store), _Review(store, decision_files)
+    stored = store.read("transaction_merchants", with_stale=True).withColumn("origin", F.lit("stored"))
+    decided = corrections.reviewed_links(review.applied, stored, store.now).fillna({"origin": "review"})
+    undecided = lacking_key(stored, review.applied, "transaction_id")
+    reviewed = materialize(decided.select(*stored.columns).unionByName(undecided))
+
+    moved = materialize(corrections.moved_to_survivors(reviewed, survivors, store.read("ledger")))
+    moved = moved.withColumn("origin", F.expr("if(status = 'created', 'merge', origin)"))
+    merged = materialize(corrections.after_moving(reviewed, moved))
+
+    matches = _matched_to_survivors(store, merged, survivors).withColumn("origin", F.lit("match"))
+    precedence = F.expr("struct(NOT stale_reason <=> 'rejected', -is_primary, stale_reason, id)")
+    table = materialize(first_per_key(corrections.with_added_links(merged, matches), LINK_KEY, precedence))
+    require_none(table.groupBy(*LINK_KEY).count().where("count > 1"), "A pair would be stored twice")
+    _require_sound(table, reviewed)
+    pairs = table.selectExpr(*LINK_KEY, "coalesce(stale_reason, 'live') AS status", "origin", "is_primary")
+    if not dry_run:
+        store.publish(
+            "curate_links",
+            replace={"transaction_merchants": table, "open_reviews": review.open_reviews()},
+            append=review.records(),
+            report=[counts_by(pairs, "status"), counts_by(pairs, "origin")],
+        )
+    return pairs

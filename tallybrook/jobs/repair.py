@@ -46,12 +46,7 @@ def backfill_gap_and_link(spark: SparkSession, source: str, output: str | None =
     return recovered.select(*facts, "label", "merchant_key", "merchant_is_new")
 
 
-def repull_redacted_names(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Replace masked names by those of a later history pull. Returns one row per masked transaction.
-
-    Old and new values are logged in `name_changes`; `masked_transactions` lists what is still masked.
-    """
-    store = Store.for_job(spark, source, output)
+def run_repull(store: Store) -> DataFrame:
     rows = materialize(repairs.unmasked_names(*store.read_all("ledger", "bank_pages")))
     changed = rows.where("name != old_name OR merchant_name IS NOT NULL")
     store.publish(
@@ -61,6 +56,15 @@ def repull_redacted_names(spark: SparkSession, source: str, output: str | None =
         replace={"masked_transactions": rows.where("needs_repull")},
         report=[counts_by(rows, "status")],
     )
+    return rows
+
+
+def repull_redacted_names(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Replace masked names by those of a later history pull. Returns one row per masked transaction.
+
+    Old and new values are logged in `name_changes`; `masked_transactions` lists what is still masked.
+    """
+    rows = run_repull(Store.for_job(spark, source, output))
     return rows.select("transaction_id", "old_name", "name", "merchant_name", "status", "needs_repull")
 
 

@@ -9,29 +9,53 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybrook.functions.text import raw_name
-from tallybrook.operators.joins import having_key, lookup, with_key_flag
-from tallybrook.operators.keyed import first_per_key
+from tallybrook.operators.joins import having_key, lacking_key, lookup, with_key_flag
+from tallybrook.operators.keyed import first_per_key, with_new_ids
 from tallybrook.plans.directory import LINK_KEY, primary_links
 from tallybrook.session import materialize
 
 _MOST_CONFIDENT = "confidence IS NULL, -confidence, merchant_id, id"
+_TO_SURVIVOR = ["transaction_id", "survivor_id"]
+_FIRST_OF_PAIR = f"row_number() OVER (PARTITION BY transaction_id, merchant_id ORDER BY {_MOST_CONFIDENT}) = 1"
+
+
+def barred_pairs(links: DataFrame, survivors: DataFrame) -> DataFrame:
+    """(transaction_id, survivor_id) wherever a person has rejected a spelling of that business for the transaction."""
+    rejected = links.where("stale_reason = 'rejected'").select(*LINK_KEY)
+    return lookup(rejected, survivors, "merchant_id", "inner").select(*_TO_SURVIVOR)
+
+
+def with_added_links(links: DataFrame, additions: DataFrame) -> DataFrame:
+    """All `links`, stale ones included, and one more for each of the `additions`, whose pairs must not be live.
+
+    An addition gets an unused id. If its pair is stored as stale, it brings that link back instead of doubling it.
+    """
+    stale = links.where("stale_reason IS NOT NULL")
+    earlier = stale.groupBy(*LINK_KEY).agg(F.min("id").alias("earlier_id"))
+    numbered = with_new_ids(additions, LINK_KEY, "id", links.select("id")).join(earlier, LINK_KEY, "left")
+    added = materialize(numbered.withColumn("id", F.coalesce("earlier_id", "id")))
+    staying = links.where("stale_reason IS NULL").unionByName(lacking_key(stale, added, LINK_KEY))
+    return staying.unionByName(added, allowMissingColumns=True).select(*links.columns)
 
 
 def moved_to_survivors(links: DataFrame, survivors: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Each link with its `status`, plus the copies that carry superseded ones over to their merchant's survivor.
+    """Each live link with its `status`, plus the copies that carry superseded ones over to their merchant's survivor.
 
     A link is orphaned if its transaction or merchant is gone, kept if its merchant survives, and else superseded.
     A copy has the status created and its original's id. A transaction's only primary link leads to the survivor
-    of its best link.
+    of its best link. `links` includes the stale ones, since no copy is made for one of the `barred_pairs`.
     """
     status = """CASE WHEN survivor_id IS NULL OR NOT in_ledger THEN 'orphaned'
         WHEN survivor_id = merchant_id THEN 'kept' ELSE 'superseded' END"""
-    known = with_key_flag(lookup(links, survivors, "merchant_id"), ledger, "transaction_id", "in_ledger")
+    targeted = lookup(links.where("stale_reason IS NULL"), survivors, "merchant_id")
+    known = with_key_flag(targeted, ledger, "transaction_id", "in_ledger")
     judged = materialize(known.withColumn("status", F.expr(status)))
     live = judged.where("status != 'orphaned'")
     merit = F.expr(f"struct(NOT is_primary <=> 1, {_MOST_CONFIDENT})")
     kept_first = F.struct(F.col("status") != "kept", merit)
-    heads = first_per_key(live, ["transaction_id", "survivor_id"], kept_first, F.min(merit).alias("merit"))
+    heads = first_per_key(live, _TO_SURVIVOR, kept_first, F.min(merit).alias("merit"))
+    heads = with_key_flag(heads, barred_pairs(links, survivors), _TO_SURVIVOR, "is_barred")
+    heads = heads.where("status = 'kept' OR NOT is_barred").drop("is_barred")
     winners = heads.groupBy("transaction_id").agg(F.min_by("id", "merit").alias("winner_id"))
     copies = heads.where("status = 'superseded'").drop("merit")
     copies = copies.withColumns({"merchant_id": F.col("survivor_id"), "status": F.lit("created")})
@@ -43,6 +67,12 @@ def moved_to_survivors(links: DataFrame, survivors: DataFrame, ledger: DataFrame
     return lookup(judged.unionByName(copies), winners, "transaction_id").withColumns(marks)
 
 
+def after_moving(links: DataFrame, moved: DataFrame) -> DataFrame:
+    """The whole link table once the result of `moved_to_survivors` has taken the place of the live `links`."""
+    existing = links.where("stale_reason IS NOT NULL").union(moved.where("status != 'created'").select(*links.columns))
+    return with_added_links(existing, moved.where("status = 'created'"))
+
+
 def judged_decisions(decisions: DataFrame, links: DataFrame, ledger: DataFrame, merchants: DataFrame) -> DataFrame:
     """Add `was_linked`, `problem`, `outcome` and `primary_merchant_id` to decisions, one for each transaction.
 
@@ -68,17 +98,37 @@ def judged_decisions(decisions: DataFrame, links: DataFrame, ledger: DataFrame,
 
 
 def reviewed_links(judged: DataFrame, links: DataFrame, now: Column) -> DataFrame:
-    """All links of the transactions with valid `judged` decisions, as these leave them."""
-    missing = judged.where("outcome = 'confirmed' AND NOT was_linked")
+    """All links of the transactions with valid `judged` decisions, as these leave them.
+
+    A rejected pair that was never linked gets a stale link, so that no later job makes it.
+    """
+    missing = judged.where("NOT was_linked")
     made = primary_links(missing.selectExpr("*", "'manual' AS method", "1D AS confidence"), links, now)
     verdicts = judged.selectExpr("transaction_id", "merchant_id AS decided_id", "outcome", "primary_merchant_id")
     rows = lookup(links.unionByName(made, allowMissingColumns=True), verdicts, "transaction_id", "inner")
     is_decided = F.col("merchant_id") == F.col("decided_id")
-    first_of_pair = f"row_number() OVER (PARTITION BY transaction_id, merchant_id ORDER BY {_MOST_CONFIDENT}) = 1"
     return rows.withColumns(
         {
-            "is_primary": F.expr(f"int(merchant_id <=> primary_merchant_id AND {first_of_pair})"),
+            "is_primary": F.expr(f"int(merchant_id <=> primary_merchant_id AND {_FIRST_OF_PAIR})"),
             "stale_reason": F.when(is_decided, F.nullif("outcome", F.lit("confirmed"))).otherwise(rows.stale_reason),
             "reviewed_at": F.when(is_decided, now).otherwise(F.col("reviewed_at")),
         }
     )
+
+
+def redirected_links(changes: DataFrame, links: DataFrame, now: Column) -> DataFrame:
+    """All links of the transactions in `changes` once each has its `merchant_id`, or none if that is null.
+
+    `changes` also has the raw_name, method and confidence of a link that must be made. `links` includes the stale
+    ones. Links to other merchants become superseded, or orphaned if there is no new merchant.
+    """
+    made = primary_links(lacking_key(changes, links, LINK_KEY), links, now)
+    targets = changes.selectExpr("transaction_id", "merchant_id AS target_id")
+    rows = lookup(links.unionByName(made, allowMissingColumns=True), targets, "transaction_id", "inner")
+    unless_target = "if(merchant_id <=> target_id, NULL, {})".format
+    marks = {
+        "is_primary": f"int(merchant_id <=> target_id AND {_FIRST_OF_PAIR})",
+        "stale_reason": unless_target("coalesce(stale_reason, nvl2(target_id, 'superseded', 'orphaned'))"),
+        "superseded_by": unless_target("nvl2(stale_reason, superseded_by, target_id)"),
+    }
+    return rows.withColumns({name: F.expr(sql) for name, sql in marks.items()})

@@ -151,10 +151,22 @@ SIGNAL = {
     "created_at": "date",
 }
 DECISION = {"decision_id": "bigint", **_texts("transaction_id verdict"), "merchant_id": "bigint"}
+ASSESSMENT = {"reply_id": "bigint", **_texts("transaction_id name category"), "confidence": "double"}
 CALENDAR_EVENT = {**_texts("item_id kind title"), "start_date": "date", "end_date": "date"}
 
 CHANGE = {"page_id": "bigint", "list_name": TEXT, "position": "int", "item_id": TEXT, "fetched_at": TIME}
 BANK_EXTRAS = {**_texts("website logo_url"), "counterparties": [_texts("name type")]}
+LEDGER_VERSIONS = {
+    "transaction_id": TEXT,
+    "version": "int",
+    "change": TEXT,
+    "changed_columns": [TEXT],
+    "page_id": "bigint",
+    "valid_from": TIME,
+    "valid_to": TIME,
+    "is_current": "boolean",
+    **LEDGER,
+}
 SYNC_PROGRESS = {"item_id": TEXT, "page_id": "bigint", "next_cursor": TEXT, "fetched_at": TIME}
 QUARANTINE = {"origin": TEXT, "record_id": "bigint", **_texts("part reason content")}
 NAME_CHANGES = {**_texts("transaction_id old_name name merchant_name"), "changed_at": TIME}
@@ -224,6 +236,7 @@ REPORT = Table({**_texts("metric label"), "value": "double"}, format="json")
 TABLES = {
     # The ledger, the merchant directory and the links between them.
     "ledger": Table(LEDGER, ("transaction_id",), order="date"),
+    "ledger_versions": Table(LEDGER_VERSIONS, ("transaction_id", "version")),
     "account_balances": Table({"account_id": TEXT, **BALANCES}, ("account_id",)),
     "merchants": Table(MERCHANTS, ("id",)),
     "transaction_merchants": Table(LINKS, ("transaction_id", "merchant_id"), order="merchant_id"),
@@ -242,6 +255,7 @@ TABLES = {
     "review_queue": Table({**LINE_STAMP, **QUEUED, "reason": TEXT}, format="json"),
     "review_decisions": Table({**LINE_STAMP, **DECISION}, format="json"),
     "llm_answers": Table({**LINE_STAMP, **QUEUED, "answer": TEXT}, format="json"),
+    "model_assessments": Table({**LINE_STAMP, **ASSESSMENT}, format="json"),
     "venue_items": Table({**LINE_STAMP, **VENUE_ITEM}, format="json"),
     "signals": Table({**LINE_STAMP, **SIGNAL}, format="json"),
     "calendar": Table({**LINE_STAMP, **CALENDAR_EVENT}, format="json"),
@@ -249,6 +263,9 @@ TABLES = {
     "change_log": Table({**CHANGE, **LEDGER, **BANK_EXTRAS}),
     "synced_pages": Table({"page_id": "bigint"}, ("page_id",)),
     "sync_progress": Table(SYNC_PROGRESS, ("item_id",)),
+    "versioned_entries": Table({**CHANGE, "ordinal": "int", **LEDGER}),
+    "versioned_pages": Table({"page_id": "bigint"}, ("page_id",)),
+    "watched_names": Table(_texts("transaction_id name merchant_name"), ("transaction_id",)),
     "quarantine": Table(QUARANTINE, ("origin", "record_id", "part")),
     "name_changes": Table(NAME_CHANGES),
     "receipt_changes": Table(RECEIPT_CHANGES),
@@ -259,6 +276,7 @@ TABLES = {
     # Handed to outside clients and other applications.
     "search_requests": Table({"request": TEXT, "transaction_count": "bigint"}, format="json"),
     "llm_prompts": Table({**QUEUED, "cleaned_name": TEXT, "category": [TEXT], "prompt": TEXT}, format="json"),
+    "rule_proposals": Table(RULES),
     "open_reviews": Table({**LINE_STAMP, **QUEUED, "reason": TEXT}, format="json"),
     "kept_signals": Table({**LINE_STAMP, "venue_key": TEXT, **SIGNAL}, format="json"),
     "passed_signals": Table({**LINE_STAMP, "venue_key": TEXT, **SIGNAL}, format="json"),
