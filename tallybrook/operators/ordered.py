@@ -1,4 +1,4 @@
-"""Looking back along an order within groups that may be too large for one task."""
+"""Looking back and ahead along an order within groups that may be too large for one task."""
 
 from __future__ import annotations
 
@@ -36,3 +36,27 @@ def with_previous(
         .withColumn(name, F.coalesce(name, "_carried"))
         .drop("_stretch", "_value", "_carried")
     )
+
+
+def with_number_and_next(
+    rows: DataFrame, value: Column, *, keys: Sequence[str], order: Sequence[str], stretch: Column
+) -> DataFrame:
+    """Add `number`, the row's place in its group from 1, and `next`, the `value` of the row after it.
+
+    This is row_number and lead, with groups cut into pieces as in `with_previous`.
+    """
+    piece = [*keys, "_stretch"]
+    marked = rows.withColumns({"_stretch": stretch, "_value": F.struct(value.alias("next"))})
+    across, within = Window.partitionBy(*keys).orderBy("_stretch"), Window.partitionBy(*piece).orderBy(*order)
+    before, after = F.sum("_rows").over(across) - F.col("_rows"), F.lead("_value").over(across)
+    pieces = (
+        marked.groupBy(*piece)
+        .agg(F.count("*").alias("_rows"), F.min_by("_value", F.struct(*order)).alias("_value"))
+        .select(*piece, before.alias("_before"), after.alias("_after"))
+    )
+    return (
+        marked.withColumns({"number": F.row_number().over(within), "_value": F.lead("_value").over(within)})
+        .join(pieces, piece)
+        .withColumns({"number": F.col("_before") + F.col("number"), "next": F.coalesce("_value", "_after")["next"]})
+        .select(*rows.columns, "number", "next")
+    )
