@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybrook.functions.text import name_key, or_empty
+from tallybrook.functions.text import SPACE, extract, name_key, or_empty
 from tallybrook.operators.keyed import last_per_key
 
 # Hits whose title names one of these sites are about a business, not from it.
@@ -15,6 +15,9 @@ SNIPPET_LENGTH = 200
 # The source and confidence of a hit that confirms a name, and of a mere guess.
 CONFIRMED = ("searxng", 0.8)
 GUESSED = ("searxng_guess", 0.6)
+# A US street address in running text. Its groups are the whole of it and the last three of its parts.
+ADDRESS_PARTS = ("address", "city", "state", "zip")
+STATED_ADDRESS = rf"(?<![^{SPACE}])(\d++ [^,]++, ([^,]++), ([A-Z]{{2}}) (\d{{5}}(?:-\d{{4}})?))"
 
 
 def _current(answers: DataFrame, results: Column) -> DataFrame:
@@ -29,15 +32,15 @@ def current_places(place_answers: DataFrame) -> DataFrame:
     return current.selectExpr("query_key", "answer_id", "results[0] AS place")
 
 
-def chosen_hits(search_answers: DataFrame) -> DataFrame:
-    """For each searched name the first hit whose title confirms it, or else the top hit as a guess."""
+def _confirms(hit: Column) -> Column:
+    title = or_empty(hit["title"])
+    return ~F.lower(title).rlike("|".join(DIRECTORY_SITES)) & F.contains(name_key(title), "query_key")
 
-    def confirms(hit: Column) -> Column:
-        title = or_empty(hit["title"])
-        return ~F.lower(title).rlike("|".join(DIRECTORY_SITES)) & F.contains(name_key(title), "query_key")
 
+def chosen_hits(search_answers: DataFrame) -> DataFrame:
+    """For each searched name the first hit whose title confirms it, or else the top hit as a guess."""
     ranked = _current(search_answers, F.slice("hits", 1, HITS_CONSIDERED)).withColumn(
-        "confirmed_at", F.array_position(F.transform("results", confirms), True).cast("int")
+        "confirmed_at", F.array_position(F.transform("results", _confirms), True).cast("int")
     )
     confirmed = F.col("confirmed_at") > 0
     rank = F.greatest("confirmed_at", F.lit(1))
@@ -51,3 +54,20 @@ def chosen_hits(search_answers: DataFrame) -> DataFrame:
         hit["url"].alias("url"),
         F.substring(or_empty(hit["content"]), 1, SNIPPET_LENGTH).alias("snippet"),
     )
+
+
+def stated_addresses(search_answers: DataFrame) -> DataFrame:
+    """For each searched name that a title confirms, the first street address in the text of such a hit.
+
+    Returns `query_key`, the `ADDRESS_PARTS`, `hit_rank` and `url`; all but the key are null if no such hit has one.
+    """
+
+    def states_one(hit: Column) -> Column:
+        return _confirms(hit) & hit["content"].rlike(STATED_ADDRESS)
+
+    confirmed = _current(search_answers, F.slice("hits", 1, HITS_CONSIDERED)).where(F.exists("results", _confirms))
+    ranked = confirmed.withColumn("hit_rank", F.array_position(F.transform("results", states_one), True).cast("int"))
+    rank = F.nullif("hit_rank", F.lit(0))
+    hit = F.try_element_at("results", rank)
+    parts = (extract(hit["content"], STATED_ADDRESS, group).alias(name) for group, name in enumerate(ADDRESS_PARTS, 1))
+    return ranked.select("query_key", *parts, rank.alias("hit_rank"), hit["url"].alias("url"))
