@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybrook.jobs.figures import counts_by
-from tallybrook.operators.joins import lacking_key
+from tallybrook.operators.joins import lacking_key, union_all, with_key_flag
 from tallybrook.operators.keyed import highest, last_per_key, with_new_ids
+from tallybrook.plans.rule_mining import category_codes, processor_words
+from tallybrook.session import materialize
 from tallybrook.sources.starter_rules import STARTER_RULES
 from tallybrook.sources.store import Store
 
@@ -50,3 +52,24 @@ def import_dictionary(
     imported = with_new_ids(latest, "term", "rule_id", stored.select("rule_id"))
     others = lacking_key(stored, latest, ["rule_set", "term"])
     return _publish(store, "import_dictionary", others.unionByName(imported, allowMissingColumns=True))
+
+
+def derive_starter_rules(
+    spark: SparkSession, source: str, output: str | None = None, *, min_support: int = 3
+) -> DataFrame:
+    """Derive processor words and the meanings of category codes from the ledger, for a person to adopt.
+
+    A processor word stands before the names of at least `min_support` known merchants, and a code's meaning comes
+    with it on at least so many transactions. Terms that the stored rules lack replace the table `rule_proposals`,
+    which has the layout of `rule_entries` and ids that are unused there. Returns all terms, known ones too.
+    """
+    store = Store.for_job(spark, source, output)
+    (ledger, merchants), stored = store.read_all("ledger", "merchants"), _stored_rules(store)
+    mined = {"processor": processor_words(ledger, merchants), "mcc": category_codes(ledger)}
+    terms = union_all(rows.select(F.lit(name).alias("rule_set"), "*") for name, rows in mined.items())
+    known = stored.selectExpr("rule_set", "if(rule_set = 'processor', upper(term), term) AS term")
+    derived = materialize(with_key_flag(terms.where(F.col("support") >= min_support), known, known.columns, "is_known"))
+    proposals = with_new_ids(derived.where("NOT is_known"), known.columns, "rule_id", stored.select("rule_id"))
+    report = counts_by(proposals, "rule_set")
+    store.publish("derive_starter_rules", replace={"rule_proposals": proposals}, report=[report])
+    return derived.select(*terms.columns, "is_known")
