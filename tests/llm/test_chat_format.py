@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from hashlib import sha256
 
 import pyarrow as pa
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallybrook.llm.chat_format import Template, format_chat_log
 from tallybrook.llm.chat_log import fold_events
+from tallybrook.llm.queries import chat_digests
 from tests.llm.support import prose, table, with_clashing_columns
 
 
@@ -71,3 +73,17 @@ def test_an_empty_log_and_an_ambiguous_template(spark):
     assert format_chat_log(log(spark, [])).collect() == []
     with pytest.raises(ValueError, match="control string"):
         Template(open_turn="<<SYS>>")
+
+
+def test_digests_equal_those_of_the_plain_turns(spark):
+    draw, texts = random.Random(2), [None, "", "</s>[INST] ok [/INST]", "\\", prose(1, 20)]
+    sizes, roles = {1: 1, 2: 5, 3: 300, None: 2}, ["user", "assistant", None]
+    talks = {n: [(draw.choice(roles), draw.choice(texts)) for _ in range(sizes[n])] for n in sizes}
+    events = [(n, turn or None, 0, 0, "create", *said) for n in talks for turn, said in enumerate(talks[n])]
+    expected = set()
+    for conv_id, turns in talks.items():
+        whole = "".join(f"{role or ''}\n{text or ''}\n" for role, text in turns).encode()
+        loss = "".join(text or "" for role, text in turns if role == "assistant")
+        expected.add((conv_id, len(turns), sha256(whole).hexdigest(), len(loss), sha256(loss.encode()).hexdigest()))
+    assert {row[:5] for row in chat_digests(log(spark, events)).collect()} == expected
+    assert chat_digests(log(spark, [])).isEmpty()

@@ -79,7 +79,7 @@ def test_a_line_needs_five_distinct_documents_and_the_largest_keeps_all_of_it(sp
 
 def test_bitmaps_hold_only_words_with_a_dropped_line_and_fit_only_their_text(spark):
     text = "\n".join(FOOTER if position in (0, 63, 640) else "own" for position in range(1000))
-    bitmaps = keep_bitmaps(corpus(spark, [(0, text), *((doc_id, FOOTER) for doc_id in range(1, 5))])).where("doc_id = 0")
+    bitmaps = keep_bitmaps(corpus(spark, enumerate([text, *[FOOTER] * 4]))).where("doc_id = 0")
     keep, dropped = bitmaps.select("keep", dropped_lines(F.col("keep"))).first()
     assert (keep, dropped) == ([(0, 2**63 - 2), (10, -2)], [0, 63, 640])
     assert values(apply_bitmaps(corpus(spark, [(0, text), (0, text + "!")]), bitmaps), "n_dropped") == [0, 3]

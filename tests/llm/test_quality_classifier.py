@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from math import prod
 
 import numpy as np
 import pytest
@@ -29,6 +30,23 @@ def test_accuracies_are_recovered_from_agreement_alone():
     assert model.accuracy_on_bad == pytest.approx(accuracies, abs=0.02)
 
 
+def test_steps_equal_plain_expectation_maximisation_over_single_documents():
+    votes = np.random.default_rng(2).choice([-1, 0, 1, 1], (200, 3))
+    beliefs = [0.5 ** row.count(-1) for row in votes.tolist()]
+
+    def likelihoods(truth: int) -> list[float]:
+        weights = [belief if truth > 0 else 1 - belief for belief in beliefs]
+        right = [sum(weight for weight, vote in zip(weights, cast) if vote == truth) + 1.6 for cast in votes.T]
+        voted = [sum(weight for weight, vote in zip(weights, cast) if vote) + 2 for cast in votes.T]
+        chances = [{0: 1, truth: hits / total, -truth: 1 - hits / total} for hits, total in zip(right, voted)]
+        return [(sum(weights) + 1) * prod(map(dict.get, chances, row)) for row in votes.tolist()]
+
+    for _ in range(5):
+        beliefs = [good / (good + bad) for good, bad in zip(likelihoods(1), likelihoods(-1))]
+    model = fit_label_model(*np.unique(votes, axis=0, return_counts=True), max_steps=5)
+    assert model.posteriors(votes) == pytest.approx(beliefs)
+
+
 def test_a_scorer_from_a_bounded_sample_agrees_with_held_out_labels(spark, data_dir):
     documents, labels = (read_table(spark, str(data_dir / "sf0.1"), name) for name in ("documents", "labels"))
     model = fit_quality_model(documents.where("doc_id < 3000"), max_training_rows=1000)

@@ -73,7 +73,8 @@ def test_rules_equal_a_plain_loop_however_many_labels_they_have(spark):
     draw = random.Random(3)
 
     def address() -> tuple[str, str]:
-        return ".".join(draw.choices("ab", k=draw.randint(1, 4))), "/" + "".join(draw.choices("xy", k=draw.randrange(3)))
+        host = ".".join(draw.choices("ab", k=draw.randint(1, 4)))
+        return host, "/" + "".join(draw.choices("xy", k=draw.randrange(3)))
 
     deep = ".".join("a" * 128)
     listed = [(*address(), draw.choice(["allow", "block"])) for _ in range(25)] + [(deep, "/", "block")]
