@@ -3,17 +3,24 @@
 from __future__ import annotations
 
 import json
+import random
+import shutil
+from collections import defaultdict
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tallybrook.cross_check import load_sql
 from tallybrook.jobs.invariants import InvariantError
 from tallybrook.jobs.links import apply_review_decisions, curate_links, supersede_links
 from tallybrook.jobs.relink import relink_changed_transactions
 from tallybrook.jobs.resolve import seed_merchants
 from tallybrook.plans import links as corrections
 from tallybrook.sources.store import Store
+from tests import brute_force
+from tests.brute_force import rows_of
 from tests.support import (
     account,
     figures,
@@ -23,6 +30,7 @@ from tests.support import (
     merchant,
     page,
     record,
+    run_sql,
     search_answer,
     stopped_before_commit,
     stored,
@@ -160,3 +168,75 @@ def test_changed_transactions_are_relinked_even_after_a_stop(spark, tables, outp
     ]
     assert relink_changed_transactions(spark, source, output).isEmpty()
     assert all_links(spark, output, "is_primary", "stale_reason", "id") == first
+
+
+def links_by_transaction(folder: str) -> dict[str, list[dict]]:
+    """Each transaction's links, the most confident first."""
+    grouped = defaultdict(list)
+    for row in rows_of(folder, "FROM transaction_merchants ORDER BY confidence DESC NULLS LAST, merchant_id, id"):
+        grouped[row["transaction_id"]].append(row)
+    return grouped
+
+
+def verdicts_without_links(folder: Path) -> dict[str, tuple]:
+    """(status, merchant_key, confidence) for every transaction of a folder, whose links this empties."""
+    pq.write_table(run_sql("FROM transaction_merchants LIMIT 0", folder), folder / "transaction_merchants.parquet")
+    return {outcome[0]: outcome[1:4] for outcome in brute_force.cascade(folder, in_order=False)}
+
+
+def test_curating_equals_going_through_each_transaction(spark, awkward, tmp_path):
+    chance, links = random.Random(1), links_by_transaction(awkward)
+    survivors = {row[0]: row[3] for row in brute_force.clusters(awkward)}
+    lowest_ids = {name: number for number, name in reversed(brute_force.directory(awkward).items())}
+    verdicts = verdicts_without_links(shutil.copytree(awkward, tmp_path / "unlinked"))
+    decisions, expected = [], []
+    for name in sorted({*links, *verdicts}):
+        origins = {row["merchant_id"]: "stored" for row in links[name]}
+        best_first = sorted(links[name], key=lambda row: row["is_primary"] != 1)
+        alive = [row["merchant_id"] for row in best_first if row["merchant_id"] in survivors and name in verdicts]
+        matched, rejected = lowest_ids.get(verdicts.get(name, [None] * 2)[1]), None
+        if name in verdicts and chance.random() < 0.5:
+            verdict = chance.choice(["confirm", "reject"])
+            chosen = chance.choice([*alive, matched or chance.choice(list(survivors))])
+            decisions.append(decision(len(decisions), name, verdict, chosen))
+            others = [number for number in origins if number in alive and number != chosen]
+            alive, rejected = ([chosen, *others], None) if verdict == "confirm" else (others, chosen)
+            origins.setdefault(chosen, "review")
+        barred = survivors.get(rejected)
+        live = [survivors[number] for number in alive if survivors[number] in alive or survivors[number] != barred]
+        origins = dict.fromkeys(live, "merge") | origins
+        if not live and matched is not None and survivors[matched] != barred:
+            live, origins = [survivors[matched]], origins | {survivors[matched]: "match"}
+        statuses = dict.fromkeys(alive, "superseded") | dict.fromkeys(live, "live") | {rejected: "rejected"}
+        expected += [(name, n, statuses.get(n, "orphaned"), origins[n], int([n] == live[:1])) for n in origins]
+    (tmp_path / "decisions").write_text("\n".join(map(json.dumps, decisions)))
+    pairs = curate_links(spark, awkward, decision_files=str(tmp_path / "decisions"), dry_run=True)
+    assert values(pairs, *pairs.columns) == sorted(expected)
+    assert len({row[2] for row in expected}) == len({row[3] for row in expected}) == 4
+
+
+def test_relinking_equals_its_steps_done_by_hand(spark, awkward, tmp_path):
+    folder = shutil.copytree(awkward, tmp_path / "changed")
+    unmasked = f"""SELECT ledger.* REPLACE (
+            coalesce(pulled.name, ledger.name) AS name,
+            coalesce(ledger.merchant_name, pulled.merchant_name) AS merchant_name
+        ) FROM ledger LEFT JOIN ({load_sql("repull_redacted_names")}) pulled USING (transaction_id)"""
+    for step in (load_sql("sync_ledger"), unmasked):
+        pq.write_table(run_sql(step, folder), folder / "ledger.parquet")
+    before, after = (
+        {row["transaction_id"]: (row["name"], row["merchant_name"]) for row in rows_of(tables, "FROM ledger")}
+        for tables in (awkward, folder)
+    )
+    keys, links = brute_force.directory(awkward), links_by_transaction(awkward)
+    verdicts, expected = verdicts_without_links(folder), []
+    for row in rows_of(awkward, load_sql("publish_enriched_ledger")):
+        name, old_key = row["transaction_id"], keys.get(row["merchant_id"])
+        if name not in after:
+            expected.append((name, old_key, None, None, None, "removed", len(links[name])))
+        elif before[name] != after[name]:
+            key = verdicts[name][1]
+            outcome = {old_key: "confirmed", None: "unresolved"}.get(key, "relinked")
+            replaced = sum(keys.get(one["merchant_id"]) != key for one in links[name] if outcome == "relinked")
+            expected.append((name, old_key, *verdicts[name], outcome, replaced))
+    rows = relink_changed_transactions(spark, awkward).drop("raw_name")
+    assert values(rows, *rows.columns) == sorted(expected) != []

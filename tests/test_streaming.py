@@ -34,6 +34,7 @@ from tests.support import (
     transaction,
     values,
 )
+from tests.test_plans import plan
 
 NEWER = page(2, {"modified": [record("t1", name="Corner Deli"), record("t3", name="**")], "removed": [record("t2")]})
 OLDER = page(1, {"added": [record(name, name="***", pending=True) for name in ("t1", "t2", "t3", "t4")]})
@@ -295,3 +296,7 @@ def test_a_removal_outlasts_any_number_of_batches_without_state(spark, source, o
     states = feed.stream_transaction_state(spark, source, output, landing=landing)
     assert values(states.where("transaction_id = 't2'"), "state", "change_count") == [("removed", 2)]
     assert state_rows == [0] * 5
+
+    arriving = spark.createDataFrame(arrow_table("bank_pages", [page(12, {"added": [record("t2")]})]))
+    latest, _ = feed._news(Store(spark, output), "state_entries", arriving, [])
+    assert "GreaterThanOrEqual(page_id,12)" in plan(latest)
