@@ -16,9 +16,9 @@ from tallybrook.session import materialize, stage
 
 # The (bands, minima in each) of the first bucketing and of each split. Splitting by two bands makes up for the
 # pairs that one would part. Only names that agree almost entirely get far, so the later splits take many minima.
-BANDS = ((32, 3), (2, 1), (2, 2), (2, 4), (1, 8), (1, 24))
+BANDS = ((40, 3), (2, 2), (2, 3), (2, 6), (1, 24))
 # A bucket is large if it holds more than so many pairs for each of its names.
-PAIRS_PER_NAME = 8
+PAIRS_PER_NAME = 2
 
 _LETTER_PAIRS = "transform(regexp_extract_all('^' || name || '$', '(?s)(?=(..))'), pair -> xxhash64(pair))"
 
@@ -46,7 +46,8 @@ def _large_buckets(rows: DataFrame) -> DataFrame:
 def in_buckets(names: DataFrame) -> DataFrame:
     """Each row of `names`, which have a `name` and a `side`, once for each bucket `signature` that it ends up in.
 
-    Splitting ends once all large buckets together hold no more pairs than one band may. They then stay whole.
+    Splitting ends once all large buckets together hold no more pairs than one band may, or after the last of the
+    `BANDS`. The buckets that are still large then stay whole.
     """
     (first, *further), allowed_pairs = BANDS, PAIRS_PER_NAME * names.count()
     rows, settled = _split(names.withColumn("signature", F.lit(0)), *first), []
