@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -101,12 +102,20 @@ def all_substrings(names: pa.Array, threshold: Fraction) -> pa.Array:
     return _signatures(names, sign, threshold)
 
 
-def _forms(length: int, strength: int) -> list[tuple[int, ...]]:
-    """How a segment that holds can look: in either name its shape, its shift, and the spare characters it uses."""
-    plain = _SHAPES.index(tuple(range(length)))
-    gapped = [(number, 0, 1) for number, shape in enumerate(_SHAPES) if len(shape) == length and number != plain]
-    unchanged, changed = (plain, 0, 0), [(plain, 1, 1), *gapped] * (strength - 1)
-    return [unchanged * 2, *(form + unchanged for form in changed), *(unchanged + form for form in changed)]
+class _Look(NamedTuple):
+    """How a segment that holds appears in one name. A tolerant one may have a `spare` character in or before it."""
+
+    shape: int
+    shift: int = 0
+    spare: int = 0
+
+
+def _forms(length: int, strength: int) -> list[tuple[_Look, _Look]]:
+    """Each way in which a segment can hold: its look in this name and in the other."""
+    plain, *gapped = (number for number, shape in enumerate(_SHAPES) if len(shape) == length)
+    unchanged = _Look(plain)
+    changed = [_Look(plain, shift=1, spare=1), *(_Look(shape, spare=1) for shape in gapped)] if strength > 1 else []
+    return [(unchanged, unchanged), *((look, unchanged) for look in changed), *((unchanged, look) for look in changed)]
 
 
 class Layouts:
@@ -119,8 +128,8 @@ class Layouts:
     def __init__(self, kinds: Sequence[tuple[int, int]]):
         lengths, self._strengths = np.array(kinds).T
         self._extras = lengths - self._strengths - 1
-        forms = np.array([(number, *form) for number, kind in enumerate(kinds) for form in _forms(*kind)]).T
-        self._kind_of_form, self._our_forms, self._their_forms = forms[0], forms[1:4], forms[4:]
+        forms = [(number, *form) for number, kind in enumerate(kinds) for form in _forms(*kind)]
+        self._kind_of_form, self._our_looks, self._their_looks = map(np.transpose, zip(*forms))
 
     def cheapest(self, costs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The delay and kind by (level, name) that minimize the sum of `costs` by (level, delay, kind, name).
@@ -147,7 +156,7 @@ class Layouts:
     def _cases(self, our_spare: int, their_spare: int) -> np.ndarray:
         """Each number of spare characters in this name and in the other that can precede each form."""
         cases = ours, theirs, form = np.indices((our_spare + 1, their_spare + 1, len(self._kind_of_form)))
-        (_, _, used), (_, their_shift, their_used) = self._our_forms[:, form], self._their_forms[:, form]
+        (_, _, used), (_, their_shift, their_used) = self._our_looks[:, form], self._their_looks[:, form]
         # A place that a shift in either name leads to is asked for only once.
         fits = (ours + used <= our_spare) & (theirs + their_used <= their_spare) & (ours * their_shift == 0)
         return cases[:, fits, None]
@@ -157,11 +166,11 @@ class Layouts:
         our_spare, their_spare, columns = len(hashes) - common, other - common, np.arange(hashes.shape[-1])
         levels = our_spare + their_spare + 1
         ours, theirs, form = self._cases(our_spare, their_spare)
-        (shape, shift, _), (their_shape, their_shift, _) = self._our_forms[:, form], self._their_forms[:, form]
+        (shape, shift, _), (their_shape, their_shift, _) = self._our_looks[:, form], self._their_looks[:, form]
         level, kind, delay = ours + theirs, self._kind_of_form[form], np.arange(common - levels)
         place = _place(other, level + delay + theirs + their_shift) + their_shape * _SHAPE_STEP
         signatures = hashes[level + delay + ours + shift, shape] + place[..., None]
-        counts = _COUNTS.take(counters.take(signatures & COUNTERS - 1))
+        counts = _COUNTS.take(counters.take(signatures & (COUNTERS - 1)))
         costs = np.zeros((levels, len(delay), len(self._extras), len(columns)), np.float32)
         for case_level, case_kind, some in zip(level.ravel().tolist(), kind.ravel().tolist(), counts):
             costs[case_level, :, case_kind] += some
