@@ -6,6 +6,7 @@ machine instructions long, discards nearly all of them without emitting the pair
 
 from __future__ import annotations
 
+import math
 import string
 
 from pyspark.sql import Column, DataFrame
@@ -55,9 +56,12 @@ def _measured(sides: dict[str, DataFrame]) -> DataFrame:
     first, second = (
         rows.withColumnRenamed(side, "name").withColumn("side", F.lit(side)) for side, rows in sides.items()
     )
+    # Names of one length are signed together, so a task gets few lengths, and a length a quarter of the tasks.
+    tasks = parallelism(first.sparkSession)
+    task = f"(length(name) + 4 * pmod(hash(name), {math.ceil(tasks / 4)})) % {tasks}"
     return materialize(
         first.unionByName(second, allowMissingColumns=True)
-        .repartition(parallelism(first.sparkSession), "name")
+        .repartitionById(tasks, F.expr(task))
         .selectExpr("*", *(f"{sql} AS {measure}" for measure, sql in _MEASURES.items()))
     )
 
