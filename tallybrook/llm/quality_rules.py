@@ -27,19 +27,22 @@ class Limits(NamedTuple):
     max_line_share: float = 0.01
     # A document is depleted if boilerplate is a larger share of its characters.
     max_removed_share: float = 0.7
+    # A line in which this pattern is found is never boilerplate.
+    spared_lines: str | None = None
 
 
-def _line_entry(line: Column, position: Column) -> Column:
+def _line_entry(line: Column, position: Column, spared: str | None) -> Column:
     """Lines that differ only in case, digits, punctuation or spacing are the same; one without letters has no hash."""
     letters = F.regexp_replace(F.lower(line), r"[^\p{L}\p{M}]+", "")
-    hashed = F.when(line.rlike(r"\p{L}"), F.xxhash64("host", letters))
+    has_letters = line.rlike(r"\p{L}")
+    hashed = F.when(has_letters & ~line.rlike(spared) if spared else has_letters, F.xxhash64("host", letters))
     return F.struct(hashed.alias("line"), position.alias("position"), F.length(line).alias("chars"))
 
 
 def _boilerplate(rows: DataFrame, limits: Limits) -> DataFrame:
     """(doc_id, content, removed: the position and length of each boilerplate line) of documents that have any."""
-    entries = F.transform(F.split("text", "\n"), _line_entry).alias("entries")
-    hashed = materialize(rows.select("doc_id", "host", "content", entries))
+    entries = F.transform(F.split("text", "\n"), lambda line, at: _line_entry(line, at, limits.spared_lines))
+    hashed = materialize(rows.select("doc_id", "host", "content", entries.alias("entries")))
     lines = hashed.select("doc_id", "host", "content", F.inline("entries")).where("line IS NOT NULL")
     hosts = hashed.groupBy("host").agg(F.count_distinct("content").alias("host_documents"))
     counts = lines.groupBy("host", "line").agg(F.count_distinct("content").alias("documents"))

@@ -44,6 +44,8 @@ FORMAT_RULES = (
     Rule("url_password", r"://[^\s/:@]+:([^\s/@]+)@", 1),
 )
 DEFAULT_RULES = BASE_RULES + FORMAT_RULES
+# A private key is the one secret that is recognized by lines other than its own: these.
+KEY_MARKER = r"-----(?:BEGIN|END) [A-Z ]{0,20}PRIVATE KEY-----"
 MASK = "[REDACTED]"
 
 Span = tuple[str, int, int]

@@ -13,6 +13,8 @@ One suffix array over a whole corpus fits no task, so the suffixes are divided b
 from __future__ import annotations
 
 import math
+import re
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -140,29 +142,47 @@ def _scan_shard(shard: pa.Table, length: int, batch_windows: int) -> pa.Table:
     return pa.concat_tables([pa.table(repeats), pa.table(whole)])
 
 
-def _cut_out(bundle: pa.Table, repeats: pa.Table) -> pa.Table:
+def _between(text: bytes, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
+    return [text[start:end] for start, end in zip([0, *ends], [*starts, len(text)])]
+
+
+def _widened(text: bytes, starts: np.ndarray, ends: np.ndarray, units: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The cuts of one text, extended over the matches of `units` that they overlap or touch."""
+    matches = [match.span() for pattern in units for match in re.finditer(pattern.encode(), text)]
+    if not matches:
+        return starts, ends
+    bounds = np.array([0, len(text)])
+    firsts, lasts = _merged(*np.array(matches).T, bounds)
+    is_cut = starts.searchsorted(lasts, "right") > ends.searchsorted(firsts)
+    return _merged(np.append(starts, firsts[is_cut]), np.append(ends, lasts[is_cut]), bounds)
+
+
+def _cut_out(bundle: pa.Table, repeats: pa.Table, units: Sequence[str]) -> pa.Table:
     documents = _in_corpus_order(bundle)
     data, offsets = flat_bytes(documents.field("text"))
     starts, ends = _merged(repeats["start"].to_numpy(), repeats["end"].to_numpy(), offsets)
     firsts, text = starts.searchsorted(offsets), data.tobytes()
     remaining, trimmed = [None] * len(documents), [None] * len(documents)
     for row in np.flatnonzero(np.diff(firsts)):
-        own = slice(firsts[row], firsts[row + 1])
-        gaps = [text[start:end] for start, end in zip([offsets[row], *ends[own]], [*starts[own], offsets[row + 1]])]
-        remaining[row] = b"".join(gaps)
-        trimmed[row] = "".join(gap.decode(errors="ignore") for gap in gaps)
+        own, whole = slice(firsts[row], firsts[row + 1]), text[offsets[row] : offsets[row + 1]]
+        cuts = (starts[own] - offsets[row], ends[own] - offsets[row])
+        remaining[row] = b"".join(_between(whole, *cuts))
+        trimmed[row] = "".join(gap.decode(errors="ignore") for gap in _between(whole, *_widened(whole, *cuts, units)))
     shift = np.repeat(offsets[:-1], np.diff(firsts))
     spans = pa.record_batch({"start": starts - shift, "end": ends - shift}).to_struct_array()
     columns = [documents, list_column(spans, firsts), pa.array(remaining, pa.binary()), pa.array(trimmed, pa.string())]
     return pa.table(columns, names=["document", "spans", "remaining", "trimmed"])
 
 
-def find_repeats(documents: DataFrame, length: int = 100, sizes: Sizes = Sizes()) -> DataFrame:
+def find_repeats(
+    documents: DataFrame, length: int = 100, sizes: Sizes = Sizes(), units: Sequence[str] = ()
+) -> DataFrame:
     """Find each byte of UTF-8 text that lies in a string of `length` bytes which also starts earlier.
 
     Earlier means in a document with a smaller id, or further left in the same one; strings never cross documents.
     Returns for each input row: `doc_id`, `n_bytes`, `spans` (the maximal removed runs, in bytes, end exclusive),
     `remaining` (the other bytes), `text` (those without the remains of cut characters) and `document`, the row.
+    `units` are patterns of which `text` must keep no remains either, such as a password without its label.
 
     Null text is empty, and texts shorter than `length` lose nothing. Null ids come last and equal ids go by
     their text, so the second of two equal rows is a repeat. A text of any length is searched whole, and an empty
@@ -193,7 +213,7 @@ def find_repeats(documents: DataFrame, length: int = 100, sizes: Sizes = Sizes()
         lambda shard: _scan_shard(shard, length, sizes.batch_windows), _REPEATS
     )
     cut = by_bundle.cogroup(repeats.groupBy("bundle")).applyInArrow(
-        _cut_out, StructType([*rows.schema, *StructType.fromDDL(_CUTS)])
+        lambda bundle, found: _cut_out(bundle, found, units), StructType([*rows.schema, *StructType.fromDDL(_CUTS)])
     )
     return cut.selectExpr(
         "document.doc_id",
@@ -205,7 +225,9 @@ def find_repeats(documents: DataFrame, length: int = 100, sizes: Sizes = Sizes()
     )
 
 
-def remove_repeats(documents: DataFrame, length: int = 100, sizes: Sizes = Sizes()) -> DataFrame:
+def remove_repeats(
+    documents: DataFrame, length: int = 100, sizes: Sizes = Sizes(), units: Sequence[str] = ()
+) -> DataFrame:
     """`documents` without the repeats that `find_repeats` reports, and without those that were nothing else."""
-    found = find_repeats(documents, length, sizes)
+    found = find_repeats(documents, length, sizes, units)
     return unboxed(found.where("text != '' OR n_bytes = 0"), F.col("text"))

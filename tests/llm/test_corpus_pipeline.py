@@ -19,6 +19,15 @@ def as_documents(spark, rows):
     return corpus(spark, rows).selectExpr("*", "'en' AS lang", "'site' AS source", "bigint(length(text)) AS n_chars")
 
 
+def assert_packed(pieces, texts: dict[int, str]) -> None:
+    packed = {
+        doc_id: np.frombuffer(b"".join(piece.ids for piece in own), "<u4").tolist()
+        for doc_id, own in groupby(pieces.orderBy("sequence_id", "offset").collect(), lambda piece: piece.doc_id)
+    }
+    tokenizer = Tokenizer.from_file(tokenizer_file(PACKING_TOKENIZER))
+    assert packed == {doc_id: [*tokenizer.encode(text).ids, 1] for doc_id, text in texts.items()}
+
+
 def test_each_stage_takes_effect_although_shuffle_output_is_lost(spark, tmp_path):
     passage = prose(50, 60)
     expected = {number: prose(number, 200) for number in range(8)}
@@ -29,13 +38,7 @@ def test_each_stage_takes_effect_although_shuffle_output_is_lost(spark, tmp_path
     as_documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
 
     with losing_shuffle_output(spark):
-        pieces = corpus_pipeline.run(spark, str(tmp_path)).orderBy("sequence_id", "offset").collect()
-    packed = {
-        doc_id: np.frombuffer(b"".join(piece.ids for piece in own), "<u4").tolist()
-        for doc_id, own in groupby(pieces, lambda piece: piece.doc_id)
-    }
-    tokenizer = Tokenizer.from_file(tokenizer_file(PACKING_TOKENIZER))
-    assert packed == {doc_id: [*tokenizer.encode(text).ids, 1] for doc_id, text in expected.items()}
+        assert_packed(corpus_pipeline.run(spark, str(tmp_path)), expected)
 
 
 def test_every_stage_keeps_the_columns_of_odd_rows(spark):
@@ -46,16 +49,13 @@ def test_every_stage_keeps_the_columns_of_odd_rows(spark):
         assert kept.where("NOT n_chars <=> length(text)").isEmpty()
 
 
-def test_no_stage_passes_on_a_secret_whose_context_is_cut_away(spark):
-    secrets = [f"MadeUp{letter * 30}" for letter in "ghijklmno"]
-    key, advice = "-----BEGIN PRIVATE KEY-----\n{}\n-----END PRIVATE KEY-----", prose(99, 40) + " password: {}"
-    texts = [key.format(secret) for secret in secrets[:7]] + [advice.format(secret[::-1]) for secret in secrets[7:]]
-    docs = as_documents(spark, [(number, f"{prose(number, 150)}\n{text}") for number, text in enumerate(texts)])
-    for _, apply in corpus_pipeline.STAGES[:-1]:
-        docs = stage(apply(spark, docs, "unused"))
-        written = [row.text for row in docs.collect()]
-        assert len(written) == len(texts)
-        assert not any(secret[-20:] in text for secret in secrets for text in written)
+def test_no_secret_is_packed_because_its_context_was_cut_away(spark, tmp_path):
+    key, advice = "-----BEGIN PRIVATE KEY-----\n{}\n-----END PRIVATE KEY-----", prose(99, 40) + " password: "
+    given = ["\n" + key.format(letter * 40) for letter in "ghijklm"] + [f"({advice}made-up-1)", f"[{advice}made-up-2]"]
+    cleaned = ["\n[REDACTED]"] * 7 + [f"({advice}[REDACTED])", "[]"]
+    rows, expected = ([(n, prose(n, 150) + end) for n, end in enumerate(ends)] for ends in (given, cleaned))
+    as_documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    assert_packed(corpus_pipeline.run(spark, str(tmp_path)), dict(expected))
 
 
 @pytest.mark.parametrize("rows, kept", [([], set()), ([(1, "too short")], set()), (odd_documents(), {4, 5, 6, None})])
