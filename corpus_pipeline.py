@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tallybrook.llm.corpus import read_table
 from tallybrook.llm.near_dedup import drop_near_duplicates
 from tallybrook.llm.packing import pack_documents, unpack_pieces
-from tallybrook.llm.quality_rules import apply_quality_rules
+from tallybrook.llm.quality_rules import Limits, apply_quality_rules
 from tallybrook.llm.queries import PACKING_TOKENIZER, tokenizer_file
-from tallybrook.llm.secret_scan import redact_secrets
+from tallybrook.llm.secret_scan import DEFAULT_RULES, KEY_MARKER, redact_secrets
 from tallybrook.llm.suffix_dedup import remove_repeats
 from tallybrook.session import stage
 
@@ -22,10 +22,10 @@ from tallybrook.session import stage
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove each source's boilerplate lines, and drop short, repetitive and depleted documents.
 
-    Credentials are masked first: cutting text can remove the words by which they are recognized, and no copy that
-    the pipeline writes should hold them. Null and empty texts are dropped; repeated rows share one verdict.
+    The lines around a private key stay, or the scan would miss it. Null and empty texts are dropped, and repeated
+    rows share one verdict.
     """
-    return apply_quality_rules(redact_secrets(docs))
+    return apply_quality_rules(docs, limits=Limits(spared_lines=KEY_MARKER))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,12 +37,15 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def suffix_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every string of 100 bytes that occurred earlier, by id and then by position. Null text stays null."""
-    return remove_repeats(docs)
+    """Cut out every string of 100 bytes that occurred earlier, by id and then by position. Null text stays null.
+
+    A credential that a cut touches goes as a whole, since the scan would not recognize its remains.
+    """
+    return remove_repeats(docs, units=[rule.pattern for rule in DEFAULT_RULES])
 
 
 def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask credentials, also those that only the cuts have put together. Every row stays, and null text stays null."""
+    """Mask credentials. Every row stays, and null text stays null."""
     return redact_secrets(docs)
 
 
