@@ -7,6 +7,8 @@ an empty table into an empty one.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybrook.llm.corpus import read_table
@@ -16,7 +18,8 @@ from tallybrook.llm.quality_rules import Limits, apply_quality_rules
 from tallybrook.llm.queries import PACKING_TOKENIZER, tokenizer_file
 from tallybrook.llm.secret_scan import DEFAULT_RULES, KEY_MARKER, redact_secrets
 from tallybrook.llm.suffix_dedup import remove_repeats
-from tallybrook.session import stage
+from tallybrook.session import fresh_folder
+from tallybrook.sources.files import Folder
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,9 +69,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table `documents`, writing each result as Parquet to the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the table `documents`, writing each result as Parquet under `output`.
+
+    A run with the same `output` resumes after the last stage that finished. By default it is a new shared folder.
+    """
+    docs, folder = read_table(spark, sf_dir, "documents"), Folder(spark, output or fresh_folder(spark))
+    for name, apply in STAGES:
+        note = f"{name}.finished"
+        if not folder.exists(note):
+            attempt = f"{name}-{uuid.uuid4().hex[:8]}"
+            apply(spark, docs, sf_dir).write.parquet(folder.path(attempt))
+            folder.create_text(note, attempt)
+        docs = spark.read.parquet(folder.path(folder.read_text(note)))
     return docs
