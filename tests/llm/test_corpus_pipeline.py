@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from itertools import groupby
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -62,3 +63,15 @@ def test_no_secret_is_packed_because_its_context_was_cut_away(spark, tmp_path):
 def test_the_whole_run_on_odd_and_empty_tables(spark, tmp_path, rows, kept):
     with_clashing_columns(as_documents(spark, rows)).write.parquet(str(tmp_path / "documents.parquet"))
     assert {piece.doc_id for piece in corpus_pipeline.run(spark, str(tmp_path)).collect()} == kept
+
+
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    documents = as_documents(spark, [(1, "kept"), (2, "dropped")])
+    documents.write.parquet(str(tmp_path / "documents.parquet"))
+    first, failing = Mock(return_value=documents.where("doc_id = 1")), Mock(side_effect=RuntimeError)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", failing)])
+    with pytest.raises(RuntimeError):
+        corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"))
+    corpus_pipeline.STAGES[1] = ("second", lambda spark, docs, folder: docs)
+    assert [row.text for row in corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out")).collect()] == ["kept"]
+    assert first.call_count == 1
