@@ -8,6 +8,8 @@ One suffix array over a whole corpus fits no task, so the suffixes are divided b
 3. Each shard takes its passages in corpus order, batch after batch, into a logarithmic family of suffix arrays,
    which reports the repeated windows. Hashes only route; bytes decide.
 4. The repeats go back to their bundles and are cut out.
+
+For a corpus that arrives over time, `suffix_index` keeps the levels from one run to the next.
 """
 
 from __future__ import annotations
@@ -35,7 +37,7 @@ _COUNTS = "bundle bigint, anchor bigint, windows bigint, places bigint"
 # A row without `passage` is a stretch that its bundle already knows to be a repeat.
 _PASSAGES = """shard bigint, bundle bigint, doc_id bigint, start bigint, size bigint,
     slices bigint, slice bigint, passage binary"""
-_REPEATS = "bundle bigint, start bigint, end bigint"
+REPEATS = "bundle bigint, start bigint, end bigint"
 _CUTS = "spans array<struct<start: bigint, end: bigint>>, remaining binary, trimmed string"
 
 
@@ -78,6 +80,19 @@ def _merged(starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray) -> tuple[
     return starts[opens], reach[np.roll(opens, -1)]
 
 
+def _stretches(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    text = data.tobytes()
+    return pa.array([text[start:end] for start, end in zip(starts.tolist(), ends.tolist())], pa.binary())
+
+
+def placed_repeats(passages: pa.Table, offsets: np.ndarray, found: np.ndarray, length: int) -> pa.Table:
+    """The stretches of their bundles that the windows `found` cover, in `passages` that are laid out at `offsets`."""
+    starts, ends = _merged(found, found + length, offsets)
+    owner = offsets.searchsorted(starts, "right") - 1
+    shift = (passages["start"].to_numpy() - offsets[:-1])[owner]
+    return pa.table({"bundle": passages["bundle"].take(owner), "start": starts + shift, "end": ends + shift})
+
+
 def _count_anchors(bundle: pa.Table, length: int) -> pa.Table:
     passages = find_passages(*flat_bytes(_in_corpus_order(bundle).field("text")), length)
     anchors, kinds = np.unique(passages.anchors, return_inverse=True)
@@ -96,8 +111,8 @@ def _deal_passages(bundle: pa.Table, recurring: pa.Table, length: int, shards: i
     anchors, starts, windows, _ = find_passages(data, offsets, length)
     slices = recurring["slices"].take(pc.index_in(anchors, contiguous(recurring["anchor"]))).fill_null(0).to_numpy()
     anchors, starts, windows, slices = (values[slices > 0] for values in (anchors, starts, windows, slices))
-    ends, text = starts + windows + length - 1, data.tobytes()
-    passages = pa.array([text[start:end] for start, end in zip(starts.tolist(), ends.tolist())], pa.binary())
+    ends = starts + windows + length - 1
+    passages = _stretches(data, starts, ends)
     first = _first_of_their_kind(passages)
 
     hot = np.flatnonzero(first & (slices > 1))
@@ -133,13 +148,8 @@ def _scan_shard(shard: pa.Table, length: int, batch_windows: int) -> pa.Table:
     for at in range(0, len(positions), batch_windows):
         repeated[levels.add(positions[at : at + batch_windows])] = True
 
-    found = np.flatnonzero(repeated)
-    starts, ends = _merged(found, found + length, offsets)
-    owner = offsets.searchsorted(starts, "right") - 1
-    shift = (distinct["start"].to_numpy() - offsets[:-1])[owner]
-    repeats = {"bundle": distinct["bundle"].take(owner), "start": starts + shift, "end": ends + shift}
     whole = {"bundle": copies["bundle"], "start": copies["start"], "end": pc.add(copies["start"], copies["size"])}
-    return pa.concat_tables([pa.table(repeats), pa.table(whole)])
+    return pa.concat_tables([placed_repeats(distinct, offsets, np.flatnonzero(repeated), length), pa.table(whole)])
 
 
 def _between(text: bytes, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
@@ -174,6 +184,67 @@ def _cut_out(bundle: pa.Table, repeats: pa.Table, units: Sequence[str]) -> pa.Ta
     return pa.table(columns, names=["document", "spans", "remaining", "trimmed"])
 
 
+def _list_passages(bundle: pa.Table, length: int) -> pa.Table:
+    data, offsets = flat_bytes(_in_corpus_order(bundle).field("text"))
+    anchors, starts, windows, _ = find_passages(data, offsets, length)
+    number = pa.repeat(bundle["bundle"][0], len(anchors))
+    passages = _stretches(data, starts, starts + windows + length - 1)
+    return pa.table({"bundle": number, "start": starts, "anchor": anchors, "passage": passages})
+
+
+class Bundles:
+    """Documents dealt into bundles. A place in them is a `bundle` and a `start` among its bytes."""
+
+    def __init__(self, documents: DataFrame, length: int, sizes: Sizes):
+        if length not in WINDOW_LENGTHS:
+            raise ValueError(f"length must lie in {WINDOW_LENGTHS}.")
+        rows = boxed(documents)
+        total = rows.agg(F.sum(F.octet_length("document.text"))).first()[0] or 0
+        bundles, self._shards = (
+            max(math.ceil(total / size), 2 * parallelism(rows.sparkSession))
+            for size in (sizes.bundle_bytes, sizes.shard_windows)
+        )
+        bundled = rows.selectExpr("*", f"pmod(xxhash64(document.doc_id), {bundles}) AS bundle").repartition("bundle")
+        self._groups, self._schema, self._length, self._sizes = bundled.groupBy("bundle"), rows.schema, length, sizes
+
+    def passages(self) -> DataFrame:
+        """Every `passage` with its place and its `anchor`."""
+        length, schema = self._length, "bundle bigint, start bigint, anchor bigint, passage binary"
+        return self._groups.applyInArrow(lambda bundle: _list_passages(bundle, length), schema)
+
+    def repeats(self) -> DataFrame:
+        """The place and `end` of stretches that together cover all that the documents repeat of themselves."""
+        length, sizes, shards = self._length, self._sizes, self._shards
+        counts = self._groups.applyInArrow(lambda bundle: _count_anchors(bundle, length), _COUNTS)
+        recurring = counts.selectExpr(
+            "bundle",
+            "anchor",
+            f"least(ceil(sum(windows) OVER (PARTITION BY anchor) / {sizes.slice_windows}), {shards}) AS slices",
+            "sum(places) OVER (PARTITION BY anchor) AS places",
+        ).where("places > 1")
+        passages = self._groups.cogroup(recurring.drop("places").groupBy("bundle")).applyInArrow(
+            lambda bundle, anchors: _deal_passages(bundle, anchors, length, shards), _PASSAGES
+        )
+        return passages.groupBy("shard").applyInArrow(
+            lambda shard: _scan_shard(shard, length, sizes.batch_windows), REPEATS
+        )
+
+    def cut(self, repeats: DataFrame, units: Sequence[str]) -> DataFrame:
+        """The documents without the stretches `repeats`, in the columns of `find_repeats`."""
+        schema = StructType([*self._schema, *StructType.fromDDL(_CUTS)])
+        cut = self._groups.cogroup(repeats.groupBy("bundle")).applyInArrow(
+            lambda bundle, found: _cut_out(bundle, found, units), schema
+        )
+        return cut.selectExpr(
+            "document.doc_id",
+            "bigint(coalesce(octet_length(document.text), 0)) AS n_bytes",
+            "spans",
+            "coalesce(remaining, binary(document.text), X'') AS remaining",
+            "coalesce(trimmed, document.text, '') AS text",
+            "document",
+        )
+
+
 def find_repeats(
     documents: DataFrame, length: int = 100, sizes: Sizes = Sizes(), units: Sequence[str] = ()
 ) -> DataFrame:
@@ -188,46 +259,17 @@ def find_repeats(
     their text, so the second of two equal rows is a repeat. A text of any length is searched whole, and an empty
     table gives an empty one.
     """
-    if length not in WINDOW_LENGTHS:
-        raise ValueError(f"length must lie in {WINDOW_LENGTHS}.")
-    rows = boxed(documents)
-    total = rows.agg(F.sum(F.octet_length("document.text"))).first()[0] or 0
-    bundles, shards = (
-        max(math.ceil(total / size), 2 * parallelism(rows.sparkSession))
-        for size in (sizes.bundle_bytes, sizes.shard_windows)
-    )
-    bundled = rows.selectExpr("*", f"pmod(xxhash64(document.doc_id), {bundles}) AS bundle").repartition("bundle")
-    by_bundle = bundled.groupBy("bundle")
-
-    counts = by_bundle.applyInArrow(lambda bundle: _count_anchors(bundle, length), _COUNTS)
-    recurring = counts.selectExpr(
-        "bundle",
-        "anchor",
-        f"least(ceil(sum(windows) OVER (PARTITION BY anchor) / {sizes.slice_windows}), {shards}) AS slices",
-        "sum(places) OVER (PARTITION BY anchor) AS places",
-    ).where("places > 1")
-    passages = by_bundle.cogroup(recurring.drop("places").groupBy("bundle")).applyInArrow(
-        lambda bundle, anchors: _deal_passages(bundle, anchors, length, shards), _PASSAGES
-    )
-    repeats = passages.groupBy("shard").applyInArrow(
-        lambda shard: _scan_shard(shard, length, sizes.batch_windows), _REPEATS
-    )
-    cut = by_bundle.cogroup(repeats.groupBy("bundle")).applyInArrow(
-        lambda bundle, found: _cut_out(bundle, found, units), StructType([*rows.schema, *StructType.fromDDL(_CUTS)])
-    )
-    return cut.selectExpr(
-        "document.doc_id",
-        "bigint(coalesce(octet_length(document.text), 0)) AS n_bytes",
-        "spans",
-        "coalesce(remaining, binary(document.text), X'') AS remaining",
-        "coalesce(trimmed, document.text, '') AS text",
-        "document",
-    )
+    bundles = Bundles(documents, length, sizes)
+    return bundles.cut(bundles.repeats(), units)
+
+
+def trimmed_documents(found: DataFrame) -> DataFrame:
+    """The documents behind a result of `find_repeats` with their new texts, unless nothing is left of them."""
+    return unboxed(found.where("text != '' OR n_bytes = 0"), F.col("text"))
 
 
 def remove_repeats(
     documents: DataFrame, length: int = 100, sizes: Sizes = Sizes(), units: Sequence[str] = ()
 ) -> DataFrame:
     """`documents` without the repeats that `find_repeats` reports, and without those that were nothing else."""
-    found = find_repeats(documents, length, sizes, units)
-    return unboxed(found.where("text != '' OR n_bytes = 0"), F.col("text"))
+    return trimmed_documents(find_repeats(documents, length, sizes, units))

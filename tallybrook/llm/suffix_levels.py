@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 import numpy as np
 
 from tallybrook.llm.arrays import opens_run, overlapping
@@ -16,9 +19,9 @@ class SuffixLevels:
     to a power of two, so there are logarithmically many and a suffix is merged logarithmically often.
     """
 
-    def __init__(self, text: np.ndarray, length: int):
+    def __init__(self, text: np.ndarray, length: int, levels: Sequence[np.ndarray] = ()):
         self._suffixes = overlapping(text, f"S{length}")
-        self.levels: list[np.ndarray] = []
+        self.levels = list(levels)
 
     def _merge_scan(self, suffixes: np.ndarray, level: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where each of the sorted `suffixes` belongs in a level, and whether the level holds it.
@@ -34,17 +37,32 @@ class SuffixLevels:
             places[reached], known[reached] = first + within, block[within] == suffixes[reached]
         return places, known
 
-    def add(self, positions: np.ndarray) -> np.ndarray:
-        """Take in a batch of positions, earliest first. Returns those whose suffix began at an earlier one."""
+    def _scan_batch(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The suffix array of a batch, its suffixes, and whether some level holds each."""
         suffix_array = positions[self._suffixes[positions].argsort(kind="stable")]
-        suffixes = self._suffixes[suffix_array]
-        new = opens_run(suffixes)
+        suffixes, known = self._suffixes[suffix_array], np.zeros(len(positions), bool)
         for level in self.levels:
-            new &= ~self._merge_scan(suffixes, level)[1]
+            known |= self._merge_scan(suffixes, level)[1]
+        return suffix_array, suffixes, known
+
+    def _merge(self, newer: np.ndarray, older: np.ndarray) -> np.ndarray:
+        return np.insert(older, self._merge_scan(self._suffixes[newer], older)[0], newer)
 
+    def known(self, positions: np.ndarray) -> np.ndarray:
+        """Those of a batch of positions whose suffix a level holds. The batch is not taken in."""
+        suffix_array, _, known = self._scan_batch(positions)
+        return suffix_array[known]
+
+    def add(self, positions: np.ndarray) -> np.ndarray:
+        """Take in a batch of positions, earliest first. Returns those whose suffix began at an earlier one."""
+        suffix_array, suffixes, known = self._scan_batch(positions)
+        new = opens_run(suffixes) & ~known
         merged = suffix_array[new]
         while self.levels and len(self.levels[-1]).bit_length() <= len(merged).bit_length():
-            older = self.levels.pop()
-            merged = np.insert(older, self._merge_scan(self._suffixes[merged], older)[0], merged)
+            merged = self._merge(merged, self.levels.pop())
         self.levels.append(merged)
         return suffix_array[~new]
+
+    def as_one(self) -> np.ndarray:
+        """All levels merged into one suffix array."""
+        return reduce(self._merge, reversed(self.levels), np.empty(0, np.int64))

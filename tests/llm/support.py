@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections.abc import Iterable
 
 import pyarrow as pa
@@ -55,3 +56,18 @@ def odd_documents() -> list[tuple[int | None, str | None]]:
         (-(2**63), "x" * 50_000),
         (2**63 - 1, "nul\x00byte no break é \U0001f600 <|endoftext|> It's İ ΟΔΟΣ \x1c\x85 "),
     ]
+
+
+def repeats_by_brute_force(rows, length: int, seen: set[bytes] | None = None) -> list[tuple]:
+    """(doc_id, removed runs, remaining bytes) of each row. `seen` gathers the strings of several calls."""
+    seen, result = set() if seen is None else seen, []
+    for doc_id, text in sorted(rows, key=lambda row: (row[0] is None, row[0] or 0, (row[1] or "").encode())):
+        data = (text or "").encode()
+        removed = bytearray(len(data))
+        for start in range(len(data) - length + 1):
+            if data[start : start + length] in seen:
+                removed[start : start + length] = b"x" * length
+            seen.add(data[start : start + length])
+        runs = tuple(run.span() for run in re.finditer(b"x+", removed))
+        result.append((doc_id, runs, bytes(byte for byte, gone in zip(data, removed) if not gone)))
+    return result

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import hashlib
 import random
-import re
 from collections import Counter
 
 import numpy as np
@@ -19,22 +18,7 @@ from tallybrook.llm.corpus import read_table
 from tallybrook.llm.queries import repeated_substrings
 from tallybrook.llm.suffix_dedup import Sizes, find_repeats, remove_repeats
 from tallybrook.llm.suffix_levels import SuffixLevels
-from tests.llm.support import corpus, odd_documents, prose, with_clashing_columns
-
-
-def brute_force(rows, length: int) -> list[tuple]:
-    """(doc_id, removed runs, remaining bytes) of each row."""
-    seen, result = set(), []
-    for doc_id, text in sorted(rows, key=lambda row: (row[0] is None, row[0] or 0, (row[1] or "").encode())):
-        data = (text or "").encode()
-        removed = bytearray(len(data))
-        for start in range(len(data) - length + 1):
-            if data[start : start + length] in seen:
-                removed[start : start + length] = b"x" * length
-            seen.add(data[start : start + length])
-        runs = tuple(run.span() for run in re.finditer(b"x+", removed))
-        result.append((doc_id, runs, bytes(byte for byte, gone in zip(data, removed) if not gone)))
-    return result
+from tests.llm.support import corpus, odd_documents, prose, repeats_by_brute_force, with_clashing_columns
 
 
 def found_in(spark, rows, length: int, sizes: Sizes) -> Counter:
@@ -81,7 +65,7 @@ def test_odd_rows_overlaps_and_the_exact_length(spark):
         (45, "y" * 101),
         (46, prose(4, 60_000)[200_000:200_300]),
     ]
-    assert found_in(spark, rows, 100, Sizes()) == Counter(brute_force(rows, 100))
+    assert found_in(spark, rows, 100, Sizes()) == Counter(repeats_by_brute_force(rows, 100))
 
 
 def test_hot_passages_and_small_shards_give_the_same_result(spark):
@@ -89,7 +73,7 @@ def test_hot_passages_and_small_shards_give_the_same_result(spark):
     rows = [(number, f"{prose(number % 70, 3)} {line} {prose(number % 50, 3)} {passage}") for number in range(300)]
     rows += [(1000 + number, "".join(draw.choices(["ab", "ab", "ab", "c"], k=150))) for number in range(30)]
     sizes = Sizes(bundle_bytes=10_000, shard_windows=5000, slice_windows=300, batch_windows=64)
-    assert found_in(spark, rows, 50, sizes) == Counter(brute_force(rows, 50))
+    assert found_in(spark, rows, 50, sizes) == Counter(repeats_by_brute_force(rows, 50))
 
 
 def test_removal_leaves_whole_characters_and_drops_emptied_documents(spark):
@@ -118,7 +102,7 @@ def test_the_sample_tables_equal_brute_force_and_are_shuffled_once(spark, data_d
     found = repeated_substrings(spark, source)
     assert sorted(found.collect()) == [
         (doc_id, len(rest) + removed, removed, len(runs), hashlib.sha256(rest).hexdigest())
-        for doc_id, runs, rest in brute_force(rows, 100)
+        for doc_id, runs, rest in repeats_by_brute_force(rows, 100)
         for removed in [sum(end - start for start, end in runs)]
     ]
     found.explain()
