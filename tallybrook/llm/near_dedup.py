@@ -6,7 +6,8 @@ is one edge per member and settles plain groups of near copies, however large.
 A star alone would lose links between members that are unlike the hub. So the nodes of buckets that still span several
 components are dealt into new buckets by their rarest shingles, which loses no link (prefix filtering: Xiao, Wang, Lin
 and Yu, 2008). Texts that merely share a template, or stray far from a common original, drop out there. Further stars
-settle the rest, and only ever pair members of different components.
+settle the rest, and only ever pair members of different components. Refuted pairs are remembered, so no two sets are
+compared twice.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from tallybrook.llm.corpus import boxed, ids_and_texts
 from tallybrook.llm.minhash import band_buckets, band_width, shingle_sets, signatures
 from tallybrook.llm.tasks import map_column
 from tallybrook.operators.components import connected_components
-from tallybrook.operators.joins import lookup
+from tallybrook.operators.joins import lookup, sliced_join
 from tallybrook.operators.keyed import top_per_key
 from tallybrook.session import materialize
 
@@ -129,27 +130,37 @@ def _with_turns(members: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _confirmed_links(hubs: DataFrame, members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The edges from hubs to the members of their buckets that the full sets bear out."""
-    hubs = hubs.selectExpr("bucket", "struct(node, n_shingles, shareable, leader) AS hub")
-    edges = (
-        lookup(members, hubs, "bucket", "inner")
-        .where("leader != hub.leader")
+def _as_hubs(members: DataFrame) -> DataFrame:
+    return members.selectExpr("bucket", "struct(node, n_shingles, shareable, leader) AS hub")
+
+
+def _star_edges(meetings: DataFrame, percent: int) -> DataFrame:
+    """The distinct pairs (a, b) of a member and its `hub` that could join two components."""
+    return (
+        meetings.where("leader != hub.leader")
         .where(f"{100 + percent} * least(shareable, hub.shareable) >= {percent} * (n_shingles + hub.n_shingles)")
         .selectExpr("least(hub.node, node) AS a", "greatest(hub.node, node) AS b")
         .distinct()
     )
+
+
+def _confirm(edges: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The edges that the full sets bear out, and those that they refute."""
     for end in ("a", "b"):
         edges = lookup(edges, sets.selectExpr(f"node AS {end}", f"shingles AS {end}_set"), end, "inner")
     shared = "bigint(size(array_intersect(a_set, b_set)))"
-    return edges.where(f"{100 + percent} * {shared} >= {percent}L * (size(a_set) + size(b_set))").select("a", "b")
+    is_link = f"{100 + percent} * {shared} >= {percent}L * (size(a_set) + size(b_set)) AS is_link"
+    judged = materialize(edges.selectExpr("a", "b", is_link))
+    return judged.where("is_link").select("a", "b"), judged.where("NOT is_link").select("a", "b")
 
 
 def _component_leaders(nodes: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """(node, leader) for each linked node; the nodes of a component have the same leader."""
     percent, members = likeness.percent, materialize(_band_members(nodes))
     sets = materialize(_full_sets(texts, members, likeness.words))
-    leaders = materialize(connected_components(_confirmed_links(members.where("is_hub"), members, sets, percent)))
+    stars = lookup(members, _as_hubs(members.where("is_hub")), "bucket", "inner")
+    links, refuted = _confirm(_star_edges(stars, percent), sets, percent)
+    leaders = materialize(connected_components(links))
 
     spokes = _with_leaders(members.where("NOT is_hub").select("bucket", "node"), leaders)
     unsettled = lookup(spokes, _spanning(spokes), "bucket", "left_semi").select("node", "leader").distinct()
@@ -162,7 +173,9 @@ def _component_leaders(nodes: DataFrame, texts: DataFrame, likeness: Likeness) -
         remaining = members.where(members.waiting > hubs)
         central = top_per_key(remaining, "bucket", [F.expr("-shareable / n_shingles"), "node"], hubs).drop("rank")
         centres = members.where(members.due & (members.waiting <= hubs)).union(central)
-        leaders = materialize(connected_components(_confirmed_links(centres, members, sets, percent).union(leaders)))
+        edges = _star_edges(sliced_join(members, _as_hubs(centres), "bucket"), percent)
+        links, misses = _confirm(edges.join(refuted, ["a", "b"], "left_anti"), sets, percent)
+        leaders, refuted = materialize(connected_components(links.union(leaders))), refuted.union(misses)
         members, hubs = _with_leaders(remaining.drop("waiting", "due"), leaders), hubs * HUB_GROWTH
     return leaders
 

@@ -71,18 +71,35 @@ def test_members_that_are_unlike_their_hub_still_meet(spark):
 def test_documents_that_only_share_a_template_are_not_compared_pair_by_pair(spark, monkeypatch):
     rows = [(number, f"{numbered(0, 100)} {numbered(200 * number, 200 * number + 12)}") for number in range(1, 1000)]
     rows += [(1000, rows[500][1] + " more"), (1001, rows[700][1] + " more")]
-    counts, confirm = [], near_dedup._confirmed_links
+    counts, as_hubs = [], near_dedup._as_hubs
 
-    def count_hubs(hubs, *arguments):
+    def count_hubs(hubs):
         counts.append(hubs.select("node").distinct().count())
-        return confirm(hubs, *arguments)
+        return as_hubs(hubs)
 
-    monkeypatch.setattr(near_dedup, "_confirmed_links", count_hubs)
+    monkeypatch.setattr(near_dedup, "_as_hubs", count_hubs)
     found = near_duplicate_groups(corpus(spark, rows), Likeness(words=3, percent=85)).where("NOT kept")
     assert sorted((row.doc_id, row.component_id) for row in found.collect()) == [(1000, 501), (1001, 701)]
     assert sum(counts) < 30
 
 
+def test_no_pair_of_variants_near_the_threshold_is_compared_twice(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "HUB_GROWTH", 3)
+    draw, base = random.Random(2), numbered(0, 120).split()
+    changed = [set(draw.sample(range(2, 118, 3), 4)) for _ in range(200)]
+    rows = list(enumerate(" ".join(word + "x" * (at in some) for at, word in enumerate(base)) for some in changed))
+    passes, confirm = [], near_dedup._confirm
+
+    def note_pairs(edges, *arguments):
+        passes.append(edges.collect())
+        return confirm(edges, *arguments)
+
+    monkeypatch.setattr(near_dedup, "_confirm", note_pairs)
+    found = near_duplicate_groups(corpus(spark, rows), Likeness(words=3, percent=85))
+    assert sorted(found.collect()) == brute_force(rows, 3, 85)
+    assert len(passes) > 2 and set(Counter(pair for pairs in passes for pair in pairs).values()) == {1}
+
+
 def test_one_row_of_each_group_stays_among_odd_rows(spark):
     copies = [(10, prose(6, 40).upper().lower()), (11, prose(7, 40) + " more"), (None, prose(6, 40))]
     documents = with_clashing_columns(corpus(spark, odd_documents() + copies))
