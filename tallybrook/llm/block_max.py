@@ -16,6 +16,23 @@ NO_SCORE = -np.iinfo(np.int64).max
 OVERFLOW = np.iinfo(np.int64).max - 1
 
 
+def _exact_type(queries: np.ndarray, vectors: np.ndarray) -> type:
+    """Doubles multiply fastest, and are exact while no sum can pass 2^53."""
+    ours, theirs = (max(int(side.max(initial=0)), -int(side.min(initial=0))) for side in (queries, vectors))
+    return float if ours * theirs * queries.shape[1] < 2**53 else object
+
+
+def _as_scores(products: np.ndarray) -> np.ndarray:
+    return products.clip(-OVERFLOW, OVERFLOW).astype(np.int64)
+
+
+def score_bounds(queries: np.ndarray, maxima: np.ndarray, minima: np.ndarray) -> np.ndarray:
+    """By (query, range of vectors), the most that the query can score there, given each term's extremes."""
+    weights, extremes = np.hstack([np.maximum(queries, 0), np.minimum(queries, 0)]), np.hstack([maxima, minima])
+    exact = _exact_type(weights, extremes)
+    return _as_scores(weights.astype(exact) @ extremes.T.astype(exact))
+
+
 def _visits(bounds: np.ndarray, kth_scores: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Yield (block, queries) while the caller raises `kth_scores`, until each query's bounds fall below its own.
 
@@ -44,27 +61,27 @@ class BlockIndex:
         self._maxima, self._minima = np.maximum.reduceat(vectors, firsts), np.minimum.reduceat(vectors, firsts)
         self.blocks_scored = 0
 
-    def _exact_type(self, queries: np.ndarray) -> type:
-        """Doubles multiply fastest, and are exact while no sum can pass 2^53."""
-        ours, theirs = (max(int(side.max(initial=0)), -int(side.min(initial=0))) for side in (queries, self._forward))
-        return float if ours * theirs * queries.shape[1] < 2**53 else object
+    def search(
+        self, query_ids: np.ndarray, queries: np.ndarray, k: int, floors: np.ndarray | int = NO_SCORE
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """For each query, the ids and scores of its `k` best vectors but its own; unused places have `NO_SCORE`.
 
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """For each query, the ids and scores of its `k` best vectors but its own; unused places have `NO_SCORE`."""
-        exact = self._exact_type(queries)
+        Scores below a query's floor, its kth score from elsewhere, are neither sought nor returned.
+        """
+        bounds, exact = score_bounds(queries, self._maxima, self._minima), _exact_type(queries, self._forward)
         queries, forward = queries.astype(exact), self._forward.astype(exact)
-        bounds = np.maximum(queries, 0) @ self._maxima.T.astype(exact)
-        bounds += np.minimum(queries, 0) @ self._minima.T.astype(exact)
         best_ids, best = np.zeros((len(queries), k), np.int64), np.full((len(queries), k), NO_SCORE)
-        for block, visitors in _visits(bounds, best[:, -1]):
+        kth_scores = np.full(len(queries), floors)
+        for block, visitors in _visits(bounds, kth_scores):
             self.blocks_scored += len(visitors)
             rows = slice(block * self._block_size, (block + 1) * self._block_size)
-            scores = (queries[visitors] @ forward[rows].T).clip(-OVERFLOW, OVERFLOW).astype(np.int64)
+            scores = _as_scores(queries[visitors] @ forward[rows].T)
             scores[query_ids[visitors, None] == self._ids[rows]] = NO_SCORE
-            gaining = scores.max(axis=1) >= best[visitors, -1]
+            gaining = scores.max(axis=1) >= kth_scores[visitors]
             visitors = visitors[gaining]
             scores = np.hstack([best[visitors], scores[gaining]])
             ids = np.hstack([best_ids[visitors], np.tile(self._ids[rows], (len(visitors), 1))])
             top = np.lexsort((ids, -scores))[:, :k]
             best_ids[visitors], best[visitors] = np.take_along_axis(ids, top, 1), np.take_along_axis(scores, top, 1)
-        return best_ids, best
+            kth_scores[visitors] = np.maximum(kth_scores[visitors], best[visitors, -1])
+        return best_ids, np.where(best >= kth_scores[:, None], best, NO_SCORE)

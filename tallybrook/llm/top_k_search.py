@@ -1,12 +1,20 @@
 """Exact top-k search by inner product for a large set of queries.
 
-The vectors are divided into shards and the queries into groups, and each group meets each shard in a tile of
-bounded size. Nothing is broadcast, so both sides may grow; copies of one vector spread like any other rows.
+The vectors lie in shards of consecutive ids, which are pruned just as the blocks within them are (see `block_max`):
+
+1. A table holds each shard's term maxima and minima. From it every query learns which shard promises the most.
+2. The query searches that shard. Its kth score there is a floor for the final one.
+3. It goes on only to the shards whose bound reaches its floor, and skips their blocks that fall below it.
+
+Queries meet vectors and bounds in tiles of limited size, so both sides may grow, and a shard that all queries want
+is copied for each group of them. Pruning needs vectors that are alike within id ranges; the result is exact anyway.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +22,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybrook.llm.arrays import contiguous, opens_run
-from tallybrook.llm.block_max import NO_SCORE, OVERFLOW, BlockIndex
-from tallybrook.session import parallelism
+from tallybrook.llm.arrays import contiguous, list_column, offsets_of, opens_run
+from tallybrook.llm.block_max import NO_SCORE, OVERFLOW, BlockIndex, score_bounds
+from tallybrook.operators.joins import lookup
+from tallybrook.operators.keyed import last_per_key, top_per_key
+from tallybrook.session import materialize, parallelism, stage
+
+# A group of queries meets the bounds of so many shards at a time.
+BOUNDS_PER_TILE = 1024
 
 
 def quantize(embedding: Column, scale: int) -> Column:
@@ -30,26 +43,107 @@ def _scorable(rows: DataFrame) -> DataFrame:
     return rows.where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
 
 
-def _matrix(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids, ascending, and the least vector of each, filled up with zeros."""
-    vectors = contiguous(rows["vector"])
-    table = np.zeros((len(rows), 1 + width), np.int64)
-    table[:, 0] = rows["vec_id"]
-    table[:, 1:][np.arange(width) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten()
-    table = table[np.lexsort(table.T[::-1])]
-    table = table[opens_run(table[:, 0])]
-    return table[:, 0], table[:, 1:]
+def _width(*columns: pa.ChunkedArray) -> int:
+    return max(pc.max(pc.list_value_length(column)).as_py() or 0 for column in columns)
+
+
+def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
+    """The lists of a column, filled up with zeros."""
+    lists, matrix = contiguous(column), np.zeros((len(column), width), np.int64)
+    matrix[np.arange(width) < lists.value_lengths().to_numpy()[:, None]] = lists.flatten()
+    return matrix
+
+
+def _distinct(rows: pa.Table, width: int) -> tuple[pa.Table, np.ndarray]:
+    """The row with the least vector of each id, by ascending id, and the matrix of those vectors."""
+    ids, matrix = rows["vec_id"].to_numpy(), _matrix(rows["vector"], width)
+    order = np.lexsort((*matrix.T[::-1], ids))
+    chosen = order[opens_run(ids[order])]
+    return rows.take(chosen), matrix[chosen]
+
+
+def _extremes(shard: pa.Table) -> pa.Table:
+    width = _width(shard["vector"])
+    vectors = _matrix(shard["vector"], width)
+    maxima, minima = (list_column(values, [0, width]) for values in (vectors.max(axis=0), vectors.min(axis=0)))
+    return pa.table({"shard": shard["shard"][:1], "maxima": maxima, "minima": minima})
+
+
+def _bounded(queries: pa.Table, shards: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """The distinct queries, and their bounds by (query, shard)."""
+    width = _width(queries["vector"], shards["maxima"])
+    queries, weights = _distinct(queries, width)
+    return queries, score_bounds(weights, _matrix(shards["maxima"], width), _matrix(shards["minima"], width))
+
+
+def _best_shards(queries: pa.Table, shards: pa.Table) -> pa.Table:
+    shards = shards.sort_by("shard")
+    queries, bounds = _bounded(queries, shards)
+    rows, columns = np.nonzero(bounds == bounds.max(axis=1, initial=NO_SCORE, keepdims=True))
+    rows, columns = rows[first := opens_run(rows)], columns[first]
+    best = queries.take(rows).append_column("shard", shards["shard"].take(columns))
+    return best.append_column("bound", pa.array(bounds[rows, columns]))
+
+
+def _open_shards(queries: pa.Table, shards: pa.Table) -> pa.Table:
+    queries, bounds = _bounded(queries, shards)
+    numbers = shards["shard"].to_numpy()
+    is_open = (bounds >= queries["floor"].to_numpy()[:, None]) & (numbers != queries["shard"].to_numpy()[:, None])
+    return queries.append_column("open", list_column(numbers[is_open.nonzero()[1]], offsets_of(is_open.sum(axis=1))))
 
 
 def _search_tile(queries: pa.Table, vectors: pa.Table, k: int, block_size: int) -> pa.Table:
-    names = ["query_id", "vec_id", "score"]
-    if not len(queries) or not len(vectors):
-        return pa.table([np.empty(0, np.int64)] * 3, names=names)
-    width = max(pc.max(pc.list_value_length(side["vector"])).as_py() for side in (queries, vectors))
-    query_ids, weights = _matrix(queries, width)
-    ids, scores = BlockIndex(*_matrix(vectors, width), block_size).search(query_ids, weights, k)
+    width = _width(queries["vector"], vectors["vector"])
+    (queries, weights), (vectors, forward) = _distinct(queries, width), _distinct(vectors, width)
+    index, query_ids = BlockIndex(vectors["vec_id"].to_numpy(), forward, block_size), queries["vec_id"].to_numpy()
+    ids, scores = index.search(query_ids, weights, k, queries["floor"].to_numpy())
     found = scores != NO_SCORE
-    return pa.table([query_ids[found.nonzero()[0]], ids[found], scores[found]], names=names)
+    return pa.table({"query_id": query_ids[found.nonzero()[0]], "vec_id": ids[found], "score": scores[found]})
+
+
+def _in_tiles(queries: DataFrame, others: DataFrame, keys: list[str], function: Callable, schema: str) -> DataFrame:
+    """Apply `function` to the rows of both sides that agree in `keys`, which it does not get to see."""
+    tasks = parallelism(queries.sparkSession)
+    left, right = (side.repartition(tasks, *keys).groupBy(*keys) for side in (queries, others))
+    return left.cogroup(right).applyInArrow(
+        lambda some, more: function(some.drop_columns(keys), more.drop_columns(keys)), schema
+    )
+
+
+class _Shards:
+    """Vectors in ranges of ids, beside the table of each range's extremes."""
+
+    def __init__(self, vectors: DataFrame, vectors_per_shard: int, queries_per_group: int):
+        count = max(math.ceil(vectors.count() / vectors_per_shard), math.isqrt(parallelism(vectors.sparkSession)))
+        ranges = _scorable(vectors).repartitionByRange(count, "vec_id")
+        self._vectors = stage(ranges.withColumn("shard", F.spark_partition_id()))
+        schema = "shard int, maxima array<bigint>, minima array<bigint>"
+        self._extremes = stage(self._vectors.groupBy("shard").applyInArrow(_extremes, schema))
+        self._parts, self._queries_per_group = math.ceil(count / BOUNDS_PER_TILE), queries_per_group
+
+    def choose(self, queries: DataFrame, count: int, function: Callable, added: str) -> DataFrame:
+        """Let some `count` queries meet the extremes of all shards in `function`, which gives them columns `added`."""
+        groups, parts = max(1, math.ceil(count / self._queries_per_group)), self._parts
+        asking = queries.selectExpr(
+            "*", f"explode(sequence(0, {parts - 1})) AS part", f"pmod(xxhash64(vec_id), {groups}) AS group"
+        )
+        extremes = self._extremes.selectExpr(
+            "*", f"shard % {parts} AS part", f"explode(sequence(0L, {groups - 1})) AS group"
+        )
+        schema = ", ".join([*map(" ".join, queries.dtypes), added])
+        return _in_tiles(asking, extremes, ["part", "group"], function, schema)
+
+    def search(self, visits: DataFrame, k: int, block_size: int) -> DataFrame:
+        """The `k` best of each query in the `shard` that it visits, down to its `floor`. Other shards do not move."""
+        loads = stage(visits.groupBy("shard").agg(F.ceil(F.count("*") / self._queries_per_group).alias("groups")))
+        asking = lookup(visits, loads, "shard", "inner").selectExpr(
+            "vec_id", "vector", "floor", "shard", "pmod(xxhash64(vec_id), groups) AS group"
+        )
+        indexed = lookup(self._vectors, loads, "shard", "inner").selectExpr(
+            "vec_id", "vector", "shard", "explode(sequence(0L, groups - 1)) AS group"
+        )
+        search = partial(_search_tile, k=k, block_size=block_size)
+        return _in_tiles(asking, indexed, ["shard", "group"], search, "query_id bigint, vec_id bigint, score bigint")
 
 
 def top_k_search(
@@ -67,22 +161,18 @@ def top_k_search(
     least vector counts. Rows with a null id, vector or component take no part. A score that belongs in the
     result but does not fit 64 bits raises an error. An empty input gives an empty result.
     """
-    shards = max(1, math.ceil(vectors.count() / vectors_per_shard))
-    tasks = parallelism(vectors.sparkSession)
-    groups = max(math.ceil(queries.count() / queries_per_group), math.isqrt(tasks // shards), 1)
-    asking = _scorable(queries).selectExpr(
-        "*", f"explode(sequence(0L, {shards - 1})) AS shard", f"pmod(xxhash64(vec_id), {groups}) AS group"
-    )
-    indexed = _scorable(vectors).selectExpr(
-        "*",
-        f"pmod(xxhash64(vec_id DIV {block_size}), {shards}) AS shard",
-        f"explode(sequence(0L, {groups - 1})) AS group",
-    )
-    left, right = (side.repartition(tasks, "shard", "group").groupBy("shard", "group") for side in (asking, indexed))
-    best = left.cogroup(right).applyInArrow(
-        lambda some, others: _search_tile(some, others, k, block_size), "query_id bigint, vec_id bigint, score bigint"
+    shards, count = _Shards(vectors, vectors_per_shard, queries_per_group), queries.count()
+    offers = shards.choose(_scorable(queries), count, _best_shards, "shard int, bound bigint")
+    starts = materialize(last_per_key(offers, "vec_id", F.expr("(bound, -shard)")).drop("bound"))
+    first = materialize(shards.search(starts.withColumn("floor", F.lit(NO_SCORE)), k, block_size))
+
+    kth_scores = first.groupBy(F.col("query_id").alias("vec_id")).agg(
+        F.when(F.count("*") == k, F.min("score")).alias("floor")
     )
-    rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
+    informed = starts.join(kth_scores, "vec_id", "left").withColumn("floor", F.coalesce("floor", F.lit(NO_SCORE)))
+    routes = materialize(shards.choose(informed, count, _open_shards, "open array<int>"))
+    rest = shards.search(routes.withColumn("shard", F.explode("open")).drop("open"), k, block_size)
+
     checked = f"if(abs(score) < {OVERFLOW}, score, raise_error('A score of query ' || query_id || ' exceeds 64 bits'))"
-    ranked = best.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}")
-    return ranked.withColumn("score", F.expr(checked))
+    ranked = top_per_key(first.union(rest), "query_id", [F.desc("score"), "vec_id"], k)
+    return ranked.selectExpr("query_id", "rank", "vec_id", f"{checked} AS score")

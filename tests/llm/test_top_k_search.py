@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallybrook.cross_check import load_sql
-from tallybrook.llm.block_max import BlockIndex
+from tallybrook.llm import top_k_search as search_module
+from tallybrook.llm.block_max import NO_SCORE, BlockIndex
 from tallybrook.llm.queries import nearest_vectors
 from tallybrook.llm.top_k_search import quantize, top_k_search
 from tests.llm.support import table, with_clashing_columns
@@ -39,7 +40,31 @@ def test_blocks_whose_bound_is_below_the_kth_score_are_skipped():
     assert index.blocks_scored == len(query_ids)
 
 
-def test_ties_and_copies_across_many_tiles(spark):
+def test_a_floor_from_another_shard_spares_blocks_and_keeps_ties():
+    index = BlockIndex(np.arange(8), np.arange(8)[:, None], 2)
+    ids, scores = index.search(np.array([-1]), np.array([[1]]), 5, floors=np.array([5]))
+    assert ids[scores != NO_SCORE].tolist() == [7, 6, 5] and index.blocks_scored == 2
+
+
+def test_queries_are_not_sent_to_shards_whose_bound_is_too_low(spark, monkeypatch):
+    topics = np.repeat(np.eye(16, dtype=np.int64), 64, axis=0)
+    vectors = dict(enumerate((50 * topics + np.random.default_rng(1).integers(-2, 3, topics.shape)).tolist()))
+    sent, search = [], search_module._Shards.search
+
+    def note_visits(shards, visits, *arguments):
+        sent.extend(visits.select("vec_id", "shard").collect())
+        return search(shards, visits, *arguments)
+
+    monkeypatch.setattr(search_module._Shards, "search", note_visits)
+    rows, query_ids = frame(spark, vectors.items()), range(0, 256, 4)
+    found = top_k_search(rows.where(F.col("vec_id").isin(*query_ids)), rows, 5, block_size=8, vectors_per_shard=64)
+    assert sorted(found.collect()) == brute_force(query_ids, vectors, 5)
+    # A topic lies in three of the sixteen shards at most, and the queries have four topics.
+    assert len(set(sent)) == len(sent) <= 3 * len(query_ids) and len({row.shard for row in sent}) <= 5
+
+
+def test_ties_and_copies_across_many_tiles(spark, monkeypatch):
+    monkeypatch.setattr(search_module, "BOUNDS_PER_TILE", 2)
     draw = random.Random(1)
     vectors = {number: draw.choices([-1, 0, 1], k=4) if number % 3 else [1, 1, 0, -1] for number in range(-50, 250)}
     rows = frame(spark, vectors.items())
@@ -53,6 +78,7 @@ def test_odd_rows(spark):
     ignored = [(6, [0, 5]), (6, [1, 0]), (None, [1]), (7, None), (8, [1, None])]
     rows = frame(spark, [*vectors.items(), *ignored])
     assert sorted(top_k_search(rows, rows).collect()) == brute_force(vectors, vectors, 20)
+    assert sorted(top_k_search(rows, rows, 2, vectors_per_shard=2).collect()) == brute_force(vectors, vectors, 2)
     assert top_k_search(rows, rows.limit(0)).collect() == top_k_search(rows.limit(0), rows).collect() == []
 
 
