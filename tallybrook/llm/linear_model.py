@@ -95,9 +95,16 @@ def fit_logistic(features: Features, targets: np.ndarray, dimension: int, penalt
     return LinearModel(point[:-1].astype(np.float32), float(point[-1]))
 
 
-def fit_on_sample(sample: DataFrame, featurize: Featurizer, dimension: int, penalty: float) -> LinearModel:
+def fit_on_sample(
+    sample: DataFrame,
+    featurize: Featurizer,
+    dimension: int,
+    penalty: float,
+    as_probabilities: Callable[[pa.ChunkedArray], np.ndarray] = np.asarray,
+) -> LinearModel:
     """Fit to a sample (key, input, target), whose number of rows the caller has bounded.
 
+    `as_probabilities` turns the targets into probabilities, where they are not yet.
     The examples go by `key`, so the model does not depend on partitioning. Without any, all probabilities are 1/2.
     """
 
@@ -106,7 +113,8 @@ def fit_on_sample(sample: DataFrame, featurize: Featurizer, dimension: int, pena
         return [list_column(slots, offsets), list_column(values, offsets)]
 
     examples = map_column(sample, "input", as_lists, "slots array<int>, values array<float>").toArrow()
-    examples = examples.sort_by([("key", "ascending"), ("target", "ascending")])
+    examples = examples.append_column("probability", pa.array(as_probabilities(examples["target"]), pa.float64()))
+    examples = examples.sort_by([("key", "ascending"), ("probability", "ascending")])
     slots, values = contiguous(examples["slots"]), contiguous(examples["values"])
     features = Features(slots.flatten().to_numpy(), values.flatten().to_numpy(), offsets_of(slots.value_lengths()))
-    return fit_logistic(features, examples["target"].to_numpy(), dimension, penalty)
+    return fit_logistic(features, examples["probability"].to_numpy(), dimension, penalty)

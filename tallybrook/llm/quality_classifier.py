@@ -18,7 +18,9 @@ from tallybrook.llm.corpus import ids_and_texts
 from tallybrook.llm.label_model import LabelModel, fit_label_model
 from tallybrook.llm.linear_model import LinearModel, fit_on_sample
 from tallybrook.llm.quality_signals import SIGNALS, text_features, text_signals
+from tallybrook.llm.sampling import lowest_keys
 from tallybrook.llm.tasks import map_column
+from tallybrook.session import materialize
 
 # The distinct combinations of votes are collected, and there can be 3 to the power of this many.
 MAX_LABELLERS = 12
@@ -64,7 +66,7 @@ def _with_votes(rows: DataFrame, labellers: Mapping[str, Labeller]) -> DataFrame
 def _training_sample(texts: DataFrame, size: int) -> DataFrame:
     """The documents whose ids have the `size` lowest hashes. Only ids are read to choose them, and no text moves."""
     keyed = texts.where("doc_id IS NOT NULL").select(F.xxhash64("doc_id").alias("key"), "text")
-    count, last = keyed.select("key").orderBy("key").limit(size + 1).agg(F.count("*"), F.max("key")).first()
+    count, last = lowest_keys(keyed.select("key"), size + 1).agg(F.count("*"), F.max("key")).first()
     return keyed.where(F.col("key") < last) if count > size else keyed
 
 
@@ -78,6 +80,7 @@ def fit_quality_model(
     """Fit the label model to the votes on all documents, and the scorer to at most `max_training_rows` of them.
 
     The scorer is fitted outside the cluster, on little more than `dimension` numbers for each of those documents.
+    Rows with a null id vote, but do not train the scorer. An empty table gives a scorer that answers 1/2.
     """
     if not 0 < len(labellers) <= MAX_LABELLERS:
         raise ValueError(f"Give 1 to {MAX_LABELLERS} labellers.")
@@ -89,8 +92,10 @@ def fit_quality_model(
     tally = _with_votes(texts.select("text"), labellers).groupBy("votes").count().orderBy("votes").toArrow()
     labels = fit_label_model(as_matrix(tally["votes"]), tally["count"].to_numpy())
     voted = _with_votes(_training_sample(texts, max_training_rows).withColumn("input", F.col("text")), labellers)
-    sample = map_column(voted, "votes", lambda votes: [labels.posteriors(as_matrix(votes))], "target double")
-    return QualityModel(labels, fit_on_sample(sample, text_features, dimension, penalty))
+    # Keeping the sample lets a task run one Python worker at a time, for the votes or for the features.
+    sample = materialize(voted).withColumnRenamed("votes", "target")
+    scorer = fit_on_sample(sample, text_features, dimension, penalty, lambda votes: labels.posteriors(as_matrix(votes)))
+    return QualityModel(labels, scorer)
 
 
 def score_quality(documents: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:

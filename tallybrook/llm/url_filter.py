@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallybrook.llm.arrays import mix, offsets_of
 from tallybrook.llm.linear_model import Features, LinearModel, fit_on_sample, hashed_features
+from tallybrook.llm.sampling import lowest_keys
 from tallybrook.llm.tasks import map_column
 from tallybrook.llm.words import shingles
 from tallybrook.operators.joins import lookup
@@ -54,7 +55,7 @@ def fit_url_model(
         host_and_path(F.col("url")).alias("input"),
         F.col("blocked").cast("double").alias("target"),
     )
-    return fit_on_sample(examples.orderBy("key").limit(max_rows), _gram_features, dimension, penalty)
+    return fit_on_sample(lowest_keys(examples, max_rows), _gram_features, dimension, penalty)
 
 
 def _with_best_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:
