@@ -20,7 +20,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybrook.session import ship_with_tasks
@@ -53,10 +53,15 @@ _CHARACTERS_AT_ONCE = 4096
 _Signed = tuple[np.ndarray, np.ndarray]
 
 
-def _text_hashes(codes: np.ndarray) -> np.ndarray:
+def counts_of(signatures: np.ndarray, counters: np.ndarray) -> np.ndarray:
+    """At most how many names offer each signature."""
+    return _COUNTS.take(counters.take(signatures & (COUNTERS - 1)))
+
+
+def text_hashes(codes: np.ndarray, shapes: Sequence[tuple[int, ...]]) -> np.ndarray:
     """The hash of each string's characters by (start, shape, name), for code points by (position, name)."""
-    padded, hashes = np.pad(codes.astype(np.uint64), ((0, max(map(max, _SHAPES))), (0, 0))), []
-    for shape in _SHAPES:
+    padded, hashes = np.pad(codes.astype(np.uint64), ((0, max(map(max, shapes))), (0, 0))), []
+    for shape in shapes:
         running = 0
         for position in shape:
             running = (running + padded[position:][: len(codes)]) * _MULTIPLIER
@@ -74,14 +79,14 @@ def _longest_segmented(threshold: Fraction) -> int:
 
 
 def _signatures(names: pa.Array, sign: Callable[[np.ndarray], Iterator[_Signed]], threshold: Fraction) -> pa.Array:
-    """A list for each name, by `sign`, which takes the `_text_hashes` of some names of one length."""
+    """A list for each name, by `sign`, which takes the `text_hashes` of some names of one length."""
     texts, lengths = names.to_numpy(zero_copy_only=False), pc.utf8_length(names).to_numpy()
     values, owners = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
     for length in np.unique(lengths[lengths <= _longest_segmented(threshold)]):
         alike = np.flatnonzero(lengths == length)
         for rows in np.array_split(alike, len(alike) * length // _CHARACTERS_AT_ONCE + 1):
             codes = np.frombuffer("".join(texts[rows]).encode("utf-32-le"), "<u4").reshape(len(rows), length)
-            for signatures, columns in sign(_text_hashes(np.ascontiguousarray(codes.T))):
+            for signatures, columns in sign(text_hashes(np.ascontiguousarray(codes.T), _SHAPES)):
                 values.append(signatures)
                 owners.append(rows[columns])
     owners = np.concatenate(owners)
@@ -170,7 +175,7 @@ class Layouts:
         level, kind, delay = ours + theirs, self._kind_of_form[form], np.arange(common - levels)
         place = _place(other, level + delay + theirs + their_shift) + their_shape * _SHAPE_STEP
         signatures = hashes[level + delay + ours + shift, shape] + place[..., None]
-        counts = _COUNTS.take(counters.take(signatures & (COUNTERS - 1)))
+        counts = counts_of(signatures, counters)
         costs = np.zeros((levels, len(delay), len(self._extras), len(columns)), np.float32)
         for case_level, case_kind, some in zip(level.ravel().tolist(), kind.ravel().tolist(), counts):
             costs[case_level, :, case_kind] += some
@@ -208,24 +213,10 @@ def rarest_segments(names: pa.Array, threshold: Fraction, counters: np.ndarray)
     return _signatures(names, sign, threshold)
 
 
-def substring_signatures(name: str, threshold: Fraction) -> Column:
-    """`all_substrings` of a column of names."""
-
-    def sign(names: pa.Array) -> pa.Array:
-        return all_substrings(names, threshold)
-
-    return F.arrow_udf(sign, "array<bigint>")(name)
-
-
-def segment_signatures(name: str, threshold: Fraction, offered: DataFrame) -> Column:
-    """`rarest_segments` of a column of names, by the counts of the `signature` in all rows of `offered`."""
+def count_signatures(offered: DataFrame) -> np.ndarray:
+    """The counters for the `signature` in all rows of `offered`."""
     counted = offered.groupBy(F.expr(f"int(pmod(signature, {COUNTERS})) AS counter")).count()
     filled = counted.selectExpr("counter", f"smallint(1 + ceil(log({_COUNT_BASE}, count))) AS step").toArrow()
     counters = np.zeros(COUNTERS, np.uint8)
     counters[filled["counter"].to_numpy()] = filled["step"].to_numpy().clip(max=len(_COUNTS) - 1)
-    shared = offered.sparkSession.sparkContext.broadcast(counters)
-
-    def sign(names: pa.Array) -> pa.Array:
-        return rarest_segments(names, threshold, shared.value)
-
-    return F.arrow_udf(sign, "array<bigint>")(name)
+    return counters

@@ -2,25 +2,22 @@
 
 Two names of given lengths need a known number of matched characters to pass the threshold, which
 leaves each a few *spare* characters; together these are the pair's *slack*. Pairs with little slack meet by
-the rarest `segments` of one name. Long pairs meet by chunks.
+the rarest `segments` of one name. Long pairs meet by its rarest `chunks`.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from fractions import Fraction
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybrook.operators.segments import MAX_SEGMENTED_SLACK, segment_signatures, substring_signatures
+from tallybrook.operators.chunks import all_chunks, rarest_chunks
+from tallybrook.operators.segments import all_substrings, count_signatures, rarest_segments
 from tallybrook.session import materialize
 
-# Chunks meet within classes of lengths and zones of a tenth of the name.
-LENGTH_CLASS_RATIO = 1.1
-ZONES = 10
-# Nearly any two names longer than this share a chunk, so they meet by their class alone.
-MAX_CHUNKED_LENGTH = 400
-
 
 def slack_of(first: str, second: str, threshold: float | Fraction) -> str:
     """SQL for the most unmatched characters that similar names of these lengths can have."""
@@ -30,62 +27,31 @@ def slack_of(first: str, second: str, threshold: float | Fraction) -> str:
     return f"({both} - 2 * {needed})"
 
 
-class Signatures:
-    """Expands the names of a `side`, probe or target, that come with their `<side>_length`.
+def _signed_by(function: Callable[[pa.Array], pa.Array], column: str) -> Column:
+    def sign(names: pa.Array) -> pa.Array:
+        return function(names)
+
+    return F.arrow_udf(sign, "array<bigint>")(column)
 
-    In no pair is the shorter name longer than `longest`.
-    """
+
+class Signatures:
+    """Expands the names of a `side`, probe or target. In no pair is the shorter name longer than `longest`."""
 
     def __init__(self, threshold: float, longest: int):
-        self._threshold = Fraction(str(threshold))
-        self._top, self._bottom = self._threshold.as_integer_ratio()
-        self._has_long_pairs = 2 * longest / self._threshold * (1 - self._threshold) > MAX_SEGMENTED_SLACK + 1
+        self._threshold, self._longest = Fraction(str(threshold)), longest
 
     def substrings(self, names: DataFrame, side: str) -> DataFrame:
         """Each name once for each `signature` by which the other side may ask for it."""
-        return self._expanded(names, side, substring_signatures(side, self._threshold))
+        threshold, longest = self._threshold, self._longest
+        short = _signed_by(lambda some: all_substrings(some, threshold), side)
+        long = _signed_by(lambda some: all_chunks(some, threshold, longest), side)
+        return names.withColumn("signature", F.explode(F.concat(short, long)))
 
     def segments(self, names: DataFrame, side: str, others: DataFrame, other_side: str) -> DataFrame:
         """Each name once for each `signature` by which it asks for the `substrings` of the `others`."""
-        offered = others.select(F.explode(substring_signatures(other_side, self._threshold)).alias("signature"))
-        chosen = materialize(names.withColumn("signature", segment_signatures(side, self._threshold, offered)))
-        return self._expanded(chosen, side, F.col("signature"))
-
-    def _expanded(self, names: DataFrame, side: str, signatures: Column) -> DataFrame:
-        signed = names.withColumn("signature", F.explode(signatures))
-        return signed.union(self._chunked(names.drop("signature"), side)) if self._has_long_pairs else signed
-
-    def _longest_other(self, length: str) -> str:
-        return f"int(({length} * {2 * self._bottom - self._top}L - least({length}, 1)) div {self._top})"
-
-    def _chunked(self, names: DataFrame, side: str) -> DataFrame:
-        """The signatures of long pairs. The longer name is cut into more chunks than the pair has slack, so the
-        shorter holds one of them unchanged, and no further from its place than the spare characters allow.
-
-        Each name takes both roles: it gives its chunks as the longer one, and all its strings of that width for
-        each class of lengths that a longer one can have.
-        """
-        share, length = 1 - self._threshold, f"{side}_length"
-        width = max(1, int((MAX_SEGMENTED_SLACK + 1) / (2 * share * (MAX_SEGMENTED_SLACK + 2))))
-        longest, other_side = self._longest_other(length), "target" if side == "probe" else "probe"
-        own_class, last_class = (f"int(log({LENGTH_CLASS_RATIO}, {size}))" for size in (length, longest))
-        limit = f"ceil(pow({LENGTH_CLASS_RATIO}, class + 1))"
-        earliest = f"floor(at - {float(share)} * {length})"
-        latest = f"ceil(at + {limit} - {float(self._threshold / 2)} * ({limit} + {length}))"
-
-        def zone_of(place: str) -> str:
-            return f"int(greatest({place}, 0) * {ZONES} / {limit})"
-
-        as_longer = f"xxhash64('{side}', class, {zone_of('at')}, chunk)"
-        as_shorter = f"zone -> xxhash64('{other_side}', class, zone, chunk)"
-        signatures = (
-            f"concat(if(class = {own_class} AND at % {width} = 0, array({as_longer}), array()),"
-            f" transform(sequence({zone_of(earliest)}, {zone_of(latest)}), {as_shorter}))"
-        )
-        strings = f"if({limit} > {MAX_CHUNKED_LENGTH}, array(''), regexp_extract_all({side}, '(?s)(?=(.{{{width}}}))'))"
-        return (
-            names.where(f"({length} + {longest}) * {float(share)} > {MAX_SEGMENTED_SLACK}")
-            .selectExpr("*", f"explode(sequence({own_class}, {last_class})) AS class")
-            .selectExpr("*", f"posexplode({strings}) AS (at, chunk)")
-            .selectExpr(*names.columns, f"explode({signatures}) AS signature")
-        )
+        threshold, context = self._threshold, names.sparkSession.sparkContext
+        counters = context.broadcast(count_signatures(self.substrings(others, other_side)))
+        short = _signed_by(lambda some: rarest_segments(some, threshold, counters.value), side)
+        long = _signed_by(lambda some: rarest_chunks(some, threshold, counters.value), side)
+        chosen = materialize(names.withColumn("signature", F.concat(short, long)))
+        return chosen.withColumn("signature", F.explode("signature"))
