@@ -15,7 +15,7 @@ from tallybrook.plans import feed
 from tallybrook.plans.ledger import activity_per_institution
 from tallybrook.session import materialize, stage
 from tallybrook.sources.pages import bad_pages, balance_entries, distinct_pages, page_entries, rejected_input
-from tallybrook.sources.quarantine import newly_quarantined
+from tallybrook.sources.quarantine import newly_quarantined, newly_quarantined_in_batch
 from tallybrook.sources.schemas import LEDGER, SYNC_PROGRESS, TABLES
 from tallybrook.sources.store import Store
 
@@ -55,7 +55,7 @@ def apply_pages(
         append={
             "change_log": changes,
             "synced_pages": one_per_page,
-            "quarantine": newly_quarantined(store, rejected_input(judged)),
+            "quarantine": newly_quarantined_in_batch(store, rejected_input(judged)),
         },
         upsert=upserts,
         rewrite=["ledger"] if rewrite else [],

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybrook.operators.joins import union_all
-from tallybrook.sources.schemas import QUARANTINE
+from tallybrook.sources.schemas import QUARANTINE, table_named
 from tallybrook.sources.store import Store
 
 
@@ -21,3 +21,13 @@ def set_aside(
 def newly_quarantined(store: Store, *findings: DataFrame) -> DataFrame:
     """The findings that no earlier run has recorded, ready to append to `quarantine`."""
     return store.unseen("quarantine", union_all(findings))
+
+
+def newly_quarantined_in_batch(store: Store, findings: DataFrame) -> DataFrame:
+    """`newly_quarantined` for recent records, whose `findings` are read twice.
+
+    The scan skips all that was set aside before the first of them, so it does not grow with the history.
+    """
+    key = list(table_named("quarantine").key)
+    recent = store.read("quarantine").where(F.col("record_id") >= findings.agg(F.min("record_id")).scalar())
+    return findings.join(recent.select(*key), key, "left_anti")

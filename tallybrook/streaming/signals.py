@@ -10,7 +10,7 @@ from tallybrook.operators.keyed import first_per_key
 from tallybrook.plans.dining import checked_signals
 from tallybrook.session import materialize
 from tallybrook.sources import journal
-from tallybrook.sources.quarantine import newly_quarantined
+from tallybrook.sources.quarantine import newly_quarantined_in_batch
 from tallybrook.sources.store import Store
 from tallybrook.streaming.days import DayPartitions
 from tallybrook.streaming.landing import landed, run_into_store, with_day_watermark
@@ -47,7 +47,7 @@ def stream_dedupe_signals(
         seen = keys.read(signals.where(may_be_late))
         passed = materialize(without_ids(first_per_key(signals, list(_KEY), "line_id"), seen, list(_KEY)))
         keys.append(passed)
-        broken = newly_quarantined(current, journal.broken_lines(kept, "signals"))
+        broken = newly_quarantined_in_batch(current, journal.broken_lines(kept, "signals"))
         current.publish(name, append={"passed_signals": passed, "quarantine": broken}, mark=batch_id)
 
     passed = run_into_store(store, name, both, publish, every=every).read("passed_signals")

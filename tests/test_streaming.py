@@ -241,6 +241,14 @@ def test_a_repeated_signal_is_held_back_however_late(spark, source, output, land
     assert stored(spark, output, "quarantine", "record_id") == [2, 3]
 
 
+def test_a_broken_line_is_quarantined_once_in_whatever_batches_it_lands(spark, source, output, land, file_by_file):
+    for line_ids in ([5, 6], [6, 9], [2, 5]):
+        landing = land("journal_lines", *(signal("deli", day(0)) | {"line_id": n, "line": "{cut"} for n in line_ids))
+    stream_dedupe_signals(spark, source, output, landing=landing)
+    quarantine = Store.for_job(spark, source, output).read("quarantine")
+    assert sorted(row.record_id for row in quarantine.collect()) == [2, 5, 6, 9]
+
+
 def test_alerts_read_only_the_days_that_they_can_match(spark, source, output, land, file_by_file, files_read):
     def alert(number: int, when: int) -> dict:
         return {"alert_id": number, "item_id": "i1", "amount": "10.00", "date": day(when)}
