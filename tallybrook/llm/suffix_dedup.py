@@ -4,7 +4,8 @@ One suffix array over a whole corpus fits no task, so the suffixes are divided b
 
 1. The texts are shuffled once, into bundles. Each bundle counts its anchors, and the counts are added up.
    A window whose anchor occurs only once has no equal, so most text goes no further.
-2. The other passages go to the shard of their anchor. A hot anchor is sliced over several shards.
+2. The other passages go to the shard of their anchor. A hot anchor is sliced over several shards, and each bundle
+   reduces its windows to their earliest place first.
 3. Each shard takes its passages in corpus order, batch after batch, into a logarithmic family of suffix arrays,
    which reports the repeated windows. Hashes only route; bytes decide.
 4. The repeats go back to their bundles and are cut out.
@@ -101,10 +102,26 @@ def _count_anchors(bundle: pa.Table, length: int) -> pa.Table:
     return pa.table({"bundle": number, "anchor": anchors, "windows": windows, "places": places})
 
 
-def _deal_passages(bundle: pa.Table, recurring: pa.Table, length: int, shards: int) -> pa.Table:
-    """The passages with a recurring anchor, once for each slice that one of their windows belongs to.
+def _repeated(data: np.ndarray, positions: np.ndarray, length: int, batch_windows: int) -> np.ndarray:
+    """For each byte, whether one of the windows at `positions` starts there and equals an earlier one of them."""
+    levels, repeated = SuffixLevels(data, length), np.zeros(len(data), bool)
+    for at in range(0, len(positions), batch_windows):
+        repeated[levels.add(positions[at : at + batch_windows])] = True
+    return repeated
+
+
+def _extents(keys: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each distinct key, with the first and the last of its ascending `positions`."""
+    order = keys.argsort(kind="stable")
+    opens = opens_run(keys[order])
+    return keys[order[opens]], positions[order[opens]], positions[order[np.roll(opens, -1)]]
 
-    Equal passages are combined first, so a bundle sends even the most common one only once.
+
+def _deal_passages(bundle: pa.Table, recurring: pa.Table, length: int, shards: int, batch_windows: int) -> pa.Table:
+    """The passages with a recurring anchor; of a hot one, each slice gets the stretch that holds its windows.
+
+    The bundle itself settles equal passages, and equal windows of hot anchors. Otherwise a common window whose
+    surroundings differ would bring a passage from each of its documents to one shard.
     """
     documents = _in_corpus_order(bundle)
     data, offsets = flat_bytes(documents.field("text"))
@@ -114,21 +131,26 @@ def _deal_passages(bundle: pa.Table, recurring: pa.Table, length: int, shards: i
     ends = starts + windows + length - 1
     passages = _stretches(data, starts, ends)
     first = _first_of_their_kind(passages)
+    whole, hot = np.flatnonzero(first & (slices == 1)), np.flatnonzero(first & (slices > 1))
 
-    hot = np.flatnonzero(first & (slices > 1))
-    owner = np.repeat(hot, windows[hot])
-    sliced = np.unique(owner * shards + _slices_of(data, ranges(starts[hot], windows[hot]), slices[owner], length))
-    sent, slice_ = np.divmod(np.append(np.flatnonzero(first & (slices == 1)) * shards, sliced), shards)
+    owner, positions = np.repeat(hot, windows[hot]), ranges(starts[hot], windows[hot])
+    is_repeat = _repeated(data, positions, length, batch_windows)[positions]
+    repeats, owner, positions = positions[is_repeat], owner[~is_repeat], positions[~is_repeat]
+    pieces, firsts, lasts = _extents(owner * shards + _slices_of(data, positions, slices[owner], length), positions)
+
+    sent, slice_ = np.divmod(np.append(whole * shards, pieces), shards)
+    sent_starts, sent_ends = np.append(starts[whole], firsts), np.append(ends[whole], lasts + length)
     dealt = {
         "shard": (anchors[sent] % shards + slice_) % shards,
-        "doc_id": documents.field("doc_id").take(offsets.searchsorted(starts[sent], "right") - 1),
-        "start": starts[sent],
-        "size": (ends - starts)[sent],
+        "doc_id": documents.field("doc_id").take(offsets.searchsorted(sent_starts, "right") - 1),
+        "start": sent_starts,
+        "size": sent_ends - sent_starts,
         "slices": slices[sent],
         "slice": slice_,
-        "passage": passages.take(sent),
+        "passage": pa.concat_arrays([passages.take(whole), _stretches(data, firsts, lasts + length)]),
     }
-    copy_starts, copy_ends = _merged(starts[~first], ends[~first], offsets)
+    known = np.append(starts[~first], repeats), np.append(ends[~first], repeats + length)
+    copy_starts, copy_ends = _merged(*known, offsets)
     copies = {"shard": copy_starts % shards, "start": copy_starts, "size": copy_ends - copy_starts}
     rows = pa.concat_tables([pa.table(dealt), pa.table(copies)], promote_options="default")
     return rows.append_column("bundle", pa.repeat(bundle["bundle"][0], len(rows)))
@@ -143,10 +165,7 @@ def _scan_shard(shard: pa.Table, length: int, batch_windows: int) -> pa.Table:
     slices, slice_ = (np.repeat(distinct[name].to_numpy(), windows) for name in ("slices", "slice"))
     positions = ranges(offsets[:-1], windows)
     positions = positions[_slices_of(data, positions, slices, length) == slice_]
-
-    levels, repeated = SuffixLevels(data, length), np.zeros(len(data), bool)
-    for at in range(0, len(positions), batch_windows):
-        repeated[levels.add(positions[at : at + batch_windows])] = True
+    repeated = _repeated(data, positions, length, batch_windows)
 
     whole = {"bundle": copies["bundle"], "start": copies["start"], "end": pc.add(copies["start"], copies["size"])}
     return pa.concat_tables([placed_repeats(distinct, offsets, np.flatnonzero(repeated), length), pa.table(whole)])
@@ -212,8 +231,8 @@ class Bundles:
         length, schema = self._length, "bundle bigint, start bigint, anchor bigint, passage binary"
         return self._groups.applyInArrow(lambda bundle: _list_passages(bundle, length), schema)
 
-    def repeats(self) -> DataFrame:
-        """The place and `end` of stretches that together cover all that the documents repeat of themselves."""
+    def dealt(self) -> DataFrame:
+        """What each `shard` gets: passages that may recur, and the places of repeats that a bundle found itself."""
         length, sizes, shards = self._length, self._sizes, self._shards
         counts = self._groups.applyInArrow(lambda bundle: _count_anchors(bundle, length), _COUNTS)
         recurring = counts.selectExpr(
@@ -222,13 +241,16 @@ class Bundles:
             f"least(ceil(sum(windows) OVER (PARTITION BY anchor) / {sizes.slice_windows}), {shards}) AS slices",
             "sum(places) OVER (PARTITION BY anchor) AS places",
         ).where("places > 1")
-        passages = self._groups.cogroup(recurring.drop("places").groupBy("bundle")).applyInArrow(
-            lambda bundle, anchors: _deal_passages(bundle, anchors, length, shards), _PASSAGES
-        )
-        return passages.groupBy("shard").applyInArrow(
-            lambda shard: _scan_shard(shard, length, sizes.batch_windows), REPEATS
+        return self._groups.cogroup(recurring.drop("places").groupBy("bundle")).applyInArrow(
+            lambda bundle, anchors: _deal_passages(bundle, anchors, length, shards, sizes.batch_windows), _PASSAGES
         )
 
+    def repeats(self) -> DataFrame:
+        """The place and `end` of stretches that together cover all that the documents repeat of themselves."""
+        length, batch_windows = self._length, self._sizes.batch_windows
+        shards = self.dealt().groupBy("shard")
+        return shards.applyInArrow(lambda shard: _scan_shard(shard, length, batch_windows), REPEATS)
+
     def cut(self, repeats: DataFrame, units: Sequence[str]) -> DataFrame:
         """The documents without the stretches `repeats`, in the columns of `find_repeats`."""
         schema = StructType([*self._schema, *StructType.fromDDL(_CUTS)])

@@ -16,7 +16,7 @@ from tallybrook.llm.anchors import find_passages
 from tallybrook.llm.arrays import flat_bytes, ranges
 from tallybrook.llm.corpus import read_table
 from tallybrook.llm.queries import repeated_substrings
-from tallybrook.llm.suffix_dedup import Sizes, find_repeats, remove_repeats
+from tallybrook.llm.suffix_dedup import Bundles, Sizes, find_repeats, remove_repeats
 from tallybrook.llm.suffix_levels import SuffixLevels
 from tests.llm.support import corpus, odd_documents, prose, repeats_by_brute_force, with_clashing_columns
 
@@ -76,6 +76,19 @@ def test_hot_passages_and_small_shards_give_the_same_result(spark):
     assert found_in(spark, rows, 50, sizes) == Counter(repeats_by_brute_force(rows, 50))
 
 
+def test_a_common_passage_in_changing_surroundings_crowds_no_shard(spark):
+    draw, common = random.Random(4), prose(5, 25)
+
+    def noise() -> str:
+        return "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=40))
+
+    rows = [(number, noise() + common + noise()) for number in range(3000)]
+    sizes = Sizes(bundle_bytes=100_000, shard_windows=1000, slice_windows=100, batch_windows=4096)
+    sent = Bundles(corpus(spark, rows), 50, sizes).dealt().where("passage IS NOT NULL")
+    assert max(count for _, count in sent.groupBy("shard").count().collect()) < len(rows) / 4
+    assert found_in(spark, rows, 50, sizes) == Counter(repeats_by_brute_force(rows, 50))
+
+
 def test_removal_leaves_whole_characters_and_drops_emptied_documents(spark):
     body = "".join(random.Random(2).choices("abcdefghij", k=120))
     rows = [(1, f"{body}é"), (2, f"start {body}è end"), (3, body), (4, None), (5, "")]
