@@ -1,7 +1,7 @@
 """Rebuild the final messages of conversations from their event log, with built-in Spark functions only.
 
 An event has `conv_id`, `turn` (its message's place), `message_id`, `seq` (its place in time), `kind`, `role`
-and `text`. By kind:
+and `text`. Turns and message ids are integers. By kind:
 
 - create, edit: the message's text becomes `text`.
 - regenerate: the answer so far is discarded, and a new one begins with `text`, if any.
@@ -14,9 +14,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallybrook.session import stage
+
 KINDS = ("create", "edit", "regenerate", "delta", "delete")
 # A long conversation is handled in parts of so many turns, so that it never has to fit one task.
 TURNS_PER_PART = 128
+# A stretch of turns with more events than this for each is divided further, by turn and message id.
+EVENTS_PER_TURN = 64
+
+
+def _with_parts(log: DataFrame, size: int) -> DataFrame:
+    """Add `part`, which ascends with turn and message id. Many messages with an equal or null turn are split too."""
+    log = log.withColumn("stretch", F.expr(f"struct(conv_id, turn DIV {size} AS number)"))
+    counts = log.groupBy("stretch").agg((F.count("*") > size * EVENTS_PER_TURN).alias("is_crowded"))
+    crowded = stage(counts.where("is_crowded"))
+    log = log.withColumn("is_crowded", F.lit(False)) if crowded.isEmpty() else log.join(crowded, "stretch", "left")
+    within = f"if(is_crowded, struct(turn, message_id DIV {size} AS messages), NULL)"
+    return log.withColumn("part", F.expr(f"struct(stretch.number AS stretch, {within} AS within)"))
 
 
 def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
@@ -27,10 +41,11 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
     Null texts and roles are empty, and null is an id or turn like any other. Other columns are ignored, and an
     empty log has no messages.
     """
+    known = events.where(F.col("kind").isin(*KINDS)).selectExpr(
+        "conv_id", "turn", "message_id", "struct(seq, kind, role, text) AS event"
+    )
     log = (
-        events.where(F.col("kind").isin(*KINDS))
-        .selectExpr("conv_id", "turn", "message_id", "struct(seq, kind, role, text) AS event")
-        .withColumn("part", F.expr(f"turn DIV {turns_per_part}"))
+        _with_parts(known, turns_per_part)
         .repartition("conv_id", "part")
         .groupBy("conv_id", "part", "turn", "message_id")
         .agg(F.sort_array(F.collect_set("event")).alias("log"))

@@ -63,6 +63,19 @@ def test_hostile_and_odd_turns_read_back_exactly_across_parts(spark):
     assert "".join(loss for _, loss in read) == "".join(text or "" for role, text in turns if role == "assistant")
 
 
+def test_many_messages_with_an_equal_or_null_turn_are_split_in_order(spark):
+    places = [(None, None), *((turn, number) for turn in (None, 9) for number in range(-150, 150)), (10, 0), (40, 0)]
+    events = [(conv, *place, 0, "create", "user", str(place)) for conv in (None, 1) for place in places]
+    events += [(2, 9, number, 0, "create", "user", "calm") for number in range(10)]
+    random.Random(3).shuffle(events)
+    parts = format_chat_log(log(spark, events), turns_per_part=4).orderBy("part")
+    read = parts.select("conv_id", Template().read_turns(F.col("formatted")).text).collect()
+    for conv in (None, 1):
+        texts = [part for conv_id, part in read if conv_id == conv]
+        assert sum(texts, []) == [str(place) for place in places] and max(map(len, texts)) < 8
+    assert [part for conv_id, part in read if conv_id == 2] == [["calm"] * 10]
+
+
 def test_formatting_takes_one_shuffle_and_no_python(spark, capsys):
     format_chat_log(log(spark, [(1, 0, 0, 0, "create", "user", "hi")])).explain()
     plan = capsys.readouterr().out
