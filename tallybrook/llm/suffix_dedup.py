@@ -10,6 +10,9 @@ One suffix array over a whole corpus fits no task, so the suffixes are divided b
    which reports the repeated windows. Hashes only route; bytes decide.
 4. The repeats go back to their bundles and are cut out.
 
+An anchor or window that is everywhere still brings a row from each bundle. So the bundles of a large corpus form
+lanes, and such rows are combined within each lane before they meet.
+
 For a corpus that arrives over time, `suffix_index` keeps the levels from one run to the next.
 """
 
@@ -32,7 +35,7 @@ from tallybrook.llm.arrays import contiguous, flat_bytes, list_column, opens_run
 from tallybrook.llm.corpus import boxed, unboxed
 from tallybrook.llm.suffix_levels import SuffixLevels
 from tallybrook.llm.words import hash_spans
-from tallybrook.session import parallelism
+from tallybrook.session import parallelism, stage
 
 _COUNTS = "bundle bigint, anchor bigint, windows bigint, places bigint"
 # A row without `passage` is a stretch that its bundle already knows to be a repeat.
@@ -49,6 +52,7 @@ class Sizes(NamedTuple):
     shard_windows: int = 1 << 20
     slice_windows: int = 1 << 17
     batch_windows: int = 1 << 15
+    lane_bundles: int = 1 << 15
 
 
 def _in_corpus_order(bundle: pa.Table) -> pa.StructArray:
@@ -156,19 +160,45 @@ def _deal_passages(bundle: pa.Table, recurring: pa.Table, length: int, shards: i
     return rows.append_column("bundle", pa.repeat(bundle["bundle"][0], len(rows)))
 
 
+def _distinct_and_copies(dealt: pa.Table) -> tuple[pa.Table, pa.Table]:
+    """The earliest of equal passages, in corpus order, and the stretches of all other rows."""
+    dealt = dealt.sort_by([("doc_id", "ascending"), ("start", "ascending")])
+    first = _first_of_their_kind(contiguous(dealt["passage"]))
+    copies = dealt.filter(~first)
+    ends = pc.add(copies["start"], copies["size"])
+    return dealt.filter(first), copies.select(["bundle", "start"]).append_column("end", ends)
+
+
 def _scan_shard(shard: pa.Table, length: int, batch_windows: int) -> pa.Table:
-    shard = shard.sort_by([("doc_id", "ascending"), ("start", "ascending")])
-    first = _first_of_their_kind(contiguous(shard["passage"]))
-    distinct, copies = shard.filter(first), shard.filter(~first)
+    distinct, copies = _distinct_and_copies(shard)
     data, offsets = flat_bytes(distinct["passage"])
     windows = np.diff(offsets) - length + 1
     slices, slice_ = (np.repeat(distinct[name].to_numpy(), windows) for name in ("slices", "slice"))
     positions = ranges(offsets[:-1], windows)
     positions = positions[_slices_of(data, positions, slices, length) == slice_]
     repeated = _repeated(data, positions, length, batch_windows)
+    return pa.concat_tables([placed_repeats(distinct, offsets, np.flatnonzero(repeated), length), copies])
+
+
+def _settle_lane(dealt: pa.Table, length: int, shards: int, batch_windows: int) -> pa.Table:
+    """Combine the hot passages that one lane has for a shard. Its others come without a lane and are scanned now."""
+    if dealt["lane"][0].is_valid:
+        left, repeats = _distinct_and_copies(dealt)
+    else:
+        left, repeats = dealt.slice(0, 0), _scan_shard(dealt, length, batch_windows)
+    bundles, starts, ends = (column.to_numpy() for column in repeats.columns)
+    settled = {"shard": (bundles + starts) % shards, "bundle": bundles, "start": starts, "size": ends - starts}
+    return pa.concat_tables([left.drop_columns("lane"), pa.table(settled)], promote_options="default")
 
-    whole = {"bundle": copies["bundle"], "start": copies["start"], "end": pc.add(copies["start"], copies["size"])}
-    return pa.concat_tables([placed_repeats(distinct, offsets, np.flatnonzero(repeated), length), pa.table(whole)])
+
+def _recurring(counts: DataFrame, slice_windows: int, shards: int) -> DataFrame:
+    """Those of `counts` whose anchor has several places in all, with the number of its `slices`."""
+    totals = counts.selectExpr(
+        "* EXCEPT (windows, places)",
+        f"least(ceil(sum(windows) OVER (PARTITION BY anchor) / {slice_windows}), {shards}) AS slices",
+        "sum(places) OVER (PARTITION BY anchor) AS places",
+    )
+    return totals.where("places > 1").drop("places")
 
 
 def _between(text: bytes, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
@@ -225,25 +255,33 @@ class Bundles:
         )
         bundled = rows.selectExpr("*", f"pmod(xxhash64(document.doc_id), {bundles}) AS bundle").repartition("bundle")
         self._groups, self._schema, self._length, self._sizes = bundled.groupBy("bundle"), rows.schema, length, sizes
+        self._lanes = math.ceil(bundles / sizes.lane_bundles)
 
     def passages(self) -> DataFrame:
         """Every `passage` with its place and its `anchor`."""
         length, schema = self._length, "bundle bigint, start bigint, anchor bigint, passage binary"
         return self._groups.applyInArrow(lambda bundle: _list_passages(bundle, length), schema)
 
-    def dealt(self) -> DataFrame:
-        """What each `shard` gets: passages that may recur, and the places of repeats that a bundle found itself."""
-        length, sizes, shards = self._length, self._sizes, self._shards
+    def _recurring_anchors(self) -> DataFrame:
+        length, slice_windows = self._length, self._sizes.slice_windows
         counts = self._groups.applyInArrow(lambda bundle: _count_anchors(bundle, length), _COUNTS)
-        recurring = counts.selectExpr(
-            "bundle",
-            "anchor",
-            f"least(ceil(sum(windows) OVER (PARTITION BY anchor) / {sizes.slice_windows}), {shards}) AS slices",
-            "sum(places) OVER (PARTITION BY anchor) AS places",
-        ).where("places > 1")
-        return self._groups.cogroup(recurring.drop("places").groupBy("bundle")).applyInArrow(
-            lambda bundle, anchors: _deal_passages(bundle, anchors, length, shards, sizes.batch_windows), _PASSAGES
+        if self._lanes == 1:
+            return _recurring(counts, slice_windows, self._shards)
+        counts = stage(counts).withColumn("lane", F.col("bundle") % self._lanes)
+        by_lane = counts.groupBy("anchor", "lane").agg(*(F.sum(name).alias(name) for name in ("windows", "places")))
+        recurring = counts.join(_recurring(by_lane, slice_windows, self._shards), ["anchor", "lane"])
+        return recurring.select("bundle", "anchor", "slices")
+
+    def dealt(self) -> DataFrame:
+        """What each `shard` gets: passages that may recur, and the places of repeats that are known already."""
+        settings = self._length, self._shards, self._sizes.batch_windows
+        dealt = self._groups.cogroup(self._recurring_anchors().groupBy("bundle")).applyInArrow(
+            lambda bundle, anchors: _deal_passages(bundle, anchors, *settings), _PASSAGES
         )
+        if self._lanes == 1:
+            return dealt
+        in_lanes = dealt.withColumn("lane", F.when(F.col("slices") > 1, F.col("bundle") % self._lanes))
+        return in_lanes.groupBy("shard", "lane").applyInArrow(lambda rows: _settle_lane(rows, *settings), _PASSAGES)
 
     def repeats(self) -> DataFrame:
         """The place and `end` of stretches that together cover all that the documents repeat of themselves."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 from collections import Counter
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -68,11 +69,13 @@ def test_odd_rows_overlaps_and_the_exact_length(spark):
     assert found_in(spark, rows, 100, Sizes()) == Counter(repeats_by_brute_force(rows, 100))
 
 
-def test_hot_passages_and_small_shards_give_the_same_result(spark):
+@pytest.mark.parametrize("lane_bundles", [3, Sizes().lane_bundles])
+def test_hot_passages_and_small_shards_give_the_same_result(spark, lane_bundles):
     line, passage, draw = prose(1, 4), prose(2, 30), random.Random(3)
     rows = [(number, f"{prose(number % 70, 3)} {line} {prose(number % 50, 3)} {passage}") for number in range(300)]
     rows += [(1000 + number, "".join(draw.choices(["ab", "ab", "ab", "c"], k=150))) for number in range(30)]
     sizes = Sizes(bundle_bytes=10_000, shard_windows=5000, slice_windows=300, batch_windows=64)
+    sizes = sizes._replace(lane_bundles=lane_bundles)
     assert found_in(spark, rows, 50, sizes) == Counter(repeats_by_brute_force(rows, 50))
 
 
@@ -89,6 +92,15 @@ def test_a_common_passage_in_changing_surroundings_crowds_no_shard(spark):
     assert found_in(spark, rows, 50, sizes) == Counter(repeats_by_brute_force(rows, 50))
 
 
+def test_a_window_that_is_everywhere_reaches_its_shard_once_from_each_lane(spark):
+    rows = [(number, ascii_letters[:50]) for number in range(2000)] + [(None, None), (2000, "")]
+    sizes = Sizes(bundle_bytes=2000, slice_windows=100, lane_bundles=30)
+    sent = Bundles(corpus(spark, rows), 50, sizes).dealt().where("passage IS NOT NULL")
+    assert sent.count() == 2
+    assert found_in(spark, rows, 50, sizes) == Counter(repeats_by_brute_force(rows, 50))
+    assert found_in(spark, [], 50, Sizes(lane_bundles=1)) == Counter()
+
+
 def test_removal_leaves_whole_characters_and_drops_emptied_documents(spark):
     body = "".join(random.Random(2).choices("abcdefghij", k=120))
     rows = [(1, f"{body}é"), (2, f"start {body}è end"), (3, body), (4, None), (5, "")]
