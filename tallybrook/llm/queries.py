@@ -21,7 +21,7 @@ from tallybrook.llm.near_dedup import Likeness, near_duplicate_groups
 from tallybrook.llm.packing import pack_documents, unpack_pieces
 from tallybrook.llm.quality_classifier import fit_quality_model, score_quality
 from tallybrook.llm.quality_rules import judge_documents
-from tallybrook.llm.secret_scan import BASE_RULES, scan_secrets
+from tallybrook.llm.secret_scan import BASE_RULES, FORMAT_RULES, scan_secrets
 from tallybrook.llm.suffix_dedup import find_repeats
 from tallybrook.llm.token_alignment import TokenizerPair, count_links, score_links, summarize_alignments
 from tallybrook.llm.top_k_search import quantize, top_k_search
@@ -52,9 +52,13 @@ def _listed(spans: Column) -> Column:
 
 
 def secret_findings(spark: SparkSession, source: str) -> DataFrame:
-    """For each document, the number and digest of its secrets by the base rules, and the spans of all rules."""
+    """For each document, the number and digest of its secrets by the base rules, and the spans of all rules.
+
+    A base span is a whole match, so that of an assignment starts at the credential's name.
+    """
     kinds = [rule.kind for rule in BASE_RULES]
-    return scan_secrets(ids_and_texts(read_table(spark, source, "documents"))).select(
+    rules = [*(rule._replace(whole_match=True) for rule in BASE_RULES), *FORMAT_RULES]
+    return scan_secrets(ids_and_texts(read_table(spark, source, "documents")), rules).select(
         "doc_id",
         *(F.expr(f"bigint(size(filter(spans, span -> span.kind = '{kind}'))) AS n_{kind}") for kind in kinds),
         F.sha2(_listed(F.filter("spans", lambda span: span.kind.isin(kinds))), 256).alias("base_sha256"),

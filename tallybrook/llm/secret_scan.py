@@ -18,12 +18,16 @@ from tallybrook.llm.trigram_query import Query, trigram_query
 
 
 class Rule(NamedTuple):
-    """In each leftmost, non-overlapping match of `pattern`, `group` is a secret if it has `min_length` characters."""
+    """In each leftmost, non-overlapping match of `pattern`, `group` is a secret if it has `min_length` characters.
+
+    Its span is that of the group, or with `whole_match` that of the match, such as a name together with its value.
+    """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 # Values assigned to a credential's name, cloud access key ids, and long hexadecimal strings.
@@ -68,7 +72,7 @@ def _scan_segment(segment: Segment, searches: list[tuple[Rule, Query]], mask: st
     for number, value in enumerate(segment.documents.field("text")):
         text = value.as_py() or ""
         spans = [
-            (rule.kind, *match.span(rule.group))
+            (rule.kind, *match.span(0 if rule.whole_match else rule.group))
             for rule, pattern, candidates in checks
             if number in candidates
             for match in pattern.finditer(text)

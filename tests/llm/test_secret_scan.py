@@ -103,6 +103,14 @@ def test_redaction_keeps_odd_rows_and_clashing_columns(spark):
     assert redact_secrets(documents.limit(0)).collect() == []
 
 
+def test_an_assignment_is_reported_from_its_name_on(spark, tmp_path):
+    documents = corpus(spark, [(1, f'é😀 Token = "{HEX}" passwd:12345 {HEX}api_key=abcdef')])
+    documents.write.parquet(str(tmp_path / "documents.parquet"))
+    spans = "assign:3:44,hex:12:44,hex:59:92,assign:91:105"
+    (found,) = secret_findings(spark, str(tmp_path)).collect()
+    assert tuple(found) == (1, 2, 0, 2, hashlib.sha256(spans.encode()).hexdigest(), spans)
+
+
 def test_findings_equal_a_plain_scan_of_the_sample_tables(spark, data_dir):
     source = str(data_dir / "sf0.01")
     plain = [
@@ -114,7 +122,7 @@ def test_findings_equal_a_plain_scan_of_the_sample_tables(spark, data_dir):
     assert any(row.n_assign for row in found.values())
     for document in read_table(spark, source, "documents").collect():
         spans = sorted(
-            (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+            (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
             for order, (kind, pattern, group, least) in enumerate(plain)
             for match in re.finditer(pattern, document.text)
             if len(match[group]) >= least
