@@ -20,8 +20,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallybrook.session import ship_with_tasks
 
@@ -30,14 +28,16 @@ ship_with_tasks(__name__)
 # The kinds of segments: how many characters each has, and how many spare ones it takes to break it.
 PLAIN = ((2, 1), (3, 1), (4, 1))
 TOLERANT = ((3, 2), (4, 2))
-# A tolerant segment asks for more strings but rarer ones. It is tried where plain ones meet more names than this.
-FEW_MEETINGS = 2
+# A tolerant segment asks for more strings but rarer ones. It is tried where plain ones meet more names than this,
+# since choosing it takes longer than ruling out that many.
+FEW_MEETINGS = 1000
 # With more slack than this, in names of some 55 characters and up, the segments' possible places become too many.
 MAX_SEGMENTED_SLACK = 16
 
-# Strings are counted in so many hashed counters of one byte, for any number of names. A counter that is shared or
-# rounded is too high, never zero, so it can cost work but no match.
+# Strings are counted in at most so many hashed counters of one byte. A counter that is shared or rounded is too
+# high, never zero, so it can cost work but no match.
 COUNTERS = 1 << 24
+_COUNTERS_PER_STRING = 16
 _COUNT_BASE = 1.1
 _COUNTS = np.append(0, _COUNT_BASE ** np.arange(255)).astype(np.float32)
 
@@ -55,7 +55,7 @@ _Signed = tuple[np.ndarray, np.ndarray]
 
 def counts_of(signatures: np.ndarray, counters: np.ndarray) -> np.ndarray:
     """At most how many names offer each signature."""
-    return _COUNTS.take(counters.take(signatures & (COUNTERS - 1)))
+    return _COUNTS.take(counters.take(signatures & (len(counters) - 1)))
 
 
 def text_hashes(codes: np.ndarray, shapes: Sequence[tuple[int, ...]]) -> np.ndarray:
@@ -185,10 +185,15 @@ class Layouts:
         return signatures[asked], column, counts[asked]
 
 
-def rarest_segments(names: pa.Array, threshold: Fraction, counters: np.ndarray) -> pa.Array:
-    """For each name, signatures of which every similar name that was counted has one among `all_substrings`."""
+def rarest_segments(
+    names: pa.Array, threshold: Fraction, counters: np.ndarray, lengths: Sequence[int] | None = None
+) -> pa.Array:
+    """For each name, signatures of which every similar name that was counted has one among `all_substrings`.
+
+    Knowing the `lengths` of the counted names saves looking for others.
+    """
     top, bottom = threshold.as_integer_ratio()
-    other_lengths = [other for other in range(_longest_segmented(threshold) + 1) if counters[_place(other) % COUNTERS]]
+    other_lengths = [other for other in range(_longest_segmented(threshold) + 1) if lengths is None or other in lengths]
     plain, tolerant = Layouts(PLAIN), Layouts(PLAIN + TOLERANT)
 
     def sign(hashes: np.ndarray) -> Iterator[_Signed]:
@@ -213,10 +218,9 @@ def rarest_segments(names: pa.Array, threshold: Fraction, counters: np.ndarray)
     return _signatures(names, sign, threshold)
 
 
-def count_signatures(offered: DataFrame) -> np.ndarray:
-    """The counters for the `signature` in all rows of `offered`."""
-    counted = offered.groupBy(F.expr(f"int(pmod(signature, {COUNTERS})) AS counter")).count()
-    filled = counted.selectExpr("counter", f"smallint(1 + ceil(log({_COUNT_BASE}, count))) AS step").toArrow()
-    counters = np.zeros(COUNTERS, np.uint8)
-    counters[filled["counter"].to_numpy()] = filled["step"].to_numpy().clip(max=len(_COUNTS) - 1)
+def count_signatures(signatures: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The counters for distinct `signatures`, which are offered `counts` times."""
+    counters = np.zeros(min(COUNTERS, 1 << (_COUNTERS_PER_STRING * len(signatures)).bit_length()), np.uint8)
+    filled, shared = np.unique(signatures & (len(counters) - 1), return_inverse=True)
+    counters[filled] = _COUNTS.searchsorted(np.bincount(shared, counts)).clip(max=len(_COUNTS) - 1)
     return counters

@@ -1,4 +1,4 @@
-"""Signatures that any two similar names must share.
+"""Signatures that any two similar names must share, and the names of one tile that they bring together.
 
 Two names of given lengths need a known number of matched characters to pass the threshold, which
 leaves each a few *spare* characters; together these are the pair's *slack*. Pairs with little slack meet by
@@ -7,51 +7,74 @@ the rarest `segments` of one name. Long pairs meet by its rarest `chunks`.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from fractions import Fraction
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+import pyarrow.compute as pc
 
 from tallybrook.operators.chunks import all_chunks, rarest_chunks
 from tallybrook.operators.segments import all_substrings, count_signatures, rarest_segments
-from tallybrook.session import materialize
+from tallybrook.session import ship_with_tasks
 
+ship_with_tasks(__name__)
 
-def slack_of(first: str, second: str, threshold: float | Fraction) -> str:
-    """SQL for the most unmatched characters that similar names of these lengths can have."""
-    top, bottom = Fraction(str(threshold)).as_integer_ratio()
-    both = f"({first} + {second})"
-    needed = f"int({both} * {top}L div {2 * bottom} + least({both}, 1))"
-    return f"({both} - 2 * {needed})"
+_NAMES_AT_ONCE = 4096
+_MEETINGS_AT_ONCE = 1 << 17
 
+# Batches of row numbers: those of held names, and those of the asking names that they meet.
+Meetings = Iterator[tuple[np.ndarray, np.ndarray]]
 
-def _signed_by(function: Callable[[pa.Array], pa.Array], column: str) -> Column:
-    def sign(names: pa.Array) -> pa.Array:
-        return function(names)
 
-    return F.arrow_udf(sign, "array<bigint>")(column)
+def stretches(starts: np.ndarray | int, sizes: np.ndarray) -> np.ndarray:
+    """`range(start, start + size)` for each pair, end to end."""
+    return np.repeat(starts - (sizes.cumsum() - sizes), sizes) + np.arange(sizes.sum())
 
 
-class Signatures:
-    """Expands the names of a `side`, probe or target. In no pair is the shorter name longer than `longest`."""
+def paired(held: np.ndarray, starts: np.ndarray, sizes: np.ndarray, asking: np.ndarray) -> Meetings:
+    """Pair each of the ascending `asking` rows with its stretch of `held`. A row's pairs come in one batch."""
+    before = sizes.cumsum() - sizes
+    batch = before[asking.searchsorted(asking)] // _MEETINGS_AT_ONCE
+    for first, end in pairwise([*np.flatnonzero(np.diff(batch, prepend=-1)), len(asking)]):
+        yield held[stretches(starts[first:end], sizes[first:end])], asking[first:end].repeat(sizes[first:end])
 
-    def __init__(self, threshold: float, longest: int):
-        self._threshold, self._longest = Fraction(str(threshold)), longest
 
-    def substrings(self, names: DataFrame, side: str) -> DataFrame:
-        """Each name once for each `signature` by which the other side may ask for it."""
-        threshold, longest = self._threshold, self._longest
-        short = _signed_by(lambda some: all_substrings(some, threshold), side)
-        long = _signed_by(lambda some: all_chunks(some, threshold, longest), side)
-        return names.withColumn("signature", F.explode(F.concat(short, long)))
+def _signed(names: pa.Array, sign: Callable[[pa.Array], list[pa.Array]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Batches of signatures, with the row of the name that each belongs to."""
+    for first in range(0, len(names), _NAMES_AT_ONCE):
+        lists = sign(names.slice(first, _NAMES_AT_ONCE))
+        rows = np.concatenate([some.value_parent_indices() for some in lists]).astype(np.int64)
+        yield np.concatenate([some.flatten() for some in lists]), first + rows
 
-    def segments(self, names: DataFrame, side: str, others: DataFrame, other_side: str) -> DataFrame:
-        """Each name once for each `signature` by which it asks for the `substrings` of the `others`."""
-        threshold, context = self._threshold, names.sparkSession.sparkContext
-        counters = context.broadcast(count_signatures(self.substrings(others, other_side)))
-        short = _signed_by(lambda some: rarest_segments(some, threshold, counters.value), side)
-        long = _signed_by(lambda some: rarest_chunks(some, threshold, counters.value), side)
-        chosen = materialize(names.withColumn("signature", F.concat(short, long)))
-        return chosen.withColumn("signature", F.explode("signature"))
+
+def _index(names: pa.Array, threshold: Fraction, longest: int, row_bits: int) -> tuple[np.ndarray, ...]:
+    """The distinct signatures on offer, less their top `row_bits`; where the rows of each start; and those rows."""
+    offered = _signed(names, lambda some: [all_substrings(some, threshold), all_chunks(some, threshold, longest)])
+    entries = np.concatenate([signatures << row_bits | rows for signatures, rows in offered])
+    entries.sort()
+    rows = entries.astype(np.int32) & ((1 << row_bits) - 1)
+    entries >>= row_bits
+    starts = np.flatnonzero(np.append(len(entries) > 0, entries[1:] != entries[:-1]))
+    return entries[starts], starts, rows
+
+
+def sharing_a_signature(held: pa.Array, asking: pa.Array, threshold: Fraction) -> Meetings:
+    """The names that share a signature, once for each. No similar pair is missing."""
+    lengths, row_bits = pc.unique(pc.utf8_length(held)).to_pylist(), len(held).bit_length()
+    keys, starts, held_rows = _index(held, threshold, pc.max(pc.utf8_length(asking)).as_py(), row_bits)
+    if not len(keys):
+        return
+    sizes = np.diff(starts, append=len(held_rows))
+    counters = count_signatures(keys, sizes)
+
+    def rarest(names: pa.Array) -> list[pa.Array]:
+        return [rarest_segments(names, threshold, counters, lengths), rarest_chunks(names, threshold, counters)]
+
+    for signatures, rows in _signed(asking, rarest):
+        asked = signatures << row_bits >> row_bits
+        places = keys.searchsorted(asked).clip(max=len(keys) - 1)
+        found = np.flatnonzero(keys[places] == asked)
+        found = found[rows[found].argsort(kind="stable")]
+        yield from paired(held_rows, starts[places[found]], sizes[places[found]], rows[found])

@@ -1,115 +1,137 @@
-"""A lossless join of names on Ratcliff-Obershelp similarity, made of equi-joins.
+"""A lossless join of names on Ratcliff-Obershelp similarity, in tiles of bounded size.
 
-Only names that share a signature meet; see `signatures`. Inside that join a test on letter counts, a few
-machine instructions long, discards nearly all of them without emitting the pair. The rest are scored.
+The side with more names is *held*: it is grouped by length. A name of the other side *asks*: it goes to each group
+whose length a similar name could have. Large groups are cut into tiles, and only the names are shuffled to them.
+Their `signatures`, hundreds for each, are made and matched inside the tile, which returns no more of its
+`candidates` than the caller needs.
 """
 
 from __future__ import annotations
 
 import math
-import string
-
+from collections.abc import Callable, Iterator
+from fractions import Fraction
+from functools import partial
+from itertools import accumulate
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallybrook.functions.similarity import similarity_above
-from tallybrook.operators.joins import slice_hot_keys
-from tallybrook.operators.signatures import Signatures, slack_of
-from tallybrook.operators.sketches import in_buckets
+from tallybrook.operators.candidates import Tile, all_similar, closest, linking
 from tallybrook.session import materialize, parallelism
 
 # Names are similar when their score is strictly above this.
 THRESHOLD = 0.85
 
-# The join's smaller side is broadcast up to the first size, and otherwise held in tasks of about the second.
-BROADCAST_BYTES = 32 << 20
-TASK_BYTES = 64 << 20
+# The asking side is broadcast up to this size, and otherwise shuffled. Each Python worker holds a copy.
+BROADCAST_BYTES = 1 << 20
 _ROW_BYTES = 64
 
-# A common signature is spread over tasks in tiles of so many held by so many streamed names. One name
-# in so many is counted to find such signatures, which only affects the balance of the work.
-TILE = (1_000, 4_000)
+# A tile has up to about so many held by so many asking names, of which a long one counts as several. One name
+# in so many is counted to size the tiles, which only affects the balance of the work.
+TILE = (200_000, 500_000)
 COUNTED_ONE_IN = 50
+_USUAL_LENGTH = 20
+_NAMES_PER_TASK = 2_000
+
+# Each length up to this one is a group. Beyond it, a group's lengths lie within a factor.
+_SINGLE_LENGTHS = 48
+_GROUP_FACTOR = 1.2
 
-# Two 64-bit words count a name's characters in unary, each character in a lane of so many bits.
-_LANES = {
-    "low": dict.fromkeys(string.ascii_lowercase[:16], 4),
-    "high": dict.fromkeys(string.ascii_lowercase[16:] + " ", 4) | dict.fromkeys(string.digits, 2),
-}
 
+def _group(length: str) -> str:
+    beyond = f"ceil(log({_GROUP_FACTOR}D, ({length}) / {_SINGLE_LENGTHS}))"
+    return f"int(if({length} <= {_SINGLE_LENGTHS}, {length}, {_SINGLE_LENGTHS} + {beyond}))"
 
-def _letter_counts(lanes: dict[str, int]) -> str:
-    """SQL for one word of letter counts. Each bit in which two names differ proves an unmatched character."""
-    parts, offset = [], 0
-    for letter, width in lanes.items():
-        count = f"least(octet_length(name) - octet_length(replace(name, '{letter}')), {width})"
-        parts.append(f"shiftleft(~shiftleft(-1L, {count}), {offset})")
-        offset += width
-    return " | ".join(parts)
 
+def _with_reach(names: DataFrame, threshold: float, last_group: int) -> DataFrame:
+    """The names that could be similar to one in the groups from `_first` to `_last`."""
+    top, bottom = Fraction(str(threshold)).as_integer_ratio()
+    shortest = f"least(length(_name), length(_name) * {top}L div {2 * bottom - top} + 1)"
+    longest = f"greatest(length(_name), (length(_name) * {2 * bottom - top}L - 1) div {top})"
+    reach = (f"{_group(shortest)} AS _first", f"least({_group(longest)}, {last_group}) AS _last")
+    return names.selectExpr("*", *reach).where("_first <= _last")
 
-_MEASURES = {"length": "length(name)"} | {word: _letter_counts(lanes) for word, lanes in _LANES.items()}
 
+def _grids(names: DataFrame, last_group: int, is_broadcast: bool) -> list[tuple[int, int]]:
+    """For each group, into how many slices its held and its asking names are cut.
 
-def _measured(sides: dict[str, DataFrame]) -> DataFrame:
-    """The rows of both sides with their `name`, `side` and `_MEASURES`, spread out for the expansion."""
+    A group with a large share of all pairs gets that share of the cores, even if it would fit into one tile.
+    """
+    weight = f"greatest(length(_name) / {_USUAL_LENGTH}, 1) * {COUNTED_ONE_IN}"
+    counted = names.where(f"pmod(xxhash64(_name), {COUNTED_ONE_IN}) = 0").groupBy("_group")
+    sizes = counted.agg(*(F.expr(f"sum(if({side}, {weight}, 0))") for side in ("_held", "NOT _held"))).collect()
+    pairs = sum(held * asking for _, held, asking in sizes)
+    pairs_per_core = max(1, pairs / names.sparkSession.sparkContext.defaultParallelism)
+    grids = [(1, 1)] * (last_group + 1)
+    for group, held, asking in sizes:
+        rows, cores = max(1, math.ceil(held / TILE[0])), max(1, round(held * asking / pairs_per_core))
+        columns = math.ceil(max(asking / TILE[1], cores / rows))
+        grids[group] = (max(rows, cores), 1) if is_broadcast else (rows, columns)
+    return grids
+
+
+def _in_tiles(names: DataFrame, grids: list[tuple[int, int]], tasks: int) -> DataFrame:
+    """Each held name in every `_tile` of one row of its group's grid, and each asking name in those of one column."""
+    *firsts, tiles = accumulate((rows * columns for rows, columns in grids), initial=0)
+    first, rows, columns = (f"array({', '.join(map(str, values))})[_group]" for values in (firsts, *zip(*grids)))
+    in_row, in_column = f"{first} + pmod(hash(_name), {rows}) * {columns}", f"{first} + pmod(hash(_name), {columns})"
+    tile = f"""explode(if(_held, sequence({in_row}, {in_row} + {columns} - 1),
+        sequence({in_column}, {in_column} + ({rows} - 1) * {columns}, {columns})))"""
+    return names.withColumn("_tile", F.expr(tile)).repartitionById(min(tiles, tasks), "_tile")
+
+
+def _compared(
+    probes: DataFrame, targets: DataFrame, threshold: float, lossy: bool, pick: Callable[[Tile], Iterator[np.ndarray]]
+) -> DataFrame:
+    """The pairs that `pick` takes from each tile: the columns of both sides, and `score`."""
+    sides = {"probe": probes, "target": targets}
     first, second = (
-        rows.withColumnRenamed(side, "name").withColumn("side", F.lit(side)) for side, rows in sides.items()
-    )
-    # Names of one length are signed together, so a task gets few lengths, and a length a quarter of the tasks.
-    tasks = parallelism(first.sparkSession)
-    task = f"(length(name) + 4 * pmod(hash(name), {math.ceil(tasks / 4)})) % {tasks}"
-    return materialize(
-        first.unionByName(second, allowMissingColumns=True)
-        .repartitionById(tasks, F.expr(task))
-        .selectExpr("*", *(f"{sql} AS {measure}" for measure, sql in _MEASURES.items()))
+        rows.withColumnRenamed(side, "_name").withColumn("_side", F.lit(side)) for side, rows in sides.items()
     )
-
-
-def _signed(sides: dict[str, DataFrame], threshold: float, lossy: bool) -> dict[str, DataFrame]:
-    """The rows of each side, once for each `signature`. The side with fewer names comes first."""
-
-    def own(rows: DataFrame, side: str, *more: str) -> DataFrame:
-        renamed = (f"{measure} AS {side}_{measure}" for measure in _MEASURES)
-        named = rows.where(F.col("side") == side).withColumnRenamed("name", side)
-        return named.selectExpr(*sides[side].columns, *renamed, *more)
-
-    names = _measured(sides)
-    sizes = names.selectExpr(*(f"(count_if(side = '{s}'), max(if(side = '{s}', length, 0)))" for s in sides)).first()
-    (_, fewer), (_, more) = sorted((count, side) for (count, _), side in zip(sizes, sides))
-    if lossy:
-        bucketed = in_buckets(names)
-        return {side: own(bucketed, side, "signature") for side in (fewer, more)}
-    signatures, others = Signatures(threshold, min(longest or 0 for _, longest in sizes)), own(names, more)
-    asking = signatures.segments(own(names, fewer), fewer, others, more)
-    return {fewer: asking, more: signatures.substrings(others, more)}
-
-
-def _slices(rows: DataFrame, side: str, names_per_slice: int) -> DataFrame:
-    counted = rows.where(f"pmod(xxhash64({side}), {COUNTED_ONE_IN}) = 0")
-    return counted.groupBy("signature").agg((F.count("*") * COUNTED_ONE_IN / names_per_slice).alias("slices"))
+    names = materialize(first.unionByName(second, allowMissingColumns=True).where("_name IS NOT NULL"))
+    schema = StructType([*probes.schema, *targets.schema]).add("score", "double").toNullable()
+    measures = ("count(*)", f"sum(octet_length(_name) + {_ROW_BYTES})", f"max({_group('length(_name)')})")
+    sizes = sorted(names.groupBy("_side").agg(*map(F.expr, measures)).collect(), key=lambda row: (row[1], row[0]))
+    if len(sizes) < len(sides):
+        return names.limit(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
+
+    (asking_side, _, asking_bytes, _), (held_side, held_count, _, last_group) = sizes
+    names = names.withColumn("_held", F.col("_side") == held_side).drop("_side")
+    held = names.where("_held").withColumn("_group", F.expr(_group("length(_name)")))
+    asking = _with_reach(names.where("NOT _held"), threshold, last_group)
+    grouped = held.union(asking.selectExpr("* EXCEPT (_first, _last)", "explode(sequence(_first, _last))"))
+    shared = names.sparkSession.sparkContext.broadcast(asking.toArrow()) if asking_bytes <= BROADCAST_BYTES else None
+    columns, result_columns = {side: rows.columns for side, rows in sides.items()}, schema.names
+
+    def own(rows: pa.Table, side: str) -> pa.RecordBatch:
+        by_length = rows.take(pc.sort_indices(pc.utf8_length(rows["_name"])))
+        return by_length.rename_columns({"_name": side}).select(columns[side]).combine_chunks().to_batches()[0]
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(list(batches))
+        ours, theirs, group = rows.filter(rows["_held"]), rows.filter(pc.invert(rows["_held"])), rows["_group"][0]
+        if shared:
+            reaches = pc.less_equal(shared.value["_first"], group), pc.less_equal(group, shared.value["_last"])
+            theirs = shared.value.filter(pc.and_(*reaches))
+        if len(ours) and len(theirs):
+            tile = Tile({held_side: own(ours, held_side), asking_side: own(theirs, asking_side)}, threshold, lossy)
+            for pairs in filter(len, pick(tile)):
+                taken = [column for side in columns for column in tile.sides[side].take(pairs[side]).columns]
+                yield pa.record_batch([*taken, pa.array(pairs["score"])], names=result_columns)
+
+    tasks = max(parallelism(names.sparkSession), held_count // _NAMES_PER_TASK)
+    tiled = _in_tiles(held if shared else grouped, _grids(grouped, last_group, shared is not None), tasks)
+    return tiled.groupBy("_tile").applyInArrow(compare, schema)
 
 
 def meetings(probes: DataFrame, targets: DataFrame, threshold: float = THRESHOLD, lossy: bool = False) -> DataFrame:
-    """The names that share a signature, once for each. The number of these rows is the join's work.
-
-    The side with fewer names is held in the join's hash tables, after its size has been measured.
-    """
-    signed = _signed({"probe": probes, "target": targets}, threshold, lossy)
-    (held_side, held), (_, streamed) = signed.items()
-    (size,) = held.selectExpr(f"coalesce(sum(octet_length({held_side}) + {_ROW_BYTES}), 0)").first()
-    if size <= BROADCAST_BYTES:
-        return streamed.join(F.broadcast(held), "signature")
-
-    tile_rows, tile_columns = (_slices(rows, side, names) for (side, rows), names in zip(signed.items(), TILE))
-    held, streamed = slice_hot_keys(held, streamed, tile_rows, "row")
-    streamed, held = slice_hot_keys(streamed, held, tile_columns, "column")
-    tasks = max(parallelism(held.sparkSession), size // TASK_BYTES + 1)
-    tile = ("signature", "row", "column")
-    held, streamed = (
-        rows.withColumn("tile", F.xxhash64(*tile)).drop(*tile).repartition(tasks, "tile") for rows in (held, streamed)
-    )
-    return held.hint("shuffle_hash").join(streamed, "tile")
+    """The names that share a signature, once for each. The number of these rows is the join's work."""
+    return _compared(probes, targets, threshold, lossy, Tile.meetings).drop("score")
 
 
 def similar_pairs(
@@ -123,14 +145,26 @@ def similar_pairs(
     """Each pair of names that scores above the threshold: the columns of both sides, and `score`.
 
     `probes` holds distinct values of `probe` and `targets` of `target`. `wanted` may use further columns of
-    both to rule out pairs before they are scored. A `lossy` join grows only with the number of names, but finds
+    both to rule out pairs. In a `lossy` join a tile's work grows only with the number of its names, but it finds
     just those that share a bucket of their `sketches`.
     """
-    slack = slack_of("probe_length", "target_length", threshold)
-    candidates = meetings(probes, targets, threshold, lossy).where(
-        f"bit_count(probe_low ^ target_low) + bit_count(probe_high ^ target_high) <= {slack}"
-        f" AND abs(probe_length - target_length) <= {slack}"
-    )
-    pairs = (candidates if wanted is None else candidates.where(wanted)).select(*probes.columns, *targets.columns)
-    scored = pairs.distinct().withColumn("score", similarity_above("probe", "target", threshold))
-    return scored.where("score IS NOT NULL")
+    pairs = _compared(probes, targets, threshold, lossy, all_similar)
+    return pairs if wanted is None else pairs.where(wanted)
+
+
+def closest_pairs(
+    probes: DataFrame, targets: DataFrame, count: int, order: str, threshold: float = THRESHOLD, *, lossy: bool = False
+) -> DataFrame:
+    """A few of the `similar_pairs`, among them each probe's `count` best by score and then by the targets' `order`.
+
+    A target whose `order` is null takes none of those places, and is returned at least if it beats the last of them.
+    """
+    return _compared(probes, targets, threshold, lossy, partial(closest, count=count, order=order))
+
+
+def linking_pairs(probes: DataFrame, targets: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """A few of the `similar_pairs` with `a` < `b`, which connect the same families as all of them would.
+
+    `probes` also has the columns `a` and `probe_family`, and `targets` has `b` and `target_family`.
+    """
+    return _compared(probes, targets, threshold, False, linking)

@@ -3,16 +3,21 @@
 Every pair of neighbouring characters counts alike, so it does not matter where two names differ. A common word
 draws unrelated names into one bucket. Such a bucket is split by further bands, again and again, until it is small,
 as in the Chosen Path join (Christiani, Pagh and Sivertsen, 2018). A name therefore meets a bounded number of others
-in a directory of any size, and no name is ever dropped from a bucket.
+in a tile of any size, and no name is ever dropped from a bucket.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Sequence
 
-from tallybrook.operators.joins import lookup, union_all
-from tallybrook.session import materialize, stage
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from tallybrook.operators.signatures import Meetings, paired, stretches
+from tallybrook.session import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 # The (bands, minima in each) of the first bucketing and of each split. Splitting by two bands makes up for the
 # pairs that one would part. Only names that agree almost entirely get far, so the later splits take many minima.
@@ -20,41 +25,65 @@ BANDS = ((40, 3), (2, 2), (2, 3), (2, 6), (1, 24))
 # A bucket is large if it holds more than so many pairs for each of its names.
 PAIRS_PER_NAME = 2
 
-_LETTER_PAIRS = "transform(regexp_extract_all('^' || name || '$', '(?s)(?=(..))'), pair -> xxhash64(pair))"
+_ENTRIES_AT_ONCE = 1 << 18
+_LETTER_PAIRS_AT_ONCE = 1 << 16
+_MULTIPLIER = np.uint64(0xBF58476D1CE4E5B9)
 
 
-def _bands(bands: int, minima: int) -> Column:
-    """The signatures of the buckets that a `name` goes to from the bucket `signature`."""
-    seeds = f"transform(sequence(1, {minima}), number -> xxhash64(signature, band, number))"
-    sketch = f"transform({seeds}, seed -> array_min(transform(pairs, pair -> xxhash64(pair ^ seed))))"
-    # As the argument of a lambda the pairs are hashed once; as a column, Spark would hash them for each minimum.
-    signatures = f"pairs -> transform(sequence(1, {bands}), band -> xxhash64({sketch}))"
-    return F.expr(f"transform(array({_LETTER_PAIRS}), {signatures})[0]")
+def _mixed(values: np.ndarray) -> np.ndarray:
+    for _ in range(2):
+        values = values * _MULTIPLIER
+        values ^= values >> np.uint64(31)
+    return values
 
 
-def _split(rows: DataFrame, bands: int, minima: int) -> DataFrame:
-    sketched = materialize(rows.withColumn("signature", _bands(bands, minima)))
-    return sketched.withColumn("signature", F.explode("signature"))
+class _Sketcher:
+    """Holds the hashed letter pairs of some names, end to end."""
 
+    def __init__(self, names: pa.Array):
+        text = "".join(f"^{name}$" for name in names.to_numpy(zero_copy_only=False))
+        codes = np.frombuffer(text.encode("utf-32-le"), "<u4")
+        self._pairs = _mixed(codes[:-1].astype(np.uint64) << np.uint64(32) | codes[1:]).astype(np.uint32)
+        self._sizes = pc.utf8_length(names).to_numpy().astype(np.int64) + 1
+        self._starts = (self._sizes + 1).cumsum() - (self._sizes + 1)
 
-def _large_buckets(rows: DataFrame) -> DataFrame:
-    sizes = rows.groupBy("signature").agg(F.expr("count_if(side = 'probe') AS probes"), F.count("*").alias("names"))
-    sizes = sizes.withColumn("pairs", F.expr("double(probes) * (names - probes)"))
-    return sizes.where(F.col("pairs") > PAIRS_PER_NAME * F.col("names")).select("signature", "pairs")
+    def split(self, rows: np.ndarray, buckets: np.ndarray, bands: Sequence[int], minima: int) -> tuple[np.ndarray, ...]:
+        """Each of the `rows` once for each band, and the buckets that they go to from these `buckets`."""
+        seeds = np.add.outer(np.multiply(bands, minima), np.arange(1, minima + 1)).astype(np.uint64)
+        factors, further = _mixed(seeds).astype(np.uint32) | np.uint32(1), _mixed(buckets + seeds[:, :1])
+        for some in np.array_split(np.arange(len(rows)), self._sizes[rows].sum() // _LETTER_PAIRS_AT_ONCE + 1):
+            sizes, signatures = self._sizes[rows[some]], further[:, some]
+            pairs, firsts = self._pairs[stretches(self._starts[rows[some]], sizes)], sizes.cumsum() - sizes
+            pairs ^= buckets[some].astype(np.uint32).repeat(sizes)
+            for (band, _), factor in np.ndenumerate(factors):
+                signatures[band] = (signatures[band] + np.minimum.reduceat(pairs * factor, firsts)) * _MULTIPLIER
+            further[:, some] = _mixed(signatures)
+        return rows.repeat(len(bands)), further.T.ravel()
 
 
-def in_buckets(names: DataFrame) -> DataFrame:
-    """Each row of `names`, which have a `name` and a `side`, once for each bucket `signature` that it ends up in.
+def sharing_a_bucket(held: pa.Array, asking: pa.Array) -> Meetings:
+    """The names that end up in one bucket, once for each such bucket.
 
     Splitting ends once all large buckets together hold no more pairs than one band may, or after the last of the
     `BANDS`. The buckets that are still large then stay whole.
     """
-    (first, *further), allowed_pairs = BANDS, PAIRS_PER_NAME * names.count()
-    rows, settled = _split(names.withColumn("signature", F.lit(0)), *first), []
-    for bands in further:
-        large = stage(_large_buckets(rows))
-        if (large.agg(F.sum("pairs")).first()[0] or 0) <= allowed_pairs:
-            break
-        settled.append(lookup(rows, large, "signature", "left_anti"))
-        rows = _split(lookup(rows, large, "signature", "left_semi"), *bands)
-    return union_all([*settled, rows])
+    ((first_bands, first_minima), *splits), count = BANDS, len(held) + len(asking)
+    sketcher = _Sketcher(pa.concat_arrays([held, asking]))
+    for some in np.array_split(range(first_bands), min(first_bands, first_bands * count // _ENTRIES_AT_ONCE + 1)):
+        rows, buckets = sketcher.split(np.arange(count), np.zeros(count, np.uint64), some, first_minima)
+        for bands, minima in (*splits, (0, 0)):
+            numbers, is_held = pa.array(buckets).dictionary_encode().indices.to_numpy(), rows < len(held)
+            sizes = np.bincount(numbers)
+            held_sizes = np.bincount(numbers[is_held], minlength=len(sizes))
+            pairs = held_sizes * (sizes - held_sizes)
+            is_large = pairs > PAIRS_PER_NAME * sizes
+            is_large &= bands > 0 and pairs[is_large].sum() > PAIRS_PER_NAME * count * len(some) / first_bands
+            held_sizes[is_large | (pairs == 0)] = 0
+            is_settled = held_sizes[numbers] > 0
+            ours, theirs = np.flatnonzero(is_settled & is_held), np.flatnonzero(is_settled & ~is_held)
+            starts, asked = held_sizes.cumsum() - held_sizes, numbers[theirs]
+            members = rows[ours[numbers[ours].argsort()]]
+            yield from paired(members, starts[asked], held_sizes[asked], rows[theirs] - len(held))
+            if not is_large.any():
+                break
+            rows, buckets = sketcher.split(rows[is_large[numbers]], buckets[is_large[numbers]], range(bands), minima)

@@ -10,7 +10,7 @@ from tallybrook.operators.crowds import is_crowded
 from tallybrook.operators.first_come import winning_claims
 from tallybrook.operators.joins import having_key, lookup, union_all, with_key_flag, without_ids
 from tallybrook.operators.keyed import newest_first, top_per_key
-from tallybrook.operators.similarity_join import similar_pairs
+from tallybrook.operators.similarity_join import closest_pairs, similar_pairs
 from tallybrook.plans.directory import merchant_ids
 from tallybrook.plans.prefixes import with_stripped
 from tallybrook.session import materialize
@@ -54,11 +54,11 @@ def closest_merchants(probes: DataFrame, merchants: DataFrame, count: int, lossy
         probes = probes.join(targets, F.expr("probe = target"), "left_anti")
 
     for threshold in STRICTER_THRESHOLDS if not lossy and is_crowded(merchants, "normalized_name") else ():
-        best = materialize(_best(similar_pairs(probes, targets, threshold), count))
+        best = materialize(_best(closest_pairs(probes, targets, count, "merchant_id", threshold), count))
         satisfied = best.where(F.col("rank") == count)
         settled.append(having_key(best, satisfied, "probe"))
         probes = without_ids(probes, satisfied, "probe")
-    return union_all([_best(similar_pairs(probes, targets, lossy=lossy), count), *settled])
+    return union_all([_best(closest_pairs(probes, targets, count, "merchant_id", lossy=lossy), count), *settled])
 
 
 def _keyed(rows: DataFrame, rules: DataFrame) -> DataFrame:
