@@ -9,16 +9,16 @@ from tallybrook.functions.text import has_text
 from tallybrook.jobs.figures import counts_by
 from tallybrook.jobs.invariants import require_none
 from tallybrook.operators.joins import having_key, lacking_key, lookup, without_ids
-from tallybrook.operators.keyed import first_per_key, last_per_key
+from tallybrook.operators.keyed import last_per_key
 from tallybrook.plans import links as corrections
 from tallybrook.plans.cascade import match_snapshot
 from tallybrook.plans.directory import LINK_KEY, merchant_ids
 from tallybrook.plans.duplicates import duplicate_clusters
 from tallybrook.plans.ledger import unlinked
-from tallybrook.session import materialize
+from tallybrook.session import materialize, stage
 from tallybrook.sources import journal
 from tallybrook.sources.quarantine import newly_quarantined, set_aside
-from tallybrook.sources.schemas import DECISION
+from tallybrook.sources.schemas import DECISION, LEDGER, conform
 from tallybrook.sources.store import Store
 
 
@@ -45,7 +45,7 @@ def supersede_links(spark: SparkSession, source: str, output: str | None = None,
     """
     store = Store.for_job(spark, source, output)
     links = store.read("transaction_merchants", with_stale=True)
-    rows = materialize(corrections.moved_to_survivors(links, _survivors(store), store.read("ledger")))
+    rows = corrections.moved_to_survivors(links, _survivors(store), store.read("ledger"))
     if not dry_run:
         table = corrections.after_moving(links, rows)
         _require_sound(table, links)
@@ -112,7 +112,8 @@ def apply_review_decisions(
 def _matched_to_survivors(store: Store, links: DataFrame, survivors: DataFrame) -> DataFrame:
     """A primary link for each transaction without a live one whose name matches a business that is not barred."""
     ledger, merchants, rules = store.read_all("ledger", "merchants", "rule_entries")
-    backlog = unlinked(ledger, links.where("stale_reason IS NULL"))
+    names = ledger.select("transaction_id", "name", "merchant_name")
+    backlog = conform(unlinked(names, links.where("stale_reason IS NULL")), LEDGER)
     matched = match_snapshot(backlog, merchants, store.empty("search_answers"), rules)
     targets = merchant_ids(merchants, "merchant_key").join(survivors, "merchant_id")
     barred = corrections.barred_pairs(links, survivors)
@@ -141,15 +142,15 @@ def curate_links(
     stored = store.read("transaction_merchants", with_stale=True).withColumn("origin", F.lit("stored"))
     decided = corrections.reviewed_links(review.applied, stored, store.now).fillna({"origin": "review"})
     undecided = lacking_key(stored, review.applied, "transaction_id")
-    reviewed = materialize(decided.select(*stored.columns).unionByName(undecided))
+    reviewed = stage(decided.select(*stored.columns).unionByName(undecided))
 
-    moved = materialize(corrections.moved_to_survivors(reviewed, survivors, store.read("ledger")))
+    moved = corrections.moved_to_survivors(reviewed, survivors, store.read("ledger"))
     moved = moved.withColumn("origin", F.expr("if(status = 'created', 'merge', origin)"))
-    merged = materialize(corrections.after_moving(reviewed, moved))
+    merged = stage(corrections.after_moving(reviewed, moved))
 
     matches = _matched_to_survivors(store, merged, survivors).withColumn("origin", F.lit("match"))
     precedence = F.expr("struct(NOT stale_reason <=> 'rejected', -is_primary, stale_reason, id)")
-    table = materialize(first_per_key(corrections.with_added_links(merged, matches), LINK_KEY, precedence))
+    table = stage(corrections.once_per_pair(corrections.with_added_links(merged, matches), precedence))
     require_none(table.groupBy(*LINK_KEY).count().where("count > 1"), "A pair would be stored twice")
     _require_sound(table, reviewed)
     pairs = table.selectExpr(*LINK_KEY, "coalesce(stale_reason, 'live') AS status", "origin", "is_primary")

@@ -10,7 +10,7 @@ from tallybrook.operators.components import connected_components
 from tallybrook.operators.crowds import is_crowded, neighbours
 from tallybrook.operators.joins import lookup, union_all
 from tallybrook.operators.keyed import last_per_key
-from tallybrook.operators.similarity_join import THRESHOLD, similar_pairs
+from tallybrook.operators.similarity_join import THRESHOLD, linking_pairs
 from tallybrook.plans.directory import entity_link_counts
 from tallybrook.session import materialize
 
@@ -31,10 +31,10 @@ def _same_entity(merchants: DataFrame, links: DataFrame, ledger: DataFrame) -> D
 
 
 def _across_families(older: DataFrame, newer: DataFrame) -> DataFrame:
-    """Edges between similar names of different families. The older merchant's name is the probe."""
+    """Edges that connect the families with similar names. The older merchant's name is the probe."""
     probes = older.selectExpr("name AS probe", "first_id AS a", "family AS probe_family")
     targets = newer.selectExpr("name AS target", "last_id AS b", "family AS target_family")
-    return similar_pairs(probes, targets, wanted=F.expr("a < b AND probe_family != target_family")).select("a", "b")
+    return linking_pairs(probes, targets).select("a", "b")
 
 
 def _with_families(names: DataFrame) -> DataFrame:

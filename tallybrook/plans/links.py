@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybrook.functions.text import raw_name
-from tallybrook.operators.joins import having_key, lacking_key, lookup, with_key_flag
+from tallybrook.operators.joins import having_key, lacking_key, lookup, union_all, with_key_flag
 from tallybrook.operators.keyed import first_per_key, with_new_ids
 from tallybrook.plans.directory import LINK_KEY, primary_links
-from tallybrook.session import materialize
+from tallybrook.session import materialize, stage
 
 _MOST_CONFIDENT = "confidence IS NULL, -confidence, merchant_id, id"
 _TO_SURVIVOR = ["transaction_id", "survivor_id"]
@@ -38,33 +38,48 @@ def with_added_links(links: DataFrame, additions: DataFrame) -> DataFrame:
     return staying.unionByName(added, allowMissingColumns=True).select(*links.columns)
 
 
+def _copies(links: DataFrame) -> DataFrame:
+    superseded = links.where("status = 'superseded'")
+    return superseded.withColumns({"merchant_id": F.col("survivor_id"), "status": F.lit("created")})
+
+
+def _with_winners(judged: DataFrame, barred: DataFrame) -> DataFrame:
+    """The links and one copy for each survivor that needs it, with the `winner_id` of their transaction."""
+    live = judged.where("status != 'orphaned'")
+    merit = F.expr(f"struct(NOT is_primary <=> 1, {_MOST_CONFIDENT})")
+    kept_first = F.struct(F.col("status") != "kept", merit)
+    heads = first_per_key(live, _TO_SURVIVOR, kept_first, F.min(merit).alias("merit"))
+    heads = with_key_flag(heads, barred, _TO_SURVIVOR, "is_barred")
+    heads = heads.where("status = 'kept' OR NOT is_barred").drop("is_barred")
+    winners = heads.groupBy("transaction_id").agg(F.min_by("id", "merit").alias("winner_id"))
+    return lookup(judged.unionByName(_copies(heads.drop("merit"))), winners, "transaction_id")
+
+
 def moved_to_survivors(links: DataFrame, survivors: DataFrame, ledger: DataFrame) -> DataFrame:
     """Each live link with its `status`, plus the copies that carry superseded ones over to their merchant's survivor.
 
     A link is orphaned if its transaction or merchant is gone, kept if its merchant survives, and else superseded.
     A copy has the status created and its original's id. A transaction's only primary link leads to the survivor
     of its best link. `links` includes the stale ones, since no copy is made for one of the `barred_pairs`.
+    Only transactions with several links need these ranked.
     """
     status = """CASE WHEN survivor_id IS NULL OR NOT in_ledger THEN 'orphaned'
         WHEN survivor_id = merchant_id THEN 'kept' ELSE 'superseded' END"""
     targeted = lookup(links.where("stale_reason IS NULL"), survivors, "merchant_id")
-    known = with_key_flag(targeted, ledger, "transaction_id", "in_ledger")
-    judged = materialize(known.withColumn("status", F.expr(status)))
-    live = judged.where("status != 'orphaned'")
-    merit = F.expr(f"struct(NOT is_primary <=> 1, {_MOST_CONFIDENT})")
-    kept_first = F.struct(F.col("status") != "kept", merit)
-    heads = first_per_key(live, _TO_SURVIVOR, kept_first, F.min(merit).alias("merit"))
-    heads = with_key_flag(heads, barred_pairs(links, survivors), _TO_SURVIVOR, "is_barred")
-    heads = heads.where("status = 'kept' OR NOT is_barred").drop("is_barred")
-    winners = heads.groupBy("transaction_id").agg(F.min_by("id", "merit").alias("winner_id"))
-    copies = heads.where("status = 'superseded'").drop("merit")
-    copies = copies.withColumns({"merchant_id": F.col("survivor_id"), "status": F.lit("created")})
+    mentions = links.selectExpr("transaction_id", "true AS is_link").union(ledger.selectExpr("transaction_id", "false"))
+    transactions = mentions.groupBy("transaction_id").agg(
+        F.expr("any(NOT is_link) AS in_ledger"), F.expr("count_if(is_link) AS link_count")
+    )
+    known = lookup(targeted, transactions.where("link_count > 0"), "transaction_id")
+    judged = stage(known.fillna({"in_ledger": False, "link_count": 1}).withColumn("status", F.expr(status)))
+    alone = judged.where("link_count = 1").withColumn("winner_id", F.col("id"))
+    contested = stage(_with_winners(judged.where("link_count > 1"), barred_pairs(links, survivors)))
     marks = {
         "is_primary": F.expr("int(status IN ('kept', 'created') AND id = winner_id)"),
         "stale_reason": F.expr("if(status IN ('orphaned', 'superseded'), status, NULL)"),
         "superseded_by": F.expr("if(status = 'superseded', survivor_id, NULL)"),
     }
-    return lookup(judged.unionByName(copies), winners, "transaction_id").withColumns(marks)
+    return union_all([alone, _copies(alone), contested]).drop("link_count").withColumns(marks)
 
 
 def after_moving(links: DataFrame, moved: DataFrame) -> DataFrame:
@@ -73,6 +88,14 @@ def after_moving(links: DataFrame, moved: DataFrame) -> DataFrame:
     return with_added_links(existing, moved.where("status = 'created'"))
 
 
+def once_per_pair(links: DataFrame, precedence: Column) -> DataFrame:
+    """Each pair's link with the lowest `precedence`. Only pairs whose hash occurs twice are shuffled to be compared."""
+    hashed = links.withColumn("pair_hash", F.xxhash64(*LINK_KEY))
+    doubled = stage(hashed.groupBy("pair_hash").count().where("count > 1").select("pair_hash"))
+    single, rivals = (lookup(hashed, doubled, "pair_hash", how).drop("pair_hash") for how in ("left_anti", "left_semi"))
+    return first_per_key(rivals, LINK_KEY, precedence).unionByName(single)
+
+
 def judged_decisions(decisions: DataFrame, links: DataFrame, ledger: DataFrame, merchants: DataFrame) -> DataFrame:
     """Add `was_linked`, `problem`, `outcome` and `primary_merchant_id` to decisions, one for each transaction.
 
