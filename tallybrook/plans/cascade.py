@@ -131,8 +131,8 @@ def match_in_order(rows: DataFrame, merchants: DataFrame, search_answers: DataFr
     blocked by any earlier created key that the row would match. Once the winners are known, every row
     is decided again with the merchants created before its turn.
 
-    One similarity join finds both the stored merchants and the keys that might be claimed. Only crowds need two,
-    because each has to be thinned out first.
+    One similarity join finds both the closest stored merchant and the closer keys that might be claimed. Only crowds
+    need two, because each has to be thinned out first.
     """
     keyed = _keyed(rows, rules)
     cases, searched = _cases(keyed, merchants), materialize(_searched(search_answers))
@@ -144,7 +144,7 @@ def match_in_order(rows: DataFrame, merchants: DataFrame, search_answers: DataFr
         claims = _thinned(_claims(evidence))
         look_alikes = materialize(_look_alikes(_open_probes(evidence.where("score IS DISTINCT FROM 1")), claims))
     else:
-        pairs = materialize(similar_pairs(probes, targets))
+        pairs = materialize(closest_pairs(probes, targets, 1, "merchant_id"))
         evidence = _evidence(cases, _best(pairs.where("merchant_id IS NOT NULL"), 1), searched)
         claims, look_alikes = _claims(evidence), pairs.where("merchant_id IS NULL").drop("merchant_id")
     created = winning_claims(_blockers(claims, look_alikes))
