@@ -27,7 +27,7 @@ def find_or_create(rows: DataFrame, merchants: DataFrame, links: DataFrame, prec
     """Give each row the stored or new `merchant` of its `merchant_key`, with `merchant_id` and `merchant_is_new`.
 
     Rows bring a `proposal`; a new key takes that of its row with the lowest `precedence`. Rows with a null
-    key get no merchant. `rows` is read twice.
+    key get no merchant; they pass by the join, where they would all meet in one task. `rows` is read three times.
     """
     stored = merchants.selectExpr(
         "normalized_name AS merchant_key", "id", "struct(name, category, source, confidence) AS stored"
@@ -46,7 +46,9 @@ def find_or_create(rows: DataFrame, merchants: DataFrame, links: DataFrame, prec
         "coalesce(stored, proposed) AS merchant",
         "id IS NULL AS merchant_is_new",
     )
-    return lookup(rows.drop("merchant"), settled, "merchant_key").fillna({"merchant_is_new": False})
+    keyed, keyless = (rows.where(test("merchant_key")).drop("merchant") for test in (F.isnotnull, F.isnull))
+    found = lookup(keyed, settled, "merchant_key")
+    return found.unionByName(keyless, allowMissingColumns=True).fillna({"merchant_is_new": False})
 
 
 def created_merchants(resolved: DataFrame, now: Column) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallybrook.functions.strict_json import typed, with_loose_object
 from tallybrook.functions.text import trim
 from tallybrook.operators.keyed import Keys, with_new_ids
+from tallybrook.session import stage
 from tallybrook.sources.quarantine import set_aside
 from tallybrook.sources.schemas import LINE_STAMP, TABLES
 from tallybrook.sources.store import Store
@@ -45,22 +46,19 @@ def read_lines(store: Store, journal: str, *only: str, files: str | None = None)
 def read_files(spark: SparkSession, path: str, journal: str) -> DataFrame:
     """Plain JSON-lines files in the layout of `journal_lines`, numbered by file name and then by line.
 
-    Each file split is numbered on its own and shifted by the lines of the splits before it.
+    A file split's lines are numbered as they are read, and shifted by the lines of the splits before it. Only
+    that shift, one row for each split, is sent around; the lines are not shuffled.
     """
     split = ["file_path", "file_block_start"]
-    lines = spark.read.text(path).select("value", "_metadata.*")
-    lines_before = F.sum("count").over(Window.orderBy(*split)) - F.col("count")
-    offsets = lines.groupBy(*split).count().select(*split, lines_before.alias("offset"))
-    place = F.row_number().over(Window.partitionBy(*split).orderBy("read_order"))
-    return (
-        lines.withColumn("read_order", F.monotonically_increasing_id())
-        .join(offsets, split)
-        .select(
-            (F.col("offset") + place).alias("line_id"),
-            F.lit(journal).alias("file_name"),
-            F.expr("convert_timezone('UTC', file_modification_time) AS written_at"),
-            F.col("value").alias("line"),
-        )
+    lines = spark.read.text(path).select("value", *(f"_metadata.{name}" for name in (*split, "file_modification_time")))
+    lines = stage(lines.withColumn("read_order", F.monotonically_increasing_id()))
+    splits = lines.groupBy(*split).agg(F.count("*").alias("count"), F.max("read_order").alias("last"))
+    shifts = splits.select(*split, (F.sum("count").over(Window.orderBy(*split)) - F.col("last")).alias("shift"))
+    return lines.join(F.broadcast(shifts), split).select(
+        (F.col("read_order") + F.col("shift")).alias("line_id"),
+        F.lit(journal).alias("file_name"),
+        F.expr("convert_timezone('UTC', file_modification_time) AS written_at"),
+        F.col("value").alias("line"),
     )
 
 
