@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from tallybrook.functions.text import Text
 from tallybrook.operators.joins import lookup
 from tallybrook.operators.keyed import last_per_key
-from tallybrook.session import materialize
+from tallybrook.session import materialize, parallelism, stage
 
 WEIGHT_SCALE = 1_000_000
+# One task adds up the weights of about so many distinct lists of features.
+CASES_PER_TASK = 50_000
 
 # So many imagined rows, spread like the labels overall, are added to each feature's counts.
 SMOOTHING = 2.0
@@ -42,43 +44,56 @@ def _with_category_features(rows: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def _category_model(training: DataFrame) -> DataFrame:
-    """(feature, label, weight, prior) for the pairs seen together; all other weights are 0.
-
-    The feature '' names the commonest label, which no label without any weight can beat.
-    """
+def _priors(training: DataFrame) -> DataFrame:
+    """(label, prior, label_id) for each label."""
     sizes = materialize(training.groupBy("label").count())
     (total,) = sizes.agg(F.sum("count")).first()
     if not total:
         raise ValueError("There are no labelled transactions to learn from")
     priors = sizes.select("label", (F.col("count") / total).alias("prior"))
+    return stage(priors.withColumn("label_id", F.monotonically_increasing_id()))
+
+
+def _category_model(training: DataFrame, priors: DataFrame) -> DataFrame:
+    """Each feature with the lists `label_id` and `weight` of the labels it was seen with; all other weights are 0.
+
+    The feature '' names the commonest label, which no label without any weight can beat.
+    """
     pairs = _with_category_features(training, "label").selectExpr("explode(features) AS feature", "label")
     weights = lookup(pairs.groupBy("feature", "label").count(), priors, "label", "inner").selectExpr(
-        "feature", "label", f"bigint({WEIGHT_SCALE} * log1p(count / ({SMOOTHING}D * prior))) AS weight", "prior"
+        "feature", "label_id", f"bigint({WEIGHT_SCALE} * log1p(count / ({SMOOTHING}D * prior))) AS weight"
     )
-    return weights.union(priors.orderBy(F.desc("prior"), "label").limit(1).selectExpr("''", "label", "0L", "prior"))
+    commonest = priors.orderBy(F.desc("prior"), "label").limit(1).selectExpr("''", "label_id", "0L")
+    listed = F.expr("collect_list(struct(label_id, weight)) AS seen")
+    return weights.union(commonest).groupBy("feature").agg(listed).select("feature", "seen.label_id", "seen.weight")
 
 
 def predict_categories(training: DataFrame, rows: DataFrame, *carried: str) -> DataFrame:
     """Naive Bayes from the `label` of `training`: each row's `predicted_category` and its `confidence`.
 
     Only name, merchant_name, amount and payment_channel are looked at. There may be any number of labels: rows
-    with the same features are scored once, and only for the labels that those features were seen with.
+    with the same features are one case, which is scored only for the labels that those features were seen with.
+    Weights are shuffled once, as lists under the case's number, and are unpacked only where they are added up.
     """
-    described = _with_category_features(rows, *carried)
-    cases = described.select("features").distinct().selectExpr("*", "explode(array_append(features, '')) AS feature")
+    described, priors = _with_category_features(rows, *carried), _priors(training)
+    cases = stage(described.select("features").distinct().withColumn("case_id", F.monotonically_increasing_id()))
+    asked = cases.selectExpr("case_id", "explode(array_append(features, '')) AS feature")
     scores = (
-        lookup(cases, _category_model(training), "feature", "inner")
-        .groupBy("features", "label", "prior")
-        .agg(F.expr(f"sum(weight) / {WEIGHT_SCALE} + ln(prior) AS score"))
-        .groupBy("features")
+        lookup(asked, _category_model(training, priors), "feature", "inner")
+        .repartition(max(parallelism(rows.sparkSession), cases.count() // CASES_PER_TASK), "case_id")
+        .selectExpr("case_id", "inline(arrays_zip(label_id, weight))")
+        .groupBy("case_id", "label_id")
+        .agg(F.sum("weight").alias("weight"))
+        .transform(lookup, priors, "label_id", "inner")
+        .withColumn("score", F.expr(f"weight / {WEIGHT_SCALE} + ln(prior)"))
+        .groupBy("case_id")
         .agg(F.expr("sort_array(collect_list(struct(-score AS loss, label, prior))) AS labels"))
     )
     # Every label has the odds of its prior, and those with a score have more.
     odds = "aggregate(labels, exp(labels[0].loss), (odds, one) -> odds + exp(labels[0].loss - one.loss)"
     odds += " - one.prior * exp(labels[0].loss))"
-    best = scores.selectExpr("features", "labels[0].label AS predicted_category", f"least(1 / {odds}, 1) AS confidence")
-    return lookup(described, best, "features").select(*carried, "predicted_category", "confidence")
+    best = scores.selectExpr("case_id", "labels[0].label AS predicted_category", f"least(1 / {odds}, 1) AS confidence")
+    return lookup(described, cases.join(best, "case_id"), "features").select(*carried, "predicted_category", "confidence")
 
 
 def _name_features(names: DataFrame) -> DataFrame:
