@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from functools import partial
-from operator import itemgetter
+from operator import attrgetter, itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from tallybrook.llm.arrays import binary_column, offsets_of
+from tallybrook.llm.arrays import binary_column, flat_bytes, offsets_of
 from tallybrook.llm.corpus import ids_and_texts
 from tallybrook.llm.tasks import map_column, model_per_worker
 from tallybrook.llm.word_cache import TOKEN, Encoded, WordCache
@@ -22,6 +23,21 @@ SENTENCE_ENDS = (".", "!", "?", "...", "…", '."', '!"', '?"', ".)", "。", "
 _WORDS_PER_CALL = 250
 _SPACING_PROBE = " One  two.\nThree\t4 5 , it 's\r\n"
 
+# How CLIP's vocabularies prepare a text: in lower case, as runs of letters and runs of marks, in printable bytes.
+_CLIP_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_CLIP_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+_CLIP_PRE_TOKENIZERS = [
+    {"type": "Split", "pattern": {"Regex": _CLIP_SPLIT}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+_PRINTABLE_BYTES = {byte: 256 + number for number, byte in enumerate([*range(33), *range(127, 161), 173])}
+# Those steps only lower-case such a word and part its letters from its marks, of which none is ' or <.
+_PLAIN_WORD = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-įı-žЀ-џ]*)(?P<marks>[!-&(-/:;=-@\[-`{-~]*)$"
+
 
 def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> Encoded:
     ids = [np.array(tokenizer.encode(text, add_special_tokens=False).ids, TOKEN) for text in texts.to_pylist()]
@@ -41,6 +57,37 @@ def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> Encoded:
     return np.concatenate(ids), offsets_of(np.concatenate(lengths))
 
 
+def _prepares_like_clip(definition: dict) -> bool:
+    return (
+        definition.get("normalizer") == {"type": "Sequence", "normalizers": _CLIP_NORMALIZERS}
+        and definition.get("pre_tokenizer") == {"type": "Sequence", "pretokenizers": _CLIP_PRE_TOKENIZERS}
+        and all("<" in token["content"] for token in definition.get("added_tokens", ()))
+    )
+
+
+def _merged(tokenizer: Tokenizer, runs: pa.Array) -> pa.Array:
+    """The ids, as bytes, that the tokenizer's model gives each run of letters or of marks."""
+    distinct, tokenize, id_of = runs.dictionary_encode(), tokenizer.model.tokenize, attrgetter("id")
+    ids, offsets = [], [0]
+    for run in distinct.dictionary.to_numpy(zero_copy_only=False):
+        printable = run if run.isascii() else run.encode().decode("latin-1").translate(_PRINTABLE_BYTES)
+        ids += map(id_of, tokenize(printable))
+        offsets.append(len(ids))
+    return binary_column(np.array(ids, TOKEN), np.array(offsets)).take(distinct.indices)
+
+
+def _encode_clip_words(tokenizer: Tokenizer, words: pa.Array) -> Encoded:
+    """`_encode_words`, but plain words go straight to the model: preparing a word costs more than merging it."""
+    parts = pc.extract_regex(words, _PLAIN_WORD)
+    letters, marks = (_merged(tokenizer, pc.utf8_lower(runs.fill_null(""))) for runs in parts.flatten())
+    ids = pc.binary_join_element_wise(letters, marks, b"")
+    if parts.null_count:
+        others = binary_column(*_encode_words(tokenizer, words.filter(parts.is_null())))
+        ids = pc.replace_with_mask(ids, parts.is_null(), others)
+    data, offsets = flat_bytes(ids)
+    return data.view(TOKEN), offsets // TOKEN.itemsize
+
+
 def _text_encoder(definition: bytes) -> Callable[[pa.Array], Encoded]:
     """A tokenizer that marks word ends and drops white space is asked only once for each distinct word."""
     tokenizer = Tokenizer.from_buffer(definition)
@@ -50,7 +97,8 @@ def _text_encoder(definition: bytes) -> Callable[[pa.Array], Encoded]:
     as_words, _ = _encode_texts(tokenizer, pa.array(_SPACING_PROBE.split()))
     if not (getattr(tokenizer.model, "end_of_word_suffix", None) and np.array_equal(as_text, as_words)):
         return partial(_encode_texts, tokenizer)
-    cache = WordCache(partial(_encode_words, tokenizer))
+    encode = _encode_clip_words if _prepares_like_clip(json.loads(definition)) else _encode_words
+    cache = WordCache(partial(encode, tokenizer))
     return lambda texts: cache.encode(pc.ascii_split_whitespace(texts.cast(pa.string())))
 
 
