@@ -7,21 +7,34 @@ the same either way.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallybrook.session import parallelism
+from tallybrook.operators.joins import having_key
+from tallybrook.session import parallelism, stage
 
 CROWD_SIZE = 2_000
 NEIGHBOURS = 3
 
 
+def _each_end(column: str) -> Column:
+    ends = (F.expr(f"xxhash64({side}({column}, int(length({column}) * 2 / 3)))") for side in ("left", "right"))
+    return F.explode(F.array(*ends)).alias("_end")
+
+
+def _crowded_ends(names: DataFrame, column: str) -> DataFrame:
+    return names.select(_each_end(column)).groupBy("_end").count().where(F.col("count") > CROWD_SIZE)
+
+
 def is_crowded(names: DataFrame, column: str) -> bool:
     """Whether more than CROWD_SIZE names share their first or their last two thirds."""
-    ends = names.selectExpr(
-        f"explode(array(left({column}, int(length({column}) * 2 / 3)), right({column}, int(length({column}) * 2 / 3))))"
-    )
-    return not ends.groupBy("col").count().where(F.col("count") > CROWD_SIZE).isEmpty()
+    return not _crowded_ends(names, column).isEmpty()
+
+
+def in_crowds(rows: DataFrame, names: DataFrame, column: str) -> DataFrame:
+    """Those of the distinct `rows` whose `column` starts or ends like that of a crowd among the `names`."""
+    crowded = stage(_crowded_ends(names, column))
+    return having_key(rows.select("*", _each_end(column)), crowded, "_end").drop("_end").distinct()
 
 
 def neighbours(names: DataFrame, column: str) -> DataFrame:

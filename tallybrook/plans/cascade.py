@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybrook.functions.text import has_text, is_redacted, name_key, raw_name, unmasked_base
-from tallybrook.operators.crowds import is_crowded
+from tallybrook.operators.crowds import in_crowds, is_crowded
 from tallybrook.operators.first_come import winning_claims
 from tallybrook.operators.joins import having_key, lookup, union_all, with_key_flag, without_ids
 from tallybrook.operators.keyed import newest_first, top_per_key
@@ -43,9 +43,10 @@ def _best(pairs: DataFrame, count: int) -> DataFrame:
 def closest_merchants(probes: DataFrame, merchants: DataFrame, count: int, lossy: bool = False) -> DataFrame:
     """Each probe's `count` most similar merchants, the oldest among equals: target, merchant_id, score, rank.
 
-    If only the best is wanted, an equal name settles a probe at once. A crowded directory is searched with
-    stricter thresholds first. A probe that finds enough merchants there has found its best ones, and is spared
-    the many weaker matches. Those passes never change the result. A `lossy` search splits crowds by itself.
+    If only the best is wanted, an equal name settles a probe at once. In a crowded directory, the probes that
+    belong to a crowd are searched with stricter thresholds first. One that finds enough merchants there has found
+    its best ones, and is spared the many weaker matches. Those passes never change the result. A `lossy` search
+    splits crowds by itself.
     """
     targets, settled = merchant_ids(merchants, "target"), []
     if count == 1:
@@ -53,11 +54,13 @@ def closest_merchants(probes: DataFrame, merchants: DataFrame, count: int, lossy
         settled.append(equal.selectExpr("*", "1D AS score", "1 AS rank"))
         probes = probes.join(targets, F.expr("probe = target"), "left_anti")
 
-    for threshold in STRICTER_THRESHOLDS if not lossy and is_crowded(merchants, "normalized_name") else ():
-        best = materialize(_best(closest_pairs(probes, targets, count, "merchant_id", threshold), count))
-        satisfied = best.where(F.col("rank") == count)
-        settled.append(having_key(best, satisfied, "probe"))
-        probes = without_ids(probes, satisfied, "probe")
+    if not lossy and is_crowded(merchants, "normalized_name"):
+        crowd = materialize(in_crowds(probes, probes.select("probe").union(targets.select("target")), "probe"))
+        for threshold in STRICTER_THRESHOLDS:
+            best = materialize(_best(closest_pairs(crowd, targets, count, "merchant_id", threshold), count))
+            satisfied = best.where(F.col("rank") == count)
+            settled.append(having_key(best, satisfied, "probe"))
+            crowd, probes = (without_ids(rows, satisfied, "probe") for rows in (crowd, probes))
     return union_all([_best(closest_pairs(probes, targets, count, "merchant_id", lossy=lossy), count), *settled])
 
 
