@@ -19,7 +19,7 @@ from tallybrook.operators.joins import having_key, lacking_key, lookup
 from tallybrook.operators.keyed import first_per_key, newest_first
 from tallybrook.plans import cascade, directory, language_model
 from tallybrook.plans.descriptors import with_mapped_category
-from tallybrook.plans.ledger import unlinked
+from tallybrook.plans.ledger import unlinked, unlinked_in_place
 from tallybrook.session import materialize, parallelism
 from tallybrook.sources import journal
 from tallybrook.sources.schemas import LEDGER, conform
@@ -40,7 +40,7 @@ Matcher = Callable[[DataFrame, DataFrame, DataFrame, DataFrame], DataFrame]
 
 
 def _match_unlinked(store: Store, matcher: Matcher = cascade.match_snapshot) -> DataFrame:
-    rows = unlinked(*store.read_all("ledger", "transaction_merchants"))
+    rows = unlinked_in_place(*store.read_all("ledger", "transaction_merchants"))
     return matcher(rows, *store.read_all("merchants", "search_answers", "rule_entries"))
 
 

@@ -1,15 +1,22 @@
-"""A Bloom filter as a column expression, to thin out an array before it is exploded for a join."""
+"""Bloom filters as column expressions, to thin out rows or arrays before they are shuffled for a join."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallybrook.session import stage
+
 # Each key sets three bits of one 64-bit word. Beyond a megabyte of words, more keys only let more strangers pass.
 KEYS_PER_WORD = 2
 MAX_WORDS = 1 << 17
+# Words that lie in a table, and not in the plan, may take up 16 MiB.
+KEYS_PER_STORED_WORD = 4
+MAX_STORED_WORDS = 1 << 21
 
 
 def _bit_numbers(value: Column) -> list[Column]:
@@ -32,3 +39,26 @@ def bloom_filter(keys: DataFrame) -> Callable[[Column], Column]:
         return first & second & third
 
     return might_hold
+
+
+def may_occur(others: DataFrame, key: str) -> Column:
+    """True for every row whose `key`, even a null one, occurs in `others`; false for most other rows.
+
+    It filters wide rows where they are read, so that an exact join afterwards shuffles only those that it may need.
+    The key must have the same type on both sides. `others` is read once, right away.
+    """
+    hashes = stage(others.select(F.xxhash64(key).alias("hash")))
+    size = min(hashes.count() // KEYS_PER_STORED_WORD + 1, MAX_STORED_WORDS)
+
+    def place(hashed: Column) -> tuple[Column, Column]:
+        one = F.lit(1).cast("bigint")
+        first, second, third = (F.call_function("shiftleft", one, bit) for bit in _bit_numbers(hashed))
+        return F.pmod(hashed, F.lit(size)).cast("int"), first.bitwiseOR(second).bitwiseOR(third)
+
+    number, bits = place(F.col("hash"))
+    filled = hashes.groupBy(number.alias("number")).agg(F.bit_or(bits).alias("bits")).toArrow()
+    words = np.zeros(size, np.int64)
+    words[filled["number"].to_numpy()] = filled["bits"].to_numpy()
+    stored = stage(others.sparkSession.createDataFrame(pa.table({"words": [words]})))
+    number, bits = place(F.xxhash64(key))
+    return F.get(stored.scalar(), number).bitwiseAND(bits) == bits

@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybrook.functions.money import total
+from tallybrook.operators.bloom import may_occur
 from tallybrook.operators.joins import lookup, without_ids
+from tallybrook.session import stage
 
 # Links below this confidence need a person's look.
 LOW_CONFIDENCE = 0.5
@@ -17,6 +19,15 @@ def unlinked(ledger: DataFrame, links: DataFrame) -> DataFrame:
     return without_ids(ledger, links, "transaction_id")
 
 
+def unlinked_in_place(ledger: DataFrame, links: DataFrame) -> DataFrame:
+    """`unlinked` for callers that need whole rows. Of most linked transactions only the id is shuffled.
+
+    A linked transaction that passes for an unlinked one has links that pass too, and these remove it.
+    """
+    may_be_unlinked = may_occur(unlinked(ledger, links), "transaction_id")
+    return unlinked(ledger.where(may_be_unlinked), stage(links.select("transaction_id").where(may_be_unlinked)))
+
+
 def with_connection(rows: DataFrame, accounts: DataFrame, *more: str) -> DataFrame:
     """The rows of known accounts, with `item_id` and any `more` columns of the account."""
     return lookup(rows, accounts.select("account_id", "item_id", *more), "account_id", "inner")

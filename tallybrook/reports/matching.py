@@ -9,7 +9,7 @@ from tallybrook.functions.text import name_key, non_empty, raw_name
 from tallybrook.operators.joins import lookup
 from tallybrook.plans import cascade, duplicates
 from tallybrook.plans.directory import merchant_ids
-from tallybrook.plans.ledger import unlinked
+from tallybrook.plans.ledger import unlinked, unlinked_in_place
 from tallybrook.session import materialize
 from tallybrook.sources.answers import chosen_hits
 from tallybrook.sources.store import read_tables
@@ -33,7 +33,7 @@ def fuzzy_matches(spark: SparkSession, source: str, *, limit: int = 3) -> DataFr
     ledger, links, merchants, rules = read_tables(
         spark, source, "ledger", "transaction_merchants", "merchants", "rule_entries"
     )
-    closest = cascade.closest_merchants(cascade.probe_names(unlinked(ledger, links), rules), merchants, limit)
+    closest = cascade.closest_merchants(cascade.probe_names(unlinked_in_place(ledger, links), rules), merchants, limit)
     return closest.selectExpr("probe AS probe_key", "rank", "merchant_id", "target AS normalized_name", "score")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
@@ -19,9 +20,25 @@ def shuffled_bytes(spark: SparkSession) -> Iterator[list[int]]:
     def indexes() -> set[Path]:
         return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.index")}
 
-    earlier, sizes, by_shuffle = indexes(), [], defaultdict(int)
-    yield sizes
-    for path in indexes() - earlier:
-        with suppress(FileNotFoundError):
-            by_shuffle[path.name.split("_")[1]] += np.diff(np.fromfile(path, ">i8"))
+    seen, sizes, by_shuffle, done = indexes(), [], defaultdict(int), threading.Event()
+
+    def count() -> None:
+        for path in indexes() - seen:
+            seen.add(path)
+            with suppress(FileNotFoundError):
+                by_shuffle[path.name.split("_")[1]] += np.diff(np.fromfile(path, ">i8"))
+
+    # Spark removes a shuffle's files once nothing refers to it, so they are counted as they appear.
+    def watch() -> None:
+        while not done.wait(0.2):
+            count()
+
+    watcher = threading.Thread(target=watch)
+    watcher.start()
+    try:
+        yield sizes
+    finally:
+        done.set()
+        watcher.join()
+    count()
     sizes += [int(size) for partitions in by_shuffle.values() for size in np.ravel(partitions)]

@@ -7,11 +7,18 @@ from unittest.mock import patch
 
 import pytest
 
-from tallybrook.operators import crowds
+from tallybrook.jobs.flows import sync_enrich_serve
+from tallybrook.operators import bloom, crowds
 from tallybrook.plans import cascade
-from tests.support import frame, values
+from tallybrook.plans import ledger as views
+from tests.shuffles import shuffled_bytes
+from tests.support import account, frame, link, merchant, page, record, transaction, values
 
 BRANCHES = [f"corner market {number}" for number in range(1000, 1030)]
+IDS = [f"t{number:03d}" for number in range(300)]
+# Wide rows carry so many bytes, which a shuffle of them all would add up to.
+WIDTH = 2000
+ONE_PASS = WIDTH * len(IDS)
 
 
 def noise(seed: int | str, length: int) -> str:
@@ -24,6 +31,11 @@ def small_crowds(monkeypatch):
     monkeypatch.setattr(crowds, "CROWD_SIZE", 20)
 
 
+@pytest.fixture
+def no_broadcasts(settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
 def test_only_the_probes_of_a_crowd_take_the_stricter_passes(spark, small_crowds):
     loners = [noise(seed, 20) for seed in range(10)]
     merchants = frame(spark, id=range(40), normalized_name=BRANCHES + loners)
@@ -32,3 +44,25 @@ def test_only_the_probes_of_a_crowd_take_the_stricter_passes(spark, small_crowds
         found = cascade.closest_merchants(frame(spark, probe=expected), merchants, 1)
     assert values(found, "probe", "merchant_id") == sorted(expected.items())
     assert [call.args[0].count() for call in join.call_args_list] == [1, 0, len(loners)]
+
+
+def test_the_daily_flow_does_not_shuffle_linked_transactions_whole(spark, tables, no_broadcasts):
+    source = tables(
+        accounts=[account()],
+        ledger=[transaction(name, noise(name, WIDTH)) for name in IDS],
+        transaction_merchants=[link(name, 1) for name in IDS],
+        merchants=[merchant(1, "Deli")],
+        bank_pages=[page(1, {"added": [record("new", name="Deli")]})],
+    )
+    with shuffled_bytes(spark) as sizes:
+        served = values(sync_enrich_serve(spark, source), "normalized_name", "transaction_count")
+    assert served == [("deli", len(IDS) + 1)]
+    assert sum(sizes) < ONE_PASS / 2
+
+
+@pytest.mark.parametrize("words", [1, 1000])
+def test_unlinked_rows_are_exact_however_full_the_filter_is(spark, monkeypatch, words):
+    monkeypatch.setattr(bloom, "MAX_STORED_WORDS", words)
+    ledger = frame(spark, transaction_id=[*IDS, IDS[-1], None])
+    links = frame(spark, transaction_id=[*IDS[:200], IDS[0], "gone", None])
+    assert values(views.unlinked_in_place(ledger, links), "transaction_id") == [*IDS[200:], IDS[-1], None]
