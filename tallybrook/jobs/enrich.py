@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from contextlib import nullcontext
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +45,10 @@ def _match_unlinked(store: Store, matcher: Matcher = cascade.match_snapshot) ->
     return matcher(rows, *store.read_all("merchants", "search_answers", "rule_entries"))
 
 
+def _open_rows(store: Store) -> DataFrame:
+    return _match_unlinked(store, partial(cascade.match_snapshot, only="llm_queued"))
+
+
 def _left_open(matched: DataFrame) -> DataFrame:
     return matched.where("status = 'llm_queued'")
 
@@ -206,7 +211,7 @@ def resolve_on_demand(
 def search_requests(spark: SparkSession, source: str, output: str | None = None, *, city: str = HOME_CITY) -> DataFrame:
     """Write the web searches still to be made: open names that were never asked, with category and city."""
     store = Store.for_job(spark, source, output)
-    searchable = _left_open(_match_unlinked(store)).where(F.length("cleaned_name") >= cascade.MIN_NAME_LENGTH)
+    searchable = _open_rows(store).where(F.length("cleaned_name") >= cascade.MIN_NAME_LENGTH)
     asked = store.read("search_answers").select(name_key("query_text").alias("query_key"))
     unasked = lacking_key(searchable.withColumn("query_key", name_key("cleaned_name")), asked, "query_key")
     requests = (

@@ -7,6 +7,7 @@ from unittest.mock import patch
 
 import pytest
 
+from tallybrook.jobs import enrich
 from tallybrook.jobs.flows import sync_enrich_serve
 from tallybrook.operators import bloom, crowds
 from tallybrook.plans import cascade
@@ -36,6 +37,11 @@ def no_broadcasts(settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
+@pytest.fixture
+def tiny_broadcasts(settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "4k"})
+
+
 def test_only_the_probes_of_a_crowd_take_the_stricter_passes(spark, small_crowds):
     loners = [noise(seed, 20) for seed in range(10)]
     merchants = frame(spark, id=range(40), normalized_name=BRANCHES + loners)
@@ -66,3 +72,12 @@ def test_unlinked_rows_are_exact_however_full_the_filter_is(spark, monkeypatch,
     ledger = frame(spark, transaction_id=[*IDS, IDS[-1], None])
     links = frame(spark, transaction_id=[*IDS[:200], IDS[0], "gone", None])
     assert values(views.unlinked_in_place(ledger, links), "transaction_id") == [*IDS[200:], IDS[-1], None]
+
+
+def test_matched_rows_are_not_shuffled_for_search_requests(spark, tables, tiny_broadcasts):
+    known = [transaction(name, "Deli", personal_finance_category=noise(name, WIDTH)) for name in IDS]
+    source = tables(ledger=[*known, transaction("open", "Odd Shop")], merchants=[merchant(1, "Deli")])
+    with shuffled_bytes(spark) as sizes:
+        requests = values(enrich.search_requests(spark, source), "request", "transaction_count")
+    assert requests == [("Odd Shop other San Francisco", 1)]
+    assert sum(sizes) < ONE_PASS / 2
