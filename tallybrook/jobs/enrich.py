@@ -21,7 +21,7 @@ from tallybrook.operators.keyed import first_per_key, newest_first
 from tallybrook.plans import cascade, directory, language_model
 from tallybrook.plans.descriptors import with_mapped_category
 from tallybrook.plans.ledger import unlinked, unlinked_in_place
-from tallybrook.session import materialize, parallelism
+from tallybrook.session import materialize, parallelism, stage
 from tallybrook.sources import journal
 from tallybrook.sources.schemas import LEDGER, conform
 from tallybrook.sources.store import Store
@@ -233,7 +233,7 @@ def llm_prompt_queue(
     return store.read("llm_prompts").select(*prompts.columns)
 
 
-def _with_known_answers(store: Store, prompts: DataFrame) -> DataFrame:
+def _with_known_answers(store: Store, rows: DataFrame) -> DataFrame:
     """Add the `answer` that the journal has, or else that of the last recorded call that ended normally."""
     sources = {
         "journalled": journal.read_entries(store, "llm_answers", "transaction_id", "answer"),
@@ -241,8 +241,8 @@ def _with_known_answers(store: Store, prompts: DataFrame) -> DataFrame:
     }
     for name, replies in sources.items():
         latest = replies.where("answer IS NOT NULL").groupBy("transaction_id").agg(F.max_by("answer", "line_id"))
-        prompts = prompts.join(latest.toDF("transaction_id", name), "transaction_id", "left")
-    return prompts.withColumn("answer", F.coalesce(*sources))
+        rows = rows.join(latest.toDF("transaction_id", name), "transaction_id", "left")
+    return rows.withColumn("answer", F.coalesce(*sources))
 
 
 def llm_identify_businesses(
@@ -270,8 +270,9 @@ def llm_identify_businesses(
         replies = journal.stamp(store, "llm_answers", rows.where("answer IS NOT NULL"), "transaction_id")
         store.publish("llm_identify_businesses.replies", append={"llm_answers": replies})
 
-    prompts = _prompts(_match_unlinked(store), city)
-    rows = materialize(_with_known_answers(store, prompts))
+    # A prompt is several times as long as its facts, so it is worded only after they were joined and stored.
+    facts, prompt = _open_rows(store).select(*cascade.CARRIED, "raw_name", "cleaned_name"), language_model.prompt(city)
+    rows = stage(_with_known_answers(store, facts)).withColumn("prompt", prompt)
     commit(rows.where("journalled IS NULL"))
     if model := model or spark.conf.get(MODEL_COMMAND_SETTING, None):
         ask = language_model.command_model(model) if isinstance(model, str) else model
@@ -280,7 +281,7 @@ def llm_identify_businesses(
         for number in range(slices):
             some = unasked.where(f"pmod(xxhash64(prompt), {slices}) = {number}")
             commit(language_model.with_answers(some, ask, tasks or parallelism(spark), calls_per_task))
-        rows = _with_known_answers(store, rows.select(*prompts.columns))
+        rows = _with_known_answers(store, rows.select(*facts.columns)).withColumn("prompt", prompt)
     status = "if(answer IS NULL, 'unanswered', if(business_name IS NULL, 'unknown', 'identified'))"
     named = rows.withColumn("business_name", language_model.business_name("answer")).selectExpr(
         "transaction_id", "raw_name", "prompt", "answer", "business_name", f"{status} AS status"

@@ -13,7 +13,7 @@ from tallybrook.operators import bloom, crowds
 from tallybrook.plans import cascade
 from tallybrook.plans import ledger as views
 from tests.shuffles import shuffled_bytes
-from tests.support import account, frame, link, merchant, page, record, transaction, values
+from tests.support import account, frame, line, link, merchant, page, record, transaction, values
 
 BRANCHES = [f"corner market {number}" for number in range(1000, 1030)]
 IDS = [f"t{number:03d}" for number in range(300)]
@@ -81,3 +81,13 @@ def test_matched_rows_are_not_shuffled_for_search_requests(spark, tables, tiny_b
         requests = values(enrich.search_requests(spark, source), "request", "transaction_count")
     assert requests == [("Odd Shop other San Francisco", 1)]
     assert sum(sizes) < ONE_PASS / 2
+
+
+def test_prompts_are_not_shuffled_to_their_known_answers(spark, tables, no_broadcasts):
+    city, answer = noise(0, 20 * WIDTH), line("llm_answers", {"transaction_id": IDS[0], "answer": "Odd Shop Inc"})
+    source = tables(ledger=[transaction(name, "Odd Shop") for name in IDS], journal_lines=[answer])
+    with shuffled_bytes(spark) as sizes:
+        named = values(enrich.llm_identify_businesses(spark, source, city=city), "status", "prompt")
+    assert [status for status, _ in named] == ["identified"] + ["unanswered"] * (len(IDS) - 1)
+    assert all(city in prompt for _, prompt in named)
+    assert sum(sizes) < ONE_PASS
