@@ -12,7 +12,7 @@ from tallybrook.operators.joins import lookup
 from tallybrook.plans.cascade import match_snapshot
 from tallybrook.plans.directory import created_merchants
 from tallybrook.plans.geography import FROM_BANK
-from tallybrook.plans.ledger import unlinked
+from tallybrook.plans.ledger import unlinked_in_place
 from tallybrook.session import materialize
 from tallybrook.sources.answers import ADDRESS_PARTS, stated_addresses
 from tallybrook.sources.store import Store
@@ -38,7 +38,7 @@ def locate_searched_merchants(
     if not isinstance(answers, DataFrame):
         answers = spark.read.parquet(answers) if answers else store.read("search_answers")
     ledger, links, merchants, rules = store.read_all("ledger", "transaction_merchants", "merchants", "rule_entries")
-    searched = match_snapshot(unlinked(ledger, links), merchants, answers, rules).where("status = 'search'")
+    searched = match_snapshot(unlinked_in_place(ledger, links), merchants, answers, rules, only="search")
     created = created_merchants(with_merchants(store, searched), store.now).withColumn("is_new", F.lit(True))
     is_open = (F.col("source") == SEARCH_SOURCE) & ~has_text("address") & (or_empty("geo_source") != FROM_BANK)
     wanted = merchants.where(is_open).unionByName(created, allowMissingColumns=True).drop(*ADDRESS_PARTS)

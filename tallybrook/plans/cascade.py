@@ -96,7 +96,7 @@ def _cases(keyed: DataFrame, merchants: DataFrame) -> DataFrame:
 
 
 def _searched(search_answers: DataFrame) -> DataFrame:
-    return chosen_hits(search_answers).selectExpr("query_key AS probe", "confidence AS search_confidence")
+    return chosen_hits(search_answers, "confidence").selectExpr("query_key AS probe", "confidence AS search_confidence")
 
 
 def _evidence(cases: DataFrame, closest: DataFrame, searched: DataFrame) -> DataFrame:

@@ -20,16 +20,22 @@ ADDRESS_PARTS = ("address", "city", "state", "zip")
 STATED_ADDRESS = rf"(?<![^{SPACE}])(\d++ [^,]++, ([^,]++), ([A-Z]{{2}}) (\d{{5}}(?:-\d{{4}})?))"
 
 
-def _current(answers: DataFrame, results: Column) -> DataFrame:
-    """(query_key, answer_id, results) of each query's newest answer, unless that one found nothing."""
-    keyed = answers.select(name_key("query_text").alias("query_key"), "answer_id", results.alias("results"))
-    return last_per_key(keyed, "query_key", "answer_id").where("size(results) > 0")
+def _keyed(answers: DataFrame, results: Column) -> DataFrame:
+    return answers.select(name_key("query_text").alias("query_key"), "answer_id", results.alias("results"))
+
+
+def _current(keyed: DataFrame, is_useful: Column, *findings: Column) -> DataFrame:
+    """query_key, answer_id and the `findings` of each query's newest answer, if that one `is_useful`.
+
+    Answers are judged where they are read, so their results are not shuffled.
+    """
+    judged = keyed.select("query_key", "answer_id", is_useful.alias("is_useful"), *findings)
+    return last_per_key(judged, "query_key", "answer_id").where("is_useful").drop("is_useful")
 
 
 def current_places(place_answers: DataFrame) -> DataFrame:
     """(query_key, answer_id, place): the best place for each query."""
-    current = _current(place_answers, F.slice("places", 1, 1))
-    return current.selectExpr("query_key", "answer_id", "results[0] AS place")
+    return _current(_keyed(place_answers, F.col("places")), F.size("results") > 0, F.get("results", 0).alias("place"))
 
 
 def _confirms(hit: Column) -> Column:
@@ -37,23 +43,25 @@ def _confirms(hit: Column) -> Column:
     return ~F.lower(title).rlike("|".join(DIRECTORY_SITES)) & F.contains(name_key(title), "query_key")
 
 
-def chosen_hits(search_answers: DataFrame) -> DataFrame:
-    """For each searched name the first hit whose title confirms it, or else the top hit as a guess."""
-    ranked = _current(search_answers, F.slice("hits", 1, HITS_CONSIDERED)).withColumn(
+def chosen_hits(search_answers: DataFrame, *only: str) -> DataFrame:
+    """For each searched name the first hit whose title confirms it, or else the top hit as a guess.
+
+    Returns `query_key`, `answer_id` and all or `only` some of hit_rank, source, confidence, url and snippet.
+    """
+    ranked = _keyed(search_answers, F.slice("hits", 1, HITS_CONSIDERED)).withColumn(
         "confirmed_at", F.array_position(F.transform("results", _confirms), True).cast("int")
     )
     confirmed = F.col("confirmed_at") > 0
     rank = F.greatest("confirmed_at", F.lit(1))
     hit = F.try_element_at("results", rank)
-    return ranked.select(
-        "query_key",
-        "answer_id",
-        rank.alias("hit_rank"),
-        F.when(confirmed, CONFIRMED[0]).otherwise(GUESSED[0]).alias("source"),
-        F.when(confirmed, CONFIRMED[1]).otherwise(GUESSED[1]).alias("confidence"),
-        hit["url"].alias("url"),
-        F.substring(or_empty(hit["content"]), 1, SNIPPET_LENGTH).alias("snippet"),
-    )
+    findings = {
+        "hit_rank": rank,
+        "source": F.when(confirmed, CONFIRMED[0]).otherwise(GUESSED[0]),
+        "confidence": F.when(confirmed, CONFIRMED[1]).otherwise(GUESSED[1]),
+        "url": hit["url"],
+        "snippet": F.substring(or_empty(hit["content"]), 1, SNIPPET_LENGTH),
+    }
+    return _current(ranked, F.size("results") > 0, *(findings[name].alias(name) for name in only or findings))
 
 
 def stated_addresses(search_answers: DataFrame) -> DataFrame:
@@ -65,9 +73,9 @@ def stated_addresses(search_answers: DataFrame) -> DataFrame:
     def states_one(hit: Column) -> Column:
         return _confirms(hit) & hit["content"].rlike(STATED_ADDRESS)
 
-    confirmed = _current(search_answers, F.slice("hits", 1, HITS_CONSIDERED)).where(F.exists("results", _confirms))
-    ranked = confirmed.withColumn("hit_rank", F.array_position(F.transform("results", states_one), True).cast("int"))
+    keyed = _keyed(search_answers, F.slice("hits", 1, HITS_CONSIDERED))
+    ranked = keyed.withColumn("hit_rank", F.array_position(F.transform("results", states_one), True).cast("int"))
     rank = F.nullif("hit_rank", F.lit(0))
     hit = F.try_element_at("results", rank)
     parts = (extract(hit["content"], STATED_ADDRESS, group).alias(name) for group, name in enumerate(ADDRESS_PARTS, 1))
-    return ranked.select("query_key", *parts, rank.alias("hit_rank"), hit["url"].alias("url"))
+    return _current(ranked, F.exists("results", _confirms), *parts, rank.alias("hit_rank"), hit["url"].alias("url"))

@@ -8,12 +8,13 @@ from unittest.mock import patch
 import pytest
 
 from tallybrook.jobs import enrich
+from tallybrook.jobs.addresses import locate_searched_merchants
 from tallybrook.jobs.flows import sync_enrich_serve
 from tallybrook.operators import bloom, crowds
 from tallybrook.plans import cascade
 from tallybrook.plans import ledger as views
 from tests.shuffles import shuffled_bytes
-from tests.support import account, frame, line, link, merchant, page, record, transaction, values
+from tests.support import account, frame, line, link, merchant, page, record, search_answer, transaction, values
 
 BRANCHES = [f"corner market {number}" for number in range(1000, 1030)]
 IDS = [f"t{number:03d}" for number in range(300)]
@@ -91,3 +92,16 @@ def test_prompts_are_not_shuffled_to_their_known_answers(spark, tables, no_broad
     assert [status for status, _ in named] == ["identified"] + ["unanswered"] * (len(IDS) - 1)
     assert all(city in prompt for _, prompt in named)
     assert sum(sizes) < ONE_PASS
+
+
+def test_the_text_of_search_hits_is_not_shuffled(spark, tables):
+    def answer(name: str, address: str) -> dict:
+        return search_answer(name) | {"hits": [{"title": name, "content": f"{noise(name, WIDTH)}. At {address}"}]}
+
+    old, new = "1 Old Rd, Pelloport, MN 55001", "2 New Rd, Pelloport, MN 55001"
+    answers = [*(answer(name, old) for name in IDS), answer(IDS[0], new), search_answer(IDS[1], "unrelated")]
+    source = tables(ledger=[transaction(name, name) for name in IDS[:3]], search_answers=answers)
+    with shuffled_bytes(spark) as sizes:
+        located = values(locate_searched_merchants(spark, source, dry_run=True), "merchant_key", "status", "address")
+    assert located == [(IDS[0], "located", new), (IDS[1], "unconfirmed", None), (IDS[2], "located", old)]
+    assert sum(sizes) < ONE_PASS / 2
