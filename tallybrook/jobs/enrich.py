@@ -63,10 +63,10 @@ def _prompts(matched: DataFrame, city: str) -> DataFrame:
 
 def with_merchants(store: Store, matched: DataFrame) -> DataFrame:
     """Add to the cascade's verdicts their stored merchant, or the one that a search creates."""
-    categorized = with_mapped_category(matched, store.read("rule_entries"))
+    categorized = with_mapped_category(stage(matched), store.read("rule_entries"))
     merchant = directory.proposal("cleaned_name", "mapped_category", F.lit(SEARCH_SOURCE), "confidence")
     merchants, links = store.read_all("merchants", "transaction_merchants")
-    return materialize(directory.find_or_create(categorized.select("*", merchant), merchants, links, newest_first()))
+    return stage(directory.find_or_create(categorized.select("*", merchant), merchants, links, newest_first()))
 
 
 def resolve_unlinked(store: Store, matcher: Matcher) -> DataFrame:

@@ -13,6 +13,7 @@ from tallybrook.jobs.flows import sync_enrich_serve
 from tallybrook.operators import bloom, crowds
 from tallybrook.plans import cascade
 from tallybrook.plans import ledger as views
+from tallybrook.sources.store import Store
 from tests.shuffles import shuffled_bytes
 from tests.support import account, frame, line, link, merchant, page, record, search_answer, transaction, values
 
@@ -105,3 +106,19 @@ def test_the_text_of_search_hits_is_not_shuffled(spark, tables):
         located = values(locate_searched_merchants(spark, source, dry_run=True), "merchant_key", "status", "address")
     assert located == [(IDS[0], "located", new), (IDS[1], "unconfirmed", None), (IDS[2], "located", old)]
     assert sum(sizes) < ONE_PASS / 2
+
+
+def test_verdicts_are_computed_once_to_find_their_merchants(spark, tables):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    ledger = [transaction("t1", "Deli"), transaction("t2", "Odd Shop")]
+    store = Store(spark, tables(ledger=ledger, merchants=[merchant(1, "Deli")]))
+    matched = cascade.match_snapshot(*store.read_all("ledger", "merchants", "search_answers", "rule_entries"))
+    resolved = enrich.with_merchants(store, matched.mapInArrow(counted, matched.schema))
+    assert values(resolved, "transaction_id", "merchant_id") == [("t1", 1), ("t2", None)]
+    assert computed.value == len(ledger)
