@@ -40,7 +40,7 @@ RUN_COUNTS = {
 Matcher = Callable[[DataFrame, DataFrame, DataFrame, DataFrame], DataFrame]
 
 
-def _match_unlinked(store: Store, matcher: Matcher = cascade.match_snapshot) -> DataFrame:
+def _match_unlinked(store: Store, matcher: Matcher) -> DataFrame:
     rows = unlinked_in_place(*store.read_all("ledger", "transaction_merchants"))
     return matcher(rows, *store.read_all("merchants", "search_answers", "rule_entries"))
 
@@ -228,7 +228,7 @@ def llm_prompt_queue(
 ) -> DataFrame:
     """Replace the prompt queue with a question for each transaction that matching and search leave open."""
     store = Store.for_job(spark, source, output)
-    prompts = _prompts(_match_unlinked(store), city)
+    prompts = _prompts(_open_rows(store), city)
     store.publish("llm_prompt_queue", replace={"llm_prompts": prompts})
     return store.read("llm_prompts").select(*prompts.columns)
 

@@ -14,7 +14,7 @@ from tallybrook.operators.keyed import newest_first, top_per_key
 from tallybrook.operators.similarity_join import closest_pairs, similar_pairs
 from tallybrook.plans.directory import merchant_ids
 from tallybrook.plans.prefixes import with_stripped
-from tallybrook.session import materialize
+from tallybrook.session import materialize, stage
 from tallybrook.sources.answers import chosen_hits
 
 # Cleaned names shorter than this are neither compared nor searched for.
@@ -79,16 +79,16 @@ def _keyed(rows: DataFrame, rules: DataFrame) -> DataFrame:
         ((unmasked_base("raw_name") == "") & is_redacted("raw_name")).alias("unreadable"),
     )
     named = with_stripped(rows.withColumn("raw_name", raw_name()), rules, cleaned_name=F.col("raw_name"))
-    return materialize(named.select(*CARRIED, "raw_name", "cleaned_name", keys.alias("keys")))
+    return stage(named.select(*CARRIED, "raw_name", "cleaned_name", keys.alias("keys")))
 
 
 def _open_probes(cases: DataFrame) -> DataFrame:
     return cases.where(_NEEDS_MATCH).select("probe").distinct()
 
 
-def _cases(keyed: DataFrame, merchants: DataFrame) -> DataFrame:
-    """Each distinct case with its `first_turn`; `bank_known` and `raw_known` tell whether a merchant has its keys."""
-    cases = keyed.groupBy("keys").agg(F.min(newest_first()).alias("first_turn")).select("*", "keys.*")
+def _cases(distinct_keys: DataFrame, merchants: DataFrame) -> DataFrame:
+    """Spell out each case's `keys`; `bank_known` and `raw_known` tell whether a merchant has them."""
+    cases = distinct_keys.select("*", "keys.*")
     for side in ("bank", "raw"):
         stored = merchants.selectExpr(f"normalized_name AS {side}_key")
         cases = with_key_flag(cases, stored, f"{side}_key", f"{side}_known")
@@ -128,7 +128,7 @@ def match_snapshot(
     If `only` the rows of one status are wanted, the others are not shuffled to their verdicts.
     """
     keyed = _keyed(rows, rules)
-    cases = _cases(keyed, merchants)
+    cases = _cases(keyed.select("keys").distinct(), merchants)
     evidence = _evidence(cases, closest_merchants(_open_probes(cases), merchants, 1), _searched(search_answers))
     verdicts = _decided(evidence)
     if only:
@@ -148,7 +148,8 @@ def match_in_order(rows: DataFrame, merchants: DataFrame, search_answers: DataFr
     need two, because each has to be thinned out first.
     """
     keyed = _keyed(rows, rules)
-    cases, searched = _cases(keyed, merchants), materialize(_searched(search_answers))
+    first_turns = keyed.groupBy("keys").agg(F.min(newest_first()).alias("first_turn"))
+    cases, searched = _cases(first_turns, merchants), materialize(_searched(search_answers))
     probes = _open_probes(cases)
     claimable = probes.join(searched, "probe").selectExpr("probe AS target")
     targets = materialize(merchant_ids(merchants, "target").join(claimable, "target", "full"))

@@ -122,3 +122,11 @@ def test_verdicts_are_computed_once_to_find_their_merchants(spark, tables):
     resolved = enrich.with_merchants(store, matched.mapInArrow(counted, matched.schema))
     assert values(resolved, "transaction_id", "merchant_id") == [("t1", 1), ("t2", None)]
     assert computed.value == len(ledger)
+
+
+def test_matched_rows_are_not_shuffled_for_the_prompt_queue(spark, tables, tiny_broadcasts):
+    known = [transaction(name, "Deli", category=[noise(name, WIDTH)]) for name in IDS]
+    source = tables(ledger=[*known, transaction("open", "Odd Shop")], merchants=[merchant(1, "Deli")])
+    with shuffled_bytes(spark) as sizes:
+        assert values(enrich.llm_prompt_queue(spark, source), "transaction_id", "raw_name") == [("open", "Odd Shop")]
+    assert sum(sizes) < ONE_PASS / 2
