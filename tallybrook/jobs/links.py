@@ -24,13 +24,13 @@ from tallybrook.sources.store import Store
 
 def _survivors(store: Store) -> DataFrame:
     clusters = duplicate_clusters(*store.read_all("merchants", "transaction_merchants", "ledger"))
-    return materialize(clusters.select("merchant_id", "survivor_id"))
+    return stage(clusters.select("merchant_id", "survivor_id"))
 
 
 def _require_sound(table: DataFrame, earlier: DataFrame) -> None:
     """Refuse a link table that undoes a rejection among the `earlier` links, or that lacks or doubles a primary."""
     live = table.where("stale_reason IS NULL")
-    revived = having_key(live, earlier.where("stale_reason = 'rejected'"), LINK_KEY)
+    revived = having_key(live, stage(earlier.where("stale_reason = 'rejected'").select(*LINK_KEY)), LINK_KEY)
     require_none(revived.select(*LINK_KEY), "A rejected pair would be live")
     primaries = live.groupBy("transaction_id").agg(F.expr("count_if(is_primary = 1) AS count"))
     require_none(primaries.where("count != 1"), "A transaction would not have exactly one primary link")

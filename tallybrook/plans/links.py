@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybrook.functions.text import raw_name
+from tallybrook.operators.bloom import may_occur
 from tallybrook.operators.joins import having_key, lacking_key, lookup, union_all, with_key_flag
 from tallybrook.operators.keyed import first_per_key, with_new_ids
 from tallybrook.plans.directory import LINK_KEY, primary_links
-from tallybrook.session import materialize, stage
+from tallybrook.session import stage
 
 _MOST_CONFIDENT = "confidence IS NULL, -confidence, merchant_id, id"
 _TO_SURVIVOR = ["transaction_id", "survivor_id"]
@@ -31,10 +32,11 @@ def with_added_links(links: DataFrame, additions: DataFrame) -> DataFrame:
     An addition gets an unused id. If its pair is stored as stale, it brings that link back instead of doubling it.
     """
     stale = links.where("stale_reason IS NOT NULL")
-    earlier = stale.groupBy(*LINK_KEY).agg(F.min("id").alias("earlier_id"))
-    numbered = with_new_ids(additions, LINK_KEY, "id", links.select("id")).join(earlier, LINK_KEY, "left")
-    added = materialize(numbered.withColumn("id", F.coalesce("earlier_id", "id")))
-    staying = links.where("stale_reason IS NULL").unionByName(lacking_key(stale, added, LINK_KEY))
+    numbered = stage(with_new_ids(additions, LINK_KEY, "id", links.select("id")))
+    returning = stale.join(numbered.select(*LINK_KEY), LINK_KEY, "left_semi")
+    earlier = stage(returning.groupBy(*LINK_KEY).agg(F.min("id").alias("earlier_id")))
+    added = numbered.join(earlier, LINK_KEY, "left").withColumn("id", F.coalesce("earlier_id", "id"))
+    staying = links.where("stale_reason IS NULL").unionByName(lacking_key(stale, earlier, LINK_KEY))
     return staying.unionByName(added, allowMissingColumns=True).select(*links.columns)
 
 
@@ -55,6 +57,22 @@ def _with_winners(judged: DataFrame, barred: DataFrame) -> DataFrame:
     return lookup(judged.unionByName(_copies(heads.drop("merit"))), winners, "transaction_id")
 
 
+def _live_with_counts(links: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The live links with their transaction's `link_count`, stale links included, and whether it is `in_ledger`.
+
+    Nearly all are the only link of a stored transaction, and these pass by the join.
+    """
+    mentions = links.selectExpr("transaction_id", "true AS is_link").union(ledger.selectExpr("transaction_id", "false"))
+    transactions = mentions.groupBy("transaction_id").agg(
+        F.expr("any(NOT is_link) AS in_ledger"), F.expr("count_if(is_link) AS link_count")
+    )
+    unusual = stage(transactions.where("link_count > 1 OR NOT in_ledger"))
+    live, may_be_unusual = links.where("stale_reason IS NULL"), may_occur(unusual, "transaction_id")
+    joined = lookup(live.where(may_be_unusual), unusual, "transaction_id")
+    rows = joined.unionByName(live.where(~may_be_unusual), allowMissingColumns=True)
+    return rows.withColumn("in_ledger", F.coalesce("in_ledger", F.isnotnull("transaction_id"))).fillna(1, "link_count")
+
+
 def moved_to_survivors(links: DataFrame, survivors: DataFrame, ledger: DataFrame) -> DataFrame:
     """Each live link with its `status`, plus the copies that carry superseded ones over to their merchant's survivor.
 
@@ -65,13 +83,8 @@ def moved_to_survivors(links: DataFrame, survivors: DataFrame, ledger: DataFrame
     """
     status = """CASE WHEN survivor_id IS NULL OR NOT in_ledger THEN 'orphaned'
         WHEN survivor_id = merchant_id THEN 'kept' ELSE 'superseded' END"""
-    targeted = lookup(links.where("stale_reason IS NULL"), survivors, "merchant_id")
-    mentions = links.selectExpr("transaction_id", "true AS is_link").union(ledger.selectExpr("transaction_id", "false"))
-    transactions = mentions.groupBy("transaction_id").agg(
-        F.expr("any(NOT is_link) AS in_ledger"), F.expr("count_if(is_link) AS link_count")
-    )
-    known = lookup(targeted, transactions.where("link_count > 0"), "transaction_id")
-    judged = stage(known.fillna({"in_ledger": False, "link_count": 1}).withColumn("status", F.expr(status)))
+    targeted = lookup(_live_with_counts(links, ledger), survivors, "merchant_id")
+    judged = stage(targeted.withColumn("status", F.expr(status)))
     alone = judged.where("link_count = 1").withColumn("winner_id", F.col("id"))
     contested = stage(_with_winners(judged.where("link_count > 1"), barred_pairs(links, survivors)))
     marks = {

@@ -10,6 +10,7 @@ import pytest
 from tallybrook.jobs import enrich
 from tallybrook.jobs.addresses import locate_searched_merchants
 from tallybrook.jobs.flows import sync_enrich_serve
+from tallybrook.jobs.links import supersede_links
 from tallybrook.operators import bloom, crowds
 from tallybrook.plans import cascade
 from tallybrook.plans import ledger as views
@@ -130,3 +131,15 @@ def test_matched_rows_are_not_shuffled_for_the_prompt_queue(spark, tables, tiny_
     with shuffled_bytes(spark) as sizes:
         assert values(enrich.llm_prompt_queue(spark, source), "transaction_id", "raw_name") == [("open", "Odd Shop")]
     assert sum(sizes) < ONE_PASS / 2
+
+
+def test_superseding_shuffles_only_the_new_links_whole(spark, tables, tiny_broadcasts):
+    source = tables(
+        ledger=[transaction(name, noise(name, WIDTH)) for name in IDS],
+        merchants=[merchant(1, "Corner Market"), merchant(2, "Corner Markets")],
+        transaction_merchants=[link(name, 1 + n % 2, raw_name=noise(name, WIDTH)) for n, name in enumerate(IDS)],
+    )
+    with shuffled_bytes(spark) as sizes:
+        found = values(supersede_links(spark, source), "merchant_id", "status", "is_primary")
+    assert found == sorted([(1, "created", 1), (1, "kept", 1), (2, "superseded", 0)] * (len(IDS) // 2))
+    assert sum(sizes) < ONE_PASS
