@@ -10,6 +10,7 @@ from tallybrook.jobs.figures import counts_by
 from tallybrook.jobs.ingest import run_sync
 from tallybrook.jobs.repair import run_repull
 from tallybrook.jobs.runs import logged_run
+from tallybrook.operators.bloom import may_occur
 from tallybrook.operators.joins import having_key, lacking_key, lookup, with_key_flag
 from tallybrook.plans import cascade
 from tallybrook.plans.directory import LINK_KEY, created_merchants
@@ -26,8 +27,9 @@ _JOB = "relink_changed_transactions"
 def _watch_names(store: Store) -> None:
     """Note the names that the coming steps can change. Those that a stopped run has noted stay as they are."""
     ledger, pages, synced = store.read_all("ledger", "bank_pages", "synced_pages")
-    coming = sync_entries(lacking_key(pages, synced, "page_id"), [])
-    exposed = with_key_flag(ledger, coming, "transaction_id", "is_named").where(F.col("is_named") | is_masked())
+    coming = stage(sync_entries(lacking_key(pages, synced, "page_id"), []).select("transaction_id"))
+    candidates = ledger.where(may_occur(coming, "transaction_id") | is_masked())
+    exposed = with_key_flag(candidates, coming, "transaction_id", "is_named").where(F.col("is_named") | is_masked())
     store.publish(f"{_JOB}.watch", append={"watched_names": store.unseen("watched_names", exposed)})
 
 
@@ -35,6 +37,7 @@ def _rematched(store: Store) -> DataFrame:
     """The watched transactions that are gone or renamed, the latter with the cascade's verdict and its merchant."""
     before = store.read("watched_names").selectExpr("transaction_id", "struct(name, merchant_name) AS before")
     present = store.read("ledger").select(*cascade.CARRIED, "name", "merchant_name", F.lit(True).alias("is_present"))
+    present = present.where(may_occur(before, "transaction_id"))
     differs = "is_present IS NULL OR NOT before <=> struct(name, merchant_name)"
     changed = stage(before.join(present, "transaction_id", "left").where(differs))
     sources = store.read_all("merchants", "search_answers", "rule_entries")

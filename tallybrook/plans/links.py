@@ -158,9 +158,10 @@ def redirected_links(changes: DataFrame, links: DataFrame, now: Column) -> DataF
     `changes` also has the raw_name, method and confidence of a link that must be made. `links` includes the stale
     ones. Links to other merchants become superseded, or orphaned if there is no new merchant.
     """
-    made = primary_links(lacking_key(changes, links, LINK_KEY), links, now)
+    affected = links.where(may_occur(changes, "transaction_id"))
+    made = primary_links(lacking_key(changes, affected, LINK_KEY), links, now)
     targets = changes.selectExpr("transaction_id", "merchant_id AS target_id")
-    rows = lookup(links.unionByName(made, allowMissingColumns=True), targets, "transaction_id", "inner")
+    rows = lookup(affected.unionByName(made, allowMissingColumns=True), targets, "transaction_id", "inner")
     unless_target = "if(merchant_id <=> target_id, NULL, {})".format
     marks = {
         "is_primary": f"int(merchant_id <=> target_id AND {_FIRST_OF_PAIR})",

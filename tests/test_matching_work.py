@@ -11,6 +11,7 @@ from tallybrook.jobs import enrich
 from tallybrook.jobs.addresses import locate_searched_merchants
 from tallybrook.jobs.flows import sync_enrich_serve
 from tallybrook.jobs.links import supersede_links
+from tallybrook.jobs.relink import relink_changed_transactions
 from tallybrook.operators import bloom, crowds
 from tallybrook.plans import cascade
 from tallybrook.plans import ledger as views
@@ -143,3 +144,17 @@ def test_superseding_shuffles_only_the_new_links_whole(spark, tables, tiny_broad
         found = values(supersede_links(spark, source), "merchant_id", "status", "is_primary")
     assert found == sorted([(1, "created", 1), (1, "kept", 1), (2, "superseded", 0)] * (len(IDS) // 2))
     assert sum(sizes) < ONE_PASS
+
+
+def test_relinking_does_not_shuffle_the_transactions_that_no_page_names(spark, tables, no_broadcasts):
+    source = tables(
+        accounts=[account()],
+        ledger=[transaction(name, noise(name, WIDTH)) for name in IDS],
+        transaction_merchants=[link(name, 1) for name in IDS],
+        merchants=[merchant(1, "Deli"), merchant(2, "Bakery")],
+        bank_pages=[page(1, {"modified": [record(IDS[0], name="Bakery")], "removed": [record(IDS[1])]})],
+    )
+    with shuffled_bytes(spark) as sizes:
+        found = values(relink_changed_transactions(spark, source), "transaction_id", "outcome", "stale_count")
+    assert found == [(IDS[0], "relinked", 1), (IDS[1], "removed", 1)]
+    assert sum(sizes) < ONE_PASS / 2
