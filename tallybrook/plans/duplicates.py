@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallybrook.functions.similarity import similarity_above
 from tallybrook.operators.components import connected_components
-from tallybrook.operators.crowds import is_crowded, neighbours
+from tallybrook.operators.crowds import in_crowds, is_crowded, neighbours
 from tallybrook.operators.joins import lookup, union_all
 from tallybrook.operators.keyed import last_per_key
 from tallybrook.operators.similarity_join import THRESHOLD, linking_pairs
@@ -38,9 +38,9 @@ def _across_families(older: DataFrame, newer: DataFrame) -> DataFrame:
 
 
 def _with_families(names: DataFrame) -> DataFrame:
-    """Give one `family` to names that chains of similar alphabetical neighbours already connect."""
+    """Give one `family` to the names of a crowd that chains of similar alphabetical neighbours already connect."""
     pairs = (
-        neighbours(names, "name")
+        neighbours(in_crowds(names, names, "name"), "name")
         .selectExpr("least(one, other) AS older", "greatest(one, other) AS newer")
         .selectExpr("older.name AS probe", "newer.name AS target", "older.first_id AS a", "newer.first_id AS b")
     )

@@ -13,8 +13,9 @@ from tallybrook.jobs.flows import sync_enrich_serve
 from tallybrook.jobs.links import supersede_links
 from tallybrook.jobs.relink import relink_changed_transactions
 from tallybrook.operators import bloom, crowds
-from tallybrook.plans import cascade
+from tallybrook.plans import cascade, duplicates
 from tallybrook.plans import ledger as views
+from tallybrook.reports.matching import merchant_duplicate_clusters
 from tallybrook.sources.store import Store
 from tests.shuffles import shuffled_bytes
 from tests.support import account, frame, line, link, merchant, page, record, search_answer, transaction, values
@@ -158,3 +159,12 @@ def test_relinking_does_not_shuffle_the_transactions_that_no_page_names(spark, t
         found = values(relink_changed_transactions(spark, source), "transaction_id", "outcome", "stale_count")
     assert found == [(IDS[0], "relinked", 1), (IDS[1], "removed", 1)]
     assert sum(sizes) < ONE_PASS / 2
+
+
+def test_only_the_names_of_a_crowd_are_sorted_to_find_neighbours(spark, tables, small_crowds):
+    names = [*BRANCHES, "harbor cafe", "harbor cafes", "lone deli"]
+    source = tables(merchants=[merchant(*row) for row in enumerate(names)])
+    with patch.object(duplicates, "neighbours", wraps=duplicates.neighbours) as sort:
+        clusters = values(merchant_duplicate_clusters(spark, source), "merchant_id", "cluster_id")
+    assert clusters == list(enumerate([0] * len(BRANCHES) + [30, 30, 32]))
+    assert values(sort.call_args.args[0], "name") == BRANCHES
