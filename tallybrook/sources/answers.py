@@ -78,4 +78,5 @@ def stated_addresses(search_answers: DataFrame) -> DataFrame:
     rank = F.nullif("hit_rank", F.lit(0))
     hit = F.try_element_at("results", rank)
     parts = (extract(hit["content"], STATED_ADDRESS, group).alias(name) for group, name in enumerate(ADDRESS_PARTS, 1))
-    return _current(ranked, F.exists("results", _confirms), *parts, rank.alias("hit_rank"), hit["url"].alias("url"))
+    findings = (*parts, rank.alias("hit_rank"), hit["url"].alias("url"))
+    return _current(ranked, F.exists("results", _confirms), *findings).drop("answer_id")
