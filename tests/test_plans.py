@@ -86,7 +86,8 @@ def test_picking_per_key_reduces_before_the_shuffle(skewed):
 )
 def test_ranges_and_similarity_are_equi_joins(spark, data_dir, report):
     text = plan(report(spark, str(data_dir / "sf0.001")))
-    assert "Join" in text
+    # Names meet by an equal tile number, since a join would shuffle each once for every one of its signatures.
+    assert ("FlatMapGroupsInArrow" if report is matching.fuzzy_matches else "Join") in text
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
     assert "BatchEvalPython" not in text
 
