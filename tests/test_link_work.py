@@ -1,13 +1,18 @@
-"""How much the upkeep of links shuffles. All rows are made up."""
+"""How much the upkeep of links reads and shuffles. All rows are made up."""
 
 from __future__ import annotations
 
 import random
 
+import pytest
+
+from tallybrook.jobs import links as jobs
+from tallybrook.jobs.invariants import InvariantError
 from tallybrook.plans.links import moved_to_survivors
 from tallybrook.sources.store import read_tables
+from tests.scans import rows_read
 from tests.shuffles import shuffled_bytes
-from tests.support import frame, link, transaction, values
+from tests.support import frame, line, link, merchant, transaction, values
 
 
 def test_a_transactions_only_link_is_moved_without_being_ranked(spark, tables):
@@ -20,3 +25,48 @@ def test_a_transactions_only_link_is_moved_without_being_ranked(spark, tables):
         found = values(moved, "merchant_id", "status", "is_primary")
     assert found == [(1, "created", 1)] * len(ids) + [(2, "superseded", 0)] * len(ids)
     assert sum(sizes) < 700 * len(ids)
+
+
+def test_curating_does_not_read_untouched_links_for_each_of_its_questions(spark, tables):
+    ids = [f"t{number}" for number in range(5000)]
+    decision = {"decision_id": 1, "transaction_id": "t0", "verdict": "reject", "merchant_id": 3}
+    source = tables(
+        ledger=list(map(transaction, ids)),
+        merchants=[merchant(1, "Corner Deli"), merchant(2, "Corner Delis"), merchant(3, "Harbor Wok")],
+        transaction_merchants=[link(name, 1) for name in ids[2:]] + [link("t0", 2), link("t0", 3), link("t1", 2)],
+        journal_lines=[line("review_decisions", decision)],
+    )
+    assert rows_read(spark, lambda: jobs.curate_links(spark, source)) < 25 * len(ids)
+
+
+def test_links_with_null_or_repeated_keys_are_moved_like_any_other(spark, tables):
+    stored = [link(None, 1), link("t1", None), link("t2", 1), link("t2", 1), link("t3", 1), link("gone", 1)]
+    source = tables(ledger=list(map(transaction, ["t1", "t2", "t3", "t3", None])), transaction_merchants=stored)
+    links, ledger = read_tables(spark, source, "transaction_merchants", "ledger")
+    moved = moved_to_survivors(links, frame(spark, merchant_id=[1], survivor_id=[1]), ledger)
+    assert values(moved, "id", "status", "is_primary") == [
+        (1, "orphaned", 0),
+        (2, "orphaned", 0),
+        (3, "kept", 1),
+        (4, "kept", 0),
+        (5, "kept", 1),
+        (6, "orphaned", 0),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("links", "complaint"),
+    [
+        ([("t1", 1, 1, None), ("t1", 1, 0, "superseded")], "stored twice.*t1"),
+        ([("t1", None, 0, "orphaned"), ("t1", None, 0, "orphaned")], "stored twice.*t1"),
+        ([("vetoed", 1, 1, None)], "rejected pair.*vetoed"),
+        ([("t1", 1, 1, None), ("t1", 2, 1, None)], "one primary.*t1"),
+        ([("t1", 1, None, None), ("t1", 2, 1, "superseded")], "one primary.*t1"),
+    ],
+)
+def test_the_check_names_each_kind_of_offender(spark, links, complaint):
+    layout = "transaction_id string, merchant_id bigint, is_primary int, stale_reason string"
+    earlier = spark.createDataFrame([("vetoed", 1, 0, "rejected"), (None, 1, 0, "rejected")], layout)
+    sound = [("t9", 1, 1, None), ("t8", 1, 0, "orphaned"), (None, 1, 1, None)]
+    with pytest.raises(InvariantError, match=complaint):
+        jobs._require_sound(spark.createDataFrame(sound + links, layout), earlier, pairs_once=True)
