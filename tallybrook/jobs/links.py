@@ -25,7 +25,7 @@ from tallybrook.sources.store import Store
 
 def _survivors(store: Store) -> DataFrame:
     clusters = duplicate_clusters(*store.read_all("merchants", "transaction_merchants", "ledger"))
-    return stage(clusters.select("merchant_id", "survivor_id"))
+    return clusters.select("merchant_id", "survivor_id")
 
 
 def _require_sound(table: DataFrame, earlier: DataFrame, *, pairs_once: bool = False) -> None:
@@ -64,7 +64,7 @@ def supersede_links(spark: SparkSession, source: str, output: str | None = None,
     """
     store = Store.for_job(spark, source, output)
     links = store.read("transaction_merchants", with_stale=True)
-    rows = corrections.moved_to_survivors(links, _survivors(store), store.read("ledger"))
+    rows = corrections.moved_to_survivors(links, stage(_survivors(store)), store.read("ledger"))
     if not dry_run:
         table = corrections.after_moving(links, rows)
         _require_sound(table, links)
@@ -168,7 +168,8 @@ def curate_links(
     Returns each pair with its `status`, and the step that is its `origin`: stored, review, merge or match.
     """
     store = Store.for_job(spark, source, output)
-    survivors, review = _survivors(store), _Review(store, decision_files)
+    # A merchant that is stored twice must not double its links, since settled ones are not compared again.
+    survivors, review = stage(_survivors(store).distinct()), _Review(store, decision_files)
     affected, unaffected = (rows.withColumn("origin", F.lit("stored")) for rows in (review.affected, review.unaffected))
     decided = review.decided_links(affected).fillna({"origin": "review"})
     undecided = lacking_key(affected, review.applied, "transaction_id").unionByName(unaffected)
@@ -176,11 +177,15 @@ def curate_links(
 
     moved = corrections.moved_to_survivors(reviewed, survivors, store.read("ledger"))
     moved = moved.withColumn("origin", F.expr("if(status = 'created', 'merge', origin)"))
-    merged = stage(corrections.after_moving(reviewed, moved))
+    # Most links are settled by now: no later step can add to their transaction, so they pass these steps by.
+    settled = moved.where("is_settled").select(*reviewed.columns)
+    last_id = materialize(reviewed.agg(F.max("id").alias("id")))
+    merged = stage(corrections.after_moving(reviewed, moved.where("NOT is_settled"), last_id))
 
-    matches = _matched_to_survivors(store, merged, survivors).withColumn("origin", F.lit("match"))
+    matches = _matched_to_survivors(store, merged.union(settled), survivors).withColumn("origin", F.lit("match"))
+    matched = corrections.with_added_links(merged, matches, last_id.union(merged.select("id")))
     precedence = F.expr("struct(NOT stale_reason <=> 'rejected', -is_primary, stale_reason, id)")
-    table = stage(corrections.once_per_pair(corrections.with_added_links(merged, matches), precedence))
+    table = stage(corrections.once_per_pair(matched, precedence)).unionByName(settled)
     _require_sound(table, reviewed, pairs_once=True)
     pairs = table.selectExpr(*LINK_KEY, "coalesce(stale_reason, 'live') AS status", "origin", "is_primary")
     if not dry_run:

@@ -26,13 +26,14 @@ def barred_pairs(links: DataFrame, survivors: DataFrame) -> DataFrame:
     return lookup(rejected, survivors, "merchant_id", "inner").select(*_TO_SURVIVOR)
 
 
-def with_added_links(links: DataFrame, additions: DataFrame) -> DataFrame:
+def with_added_links(links: DataFrame, additions: DataFrame, used: DataFrame | None = None) -> DataFrame:
     """All `links`, stale ones included, and one more for each of the `additions`, whose pairs must not be live.
 
     An addition gets an unused id. If its pair is stored as stale, it brings that link back instead of doubling it.
+    If `links` are only a part of their table, `used` holds the highest `id` of the whole.
     """
     stale = links.where("stale_reason IS NOT NULL")
-    numbered = stage(with_new_ids(additions, LINK_KEY, "id", links.select("id")))
+    numbered = stage(with_new_ids(additions, LINK_KEY, "id", links.select("id") if used is None else used))
     returning = stale.join(numbered.select(*LINK_KEY), LINK_KEY, "left_semi")
     earlier = stage(returning.groupBy(*LINK_KEY).agg(F.min("id").alias("earlier_id")))
     added = numbered.join(earlier, LINK_KEY, "left").withColumn("id", F.coalesce("earlier_id", "id"))
@@ -80,7 +81,8 @@ def moved_to_survivors(links: DataFrame, survivors: DataFrame, ledger: DataFrame
     A copy has the status created and its original's id. A transaction's only primary link leads to the survivor
     of its best link. `links` includes the stale ones, since no copy is made for one of the `barred_pairs`.
     Only transactions with several links need these ranked. Most links are alone and stay where they are, so the
-    others are set apart once, and whatever asks for stale links or copies reads just those.
+    others are set apart once, and whatever asks for stale links or copies reads just those. A link that
+    `is_settled` is kept and its transaction has no other; a filter on that column reads only one of the two parts.
     """
     status = """CASE WHEN survivor_id IS NULL OR NOT in_ledger THEN 'orphaned'
         WHEN survivor_id = merchant_id THEN 'kept' ELSE 'superseded' END"""
@@ -97,14 +99,18 @@ def moved_to_survivors(links: DataFrame, survivors: DataFrame, ledger: DataFrame
         "stale_reason": F.expr("if(status IN ('orphaned', 'superseded'), status, NULL)"),
         "superseded_by": F.expr("if(status = 'superseded', survivor_id, NULL)"),
     }
-    moved = union_all([alone, _copies(alone), contested, kept.withColumn("winner_id", F.col("id"))])
+    unsettled = union_all([alone, _copies(alone), contested]).withColumn("is_settled", F.lit(False))
+    moved = unsettled.unionByName(kept.selectExpr("*", "id AS winner_id", "true AS is_settled"))
     return moved.drop("link_count", "may_be_unusual").withColumns(marks)
 
 
-def after_moving(links: DataFrame, moved: DataFrame) -> DataFrame:
-    """The whole link table once the result of `moved_to_survivors` has taken the place of the live `links`."""
+def after_moving(links: DataFrame, moved: DataFrame, used: DataFrame | None = None) -> DataFrame:
+    """The link table once the result of `moved_to_survivors` has taken the place of the live `links`.
+
+    If `moved` is only a part of that result, `used` holds the highest `id` of the whole table.
+    """
     existing = links.where("stale_reason IS NOT NULL").union(moved.where("status != 'created'").select(*links.columns))
-    return with_added_links(existing, moved.where("status = 'created'"))
+    return with_added_links(existing, moved.where("status = 'created'"), used)
 
 
 def once_per_pair(links: DataFrame, precedence: Column) -> DataFrame:

@@ -36,7 +36,28 @@ def test_curating_does_not_read_untouched_links_for_each_of_its_questions(spark,
         transaction_merchants=[link(name, 1) for name in ids[2:]] + [link("t0", 2), link("t0", 3), link("t1", 2)],
         journal_lines=[line("review_decisions", decision)],
     )
-    assert rows_read(spark, lambda: jobs.curate_links(spark, source)) < 25 * len(ids)
+    assert rows_read(spark, lambda: jobs.curate_links(spark, source)) < 20 * len(ids)
+
+
+def test_curating_stores_odd_links_once_and_numbers_new_ones_after_the_settled(spark, tables, output):
+    stored = [link("twice", 1), link("twice", 1), link(None, 1), link("moved", 2), link("settled", 1, id=5000)]
+    source = tables(
+        ledger=[*map(transaction, ["twice", "moved", "settled", "settled"]), transaction("open", "Corner Deli")],
+        merchants=[merchant(1, "Corner Deli"), merchant(1, "Corner Deli"), merchant(2, "Corner Delis")],
+        transaction_merchants=stored,
+    )
+    pairs = jobs.curate_links(spark, source, output)
+    assert values(pairs, "transaction_id", "merchant_id", "status", "origin", "is_primary") == [
+        ("moved", 1, "live", "merge", 1),
+        ("moved", 2, "superseded", "stored", 0),
+        ("open", 1, "live", "match", 1),
+        ("settled", 1, "live", "stored", 1),
+        ("twice", 1, "live", "stored", 1),
+        (None, 1, "orphaned", "stored", 0),
+    ]
+    (links,) = read_tables(spark, output, "transaction_merchants")
+    ids = dict(values(links, "transaction_id", "id"))
+    assert ids["settled"] < ids["moved"] < ids["open"]
 
 
 def test_links_with_null_or_repeated_keys_are_moved_like_any_other(spark, tables):
