Shuffle only the charges that rematch_receipts may need

Symptom: rematch_receipts sent the whole ledger and all links into its joins to find the charges of comparatively few receipts.
Evidence: at sf0.01 the ledger's shuffle by connection and amount was the largest (0.53 of 2.6 MB), and all transaction ids were shuffled twice more (0.15 MB each).
Fix: bounded Bloom filters on account and amount, and on transaction id, thin out ledger and links where they are read, ahead of the same exact joins; unpaid receipts are found once, and headers are joined instead of mail bodies.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1018 -> 1059 s, shuffle 5.43 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 1.69 -> 1.60 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 268 -> 289 MB; at 6 GB of input CPU 4890 -> 3350 s, shuffle 38.58 -> 16.14 GB, spill 0.00 -> 0.00 GB, read 9.91 -> 9.48 GB, longest task 26 -> 28 s, peak JVM execution memory of a task 688 -> 419 MB; with hot keys, at 1 GB of input CPU 1589 -> 1332 s, shuffle 5.37 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 1.64 -> 1.54 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 232 -> 232 MB.

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybrook.jobs.figures import counts_by, totals
+from tallybrook.operators.bloom import may_occur
 from tallybrook.operators.joins import having_key, lacking_key, lookup
 from tallybrook.operators.keyed import with_new_ids
 from tallybrook.plans import receipts
-from tallybrook.session import materialize
+from tallybrook.session import materialize, stage
 from tallybrook.sources import mail
 from tallybrook.sources.quarantine import newly_quarantined, set_aside
 from tallybrook.sources.store import Store
@@ -63,9 +64,11 @@ def rematch_receipts(spark: SparkSession, source: str, output: str | None = None
     """
     store = Store.for_job(spark, source, output)
     lines, *tables = store.read_all("receipt_line_items", "ledger", "accounts", "transaction_merchants", "merchants")
-    stored = lines.groupBy("message_id").agg(F.min("transaction_id").alias("transaction_id"))
-    unpaid = lacking_key(stored, tables[0], "transaction_id").withColumnRenamed("transaction_id", "old_transaction_id")
-    headers = receipts.receipt_headers(having_key(mail.messages(store.read("mail_batches")), unpaid, "message_id"))
+    stored = stage(lines.groupBy("message_id").agg(F.min("transaction_id").alias("transaction_id")))
+    charges = tables[0].where(may_occur(stored, "transaction_id"))
+    unpaid = stage(lacking_key(stored, charges, "transaction_id"))
+    unpaid = unpaid.withColumnRenamed("transaction_id", "old_transaction_id")
+    headers = having_key(receipts.receipt_headers(mail.messages(store.read("mail_batches"))), unpaid, "message_id")
     paid = receipts.with_payment(materialize(headers), *tables).select("message_id", *_MATCH)
     outcome = "if(transaction_id IS NULL, 'unmatched', if(old_transaction_id IS NULL, 'matched_late', 'rematched'))"
     retried = materialize(unpaid.join(paid, "message_id", "left").withColumn("outcome", F.expr(outcome)))

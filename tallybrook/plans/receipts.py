@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from tallybrook.functions.money import nearby_amounts
 from tallybrook.functions.strict_json import iso_date
 from tallybrook.functions.text import extract, name_key, single_spaced
+from tallybrook.operators.bloom import may_occur
 from tallybrook.operators.joins import having_key, lookup
 from tallybrook.plans.ledger import with_connection
 from tallybrook.plans.prefixes import with_department_header
+from tallybrook.session import stage
 from tallybrook.sources.rules import dictionary
 from tallybrook.sources.schemas import MONEY, RECEIPT_LINES
 
@@ -123,6 +125,16 @@ def line_items(messages: DataFrame, paid: DataFrame, rules: DataFrame) -> DataFr
     )
 
 
+def _charges(wanted: DataFrame, ledger: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The charges of a `wanted` amount on that connection's accounts. Few other ledger rows are shuffled."""
+    amounts = stage(wanted.select("item_id", "amount").distinct())
+    key = F.struct("account_id", "amount").alias("charge")
+    sought = lookup(amounts, accounts.select("item_id", "account_id"), "item_id", "inner").select(key)
+    likely = ledger.select("*", key).where(may_occur(sought, "charge"))
+    charges = having_key(with_connection(likely, accounts), amounts, ["item_id", "amount"])
+    return stage(charges.select("transaction_id", "item_id", "amount", "date", "merchant_name"))
+
+
 def with_payment(
     receipts: DataFrame,
     ledger: DataFrame,
@@ -138,8 +150,9 @@ def with_payment(
     on the receipt and the charge's `date`.
     """
     wanted = receipts.select("*", name_key("store_name").alias("store_key"), nearby_amounts("total").alias("amount"))
-    charges = having_key(with_connection(ledger, accounts), wanted, ["item_id", "amount"])
-    linked = charges.join(links.select("transaction_id", "merchant_id"), "transaction_id", "left")
+    charges = _charges(wanted, ledger, accounts)
+    their_links = links.select("transaction_id", "merchant_id").where(may_occur(charges, "transaction_id"))
+    linked = charges.join(their_links, "transaction_id", "left")
     named = lookup(linked, merchants.selectExpr("id AS merchant_id", "normalized_name"), "merchant_id")
     bank_key = F.when(F.isnotnull("merchant_name"), name_key("merchant_name"))
     meeting = ["item_id", "store_key", "amount", "date"]
