@@ -61,17 +61,21 @@ def _prompts(matched: DataFrame, city: str) -> DataFrame:
     )
 
 
-def with_merchants(store: Store, matched: DataFrame) -> DataFrame:
-    """Add to the cascade's verdicts their stored merchant, or the one that a search creates."""
+def with_merchants(store: Store, matched: DataFrame, taken: DataFrame | None = None) -> DataFrame:
+    """Add to the cascade's verdicts their stored merchant, or the one that a search creates.
+
+    `taken`, the result of `taken_by_links`, spares a pass over the stored links.
+    """
     categorized = with_mapped_category(stage(matched), store.read("rule_entries"))
     merchant = directory.proposal("cleaned_name", "mapped_category", F.lit(SEARCH_SOURCE), "confidence")
-    merchants, links = store.read_all("merchants", "transaction_merchants")
+    merchants = store.read("merchants")
+    links = store.read("transaction_merchants") if taken is None else taken.where("stale_reason IS NULL")
     return stage(directory.find_or_create(categorized.select("*", merchant), merchants, links, newest_first()))
 
 
-def resolve_unlinked(store: Store, matcher: Matcher) -> DataFrame:
+def resolve_unlinked(store: Store, matcher: Matcher, taken: DataFrame | None = None) -> DataFrame:
     """The cascade's verdict on each unlinked transaction, with its stored or new merchant."""
-    return with_merchants(store, _match_unlinked(store, matcher))
+    return with_merchants(store, _match_unlinked(store, matcher), taken)
 
 
 def publish_matches(
@@ -82,6 +86,7 @@ def publish_matches(
     use_model: bool = True,
     city: str = HOME_CITY,
     run: Run | None = None,
+    taken: DataFrame | None = None,
 ) -> None:
     """Commit new merchants, links, the queue of open rows and, if given, the completion of `run`.
 
@@ -89,7 +94,7 @@ def publish_matches(
     """
     appended = {
         "merchants": directory.created_merchants(resolved, store.now),
-        "transaction_merchants": new_links(store, resolved.withColumnRenamed("status", "method")),
+        "transaction_merchants": new_links(store, resolved.withColumnRenamed("status", "method"), taken),
     }
     if not use_model:
         appended["review_queue"] = review_entries(store, _left_open(resolved), "no_match")

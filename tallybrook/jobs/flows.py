@@ -12,6 +12,7 @@ from tallybrook.functions.money import total
 from tallybrook.jobs import enrich, ingest, resolve
 from tallybrook.jobs.runs import has_run, logged_run
 from tallybrook.plans import cascade
+from tallybrook.plans.directory import taken_by_links
 from tallybrook.plans.ledger import linked_transactions, spending_per_merchant
 from tallybrook.sources.store import Store
 
@@ -57,11 +58,16 @@ def sync_enrich_serve(spark: SparkSession, source: str, output: str | None = Non
     flow, matching = "sync_enrich_serve", "enrich_transactions_snapshot"
     store = Store.for_job(spark, source, output)
 
+    def taken_so_far() -> DataFrame:
+        return taken_by_links(store.read("transaction_merchants", with_stale=True))
+
     def match() -> None:
-        enrich.publish_matches(store, matching, enrich.resolve_unlinked(store, cascade.match_snapshot))
+        taken = taken_so_far()
+        resolved = enrich.resolve_unlinked(store, cascade.match_snapshot, taken)
+        enrich.publish_matches(store, matching, resolved, taken=taken)
 
     def apply_replies() -> None:
-        resolve.run_answers(store, only=store.read("llm_prompts"))
+        resolve.run_answers(store, only=store.read("llm_prompts"), taken=taken_so_far())
 
     if not has_run(store, f"{flow}.begin", since=flow):
         store.publish(f"{flow}.begin")

@@ -24,8 +24,10 @@ _STATUS = "if(merchant_id IS NULL, 'review', 'linked') AS status"
 _MERCHANT = ("merchant_key", "merchant.name AS merchant_name", "merchant.category")
 
 
-def new_links(store: Store, resolved: DataFrame) -> DataFrame:
-    return primary_links(resolved, store.read("transaction_merchants", with_stale=True), store.now)
+def new_links(store: Store, resolved: DataFrame, taken: DataFrame | None = None) -> DataFrame:
+    """The links to add. `taken`, the result of `taken_by_links`, spares two passes over the stored ones."""
+    links = store.read("transaction_merchants", with_stale=True) if taken is None else taken
+    return primary_links(resolved, links, store.now)
 
 
 def _resolution_totals(resolved: DataFrame) -> DataFrame:
@@ -86,14 +88,16 @@ def resolve_by_rules(spark: SparkSession, source: str, output: str | None = None
     return resolved.selectExpr("transaction_id", _STATUS, "method", "confidence", *_MERCHANT, "merchant_is_new")
 
 
-def run_answers(store: Store, files: str | None = None, only: DataFrame | None = None) -> DataFrame:
+def run_answers(
+    store: Store, files: str | None = None, only: DataFrame | None = None, taken: DataFrame | None = None
+) -> DataFrame:
     """Apply the answers in the journal or in `files`; if `only` is given, just those about its transactions."""
     merchants, links, rules = store.read_all("merchants", "transaction_merchants", "rule_entries")
     lines = journal.read_lines(store, "llm_answers", files=files)
     replies = read_replies(journal.sound(lines))
     if only is not None:
         replies = having_key(replies, only, "transaction_id")
-    resolved = materialize(resolution.by_replies(replies, merchants, links, rules))
+    resolved = materialize(resolution.by_replies(replies, merchants, links, rules, taken))
     unusable = resolved.where("merchant_id IS NULL").select("line_id", *QUEUED)
     store.publish(
         "apply_llm_answers",
@@ -102,7 +106,7 @@ def run_answers(store: Store, files: str | None = None, only: DataFrame | None =
             "review_queue": review_entries(store, last_per_key(unusable, "transaction_id", "line_id"), "llm_failed"),
             "quarantine": newly_quarantined(store, journal.broken_lines(lines, files or "llm_answers")),
         },
-        upsert={"transaction_merchants": new_links(store, resolution.final_replies(resolved))},
+        upsert={"transaction_merchants": new_links(store, resolution.final_replies(resolved), taken)},
         report=[_resolution_totals(resolved)],
     )
     return resolved

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallybrook.functions.text import Text, non_empty
 from tallybrook.operators.joins import lookup, without_ids
 from tallybrook.operators.keyed import first_per_key, newest_first, with_new_ids
+from tallybrook.session import stage
 
 LINK_KEY = ["transaction_id", "merchant_id"]
 
@@ -71,6 +72,16 @@ def primary_links(resolved: DataFrame, links: DataFrame, now: Column) -> DataFra
     return with_new_ids(made, LINK_KEY, "id", links.select("id")).withColumn("created_at", now)
 
 
+def taken_by_links(links: DataFrame) -> DataFrame:
+    """A stand-in for all `links` in `primary_links`, from one pass. Its live row stands in for `find_or_create`.
+
+    Each stale pair keeps a row, and the live links shrink to one with their highest `id` and `merchant_id`.
+    """
+    stale_pair = (F.when(F.isnotnull("stale_reason"), F.col(key)).alias(f"stale_{key}") for key in LINK_KEY)
+    groups = links.groupBy("stale_reason", *stale_pair).agg(*(F.max(key).alias(key) for key in ("id", "merchant_id")))
+    return stage(groups.selectExpr("id", "stale_transaction_id AS transaction_id", "merchant_id", "stale_reason"))
+
+
 def entity_link_counts(links: DataFrame, ledger: DataFrame) -> DataFrame:
     """How many of each merchant's links lead to each of the bank's business ids, null included."""
     linked = links.select(*LINK_KEY).join(ledger.select("transaction_id", "merchant_entity_id"), "transaction_id")

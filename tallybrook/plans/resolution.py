@@ -54,8 +54,13 @@ def by_rules(ledger: DataFrame, merchants: DataFrame, links: DataFrame, rules: D
     return find_or_create(materialize(judged), merchants, links, newest_first())
 
 
-def by_replies(replies: DataFrame, merchants: DataFrame, links: DataFrame, rules: DataFrame) -> DataFrame:
-    """The model's replies, each with the `stored_link` it would replace. The first line names a new merchant."""
+def by_replies(
+    replies: DataFrame, merchants: DataFrame, links: DataFrame, rules: DataFrame, taken: DataFrame | None = None
+) -> DataFrame:
+    """The model's replies, each with the `stored_link` it would replace. The first line names a new merchant.
+
+    `taken`, the result of `taken_by_links`, spares a pass over the links.
+    """
     method, confidence = F.lit(MODEL_SOURCE), F.lit(MODEL_CONFIDENCE)
     named = materialize(
         with_mapped_category(replies.withColumn("raw_name", or_empty("raw_name")), rules).select(
@@ -73,7 +78,8 @@ def by_replies(replies: DataFrame, merchants: DataFrame, links: DataFrame, rules
         .groupBy(*LINK_KEY)
         .agg(F.max_by(F.struct("raw_name", "match_method", "confidence", "is_primary"), "id").alias("stored_link"))
     )
-    return lookup(find_or_create(named, merchants, links, F.col("line_id")), stored, LINK_KEY)
+    live = links if taken is None else taken.where("stale_reason IS NULL")
+    return lookup(find_or_create(named, merchants, live, F.col("line_id")), stored, LINK_KEY)
 
 
 def final_replies(resolved: DataFrame) -> DataFrame:
